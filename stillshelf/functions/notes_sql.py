@@ -18,8 +18,8 @@ LOCAL_TIME = "timezone('America/Chicago', event_ts)"
 
 
 def present(column: str) -> str:
-    """The column with null for NaN."""
-    return f"CASE WHEN NOT isnan({column}) THEN {column} END"
+    """The column with null for NaN. Over Parquet files, DuckDB's ``isnan`` can miss them."""
+    return f"CASE WHEN {column}::VARCHAR NOT LIKE '%nan' THEN {column} END"
 
 
 def rounded(value: str, decimals: int) -> str:

@@ -1,7 +1,6 @@
 """What the models take in and give out."""
 
 import sys
-from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -61,15 +60,14 @@ STAGE2_FEATURE_COUNT = 20
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
 
 
-def log_values(names: Sequence[str] = STAGE1_FEATURES) -> Column:
-    """The log-scaled features as one array. An infinite measure counts as the largest double."""
-    largest = F.log1p(F.lit(sys.float_info.max))
-    return F.transform(F.array(*names), lambda value: F.least(log_scaled(value), largest))
-
-
 def with_features(rows: DataFrame) -> DataFrame:
-    """Add ``features``, the vector that every stage-1 model reads."""
-    return rows.withColumn("features", array_to_vector(log_values()))
+    """Add ``features``, the log-scaled vector that every stage-1 model reads.
+
+    Spark's learners refuse infinity, so an infinite measure counts as the largest double.
+    """
+    largest = F.log1p(F.lit(sys.float_info.max))
+    logs = F.transform(F.array(*STAGE1_FEATURES), lambda value: F.least(log_scaled(value), largest))
+    return rows.withColumn("features", array_to_vector(logs))
 
 
 def with_label(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ Spark's own version always picks a class, and takes variances as differences of
 loses the small variances that the regional rates have.
 """
 
-import json
 import math
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasProbabilityCol
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stillshelf.ml.stage import Stage
@@ -26,43 +25,42 @@ LOWEST_SCORE = -10_000.0
 # A probability below this is noise from underflow, and becomes 0.
 LOWEST_SHARE = 1e-300
 
-_DENSITIES = "array<struct<offset: double, normals: array<struct<mean: double, variance: double>>>>"
+
+def _log_score(profile: dict | None) -> Column:
+    """A class's log prior plus its log densities at the array ``_values``."""
+    if profile is None:
+        return F.lit(-math.inf)
+    normals = list(zip(profile["means"], profile["variances"]))
+    offset = math.log(profile["prior"]) - sum(math.log(2 * math.pi * v) for _, v in normals) / 2
+    # Written out term by term, this compiles; as a lambda over the array it would be interpreted.
+    terms = (f"pow(_values[{i}] - {m!r}D, 2) * {0.5 / v!r}D" for i, (m, v) in enumerate(normals))
+    return offset - F.expr(" + ".join(terms))
 
 
 class GaussianNaiveBayesModel(Stage, Model, HasFeaturesCol, HasProbabilityCol):
     """Adds a vector of class probabilities, which is null if every class is ruled out."""
 
-    densities = Param(
-        Params._dummy(),
-        "densities",
-        "per class, each feature's mean and variance and the constant part of the log score",
-    )
+    profiles = Param(Params._dummy(), "profiles", "per class, its prior, means and variances")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        def total(values: Column) -> Column:
-            return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-        def distance(value: Column, normal: Column) -> Column:
-            return F.pow(value - normal["mean"], 2) / normal["variance"]
-
-        def log_score(density: Column) -> Column:
-            return density["offset"] - total(F.zip_with("_values", density["normals"], distance)) / 2
-
-        def weight(score: Column) -> Column:
-            return F.when(score > LOWEST_SCORE, F.exp(score - F.array_max("_scores"))).otherwise(0.0)
-
-        def share(weight: Column) -> Column:
-            return F.when(weight >= F.col("_total") * LOWEST_SHARE, weight / F.col("_total")).otherwise(0.0)
-
-        densities = F.from_json(F.lit(json.dumps(self.getOrDefault(self.densities))), _DENSITIES)
-        probabilities = F.when(F.col("_total") > 0, array_to_vector(F.transform("_weights", share)))
+        scores = [_log_score(profile) for profile in self.getOrDefault(self.profiles)]
+        classes, best, total = range(len(scores)), F.col("_best"), F.col("_total")
+        weights = [
+            F.when(score > LOWEST_SCORE, F.exp(score - best)).otherwise(0.0)
+            for score in (F.col("_scores")[i] for i in classes)
+        ]
+        shares = [
+            F.when(weight >= total * LOWEST_SHARE, F.try_divide(weight, total)).otherwise(0.0)
+            for weight in (F.col("_weights")[i] for i in classes)
+        ]
         return (
             dataset.withColumn("_values", vector_to_array(F.col(self.getFeaturesCol())))
-            .withColumn("_scores", F.transform(densities, log_score))
-            .withColumn("_weights", F.transform("_scores", weight))
-            .withColumn("_total", total(F.col("_weights")))
-            .withColumn(self.getProbabilityCol(), probabilities)
-            .drop("_values", "_scores", "_weights", "_total")
+            .withColumns({"_scores": F.array(*scores), "_best": F.greatest(*scores)})
+            .withColumn("_weights", F.array(*weights))
+            .withColumn("_total", sum(F.col("_weights")[i] for i in classes))
+            .withColumn("_shares", array_to_vector(F.array(*shares)))
+            .withColumn(self.getProbabilityCol(), F.when(total > 0, F.col("_shares")))
+            .drop("_values", "_scores", "_best", "_weights", "_total", "_shares")
         )
 
 
@@ -70,34 +68,35 @@ class GaussianNaiveBayes(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasProba
     """Fits each class's prior, means and population variances in one aggregation."""
 
     def _fit(self, dataset: DataFrame) -> GaussianNaiveBayesModel:
-        summary = Summarizer.metrics("count", "mean", "variance").summary(F.col(self.getFeaturesCol()))
-        per_class = dataset.groupBy(self.getLabelCol()).agg(summary).collect()
-        densities = [None] * len(CLASSES)
-        if per_class:
-            counts = np.array([[moments["count"]] for _, moments in per_class], dtype=float)
-            means = np.array([moments["mean"].toArray() for _, moments in per_class])
-            variances = np.array([moments["variance"].toArray() for _, moments in per_class])
-            variances *= (counts - 1) / counts
-            priors = counts / counts.sum()
-            smoothing = VARIANCE_SMOOTHING * _pooled_variance(priors, means, variances).max()
-            for (label, _), prior, mean, variance in zip(per_class, priors[:, 0], means, variances):
-                densities[int(label)] = _density(prior, mean, variance + smoothing) if smoothing else None
+        moments = Summarizer.metrics("count", "mean", "variance")
+        per_label = dataset.groupBy(self.getLabelCol())
+        profiles = _profiles(per_label.agg(moments.summary(F.col(self.getFeaturesCol()))).collect())
         return GaussianNaiveBayesModel(
             featuresCol=self.getFeaturesCol(),
             probabilityCol=self.getProbabilityCol(),
-            densities=densities,
+            profiles=[profiles.get(label) for label in range(len(CLASSES))],
         )
 
 
-def _pooled_variance(priors: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
-    """Each feature's variance over all classes; exactly 0 for a feature that never varies."""
+def _profiles(moments_per_label: list[Row]) -> dict[float, dict]:
+    """Each label's prior, means and smoothed variances; none if no feature varies at all."""
+    if not moments_per_label:
+        return {}
+    labels, moments = zip(*sorted(moments_per_label))
+    counts = np.array([[of_label["count"]] for of_label in moments], dtype=float)
+    priors = counts / counts.sum()
+    means = np.array([of_label["mean"].toArray() for of_label in moments])
+    variances = np.array([of_label["variance"].toArray() for of_label in moments])
+    variances *= (counts - 1) / counts
+
+    # Measured from one class's means, a feature that never varies gets a variance of exactly 0.
     offsets = means - means[0]
     offsets -= (priors * offsets).sum(axis=0)
-    return (priors * (variances + offsets**2)).sum(axis=0)
-
-
-def _density(prior: float, means: np.ndarray, variances: np.ndarray) -> dict:
+    largest_variance = (priors * (variances + offsets**2)).sum(axis=0).max()
+    if not largest_variance:
+        return {}
+    variances += VARIANCE_SMOOTHING * largest_variance
     return {
-        "offset": math.log(prior) - float(np.log(2 * math.pi * variances).sum()) / 2,
-        "normals": [{"mean": m, "variance": v} for m, v in zip(means.tolist(), variances.tolist())],
+        label: {"prior": prior.item(), "means": mean.tolist(), "variances": variance.tolist()}
+        for label, prior, mean, variance in zip(labels, priors, means, variances)
     }

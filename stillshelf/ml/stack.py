@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stillshelf.concurrency import run_together
 from stillshelf.ml import inputs
-from stillshelf.ml.inputs import STAGE1_FEATURES, STAGE2_FEATURE_COUNT, probability_column
+from stillshelf.ml.inputs import STAGE2_FEATURE_COUNT, probability_column
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, network_stages
 from stillshelf.operators.ordering import number_rows
 from stillshelf.outcomes import CLASSES, PROBABILITY_COLUMNS, STOCK_CLASSES
@@ -51,7 +51,7 @@ def _probabilities(model_name: str) -> Column:
 
 def _with_stage2_inputs(rows: DataFrame, stage1: Stage1) -> DataFrame:
     scored = PipelineModel([stage1[name] for name in LEARNERS]).transform(inputs.with_features(rows))
-    leading = inputs.log_values(STAGE1_FEATURES[:STAGE2_FEATURE_COUNT])
+    leading = F.slice(vector_to_array(F.col("features")), 1, STAGE2_FEATURE_COUNT)
     values = F.concat(*map(_probabilities, LEARNERS), leading)
     return scored.withColumn("stage2_inputs", array_to_vector(values))
 

@@ -1,5 +1,6 @@
 """Choose the logistic regression's penalty by cross-validated AUC."""
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
@@ -11,55 +12,67 @@ from pyspark.sql import functions as F
 from stillshelf.concurrency import run_together
 from stillshelf.functions.scores import rank_score
 from stillshelf.ml.inputs import with_class_probabilities
-from stillshelf.ml.learners import Settings, fit_logistic
+from stillshelf.ml.learners import ClassSizes, Settings, fit_logistic
 from stillshelf.operators.auc import exact_auc
 from stillshelf.outcomes import CLASSES, STOCK_CLASSES
-from stillshelf.sources.scratch import materialize
+from stillshelf.sources.tables import small_table
+
+_SUMMARY = "c double, n_rows bigint, mean_auc double, min_auc double, max_auc double, best boolean"
+
+
+def _held_out_scores(
+    examples: DataFrame, fold: int, sizes: ClassSizes, settings: Settings
+) -> DataFrame:
+    """One fold's ranking scores, from a model weighted and fitted on the other folds."""
+    is_held_out = F.col("fold") == fold
+    model = fit_logistic(examples.where(~is_held_out), sizes, settings)
+    scored = model.transform(examples.where(is_held_out))
+    return with_class_probabilities(scored, "logistic_regression").select(
+        F.lit(settings.logistic_c).alias("c"), "fold", "label", rank_score().alias("rank")
+    )
+
+
+def _fold_aucs(scores: list[DataFrame]) -> list[tuple[float, float]]:
+    """``c`` and the AUC of every held-out fold that has both positives and negatives."""
+    if not scores:
+        return []
+    positive = F.col("label").isin(*(CLASSES.index(slug) for slug in STOCK_CLASSES))
+    aucs = exact_auc(reduce(DataFrame.unionByName, scores), ["c", "fold"], F.col("rank"), positive)
+    return aucs.where(F.isnotnull("auc")).select("c", "auc").collect()
 
 
 def cross_validate(
-    examples: DataFrame, c_values: Sequence[float], settings: Settings = Settings(), at_once: int = 8
+    examples: DataFrame,
+    c_values: Sequence[float],
+    settings: Settings = Settings(),
+    at_once: int = 8,
 ) -> DataFrame:
     """Per ``c``: ``n_rows``, the mean, lowest and highest AUC over the folds, and ``best``.
 
-    ``examples`` is a stored table with a ``fold`` column. Each fold is scored by a model that was
-    weighted and fitted on the others. Each of the ``at_once`` running fits caches its own rows.
+    ``examples`` is a stored table with a ``fold`` column. Each of the ``at_once`` running fits
+    caches its own rows.
     """
     spark = examples.sparkSession
     c_values = sorted(set(map(float, c_values)))
-    counts = examples.groupBy("fold", "label").count().collect()
-    sizes_without = {held_out: Counter() for held_out, _, _ in counts}
-    for fold, label, count in counts:
-        for held_out in sizes_without.keys() - {fold}:
-            sizes_without[held_out][label] += count
-
-    def held_out_scores(c: float, fold: int) -> DataFrame:
-        is_held_out = F.col("fold") == fold
-        model = fit_logistic(
-            examples.where(~is_held_out), sizes_without[fold], replace(settings, logistic_c=c)
-        )
-        scored = model.transform(examples.where(is_held_out))
-        return with_class_probabilities(scored, "logistic_regression").select(
-            F.lit(c).alias("c"), "fold", "label", rank_score().alias("rank")
-        )
+    per_fold = {}
+    for fold, label, count in examples.groupBy("fold", "label").count().collect():
+        per_fold.setdefault(fold, Counter())[label] = count
+    overall = sum(per_fold.values(), Counter())
 
-    folds = [fold for fold, sizes in sizes_without.items() if sizes]
-    trials = [partial(held_out_scores, c, fold) for c in reversed(c_values) for fold in folds]
-    # An unscored row per c keeps it in the result even if no fold can be judged.
-    grid = spark.range(1).select(F.explode(F.lit(c_values)).alias("c"))
-    unscored = grid.unionByName(examples.select("fold", "label", F.lit(0.0).alias("rank")).limit(0), True)
-    scores = reduce(DataFrame.unionByName, run_together(spark, *trials, at_once=at_once), unscored)
+    # A weaker penalty takes longer to converge, so those fits start first.
+    trials = [
+        partial(_held_out_scores, examples, fold, overall - own, replace(settings, logistic_c=c))
+        for c in reversed(c_values)
+        for fold, own in per_fold.items()
+        if own != overall
+    ]
+    judged = _fold_aucs(run_together(spark, *trials, at_once=at_once))
 
-    positive = F.col("label").isin(*(CLASSES.index(slug) for slug in STOCK_CLASSES))
-    summary = materialize(
-        exact_auc(scores, ["c", "fold"], F.col("rank"), positive)
-        .groupBy("c")
-        .agg(
-            F.lit(sum(count for _, _, count in counts)).cast("bigint").alias("n_rows"),
-            (F.aggregate(F.array_sort(F.collect_list("auc")), F.lit(0.0), lambda a, b: a + b) / F.nullif(F.count("auc"), F.lit(0))).alias("mean_auc"),
-            F.min("auc").alias("min_auc"),
-            F.max("auc").alias("max_auc"),
-        )
-    )
-    winner = summary.where(F.isnotnull("mean_auc")).agg(F.min_by("c", F.struct(-F.col("mean_auc"), "c")))
-    return summary.withColumn("best", F.col("c").eqNullSafe(winner.scalar()))
+    aucs = {c: [auc for tried, auc in judged if tried == c] for c in c_values}
+    means = {c: math.fsum(found) / len(found) for c, found in aucs.items() if found}
+    best = max(means, key=means.get, default=None)
+    summary = [
+        (c, overall.total(), means.get(c), min(own, default=None), max(own, default=None), c == best)
+        for c, own in aucs.items()
+    ]
+    return small_table(spark, summary, _SUMMARY)

@@ -1,5 +1,6 @@
 """Positions in a sort order, without sorting a whole table or group in one task."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,23 @@ from stillshelf.operators.joins import broadcast_if_small, join_null_safe
 from stillshelf.sources.scratch import materialize
 
 
+def _shifted_per_group(sorted_rows: DataFrame, runs: DataFrame, within: Sequence[str]) -> DataFrame:
+    # A group has one run per part at most, so this window is small.
+    so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_part"))
+    shifts = materialize(runs.select(*within, "_part", (so_far - F.col("_last")).alias("_shift")))
+    return join_null_safe(sorted_rows, broadcast_if_small(shifts), [*within, "_part"], "inner")
+
+
+def _shifted_overall(sorted_rows: DataFrame, runs: DataFrame) -> DataFrame:
+    # Without groups there is one run per part, whatever the number of rows.
+    shifts, so_far = [], 0
+    for part, count, last in sorted(runs.collect()):
+        so_far += count
+        shifts += [so_far - last] * (part + 1 - len(shifts))
+    per_part = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")
+    return sorted_rows.withColumn("_shift", F.get(per_part, "_part"))
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -18,20 +36,19 @@ def number_rows(
     numbers its own rows, and a group's run of rows in a part is then shifted by the size of its
     earlier runs. The sorted rows are stored first, as a second sort could cut them elsewhere.
     """
-    numbered = materialize(
+    sorted_rows = materialize(
         rows.repartitionByRange(*within, *order)
         .sortWithinPartitions(*within, *order)
         .withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    run = [*within, "_part"]
-    runs = numbered.groupBy(*run).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-    # This window holds one row per part at most.
-    so_far = Window.partitionBy(*within or [F.lit(0)]).orderBy("_part")
-    shifts = runs.select(*run, (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
-    shifts = broadcast_if_small(materialize(shifts)) if within else F.broadcast(shifts)
-    return join_null_safe(numbered, shifts, run, "inner").select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
+    runs = sorted_rows.groupBy(*within, "_part").agg(
+        F.count("*").alias("_rows"), F.max("_serial").alias("_last")
     )
+    if within:
+        shifted = _shifted_per_group(sorted_rows, runs, within)
+    else:
+        shifted = _shifted_overall(sorted_rows, runs)
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:

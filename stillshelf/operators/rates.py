@@ -4,7 +4,7 @@ All nine levels come from one scan. Rows are counted per key and day before any
 running totals see one row per day for even the largest key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,40 +96,26 @@ def latest_rates(rates: DataFrame) -> DataFrame:
     return rates.join(F.broadcast(nine_dates), ["level", "run_date"], "left_semi")
 
 
-def level_table(rates: DataFrame, level: str) -> DataFrame:
-    """One level's rates: its key columns, ``run_date`` and five ``<level>_<slug>_tpr`` columns."""
-    return rates.where(F.col("level") == level).select(
-        *LEVELS[level], "run_date", *(F.col(rate).alias(f"{level}_{rate}") for rate in RATES)
-    )
-
-
-def level_sizes(rates: DataFrame) -> dict[str, int]:
-    """The bytes of each level's table at most, measured in one pass."""
+def _level_sizes(rates: DataFrame) -> dict[str, int]:
+    """The bytes of each level's rates at most, measured in one pass."""
     widest_row = row_bytes(rates.select(*LEVELS["state_cat"], "run_date", *RATES))
     measured = rates.groupBy("level").agg(F.sum(widest_row)).collect()
     return dict.fromkeys(LEVELS, 0) | dict(measured)
 
 
-def attach_levels(rows: DataFrame, tables: Mapping[str, DataFrame], same_day: bool) -> DataFrame:
-    """Add the 45 rate columns from one table per level; null where a table lacks the row's key."""
-    enriched = rows
-    for level, table in tables.items():
-        if same_day:
-            enriched = enriched.join(table, [*LEVELS[level], "run_date"], "left")
-        else:
-            enriched = enriched.join(table.drop("run_date"), list(LEVELS[level]), "left")
-    return enriched.select(*rows.columns, *RATE_FEATURES)
-
-
-def attach_prior_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add to each row the 45 rates of its own date, from a stored result of ``prior_rates``.
+def attach_rates(rows: DataFrame, rates: DataFrame, same_day: bool) -> DataFrame:
+    """Add the 45 ``<level>_<slug>_tpr`` columns from stored rates; null where a key has none.
 
+    With ``same_day`` a row takes the rates of its own date; without, ``rates`` has one row per key.
     Levels that measure small enough are broadcast. The others are joined first, so that the rows
     are shuffled while they are still narrow.
     """
-    sizes = level_sizes(rates)
-    tables = {
-        level: broadcast_if_small(level_table(rates, level), sizes[level])
-        for level in sorted(LEVELS, key=sizes.get, reverse=True)
-    }
-    return attach_levels(rows, tables, same_day=True)
+    sizes = _level_sizes(rates)
+    enriched = rows
+    for level in sorted(LEVELS, key=sizes.get, reverse=True):
+        key = [*LEVELS[level], "run_date"] if same_day else list(LEVELS[level])
+        table = rates.where(F.col("level") == level).select(
+            *key, *(F.col(rate).alias(f"{level}_{rate}") for rate in RATES)
+        )
+        enriched = enriched.join(broadcast_if_small(table, sizes[level]), key, "left")
+    return enriched.select(*rows.columns, *RATE_FEATURES)

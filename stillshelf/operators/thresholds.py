@@ -143,10 +143,11 @@ def shrink_to_mean(cutoffs: DataFrame, columns: Sequence[str]) -> DataFrame:
     The sums are in whole ten-thousandths, so halves are exact and no order of adding matters.
     """
     scale = float(10**DECIMALS)
-    shrunk = {}
-    for name in columns:
-        units = F.rint(F.col(name) * scale).try_cast("decimal(18, 0)")
-        total = cutoffs.agg(F.sum(units)).scalar()
-        count = cutoffs.agg(F.nullif(F.count(units), F.lit(0))).scalar()
-        shrunk[name] = divide_half_even(units * count + total, count * 2) / scale
+    units = [F.rint(F.col(name) * scale).try_cast("decimal(18, 0)") for name in columns]
+    sums = cutoffs.agg(*(F.struct(F.sum(own), F.count(own)) for own in units)).first()
+    shrunk = {
+        name: divide_half_even(own * count + total, F.lit(count * 2)) / scale
+        for name, own, (total, count) in zip(columns, units, sums)
+        if count
+    }
     return cutoffs.withColumns(shrunk)

@@ -11,7 +11,7 @@ from stillshelf.concurrency import run_together
 from stillshelf.functions.dates import CHAIN_TIME_ZONE
 from stillshelf.operators.thresholds import best_cutoffs, shrink_to_mean, sweep_cutoffs
 from stillshelf.plans import matching
-from stillshelf.plans.matching import DEFAULT_JOB_DATE, SEGMENTS, read_matches, write_per_segment
+from stillshelf.plans.matching import DEFAULT_JOB_DATE, SEGMENTS, match_answers, read_matches
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import PUBLISHED_CUTOFFS
 from stillshelf.sources.scratch import materialize
@@ -70,8 +70,8 @@ def calibrate(spark: SparkSession, data_dir: str, outputs: Outputs, as_of: date)
         partial(matching.clean_action_log, spark, data_dir, outputs.root, as_of),
         partial(matching.clean_scored_items, spark, data_dir, outputs.root, as_of),
     )
-    matches = write_per_segment(matching.match_answers(answers, listings), outputs, "matches")
-    cutoffs = write_per_segment(segment_cutoffs(matches), outputs, "segment_cutoffs")
+    matches = outputs.table("matches", per="segment").replace(match_answers(answers, listings))
+    cutoffs = outputs.table("segment_cutoffs", per="segment").replace(segment_cutoffs(matches))
     _write_shrunk(cutoffs, outputs, scheduled_time(as_of))
     return publishable(cutoffs)
 
@@ -86,7 +86,7 @@ def best_f1_threshold(
 ) -> DataFrame:
     """Write each store's best-F1 cutoff, precision and recall to ``segment_cutoffs`` per segment."""
     cutoffs = segment_cutoffs(read_matches(spark, data_dir, as_of))
-    return write_per_segment(cutoffs, Outputs(spark, output_dir), "segment_cutoffs")
+    return Outputs(spark, output_dir).table("segment_cutoffs", per="segment").replace(cutoffs)
 
 
 def shrunk_cutoffs(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillshelf.concurrency import run_together
 from stillshelf.sources.csv_files import parse_lines
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
@@ -11,23 +10,20 @@ from stillshelf.sources.schemas import EXPORT_RECORD, TRAINING_ROWS
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type the exported lines: good ones go to ``export_rows``, bad ones to ``export_quarantine``.
+    """Parse the exported lines once, into the typed table and the quarantine of ``ingested_lines``.
 
-    Returns a row for each of both, as read back; a bad line has ``ok`` false and no values.
+    A quarantined line keeps its file name and text. Returns the rows of both as read back; a bad
+    line has ``ok`` false and no values.
     """
-    outputs = Outputs(spark, output_dir)
     lines = read_input(spark, data_dir, "export_lines")
-    fields = EXPORT_RECORD.fieldNames()
-    parsed = parse_lines(lines, "line_text", EXPORT_RECORD, zero_fraction=["oh_qty"])
-    good, bad = run_together(
-        spark,
-        lambda: outputs.table("export_rows").replace(parsed.where("ok").select("line_id", *fields)),
-        lambda: outputs.table("export_quarantine").replace(parsed.where("not ok").select(*lines.columns)),
-    )
-    rejected = bad.select("line_id", F.lit(False).alias("ok"))
-    return good.select("line_id", F.lit(True).alias("ok"), *fields).unionByName(
-        rejected, allowMissingColumns=True
+    parsed = parse_lines(lines, "line_text", EXPORT_RECORD, zero_fraction=["oh_qty"]).withColumns(
+        {
+            "status": F.when(F.col("ok"), "typed").otherwise("quarantined"),
+            "line_text": F.when(~F.col("ok"), F.col("line_text")),
+        }
     )
+    stored = Outputs(spark, output_dir).table("ingested_lines", per="status").replace(parsed)
+    return stored.select("line_id", "ok", *EXPORT_RECORD.names)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stillshelf.functions.draws import random_fold
 from stillshelf.ml import inputs
@@ -20,11 +19,17 @@ from stillshelf.plans.training import compare_models, write_test_scores
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
+from stillshelf.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 C_VALUES = (0.01, 0.1, 1.0, 10.0)
 
+_HISTORY = (
+    "round int, fit_rows bigint, validation_rows bigint, validation_loss double, chosen boolean"
+)
+_IMPORTANCES = "position int, feature string, in_stage2 boolean, importance double"
+
 
 def _workbench(spark: SparkSession, output_dir: str | None) -> Outputs:
     """A folder of their own, so that experiments never replace what the weekly jobs saved."""
@@ -93,14 +98,11 @@ def stage2_network(
     fit = fit_stage2(splits.train, fit_stage1(splits.undersampled, settings), settings)
     saved = SavedModel(spark, outputs.path("stage2_network"))
     saved.replace(fit.model, settings=asdict(settings), chosen_round=fit.chosen_round)
-    number = F.col("pos") + 1
-    return spark.tvf.posexplode(F.lit(fit.validation_losses)).select(
-        number.alias("round"),
-        F.lit(fit.fit_rows).cast("bigint").alias("fit_rows"),
-        F.lit(fit.validation_rows).cast("bigint").alias("validation_rows"),
-        F.col("col").alias("validation_loss"),
-        (number == fit.chosen_round).alias("chosen"),
-    )
+    history = [
+        (number, fit.fit_rows, fit.validation_rows, loss, number == fit.chosen_round)
+        for number, loss in enumerate(fit.validation_losses, start=1)
+    ]
+    return small_table(spark, history, _HISTORY)
 
 
 def stage1_model_comparison(
@@ -120,13 +122,11 @@ def feature_importances(
     """Each model input's share of the forest's impurity gain, to check the fixed input order by."""
     examples = inputs.examples(_splits(data_dir, _workbench(spark, output_dir)).undersampled)
     shares = fit_forest(examples, class_sizes(examples), settings).featureImportances.toArray()
-    position = F.col("pos")
-    return spark.tvf.posexplode(F.lit(shares.tolist())).select(
-        position.alias("position"),
-        F.get(F.lit(list(inputs.STAGE1_FEATURES)), position).alias("feature"),
-        (position < inputs.STAGE2_FEATURE_COUNT).alias("in_stage2"),
-        F.col("col").alias("importance"),
-    )
+    ranking = [
+        (position, name, position < inputs.STAGE2_FEATURE_COUNT, float(share))
+        for position, (name, share) in enumerate(zip(inputs.STAGE1_FEATURES, shares))
+    ]
+    return small_table(spark, ranking, _IMPORTANCES)
 
 
 def cv_grid_search(

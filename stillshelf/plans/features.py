@@ -1,7 +1,5 @@
 """The feature table: clean training rows with their 45 prior outcome rates, and rate snapshots."""
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +8,14 @@ from stillshelf.functions.notes import fold_legacy
 from stillshelf.functions.text import clean_description
 from stillshelf.operators import rates as rate_ops
 from stillshelf.operators.dedup import ascending, first_per_key
-from stillshelf.operators.joins import broadcast_if_small
-from stillshelf.operators.rates import LEVELS, RATE_FEATURES, RATES
+from stillshelf.operators.rates import LEVEL_COLUMNS, RATE_FEATURES, RATES
 from stillshelf.outcomes import RATE_CLASSES
 from stillshelf.plans.matching import is_cancelled, is_displayed
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import TRAINING_ROWS
 from stillshelf.sources.scratch import materialize
+from stillshelf.sources.tables import CsvTable, Table
 
 HISTORY_DAYS = 182
 ROW_KEY = ("club_nbr", "old_nbr", "run_date")
@@ -53,30 +51,27 @@ def clean_rows(rows: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
 
 def with_rate_features(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the 45 rates, then turn every missing number into 0, as the models expect."""
-    return rate_ops.attach_prior_rates(rows, rates).fillna(0)
+    return rate_ops.attach_rates(rows, rates, same_day=True).fillna(0)
+
 
+def write_snapshots(rates: DataFrame, snapshot_path: str) -> DataFrame:
+    """Replace each level's keyed table of latest rates, and its CSV copy, from stored ``rates``.
 
-def write_snapshots(rates: DataFrame, snapshot_dir: str) -> None:
-    """Replace each level's keyed table of latest rates, and its CSV copy, from stored ``rates``."""
-    snapshots = Outputs(rates.sparkSession, snapshot_dir)
-    latest = materialize(rate_ops.latest_rates(rates))
-    writes = []
-    for level, size in rate_ops.level_sizes(latest).items():
-        table = rate_ops.level_table(latest, level)
-        writes.append(partial(snapshots.table(level).replace, table, size=size))
-        writes.append(partial(snapshots.csv(f"{level}_csv", table.schema).replace, table))
-    run_together(rates.sparkSession, *writes)
+    The nine tables change in one commit, so scoring never sees a mix of old and new levels.
+    """
+    spark = rates.sparkSession
+    latest = rate_ops.latest_rates(rates).select(
+        "level", rate_ops.level_key().alias("level_key"), *LEVEL_COLUMNS, "run_date", *RATES
+    )
+    stored = Table(spark, snapshot_path, per="level").replace(latest.hint("rebalance", "level"))
+    CsvTable(spark, f"{snapshot_path}/csv", stored.schema, per="level").replace(stored)
+    return stored
 
 
-def attach_snapshots(rows: DataFrame, snapshot_dir: str) -> DataFrame:
+def attach_snapshots(rows: DataFrame, snapshot_path: str) -> DataFrame:
     """Add the 45 stored rates to new list rows, batch or streaming; an unknown key gives nulls."""
-    snapshots = Outputs(rows.sparkSession, snapshot_dir)
-    stored = {level: snapshots.table(level) for level in LEVELS}
-    tables = {
-        level: broadcast_if_small(table.read(), table.notes()["size"])
-        for level, table in stored.items()
-    }
-    return rate_ops.attach_levels(rows, tables, same_day=False)
+    snapshots = Table(rows.sparkSession, snapshot_path).read()
+    return rate_ops.attach_rates(rows, snapshots, same_day=False)
 
 
 def clean_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,26 +99,17 @@ def prior_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each level's latest rates for scoring new lists; return all nine as read back."""
-    snapshots = Outputs(spark, Outputs(spark, output_dir).path(SNAPSHOTS))
-    write_snapshots(rate_ops.prior_rates(clean_training_rows(spark, data_dir)), snapshots.root)
-
-    def read_back(level: str) -> DataFrame:
-        return snapshots.table(level).read().select(
-            F.lit(level).alias("level"),
-            F.concat_ws("|", *LEVELS[level]).alias("level_key"),
-            "run_date",
-            *(F.col(f"{level}_{rate}").alias(rate) for rate in RATES),
-        )
-
-    return reduce(DataFrame.unionByName, map(read_back, LEVELS))
+    rates = materialize(rate_ops.prior_rates(clean_training_rows(spark, data_dir)))
+    return write_snapshots(rates, Outputs(spark, output_dir).path(SNAPSHOTS)).drop(*LEVEL_COLUMNS)
 
 
 def snapshot_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the snapshots, then look up the 45 stored rates of every candidate item."""
-    snapshot_dir = Outputs(spark, output_dir).path(SNAPSHOTS)
-    write_snapshots(rate_ops.prior_rates(clean_training_rows(spark, data_dir)), snapshot_dir)
+    outputs = Outputs(spark, output_dir)
+    rate_snapshots(spark, data_dir, outputs.root)
     candidates = read_input(spark, data_dir, "candidate_items")
-    return attach_snapshots(candidates, snapshot_dir).select("candidate_id", *RATE_FEATURES)
+    enriched = attach_snapshots(candidates, outputs.path(SNAPSHOTS))
+    return enriched.select("candidate_id", *RATE_FEATURES)
 
 
 def feature_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

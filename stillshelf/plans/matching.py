@@ -128,7 +128,7 @@ def match_answers(answers: DataFrame, listings: DataFrame) -> DataFrame:
     """Each answer with the score of its list row; fails if a key repeats on either side."""
     pairs = join_one_to_one(
         under_list_names(answers),
-        listings.select(*MATCH_KEY, "run_date", "raw_score", is_cancelled().alias("cancelled")),
+        listings.select(*MATCH_KEY, "run_date", "raw_score", "report_type"),
         MATCH_KEY,
     )
     return pairs.select(
@@ -138,7 +138,7 @@ def match_answers(answers: DataFrame, listings: DataFrame) -> DataFrame:
         "central_dt",
         "event_note",
         "raw_score",
-        F.when(F.col("cancelled"), "cancelled").otherwise("nosales").alias("segment"),
+        segment().alias("segment"),
         is_action(F.col("event_note")).alias("action"),
     )
 
@@ -156,13 +156,6 @@ def read_matches(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     return match_answers(*read_clean_sides(spark, data_dir, as_of))
 
 
-def write_per_segment(rows: DataFrame, outputs: Outputs, name: str) -> DataFrame:
-    """Write the nosales and the cancelled table in one pass, and make both current together."""
-    tables = outputs.sliced(name, "segment")
-    tables.replace_slices(rows, covers=SEGMENTS)
-    return tables.read()
-
-
 def clean_action_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_JOB_DATE
 ) -> DataFrame:
@@ -184,4 +177,4 @@ def matched_actions(
 ) -> DataFrame:
     """Write each answered list row, labelled action or no action, to ``matches`` per segment."""
     matches = read_matches(spark, data_dir, as_of)
-    return write_per_segment(matches, Outputs(spark, output_dir), "matches")
+    return Outputs(spark, output_dir).table("matches", per="segment").replace(matches)

@@ -88,11 +88,6 @@ def cutoff_backtest(
     return backtest(matches, as_of - timedelta(days=late_days + 1))
 
 
-def store_cutoffs(published: DataFrame, club_nbr: int) -> DataFrame:
-    """One store's row of a table of published cutoffs."""
-    return published.where(F.col("club_nbr") == club_nbr)
-
-
 def threshold_band_audit(
     spark: SparkSession,
     data_dir: str,

@@ -48,11 +48,10 @@ def with_fresh_nosales(published: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def current_cutoffs(outputs: Outputs, data_dir: str) -> DataFrame:
-    """The published CSV table. Where there is none yet, it starts as a copy of the input table."""
-    published = outputs.published_cutoffs
-    if published.exists():
-        return published.read()
-    return published.replace(read_input(outputs.spark, data_dir, "published_cutoffs"))
+    """The published CSV table, or the input table where nothing has been published yet."""
+    if outputs.published_cutoffs.exists():
+        return outputs.published_cutoffs.read()
+    return read_input(outputs.spark, data_dir, "published_cutoffs")
 
 
 def refresh_published(cutoffs: DataFrame, scored: DataFrame, outputs: Outputs) -> DataFrame:
@@ -87,13 +86,24 @@ def threshold_refresh_job(
     """Replace the published nosales cutoffs by those of the newest model with held-out scores."""
     outputs = Outputs(spark, output_dir)
     holdout = read_input(spark, data_dir, "holdout_scores")
-    newest = (
+    if not outputs.published_cutoffs.exists():
+        outputs.published_cutoffs.replace(read_input(spark, data_dir, "published_cutoffs"))
+    (run_id,) = (
         read_input(spark, data_dir, "model_versions")
         .join(holdout.select("run_id").distinct(), "run_id", "left_semi")
         .agg(F.min_by("run_id", F.struct(-F.col("version").cast("bigint"), "name", "run_id")))
+        .first()
     )
-    published, (run_id,) = run_together(spark, lambda: current_cutoffs(outputs, data_dir), newest.first)
-    return refresh_published(published, holdout.where(F.col("run_id") == run_id), outputs)
+    scored = holdout.where(F.col("run_id") == run_id)
+    return refresh_published(outputs.published_cutoffs.read(), scored, outputs)
+
+
+def store_cutoffs(
+    spark: SparkSession, data_dir: str, output_dir: str | None, club_nbr: int
+) -> DataFrame:
+    """The cutoffs that one store is using now."""
+    published = current_cutoffs(Outputs(spark, output_dir), data_dir)
+    return published.where(F.col("club_nbr") == club_nbr)
 
 
 def daily_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,12 +111,13 @@ def daily_worklist(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A day in the input replaces that day's folder, even if nothing is listed on it any more.
     """
+    outputs = Outputs(spark, output_dir)
     lists = read_input(spark, data_dir, "scored_items")
     worklists, days = run_together(
         spark,
-        lambda: rank_worklists(lists, read_input(spark, data_dir, "published_cutoffs")),
+        lambda: rank_worklists(lists, current_cutoffs(outputs, data_dir)),
         lambda: [row.run_date for row in lists.select("run_date").distinct().collect()],
     )
-    table = Outputs(spark, output_dir).sliced("worklists", "run_date")
+    table = outputs.sliced("worklists", "run_date")
     table.replace_slices(worklists, covers=days)
     return table.read(days)

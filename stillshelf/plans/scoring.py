@@ -14,10 +14,10 @@ from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 
 
-def score_candidates(candidates: DataFrame, model_path: str, snapshot_dir: str) -> DataFrame:
+def score_candidates(candidates: DataFrame, model_path: str, snapshot_path: str) -> DataFrame:
     """Each candidate's class probabilities, cutoff score and likeliest note, batch or streaming."""
     stack = SavedModel(candidates.sparkSession, model_path).load(StackedModel)
-    return stack.transform(attach_snapshots(candidates, snapshot_dir)).select(
+    return stack.transform(attach_snapshots(candidates, snapshot_path)).select(
         "candidate_id",
         "club_nbr",
         *PROBABILITY_COLUMNS,
@@ -27,10 +27,10 @@ def score_candidates(candidates: DataFrame, model_path: str, snapshot_dir: str)
 
 
 def score_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None, model_path: str, snapshot_dir: str
+    spark: SparkSession, data_dir: str, output_dir: str | None, model_path: str, snapshot_path: str
 ) -> DataFrame:
     """Write ``scored_candidates`` with a model and snapshots that a training run has saved."""
-    scored = score_candidates(read_input(spark, data_dir, "candidate_items"), model_path, snapshot_dir)
+    scored = score_candidates(read_input(spark, data_dir, "candidate_items"), model_path, snapshot_path)
     return Outputs(spark, output_dir).table("scored_candidates").replace(scored)
 
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,23 +83,24 @@ def rate_and_sample(rows: DataFrame, key: Sequence[str] = ROW_KEY) -> tuple[Data
     return with_rate_features(marked, rates), rates
 
 
-def write_splits(rows: DataFrame, outputs: Outputs, key: Sequence[str] = ROW_KEY, **notes) -> Splits:
+def write_splits(
+    rows: DataFrame, outputs: Outputs, key: Sequence[str] = ROW_KEY, **notes: Any
+) -> Splits:
     """Store rows that have a ``split`` and a ``sampled`` column as the three training tables.
 
-    Train and test are the two slices of ``split_rows``, so the whole table is there as well without
-    being written a second time. ``undersampled`` is in random order.
+    The train and the test table lie side by side in ``split_rows``, which is thereby the whole
+    feature table too, without a second copy. ``undersampled`` is in random order.
     """
-    both = outputs.sliced("split_rows", "split")
-    both.replace_slices(rows, covers=SPLITS, **notes)
-    sampled = both.read(["train"]).where("sampled")
+    stored = outputs.table("split_rows", per="split").replace(rows, **notes)
+    sampled = stored.where(is_train() & F.col("sampled"))
     outputs.table("undersampled").replace(sampling.in_random_order(sampled, key))
     return read_splits(outputs)
 
 
 def read_splits(outputs: Outputs) -> Splits:
     """The training tables that an earlier run wrote."""
-    both = outputs.sliced("split_rows", "split")
-    return Splits(both.read(["train"]), both.read(["test"]), outputs.table("undersampled").read())
+    rows, undersampled = outputs.table("split_rows").read(), outputs.table("undersampled").read()
+    return Splits(rows.where(is_train()), rows.where(~is_train()), undersampled)
 
 
 def prepare_splits(training_rows: DataFrame, outputs: Outputs, snapshots: bool = False) -> Splits:

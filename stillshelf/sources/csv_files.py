@@ -1,6 +1,6 @@
 """CSV for hand-overs between systems: lossless files, and a strict reading of single lines."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from pyspark.sql.types import StructField, StructType
 
 from stillshelf.sources.inputs import nans_as_nulls
 
-# Spark's defaults trim blanks, escape with backslashes and cut times to milliseconds.
+# Spark's defaults trim blanks, escape with backslashes, lose NULs and cut times to milliseconds.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -37,9 +38,9 @@ _SHAPES = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with headers. Null, NaN and empty text become empty fields."""
-    writer = nans_as_nulls(rows).write.options(**_DIALECT)
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder of CSV files with headers. Null, NaN and "" become empty fields."""
+    writer = nans_as_nulls(rows).write.options(**_DIALECT).partitionBy(*partition_by)
     writer.options(emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
@@ -82,6 +83,7 @@ def parse_lines(
     for field, text in zip(schema, texts):
         values[field.name] = _typed(F.col(text), field, field.name in zero_fraction)
         ok &= F.isnull(text) | F.isnotnull(field.name)
+    record = F.struct("ok", *(F.when(F.col("ok"), F.col(name)).alias(name) for name in names))
 
     return (
         lines.where(F.col(column) != ",".join(names))
@@ -89,5 +91,6 @@ def parse_lines(
         .withColumns(texts)
         .withColumns(values)
         .withColumn("ok", ok)
-        .select(*lines.columns, "ok", *(F.when(F.col("ok"), F.col(n)).alias(n) for n in names))
+        # No later filter is pushed below a generator, where it would split each line per field.
+        .select(*lines.columns, F.inline(F.array(record)))
     )

@@ -21,11 +21,11 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
+    def table(self, name: str, per: str | None = None) -> Table:
+        return Table(self.spark, self.path(name), per)
 
-    def csv(self, name: str, schema: StructType) -> CsvTable:
-        return CsvTable(self.spark, self.path(name), schema)
+    def csv(self, name: str, schema: StructType, per: str | None = None) -> CsvTable:
+        return CsvTable(self.spark, self.path(name), schema, per)
 
     def sliced(self, name: str, column: str) -> SlicedTable:
         return SlicedTable(self.spark, self.path(name), column)

@@ -13,17 +13,21 @@ import uuid
 from collections.abc import Iterable
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stillshelf.sources.csv_files import read_csv, write_csv
 from stillshelf.sources.files import SharedPath
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows, or none, as a table. Going through Arrow, it needs no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 class VersionedFolder:
@@ -75,23 +79,31 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet table that is replaced whole."""
+    """A Parquet table that is replaced whole.
+
+    With ``per``, it is a set of tables: one folder per value of that column, each readable on its
+    own, all written in one pass and replaced together.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, per: str | None = None):
+        super().__init__(spark, path)
+        self._partition_by = [per] if per else []
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
         version = self._new_version()
         self._write(rows, f"{self.path}/{version}")
         self._commit([version], notes, schema=rows.schema.jsonValue())
-        return self._read(f"{self.path}/{version}", rows.schema)
+        return self.read()
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame stays valid when the table is replaced later."""
         current = self._current()
-        folder = f"{self.path}/{current['folders'][0]}"
-        return self._read(folder, StructType.fromJson(current["schema"]))
+        schema = StructType.fromJson(current["schema"])
+        return self._read(f"{self.path}/{current['folders'][0]}", schema).select(*schema.names)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=self._partition_by)
 
     def _read(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder)
@@ -100,15 +112,15 @@ class Table(VersionedFolder):
 class CsvTable(Table):
     """A table of CSV files with headers, in the columns of a declared schema."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, per: str | None = None):
+        super().__init__(spark, path, per)
         self.schema = schema
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        return super().replace(rows.select(*self.schema.fieldNames()), **notes)
+        return super().replace(rows.select(*self.schema.names), **notes)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows, folder)
+        write_csv(rows, folder, self._partition_by)
 
     def _read(self, folder: str, schema: StructType) -> DataFrame:
         return read_csv(self.spark, folder, self.schema)
@@ -117,7 +129,7 @@ class CsvTable(Table):
 class SlicedTable(VersionedFolder):
     """A Parquet table with one folder per value of ``column``, written slice by slice.
 
-    The values are dates or plain words, and never null. Threads may share one such object.
+    The values are dates, and never null. Threads may share one such object.
     """
 
     _VERSIONS = "*=*/version=*"
@@ -152,7 +164,7 @@ class SlicedTable(VersionedFolder):
             parts = self._parts()
             crowded = [value for value, held in parts.items() if len(held) >= self._MAX_PARTS]
             if crowded:
-                rows = rows.unionByName(self._scan(crowded))
+                rows = rows.unionByName(self.read(crowded))
                 parts |= {value: [] for value in crowded}
             for value, written in self._write(rows).items():
                 parts[value] = parts.get(value, []) + written
@@ -160,15 +172,12 @@ class SlicedTable(VersionedFolder):
 
     def read(self, only: Iterable | None = None) -> DataFrame:
         """The current rows of all slices, or ``only`` of some; the others are not even listed."""
-        return self._scan(only)
-
-    def _scan(self, only: Iterable | None) -> DataFrame:
         current = self._current()
         schema, parts = StructType.fromJson(current["schema"]), current["slices"]
         wanted = parts if only is None else sorted(set(map(str, only)))
         folders = [f"{self.path}/{folder}" for value in wanted for folder in parts.get(value, [])]
         if not folders:
-            return no_rows(self.spark, schema)
+            return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.fieldNames())
 

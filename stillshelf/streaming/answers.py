@@ -16,6 +16,7 @@ from stillshelf.streaming.runtime import merge_batches, replay
 
 
 def answer_day() -> Column:
+    """The chain's local date of a log event."""
     return local_date(F.col("event_ts"))
 
 
@@ -25,6 +26,7 @@ def by_answer_week(outputs: Outputs, name: str) -> DatedTable:
 
 
 def landed_answers(outputs: Outputs) -> DatedTable:
+    """The table that the ingest stream keeps."""
     return DatedTable(outputs.spark, outputs.path("answers"), "central_dt")
 
 
@@ -44,6 +46,11 @@ def stream_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     return landed_answers(outputs).read()
 
 
+def current_answers(outputs: Outputs) -> DatedTable:
+    """The table that the latest-answer stream keeps."""
+    return by_answer_week(outputs, "latest_answers")
+
+
 def upsert_latest(table: DatedTable, answers: DataFrame) -> None:
     """Keep in ``table`` the latest of each item's stored and new answers.
 
@@ -65,7 +72,7 @@ def start_latest_action(
     answers = log.where(is_staff_answer()).select(
         "log_id", *ANSWER_KEY, "event_ts", "event_user", "event_note"
     )
-    upsert = partial(upsert_latest, by_answer_week(outputs, "latest_answers"))
+    upsert = partial(upsert_latest, current_answers(outputs))
     return merge_batches(answers, upsert, outputs, "latest_answers", interval)
 
 
@@ -75,10 +82,11 @@ def stream_latest_action(
     """Replay the action log through the latest-answer stream; return the stored table."""
     outputs = Outputs(spark, output_dir)
     start_latest_action(replay(outputs, data_dir, "action_log"), outputs).awaitTermination()
-    return by_answer_week(outputs, "latest_answers").read()
+    return current_answers(outputs).read()
 
 
 def daily_answer_counts(outputs: Outputs) -> DatedTable:
+    """The table that the counting stream keeps."""
     return DatedTable.weekly(outputs.spark, outputs.path("answer_counts"), F.col("central_dt"))
 
 

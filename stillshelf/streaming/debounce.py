@@ -8,12 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillshelf.functions.dates import week_start
 from stillshelf.operators.gaps import is_rapid
+from stillshelf.operators.merge import DatedTable
 from stillshelf.plans.matching import ACTOR, is_staff_answer, with_gaps
 from stillshelf.sources.outputs import Outputs
 from stillshelf.streaming.answers import answer_day, by_answer_week
 from stillshelf.streaming.runtime import merge_batches, replay
 
 
+def click_gaps(outputs: Outputs) -> DatedTable:
+    """The table that the debounce stream keeps."""
+    return by_answer_week(outputs, "click_gaps")
+
+
 def _latest_per_actor(times: DataFrame) -> DataFrame:
     return times.groupBy(*ACTOR).agg(F.max("event_ts").alias("event_ts"))
 
@@ -24,7 +30,7 @@ def merge_clicks(outputs: Outputs, events: DataFrame) -> None:
     Older weeks cannot change and are not read. All that they contribute is each user's last time in
     them, which is on record as some later event's ``previous_ts`` or as the user's last click.
     """
-    gaps, last_clicks = by_answer_week(outputs, "click_gaps"), outputs.table("state/last_clicks")
+    gaps, last_clicks = click_gaps(outputs), outputs.table("state/last_clicks")
     times = events.select(*ACTOR, "event_ts")
     if last_clicks.exists():
         times = times.unionByName(last_clicks.read())
@@ -54,4 +60,4 @@ def stream_debounce(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Replay the action log through the debounce stream; return the flagged events."""
     outputs = Outputs(spark, output_dir)
     start_debounce(replay(outputs, data_dir, "action_log"), outputs).awaitTermination()
-    return by_answer_week(outputs, "click_gaps").read()
+    return click_gaps(outputs).read()

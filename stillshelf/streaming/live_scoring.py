@@ -17,7 +17,7 @@ SCORED = "streamed_scores"
 def start_scoring(
     candidates: DataFrame,
     model_path: str,
-    snapshot_dir: str,
+    snapshot_path: str,
     outputs: Outputs,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -26,7 +26,7 @@ def start_scoring(
     The model and the snapshots are those current at the start. No row depends on another, so there
     is no state, and Spark's file sink writes each batch exactly once.
     """
-    scored = score_candidates(candidates, model_path, snapshot_dir).drop("predicted")
+    scored = score_candidates(candidates, model_path, snapshot_path).drop("predicted")
     return writer(scored, outputs, SCORED, interval).format("parquet").start(outputs.path(SCORED))
 
 
@@ -35,9 +35,9 @@ def stream_score_candidates(
 ) -> DataFrame:
     """Replay the candidate items through the scoring stream, training first if no model is saved."""
     outputs = Outputs(spark, output_dir)
-    model_path, snapshot_dir = outputs.path(STACKED_MODEL), outputs.path(SNAPSHOTS)
+    model_path, snapshot_path = outputs.path(STACKED_MODEL), outputs.path(SNAPSHOTS)
     if not SavedModel(spark, model_path).exists():
         train_for_scoring(data_dir, outputs, settings)
     candidates = replay(outputs, data_dir, "candidate_items")
-    start_scoring(candidates, model_path, snapshot_dir, outputs).awaitTermination()
+    start_scoring(candidates, model_path, snapshot_path, outputs).awaitTermination()
     return spark.read.parquet(outputs.path(SCORED))

@@ -26,6 +26,7 @@ def _by_list_week(outputs: Outputs, name: str) -> DatedTable:
 
 
 def labelled_scores(outputs: Outputs) -> DatedTable:
+    """The table that the pairing stream keeps."""
     return _by_list_week(outputs, "labelled_scores")
 
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from stillshelf.sources.schemas import INPUT_TABLES
@@ -54,3 +55,12 @@ def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
     assert table.columns == columns, f"got {table.columns}, expected {columns}"
     assert_rows(table, expected)
+
+
+def pairwise_auc(scores: Iterable[float], labels: Iterable[bool]) -> float | None:
+    """ROC AUC by its definition, over all pairs of a positive and a negative."""
+    scores, labels = np.array(list(scores), float), np.array(list(labels), bool)
+    positives, negatives = scores[labels][:, None], scores[~labels][None, :]
+    if not positives.size or not negatives.size:
+        return None
+    return float(((positives > negatives) + (positives == negatives) / 2).mean())
