@@ -58,13 +58,14 @@ _PLAN_MODULES = (
 
 
 def runnable_plans() -> dict[str, Callable[..., DataFrame]]:
-    """By name, every job and report that needs no more than a session and the input tables."""
+    """By name, the jobs and reports that need only the input tables and perhaps one date."""
     plans = {}
     for module in _PLAN_MODULES:
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            required = [p.name for p in parameters if p.default is p.empty]
-            if required == ["spark", "data_dir"] and not name.startswith("_"):
+            parameters = inspect.signature(function).parameters
+            required = [p.name for p in parameters.values() if p.default is p.empty]
+            spans_weeks = "first" in parameters
+            if required == ["spark", "data_dir"] and not spans_weeks and not name.startswith("_"):
                 plans[name] = function
     return dict(sorted(plans.items()))
 
@@ -77,8 +78,9 @@ def run_plan(
     accepted = inspect.signature(plan).parameters
     if unknown := given.keys() - accepted.keys():
         raise SystemExit(f"{name} does not take {', '.join(sorted(unknown))}")
-    if "as_of" in accepted and "as_of" not in given:
-        raise SystemExit(f"{name} needs --date")
+    for parameter, flag in (("as_of", "--date"), ("day", "--day")):
+        if parameter in accepted and parameter not in given:
+            raise SystemExit(f"{name} needs {flag}")
     if "output_dir" in accepted:
         return plan(spark, data_dir, output_dir, **given)
     report = Outputs(spark, output_dir).table(f"reports/{name}")

@@ -1,7 +1,8 @@
-"""Submit independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
+"""Submit independent Spark actions side by side, so that the cluster never waits for just one."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,9 +12,12 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run the actions in threads and return their results in order.
 
-    The threads inherit the caller's job group, so cancelling it cancels them too. If one fails, the
-    others finish before its error is raised.
+    The threads inherit the caller's context variables and its job group, so cancelling that cancels
+    them too. If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -27,7 +27,7 @@ def is_action(note: Column) -> Column:
 
 
 def is_stock_action(note: Column) -> Column:
-    """The label that models are judged on: true only for a picklist or on-hand correction."""
+    """The label that models are tested on: true only for a picklist or on-hand correction."""
     return note.isNotNull() & note.isin(*(outcomes.NOTES[slug] for slug in outcomes.STOCK_CLASSES))
 
 

@@ -41,13 +41,13 @@ def predicted_note() -> Column:
     return note_at(predicted_index())
 
 
-def precision_recall_f1(hits: Column, flagged: Column, positives: Column) -> dict[str, Column]:
-    """The three ratios by name, 0/0 being 0.
+def precision_recall_f1(hits: str, flagged: str, positives: str) -> dict[str, Column]:
+    """The three ratios by name, from the named count columns, 0/0 being 0.
 
     F1 is a single division of whole numbers, so equal fractions give equal doubles and really tie.
     """
     return {
-        "precision": ratio_or_zero(hits, flagged),
-        "recall": ratio_or_zero(hits, positives),
-        "f1": ratio_or_zero(hits * 2, flagged + positives),
+        "precision": ratio_or_zero(F.col(hits), F.col(flagged)),
+        "recall": ratio_or_zero(F.col(hits), F.col(positives)),
+        "f1": ratio_or_zero(F.col(hits) * 2, F.col(flagged) + F.col(positives)),
     }

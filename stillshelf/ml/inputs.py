@@ -86,9 +86,14 @@ def probability_column(model_name: str) -> str:
     return f"{model_name}_probability"
 
 
+def probabilities(model_name: str) -> Column:
+    """A model's five probabilities as an array, or null where it gave none."""
+    vector = F.col(probability_column(model_name))
+    return F.when(vector.isNotNull(), vector_to_array(vector))
+
+
 def with_class_probabilities(scored: DataFrame, model_name: str) -> DataFrame:
     """Spread a model's probability vector over the five ``p_<slug>`` columns."""
-    vector = F.col(probability_column(model_name))
-    listed = scored.withColumn("_shares", F.when(vector.isNotNull(), vector_to_array(vector)))
+    listed = scored.withColumn("_shares", probabilities(model_name))
     spread = {name: F.col("_shares")[i] for i, name in enumerate(PROBABILITY_COLUMNS)}
     return listed.withColumns(spread).drop("_shares", probability_column(model_name))

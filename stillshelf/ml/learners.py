@@ -44,19 +44,16 @@ class Settings:
 
 
 def class_sizes(examples: DataFrame) -> ClassSizes:
-    """The number of examples per label; five numbers at most."""
-    return dict(examples.groupBy("label").count().collect())
-
-
-def _largest(sizes: ClassSizes) -> int:
+    """The number of examples per label; five numbers at most. Fails if there are no examples."""
+    sizes = dict(examples.groupBy("label").count().collect())
     if not sizes:
         raise ValueError("no training row has one of the five classes as its note")
-    return max(sizes.values())
+    return sizes
 
 
 def _balanced(examples: DataFrame, sizes: ClassSizes) -> DataFrame:
     """Add the ``weight`` that makes every class count as much as the largest."""
-    weights = [_largest(sizes) / sizes.get(label, 1) for label in range(len(CLASSES))]
+    weights = [max(sizes.values()) / sizes.get(label, 1) for label in range(len(CLASSES))]
     return examples.withColumn("weight", F.get(F.lit(weights), F.col("label").cast("int")))
 
 
@@ -102,7 +99,7 @@ def fit_forest(examples: DataFrame, sizes: ClassSizes, settings: Settings) -> Tr
 def fit_logistic(examples: DataFrame, sizes: ClassSizes, settings: Settings) -> Transformer:
     """A class-weighted multinomial regression: summed log loss + squared coefficients / 2C."""
     # Spark penalises the mean loss, not the sum, so the penalty is divided by the total weight.
-    total_weight = _largest(sizes) * len(sizes)
+    total_weight = max(sizes.values()) * len(sizes)
     regression = LogisticRegression(
         family="multinomial",
         regParam=1 / (settings.logistic_c * total_weight),
@@ -116,7 +113,6 @@ def fit_logistic(examples: DataFrame, sizes: ClassSizes, settings: Settings) ->
 
 def fit_network(examples: DataFrame, sizes: ClassSizes, settings: Settings) -> Transformer:
     """A feed-forward network that minimises unweighted cross-entropy."""
-    _largest(sizes)
     stages = network_stages(
         "stage1_network",
         "features",
@@ -135,6 +131,8 @@ def fit_naive_bayes(examples: DataFrame, sizes: ClassSizes, settings: Settings)
 
 @dataclass(frozen=True)
 class Learner:
+    """How to fit a stage-1 model, and the class that loads a saved one."""
+
     fit: Callable[[DataFrame, ClassSizes, Settings], Transformer]
     model_type: type
 

@@ -55,22 +55,24 @@ class OneHotModel(Stage, Model, HasInputCols):
             own = self.levels.where(F.col("column") == name).select(
                 F.col("level").alias(level), F.col("position").alias(position)
             )
-            encoded = encoded.join(self._lookup(own), F.col(name).cast("string") == F.col(level), "left")
+            is_level = F.col(name).cast("string") == F.col(level)
+            encoded = encoded.join(self._lookup(own), is_level, "left")
             positions.append(position)
         hot = F.array_compact(F.array(*positions)).alias("hot_positions")
         return encoded.select(*dataset.columns, hot, self._width())
 
     def ones(self, dataset: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row per indicator that is 1: ``key``, ``position``, its name ``feature``, ``width``."""
+        """One row per indicator that is 1: ``key``, ``position``, ``feature`` and ``width``."""
         cells = F.array(*(F.struct(*_cell(name)) for name in self.getInputCols()))
+        feature = F.concat_ws("_", "column", "level").alias("feature")
         return (
             dataset.select(*key, F.inline(cells))
             .join(self._lookup(self.levels), ["column", "level"])
-            .select(*key, "position", F.concat_ws("_", "column", "level").alias("feature"), self._width())
+            .select(*key, "position", feature, self._width())
         )
 
     def indicator_columns(self, dataset: DataFrame, max_width: int = 2000) -> DataFrame:
-        """Add a 0/1 column ``<column>_<level>`` per level. Refuses a layout wider than ``max_width``."""
+        """Add a 0/1 column ``<column>_<level>`` per level, for a layout of up to ``max_width``."""
         if self.getOrDefault(self.width) > max_width:
             raise ValueError(f"the layout is wider than {max_width}; use transform or ones instead")
         indicators = [
@@ -128,7 +130,8 @@ class OneHot(Stage, Estimator, HasInputCols):
 
         first = self.getOrDefault(self.firstPosition)
         cells = F.array(*(sortable_cell(*column) for column in enumerate(self.getInputCols())))
-        distinct = dataset.select(F.inline(cells)).where(F.isnotnull("level") & ~F.isnan("number")).distinct()
+        is_present = F.isnotnull("level") & ~F.isnan("number")
+        distinct = dataset.select(F.inline(cells)).where(is_present).distinct()
         levels = materialize(
             number_rows(distinct, ["place", "number", "exact", "level"], "rank").select(
                 "column", "level", (F.col("rank") + (first - 1)).cast("int").alias("position")

@@ -22,7 +22,7 @@ from stillshelf.ml.inputs import STAGE2_FEATURE_COUNT, probability_column
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, network_stages
 from stillshelf.operators.ordering import number_rows
 from stillshelf.outcomes import CLASSES, PROBABILITY_COLUMNS, STOCK_CLASSES
-from stillshelf.sources.scratch import materialize
+from stillshelf.sources.scratch import cached, materialize
 
 Stage1 = Mapping[str, Transformer]
 
@@ -45,12 +45,12 @@ class Stage2Fit:
 
 def _probabilities(model_name: str) -> Column:
     """A model's five probabilities as an array; zeros where it ruled out every class."""
-    vector = F.col(probability_column(model_name))
-    return F.when(vector.isNotNull(), vector_to_array(vector)).otherwise(F.lit([0.0] * len(CLASSES)))
+    return F.coalesce(inputs.probabilities(model_name), F.array_repeat(F.lit(0.0), len(CLASSES)))
 
 
 def _with_stage2_inputs(rows: DataFrame, stage1: Stage1) -> DataFrame:
-    scored = PipelineModel([stage1[name] for name in LEARNERS]).transform(inputs.with_features(rows))
+    models = PipelineModel([stage1[name] for name in LEARNERS])
+    scored = models.transform(inputs.with_features(rows))
     leading = F.slice(vector_to_array(F.col("features")), 1, STAGE2_FEATURE_COUNT)
     values = F.concat(*map(_probabilities, LEARNERS), leading)
     return scored.withColumn("stage2_inputs", array_to_vector(values))
@@ -112,10 +112,10 @@ class _StackReader(MLReader):
 
 def fit_stage1(undersampled: DataFrame, settings: Settings = Settings()) -> Stage1:
     """Fit the four learners side by side on stored, undersampled feature rows."""
-    examples = inputs.examples(undersampled)
-    sizes = class_sizes(examples)
-    fits = [partial(learner.fit, examples, sizes, settings) for learner in LEARNERS.values()]
-    return dict(zip(LEARNERS, run_together(examples.sparkSession, *fits)))
+    with cached(inputs.examples(undersampled)) as examples:
+        sizes = class_sizes(examples)
+        fits = [partial(learner.fit, examples, sizes, settings) for learner in LEARNERS.values()]
+        return dict(zip(LEARNERS, run_together(examples.sparkSession, *fits)))
 
 
 def hold_out_latest(rows: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
@@ -166,7 +166,7 @@ def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings())
             "stage2_inputs",
         )
     )
-    fitted, validation, fit_rows, validation_rows = hold_out_latest(examples)
+    earlier, validation, fit_rows, validation_rows = hold_out_latest(examples)
     scaler, trainer = network_stages(
         STACK,
         "stage2_inputs",
@@ -175,15 +175,12 @@ def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings())
         settings.stage2_steps_per_round,
         settings.seed,
     )
-    fitted = fitted.select("label", "stage2_inputs").persist()
-    try:
+    with cached(earlier.select("label", "stage2_inputs")) as fitted:
         scaling = scaler.fit(fitted)
         networks = []
         for _ in range(settings.stage2_rounds):
             networks.append(trainer.fit(scaling.transform(fitted)))
             trainer.setInitialWeights(networks[-1].weights)
-    finally:
-        fitted.unpersist()
 
     losses = _validation_losses(networks, scaling.transform(validation))
     best = losses.index(min(losses))

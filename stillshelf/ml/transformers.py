@@ -25,7 +25,8 @@ class LogScale(Stage, Transformer, HasInputCols):
     """Adds ``<column>_log``: ``ln(1 + x)``, a negative or missing ``x`` counting as 0."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns({f"{c}_log": log_scaled(F.col(c)) for c in self.getInputCols()})
+        logs = {f"{name}_log": log_scaled(F.col(name)) for name in self.getInputCols()}
+        return dataset.withColumns(logs)
 
 
 class Clip(Stage, Transformer):
@@ -55,7 +56,8 @@ class Weekday(Stage, Transformer, HasInputCols):
     """Adds ``<column>_proc``: the weekday of a date, from Monday = 0 to Sunday = 6."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns({f"{name}_proc": F.weekday(name) for name in self.getInputCols()})
+        weekdays = {f"{name}_proc": F.weekday(name) for name in self.getInputCols()}
+        return dataset.withColumns(weekdays)
 
 
 class RangeScalerModel(Stage, Model):

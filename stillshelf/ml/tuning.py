@@ -66,13 +66,14 @@ def cross_validate(
         for fold, own in per_fold.items()
         if own != overall
     ]
-    judged = _fold_aucs(run_together(spark, *trials, at_once=at_once))
+    results = _fold_aucs(run_together(spark, *trials, at_once=at_once))
 
-    aucs = {c: [auc for tried, auc in judged if tried == c] for c in c_values}
+    aucs = {c: [auc for tried, auc in results if tried == c] for c in c_values}
     means = {c: math.fsum(found) / len(found) for c, found in aucs.items() if found}
     best = max(means, key=means.get, default=None)
+    n_rows = overall.total()
     summary = [
-        (c, overall.total(), means.get(c), min(own, default=None), max(own, default=None), c == best)
+        (c, n_rows, means.get(c), min(own, default=None), max(own, default=None), c == best)
         for c, own in aucs.items()
     ]
     return small_table(spark, summary, _SUMMARY)

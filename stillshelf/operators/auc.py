@@ -34,7 +34,9 @@ def _narrow_band(score: Column) -> Column:
 def _merge_bands(bands: DataFrame, group: Sequence[str], wider: Column) -> DataFrame:
     """Merge the bands that share a value of ``wider``. Columns besides the points just add up."""
     lower_bands = (
-        Window.partitionBy(*group, "wider").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*group, "wider")
+        .orderBy("band")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     beaten = F.coalesce(F.sum("negatives").over(lower_bands), F.lit(0))
     totals = [name for name in bands.columns if name not in (*group, "band")]
@@ -90,11 +92,11 @@ def estimated_auc(
     tolerance: float = 0.005,
     bins: int = 4096,
 ) -> DataFrame:
-    """Per group: exact ``positives`` and ``negatives``, and ``auc`` within a relative ``tolerance``.
+    """Per group: ``positives``, ``negatives``, and an ``auc`` within a relative ``tolerance``.
 
     Scores, which are never null, are counted in ``bins`` bins per unit, so little is shuffled. Only
-    the pairs inside a bin of unequal scores can be misjudged, which bounds the error. A group whose
-    scores crowd too closely for that bound is ranked exactly instead.
+    the pairs inside a bin of unequal scores can be miscounted, which bounds the error. A group
+    whose scores crowd too closely for that bound is ranked exactly instead.
     """
     columns = [*group, "positives", "negatives", "auc"]
     inside = _pairs(F.col("positives"), F.col("negatives"))

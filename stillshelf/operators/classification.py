@@ -13,7 +13,7 @@ _METRICS = ("precision", "recall", "f1_score")
 def confusion_counts(
     rows: DataFrame, group: Sequence[str], actual: Column, predicted: Column
 ) -> DataFrame:
-    """``n_rows`` per group, ``actual`` label and ``predicted`` label. Unlabelled rows are skipped."""
+    """``n_rows`` per group, ``actual`` and ``predicted`` label. Unlabelled rows are skipped."""
     return (
         rows.where(actual.isNotNull())
         .groupBy(*group, actual.alias("actual"), predicted.alias("predicted"))
@@ -36,7 +36,7 @@ def _per_label(confusion: DataFrame, group: Sequence[str]) -> DataFrame:
             rows_where(is_predicted).alias("claimed"),
             rows_where(is_actual & is_predicted).alias("correct"),
         )
-        .withColumns(precision_recall_f1(F.col("correct"), F.col("claimed"), F.col("support")))
+        .withColumns(precision_recall_f1("correct", "claimed", "support"))
         .withColumnRenamed("f1", "f1_score")
     )
 
@@ -55,10 +55,11 @@ def classification_report(confusion: DataFrame, group: Sequence[str]) -> DataFra
     labels = _per_label(confusion, group)
     total = F.sum("support")
     accuracy = F.sum("correct") / total
+    weighted = [F.sum(F.col(name) * F.col("support")) / total for name in _METRICS]
     summaries = F.array(
         _line("accuracy", [accuracy] * len(_METRICS), accuracy),
         _line("macro avg", [F.avg(name) for name in _METRICS], total),
-        _line("weighted avg", [F.sum(F.col(m) * F.col("support")) / total for m in _METRICS], total),
+        _line("weighted avg", weighted, total),
     )
     return labels.select(*group, "index", *_METRICS, "support").unionByName(
         labels.groupBy(*group).agg(summaries.alias("lines")).select(*group, F.inline("lines"))

@@ -31,7 +31,7 @@ def number_copies(rows: DataFrame, name: str, block_size: int = 100_000) -> Data
     copies, first = F.col("_copies"), F.col("_first")
     one = F.lit(1).cast("bigint")
     # A fixed number of tasks: the blocks look tiny until expanded, and would be merged into one.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     few = counted.where(copies <= block_size).withColumn("_first", one)
     many = (
         counted.where(copies > block_size)

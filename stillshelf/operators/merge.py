@@ -13,7 +13,7 @@ from stillshelf.sources.tables import SlicedTable
 
 
 class DatedTable:
-    """A table sliced by a date that each row determines. Lists of dates are all that is collected."""
+    """A table sliced by a date that each row determines. Only those dates are ever collected."""
 
     def __init__(self, spark: SparkSession, path: str, column: str, derived: Column | None = None):
         """``column`` is one of the rows' own columns, or else names the ``derived`` date."""

@@ -38,7 +38,7 @@ def decision(challenger_auc: Column, champion_auc: Column, gate: float = AUC_GAT
 
 
 def apply_decisions(registry: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Record the AUC of every challenger that passed, and stage the promoted ones. Safe to repeat."""
+    """Record the AUC of each challenger that passed, and stage those promoted. Safe to repeat."""
     passed = decisions.where(F.col("decision") != REJECTED).select(
         F.col("challenger_run_id").alias("run_id"), "challenger_auc", "decision"
     )
@@ -74,7 +74,6 @@ def register_version(
 
 def with_serving(registry: DataFrame) -> DataFrame:
     """Add ``serving``, which is true for each name's highest production version."""
-    in_use = registry.groupBy("name").agg(newest_in_stage(PRODUCTION)["run_id"].alias("_in_use"))
-    return registry.join(in_use.drop("name"), F.col("run_id") == F.col("_in_use"), "left").select(
-        *registry.columns, F.isnotnull("_in_use").alias("serving")
-    )
+    in_use = registry.groupBy("name").agg(newest_in_stage(PRODUCTION)["version"].alias("_in_use"))
+    serving = (F.col("stage") == PRODUCTION) & (F.col("version") == F.col("_in_use"))
+    return registry.join(in_use, "name").select(*registry.columns, serving.alias("serving"))

@@ -71,7 +71,9 @@ def in_random_order(rows: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEE
     return rows.repartition(draw).sortWithinPartitions(draw)
 
 
-def with_random_position(rows: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+def with_random_position(
+    rows: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``position``: each row's place, from 1, in a uniformly random order of all rows."""
     drawn = rows.withColumn("_draw", seeded_draw(key, seed, "order"))
     return number_rows(drawn, ["_draw", *key], "position").drop("_draw")

@@ -7,7 +7,7 @@ most, however many rows the group has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stillshelf.functions.numeric import divide_half_even, ratio_or_zero, round_half_even
@@ -43,22 +43,23 @@ def _curve(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         )
     )
     so_far, everything = _from_the_top(group, "threshold")
-    reached = {
-        name: F.when(threshold.isNull(), 0).otherwise(F.sum(name).over(so_far) - F.col(f"missed_{name}"))
-        for name in ("rows", "actions")
-    }
+
+    def reached(name: str) -> Column:
+        at_or_above = F.sum(name).over(so_far) - F.col(f"missed_{name}")
+        return F.when(threshold.isNull(), 0).otherwise(at_or_above)
+
     return counts.select(
         *group,
         "threshold",
-        reached["rows"].alias("flagged"),
-        reached["actions"].alias("true_positives"),
+        reached("rows").alias("flagged"),
+        reached("actions").alias("true_positives"),
         F.sum("actions").over(everything).alias("positives"),
         F.sum("rows").over(everything).alias("n_rows"),
-    ).withColumns(precision_recall_f1(F.col("true_positives"), F.col("flagged"), F.col("positives")))
+    ).withColumns(precision_recall_f1("true_positives", "flagged", "positives"))
 
 
 def sweep_cutoffs(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Counts, precision, recall and F1 of ``raw_score >= threshold`` at each of a group's candidates.
+    """Counts, precision, recall and F1 of ``raw_score >= threshold`` at each candidate.
 
     The candidates are the group's scores rounded to 4 decimals; rows are compared unrounded.
     """
@@ -71,7 +72,8 @@ def best_cutoffs(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     With it come ``precision`` and ``recall`` to 4 decimals, ``f1``, and the group's ``n_rows`` and
     ``positives``. A group without scores has a null cutoff.
     """
-    merit = F.struct("f1", -F.col("threshold"), "threshold", "precision", "recall", "n_rows", "positives")
+    findings = ["threshold", "precision", "recall", "n_rows", "positives"]
+    merit = F.struct("f1", -F.col("threshold"), *findings)
     return (
         _curve(rows, group)
         .groupBy(*group)

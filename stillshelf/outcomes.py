@@ -19,7 +19,7 @@ LEGACY_NOTES = (NO_ACTION_ABBREVIATED, SCRUBBER)
 # The order of the count and rate columns.
 RATE_CLASSES = ("no_action_taken", "add_to_picklist", "update_ohq", "update_loc", "new_price_sign")
 
-# Models are judged on the two actions that correct stock; cutoffs apply to all four actions.
+# Models are tested on the two actions that correct stock; cutoffs apply to all four actions.
 STOCK_CLASSES = ("add_to_picklist", "update_ohq")
 ACTION_CLASSES = ("add_to_picklist", "update_loc", "new_price_sign", "update_ohq")
 

@@ -47,13 +47,17 @@ def note_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _count_keys(answers: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per match key, the number of answers as ``left_rows`` and of list rows as ``right_rows``."""
+    answered = matching.under_list_names(answers).select(*MATCH_KEY)
+    return count_sides(answered, listings.select(*MATCH_KEY), MATCH_KEY)
+
+
 def match_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat in the raw log or lists, and would multiply rows in a naive join."""
     answers = read_input(spark, data_dir, "action_log").where(matching.is_answer())
     listings = read_input(spark, data_dir, "scored_items").where(matching.is_displayed())
-    counts = count_sides(
-        matching.under_list_names(answers).select(*MATCH_KEY), listings.select(*MATCH_KEY), MATCH_KEY
-    )
+    counts = _count_keys(answers, listings)
 
     def seen_from(side: str, own: str, other: str) -> Column:
         return F.struct(
@@ -63,16 +67,16 @@ def match_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col(other).alias("other_side_rows"),
         )
 
-    sides = F.array(seen_from("log", "left_rows", "right_rows"), seen_from("list", "right_rows", "left_rows"))
+    sides = F.array(
+        seen_from("log", "left_rows", "right_rows"), seen_from("list", "right_rows", "left_rows")
+    )
     return counts.select(F.inline(sides)).where(F.col("n_rows") > 1)
 
 
 def match_coverage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_JOB_DATE) -> DataFrame:
     """Per store, how much of the list was answered and how many answers match no list row."""
     answers, listings = matching.read_clean_sides(spark, data_dir, as_of)
-    keys = count_sides(
-        matching.under_list_names(answers).select(*MATCH_KEY), listings.select(*MATCH_KEY), MATCH_KEY
-    )
+    keys = _count_keys(answers, listings)
     listed, answered = F.sum("right_rows"), F.sum("left_rows")
     matched = F.count_if(is_checked_pair(MATCH_KEY))
     return (
@@ -115,25 +119,33 @@ def rapid_click_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _passing(rows: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
     """Per store, how many of the rows pass each stage's test."""
-    return rows.groupBy("club_nbr").agg(*(F.count_if(test).alias(name) for name, test in stages.items()))
+    counts = [F.count_if(test).alias(name) for name, test in stages.items()]
+    return rows.groupBy("club_nbr").agg(*counts)
 
 
 def cutoff_funnel(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_JOB_DATE) -> DataFrame:
-    """The rows and stores that are left after each stage of the cutoff job."""
-    log, lists = read_input(spark, data_dir, "action_log"), read_input(spark, data_dir, "scored_items")
+    """The rows and stores that are left after each stage of the cutoff job.
+
+    Stages that only filter are counted as flags, so each costly step runs once for all ten.
+    """
+    log = read_input(spark, data_dir, "action_log")
+    lists = read_input(spark, data_dir, "scored_items")
     in_window = matching.in_log_window(as_of)
     by_staff = in_window & matching.is_staff_answer()
     shown = matching.is_displayed() & matching.in_list_window(as_of)
     always, kept = F.lit(True), F.col("kept")
 
-    latest = matching.under_list_names(matching.with_gaps(matching.latest_answers(log.where(by_staff))))
-    first = matching.first_listings(lists.where(shown))
+    def stored_keys(rows: DataFrame, dropped: Column) -> DataFrame:
+        return materialize(rows.select(*MATCH_KEY, (~dropped).alias("kept")))
+
+    answers = matching.with_gaps(matching.latest_answers(log.where(by_staff)))
     latest, first = run_together(
         spark,
-        partial(materialize, latest.select(*MATCH_KEY, (~is_rapid(F.col("gap_us"))).alias("kept"))),
-        partial(materialize, first.select(*MATCH_KEY, (~matching.is_special()).alias("kept"))),
+        partial(stored_keys, matching.under_list_names(answers), is_rapid(F.col("gap_us"))),
+        partial(stored_keys, matching.first_listings(lists.where(shown)), matching.is_special()),
     )
-    matched = join_one_to_one(latest.where(kept).drop("kept"), first.where(kept).drop("kept"), MATCH_KEY)
+    clean_sides = (side.where(kept).drop("kept") for side in (latest, first))
+    matched = join_one_to_one(*clean_sides, MATCH_KEY)
 
     per_store = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),

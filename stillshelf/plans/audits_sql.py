@@ -13,8 +13,10 @@ _PROFILES = " UNION ALL ".join(
                 ELSE lower(split_part(column_type, ' ', 1)) END AS data_type,
            (SELECT count(*) FROM {table}) AS row_count, non_null_count
     FROM (DESCRIBE {table}) JOIN (
-        UNPIVOT (SELECT count(CASE WHEN typeof(COLUMNS(*)) <> 'DOUBLE' OR COLUMNS(*)::VARCHAR <> 'nan'
-                                   THEN COLUMNS(*) END) FROM {table})
+        UNPIVOT (
+            SELECT count(CASE WHEN typeof(COLUMNS(*)) <> 'DOUBLE' OR COLUMNS(*)::VARCHAR <> 'nan'
+                              THEN COLUMNS(*) END)
+            FROM {table})
         ON COLUMNS(*) INTO NAME column_name VALUE non_null_count) USING (column_name)
     """
     for table in PROFILED_TABLES
@@ -28,7 +30,8 @@ FROM ({_PROFILES})
 _SLUGS = " ".join(f"WHEN '{text}' THEN '{slug}'" for slug, text in NOTES.items())
 
 NOTE_AUDIT = f"""
-SELECT table_name, event_note, count(*) AS n_rows, CASE {FOLDED_NOTE} {_SLUGS} END AS training_class,
+SELECT table_name, event_note, count(*) AS n_rows,
+       CASE {FOLDED_NOTE} {_SLUGS} END AS training_class,
        {IS_ACTION} AS cutoff_action, {IS_STOCK_ACTION}::INT AS act_bool
 FROM (SELECT 'training_rows' AS table_name, event_note FROM training_rows
       UNION ALL SELECT 'action_log', event_note FROM action_log WHERE event_txt = 'root_cause')

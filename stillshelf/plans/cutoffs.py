@@ -45,7 +45,8 @@ def side_by_side(cutoffs: DataFrame) -> DataFrame:
         for name in _FINDINGS
     ]
     has_nosales = F.bool_or(F.col("segment") == "nosales").alias("has_nosales")
-    return cutoffs.groupBy("club_nbr").agg(has_nosales, *spread).where("has_nosales").drop("has_nosales")
+    stores = cutoffs.groupBy("club_nbr").agg(has_nosales, *spread)
+    return stores.where("has_nosales").drop("has_nosales")
 
 
 def publishable(cutoffs: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def publishable(cutoffs: DataFrame) -> DataFrame:
 
 
 def shrunk(cutoffs: DataFrame) -> DataFrame:
-    """Both segments' cutoffs per store, pulled halfway to the chain's mean to damp small samples."""
+    """Each store's two cutoffs, pulled halfway to the chain's mean to damp small samples."""
     return shrink_to_mean(side_by_side(cutoffs), [f"{segment}_club_thresh" for segment in SEGMENTS])
 
 
@@ -64,7 +65,7 @@ def _write_shrunk(cutoffs: DataFrame, outputs: Outputs, job_time: datetime) -> D
 
 
 def calibrate(spark: SparkSession, data_dir: str, outputs: Outputs, as_of: date) -> DataFrame:
-    """Run and store every step of the cutoff job short of publishing; return what it would publish."""
+    """Run and store every step of the cutoff job but the last; return what it would publish."""
     answers, listings = run_together(
         spark,
         partial(matching.clean_action_log, spark, data_dir, outputs.root, as_of),
@@ -76,15 +77,20 @@ def calibrate(spark: SparkSession, data_dir: str, outputs: Outputs, as_of: date)
     return publishable(cutoffs)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_JOB_DATE) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_JOB_DATE
+) -> DataFrame:
     """Precision, recall and F1 at every candidate cutoff of every store and segment."""
     return sweep_cutoffs(read_matches(spark, data_dir, as_of), STORE_SEGMENT)
 
 
 def best_f1_threshold(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_JOB_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_JOB_DATE,
 ) -> DataFrame:
-    """Write each store's best-F1 cutoff, precision and recall to ``segment_cutoffs`` per segment."""
+    """Write ``segment_cutoffs``: per segment, each store's best cutoff, precision and recall."""
     cutoffs = segment_cutoffs(read_matches(spark, data_dir, as_of))
     return Outputs(spark, output_dir).table("segment_cutoffs", per="segment").replace(cutoffs)
 
@@ -103,7 +109,10 @@ def shrunk_cutoffs(
 
 
 def cutoff_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_JOB_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_JOB_DATE,
 ) -> DataFrame:
     """Publish each store's raw best-F1 cutoffs, and return the published table as read back.
 
@@ -123,7 +132,7 @@ def cutoff_backfill_job(
     last: date = DEFAULT_JOB_DATE,
     redo: bool = False,
 ) -> DataFrame:
-    """Keep the cutoffs of each week from ``first`` to ``last`` in ``cutoff_history``; return it all.
+    """Add the cutoffs of each week from ``first`` to ``last`` to ``cutoff_history``; return it.
 
     The weeks run side by side, each on its own window, and each commits its own slice. A restart
     skips the finished ones unless ``redo`` is set.
@@ -133,7 +142,8 @@ def cutoff_backfill_job(
 
     def run_week(as_of: date) -> None:
         cutoffs = materialize(publishable(segment_cutoffs(read_matches(spark, data_dir, as_of))))
-        history.replace_slices(cutoffs.select(F.lit(as_of).alias("as_of_date"), "*"), covers=[as_of])
+        dated = cutoffs.select(F.lit(as_of).alias("as_of_date"), "*")
+        history.replace_slices(dated, covers=[as_of])
 
     pending = [as_of for as_of in weekly_dates(first, last) if str(as_of) not in finished]
     run_together(spark, *(partial(run_week, as_of) for as_of in pending))

@@ -11,14 +11,14 @@ RATIOS = f"""{ratio("true_positives", "flagged")} AS "precision",
 def sweep(rows: str, group: str) -> str:
     """Every candidate of every group, with a null one for a group that has unscored rows."""
     return f"""
-    WITH judged AS ({rows})
+    WITH labelled AS ({rows})
     SELECT *, {RATIOS} FROM (
         SELECT {group}, threshold,
                count(*) FILTER (raw_score >= threshold) AS flagged,
                count(*) FILTER (raw_score >= threshold AND action) AS true_positives,
                count(*) FILTER (action) AS positives
-        FROM (SELECT DISTINCT {group}, {rounded("raw_score", 4)} AS threshold FROM judged)
-        JOIN judged USING ({group})
+        FROM (SELECT DISTINCT {group}, {rounded("raw_score", 4)} AS threshold FROM labelled)
+        JOIN labelled USING ({group})
         GROUP BY ALL)
     """
 

@@ -36,30 +36,28 @@ def merge_delivery(delivery: DataFrame, name: str, outputs: Outputs) -> None:
     kept too. Only the weeks that the delivery touches are merged and recounted. Its name is
     recorded in the same commit as the counts; a merge that stops before that is safe to repeat.
     """
-    counted = DatedTable.weekly(outputs.spark, outputs.path("counted_rows"), F.col("run_date"))
+    kept = DatedTable.weekly(outputs.spark, outputs.path("state/counted_rows"), F.col("run_date"))
     counts = stored_counts(outputs)
     progress = counts.stored.notes()
-    if name in progress.get("deliveries", []):
+    finished = progress.get("deliveries", [])
+    if name in finished:
         return
 
     rows = delivery.where(is_trainable())
     days = [row.run_date for row in rows.select("run_date").distinct().collect()]
-    old_start = date.fromisoformat(progress.get("window_start", str(date.min)))
-    start = max([old_start, *(day - timedelta(days=HISTORY_DAYS - 1) for day in sorted(days)[-1:])])
+    # The window's first day only moves forward. There is none until a row has been counted.
+    old_start = progress.get("window_start") and date.fromisoformat(progress["window_start"])
+    starts = [old_start, *(day - timedelta(days=HISTORY_DAYS - 1) for day in days)]
+    start = max(filter(None, starts), default=None)
     weeks = {_monday(day) for day in days if day >= start}
-    if start > old_start:
+    if start != old_start:
         weeks.add(_monday(start))
-    expired = {week for week in counted.dates() | counts.dates() if week < _monday(start)}
-
-    in_window = counted.together_with(rows, weeks).where(F.col("run_date") >= start)
-    counted.rewrite(first_answers(in_window), weeks, expired)
-    counts.rewrite(
-        _count(counted.read(weeks)),
-        weeks,
-        expired,
-        deliveries=[*progress.get("deliveries", []), name],
-        window_start=str(start),
-    )
+    expired = {week for week in kept.dates() | counts.dates() if start and week < _monday(start)}
+
+    in_window = kept.together_with(rows, weeks).where(F.col("run_date") >= start)
+    kept.rewrite(first_answers(in_window), weeks, expired)
+    progress = {"deliveries": [*finished, name], "window_start": start and start.isoformat()}
+    counts.rewrite(_count(kept.read(weeks)), weeks, expired, **progress)
 
 
 def outcome_counts_upsert(

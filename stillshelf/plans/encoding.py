@@ -33,34 +33,33 @@ PLAUSIBLE_BOUNDS = {
 }
 
 
-def design_matrix() -> Pipeline:
-    """The 40 numeric inputs, followed by indicators of location, weekday, store, category, state."""
-    categories = ["sales_floor_location", "run_date_proc", "club_nbr", "cat", "state"]
-    return Pipeline(
-        stages=[
-            LogScale(inputCols=STAGE1_FEATURES),
-            Weekday(inputCols=["run_date"]),
-            OneHot(inputCols=categories, firstPosition=len(STAGE1_FEATURES)),
-        ]
-    )
-
-
 def clusterer(clusters: int = 2, seed: int = DEFAULT_SEED) -> Pipeline:
     """Scales the 50 numeric features to 0..1 and adds their k-means cluster as ``result``."""
-    return Pipeline(
-        stages=[
-            RangeScaler(inputCols=NUMERIC_FEATURES),
-            VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="scaled"),
-            KMeans(k=clusters, featuresCol="scaled", predictionCol="result", maxIter=300, seed=seed),
-        ]
-    )
+    means = KMeans(k=clusters, featuresCol="scaled", predictionCol="result", maxIter=300, seed=seed)
+    assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="scaled")
+    return Pipeline(stages=[RangeScaler(inputCols=NUMERIC_FEATURES), assembler, means])
+
+
+def design_matrix(with_clusters: bool = False) -> Pipeline:
+    """The 40 numeric inputs, then indicators of location, weekday, store, category and state.
+
+    ``with_clusters`` adds the k-means cluster as a last categorical column.
+    """
+    stages = [LogScale(inputCols=STAGE1_FEATURES), Weekday(inputCols=["run_date"])]
+    categories = ["sales_floor_location", "run_date_proc", "club_nbr", "cat", "state"]
+    if with_clusters:
+        stages += clusterer().getStages()
+        categories.append("result")
+    indicators = OneHot(inputCols=categories, firstPosition=len(STAGE1_FEATURES))
+    return Pipeline(stages=[*stages, indicators])
 
 
 def _fit_and_reload(
     estimator: Estimator, rows: DataFrame, output_dir: str | None, name: str
 ) -> Transformer:
+    spark = rows.sparkSession
     model = estimator.fit(rows)
-    saved = SavedModel(rows.sparkSession, Outputs(rows.sparkSession, output_dir).path(f"models/{name}"))
+    saved = SavedModel(spark, Outputs(spark, output_dir).path(f"models/{name}"))
     saved.replace(model)
     return saved.load(type(model))
 
@@ -93,7 +92,9 @@ def weekday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Weekday(inputCols=["run_date", "central_dt"]).transform(rows)
 
 
-def one_hot_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def one_hot_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The candidates' indicators that are 1, in a layout learned on the clean training rows."""
     encoder = OneHot(inputCols=["sales_floor_location", "club_nbr", "cat", "state"])
     model = _fit_and_reload(encoder, clean_training_rows(spark, data_dir), output_dir, "one_hot")
@@ -104,13 +105,15 @@ def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """The candidates' measures, scaled by their ranges in the clean training rows."""
     scaler = RangeScaler(inputCols=MEASURES)
     model = _fit_and_reload(scaler, clean_training_rows(spark, data_dir), output_dir, "ranges")
-    return model.transform(read_input(spark, data_dir, "candidate_items")).select("candidate_id", *MEASURES)
+    candidates = read_input(spark, data_dir, "candidate_items")
+    return model.transform(candidates).select("candidate_id", *MEASURES)
 
 
 def feature_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The full design matrix in sparse form, with its layout learned on the train rows only."""
     features = materialize(split_features(spark, data_dir))
-    model = _fit_and_reload(design_matrix(), features.where(is_train()), output_dir, "design_matrix")
+    train = features.where(is_train())
+    model = _fit_and_reload(design_matrix(), train, output_dir, "design_matrix")
     return model.transform(features).select(
         *ROW_KEY, "split", F.array(*LOG_FEATURES).alias("numeric_values"), "hot_positions", "width"
     )

@@ -37,31 +37,42 @@ def approx_store_cutoffs(
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's score distribution, to judge how long a list a cutoff would give."""
-    quantiles = F.percentile_approx("raw_score", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    """Each store's score distribution, which shows how long a list a cutoff would give."""
+    sketch = F.percentile_approx("raw_score", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = [sketch[i].alias(name) for i, name in enumerate(QUANTILES)]
     return (
         read_input(spark, data_dir, "scored_items")
         .where(F.isnotnull("raw_score"))
         .groupBy(segment().alias("segment"), "club_nbr")
-        .agg(F.count("*").alias("n_rows"), *(quantiles[i].alias(q) for i, q in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("n_rows"), *quantiles)
     )
 
 
 def approx_level_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys and key-days each rate level has, to size the feature job before it runs."""
+    hashes = [
+        F.when(has_key(level), F.xxhash64(*key, *extra)).alias(f"{level}_{counted}")
+        for level, key in LEVELS.items()
+        for counted, extra in (("keys", []), ("key_days", ["run_date"]))
+    ]
 
-    def distinct(level: str, *extra: str) -> Column:
-        key = F.when(has_key(level), F.xxhash64(*LEVELS[level], *extra))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS))
+    def distinct(level: str, counted: str) -> Column:
+        sketch = F.hll_sketch_agg(f"{level}_{counted}", _SKETCH_BITS)
+        return F.hll_sketch_estimate(sketch).alias(f"n_{counted}")
 
     levels = [
         F.struct(
             F.lit(level).alias("level"),
-            F.count_if(has_key(level)).alias("n_rows"),
-            distinct(level).alias("n_keys"),
-            distinct(level, "run_date").alias("n_key_days"),
+            F.count(f"{level}_keys").alias("n_rows"),
+            distinct(level, "keys"),
+            distinct(level, "key_days"),
         )
         for level in LEVELS
     ]
-    rows = read_input(spark, data_dir, "training_rows")
-    return rows.agg(F.array(*levels).alias("levels")).select(F.inline("levels"))
+    return (
+        read_input(spark, data_dir, "training_rows")
+        # Behind a generator the hashing is compiled; inside the sketches it would be interpreted.
+        .select(F.inline(F.array(F.struct(*hashes))))
+        .agg(F.array(*levels).alias("levels"))
+        .select(F.inline("levels"))
+    )

@@ -48,7 +48,8 @@ FROM ({SCORED_HOLDOUT}) WHERE event_note IS NOT NULL GROUP BY ALL
 
 CLASSIFICATION_REPORT = f"""
 WITH labelled AS (SELECT * FROM ({SCORED_HOLDOUT}) WHERE event_note IS NOT NULL),
-seen AS (SELECT run_id, event_note AS label FROM labelled UNION SELECT run_id, predicted FROM labelled),
+seen AS (
+    SELECT run_id, event_note AS label FROM labelled UNION SELECT run_id, predicted FROM labelled),
 counts AS (
     SELECT run_id, label, count(*) FILTER (event_note = label) AS n,
            count(*) FILTER (predicted = label) AS claimed,

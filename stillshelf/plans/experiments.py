@@ -3,12 +3,15 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from typing import Any
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from stillshelf.functions.draws import random_fold
 from stillshelf.ml import inputs
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, fit_forest
+from stillshelf.ml.naive_bayes import GaussianNaiveBayes
 from stillshelf.ml.stack import StackedModel, fit_stage1, fit_stage2
 from stillshelf.ml.store import SavedModel
 from stillshelf.ml.tuning import cross_validate
@@ -18,7 +21,7 @@ from stillshelf.plans.splits import Splits, is_train, prepare_splits, split_feat
 from stillshelf.plans.training import compare_models, write_test_scores
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
-from stillshelf.sources.scratch import materialize
+from stillshelf.sources.scratch import cached, materialize
 from stillshelf.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -40,44 +43,54 @@ def _splits(data_dir: str, outputs: Outputs) -> Splits:
     return prepare_splits(read_input(outputs.spark, data_dir, "training_rows"), outputs)
 
 
-def _fit_and_score(
-    name: str, fitted: DataFrame, test: DataFrame, outputs: Outputs, settings: Settings
+def _save_and_score(
+    name: str, model: Transformer, test: DataFrame, outputs: Outputs, **notes: Any
 ) -> DataFrame:
-    """Fit and save one stage-1 learner, and score the test rows with the reloaded model."""
-    log.info("fitting %s with %s", name, settings)
-    learner, examples = LEARNERS[name], inputs.examples(fitted)
+    """Save one stage-1 model, and score the test rows with it as reloaded."""
     saved = SavedModel(outputs.spark, outputs.path(name))
-    saved.replace(learner.fit(examples, class_sizes(examples), settings), settings=asdict(settings))
-    scored = saved.load(learner.model_type).transform(inputs.with_features(test))
+    saved.replace(model, **notes)
+    scored = saved.load(type(model)).transform(inputs.with_features(test))
     return inputs.with_class_probabilities(scored, name).select(
         *ROW_KEY, "event_note", *PROBABILITY_COLUMNS
     )
 
 
-def _on_undersampled(name: str, data_dir: str, outputs: Outputs, settings: Settings) -> DataFrame:
+def _try_learner(name: str, data_dir: str, outputs: Outputs, settings: Settings) -> DataFrame:
+    log.info("fitting %s with %s", name, settings)
     splits = _splits(data_dir, outputs)
-    return _fit_and_score(name, splits.undersampled, splits.test, outputs, settings)
+    with cached(inputs.examples(splits.undersampled)) as examples:
+        model = LEARNERS[name].fit(examples, class_sizes(examples), settings)
+    return _save_and_score(name, model, splits.test, outputs, settings=asdict(settings))
 
 
 def random_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """The test rows' class probabilities from the class-weighted random forest."""
-    return _on_undersampled("random_forest", data_dir, _workbench(spark, output_dir), settings)
+    return _try_learner("random_forest", data_dir, _workbench(spark, output_dir), settings)
 
 
 def logistic_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """The test rows' class probabilities from the class-weighted logistic regression."""
-    return _on_undersampled("logistic_regression", data_dir, _workbench(spark, output_dir), settings)
+    return _try_learner("logistic_regression", data_dir, _workbench(spark, output_dir), settings)
 
 
 def stage1_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """The test rows' class probabilities from the stage-1 network."""
-    return _on_undersampled("stage1_network", data_dir, _workbench(spark, output_dir), settings)
+    return _try_learner("stage1_network", data_dir, _workbench(spark, output_dir), settings)
 
 
 def gaussian_nb(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,11 +98,16 @@ def gaussian_nb(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     needed = [*ROW_KEY, "split", "event_note", *inputs.STAGE1_FEATURES]
     features = materialize(split_features(spark, data_dir).select(*needed))
     train, test = features.where(is_train()), features.where(~is_train())
-    return _fit_and_score("gaussian_nb", train, test, _workbench(spark, output_dir), Settings())
+    learner = GaussianNaiveBayes(probabilityCol=inputs.probability_column("gaussian_nb"))
+    model = learner.fit(inputs.examples(train))
+    return _save_and_score("gaussian_nb", model, test, _workbench(spark, output_dir))
 
 
 def stage2_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """The stage-2 network's validation loss after each training round. The best one is saved."""
     log.info("fitting stage2_network with %s", settings)
@@ -106,7 +124,10 @@ def stage2_network(
 
 
 def stage1_model_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """The test AUC of each stage-1 model next to the stack's, to see what stacking adds."""
     outputs = _workbench(spark, output_dir)
@@ -117,7 +138,10 @@ def stage1_model_comparison(
 
 
 def feature_importances(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Each model input's share of the forest's impurity gain, to check the fixed input order by."""
     examples = inputs.examples(_splits(data_dir, _workbench(spark, output_dir)).undersampled)

@@ -13,10 +13,10 @@ NAIVE_BAYES_PROBABILITIES = f"""
 WITH features AS ({MODEL_FEATURES}),
 cells AS (UNPIVOT features ON COLUMNS('_log$') INTO NAME feature VALUE x),
 fitted AS (FROM cells WHERE split = 'train' AND {IS_CLASS}),
+overall AS (SELECT var_pop(x) AS spread FROM fitted GROUP BY feature),
 normals AS (
     SELECT event_note AS class, feature, avg(x) AS centre,
-           var_pop(x) + 1e-9 * (SELECT max(v) FROM (SELECT var_pop(x) AS v FROM fitted GROUP BY feature))
-               AS spread,
+           var_pop(x) + 1e-9 * (SELECT max(overall.spread) FROM overall) AS spread,
            count(*) / sum(count(*)) OVER (PARTITION BY feature) AS prior
     FROM fitted GROUP BY event_note, feature),
 scores AS (

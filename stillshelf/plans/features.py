@@ -23,7 +23,7 @@ SNAPSHOTS = "rate_snapshots"
 
 
 def is_trainable() -> Column:
-    """Whether a row is about a non-selling item that staff saw and whose stock count makes sense."""
+    """Whether a row is about a non-selling item that staff saw, with a sensible stock count."""
     return ~is_cancelled() & is_displayed() & (F.col("oh_qty") >= 0)
 
 

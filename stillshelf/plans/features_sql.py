@@ -46,7 +46,9 @@ def prior_rates(rows: str) -> str:
 
 def with_rates(rows: str, rates: str, same_day: bool = True) -> str:
     """The rows with their 45 rates."""
-    columns = ", ".join(f"by_{level}.{rate} AS {level}_{rate}" for level in LEVELS for rate in RATES)
+    columns = ", ".join(
+        f"by_{level}.{rate} AS {level}_{rate}" for level in LEVELS for rate in RATES
+    )
     joins = " ".join(
         f"LEFT JOIN (FROM rates WHERE level = '{level}') by_{level} "
         f"ON by_{level}.level_key = {_key(level, 'r')}"

@@ -143,7 +143,9 @@ def match_answers(answers: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def read_clean_sides(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
+def read_clean_sides(
+    spark: SparkSession, data_dir: str, as_of: date
+) -> tuple[DataFrame, DataFrame]:
     """The clean log and the clean lists for a job date, as lazy plans over the input tables."""
     return (
         clean_log(read_input(spark, data_dir, "action_log"), as_of),
@@ -157,7 +159,10 @@ def read_matches(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 
 
 def clean_action_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_JOB_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_JOB_DATE,
 ) -> DataFrame:
     """Write the last eight weeks' trustworthy staff answers to ``clean_log``."""
     answers = clean_log(read_input(spark, data_dir, "action_log"), as_of)
@@ -165,7 +170,10 @@ def clean_action_log(
 
 
 def clean_scored_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_JOB_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_JOB_DATE,
 ) -> DataFrame:
     """Write the list rows that those answers can be about to ``clean_lists``."""
     listings = clean_lists(read_input(spark, data_dir, "scored_items"), as_of)
@@ -173,7 +181,10 @@ def clean_scored_items(
 
 
 def matched_actions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_JOB_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_JOB_DATE,
 ) -> DataFrame:
     """Write each answered list row, labelled action or no action, to ``matches`` per segment."""
     matches = read_matches(spark, data_dir, as_of)

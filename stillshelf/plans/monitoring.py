@@ -30,7 +30,8 @@ def weekly_score_drift(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_JOB_DATE
 ) -> DataFrame:
     """The chain's action rate, mean score and AUC week by week, to see a model going stale."""
-    matches = read_matches(spark, data_dir, as_of).withColumn("week_start", week_start(F.col("run_date")))
+    week = week_start(F.col("run_date"))
+    matches = read_matches(spark, data_dir, as_of).withColumn("week_start", week)
     weeks = exact_auc(matches, ["segment", "week_start"], F.col("raw_score"), F.col("action"))
     n_rows = F.col("positives") + F.col("negatives")
     return weeks.where(n_rows > 0).select(
@@ -44,7 +45,7 @@ def weekly_score_drift(
 
 
 def backtest(matches: DataFrame, first_late_day: date) -> DataFrame:
-    """Learn raw and shrunk cutoffs on the stored matches before a day; judge both on the rest."""
+    """Learn raw and shrunk cutoffs on the stored matches before a day; test both on the rest."""
     is_late = F.col("run_date") >= first_late_day
     early = materialize(publishable(segment_cutoffs(matches.where(~is_late))))
     both = early.select(
@@ -75,7 +76,7 @@ def backtest(matches: DataFrame, first_late_day: date) -> DataFrame:
             F.count_if(action).alias("positives"),
             F.count_if(flagged & action).alias("true_positives"),
         )
-        .withColumns(precision_recall_f1(F.col("true_positives"), F.col("flagged"), F.col("positives")))
+        .withColumns(precision_recall_f1("true_positives", "flagged", "positives"))
     )
 
 
@@ -94,7 +95,10 @@ def threshold_band_audit(
     usual: tuple[float, float] = USUAL_BAND,
     extreme: tuple[float, float] = EXTREME_BAND,
 ) -> DataFrame:
-    """The stores whose nosales cutoff lies outside the usual band, and how many they are."""
+    """The stores whose nosales cutoff lies outside the usual band, and how many they are.
+
+    To look at one of them more closely, ``publishing.store_cutoffs`` gives a store's two cutoffs.
+    """
     cutoff = F.col("nosales_club_thresh")
     outside = read_input(spark, data_dir, "published_cutoffs").where(~cutoff.between(*usual))
     return outside.select(

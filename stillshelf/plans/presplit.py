@@ -59,7 +59,9 @@ def presplit_feature_job(
     rows = _read_combined(spark, data_dir, tables)
     features = with_rate_features(rows, materialize(prior_rates(rows)))
     stored = Outputs(spark, output_dir).table("presplit_features").replace(features)
-    return stored.select("split", "log_id", *ROW_KEY, "event_note", *_INTEGER_COLUMNS, *RATE_FEATURES)
+    return stored.select(
+        "split", "log_id", *ROW_KEY, "event_note", *_INTEGER_COLUMNS, *RATE_FEATURES
+    )
 
 
 def presplit_undersample_job(
@@ -82,7 +84,7 @@ def presplit_training_job(
     tables: tuple[str, str] = DEFAULT_TABLES,
     options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
-    """Train and test the stack on the given split and refresh the cutoffs; return the test scores."""
+    """Train and test the stack on a given split and refresh the cutoffs; return its scores."""
     outputs = Outputs(spark, output_dir)
     features, _ = rate_and_sample(_identified(_read_combined(spark, data_dir, tables)), _IDENTITY)
     run = train_and_test(write_splits(features, outputs, _IDENTITY), outputs, options)

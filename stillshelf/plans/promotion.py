@@ -1,4 +1,4 @@
-"""Judge each model's newest version against the one in production, and act on the verdict."""
+"""Compare each model's newest version with the one in production, and promote the better."""
 
 from datetime import date
 
@@ -27,7 +27,8 @@ def current_registry(outputs: Outputs, data_dir: str) -> DataFrame:
 def _contender_scores(holdout: DataFrame, registry: DataFrame) -> DataFrame:
     """The held-out rows of champions and challengers, with the model's ``name`` and their role."""
     roles = [
-        F.struct(F.col(f"{role}_run_id").alias("run_id"), F.lit(role).alias("role")) for role in _ROLES
+        F.struct(F.col(f"{role}_run_id").alias("run_id"), F.lit(role).alias("role"))
+        for role in _ROLES
     ]
     runs = rules.contenders(registry).select(
         "name", F.isnotnull("champion_run_id").alias("has_champion"), F.inline(F.array(*roles))
@@ -43,8 +44,8 @@ def decide(holdout: DataFrame, registry: DataFrame, gate: float = rules.AUC_GATE
         .groupBy("name")
         .agg(*(F.max(F.when(F.col("role") == r, F.col("auc"))).alias(f"{r}_auc") for r in _ROLES))
     )
-    verdict = rules.decision(F.col("challenger_auc"), F.col("champion_auc"), gate)
-    return rules.contenders(registry).join(aucs, "name", "left").withColumn("decision", verdict)
+    decision = rules.decision(F.col("challenger_auc"), F.col("champion_auc"), gate)
+    return rules.contenders(registry).join(aucs, "name", "left").withColumn("decision", decision)
 
 
 def champion_challenger(
@@ -53,12 +54,20 @@ def champion_challenger(
     """Whether each model's newest unstaged version is rejected, accepted or promoted."""
     holdout = read_input(spark, data_dir, "holdout_scores")
     return decide(holdout, read_input(spark, data_dir, "model_versions"), gate).select(
-        "name", "challenger_version", "challenger_auc", "champion_version", "champion_auc", "decision"
+        "name",
+        "challenger_version",
+        "challenger_auc",
+        "champion_version",
+        "champion_auc",
+        "decision",
     )
 
 
 def promotion_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_JOB_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_JOB_DATE,
 ) -> DataFrame:
     """Record a date's decisions, merge them into the stored registry, and return it as read back.
 
@@ -70,7 +79,8 @@ def promotion_job(
     decisions = outputs.table(f"promotion_decisions/{as_of}")
     if not decisions.exists():
         decisions.replace(decide(read_input(spark, data_dir, "holdout_scores"), registry))
-    return rules.with_serving(outputs.registry.replace(rules.apply_decisions(registry, decisions.read())))
+    merged = rules.apply_decisions(registry, decisions.read())
+    return rules.with_serving(outputs.registry.replace(merged))
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

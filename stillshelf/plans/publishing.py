@@ -19,7 +19,9 @@ from stillshelf.sources.scratch import materialize
 RECENT_DAYS = 7
 
 
-def recent_cutoffs(scored: DataFrame, per: Sequence[str] = (), days: int = RECENT_DAYS) -> DataFrame:
+def recent_cutoffs(
+    scored: DataFrame, per: Sequence[str] = (), days: int = RECENT_DAYS
+) -> DataFrame:
     """Each store's best-F1 cutoff on the action score, ``per`` model if there are several.
 
     Only rows answered from ``days`` days before the model's latest list date on are used.
@@ -55,14 +57,15 @@ def current_cutoffs(outputs: Outputs, data_dir: str) -> DataFrame:
 
 
 def refresh_published(cutoffs: DataFrame, scored: DataFrame, outputs: Outputs) -> DataFrame:
-    """Publish ``cutoffs`` with nosales cutoffs from one model's scored rows; return it read back."""
+    """Publish ``cutoffs`` with nosales cutoffs from one model's scores; return it read back."""
     refreshed = with_fresh_nosales(cutoffs, recent_cutoffs(scored))
     return outputs.published_cutoffs.replace(refreshed).select(*refreshed.columns)
 
 
 def rank_worklists(lists: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """The special items and those that reach their store's cutoff, numbered per store and day."""
-    cutoff = F.when(is_cancelled(), F.col("cancelled_club_thresh")).otherwise(F.col("nosales_club_thresh"))
+    cancelled, nosales = F.col("cancelled_club_thresh"), F.col("nosales_club_thresh")
+    cutoff = F.when(is_cancelled(), cancelled).otherwise(nosales)
     listed = (
         first_listings(lists)
         .join(broadcast_if_small(cutoffs), "club_nbr", "left")

@@ -31,7 +31,7 @@ LEFT JOIN (FROM ({RECENT_THRESHOLDS}) JOIN newest USING (run_id)) fresh USING (c
 """
 
 DAILY_WORKLIST = f"""
-WITH judged AS (
+WITH listed AS (
     SELECT *, CASE WHEN report_type = 'C' THEN cancelled_club_thresh
                    ELSE nosales_club_thresh END AS cutoff
     FROM (FROM ({LISTS}) QUALIFY {IS_FIRST_LISTING}) LEFT JOIN ({CUTOFFS_IN_USE}) USING (club_nbr))
@@ -39,5 +39,5 @@ SELECT run_date, club_nbr,
        row_number() OVER (PARTITION BY run_date, club_nbr ORDER BY raw_score DESC, old_nbr)::INT
            AS "position",
        old_nbr, raw_score, cutoff
-FROM judged WHERE special_item = 1 OR raw_score >= cutoff
+FROM listed WHERE special_item = 1 OR raw_score >= cutoff
 """

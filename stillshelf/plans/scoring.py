@@ -30,7 +30,8 @@ def score_job(
     spark: SparkSession, data_dir: str, output_dir: str | None, model_path: str, snapshot_path: str
 ) -> DataFrame:
     """Write ``scored_candidates`` with a model and snapshots that a training run has saved."""
-    scored = score_candidates(read_input(spark, data_dir, "candidate_items"), model_path, snapshot_path)
+    candidates = read_input(spark, data_dir, "candidate_items")
+    scored = score_candidates(candidates, model_path, snapshot_path)
     return Outputs(spark, output_dir).table("scored_candidates").replace(scored)
 
 
@@ -43,7 +44,10 @@ def train_for_scoring(data_dir: str, outputs: Outputs, settings: Settings) -> tu
 
 
 def batch_score_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Train and save a model, then score the candidate items with what was saved."""
     outputs = Outputs(spark, output_dir)

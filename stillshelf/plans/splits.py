@@ -76,7 +76,7 @@ def with_sampled(
 
 
 def rate_and_sample(rows: DataFrame, key: Sequence[str] = ROW_KEY) -> tuple[DataFrame, DataFrame]:
-    """From stored rows with a ``split``: their features with ``sampled``, and their stored rates."""
+    """From stored rows with a ``split``: their features with ``sampled``, and their rates."""
     marked, rates = run_together(
         rows.sparkSession, lambda: with_sampled(rows, key), lambda: materialize(prior_rates(rows))
     )
@@ -140,7 +140,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They don't depend on which rows are drawn, so counts per store suffice and nothing is drawn.
     """
-    rows = materialize(clean_training_rows(spark, data_dir).select("club_nbr", "run_date", "event_note"))
+    needed = ["club_nbr", "run_date", "event_note"]
+    rows = materialize(clean_training_rows(spark, data_dir).select(*needed))
     note, count = F.col("event_note"), F.col("count")
     drawn = F.call_function("div", count, F.lit(NO_ACTION_ONE_IN))
     sizes = (

@@ -156,7 +156,7 @@ def train_and_test(splits: Splits, outputs: Outputs, options: TrainingOptions) -
 def run_training(
     training_rows: DataFrame, data_dir: str, outputs: Outputs, options: TrainingOptions, run_id: str
 ) -> TrainingRun:
-    """The whole job on the given rows. A ``run_id`` is registered once, however often it is rerun."""
+    """The whole job on the given rows. A ``run_id`` is registered once, however often it runs."""
     run = train_and_test(prepare_splits(training_rows, outputs, snapshots=True), outputs, options)
 
     def refresh() -> None:
@@ -165,7 +165,8 @@ def run_training(
     def register() -> None:
         if options.mode == "test":
             registry = current_registry(outputs, data_dir)
-            outputs.registry.replace(register_version(registry, options.model_name, run_id, run.auc))
+            extended = register_version(registry, options.model_name, run_id, run.auc)
+            outputs.registry.replace(extended)
 
     run_together(outputs.spark, refresh, register)
     return run
@@ -183,7 +184,8 @@ def training_job(
     Returns the scored test rows.
     """
     rows = read_input(spark, data_dir, "training_rows")
-    run = run_training(rows, data_dir, Outputs(spark, output_dir), options, run_id or uuid.uuid4().hex)
+    outputs = Outputs(spark, output_dir)
+    run = run_training(rows, data_dir, outputs, options, run_id or uuid.uuid4().hex)
     return run.scored.select(*TEST_COLUMNS)
 
 
@@ -199,12 +201,15 @@ def training_job_prod(
     """
     outputs = Outputs(spark, output_dir)
     scored = training_job(spark, data_dir, outputs.root, replace(options, mode="prod"))
-    stage2_rows = SavedModel(spark, outputs.path(LATEST_MODEL)).notes()["stage2_rows"]
-    return scored.drop("act_bool", "rank").withColumn("stage2_rows", F.lit(stage2_rows).cast("bigint"))
+    stage2_rows = F.lit(SavedModel(spark, outputs.path(LATEST_MODEL)).notes()["stage2_rows"])
+    return scored.drop("act_bool", "rank").withColumn("stage2_rows", stage2_rows.cast("bigint"))
 
 
 def training_job_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Train in three runs that share only saved files: stage 1, then stage 2, then only a test.
 
@@ -212,7 +217,8 @@ def training_job_resume(
     """
     outputs = Outputs(spark, output_dir)
     splits = prepare_splits(read_input(spark, data_dir, "training_rows"), outputs)
-    save_stage1(spark, fit_stage1(splits.undersampled, settings), outputs.path(STAGE1_MODELS), settings)
+    stage1 = fit_stage1(splits.undersampled, settings)
+    save_stage1(spark, stage1, outputs.path(STAGE1_MODELS), settings)
 
     def rank_after(stage2: str, name: str) -> DataFrame:
         options = TrainingOptions(stage1="load", stage2=stage2, settings=settings)

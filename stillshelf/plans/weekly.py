@@ -15,6 +15,7 @@ from stillshelf.plans.promotion import current_registry
 from stillshelf.plans.training import TrainingOptions, run_training
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
+from stillshelf.sources.scratch import scratch_scope
 
 _FRIDAY = 4
 _TRAINING_TIME = time(11)
@@ -67,7 +68,7 @@ def weekly_cycle_replay(
     last: date = DEFAULT_JOB_DATE - timedelta(weeks=1),
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Run the weeks of the Fridays from ``first`` to ``last`` in order, each on the data known then.
+    """Run the weeks of the Fridays from ``first`` to ``last``, each on the data known then.
 
     Every step builds on the cutoffs and the registry that the one before it left, and ends with an
     entry in ``weekly_journal``, which is returned. A restart goes on at the first step without one.
@@ -79,15 +80,19 @@ def weekly_cycle_replay(
     options = TrainingOptions(settings=settings)
     name = options.model_name
 
-    for friday in weekly_dates(first, last):
-        if str(friday) not in journal.slices():
-            cutoff_job(spark, data_dir, outputs.root, friday)
-            journal.replace_slices(_journal_entry(data_dir, outputs, friday, name, None, None))
+    def calibrate(friday: date) -> DataFrame:
+        cutoff_job(spark, data_dir, outputs.root, friday)
+        return _journal_entry(data_dir, outputs, friday, name, run_id=None, auc=None)
+
+    def retrain(sunday: date) -> DataFrame:
+        known = read_input(spark, data_dir, "training_rows").where(was_known(sunday))
+        run_id = f"{name}-{sunday}"
+        run = run_training(known, data_dir, outputs, options, run_id)
+        return _journal_entry(data_dir, outputs, sunday, name, run_id, run.auc)
 
-        sunday = friday + timedelta(days=2)
-        if str(sunday) not in journal.slices():
-            known = read_input(spark, data_dir, "training_rows").where(was_known(sunday))
-            run_id = f"{name}-{sunday}"
-            run = run_training(known, data_dir, outputs, options, run_id)
-            journal.replace_slices(_journal_entry(data_dir, outputs, sunday, name, run_id, run.auc))
+    for friday in weekly_dates(first, last):
+        for day, step in ((friday, calibrate), (friday + timedelta(days=2), retrain)):
+            if str(day) not in journal.slices():
+                with scratch_scope():
+                    journal.replace_slices(step(day))
     return journal.read()

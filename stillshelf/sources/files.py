@@ -3,17 +3,22 @@
 import uuid
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 class SharedPath:
     """A path on any of the cluster's file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._path = _resolve(spark, path)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -51,9 +56,17 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"another writer created {self._text} first")
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._text)
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+
+class TemporaryFolder:
+    """A folder that this object creates inside ``parent``; it goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/stillshelf-{uuid.uuid4().hex}"
+        self._fs, self._own = _resolve(spark, self.path)
+        self._fs.mkdirs(self._own)
+        self._fs.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._own, True)
+        self._fs.cancelDeleteOnExit(self._own)

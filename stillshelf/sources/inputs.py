@@ -16,22 +16,22 @@ def nans_as_nulls(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(F.col(name)) for name in doubles})
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of the Parquet data at ``path``; one that the files lack is null."""
-    return nans_as_nulls(spark.read.schema(schema).parquet(path))
+def input_path(data_dir: str, name: str) -> str:
+    """The Parquet file, or folder of files, of an input table."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with whatever columns and types it really has."""
     if data_dir.startswith(CATALOG_PREFIX):
         return spark.read.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(input_path(data_dir, name))
 
 
 def read_input(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """An input table under its declared schema.
+    """An input table under its declared schema; a column that it lacks is null.
 
     ``data_dir`` is a folder that holds ``<name>.parquet``, or ``catalog:<database>``. ``schema`` is
     needed only for a table that does not go by its usual name.
@@ -39,4 +39,4 @@ def read_input(
     schema = schema or INPUT_TABLES[name]
     if data_dir.startswith(CATALOG_PREFIX):
         return nans_as_nulls(read_as_stored(spark, data_dir, name).to(schema))
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", schema)
+    return nans_as_nulls(spark.read.schema(schema).parquet(input_path(data_dir, name)))

@@ -1,4 +1,4 @@
-"""The declared columns of the tables shared with other systems. Nothing is inferred from the files."""
+"""The declared columns of the tables shared with other systems. Nothing is inferred."""
 
 from pyspark.sql.types import (
     BooleanType,

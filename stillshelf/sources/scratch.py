@@ -1,17 +1,21 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillshelf.sources.files import SharedPath
+from stillshelf.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
@@ -23,10 +27,19 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    folder = f"{shared_root(spark).rstrip('/')}/stillshelf-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).create_temporary_folder()
-    return folder
+    """A new, empty folder that lasts as long as the current scope, or else the application."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove on exit the scratch folders made inside, so that a long run does not pile them up."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,3 +51,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while. A lost part is recomputed from its source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

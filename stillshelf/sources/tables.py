@@ -54,7 +54,8 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """Version folders with nothing current in them. Ask while no job is writing here."""
         versions = set(SharedPath(self.spark, self.path).glob(self._VERSIONS))
-        return [f"{self.path}/{name}" for name in sorted(versions - set(self._current()["folders"]))]
+        unused = versions - set(self._current()["folders"])
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
     @staticmethod
     def _new_version() -> str:
@@ -159,7 +160,7 @@ class SlicedTable(VersionedFolder):
             self._commit_parts(parts, rows.schema, notes)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to their slices. A slice that has gathered many parts is rewritten as one."""
+        """Add ``rows`` to their slices. A slice with many parts is rewritten as one."""
         with self._writing:
             parts = self._parts()
             crowded = [value for value, held in parts.items() if len(held) >= self._MAX_PARTS]

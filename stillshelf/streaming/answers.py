@@ -30,16 +30,21 @@ def landed_answers(outputs: Outputs) -> DatedTable:
     return DatedTable(outputs.spark, outputs.path("answers"), "central_dt")
 
 
-def start_log_ingest(log: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
+def start_log_ingest(
+    log: DataFrame, outputs: Outputs, interval: str | None = None
+) -> StreamingQuery:
     """Land each staff answer in ``answers`` exactly once, in the folder of its local day."""
+    day = answer_day().alias("central_dt")
     answers = log.where(is_staff_answer()).select(
-        "log_id", "event_ts", answer_day().alias("central_dt"), "event_user", *ANSWER_KEY, "event_note"
+        "log_id", "event_ts", day, "event_user", *ANSWER_KEY, "event_note"
     )
     land = partial(landed_answers(outputs).add_new, key=["log_id"])
     return merge_batches(answers, land, outputs, "answers", interval)
 
 
-def stream_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_log_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replay the action log through the ingest stream; return the landed answers."""
     outputs = Outputs(spark, output_dir)
     start_log_ingest(replay(outputs, data_dir, "action_log"), outputs).awaitTermination()
@@ -59,8 +64,8 @@ def upsert_latest(table: DatedTable, answers: DataFrame) -> None:
     competing = answers.select(*ANSWER_KEY, "event_ts")
     if table.stored.exists():
         nearby = table.read().where(within_range_of(answers, "ds_uuid")).select(*competing.columns)
-        rivals = join_null_safe(nearby, answers.select(*ANSWER_KEY).distinct(), ANSWER_KEY, "left_semi")
-        competing = competing.unionByName(rivals)
+        items = answers.select(*ANSWER_KEY).distinct()
+        competing = competing.unionByName(join_null_safe(nearby, items, ANSWER_KEY, "left_semi"))
     weeks = table.dates_of(competing)
     table.rewrite(latest_answers(table.together_with(answers, weeks)), weeks)
 
@@ -108,7 +113,8 @@ def start_outcome_counts(
         weeks = seen.add_new(batch, ["log_id"])
         days = seen.read(weeks).groupBy("club_nbr", answer_day().alias("central_dt"))
         unknown = F.count_if(class_index(note).isNull()).alias("n_other")
-        counts.rewrite(days.agg(F.count("*").alias("n_events"), *class_counts(note), unknown), weeks)
+        recounted = days.agg(F.count("*").alias("n_events"), *class_counts(note), unknown)
+        counts.rewrite(recounted, weeks)
 
     return merge_batches(answers, recount, outputs, "answer_counts", interval)
 

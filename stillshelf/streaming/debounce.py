@@ -51,7 +51,7 @@ def merge_clicks(outputs: Outputs, events: DataFrame) -> None:
 
 
 def start_debounce(log: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
-    """Keep every staff answer's gap and ``spurious`` flag in ``click_gaps``, in event-time order."""
+    """Keep every staff answer's gap and ``spurious`` flag in ``click_gaps``, by event time."""
     events = log.where(is_staff_answer()).select("log_id", *ACTOR, "event_ts")
     return merge_batches(events, partial(merge_clicks, outputs), outputs, "click_gaps", interval)
 

@@ -1,16 +1,16 @@
 """Run a streaming job on input folders into which new Parquet files keep landing."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from stillshelf.plans.features import SNAPSHOTS
 from stillshelf.plans.training import LATEST_MODEL
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
-from stillshelf.sources.schemas import INPUT_TABLES
 from stillshelf.streaming import answers, debounce, live_cutoffs, live_scoring, pairs
-from stillshelf.streaming.runtime import watch_folder
+from stillshelf.streaming.runtime import watch_input
 
 _FROM_THE_LOG_ALONE = {
     "ingest": answers.start_log_ingest,
@@ -37,10 +37,7 @@ def follow(
     it is given others.
     """
     outputs = Outputs(spark, output_dir)
-
-    def watch(table: str) -> DataFrame:
-        return watch_folder(spark, f"{data_dir}/{table}.parquet", INPUT_TABLES[table])
-
+    watch = partial(watch_input, spark, data_dir)
     if name == "pairs":
         log, lists = watch("action_log"), watch("scored_items")
         query = pairs.start_match_actions(log, lists, outputs, interval)

@@ -11,6 +11,7 @@ from stillshelf.plans.cutoffs import publishable, segment_cutoffs
 from stillshelf.plans.matching import DEFAULT_JOB_DATE, MATCH_KEY
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
+from stillshelf.sources.scratch import materialize
 from stillshelf.streaming.answers import answer_day, by_answer_week, upsert_latest
 from stillshelf.streaming.runtime import merge_batches, replay
 
@@ -39,25 +40,30 @@ def start_store_cutoffs(
 
     def republish(batch: DataFrame) -> None:
         upsert_latest(latest, batch)
+        answers = latest.read()
         if published.notes().get("stream") == name:
-            stores = broadcast_if_small(batch.select("club_nbr").distinct())
-            touched = (rows.join(stores, "club_nbr", "left_semi") for rows in (latest.read(), listings))
+            stores = broadcast_if_small(materialize(batch.select("club_nbr").distinct()))
+            touched = (rows.join(stores, "club_nbr", "left_semi") for rows in (answers, listings))
             others = published.read().join(stores, "club_nbr", "left_anti")
             cutoffs = others.unionByName(calibrate(*touched))
         else:
             # Whatever another job has published rests on other events, so none of it can stay.
-            cutoffs = calibrate(latest.read(), listings)
+            cutoffs = calibrate(answers, listings)
         published.replace(cutoffs, stream=name)
 
-    answers = log.where(matching.in_log_window(as_of) & matching.is_staff_answer()).drop("event_txt")
-    return merge_batches(answers, republish, outputs, name, interval)
+    answers = log.where(matching.in_log_window(as_of) & matching.is_staff_answer())
+    return merge_batches(answers.drop("event_txt"), republish, outputs, name, interval)
 
 
 def stream_store_cutoffs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_JOB_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_JOB_DATE,
 ) -> DataFrame:
     """Replay the action log through the cutoff stream; return the published table."""
     outputs = Outputs(spark, output_dir)
     lists = read_input(spark, data_dir, "scored_items")
-    start_store_cutoffs(replay(outputs, data_dir, "action_log"), lists, outputs, as_of).awaitTermination()
+    log = replay(outputs, data_dir, "action_log")
+    start_store_cutoffs(log, lists, outputs, as_of).awaitTermination()
     return outputs.published_cutoffs.read()

@@ -31,9 +31,12 @@ def start_scoring(
 
 
 def stream_score_candidates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
-    """Replay the candidate items through the scoring stream, training first if no model is saved."""
+    """Replay the candidates through the scoring stream, training first if no model is saved."""
     outputs = Outputs(spark, output_dir)
     model_path, snapshot_path = outputs.path(STACKED_MODEL), outputs.path(SNAPSHOTS)
     if not SavedModel(spark, model_path).exists():

@@ -13,6 +13,7 @@ from stillshelf.operators.merge import DatedTable, within_range_of
 from stillshelf.plans import matching
 from stillshelf.plans.matching import MATCH_KEY
 from stillshelf.sources.outputs import Outputs
+from stillshelf.sources.scratch import materialize
 from stillshelf.streaming.answers import by_answer_week
 from stillshelf.streaming.runtime import merge_batches, replay
 
@@ -48,12 +49,10 @@ def merge_sides(outputs: Outputs, batch: DataFrame) -> None:
         return join_null_safe(left, right, MATCH_KEY, "inner").select(*_PAIR)
 
     of_answers = pair(answers, all_listings.read().where(near_answers))
-    of_listings = pair(all_answers.read().where(near_listings), listings)
-    pairs = of_answers.unionByName(of_listings).distinct().persist()
-    try:
-        labelled_scores(outputs).add_new(pairs, ["log_id", "run_date", "raw_score"])
-    finally:
-        pairs.unpersist()
+    other_answers = all_answers.read().where(near_listings).join(answers, "log_id", "left_anti")
+    of_listings = pair(other_answers, listings)
+    pairs = materialize(of_answers.unionByName(of_listings))
+    labelled_scores(outputs).add_new(pairs, ["log_id", "run_date", "raw_score"])
 
 
 def start_match_actions(

@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from stillshelf.sources.inputs import nans_as_nulls, read_input
+from stillshelf.sources.inputs import CATALOG_PREFIX, input_path, nans_as_nulls, read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import INPUT_TABLES
+from stillshelf.sources.scratch import materialize, scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -21,29 +21,39 @@ _ARRIVAL_ORDER = {
 }
 
 
-def watch_folder(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
+def _watch(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    return nans_as_nulls(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path))
+
+
+def watch_input(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that land in ``path``, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return nans_as_nulls(reader.parquet(path))
+    """The Parquet files that land in an input table's folder, as a stream with its schema."""
+    return _watch(spark, input_path(data_dir, name), name, files_per_batch)
 
 
 def replay(outputs: Outputs, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored input table as a stream, to fill a streaming job's tables from history.
+    """A stored input table as a stream of about ``batches`` batches, to catch up on its history.
 
-    Its rows are filed once, unchanged, in a landing folder. A restart finds the same files there.
+    A folder with enough files is read in place. Any other table is first filed, unchanged, in a
+    landing folder, where a restart finds the same files.
     """
-    landing = outputs.table(f"landing/{name}")
+    spark, landing = outputs.spark, outputs.table(f"landing/{name}")
     if not landing.exists():
-        rows = read_input(outputs.spark, data_dir, name)
-        files = max(batches, outputs.spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
-        landing.replace(rows.repartitionByRange(files, *_ARRIVAL_ORDER[name]))
-    files_per_batch = math.ceil(len(landing.read().inputFiles()) / batches)
-    return watch_folder(outputs.spark, landing.folders()[0], INPUT_TABLES[name], files_per_batch)
-
-
-def writer(stream: DataFrame, outputs: Outputs, name: str, interval: str | None) -> DataStreamWriter:
+        rows = read_input(spark, data_dir, name)
+        files = len(rows.inputFiles())
+        if files >= batches and not data_dir.startswith(CATALOG_PREFIX):
+            return watch_input(spark, data_dir, name, math.ceil(files / batches))
+        parts = max(batches, files, spark.sparkContext.defaultParallelism)
+        landing.replace(rows.repartitionByRange(parts, *_ARRIVAL_ORDER[name]))
+    files = len(landing.read().inputFiles())
+    return _watch(spark, landing.folders()[0], name, math.ceil(files / batches))
+
+
+def writer(
+    stream: DataFrame, outputs: Outputs, name: str, interval: str | None
+) -> DataStreamWriter:
     """A writer that keeps its progress in ``checkpoints/<name>`` and resumes from there.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running. Without one it works off what has
@@ -61,13 +71,13 @@ def merge_batches(
     name: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call ``merge`` with the distinct rows of each batch. After a stop, a batch may come again."""
+    """Call ``merge`` with the distinct rows of each batch. After a stop, a batch may come again.
+
+    The rows, and whatever else ``merge`` materializes, are stored until the batch is done.
+    """
 
     def run_batch(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.distinct().persist()
-        try:
-            merge(rows)
-        finally:
-            rows.unpersist()
+        with scratch_scope():
+            merge(materialize(batch.distinct()))
 
     return writer(stream, outputs, name, interval).foreachBatch(run_batch).start()

@@ -58,7 +58,8 @@ def listing(item: int | None, score: float | None, **other) -> dict:
     } | other
 
 
-_NOTES = [*NOTES.values(), *[NO_ACTION] * 6, *LEGACY_NOTES, None, "", "add to picklist", 'a "b",\nc']
+_ODD_NOTES = [None, "", "add to picklist", 'a "b",\nc']
+_NOTES = [*NOTES.values(), *[NO_ACTION] * 6, *LEGACY_NOTES, *_ODD_NOTES]
 _STORES = [1, 1, 1, 1, 2, 3, 10, 0]
 _TEXTS = ["RED-ONION é~", ' pad\\ "q", ', "a\r\nb\rc\n", "Onion|`\t", "SHREDDED 🧅", "#", "", None]
 _LOCATIONS = ["A12-3-4", "END CAP-2", "FRONT", "-7", "B7 - 2", "Ü4-1", "é-1", "𝒜-1", "", None]
@@ -232,12 +233,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "holdout_scores": holdout,
         "model_versions": registry,
         "published_cutoffs": [
-            dict(club_nbr=store, nosales_club_thresh=cutoff, cancelled_club_thresh=cutoffs[6 - store])
-            for store, cutoff in cutoffs.items()
+            dict(club_nbr=nbr, nosales_club_thresh=cutoff, cancelled_club_thresh=cutoffs[6 - nbr])
+            for nbr, cutoff in cutoffs.items()
         ],
         "threshold_history": [
-            dict(club_nbr=rng.randrange(9), nosales=rng.choice(_SCORES), update_ts=rng.choice(stamps))
-            for _ in range(120)
+            dict(club_nbr=rng.randrange(9), nosales=rng.choice(_SCORES), update_ts=stamp)
+            for stamp in rng.choices(stamps, k=120)
         ],
         "export_lines": _export_lines(),
     }

@@ -1,4 +1,4 @@
-"""What the cutoff, worklist and promotion jobs leave behind, also when they fail or are repeated."""
+"""What the cutoff, worklist and promotion jobs leave behind, also when they fail or run twice."""
 
 from datetime import date
 from pathlib import Path
@@ -6,8 +6,17 @@ from pathlib import Path
 import pytest
 
 from stillshelf.operators.registry import decision, register_version, with_serving
-from stillshelf.plans import cutoffs, cutoffs_sql, evaluation, exchange, matching, promotion
-from stillshelf.plans import promotion_sql, publishing, publishing_sql
+from stillshelf.plans import (
+    cutoffs,
+    cutoffs_sql,
+    evaluation,
+    exchange,
+    matching,
+    promotion,
+    promotion_sql,
+    publishing,
+    publishing_sql,
+)
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import MODEL_VERSIONS
 from tests.compare import assert_matches_sql, assert_rows, rows_of

@@ -22,7 +22,8 @@ def test_auc(spark, data):
 
 
 def test_store_cutoffs(spark, data):
-    _, exact = run_sql(f"SELECT segment, club_nbr, max(f1) FROM ({THRESHOLD_SWEEP}) GROUP BY ALL", data)
+    highest_f1 = f"SELECT segment, club_nbr, max(f1) FROM ({THRESHOLD_SWEEP}) GROUP BY ALL"
+    _, exact = run_sql(highest_f1, data)
     found = rows_of(estimates.approx_store_cutoffs(spark, data).select("segment", "club_nbr", "f1"))
     for near, best in zip(sorted(found), sorted(exact), strict=True):
         assert near[:2] == best[:2] and near[2] >= best[2] - 0.01

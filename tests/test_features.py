@@ -55,7 +55,8 @@ def test_cleaning_twice_changes_nothing(spark, awkward_data):
 
 def test_features_are_the_same_when_no_level_may_be_broadcast(spark, awkward_data, configure):
     configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_matches_sql(features.feature_job(spark, awkward_data), features_sql.FEATURES, awkward_data)
+    shuffled = features.feature_job(spark, awkward_data)
+    assert_matches_sql(shuffled, features_sql.FEATURES, awkward_data)
 
 
 def test_new_snapshots_leave_nothing_of_the_old_ones(spark, awkward_data, two_stores, out):
@@ -81,6 +82,7 @@ def test_deliveries_in_any_order_with_a_stop_and_repeats_give_the_same_counts(
     def deliver(number: int, name: str) -> None:
         deliveries.merge_delivery(rows.where(part == number), name, outputs)
 
+    deliver(9, "empty")
     deliver(0, "first")
     with stop_before_commit("outcome_counts"), pytest.raises(Stopped):
         deliver(2, "third")
@@ -89,4 +91,5 @@ def test_deliveries_in_any_order_with_a_stop_and_repeats_give_the_same_counts(
 
     counts = deliveries.stored_counts(outputs)
     assert_matches_sql(counts.read(), deliveries_sql.OUTCOME_COUNTS, awkward_data)
-    assert counts.stored.notes()["deliveries"] == ["first", "third", "second", "first again"]
+    recorded = counts.stored.notes()["deliveries"]
+    assert recorded == ["empty", "first", "third", "second", "first again"]

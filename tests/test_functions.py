@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stillshelf.functions import dates, draws, notes, numeric, scores, text
-from stillshelf.outcomes import NO_ACTION, NO_ACTION_ABBREVIATED, NOTES, PROBABILITY_COLUMNS, SCRUBBER
+from stillshelf.outcomes import (
+    NO_ACTION,
+    NO_ACTION_ABBREVIATED,
+    NOTES,
+    PROBABILITY_COLUMNS,
+    SCRUBBER,
+)
 from tests.compare import assert_rows, rows_of
 from tests.tables import PICKLIST
 
@@ -71,7 +77,8 @@ def test_staff_names_start_with_two_dotted_words(apply):
 
 
 def test_words_match_literally(apply):
-    found = apply(lambda x: text.contains_any(x, ["5%", "a.c"]), "string", ["5%", "50", "abc", None])
+    texts = ["5%", "50", "abc", None]
+    found = apply(lambda x: text.contains_any(x, ["5%", "a.c"]), "string", texts)
     assert found == [True, False, False, False]
     assert apply(lambda x: text.contains_any(x, []), "string", ["a"]) == [False]
 

@@ -1,7 +1,7 @@
 """The learners on small made-up examples, checked by arithmetic done here."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
@@ -19,7 +19,7 @@ from tests.tables import PICKLIST
 
 
 def as_examples(table, values, labels):
-    rows = [(i, float(label), list(map(float, x))) for i, (x, label) in enumerate(zip(values, labels))]
+    rows = [(i, float(labels[i]), list(map(float, x))) for i, x in enumerate(values)]
     listed = table("id int, label double, x array<double>", rows).coalesce(1)
     return listed.select("id", "label", array_to_vector(F.col("x")).alias("features"))
 
@@ -48,7 +48,8 @@ def test_logistic_regression_minimises_the_weighted_loss_plus_penalty(table, clo
 
     odds = np.exp(values @ coefficients.T + model.interceptVector.toArray())
     sizes = np.bincount(labels)
-    errors = (odds / odds.sum(axis=1, keepdims=True) - np.eye(5)[labels]).T * (sizes.max() / sizes)[labels]
+    weights = sizes.max() / sizes[labels]
+    errors = (odds / odds.sum(axis=1, keepdims=True) - np.eye(5)[labels]).T * weights
     pull_of_penalty = coefficients / 0.1
     assert np.abs(errors @ values + pull_of_penalty).max() < 0.02 * np.abs(pull_of_penalty).max()
     assert np.abs(errors.sum(axis=1)).max() < 0.02 * np.abs(pull_of_penalty).max()
@@ -89,9 +90,7 @@ def test_learners_give_five_probabilities_from_fewer_classes_and_odd_values(tabl
 
 
 def test_stage_two_validates_on_exactly_the_latest_fifth(table):
-    rows = [
-        (date(2024, 1, 1) + timedelta(days=min(i % 7, 3)), i % 5, i % 2, None, i) for i in range(101)
-    ]
+    rows = [(date(2024, 1, 1 + min(i % 7, 3)), i % 5, i % 2, None, i) for i in range(101)]
     schema = "run_date date, club_nbr int, item_nbr int, event_ts timestamp, row_id int"
     fitted, validation, *counts = hold_out_latest(table(schema, rows))
     in_order = sorted(rows)
@@ -107,7 +106,8 @@ def test_cross_validation_scores_each_fold_with_a_model_of_the_others(table, clo
     for fold in (0, 1):
         others = examples.where(F.col("fold") != fold)
         model = fit_logistic(others, Counter(labels[1 - fold :: 2].tolist()), Settings())
-        odds = np.exp(values @ model.coefficientMatrix.toArray().T + model.interceptVector.toArray())
+        coefficients = model.coefficientMatrix.toArray()
+        odds = np.exp(values @ coefficients.T + model.interceptVector.toArray())
         rank = (odds[:, 0] + odds[:, 4]) / odds.sum(axis=1)
         aucs.append(pairwise_auc(rank[fold::2], np.isin(labels[fold::2], [0, 4])))
 

@@ -77,9 +77,8 @@ def test_split_job_writes_the_three_tables(spark, awkward_data, out):
 
 def test_presplit_undersampling_counts_copies_and_invents_none(spark, awkward_data):
     kept = rows_of(presplit.presplit_undersample_job(spark, awkward_data))
-    _, given = run_sql(
-        f"SELECT club_nbr, {FOLDED_NOTE}, log_id, old_nbr, run_date FROM presplit_train", awkward_data
-    )
+    relabelled = f"SELECT club_nbr, {FOLDED_NOTE}, log_id, old_nbr, run_date FROM presplit_train"
+    _, given = run_sql(relabelled, awkward_data)
     assert Counter(kept) <= Counter(given)
     assert Counter(row[:2] for row in kept) == undersampled_counts(row[:2] for row in given)
 

@@ -5,15 +5,17 @@ import random
 from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stillshelf.concurrency import run_together
 from stillshelf.sources.csv_files import parse_lines, read_csv, write_csv
 from stillshelf.sources.inputs import read_as_stored, read_input
 from stillshelf.sources.schemas import EXPORT_RECORD
-from stillshelf.sources.scratch import materialize, shared_root
+from stillshelf.sources.scratch import materialize, scratch_scope, shared_root
 from stillshelf.sources.tables import SlicedTable, Table
 from tests.compare import assert_rows, rows_of
 from tests.faults import Stopped, stop_before_commit
@@ -80,6 +82,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: materialize(spark.range(3)))
+    assert not any(Path(urlparse(file).path).exists() for file in inside.inputFiles())
+    assert before.count() == materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
@@ -99,14 +109,12 @@ def test_csv_returns_any_text_number_and_time_unchanged(spark, table, out):
     def text() -> str:
         return "".join(rng.choices(characters, k=rng.randrange(1, 6)))
 
+    def number() -> float:
+        ordinary = rng.random() * 10 ** rng.randrange(-300, 300)
+        return rng.choice([ordinary, math.inf, -math.inf, 5e-324])
+
     rows = [
-        (
-            text(),
-            i,
-            rng.choice([rng.random() * 10 ** rng.randrange(-300, 300), math.inf, -math.inf, 5e-324]),
-            datetime.fromtimestamp(rng.uniform(-3e9, 4e9), UTC),
-            text(),
-        )
+        (text(), i, number(), datetime.fromtimestamp(rng.uniform(-3e9, 4e9), UTC), text())
         for i in range(3000)
     ]
     given = table("a string, id int, x double, at timestamp, z string", [*rows, (None,) * 5])

@@ -67,6 +67,16 @@ def test_batches_without_answers_give_an_empty_table(spark, out, deliver, name):
     assert STREAMS[name][0](Outputs(spark, out)).read().isEmpty()
 
 
+def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, tmp_path, out):
+    for log_id in range(6):
+        file = tmp_path / "action_log.parquet" / f"{log_id}.parquet"
+        write_file(file, "action_log", [answer(log_id, 5, log_id)])
+    for _ in range(2):
+        assert answers.stream_log_ingest(spark, str(tmp_path), out).count() == 6
+    assert len(list(Path(out).glob("checkpoints/answers/commits/[0-9]*"))) == 3
+    assert not Path(out, "landing").exists()
+
+
 def test_answers_land_in_one_folder_per_local_day(out, deliver):
     deliver("ingest", [answer(1, 5, 0), answer(2, 5, 16 * 3600), answer(3, 5, 18 * 3600)])
     days = sorted(path.name for path in Path(out, "answers").glob("central_dt=*"))
@@ -99,8 +109,10 @@ def test_gaps_reach_back_over_weeks_that_are_not_read_again(spark, out, deliver)
 def test_late_events_change_and_remove_published_stores(spark, table, out, deliver):
     published = Outputs(spark, out).published_cutoffs
     published.replace(table(PUBLISHED_CUTOFFS, [(9, 0.5, 0.5)]))
-    lists = [listing(5, 0.2), listing(6, 0.8), *(listing(5, 0.4, club_nbr=store) for store in (2, 3))]
-    first = [answer(1, 5, 0), answer(2, 6, 60), answer(3, 5, 0, club_nbr=2), answer(4, 5, 0, club_nbr=3)]
+    lists, first = [listing(5, 0.2), listing(6, 0.8)], [answer(1, 5, 0), answer(2, 6, 60)]
+    for store in (2, 3):
+        lists.append(listing(5, 0.4, club_nbr=store))
+        first.append(answer(store + 1, 5, 0, club_nbr=store))
     deliver("cutoffs", first, lists)
     assert_rows(published.read(), [(1, 0.2, None), (2, 0.4, None), (3, 0.4, None)])
 

@@ -62,8 +62,9 @@ def assert_probabilities(scored: DataFrame) -> None:
 
 def held_out_auc(scored: DataFrame, data: str, rows_sql: str = SPLIT_ROWS) -> float:
     """Check that exactly the test rows are scored, and well enough; return the AUC."""
-    test_rows = f"SELECT club_nbr, old_nbr, run_date, event_note FROM ({rows_sql}) WHERE split = 'test'"
-    assert_matches_sql(scored.select(*ROW_KEY, "event_note"), test_rows, data)
+    columns = [*ROW_KEY, "event_note"]
+    test_rows = f"SELECT {', '.join(columns)} FROM ({rows_sql}) WHERE split = 'test'"
+    assert_matches_sql(scored.select(*columns), test_rows, data)
     assert_probabilities(scored)
     rows = scored.toPandas()
     rank = rows.p_add_to_picklist + rows.p_update_ohq
@@ -155,7 +156,8 @@ def test_the_combined_job_publishes_once_from_both_sources(small_data, finished,
 @runs(scoring.batch_score_job)
 def test_a_candidates_score_does_not_depend_on_the_others(spark, small_data, finished):
     scored, outputs = finished
-    assert_matches_sql(scored["candidate_id", "club_nbr"], "SELECT candidate_id, club_nbr FROM candidate_items", small_data)
+    all_candidates = "SELECT candidate_id, club_nbr FROM candidate_items"
+    assert_matches_sql(scored.select("candidate_id", "club_nbr"), all_candidates, small_data)
     assert_probabilities(scored)
     rows = scored.toPandas()
     np.testing.assert_allclose(rows.raw_score, 1 - rows.p_no_action_taken, atol=1e-6)
@@ -164,7 +166,8 @@ def test_a_candidates_score_does_not_depend_on_the_others(spark, small_data, fin
 
     some = F.col("candidate_id") % 7 == 0
     candidates = read_input(spark, small_data, "candidate_items").where(some)
-    alone = scoring.score_candidates(candidates, outputs.path(STACKED_MODEL), outputs.path(SNAPSHOTS))
+    saved = outputs.path(STACKED_MODEL), outputs.path(SNAPSHOTS)
+    alone = scoring.score_candidates(candidates, *saved)
     assert_rows(alone, rows_of(scored.where(some)), tolerance=0)
 
 
@@ -198,7 +201,8 @@ def test_the_best_training_round_is_chosen_and_beats_the_class_shares(spark, sma
     history = result.toPandas().sort_values("round")
     total = labelled_rows(small_data, "split = 'train'")
     assert list(history["round"]) == [1, 2, 3, 4, 5]
-    assert set(zip(history.fit_rows, history.validation_rows)) == {(total * 4 // 5, total - total * 4 // 5)}
+    assert set(history.fit_rows) == {total * 4 // 5}
+    assert set(history.fit_rows + history.validation_rows) == {total}
     assert list(history.index[history.chosen]) == [history.validation_loss.idxmin()]
 
     sql = f"SELECT count(*) FROM ({SPLIT_ROWS}) WHERE {IS_CLASS} GROUP BY event_note"

@@ -12,6 +12,8 @@ from stillshelf.ml.transformers import Aisle, Clip, KeepColumns, LogScale, Range
 from stillshelf.plans import encoding
 from stillshelf.plans.features import ROW_KEY
 from stillshelf.plans.features_sql import FEATURES
+from stillshelf.plans.splits import split_features
+from stillshelf.sources.scratch import materialize
 from tests.compare import assert_rows, rows_of, run_sql
 
 
@@ -45,7 +47,8 @@ def test_range_scaling_of_constant_empty_and_outlying_values(table):
 
 def test_indicators_sort_numbers_by_value_and_text_by_code_point(table):
     schema = "n bigint, s string"
-    model = OneHot(inputCols=["s", "n"]).fit(table(schema, [(10, "a"), (9, "B"), (-1, ""), (9, None)]))
+    fitted = table(schema, [(10, "a"), (9, "B"), (-1, ""), (9, None)])
+    model = OneHot(inputCols=["s", "n"]).fit(fitted)
     encoded = model.indicator_columns(table(schema, [(9, "a"), (5, None)]))
     assert encoded.columns[2:] == ["s_", "s_B", "s_a", "n_-1", "n_9", "n_10"]
     assert_rows(encoded, [(9, "a", 0, 0, 1, 0, 1, 0), (5, None, 0, 0, 0, 0, 0, 0)])
@@ -53,6 +56,12 @@ def test_indicators_sort_numbers_by_value_and_text_by_code_point(table):
         model.indicator_columns(encoded, max_width=5)
 
 
+def test_the_cluster_can_join_the_design_matrix_as_its_last_category(spark, awkward_data):
+    features = materialize(split_features(spark, awkward_data))
+    encoded = encoding.design_matrix(with_clusters=True).fit(features).transform(features)
+    assert_rows(encoded.selectExpr("width - array_max(hot_positions)").distinct(), [(1,), (2,)])
+
+
 def test_rows_lie_nearest_to_their_own_clusters_mean(spark, small_data):
     columns = ", ".join([*ROW_KEY, *encoding.NUMERIC_FEATURES])
     features = sorted(run_sql(f"SELECT {columns} FROM ({FEATURES})", small_data)[1])
