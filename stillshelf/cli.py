@@ -146,7 +146,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_date(command)
     _add_training_options(command)
 
-    _add_saved_model(add("score", scoring.score_job), required=True)
+    command = add("score", scoring.score_job)
+    _add_saved_model(command, required=True)
+    command.add_argument("--table", help="the table to score, if not candidate_items")
+
     _add_date(add("promote", promotion.promotion_job))
     _add_weeks(add("catch-up", weekly.weekly_cycle_replay))
 

@@ -10,7 +10,7 @@ _SECONDS_PER_DAY = 86_400
 
 
 def with_previous_time(
-    events: DataFrame, actor: Sequence[str], time: str, tiebreak: str, slice_seconds: int = 3600
+    events: DataFrame, actor: Sequence[str], time: str, tiebreak: str, slice_seconds: int = 900
 ) -> DataFrame:
     """Add ``previous_ts``, the time of the actor's previous event; null for its first.
 

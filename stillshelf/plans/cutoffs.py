@@ -12,6 +12,7 @@ from stillshelf.functions.dates import CHAIN_TIME_ZONE
 from stillshelf.operators.thresholds import best_cutoffs, shrink_to_mean, sweep_cutoffs
 from stillshelf.plans import matching
 from stillshelf.plans.matching import DEFAULT_JOB_DATE, SEGMENTS, match_answers, read_matches
+from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import PUBLISHED_CUTOFFS
 from stillshelf.sources.scratch import materialize
@@ -134,17 +135,26 @@ def cutoff_backfill_job(
 ) -> DataFrame:
     """Add the cutoffs of each week from ``first`` to ``last`` to ``cutoff_history``; return it.
 
-    The weeks run side by side, each on its own window, and each commits its own slice. A restart
-    skips the finished ones unless ``redo`` is set.
+    The lists are cleaned day by day, so once serves all weeks. The log is cleaned within each
+    week's own window. The weeks run side by side and each commits its own slice; a restart skips
+    the finished ones unless ``redo`` is set.
     """
     history = Outputs(spark, output_dir).sliced("cutoff_history", "as_of_date")
     finished = set() if redo else history.slices()
+    pending = [as_of for as_of in weekly_dates(first, last) if str(as_of) not in finished]
+    if not pending:
+        return history.read()
+    log = read_input(spark, data_dir, "action_log")
+    lists = read_input(spark, data_dir, "scored_items")
+    listings = materialize(matching.clean_lists(lists, pending[0], until=pending[-1]))
 
     def run_week(as_of: date) -> None:
-        cutoffs = materialize(publishable(segment_cutoffs(read_matches(spark, data_dir, as_of))))
+        in_window = listings.where(matching.in_list_window(as_of))
+        matches = match_answers(matching.clean_log(log, as_of), in_window)
+        # Computed first, because the slices are written one at a time.
+        cutoffs = materialize(publishable(segment_cutoffs(matches)))
         dated = cutoffs.select(F.lit(as_of).alias("as_of_date"), "*")
         history.replace_slices(dated, covers=[as_of])
 
-    pending = [as_of for as_of in weekly_dates(first, last) if str(as_of) not in finished]
     run_together(spark, *(partial(run_week, as_of) for as_of in pending))
     return history.read()

@@ -62,9 +62,12 @@ def segment() -> Column:
     return F.when(is_cancelled(), "cancelled").otherwise("nosales")
 
 
-def in_list_window(as_of: date) -> Column:
-    """The log window moved back one day, since staff work a list the day after it is made."""
-    first, last = as_of - timedelta(days=WINDOW_DAYS + 1), as_of - timedelta(days=2)
+def in_list_window(as_of: date, until: date | None = None) -> Column:
+    """The log window moved back one day, since staff work a list the day after it is made.
+
+    With ``until``, it spans the windows of all job dates from ``as_of`` to that one.
+    """
+    first, last = as_of - timedelta(days=WINDOW_DAYS + 1), (until or as_of) - timedelta(days=2)
     return F.col("run_date").between(first, last)
 
 
@@ -105,9 +108,9 @@ def first_listings(lists: DataFrame) -> DataFrame:
     return first_per_key(lists, LIST_KEY, order)
 
 
-def clean_lists(lists: DataFrame, as_of: date) -> DataFrame:
+def clean_lists(lists: DataFrame, as_of: date, until: date | None = None) -> DataFrame:
     """The window's displayed list rows, one per store, item and day, without special items."""
-    listings = first_listings(lists.where(is_displayed() & in_list_window(as_of)))
+    listings = first_listings(lists.where(is_displayed() & in_list_window(as_of, until)))
     return listings.where(~is_special()).select(
         *LIST_KEY,
         "item_nbr",

@@ -12,6 +12,7 @@ from stillshelf.plans.splits import prepare_splits
 from stillshelf.plans.training import STACKED_MODEL, TrainingOptions, obtain_stack
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
+from stillshelf.sources.schemas import CANDIDATE_ITEMS
 
 
 def score_candidates(candidates: DataFrame, model_path: str, snapshot_path: str) -> DataFrame:
@@ -27,10 +28,15 @@ def score_candidates(candidates: DataFrame, model_path: str, snapshot_path: str)
 
 
 def score_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None, model_path: str, snapshot_path: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    model_path: str,
+    snapshot_path: str,
+    table: str = "candidate_items",
 ) -> DataFrame:
     """Write ``scored_candidates`` with a model and snapshots that a training run has saved."""
-    candidates = read_input(spark, data_dir, "candidate_items")
+    candidates = read_input(spark, data_dir, table, CANDIDATE_ITEMS)
     scored = score_candidates(candidates, model_path, snapshot_path)
     return Outputs(spark, output_dir).table("scored_candidates").replace(scored)
 

@@ -1,21 +1,24 @@
 """Catch up on missed weeks of the schedule: cutoffs on Fridays, retraining on Sundays."""
 
 from datetime import date, datetime, time, timedelta
+from typing import Any
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillshelf.functions.dates import CHAIN_TIME_ZONE
-from stillshelf.ml.learners import Settings
 from stillshelf.operators.registry import ACCEPTED, PRODUCTION, PROMOTED, REJECTED, newest_in_stage
 from stillshelf.plans.cutoffs import cutoff_job, weekly_dates
 from stillshelf.plans.matching import DEFAULT_JOB_DATE
 from stillshelf.plans.promotion import current_registry
+from stillshelf.plans.publishing import current_cutoffs
 from stillshelf.plans.training import TrainingOptions, run_training
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
+from stillshelf.sources.schemas import WEEKLY_JOURNAL
 from stillshelf.sources.scratch import scratch_scope
+from stillshelf.sources.tables import small_table
 
 _FRIDAY = 4
 _TRAINING_TIME = time(11)
@@ -31,33 +34,47 @@ def was_known(sunday: date) -> Column:
     return (F.col("run_date") < sunday) & F.coalesce(F.col("event_ts") < due, answer_day < sunday)
 
 
-def _journal_entry(
-    data_dir: str, outputs: Outputs, day: date, name: str, run_id: str | None, auc: float | None
-) -> DataFrame:
-    """One row on the state in which a step left the published cutoffs and the registry."""
-    versions = current_registry(outputs, data_dir).where(F.col("name") == name)
-    serving, registered = versions.agg(
-        newest_in_stage(PRODUCTION)["version"],
-        F.max(F.when(F.col("run_id") == run_id, F.col("version"))),
-    ).first()
-    if run_id is None:
-        decision = None
-    elif registered is None:
-        decision = REJECTED
-    else:
-        decision = PROMOTED if registered == serving else ACCEPTED
-    return outputs.published_cutoffs.read().agg(
-        F.lit(day).alias("step_date"),
-        F.lit("training" if run_id else "cutoffs").alias("step"),
+def _cutoff_figures(before: DataFrame, after: DataFrame) -> dict[str, Any]:
+    """What a step left published, and for how many stores that is news."""
+    figures = after.agg(
         F.count("*").alias("published_stores"),
         F.count("nosales_club_thresh").alias("nosales_cutoffs"),
         F.avg("nosales_club_thresh").alias("mean_nosales_cutoff"),
         F.avg("cancelled_club_thresh").alias("mean_cancelled_cutoff"),
-        F.lit(auc).cast("double").alias("stack_auc"),
-        F.lit(decision).cast("string").alias("decision"),
-        F.lit(registered).cast("int").alias("registered_version"),
-        F.lit(serving).cast("int").alias("serving_version"),
     )
+    return figures.first().asDict() | {"changed_stores": after.exceptAll(before).count()}
+
+
+def _versions(data_dir: str, outputs: Outputs, name: str, run_id: str | None) -> dict[str, Any]:
+    """The version of a model that is serving, and the one that a run was registered as."""
+    versions = current_registry(outputs, data_dir).where(F.col("name") == name).agg(
+        newest_in_stage(PRODUCTION)["version"].alias("serving_version"),
+        F.max(F.when(F.col("run_id") == run_id, F.col("version"))).alias("registered_version"),
+    )
+    return versions.first().asDict()
+
+
+def _run_friday(
+    data_dir: str, outputs: Outputs, options: TrainingOptions, day: date
+) -> dict[str, Any]:
+    cutoff_job(outputs.spark, data_dir, outputs.root, day)
+    return {"step": "cutoffs"} | _versions(data_dir, outputs, options.model_name, run_id=None)
+
+
+def _run_sunday(
+    data_dir: str, outputs: Outputs, options: TrainingOptions, day: date
+) -> dict[str, Any]:
+    known = read_input(outputs.spark, data_dir, "training_rows").where(was_known(day))
+    run_id = f"{options.model_name}-{day}"
+    run = run_training(known, data_dir, outputs, options, run_id)
+    versions = _versions(data_dir, outputs, options.model_name, run_id)
+    if versions["registered_version"] is None:
+        decision = REJECTED
+    elif versions["registered_version"] == versions["serving_version"]:
+        decision = PROMOTED
+    else:
+        decision = ACCEPTED
+    return {"step": "training", "stack_auc": run.auc, "decision": decision} | versions
 
 
 def weekly_cycle_replay(
@@ -66,7 +83,7 @@ def weekly_cycle_replay(
     output_dir: str | None = None,
     first: date = DEFAULT_JOB_DATE - timedelta(weeks=2),
     last: date = DEFAULT_JOB_DATE - timedelta(weeks=1),
-    settings: Settings = Settings(),
+    options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
     """Run the weeks of the Fridays from ``first`` to ``last``, each on the data known then.
 
@@ -77,22 +94,18 @@ def weekly_cycle_replay(
         raise ValueError(f"a week of the schedule starts on a Friday, which {first} is not")
     outputs = Outputs(spark, output_dir)
     journal = outputs.sliced("weekly_journal", "step_date")
-    options = TrainingOptions(settings=settings)
-    name = options.model_name
-
-    def calibrate(friday: date) -> DataFrame:
-        cutoff_job(spark, data_dir, outputs.root, friday)
-        return _journal_entry(data_dir, outputs, friday, name, run_id=None, auc=None)
-
-    def retrain(sunday: date) -> DataFrame:
-        known = read_input(spark, data_dir, "training_rows").where(was_known(sunday))
-        run_id = f"{name}-{sunday}"
-        run = run_training(known, data_dir, outputs, options, run_id)
-        return _journal_entry(data_dir, outputs, sunday, name, run_id, run.auc)
 
     for friday in weekly_dates(first, last):
-        for day, step in ((friday, calibrate), (friday + timedelta(days=2), retrain)):
-            if str(day) not in journal.slices():
-                with scratch_scope():
-                    journal.replace_slices(step(day))
+        for day, step in ((friday, _run_friday), (friday + timedelta(days=2), _run_sunday)):
+            finished = journal.slices()
+            if str(day) in finished:
+                continue
+            if finished and str(day) < max(finished):
+                raise ValueError(f"replaying {day} would undo the later step of {max(finished)}")
+            before = current_cutoffs(outputs, data_dir)
+            with scratch_scope():
+                entry = {"step_date": day} | step(data_dir, outputs, options, day)
+            entry |= _cutoff_figures(before, outputs.published_cutoffs.read())
+            row = tuple(entry.get(name) for name in WEEKLY_JOURNAL.names)
+            journal.replace_slices(small_table(spark, [row], WEEKLY_JOURNAL))
     return journal.read()

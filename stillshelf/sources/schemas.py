@@ -131,6 +131,20 @@ METRICS = _schema(
     support=DoubleType(),
 )
 
+WEEKLY_JOURNAL = _schema(
+    step_date=DateType(),
+    step=StringType(),
+    published_stores=LongType(),
+    changed_stores=LongType(),
+    nosales_cutoffs=LongType(),
+    mean_nosales_cutoff=DoubleType(),
+    mean_cancelled_cutoff=DoubleType(),
+    stack_auc=DoubleType(),
+    decision=StringType(),
+    registered_version=IntegerType(),
+    serving_version=IntegerType(),
+)
+
 INPUT_TABLES = {
     "action_log": ACTION_LOG,
     "candidate_items": CANDIDATE_ITEMS,

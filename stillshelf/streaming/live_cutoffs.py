@@ -3,56 +3,69 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stillshelf.operators.joins import broadcast_if_small, require_unique
+from stillshelf.functions.notes import is_action
+from stillshelf.operators.joins import broadcast_if_small, join_null_safe, require_unique
+from stillshelf.operators.merge import within_range_of
 from stillshelf.plans import matching
 from stillshelf.plans.cutoffs import publishable, segment_cutoffs
-from stillshelf.plans.matching import DEFAULT_JOB_DATE, MATCH_KEY
+from stillshelf.plans.matching import ANSWER_KEY, DEFAULT_JOB_DATE, MATCH_KEY
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
-from stillshelf.streaming.answers import answer_day, by_answer_week, upsert_latest
+from stillshelf.streaming.answers import by_answer_week, upsert_latest
 from stillshelf.streaming.runtime import merge_batches, replay
 
 
+def _scores_by_answer_key(lists: DataFrame, as_of: date) -> DataFrame:
+    """The clean list rows' scores, sorted so that a range of scoring runs is cheap to read."""
+    key = [F.col(listed).alias(logged) for listed, logged in zip(MATCH_KEY, ANSWER_KEY)]
+    listings = matching.clean_lists(lists, as_of)
+    scores = listings.select(*key, "raw_score", matching.segment().alias("segment"))
+    return scores.sortWithinPartitions("ds_uuid")
+
+
+def _calibrate(latest_answers: DataFrame) -> DataFrame:
+    # An answer without a list row goes last, since it can still make the next one a rapid click.
+    matches = matching.drop_rapid_clicks(latest_answers).where(F.isnotnull("segment"))
+    return publishable(segment_cutoffs(matches))
+
+
 def start_store_cutoffs(
     log: DataFrame, lists: DataFrame, outputs: Outputs, as_of: date, interval: str | None = None
 ) -> StreamingQuery:
     """After each batch, publish what the cutoff job of ``as_of`` gives for the events so far.
 
-    ``lists`` is a fixed table. An event bears only on its own store, so only the stores in a batch
-    are calibrated again, from the stored latest answers. One left without a nosales match leaves
-    the published table.
+    ``lists`` is a fixed table, so an answer is given its score once, on arrival. It bears only on
+    its own store, and only the stores in a batch are calibrated again. One that is left without a
+    nosales match leaves the published table.
     """
     name = f"store_cutoffs/{as_of}"
-    stored_lists = outputs.table(f"state/{name}/lists")
-    if not stored_lists.exists():
-        stored_lists.replace(matching.clean_lists(lists, as_of))
-    listings = stored_lists.read()
-    require_unique(listings, MATCH_KEY)
-    latest = by_answer_week(outputs, f"state/{name}/answers")
-    published = outputs.published_cutoffs
-
-    def calibrate(answers: DataFrame, listed: DataFrame) -> DataFrame:
-        trusted = matching.drop_rapid_clicks(answers).withColumn("central_dt", answer_day())
-        return publishable(segment_cutoffs(matching.match_answers(trusted, listed)))
+    stored_scores = outputs.table(f"state/{name}/scores")
+    latest, published = by_answer_week(outputs, f"state/{name}/answers"), outputs.published_cutoffs
+    if not latest.stored.exists():
+        require_unique(stored_scores.replace(_scores_by_answer_key(lists, as_of)), ANSWER_KEY)
+    scores = stored_scores.read()
 
     def republish(batch: DataFrame) -> None:
-        upsert_latest(latest, batch)
-        answers = latest.read()
+        nearby_scores = scores.where(within_range_of(batch, "ds_uuid"))
+        upsert_latest(latest, materialize(join_null_safe(batch, nearby_scores, ANSWER_KEY, "left")))
         if published.notes().get("stream") == name:
             stores = broadcast_if_small(materialize(batch.select("club_nbr").distinct()))
-            touched = (rows.join(stores, "club_nbr", "left_semi") for rows in (answers, listings))
-            others = published.read().join(stores, "club_nbr", "left_anti")
-            cutoffs = others.unionByName(calibrate(*touched))
+            changed = _calibrate(latest.read().join(stores, "club_nbr", "left_semi"))
+            cutoffs = published.read().join(stores, "club_nbr", "left_anti").unionByName(changed)
         else:
             # Whatever another job has published rests on other events, so none of it can stay.
-            cutoffs = calibrate(answers, listings)
+            cutoffs = _calibrate(latest.read())
         published.replace(cutoffs, stream=name)
 
-    answers = log.where(matching.in_log_window(as_of) & matching.is_staff_answer())
-    return merge_batches(answers.drop("event_txt"), republish, outputs, name, interval)
+    action = is_action(F.col("event_note")).alias("action")
+    answers = log.where(matching.in_log_window(as_of) & matching.is_staff_answer()).select(
+        "log_id", "event_ts", "event_user", *ANSWER_KEY, action
+    )
+    return merge_batches(answers, republish, outputs, name, interval)
 
 
 def stream_store_cutoffs(

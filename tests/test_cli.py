@@ -49,7 +49,7 @@ def test_training_flags_become_options(spark, monkeypatch):
         "backfill --first 2024-04-05 --last 2024-05-03 --redo",
         "train --run-id r1",
         "train-presplit --tables a b",
-        "score --model m --snapshots s",
+        "score --model m --snapshots s --table t",
         "promote --date 2024-05-03",
         "catch-up --first 2024-04-05 --last 2024-05-03",
         "lookup --store 7",

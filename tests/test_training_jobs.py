@@ -264,3 +264,6 @@ def test_a_replayed_week_sees_only_its_past_and_resumes_after_a_stop(spark, smal
     assert_rows(added, [(second.registered_version, second.stack_auc)], tolerance=1e-3)
     (last_answer,) = read_splits(outputs).test.agg(F.max("central_dt")).first()
     assert friday <= last_answer <= sunday
+
+    with pytest.raises(ValueError, match="would undo"):
+        weekly.weekly_cycle_replay(spark, small_data, out, friday - timedelta(weeks=1), friday)
