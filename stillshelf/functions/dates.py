@@ -1,4 +1,7 @@
-"""Dates and times whose values do not depend on the session's time zone."""
+"""Dates and times whose values do not depend on the session's time zone.
+
+Casting an instant to a date or a wall-clock time would use that zone, so these count from 1970.
+"""
 
 from datetime import UTC, date, datetime, time
 
@@ -6,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHAIN_TIME_ZONE = "America/Chicago"
+SECONDS_PER_DAY = 86_400
 
 
 def utc_midnight(day: date) -> datetime:
@@ -15,15 +19,14 @@ def utc_midnight(day: date) -> datetime:
 
 def local_time(instant: Column, zone: str = CHAIN_TIME_ZONE) -> Column:
     """The wall-clock time of an instant in ``zone``, with daylight saving."""
-    # A cast to a wall-clock time would go through the session's zone; counting from 1970 doesn't.
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock)
+    micros = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def local_date(instant: Column, zone: str = CHAIN_TIME_ZONE) -> Column:
     """The calendar date of an instant in ``zone``."""
-    return local_time(instant, zone).cast("date")
+    seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
 
 
 def week_start(day: Column) -> Column:

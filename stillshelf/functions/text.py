@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _WORD = r"[\p{L}\p{N}_]"
 
 # What descriptions lose: anything outside printable ASCII, and five punctuation marks.
-_STRAY_CHARACTERS = r"[^ -~]|[-\\`|~]"
+_STRAY_CHARACTERS = r"[[^ -~][-\\`|~]]"
 
 
 def is_staff_name(user: Column) -> Column:

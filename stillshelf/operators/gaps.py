@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stillshelf.functions.dates import SECONDS_PER_DAY
+
 RAPID_SECONDS = 5
-_SECONDS_PER_DAY = 86_400
 
 
 def with_previous_time(
@@ -49,5 +50,5 @@ def is_rapid(gap_us: Column, seconds: int = RAPID_SECONDS, ignore_days: bool = T
     """
     whole_seconds = F.call_function("div", gap_us, F.lit(1_000_000))
     if ignore_days:
-        whole_seconds %= _SECONDS_PER_DAY
+        whole_seconds %= SECONDS_PER_DAY
     return gap_us.isNotNull() & (whole_seconds <= seconds)

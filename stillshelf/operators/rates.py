@@ -103,19 +103,27 @@ def _level_sizes(rates: DataFrame) -> dict[str, int]:
     return dict.fromkeys(LEVELS, 0) | dict(measured)
 
 
-def attach_rates(rows: DataFrame, rates: DataFrame, same_day: bool) -> DataFrame:
-    """Add the 45 ``<level>_<slug>_tpr`` columns from stored rates; null where a key has none.
+def attach_rates(
+    rows: DataFrame, rates: DataFrame, same_day: bool, missing: float | None = None
+) -> DataFrame:
+    """Add the 45 ``<level>_<slug>_tpr`` columns from stored rates, or ``missing`` in their place.
 
     With ``same_day`` a row takes the rates of its own date; without, ``rates`` has one row per key.
     Levels that measure small enough are broadcast. The others are joined first, so that the rows
     are shuffled while they are still narrow.
     """
+    # With one struct per level, the generated join code stays short enough to be JIT-compiled.
+    default = F.lit(missing).cast("double")
+    found = F.struct(*(F.coalesce(rate, default).alias(rate) for rate in RATES))
+    not_found = F.struct(*(default.alias(rate) for rate in RATES))
+
     sizes = _level_sizes(rates)
     enriched = rows
     for level in sorted(LEVELS, key=sizes.get, reverse=True):
         key = [*LEVELS[level], "run_date"] if same_day else list(LEVELS[level])
-        table = rates.where(F.col("level") == level).select(
-            *key, *(F.col(rate).alias(f"{level}_{rate}") for rate in RATES)
-        )
+        table = rates.where(F.col("level") == level).select(*key, found.alias(f"_{level}"))
         enriched = enriched.join(broadcast_if_small(table, sizes[level]), key, "left")
-    return enriched.select(*rows.columns, *RATE_FEATURES)
+
+    filled = {f"_{level}": F.coalesce(f"_{level}", not_found) for level in LEVELS}
+    spread = [F.col(f"_{level}.{r}").alias(f"{level}_{r}") for level in LEVELS for r in RATES]
+    return enriched.withColumns(filled).select(*rows.columns, *spread)

@@ -11,7 +11,7 @@ from stillshelf.operators.auc import estimated_auc
 from stillshelf.operators.rates import LEVELS, has_key
 from stillshelf.operators.thresholds import near_best_cutoffs
 from stillshelf.plans.cutoffs import STORE_SEGMENT
-from stillshelf.plans.matching import DEFAULT_JOB_DATE, read_matches, segment
+from stillshelf.plans.matching import DEFAULT_JOB_DATE, is_cancelled, read_matches, segment
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_input(spark, data_dir, "scored_items")
         .where(F.isnotnull("raw_score"))
-        .groupBy(segment().alias("segment"), "club_nbr")
+        .groupBy(segment(is_cancelled()).alias("segment"), "club_nbr")
         .agg(F.count("*").alias("n_rows"), *quantiles)
     )
 

@@ -51,7 +51,8 @@ def clean_rows(rows: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
 
 def with_rate_features(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the 45 rates, then turn every missing number into 0, as the models expect."""
-    return rate_ops.attach_rates(rows, rates, same_day=True).fillna(0)
+    rated = rate_ops.attach_rates(rows, rates, same_day=True, missing=0.0)
+    return rated.fillna(0, subset=rows.columns)
 
 
 def write_snapshots(rates: DataFrame, snapshot_path: str) -> DataFrame:

@@ -57,9 +57,9 @@ def is_cancelled() -> Column:
     return F.col("report_type").eqNullSafe("C")
 
 
-def segment() -> Column:
+def segment(cancelled: Column) -> Column:
     """Which of a store's two cutoffs applies to a list row."""
-    return F.when(is_cancelled(), "cancelled").otherwise("nosales")
+    return F.when(cancelled, "cancelled").otherwise("nosales")
 
 
 def in_list_window(as_of: date, until: date | None = None) -> Column:
@@ -129,9 +129,10 @@ def under_list_names(answers: DataFrame) -> DataFrame:
 
 def match_answers(answers: DataFrame, listings: DataFrame) -> DataFrame:
     """Each answer with the score of its list row; fails if a key repeats on either side."""
+    # Flags are derived first, so that a plan without notes carries no text and can hash, not sort.
     pairs = join_one_to_one(
-        under_list_names(answers),
-        listings.select(*MATCH_KEY, "run_date", "raw_score", "report_type"),
+        under_list_names(answers).withColumn("action", is_action(F.col("event_note"))),
+        listings.select(*MATCH_KEY, "run_date", "raw_score", is_cancelled().alias("cancelled")),
         MATCH_KEY,
     )
     return pairs.select(
@@ -141,8 +142,8 @@ def match_answers(answers: DataFrame, listings: DataFrame) -> DataFrame:
         "central_dt",
         "event_note",
         "raw_score",
-        segment().alias("segment"),
-        is_action(F.col("event_note")).alias("action"),
+        segment(F.col("cancelled")).alias("segment"),
+        "action",
     )
 
 

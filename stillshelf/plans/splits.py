@@ -30,7 +30,6 @@ log = logging.getLogger(__name__)
 
 TEST_DAYS = 50
 NO_ACTION_ONE_IN = 11
-SPLITS = ("train", "test")
 
 
 @dataclass(frozen=True)
@@ -43,6 +42,7 @@ class Splits:
 
 
 def is_train() -> Column:
+    """Whether a row is on the side of the split that models may learn from."""
     return F.col("split") == "train"
 
 

@@ -16,7 +16,7 @@ from stillshelf.ml.learners import LEARNERS, Settings
 from stillshelf.ml.stack import STACK, StackedModel, Stage1, fit_stage1, fit_stage2
 from stillshelf.ml.store import SavedModel
 from stillshelf.operators.auc import exact_auc
-from stillshelf.operators.registry import register_version
+from stillshelf.operators.registry import AUC_GATE, register_version
 from stillshelf.outcomes import PROBABILITY_COLUMNS
 from stillshelf.plans.cutoffs import calibrate
 from stillshelf.plans.features import ROW_KEY
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 STAGE1_MODELS = "models/stage1"
 STACKED_MODEL = "models/stack"
 LATEST_MODEL = "models/latest"
+REGISTERED_MODELS = "models/registered"
 TEST_COLUMNS = (*ROW_KEY, "event_note", "act_bool", *PROBABILITY_COLUMNS, "rank")
 
 
@@ -61,8 +62,9 @@ class TrainingOptions:
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The stored scores of the test rows, and the stack's AUC on them if they were held out."""
+    """A stack, its stored scores of the test rows, and its AUC on them if they were held out."""
 
+    stack: StackedModel
     scored: DataFrame
     auc: float | None
 
@@ -117,7 +119,8 @@ def _train_for_production(splits: Splits, outputs: Outputs, settings: Settings)
         settings=asdict(settings),
         stage2_rows=stage2.fit_rows + stage2.validation_rows,
     )
-    return TrainingRun(write_test_scores(latest.load(StackedModel), splits.test, outputs), auc=None)
+    reloaded = latest.load(StackedModel)
+    return TrainingRun(reloaded, write_test_scores(reloaded, splits.test, outputs), auc=None)
 
 
 def obtain_stack(splits: Splits, outputs: Outputs, options: TrainingOptions) -> StackedModel:
@@ -150,25 +153,34 @@ def train_and_test(splits: Splits, outputs: Outputs, options: TrainingOptions) -
     log.info("test AUC per model: %s", aucs)
     latest = SavedModel(outputs.spark, outputs.path(LATEST_MODEL))
     latest.replace(stack, stack_auc=aucs.get(STACK), test_aucs=aucs)
-    return TrainingRun(scored, aucs.get(STACK))
+    return TrainingRun(stack, scored, aucs.get(STACK))
+
+
+def register(run: TrainingRun, name: str, run_id: str, data_dir: str, outputs: Outputs) -> None:
+    """If a run passes the gate, keep its stack under its id and add it to the registry.
+
+    An id that is run again keeps its first stack, so a version always means the same model.
+    """
+    if run.auc is None or run.auc < AUC_GATE:
+        log.info("run %s is not registered; its held-out AUC is %s", run_id, run.auc)
+        return
+    kept = SavedModel(outputs.spark, outputs.path(f"{REGISTERED_MODELS}/{run_id}"))
+    if not kept.exists():
+        kept.replace(run.stack, stack_auc=run.auc)
+    registry = current_registry(outputs, data_dir)
+    outputs.registry.replace(register_version(registry, name, run_id, kept.notes()["stack_auc"]))
 
 
 def run_training(
     training_rows: DataFrame, data_dir: str, outputs: Outputs, options: TrainingOptions, run_id: str
 ) -> TrainingRun:
-    """The whole job on the given rows. A ``run_id`` is registered once, however often it runs."""
+    """The whole training job on the given rows."""
     run = train_and_test(prepare_splits(training_rows, outputs, snapshots=True), outputs, options)
-
-    def refresh() -> None:
-        refresh_published(current_cutoffs(outputs, data_dir), run.scored, outputs)
-
-    def register() -> None:
-        if options.mode == "test":
-            registry = current_registry(outputs, data_dir)
-            extended = register_version(registry, options.model_name, run_id, run.auc)
-            outputs.registry.replace(extended)
-
-    run_together(outputs.spark, refresh, register)
+    run_together(
+        outputs.spark,
+        partial(refresh_published, current_cutoffs(outputs, data_dir), run.scored, outputs),
+        partial(register, run, options.model_name, run_id, data_dir, outputs),
+    )
     return run
 
 
@@ -181,7 +193,8 @@ def training_job(
 ) -> DataFrame:
     """Train and test the stack, refresh the cutoffs, and register it if it is good enough.
 
-    Returns the scored test rows.
+    The stack becomes the latest model, and the cutoffs follow it, whatever its AUC; only the
+    registry is gated. Returns the scored test rows.
     """
     rows = read_input(spark, data_dir, "training_rows")
     outputs = Outputs(spark, output_dir)

@@ -22,8 +22,8 @@ from stillshelf.streaming.runtime import merge_batches, replay
 def _scores_by_answer_key(lists: DataFrame, as_of: date) -> DataFrame:
     """The clean list rows' scores, sorted so that a range of scoring runs is cheap to read."""
     key = [F.col(listed).alias(logged) for listed, logged in zip(MATCH_KEY, ANSWER_KEY)]
-    listings = matching.clean_lists(lists, as_of)
-    scores = listings.select(*key, "raw_score", matching.segment().alias("segment"))
+    segment = matching.segment(matching.is_cancelled()).alias("segment")
+    scores = matching.clean_lists(lists, as_of).select(*key, "raw_score", segment)
     return scores.sortWithinPartitions("ds_uuid")
 
 

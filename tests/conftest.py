@@ -16,7 +16,7 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # Neither UTC nor the chain's zone, so that a result which depends on it shows up.
             "spark.sql.session.timeZone": "Australia/Adelaide",
@@ -42,6 +42,12 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["small_data", "awkward_data"])
+def either_data(request: pytest.FixtureRequest) -> str:
+    """Runs a test on typical tables and on awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A new output folder."""

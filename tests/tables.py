@@ -242,3 +242,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "export_lines": _export_lines(),
     }
+
+
+def learnable_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """The awkward tables, with enough training rows in which a large stock makes action likely."""
+    rng = random.Random(seed)
+    rows = [_answered_item(rng, list(range(200))) for _ in range(4000)]
+    for row in rows:
+        if rng.random() < 0.7:
+            large = (row["oh_qty"] or 0) > 600
+            row["event_note"] = rng.choice([PICKLIST, ON_HANDS]) if large else NO_ACTION
+    return awkward_tables(seed) | {"training_rows": _with_copies(rng, rows)}

@@ -12,31 +12,28 @@ from stillshelf.plans.matching_sql import LISTS
 from tests.compare import assert_rows, rows_of, run_sql
 
 
-@pytest.fixture(params=["small_data", "awkward_data"])
-def data(request) -> str:
-    return request.getfixturevalue(request.param)
+def test_auc(spark, either_data):
+    _, exact = run_sql(ROC_AUC, either_data)
+    assert_rows(estimates.approx_roc_auc(spark, either_data), exact, tolerance=0.005)
 
 
-def test_auc(spark, data):
-    assert_rows(estimates.approx_roc_auc(spark, data), run_sql(ROC_AUC, data)[1], tolerance=0.005)
-
-
-def test_store_cutoffs(spark, data):
+def test_store_cutoffs(spark, either_data):
     highest_f1 = f"SELECT segment, club_nbr, max(f1) FROM ({THRESHOLD_SWEEP}) GROUP BY ALL"
-    _, exact = run_sql(highest_f1, data)
-    found = rows_of(estimates.approx_store_cutoffs(spark, data).select("segment", "club_nbr", "f1"))
+    _, exact = run_sql(highest_f1, either_data)
+    cutoffs = estimates.approx_store_cutoffs(spark, either_data)
+    found = rows_of(cutoffs.select("segment", "club_nbr", "f1"))
     for near, best in zip(sorted(found), sorted(exact), strict=True):
         assert near[:2] == best[:2] and near[2] >= best[2] - 0.01
 
 
-def test_score_quantiles(spark, data):
+def test_score_quantiles(spark, either_data):
     _, groups = run_sql(
         f"""SELECT CASE WHEN report_type = 'C' THEN 'cancelled' ELSE 'nosales' END, club_nbr,
                    list(raw_score ORDER BY raw_score)
             FROM ({LISTS}) WHERE raw_score IS NOT NULL GROUP BY ALL""",
-        data,
+        either_data,
     )
-    found = rows_of(estimates.approx_score_quantiles(spark, data))
+    found = rows_of(estimates.approx_score_quantiles(spark, either_data))
     for row, (segment, store, scores) in zip(sorted(found), sorted(groups), strict=True):
         n, values = len(scores), list(row[3:])
         assert row[:3] == (segment, store, n) and values == sorted(values)
@@ -45,12 +42,13 @@ def test_score_quantiles(spark, data):
             assert min(abs(place - share * n) for place in places) <= 0.005 * n + 1
 
 
-def test_level_sizes(spark, data):
-    found = {level: sizes for level, *sizes in rows_of(estimates.approx_level_sizes(spark, data))}
+def test_level_sizes(spark, either_data):
+    estimated = rows_of(estimates.approx_level_sizes(spark, either_data))
+    found = {level: sizes for level, *sizes in estimated}
     assert found.keys() == LEVELS.keys()
     for level, columns in LEVELS.items():
         key = " || '|' || ".join(f"{name}::VARCHAR" for name in columns)
         counts = f"count({key}), count(DISTINCT {key}), count(DISTINCT {key} || run_date)"
-        _, [(rows, *distinct)] = run_sql(f"SELECT {counts} FROM training_rows", data)
+        _, [(rows, *distinct)] = run_sql(f"SELECT {counts} FROM training_rows", either_data)
         assert found[level][0] == rows
         assert found[level][1:] == pytest.approx(distinct, rel=0.05, abs=2)

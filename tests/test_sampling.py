@@ -91,20 +91,20 @@ def test_copies_of_a_row_are_drawn_independently(spark, tmp_path):
     assert kept.total() == 200 and 65 < kept[1] < 135
 
 
-def test_shuffling_gives_every_position_once_and_follows_no_column(spark, small_data):
-    shuffled = splits.shuffle_rows(spark, small_data)
-    assert_matches_sql(shuffled.drop("position"), CLEAN_KEYS, small_data)
+def test_shuffling_gives_every_position_once_and_follows_no_column(spark, either_data):
+    shuffled = splits.shuffle_rows(spark, either_data)
+    assert_matches_sql(shuffled.drop("position"), CLEAN_KEYS, either_data)
     rows = shuffled.toPandas()
     assert sorted(rows.position) == list(range(1, len(rows) + 1))
     for name in ROW_KEY:
         assert abs(rows.position.corr(rows[name].rank())) < 5 / math.sqrt(len(rows))
-    assert_rows(splits.shuffle_rows(spark, small_data), rows_of(shuffled))
-    assert splits.shuffle_rows(spark, small_data, seed=1).intersect(shuffled).count() < 10
+    assert_rows(splits.shuffle_rows(spark, either_data), rows_of(shuffled))
+    assert splits.shuffle_rows(spark, either_data, seed=1).intersect(shuffled).count() < 10
 
 
-def test_folds_are_even_overall_and_within_each_month(spark, small_data):
-    folded = splits.kfold_assign(spark, small_data)
-    assert_matches_sql(folded.drop("fold"), CLEAN_KEYS, small_data)
+def test_folds_are_even_overall_and_within_each_month(spark, either_data):
+    folded = splits.kfold_assign(spark, either_data)
+    assert_matches_sql(folded.drop("fold"), CLEAN_KEYS, either_data)
     rows = folded.select("fold", F.trunc("run_date", "month").alias("month")).toPandas()
     assert set(rows.fold) == set(range(5))
     for part in [rows, *(month for _, month in rows.groupby("month"))]:

@@ -29,7 +29,7 @@ from stillshelf.sources.outputs import Outputs
 from stillshelf.streaming import live_scoring
 from tests.compare import assert_matches_sql, assert_rows, pairwise_auc, rows_of, run_sql
 from tests.faults import Stopped, stop_before_commit
-from tests.tables import ON_HANDS, PICKLIST, write_tables
+from tests.tables import ON_HANDS, PICKLIST, learnable_tables, write_tables
 
 SPLIT_ROWS = f"SELECT *, {SPLIT} AS split FROM ({CLEAN_TRAINING_ROWS})"
 
@@ -109,8 +109,25 @@ def test_the_weekly_job_saves_tests_refreshes_and_registers(spark, small_data, f
     versions = sorted(before.where("name = 'shelf_prod'").collect(), key=lambda row: row.version)
     serving = [row for row in versions if row.stage == "Production"][-1]
     stage = "None" if (serving.stack_auc or 0) > auc else "Production"
-    added = outputs.registry.read().exceptAll(before).drop("run_id")
-    assert_rows(added, [("shelf_prod", versions[-1].version + 1, stage, auc)])
+    added = outputs.registry.read().exceptAll(before)
+    assert_rows(added.drop("run_id"), [("shelf_prod", versions[-1].version + 1, stage, auc)])
+    registered = outputs.path(f"{training.REGISTERED_MODELS}/{added.first().run_id}")
+    assert SavedModel(spark, registered).exists()
+
+
+def test_a_planted_signal_is_learned_from_awkward_rows_and_scores_new_ones(spark, tmp_path, out):
+    data = write_tables(tmp_path, **learnable_tables())
+    held_out_auc(training.training_job(spark, data, out), data)
+    scored = scoring.score_job(spark, data, out, f"{out}/{LATEST_MODEL}", f"{out}/{SNAPSHOTS}")
+    assert_probabilities(scored)
+    rows = scored.join(read_input(spark, data, "candidate_items"), "candidate_id").toPandas()
+    assert pairwise_auc(rows.raw_score, rows.oh_qty > 600) >= 0.7
+
+
+def test_a_run_below_the_gate_leaves_no_trace_in_the_registry(spark, small_data, out):
+    run = training.TrainingRun(stack=None, scored=None, auc=0.699)
+    training.register(run, "shelf_prod", "weak", small_data, Outputs(spark, out))
+    assert not Path(out).exists()
 
 
 @runs(training.training_job_prod)

@@ -62,10 +62,10 @@ def test_the_cluster_can_join_the_design_matrix_as_its_last_category(spark, awkw
     assert_rows(encoded.selectExpr("width - array_max(hot_positions)").distinct(), [(1,), (2,)])
 
 
-def test_rows_lie_nearest_to_their_own_clusters_mean(spark, small_data):
+def test_rows_lie_nearest_to_their_own_clusters_mean(spark, either_data):
     columns = ", ".join([*ROW_KEY, *encoding.NUMERIC_FEATURES])
-    features = sorted(run_sql(f"SELECT {columns} FROM ({FEATURES})", small_data)[1])
-    clustered = sorted(rows_of(encoding.cluster_feature(spark, small_data)))
+    features = sorted(run_sql(f"SELECT {columns} FROM ({FEATURES})", either_data)[1])
+    clustered = sorted(rows_of(encoding.cluster_feature(spark, either_data)))
     assert [row[:3] for row in clustered] == [row[:3] for row in features]
 
     cluster = np.array([row[3] for row in clustered])
