@@ -112,6 +112,7 @@ def _add_saved_model(command: argparse.ArgumentParser, required: bool) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose result is ``job`` and the keyword arguments that were given for it."""
     parser = argparse.ArgumentParser(prog="stillshelf", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 

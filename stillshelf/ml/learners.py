@@ -28,7 +28,7 @@ class Settings:
     """How large the models are and how long they train. It is recorded with every saved model.
 
     Spark's networks have sigmoid units and take one full pass per L-BFGS step. They learn best when
-    shallow, on standardised inputs, and stopping early does the work of dropout.
+    shallow and on centred inputs, and stopping early does the work of dropout.
     """
 
     trees: int = 50

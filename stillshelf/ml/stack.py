@@ -175,6 +175,9 @@ def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings())
         settings.stage2_steps_per_round,
         settings.seed,
     )
+    # Only centre. Stage 1 has seen many of these rows, and stretching its probabilities would teach
+    # the network to trust what it has memorised.
+    scaler.setWithStd(False)
     with cached(earlier.select("label", "stage2_inputs")) as fitted:
         scaling = scaler.fit(fitted)
         networks = []

@@ -13,6 +13,7 @@ class SavedModel(VersionedFolder):
     """The place of one Spark ML model. A job that is scoring with the old one is not disturbed."""
 
     def replace(self, model: MLWritable, **notes: Any) -> None:
+        """Save ``model``, and make it and ``notes`` current in one commit."""
         version = self._new_version()
         model.save(f"{self.path}/{version}")
         self._commit([version], notes)

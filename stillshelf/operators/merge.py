@@ -72,7 +72,7 @@ def within_range_of(rows: DataFrame, name: str) -> Column:
     """A filter that passes null and whatever lies between the extremes of a column of ``rows``.
 
     It never loses a join partner. Where the column rises with time, as ids of scoring runs do, it
-    lets a scan skip nearly all of a table's history by the files' own statistics.
+    keeps nearly all of a table's history out of the join, and the scan skips what statistics allow.
     """
     lowest, highest, nulls = rows.agg(F.min(name), F.max(name), F.count_if(F.isnull(name))).first()
     in_range = F.col(name).between(lowest, highest)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillshelf.functions.notes import is_stock_action
@@ -14,12 +14,14 @@ from stillshelf.plans.cutoffs import STORE_SEGMENT
 from stillshelf.plans.matching import DEFAULT_JOB_DATE, is_cancelled, read_matches, segment
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.scratch import materialize
+from stillshelf.sources.tables import small_table
 
 QUANTILES = {"q10": 0.1, "q50": 0.5, "q90": 0.9, "q99": 0.99}
 # A quantile's rank is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 1000
 # Sketches of 2 ** 14 registers count with a standard error of 0.8%.
 _SKETCH_BITS = 14
+_LEVEL_SKETCH = "level string, rows bigint, sketch binary"
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,30 +51,35 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_level_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many keys and key-days each rate level has, to size the feature job before it runs."""
-    hashes = [
-        F.when(has_key(level), F.xxhash64(*key, *extra)).alias(f"{level}_{counted}")
-        for level, key in LEVELS.items()
-        for counted, extra in (("keys", []), ("key_days", ["run_date"]))
-    ]
-
-    def distinct(level: str, counted: str) -> Column:
-        sketch = F.hll_sketch_agg(f"{level}_{counted}", _SKETCH_BITS)
-        return F.hll_sketch_estimate(sketch).alias(f"n_{counted}")
+    """How many keys and key-days each rate level has, to size the feature job before it runs.
 
-    levels = [
+    Each level's keys are sketched per day. The days' sizes add up to the key-days, and their union
+    gives the keys.
+    """
+    keys = [F.when(has_key(level), F.xxhash64(*key)).alias(level) for level, key in LEVELS.items()]
+    per_day = [
         F.struct(
             F.lit(level).alias("level"),
-            F.count(f"{level}_keys").alias("n_rows"),
-            distinct(level, "keys"),
-            distinct(level, "key_days"),
+            F.count(level).alias("rows"),
+            F.hll_sketch_agg(level, _SKETCH_BITS).alias("sketch"),
         )
         for level in LEVELS
     ]
-    return (
+    sketches = (
         read_input(spark, data_dir, "training_rows")
         # Behind a generator the hashing is compiled; inside the sketches it would be interpreted.
-        .select(F.inline(F.array(F.struct(*hashes))))
-        .agg(F.array(*levels).alias("levels"))
+        .select("run_date", F.inline(F.array(F.struct(*keys))))
+        .groupBy("run_date")
+        .agg(F.array(*per_day).alias("levels"))
         .select(F.inline("levels"))
     )
+    every_level = small_table(spark, [(level, 0, None) for level in LEVELS], _LEVEL_SKETCH)
+    return (
+        sketches.unionByName(every_level)
+        .groupBy("level")
+        .agg(
+            F.sum("rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_keys"),
+            F.coalesce(F.sum(F.hll_sketch_estimate("sketch")), F.lit(0)).alias("n_key_days"),
+        )
+    )

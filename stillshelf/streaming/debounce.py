@@ -1,8 +1,9 @@
 """Flag rapid clicks as events stream in, and correct the flags when late events arrive."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +12,7 @@ from stillshelf.operators.gaps import is_rapid
 from stillshelf.operators.merge import DatedTable
 from stillshelf.plans.matching import ACTOR, is_staff_answer, with_gaps
 from stillshelf.sources.outputs import Outputs
+from stillshelf.sources.scratch import materialize
 from stillshelf.streaming.answers import answer_day, by_answer_week
 from stillshelf.streaming.runtime import merge_batches, replay
 
@@ -20,34 +22,37 @@ def click_gaps(outputs: Outputs) -> DatedTable:
     return by_answer_week(outputs, "click_gaps")
 
 
-def _latest_per_actor(times: DataFrame) -> DataFrame:
-    return times.groupBy(*ACTOR).agg(F.max("event_ts").alias("event_ts"))
+def _update_week_ends(outputs: Outputs, events: DataFrame, weeks: set[date]) -> DataFrame:
+    """Each user's last ``event_ts`` per ``week``, with the ``next_week`` in which they clicked."""
+    week = week_start(answer_day())
+    stored = by_answer_week(outputs, "state/last_clicks")
+    times = stored.together_with(events.select(*ACTOR, "event_ts"), weeks)
+    ends = times.groupBy(*ACTOR, week).agg(F.max("event_ts").alias("event_ts"))
+    stored.rewrite(ends.select(*times.columns), weeks)
+    next_week = F.lead(week).over(Window.partitionBy(*ACTOR).orderBy("event_ts"))
+    return materialize(stored.read().withColumns({"week": week, "next_week": next_week}))
 
 
 def merge_clicks(outputs: Outputs, events: DataFrame) -> None:
-    """Work out ``click_gaps`` again from the week of the batch's earliest event on.
+    """Work out again the weeks of ``click_gaps`` that hold a new event or the one after it.
 
-    Older weeks cannot change and are not read. All that they contribute is each user's last time in
-    them, which is on record as some later event's ``previous_ts`` or as the user's last click.
+    The other weeks are not read. All that they contribute is each user's last time in them, which
+    is kept in a small table of its own and stands in for them as an event without an id.
     """
-    gaps, last_clicks = click_gaps(outputs), outputs.table("state/last_clicks")
-    times = events.select(*ACTOR, "event_ts")
-    if last_clicks.exists():
-        times = times.unionByName(last_clicks.read())
-
+    gaps = click_gaps(outputs)
     weeks = gaps.dates_of(events)
-    first_week = min(weeks, default=None)
-    weeks |= {week for week in gaps.dates() if weeks and week > first_week}
-    known_times = times
-    if gaps.stored.exists():
-        known_times = times.union(gaps.read(weeks).select(*ACTOR, "previous_ts"))
-    lead_ins = _latest_per_actor(known_times.where(week_start(answer_day()) < first_week))
-
-    timeline = gaps.together_with(events, weeks).distinct().unionByName(lead_ins, True)
+    week_ends = _update_week_ends(outputs, events, weeks).where(F.isnotnull("next_week"))
+    new_ends = week_ends.join(events.select(*ACTOR, "event_ts").distinct(), [*ACTOR, "event_ts"])
+    weeks |= {row.next_week for row in new_ends.select("next_week").distinct().collect()}
+
+    lead_ins = week_ends.where(F.col("next_week").isin(weeks) & ~F.col("week").isin(weeks))
+    timeline = (
+        gaps.together_with(events, weeks)
+        .distinct()
+        .unionByName(lead_ins.select(*ACTOR, "event_ts"), allowMissingColumns=True)
+    )
     flagged = with_gaps(timeline).withColumn("spurious", is_rapid(F.col("gap_us")))
     gaps.rewrite(flagged.where(F.isnotnull("log_id")), weeks)
-    # Last, because until the gaps are stored a repeat of this batch needs the old last clicks.
-    last_clicks.replace(_latest_per_actor(times))
 
 
 def start_debounce(log: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:

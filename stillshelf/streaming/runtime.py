@@ -10,15 +10,21 @@ from stillshelf.sources.inputs import CATALOG_PREFIX, input_path, nans_as_nulls,
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import INPUT_TABLES
 from stillshelf.sources.scratch import materialize, scratch_scope
+from stillshelf.sources.tables import Table
 
 REPLAY_BATCHES = 3
 
-# The columns by which the rows of each table that can be replayed roughly arrived.
-_ARRIVAL_ORDER = {
-    "action_log": ("log_id",),
-    "scored_items": ("run_date", "uuid", "club_nbr", "old_nbr"),
-    "candidate_items": ("candidate_id",),
-}
+
+class _Landing(Table):
+    """A table that is cut into about ``files`` files or more as it is written, with no shuffle."""
+
+    def __init__(self, spark: SparkSession, path: str, files: int):
+        super().__init__(spark, path)
+        self._files = files
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows_per_file = math.ceil(rows.count() / self._files)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
 
 def _watch(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
@@ -36,17 +42,17 @@ def watch_input(
 def replay(outputs: Outputs, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored input table as a stream of about ``batches`` batches, to catch up on its history.
 
-    A folder with enough files is read in place. Any other table is first filed, unchanged, in a
-    landing folder, where a restart finds the same files.
+    A folder with enough files is read in place. Any other table is first cut into files in a
+    landing folder, with its rows and their order unchanged; a restart finds the same files there.
     """
-    spark, landing = outputs.spark, outputs.table(f"landing/{name}")
+    spark = outputs.spark
+    landing = _Landing(spark, outputs.path(f"landing/{name}"), batches)
     if not landing.exists():
         rows = read_input(spark, data_dir, name)
         files = len(rows.inputFiles())
         if files >= batches and not data_dir.startswith(CATALOG_PREFIX):
             return watch_input(spark, data_dir, name, math.ceil(files / batches))
-        parts = max(batches, files, spark.sparkContext.defaultParallelism)
-        landing.replace(rows.repartitionByRange(parts, *_ARRIVAL_ORDER[name]))
+        landing.replace(rows)
     files = len(landing.read().inputFiles())
     return _watch(spark, landing.folders()[0], name, math.ceil(files / batches))
 

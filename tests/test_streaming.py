@@ -26,7 +26,7 @@ STREAMS = {
     "ingest": (answers.landed_answers, "answers", answers_sql.LANDED_ANSWERS),
     "latest": (answers.current_answers, "latest_answers", answers_sql.LATEST_ANSWERS),
     "counts": (answers.daily_answer_counts, "answer_counts", answers_sql.DAILY_ANSWER_COUNTS),
-    "debounce": (debounce.click_gaps, "last_clicks", debounce_sql.CLICK_GAPS),
+    "debounce": (debounce.click_gaps, "click_gaps", debounce_sql.CLICK_GAPS),
     "pairs": (pairs.labelled_scores, "labelled_scores", pairs_sql.LABELLED_SCORES),
     "cutoffs": (Outputs.published_cutoffs.fget, "published_cutoffs", cutoffs_sql.PUBLISHED_CUTOFFS),
 }
@@ -93,19 +93,40 @@ def test_a_correction_weeks_later_rewrites_only_the_two_weeks_involved(spark, ou
     assert_rows(latest.read().select("log_id"), [(2,), (3,)])
 
 
-def test_gaps_reach_back_over_weeks_that_are_not_read_again(spark, out, deliver):
+def test_a_late_click_rewrites_only_its_own_week_and_its_successors(spark, out, deliver):
     gaps = debounce.click_gaps(Outputs(spark, out))
-    deliver("debounce", [answer(1, 5, 0)])
-    (first_week,) = gaps.stored.folders()
-    deliver("debounce", [answer(2, 5, 4 * WEEK + 60)])
-    deliver("debounce", [answer(3, 5, 2 * WEEK + 58)])
-    assert first_week in gaps.stored.folders()
+    deliver("debounce", [answer(1, 5, 0), answer(2, 5, 4 * WEEK + 60), answer(3, 5, 6 * WEEK)])
+    first, _, last = gaps.stored.folders()
+    deliver("debounce", [answer(4, 5, 2 * WEEK + 58)])
+    assert {first, last} < set(gaps.stored.folders())
     assert_rows(
         gaps.read().select("log_id", "previous_ts", "spurious"),
-        [(1, None, False), (3, NOON, False), (2, NOON + timedelta(weeks=2, seconds=58), True)],
+        [
+            (1, None, False),
+            (4, NOON, False),
+            (2, NOON + timedelta(weeks=2, seconds=58), True),
+            (3, NOON + timedelta(weeks=4, seconds=60), False),
+        ],
     )
 
 
+def test_gaps_are_right_after_every_batch_of_scattered_clicks(spark, table, out):
+    rng, outputs, seen = random.Random(6), Outputs(spark, out), []
+    for first_id in range(0, 30, 5):
+        batch = [
+            (first_id + i, 1, rng.choice("abc"), NOON + timedelta(days=3 * rng.randrange(40)))
+            for i in range(5)
+        ]
+        schema = "log_id bigint, club_nbr bigint, event_user string, event_ts timestamp"
+        debounce.merge_clicks(outputs, table(schema, batch))
+        seen = sorted(seen + batch, key=lambda event: (event[3], event[0]))
+        expected, last = [], {}
+        for log_id, _, user, at in seen:
+            expected.append((log_id, last.get(user)))
+            last[user] = at
+        assert_rows(debounce.click_gaps(outputs).read().select("log_id", "previous_ts"), expected)
+
+
 def test_late_events_change_and_remove_published_stores(spark, table, out, deliver):
     published = Outputs(spark, out).published_cutoffs
     published.replace(table(PUBLISHED_CUTOFFS, [(9, 0.5, 0.5)]))
