@@ -4,6 +4,7 @@ Each works on named columns of the same row, so branches combine by simply follo
 """
 
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from stillshelf.functions.numeric import clip, log_scaled, nan_to_null
 from stillshelf.functions.text import aisle
 from stillshelf.ml.stage import Stage
+from stillshelf.sources.scratch import materialize
 
 
 class KeepColumns(Stage, Transformer, HasInputCols):
@@ -83,3 +85,10 @@ class RangeScaler(Stage, Estimator, HasInputCols):
         values = [nan_to_null(F.col(name)) for name in self.getInputCols()]
         ranges = dataset.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first()
         return RangeScalerModel(ranges=dict(zip(self.getInputCols(), ranges)))
+
+
+class StoredInputKMeans(KMeans):
+    """Spark's k-means on stored vectors; it would otherwise run the stages before it four times."""
+
+    def _fit(self, dataset: DataFrame) -> KMeansModel:
+        return super()._fit(materialize(dataset.select(self.getFeaturesCol())))

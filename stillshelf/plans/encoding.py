@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, Transformer
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,14 @@ from stillshelf.functions.draws import DEFAULT_SEED
 from stillshelf.ml.inputs import STAGE1_FEATURES
 from stillshelf.ml.one_hot import OneHot
 from stillshelf.ml.store import SavedModel
-from stillshelf.ml.transformers import Aisle, Clip, LogScale, RangeScaler, Weekday
+from stillshelf.ml.transformers import (
+    Aisle,
+    Clip,
+    LogScale,
+    RangeScaler,
+    StoredInputKMeans,
+    Weekday,
+)
 from stillshelf.operators.rates import RATE_FEATURES
 from stillshelf.plans.features import ROW_KEY, clean_training_rows
 from stillshelf.plans.splits import is_train, split_features
@@ -35,8 +41,10 @@ PLAUSIBLE_BOUNDS = {
 
 def clusterer(clusters: int = 2, seed: int = DEFAULT_SEED) -> Pipeline:
     """Scales the 50 numeric features to 0..1 and adds their k-means cluster as ``result``."""
-    means = KMeans(k=clusters, featuresCol="scaled", predictionCol="result", maxIter=300, seed=seed)
     assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="scaled")
+    means = StoredInputKMeans(
+        k=clusters, featuresCol="scaled", predictionCol="result", maxIter=300, seed=seed
+    )
     return Pipeline(stages=[RangeScaler(inputCols=NUMERIC_FEATURES), assembler, means])
 
 

@@ -163,4 +163,5 @@ def cv_grid_search(
     """The cross-validated AUC of the logistic regression on the train rows, for each penalty."""
     train = split_features(spark, data_dir).where(is_train())
     folded = train.withColumn("fold", random_fold(ROW_KEY, folds, settings.seed))
-    return cross_validate(materialize(inputs.examples(folded, "fold")), c_values, settings)
+    with cached(materialize(inputs.examples(folded, "fold"))) as examples:
+        return cross_validate(examples, c_values, settings)
