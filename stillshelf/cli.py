@@ -83,6 +83,8 @@ def run_plan(
             raise SystemExit(f"{name} needs {flag}")
     if "output_dir" in accepted:
         return plan(spark, data_dir, output_dir, **given)
+    if "results_dir" in accepted:
+        given["results_dir"] = output_dir
     report = Outputs(spark, output_dir).table(f"reports/{name}")
     return report.replace(plan(spark, data_dir, **given))
 

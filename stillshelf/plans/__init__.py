@@ -2,5 +2,8 @@
 
 Each takes a session and the place of the input tables, and returns a DataFrame. One that writes
 takes an ``output_dir`` too; without it, it writes to scratch space that ends with the application.
+A report with a ``results_dir`` looks at the cutoffs or the registry that jobs have left in that
+output folder, and otherwise at the input tables of the same names.
+
 A ``*_sql`` module restates its neighbour's results in plain DuckDB SQL, for the tests to compare.
 """

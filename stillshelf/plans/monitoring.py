@@ -13,7 +13,9 @@ from stillshelf.operators.joins import broadcast_if_small
 from stillshelf.operators.thresholds import shrink_to_mean
 from stillshelf.plans.cutoffs import STORE_SEGMENT, publishable, segment_cutoffs
 from stillshelf.plans.matching import DEFAULT_JOB_DATE, SEGMENTS, read_matches
+from stillshelf.plans.publishing import current_cutoffs
 from stillshelf.sources.inputs import read_input
+from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
 
 USUAL_BAND = (0.2, 0.8)
@@ -94,13 +96,14 @@ def threshold_band_audit(
     data_dir: str,
     usual: tuple[float, float] = USUAL_BAND,
     extreme: tuple[float, float] = EXTREME_BAND,
+    results_dir: str | None = None,
 ) -> DataFrame:
     """The stores whose nosales cutoff lies outside the usual band, and how many they are.
 
     To look at one of them more closely, ``publishing.store_cutoffs`` gives a store's two cutoffs.
     """
     cutoff = F.col("nosales_club_thresh")
-    outside = read_input(spark, data_dir, "published_cutoffs").where(~cutoff.between(*usual))
+    outside = current_cutoffs(Outputs(spark, results_dir), data_dir).where(~cutoff.between(*usual))
     return outside.select(
         "club_nbr",
         cutoff,
@@ -114,10 +117,11 @@ def threshold_reconcile(
     data_dir: str,
     day: date = DEFAULT_JOB_DATE - timedelta(weeks=1),
     tolerance: float = 0.3,
+    results_dir: str | None = None,
 ) -> DataFrame:
     """The published nosales cutoffs next to those of one day of the earlier system."""
     history = read_input(spark, data_dir, "threshold_history")
-    published = read_input(spark, data_dir, "published_cutoffs")
+    published = current_cutoffs(Outputs(spark, results_dir), data_dir)
     delta = nan_to_null(F.abs(F.col("nosales_club_thresh") - F.col("nosales")))
     compared = (
         history.where(F.col("update_ts").contains(day.isoformat()))

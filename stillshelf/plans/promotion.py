@@ -49,11 +49,12 @@ def decide(holdout: DataFrame, registry: DataFrame, gate: float = rules.AUC_GATE
 
 
 def champion_challenger(
-    spark: SparkSession, data_dir: str, gate: float = rules.AUC_GATE
+    spark: SparkSession, data_dir: str, gate: float = rules.AUC_GATE, results_dir: str | None = None
 ) -> DataFrame:
     """Whether each model's newest unstaged version is rejected, accepted or promoted."""
     holdout = read_input(spark, data_dir, "holdout_scores")
-    return decide(holdout, read_input(spark, data_dir, "model_versions"), gate).select(
+    registry = current_registry(Outputs(spark, results_dir), data_dir)
+    return decide(holdout, registry, gate).select(
         "name",
         "challenger_version",
         "challenger_auc",
@@ -83,11 +84,10 @@ def promotion_job(
     return rules.with_serving(outputs.registry.replace(merged))
 
 
-def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_comparison(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """What a promotion would change: rows per pair of predicted classes, and how far ranks move."""
-    scores = _contender_scores(
-        read_input(spark, data_dir, "holdout_scores"), read_input(spark, data_dir, "model_versions")
-    )
+    registry = current_registry(Outputs(spark, results_dir), data_dir)
+    scores = _contender_scores(read_input(spark, data_dir, "holdout_scores"), registry)
     sides = [
         F.max(F.when(F.col("role") == role, F.col(value))).alias(f"{role}_{value}")
         for role in _ROLES

@@ -12,6 +12,7 @@ from stillshelf.operators.joins import broadcast_if_small
 from stillshelf.operators.ordering import number_rows
 from stillshelf.operators.thresholds import best_cutoffs
 from stillshelf.plans.matching import first_listings, is_cancelled, is_special
+from stillshelf.plans.promotion import current_registry
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
@@ -92,7 +93,7 @@ def threshold_refresh_job(
     if not outputs.published_cutoffs.exists():
         outputs.published_cutoffs.replace(read_input(spark, data_dir, "published_cutoffs"))
     (run_id,) = (
-        read_input(spark, data_dir, "model_versions")
+        current_registry(outputs, data_dir)
         .join(holdout.select("run_id").distinct(), "run_id", "left_semi")
         .agg(F.min_by("run_id", F.struct(-F.col("version").cast("bigint"), "name", "run_id")))
         .first()

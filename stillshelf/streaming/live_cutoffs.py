@@ -54,7 +54,7 @@ def start_store_cutoffs(
         upsert_latest(latest, materialize(join_null_safe(batch, nearby_scores, ANSWER_KEY, "left")))
         if published.notes().get("stream") == name:
             stores = broadcast_if_small(materialize(batch.select("club_nbr").distinct()))
-            changed = _calibrate(latest.read().join(stores, "club_nbr", "left_semi"))
+            changed = _calibrate(join_null_safe(latest.read(), stores, ["club_nbr"], "left_semi"))
             cutoffs = published.read().join(stores, "club_nbr", "left_anti").unionByName(changed)
         else:
             # Whatever another job has published rests on other events, so none of it can stay.

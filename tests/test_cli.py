@@ -11,7 +11,7 @@ from stillshelf.plans import training
 from stillshelf.plans.cutoffs_sql import PUBLISHED_CUTOFFS
 from stillshelf.plans.matching_sql import JOB_DATE
 from stillshelf.sources.outputs import Outputs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def test_the_cutoff_job_runs_for_the_given_date(spark, tiny_data, out):
@@ -25,6 +25,14 @@ def test_a_report_is_run_by_name_and_kept(spark, tiny_data, out):
     assert Outputs(spark, out).table("reports/top_scored_items").read().count() == 7
 
 
+def test_an_audit_looks_at_what_was_last_published(spark, table, tiny_data, out):
+    outputs = Outputs(spark, out)
+    published = outputs.published_cutoffs
+    published.replace(table(published.schema, [(1, 0.5, None), (2, 0.9, None)]))
+    cli.main(["run", "threshold_band_audit", "--data", tiny_data, "--output", out])
+    assert_rows(outputs.table("reports/threshold_band_audit").read(), [(2, 0.9, True, 1)])
+
+
 @pytest.mark.parametrize(
     "command, complaint",
     [("store_auc", "needs --date"), ("roc_auc --text x", "does not take text")],
