@@ -1,14 +1,16 @@
 """The ways in which the jobs read a staff note."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stillshelf import outcomes
 
 
-def fold_legacy(note: Column) -> Column:
-    """Replace the two legacy notes by the current no-action text."""
-    return F.when(note.isin(*outcomes.LEGACY_NOTES), outcomes.NO_ACTION).otherwise(note)
+def fold_legacy(note: Column, legacy_notes: Sequence[str] = outcomes.LEGACY_NOTES) -> Column:
+    """Replace the legacy notes by the current no-action text."""
+    return F.when(note.isin(*legacy_notes), outcomes.NO_ACTION).otherwise(note)
 
 
 def class_index(note: Column) -> Column:
@@ -21,9 +23,9 @@ def class_slug(note: Column) -> Column:
     return F.coalesce(*(F.when(note == text, slug) for slug, text in outcomes.NOTES.items()))
 
 
-def is_action(note: Column) -> Column:
+def is_action(note: Column, idle_notes: Sequence[str] = outcomes.IDLE_NOTES) -> Column:
     """The label that cutoffs are tuned on: true unless the note says that nothing was done."""
-    return note.isNull() | ~note.isin(outcomes.NO_ACTION, outcomes.NO_ACTION_ABBREVIATED)
+    return note.isNull() | ~note.isin(*idle_notes)
 
 
 def is_stock_action(note: Column) -> Column:

@@ -1,5 +1,9 @@
 """Arithmetic with explicit rules for missing values, zero divisors and halves."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +15,11 @@ def nan_to_null(value: Column) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return reduce(operator.and_, map(F.isnotnull, names))
+
+
 def round_half_even(value: Column, decimals: int) -> Column:
     """Scale the double, round half to even and scale back, as NumPy does.
 

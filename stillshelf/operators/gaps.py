@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillshelf.functions.dates import SECONDS_PER_DAY
+from stillshelf.functions.numeric import all_present
 
 RAPID_SECONDS = 5
+_LOTS_PER_INSTANT = 256
 
 
 def with_previous_time(
@@ -19,21 +21,25 @@ def with_previous_time(
 
     One account can make much of a log, so events are ordered within slices of time. Only the first
     event of each slice goes on to the actor's own window, to learn when the slice before it ended.
+    Times that were cut to the hour or to midnight pile up on the first instant of a slice, so the
+    events of that instant are dealt out to slices of their own.
     """
-    in_slice = Window.partitionBy(*actor, "_slice").orderBy(time, tiebreak)
+    micros, slice_micros = F.unix_micros(time), slice_seconds * 1_000_000
+    into_slice = F.pmod(micros, F.lit(slice_micros))
+    lot = F.when(into_slice == 0, F.pmod(F.xxhash64(tiebreak), F.lit(_LOTS_PER_INSTANT)))
+    in_slice = Window.partitionBy(*actor, "_slice", "_lot").orderBy(time, tiebreak)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sliced = events.withColumn("_slice", F.floor(F.unix_seconds(time) / slice_seconds)).withColumns(
+    sliced = events.withColumns({"_slice": micros - into_slice, "_lot": lot}).withColumns(
         {"previous_ts": F.lag(time).over(in_slice), "_slice_end": F.max(time).over(whole_slice)}
     )
     followers = sliced.where(F.isnotnull("previous_ts"))
     openers = sliced.where(F.isnull("previous_ts")).withColumn(
-        "previous_ts", F.lag("_slice_end").over(Window.partitionBy(*actor).orderBy("_slice"))
+        "previous_ts", F.lag("_slice_end").over(Window.partitionBy(*actor).orderBy(time, tiebreak))
     )
-    known = F.least(F.lit(True), *(F.isnotnull(name) for name in actor))
     return (
         followers.unionByName(openers)
-        .withColumn("previous_ts", F.when(known, F.col("previous_ts")))
-        .drop("_slice", "_slice_end")
+        .withColumn("previous_ts", F.when(all_present(actor), F.col("previous_ts")))
+        .drop("_slice", "_lot", "_slice_end")
     )
 
 

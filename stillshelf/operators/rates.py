@@ -4,16 +4,18 @@ All nine levels come from one scan. Rows are counted per key and day before any
 running totals see one row per day for even the largest key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillshelf.functions.notes import class_counts
-from stillshelf.functions.numeric import round_half_even
+from stillshelf.functions.numeric import all_present, round_half_even
 from stillshelf.operators.joins import broadcast_if_small, row_bytes
 from stillshelf.outcomes import RATE_CLASSES
 
+Levels = Mapping[str, Sequence[str]]
+
 # The grouping levels by name, with the columns of each.
 LEVELS = {
     "mkt": ("mkt",),
@@ -26,61 +28,59 @@ LEVELS = {
     "mkt_cat": ("mkt", "cat"),
     "reg_cat": ("reg", "cat"),
 }
-LEVEL_COLUMNS = tuple(dict.fromkeys(name for key in LEVELS.values() for name in key))
 RATES = tuple(f"{slug}_tpr" for slug in RATE_CLASSES)
 RATE_FEATURES = tuple(f"{level}_{rate}" for level in LEVELS for rate in RATES)
 RATE_DECIMALS = 3
 
 
-def has_key(level: str) -> Column:
-    """Whether a row takes part in a level: none of the level's columns is null."""
-    return F.least(F.lit(True), *(F.isnotnull(name) for name in LEVELS[level]))
+def key_columns(levels: Levels = LEVELS) -> list[str]:
+    """Every column that some level groups by."""
+    return list(dict.fromkeys(name for key in levels.values() for name in key))
 
 
-def level_key() -> Column:
+def level_key(levels: Levels = LEVELS) -> Column:
     """The key of a row of counts or rates as text, its values joined by ``|``."""
     return F.coalesce(
-        *(F.when(F.col("level") == level, F.concat_ws("|", *key)) for level, key in LEVELS.items())
+        *(F.when(F.col("level") == level, F.concat_ws("|", *key)) for level, key in levels.items())
     )
 
 
-def _grouping_id(key: Sequence[str]) -> int:
-    """Spark's number for the grouping set of a key and the date: a bit per column left out."""
-    return sum(1 << bit for bit, name in enumerate(reversed(LEVEL_COLUMNS)) if name not in key)
-
-
-def daily_counts(rows: DataFrame) -> DataFrame:
+def daily_counts(rows: DataFrame, levels: Levels = LEVELS) -> DataFrame:
     """Per ``level``, key and ``run_date``: ``n_logged`` answers with an id, and ``n_<slug>``.
 
     The key keeps its own typed columns; those of the other levels are null.
     """
-    sets = [["run_date", *key] for key in LEVELS.values()]
-    counts = rows.groupingSets(sets, "run_date", *LEVEL_COLUMNS).agg(
+    columns = key_columns(levels)
+
+    def is_level(key: Sequence[str]) -> Column:
+        # Spark numbers a grouping set with one bit per column that it leaves out.
+        number = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in key)
+        return (F.col("level") == number) & all_present(key)
+
+    sets = [["run_date", *key] for key in levels.values()]
+    counts = rows.groupingSets(sets, "run_date", *columns).agg(
         F.grouping_id().alias("level"),
         F.count("log_id").alias("n_logged"),
         *class_counts(F.col("event_note")),
     )
-    named = [
-        F.when((F.col("level") == _grouping_id(key)) & has_key(level), level)
-        for level, key in LEVELS.items()
-    ]
-    return counts.withColumn("level", F.coalesce(*named)).where(F.isnotnull("level"))
+    name = F.coalesce(*(F.when(is_level(key), level) for level, key in levels.items()))
+    return counts.withColumn("level", name).where(F.isnotnull("level"))
 
 
-def prior_rates(rows: DataFrame) -> DataFrame:
+def prior_rates(rows: DataFrame, levels: Levels = LEVELS) -> DataFrame:
     """Per ``level``, key and ``run_date``: each class's share of the key's earlier answers.
 
     The shares are of ``prior_count``, the earlier answers with an id, and null if there are none. A
     key's first date has no row.
     """
     earlier = (
-        Window.partitionBy("level", *LEVEL_COLUMNS)
+        Window.partitionBy("level", *key_columns(levels))
         .orderBy("run_date")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    totals = daily_counts(rows).select(
+    totals = daily_counts(rows, levels).select(
         "level",
-        *LEVEL_COLUMNS,
+        *key_columns(levels),
         "run_date",
         F.sum("n_logged").over(earlier).alias("prior_count"),
         *(F.sum(f"n_{slug}").over(earlier).alias(f"{slug}_tpr") for slug in RATE_CLASSES),
@@ -92,21 +92,28 @@ def prior_rates(rows: DataFrame) -> DataFrame:
 
 def latest_rates(rates: DataFrame) -> DataFrame:
     """The rates of each level's latest rated date."""
-    nine_dates = rates.groupBy("level").agg(F.max("run_date").alias("run_date"))
-    return rates.join(F.broadcast(nine_dates), ["level", "run_date"], "left_semi")
+    one_date_per_level = rates.groupBy("level").agg(F.max("run_date").alias("run_date"))
+    return rates.join(F.broadcast(one_date_per_level), ["level", "run_date"], "left_semi")
 
 
-def _level_sizes(rates: DataFrame) -> dict[str, int]:
-    """The bytes of each level's rates at most, measured in one pass."""
-    widest_row = row_bytes(rates.select(*LEVELS["state_cat"], "run_date", *RATES))
-    measured = rates.groupBy("level").agg(F.sum(widest_row)).collect()
-    return dict.fromkeys(LEVELS, 0) | dict(measured)
+def _level_sizes(rates: DataFrame, levels: Levels) -> dict[str, int]:
+    """The bytes of each level's rates, measured in one pass."""
+    own_bytes = [
+        F.when(F.col("level") == level, row_bytes(rates.select(*key, "run_date", *RATES)))
+        for level, key in levels.items()
+    ]
+    measured = rates.groupBy("level").agg(F.sum(F.coalesce(*own_bytes))).collect()
+    return dict.fromkeys(levels, 0) | dict(measured)
 
 
 def attach_rates(
-    rows: DataFrame, rates: DataFrame, same_day: bool, missing: float | None = None
+    rows: DataFrame,
+    rates: DataFrame,
+    same_day: bool,
+    missing: float | None = None,
+    levels: Levels = LEVELS,
 ) -> DataFrame:
-    """Add the 45 ``<level>_<slug>_tpr`` columns from stored rates, or ``missing`` in their place.
+    """Add the ``<level>_<slug>_tpr`` columns from stored rates, or ``missing`` in their place.
 
     With ``same_day`` a row takes the rates of its own date; without, ``rates`` has one row per key.
     Levels that measure small enough are broadcast. The others are joined first, so that the rows
@@ -117,13 +124,13 @@ def attach_rates(
     found = F.struct(*(F.coalesce(rate, default).alias(rate) for rate in RATES))
     not_found = F.struct(*(default.alias(rate) for rate in RATES))
 
-    sizes = _level_sizes(rates)
+    sizes = _level_sizes(rates, levels)
     enriched = rows
-    for level in sorted(LEVELS, key=sizes.get, reverse=True):
-        key = [*LEVELS[level], "run_date"] if same_day else list(LEVELS[level])
+    for level in sorted(levels, key=sizes.get, reverse=True):
+        key = [*levels[level], "run_date"] if same_day else list(levels[level])
         table = rates.where(F.col("level") == level).select(*key, found.alias(f"_{level}"))
         enriched = enriched.join(broadcast_if_small(table, sizes[level]), key, "left")
 
-    filled = {f"_{level}": F.coalesce(f"_{level}", not_found) for level in LEVELS}
-    spread = [F.col(f"_{level}.{r}").alias(f"{level}_{r}") for level in LEVELS for r in RATES]
+    filled = {f"_{level}": F.coalesce(f"_{level}", not_found) for level in levels}
+    spread = [F.col(f"_{level}.{r}").alias(f"{level}_{r}") for level in levels for r in RATES]
     return enriched.withColumns(filled).select(*rows.columns, *spread)

@@ -15,6 +15,7 @@ NO_ACTION = NOTES["no_action_taken"]
 NO_ACTION_ABBREVIATED = "No Action Taken, already OFS"
 SCRUBBER = "Updated the NOSALES type with scrubber event"
 LEGACY_NOTES = (NO_ACTION_ABBREVIATED, SCRUBBER)
+IDLE_NOTES = (NO_ACTION, NO_ACTION_ABBREVIATED)
 
 # The order of the count and rate columns.
 RATE_CLASSES = ("no_action_taken", "add_to_picklist", "update_ohq", "update_loc", "new_price_sign")

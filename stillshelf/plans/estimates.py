@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillshelf.functions.notes import is_stock_action
+from stillshelf.functions.numeric import all_present
 from stillshelf.functions.scores import rank_score
 from stillshelf.operators.auc import estimated_auc
-from stillshelf.operators.rates import LEVELS, has_key
+from stillshelf.operators.rates import LEVELS
 from stillshelf.operators.thresholds import near_best_cutoffs
 from stillshelf.plans.cutoffs import STORE_SEGMENT
 from stillshelf.plans.matching import DEFAULT_JOB_DATE, is_cancelled, read_matches, segment
@@ -56,7 +57,7 @@ def approx_level_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     Each level's keys are sketched per day. The days' sizes add up to the key-days, and their union
     gives the keys.
     """
-    keys = [F.when(has_key(level), F.xxhash64(*key)).alias(level) for level, key in LEVELS.items()]
+    keys = [F.when(all_present(key), F.xxhash64(*key)).alias(name) for name, key in LEVELS.items()]
     per_day = [
         F.struct(
             F.lit(level).alias("level"),

@@ -8,7 +8,7 @@ from stillshelf.functions.notes import fold_legacy
 from stillshelf.functions.text import clean_description
 from stillshelf.operators import rates as rate_ops
 from stillshelf.operators.dedup import ascending, first_per_key
-from stillshelf.operators.rates import LEVEL_COLUMNS, RATE_FEATURES, RATES
+from stillshelf.operators.rates import RATE_FEATURES, RATES, key_columns
 from stillshelf.outcomes import RATE_CLASSES
 from stillshelf.plans.matching import is_cancelled, is_displayed
 from stillshelf.sources.inputs import read_input
@@ -62,7 +62,7 @@ def write_snapshots(rates: DataFrame, snapshot_path: str) -> DataFrame:
     """
     spark = rates.sparkSession
     latest = rate_ops.latest_rates(rates).select(
-        "level", rate_ops.level_key().alias("level_key"), *LEVEL_COLUMNS, "run_date", *RATES
+        "level", rate_ops.level_key().alias("level_key"), *key_columns(), "run_date", *RATES
     )
     stored = Table(spark, snapshot_path, per="level").replace(latest.hint("rebalance", "level"))
     CsvTable(spark, f"{snapshot_path}/csv", stored.schema, per="level").replace(stored)
@@ -101,7 +101,7 @@ def prior_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each level's latest rates for scoring new lists; return all nine as read back."""
     rates = materialize(rate_ops.prior_rates(clean_training_rows(spark, data_dir)))
-    return write_snapshots(rates, Outputs(spark, output_dir).path(SNAPSHOTS)).drop(*LEVEL_COLUMNS)
+    return write_snapshots(rates, Outputs(spark, output_dir).path(SNAPSHOTS)).drop(*key_columns())
 
 
 def snapshot_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

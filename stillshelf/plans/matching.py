@@ -82,15 +82,19 @@ def with_gaps(answers: DataFrame) -> DataFrame:
     return ordered.withColumn("gap_us", gap_micros("event_ts"))
 
 
-def drop_rapid_clicks(answers: DataFrame, rapid_seconds: int = RAPID_SECONDS) -> DataFrame:
+def drop_rapid_clicks(
+    answers: DataFrame, rapid_seconds: int = RAPID_SECONDS, ignore_days: bool = True
+) -> DataFrame:
     """Drop answers given too soon after the one before for anyone to have looked at the shelf."""
-    return with_gaps(answers).where(~is_rapid(F.col("gap_us"), rapid_seconds))
+    return with_gaps(answers).where(~is_rapid(F.col("gap_us"), rapid_seconds, ignore_days))
 
 
-def clean_log(log: DataFrame, as_of: date, rapid_seconds: int = RAPID_SECONDS) -> DataFrame:
-    """The window's staff answers, one per listed item, without rapid clicks."""
+def clean_log(
+    log: DataFrame, as_of: date, rapid_seconds: int = RAPID_SECONDS, ignore_days: bool = True
+) -> DataFrame:
+    """The window's staff answers, one per listed item, without clicks that ``is_rapid`` flags."""
     answers = latest_answers(log.where(in_log_window(as_of) & is_staff_answer()))
-    return drop_rapid_clicks(answers, rapid_seconds).select(
+    return drop_rapid_clicks(answers, rapid_seconds, ignore_days).select(
         "log_id",
         "event_ts",
         local_time(F.col("event_ts")).alias("central_ts"),

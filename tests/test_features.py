@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stillshelf.operators.joins import BROADCAST_LIMIT_SETTING
-from stillshelf.operators.rates import RATES, prior_rates
+from stillshelf.operators.rates import RATES, attach_rates, prior_rates
 from stillshelf.outcomes import NO_ACTION
 from stillshelf.plans import deliveries, deliveries_sql, features, features_sql
 from stillshelf.sources.csv_files import read_csv
@@ -40,6 +40,14 @@ def test_a_rate_is_the_share_of_strictly_earlier_answers(spark, two_stores):
     )
 
 
+def test_rates_can_be_taken_over_a_level_of_ones_own(spark, two_stores):
+    levels = {"stock": ("oh_qty", "display_ind")}
+    rows = read_input(spark, two_stores, "training_rows")
+    rated = attach_rates(rows, prior_rates(rows, levels), same_day=True, levels=levels)
+    shares = rated.select(F.day("run_date"), "stock_add_to_picklist_tpr").distinct()
+    assert_rows(shares, [(1, None), (2, 0.5), (4, 0.5)])
+
+
 def test_notes_from_a_date_on_do_not_change_that_dates_rates(spark, awkward_data):
     day, run_date = date(2024, 3, 12), F.col("run_date")
     rows = read_input(spark, awkward_data, "training_rows")

@@ -4,7 +4,6 @@ import random
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from stillshelf.operators.gaps import gap_micros, is_rapid, with_previous_time
 from tests.compare import assert_rows
@@ -34,4 +33,12 @@ def test_the_slice_width_does_not_change_the_predecessors(table, slice_seconds):
         expected.append((event_id, None if user is None else last_seen.get(user)))
         last_seen[user] = at
     found = with_previous_time(table(SCHEMA, events), ["user"], "at", "id", slice_seconds)
-    assert_rows(found.select("id", F.col("previous_ts")), expected)
+    assert_rows(found.select("id", "previous_ts"), expected)
+
+
+def test_of_many_events_on_the_hour_only_the_first_follows_an_earlier_one(table):
+    before, after = NOON - timedelta(seconds=1), NOON + timedelta(seconds=1)
+    events = [(900, 1, before), *((i, 1, NOON) for i in range(1, 600)), (0, 1, after)]
+    found = with_previous_time(table(SCHEMA, events), ["user"], "at", "id")
+    expected = [(900, None), (1, before), *((i, NOON) for i in range(2, 600)), (0, NOON)]
+    assert_rows(found.select("id", "previous_ts"), expected)
