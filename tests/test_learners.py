@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stillshelf.ml import inputs
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, fit_logistic
 from stillshelf.ml.naive_bayes import GaussianNaiveBayes
-from stillshelf.ml.stack import hold_out_latest
+from stillshelf.ml.stack import StackedModel, fit_stage1, fit_stage2, hold_out_latest
 from stillshelf.ml.tuning import cross_validate
 from stillshelf.outcomes import NO_ACTION, PROBABILITY_COLUMNS
 from tests.compare import assert_rows, pairwise_auc, rows_of
@@ -99,6 +99,27 @@ def test_stage_two_validates_on_exactly_the_latest_fifth(table):
     assert_rows(validation, in_order[80:])
 
 
+def test_stage_two_keeps_an_early_network_if_more_training_does_harm(table):
+    # On the last day, which is the validation fifth, the notes follow the opposite rule.
+    rows = []
+    for i, values in enumerate(np.random.default_rng(8).uniform(size=(200, 40)).tolist()):
+        day, large = 1 + i // 40, i % 2
+        note = PICKLIST if large != (day == 5) else NO_ACTION
+        rows.append((date(2024, 1, day), 1, i, None, note, 20.0 * large, *values[1:]))
+    keys = "run_date date, club_nbr int, item_nbr int, event_ts timestamp, event_note string"
+    schema = ", ".join([keys, *(f"{name} double" for name in inputs.STAGE1_FEATURES)])
+    given = table(schema, rows).coalesce(1)
+
+    stage1 = fit_stage1(given)
+    fit = fit_stage2(given, stage1)
+    assert fit.validation_losses[fit.chosen_round - 1] < fit.validation_losses[-1]
+    scored = StackedModel(stage1, fit.model).transform(given.where("day(run_date) = 5")).toPandas()
+    true_class = scored.p_add_to_picklist.where(
+        scored.event_note == PICKLIST, scored.p_no_action_taken
+    )
+    assert -np.log(true_class).mean() == pytest.approx(min(fit.validation_losses))
+
+
 def test_cross_validation_scores_each_fold_with_a_model_of_the_others(table, clouds):
     values, labels = clouds
     examples = as_examples(table, values, labels).withColumn("fold", F.col("id") % 2)

@@ -130,7 +130,7 @@ def test_a_run_below_the_gate_leaves_no_trace_in_the_registry(spark, small_data,
     assert not Path(out).exists()
 
 
-@runs(training.training_job_prod)
+@runs(partial(training.training_job_prod, options=TrainingOptions(stage1="load", stage2="load")))
 def test_production_mode_fits_all_rows_and_registers_nothing(spark, small_data, finished, tmp_path):
     scored, outputs = finished
     held_out_auc(scored, small_data)
