@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from stillshelf.llm.batches import in_small_batches
 from stillshelf.llm.columns import document_key, text_of, with_fields
 from stillshelf.llm.perfect_hash import PerfectHash
 from stillshelf.llm.ragged import Ragged
@@ -136,7 +137,8 @@ def build_line_index(
     lower case. Each task counts its lines before the shuffle, so a common one crowds no task.
     """
     distinct = materialize(
-        docs.select(_holder(), _distinct_lines(min_chars))
+        in_small_batches(docs)
+        .select(_holder(), _distinct_lines(min_chars))
         .groupBy("high", "low")
         .agg(F.count("*").alias("count"), F.min("holder").alias("owner"))
     )
@@ -222,7 +224,7 @@ def drop_repeated_lines(
     """
     if not 2 <= min_documents <= _MAX_COUNT:
         raise ValueError(f"min_documents lies between 2 and {_MAX_COUNT}")
-    index = index or build_line_index(docs)
+    docs, index = in_small_batches(docs), index or build_line_index(docs)
     if index.n_bytes <= max_loaded_bytes and _opens_in_python(index.shards.inputFiles()):
         return _probe_in_place(docs, index, min_documents)
     return _probe_at_shards(docs, index, min_documents, probes_per_task)

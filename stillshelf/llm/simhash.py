@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from stillshelf.llm.batches import in_small_batches
 from stillshelf.llm.columns import document_key, text_of
 from stillshelf.llm.components import LINKS, as_stars, component_roots
 from stillshelf.llm.ragged import Ragged
@@ -179,7 +180,7 @@ def _grouped(
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's ``key`` and ``fingerprint``; each fingerprint's first ``key`` and its ``root``."""
     fingerprint = simhash(text_of(), shingle_words).alias("fingerprint")
-    rows = materialize(docs.select(document_key().alias("key"), fingerprint))
+    rows = materialize(in_small_batches(docs).select(document_key().alias("key"), fingerprint))
     distinct = materialize(_first_of(rows, "fingerprint"))
     roots = component_roots(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left")

@@ -4,8 +4,6 @@ A batch of texts is cut into pre-tokens that no piece can span. The distinct one
 once, as ragged arrays, and the symbols that survive are added up per text.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from stillshelf.llm.batches import in_small_batches
 from stillshelf.llm.columns import text_of, with_fields
 from stillshelf.llm.merging import MergeTable
 from stillshelf.llm.ragged import Ragged
@@ -22,7 +21,6 @@ _SPACE = "▁"
 # The first code points that take two, three and four bytes in UTF-8, and the number of them all.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 _CODE_POINTS = 0x110000
-_BATCH_BYTES = 8 * 1024 * 1024
 _PROBES = ["  Unbelievably  quixotic\tzyzzyvas, 1234 times!\n", "größer <s> \U0001fae0\U0001fae0"]
 
 
@@ -79,13 +77,6 @@ class PieceCounter:
         return raw.split(opens)
 
 
-def _in_batches(texts: pa.Array) -> Iterator[list[str]]:
-    batch = np.cumsum(pc.binary_length(texts).to_numpy()) // _BATCH_BYTES
-    starts = np.flatnonzero(np.diff(batch, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield texts[start:end].to_pylist()
-
-
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``n_tokens``, as SentencePiece would count them without begin and end tokens.
 
@@ -96,8 +87,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     counter = PieceCounter(model_path)
 
     @F.arrow_udf("bigint")
-    def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array(np.concatenate([counter.count(part) for part in _in_batches(texts)]))
+    def token_count(texts: pa.Array) -> pa.Array:
+        return pa.array(counter.count(texts.to_pylist()))
 
-    return with_fields(docs, F.struct(token_count(text_of()).alias("n_tokens")))
+    return with_fields(in_small_batches(docs), F.struct(token_count(text_of()).alias("n_tokens")))

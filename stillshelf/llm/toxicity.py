@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillshelf.llm.batches import in_small_batches
 from stillshelf.llm.columns import once, text_of, with_fields, words_of
 from stillshelf.llm.lexicon import (
     STARTER_LEXICON,
@@ -55,7 +56,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataF
             fields = [scores, pa.array(named, pa.list_(pa.string()))]
             yield pa.StructArray.from_arrays(fields, ["score", "terms"])
 
-    return with_fields(docs, toxicity(text_of()))
+    return with_fields(in_small_batches(docs), toxicity(text_of()))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +171,8 @@ def learn_lexicon(
         marks = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
         marks = materialize(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         examples = (
-            docs.select("doc_id", text_of().alias("text"))
+            in_small_batches(docs)
+            .select("doc_id", text_of().alias("text"))
             .join(broadcast_if_small(marks), "doc_id")
             .select("text", "toxic", F.xxhash64("doc_id", "text").alias("draw"))
         )
