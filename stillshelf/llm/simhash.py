@@ -217,7 +217,9 @@ def drop_near_duplicates(
     repeated rows one stays.
     """
     _, fingerprints = _grouped(docs, shingle_words, max_distance)
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    # With keys of the very same type, dropping repeats and the join share one shuffle of the texts.
+    key = document_key().cast(fingerprints.schema["key"].dataType)
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
     content = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     distinct = first_per_key(rows, ["key"], [content])
     return distinct.join(_first_of(fingerprints, "root"), "key", "left_semi").select("row.*")
