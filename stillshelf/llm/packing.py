@@ -24,6 +24,7 @@ _PIECES = (
 )
 # Counting every document as at least this large also bounds the number of rows in a shard.
 _LEAST_DOCUMENT_BYTES = 512
+_MAX_TASKS = 100_000
 
 
 def _fill_windows(
@@ -105,7 +106,9 @@ def pack_documents(
 
     return (
         texts.withColumn("digest", F.xxhash64("doc_id", "text"))
-        .withColumn("shard", F.pmod("digest", F.lit(shards)))
+        .withColumn("shard", F.pmod("digest", F.lit(shards)).cast("int"))
+        # Hashing the shards to tasks would give some tasks several times their share.
+        .repartitionById(min(shards, _MAX_TASKS), "shard")
         .groupBy("shard")
         .applyInArrow(pack_shard, _PIECES)
     )
