@@ -80,27 +80,34 @@ def _smallest_shingle(words: Column) -> Column:
 def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The words and stems that stand mostly in toxic documents, the best attested first.
 
-    Toxic near copies count once, or every word of a much-copied document would look toxic.
+    Toxic near copies count once, or every word of a much-copied document would look toxic. A stem
+    needs toxic words that part right after it, so that one word does not taint its own beginning.
     """
     is_toxic, word, documents = F.col("toxic"), F.col("word"), F.col("documents")
     family = once(words_of(F.col("text")), _smallest_shingle)
     toxic = examples.where(is_toxic).withColumn("family", family)
     toxic = first_per_key(toxic, ["family"], [F.col("draw")]).drop("family")
-    stems = [
-        F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS
-    ]
+
+    def stem(length: int) -> Column:
+        term = F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
+        return F.struct(term.alias("term"), F.ascii(word.substr(length + 1, 1)).alias("next"))
+
+    whole = F.struct(word.alias("term"), F.lit(0).alias("next"))
+    toxic_next = F.when(is_toxic, F.col("next"))
     support, precision = F.col("support"), F.col("support") / documents
     best = (
         examples.where(~is_toxic)
         .unionByName(toxic)
         .mapInArrow(_count_words, "word string, toxic boolean, documents bigint")
-        .withColumn("term", F.explode(F.array(word, *stems)))
+        .select(is_toxic, documents, F.inline(F.array(whole, *map(stem, _STEM_LENGTHS))))
         .where(F.isnotnull("term"))
         .groupBy("term")
         .agg(
             F.sum(documents * is_toxic.cast("int")).alias("support"),
             F.sum(documents).alias("documents"),
+            (F.min(toxic_next) < F.max(toxic_next)).alias("branches"),
         )
+        .where(F.col("branches") | ~F.col("term").endswith("*"))
         .where((support >= _LEAST_SUPPORT) & (precision >= _LEAST_PRECISION))
         .orderBy(F.desc(support * precision), "term")
         .limit(max_terms)
