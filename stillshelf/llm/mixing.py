@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ Weights = Mapping[Source, float]
 
 # Bounds the flow network, and with it every table that is collected or broadcast here.
 MAX_ARCS = 200_000
-# A draw has 62 bits, of which the first 16 name its bucket.
-_BUCKET_SHIFT = 46
+_DRAW_BITS = 56
+_BITS_PER_PASS = 8
 _SOURCES = "source string, source_size bigint, target double, routed bigint"
-_CUTS = "sources array<string>, cut int, source string, epoch int, offset bigint"
+_SEARCHES = "cut int, sources array<string>, prefix bigint, offset bigint"
 _POINT = "struct<epoch: int, draw: bigint>"
 _STRETCHES = (
     "sources array<string>, "
@@ -64,51 +64,52 @@ def _pattern_sizes(measured: DataFrame) -> dict[Pattern, int]:
     return dict(sorted(sizes.items(), key=lambda item: [_in_order(source) for source in item[0]]))
 
 
-def _cuts(sizes: Mapping[Pattern, int], flow: Mapping[Source, Counter]) -> list[tuple]:
-    """Where each source's stretch of a pattern's stream ends: in which epoch, and at which word."""
-    cuts = []
-    for pattern, size in sizes.items():
-        takers = [source for source in pattern if flow[source][pattern]]
-        for source, end in zip(takers, accumulate(flow[source][pattern] for source in takers)):
-            cuts.append((list(pattern), len(cuts), source, *divmod(end, size)))
-    return cuts
-
-
-def _draws_at(cuts: DataFrame, measured: DataFrame) -> DataFrame:
-    """Turn each cut's word into the first draw beyond it; a document goes by its middle word."""
-    drawn = measured.where(F.col("size") > 0).select(
-        "sources", F.shiftright("draw", _BUCKET_SHIFT).alias("bucket"), "draw", "size"
-    )
+def _narrowed(searches: DataFrame, measured: DataFrame, open_bits: int) -> DataFrame:
+    """For each search, the one of the 256 parts of its range of draws that holds its word."""
     words, offset = F.col("words"), F.col("offset")
-    so_far = F.sum(words).over(Window.partitionBy("sources").orderBy("bucket"))
-    cut_buckets = (
-        drawn.groupBy("sources", "bucket")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("before", so_far - words)
-        .join(F.broadcast(cuts), "sources")
-        .withColumn("offset", offset - F.col("before"))
-        .where(offset.between(0, words - 1))
-        .select("bucket", *cuts.columns)
-    )
-    middle = F.sum(words).over(Window.partitionBy("cut").orderBy("draw")) - words / 2
-    opening = F.shiftleft("bucket", _BUCKET_SHIFT)
+    before = F.sum(words).over(Window.partitionBy("cut").orderBy("part")) - words
     return (
-        drawn.join(F.broadcast(cut_buckets), ["sources", "bucket"])
-        .groupBy(*cut_buckets.columns, "draw")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("beyond", F.when(middle < offset, F.col("draw") + 1).otherwise(opening))
-        .groupBy("cut", "sources", "source", "epoch")
-        .agg(F.max("beyond").alias("draw"))
+        measured.join(F.broadcast(searches), "sources")
+        .where(F.shiftright("draw", open_bits) == F.col("prefix"))
+        .groupBy("cut", "offset", F.shiftright("draw", open_bits - _BITS_PER_PASS).alias("part"))
+        .agg(F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+        .withColumn("offset", offset - before)
+        .where(offset.between(0, words - 1))
     )
 
 
-def _stretches(ends: DataFrame) -> DataFrame:
-    rows = []
-    for pattern, own in groupby(sorted(ends.collect()), key=lambda end: end.sources):
-        points = [(None, (0, 0)), *((end.source, (end.epoch, end.draw)) for end in own)]
-        stretches = [(source, start, stop) for (_, start), (source, stop) in pairwise(points)]
-        rows.append((pattern, stretches))
-    return small_table(ends.sparkSession, rows, _STRETCHES)
+def _draws_at(cuts: list[tuple[Pattern, int]], measured: DataFrame) -> list[int]:
+    """The first draw beyond so many words of a pattern; a document goes by its middle word."""
+    draws, open_bits = [0] * len(cuts), _DRAW_BITS
+    searches = [(n, pattern, 0, offset) for n, (pattern, offset) in enumerate(cuts) if offset]
+    while searches:
+        table = small_table(measured.sparkSession, searches, _SEARCHES)
+        searches = []
+        for found in _narrowed(table, measured, open_bits).collect():
+            if found.low == found.high:
+                draws[found.cut] = found.low + (found.words < 2 * found.offset)
+            else:
+                searches.append((found.cut, cuts[found.cut][0], found.part, found.offset))
+        open_bits -= _BITS_PER_PASS
+    return draws
+
+
+def _stretches(
+    sizes: Mapping[Pattern, int], flow: Mapping[Source, Counter], measured: DataFrame
+) -> DataFrame:
+    """Per pattern, the epoch and draw at which each source's stretch starts and stops."""
+    ends = []
+    for pattern, size in sizes.items():
+        takers = [source for source in pattern if flow[source][pattern]]
+        totals = accumulate(flow[source][pattern] for source in takers)
+        ends += [(pattern, source, *divmod(total, size)) for source, total in zip(takers, totals)]
+    draws = _draws_at([(pattern, offset) for pattern, _, _, offset in ends], measured)
+
+    stretches = {pattern: [] for pattern in sizes}
+    for (pattern, source, epoch, _), draw in zip(ends, draws):
+        own = stretches[pattern]
+        own.append((source, own[-1][-1] if own else (0, 0), (epoch, draw)))
+    return small_table(measured.sparkSession, stretches.items(), _STRETCHES)
 
 
 def _taken_for() -> Column:
@@ -146,7 +147,7 @@ def mix_sources(
     spark, text = docs.sparkSession, text_of()
     memberships = F.array("source") if memberships is None else memberships
     pattern = F.sort_array(F.array_distinct(memberships.cast("array<string>"))).alias("sources")
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 2)
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 64 - _DRAW_BITS)
     draw = F.when(text.rlike(WORD), lot).alias("draw")
     size = F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("size")
     measured = materialize(docs.select("doc_id", pattern, size, draw))
@@ -161,8 +162,7 @@ def mix_sources(
         {source: max_epochs * source_sizes[source] for source in found},
     )
     flow = route_words(sizes, {source: round(targets[source]) for source in found}, max_epochs)
-    cuts = small_table(spark, _cuts(sizes, flow), _CUTS)
-    stretches = F.broadcast(_stretches(_draws_at(cuts, measured)))
+    stretches = F.broadcast(_stretches(sizes, flow, measured))
 
     summary = [(s, source_sizes[s], float(targets[s]), flow[s].total()) for s in found]
     decisions = (
