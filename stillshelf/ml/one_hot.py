@@ -5,7 +5,7 @@ locations grow with the data, so here the levels are numbered by a distributed s
 with joins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from stillshelf.ml.stage import Stage
-from stillshelf.operators.joins import broadcast_if_small, row_bytes
+from stillshelf.operators.joins import look_up, row_bytes
 from stillshelf.operators.ordering import number_rows
 from stillshelf.sources.scratch import materialize
 
@@ -42,22 +42,18 @@ class OneHotModel(Stage, Model, HasInputCols):
         super().__init__(**params)
         self.levels = levels
 
-    def _lookup(self, levels: DataFrame) -> DataFrame:
-        return broadcast_if_small(levels, self.getOrDefault(self.levelBytes))
-
     def _width(self) -> Column:
         return F.lit(self.getOrDefault(self.width)).alias("width")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded, positions = dataset, []
-        for name in self.getInputCols():
-            level, position = f"_level_{name}", f"_position_{name}"
+        texts = {f"_level_{name}": F.col(name).cast("string") for name in self.getInputCols()}
+        encoded = spelled = dataset.withColumns(texts)
+        positions = [f"_position_{name}" for name in self.getInputCols()]
+        for name, level, position in zip(self.getInputCols(), texts, positions):
             own = self.levels.where(F.col("column") == name).select(
                 F.col("level").alias(level), F.col("position").alias(position)
             )
-            is_level = F.col(name).cast("string") == F.col(level)
-            encoded = encoded.join(self._lookup(own), is_level, "left")
-            positions.append(position)
+            encoded = look_up(encoded, own, [level], self.getOrDefault(self.levelBytes), spelled)
         hot = F.array_compact(F.array(*positions)).alias("hot_positions")
         return encoded.select(*dataset.columns, hot, self._width())
 
@@ -65,19 +61,20 @@ class OneHotModel(Stage, Model, HasInputCols):
         """One row per indicator that is 1: ``key``, ``position``, ``feature`` and ``width``."""
         cells = F.array(*(F.struct(*_cell(name)) for name in self.getInputCols()))
         feature = F.concat_ws("_", "column", "level").alias("feature")
+        size = self.getOrDefault(self.levelBytes)
         return (
-            dataset.select(*key, F.inline(cells))
-            .join(self._lookup(self.levels), ["column", "level"])
+            look_up(dataset.select(*key, F.inline(cells)), self.levels, ["column", "level"], size)
+            .where(F.isnotnull("position"))
             .select(*key, "position", feature, self._width())
         )
 
-    def indicator_columns(self, dataset: DataFrame, max_width: int = 2000) -> DataFrame:
-        """Add a 0/1 column ``<column>_<level>`` per level, for a layout of up to ``max_width``."""
-        if self.getOrDefault(self.width) > max_width:
-            raise ValueError(f"the layout is wider than {max_width}; use transform or ones instead")
+    @staticmethod
+    def indicator_columns(dataset: DataFrame, levels: Mapping[str, Sequence]) -> DataFrame:
+        """Add a 0/1 column ``<column>_<level>`` for each level that is listed for a column."""
         indicators = [
-            F.col(name).cast("string").eqNullSafe(level).cast("int").alias(f"{name}_{level}")
-            for name, level, _ in self.levels.orderBy("position").collect()
+            F.col(name).eqNullSafe(level).cast("int").alias(f"{name}_{level}")
+            for name, listed in levels.items()
+            for level in listed
         ]
         return dataset.select("*", *indicators)
 

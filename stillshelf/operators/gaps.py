@@ -21,16 +21,19 @@ def with_previous_time(
 
     One account can make much of a log, so events are ordered within slices of time. Only the first
     event of each slice goes on to the actor's own window, to learn when the slice before it ended.
-    Times that were cut to the hour or to midnight pile up on the first instant of a slice, so the
-    events of that instant are dealt out to slices of their own.
+    A bulk load can put any number of events on one instant. They are dealt out to lots, and all but
+    the first of a lot follow an event of their own time, so they stay out of the slice's order.
     """
     micros, slice_micros = F.unix_micros(time), slice_seconds * 1_000_000
-    into_slice = F.pmod(micros, F.lit(slice_micros))
-    lot = F.when(into_slice == 0, F.pmod(F.xxhash64(tiebreak), F.lit(_LOTS_PER_INSTANT)))
+    lot = F.pmod(F.xxhash64(tiebreak), F.lit(_LOTS_PER_INSTANT))
+    in_lot = Window.partitionBy(*actor, time, "_lot").orderBy(tiebreak)
     in_slice = Window.partitionBy(*actor, "_slice", "_lot").orderBy(time, tiebreak)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sliced = events.withColumns({"_slice": micros - into_slice, "_lot": lot}).withColumns(
-        {"previous_ts": F.lag(time).over(in_slice), "_slice_end": F.max(time).over(whole_slice)}
+    previous = F.when(F.isnull("_lot"), F.lag(time).over(in_slice)).otherwise(F.col(time))
+    sliced = (
+        events.withColumns({"_slice": micros - F.pmod(micros, F.lit(slice_micros)), "_lot": lot})
+        .withColumn("_lot", F.when(F.row_number().over(in_lot) > 1, F.col("_lot")))
+        .withColumns({"previous_ts": previous, "_slice_end": F.max(time).over(whole_slice)})
     )
     followers = sliced.where(F.isnotnull("previous_ts"))
     openers = sliced.where(F.isnull("previous_ts")).withColumn(

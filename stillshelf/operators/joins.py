@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.stillshelf.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# A key with this share of the rows is spread over this many tasks. At most 500 keys can have it.
+_HOT_SHARE = 0.002
+_SALTS = 256
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -27,10 +30,34 @@ def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
     A larger table is left to a shuffle join, in which adaptive execution splits the hot keys.
     Measuring runs the table's plan, so pass one that is stored or cached.
     """
-    setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
     if size is None:
         size = measure_bytes(table)
-    return F.broadcast(table) if size <= int(setting) else table
+    return F.broadcast(table) if size <= _broadcast_limit(table) else table
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], size: int, base: DataFrame | None = None
+) -> DataFrame:
+    """A left join to a ``table`` with one row per ``key``, broadcast if its ``size`` allows.
+
+    Otherwise one pass finds the frequent keys, whose rows are salted and meet copies of their table
+    row. That needs no setting of the session. In a chain of look-ups, pass the ``base`` rows that it
+    started from, so that the pass does not repeat the earlier joins. A stream is not salted.
+    """
+    if size <= _broadcast_limit(table) or rows.isStreaming:
+        return rows.join(broadcast_if_small(table, size), list(key), "left")
+    base = rows if base is None else base
+    digest = F.xxhash64(*(F.col(name).cast("string") for name in key))
+    (frequent,) = base.select(digest.alias("digest")).freqItems(["digest"], _HOT_SHARE).first()
+    salts = F.when(digest.isin(frequent), _SALTS).otherwise(1)
+    ids = [name for name, kind in base.dtypes if kind in ("int", "bigint", "date", "timestamp")]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*key, *ids), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

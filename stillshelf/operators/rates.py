@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stillshelf.functions.notes import class_counts
 from stillshelf.functions.numeric import all_present, round_half_even
-from stillshelf.operators.joins import broadcast_if_small, row_bytes
+from stillshelf.operators.joins import look_up, row_bytes
 from stillshelf.outcomes import RATE_CLASSES
+from stillshelf.sources.scratch import materialize
 
 Levels = Mapping[str, Sequence[str]]
 
@@ -90,6 +91,11 @@ def prior_rates(rows: DataFrame, levels: Levels = LEVELS) -> DataFrame:
     )
 
 
+def stored_rates(rows: DataFrame) -> DataFrame:
+    """The prior rates in a scratch table with a folder per level, which each join reads alone."""
+    return materialize(prior_rates(rows), per="level")
+
+
 def latest_rates(rates: DataFrame) -> DataFrame:
     """The rates of each level's latest rated date."""
     one_date_per_level = rates.groupBy("level").agg(F.max("run_date").alias("run_date"))
@@ -116,8 +122,8 @@ def attach_rates(
     """Add the ``<level>_<slug>_tpr`` columns from stored rates, or ``missing`` in their place.
 
     With ``same_day`` a row takes the rates of its own date; without, ``rates`` has one row per key.
-    Levels that measure small enough are broadcast. The others are joined first, so that the rows
-    are shuffled while they are still narrow.
+    The smallest levels are broadcast, as far as they fit the limit together. The others are joined
+    first, so that the rows are shuffled while they are still narrow.
     """
     # With one struct per level, the generated join code stays short enough to be JIT-compiled.
     default = F.lit(missing).cast("double")
@@ -125,11 +131,12 @@ def attach_rates(
     not_found = F.struct(*(default.alias(rate) for rate in RATES))
 
     sizes = _level_sizes(rates, levels)
-    enriched = rows
+    enriched, bytes_left = rows, sum(sizes.values())
     for level in sorted(levels, key=sizes.get, reverse=True):
         key = [*levels[level], "run_date"] if same_day else list(levels[level])
         table = rates.where(F.col("level") == level).select(*key, found.alias(f"_{level}"))
-        enriched = enriched.join(broadcast_if_small(table, sizes[level]), key, "left")
+        enriched = look_up(enriched, table, key, bytes_left, base=rows)
+        bytes_left -= sizes[level]
 
     filled = {f"_{level}": F.coalesce(f"_{level}", not_found) for level in levels}
     spread = [F.col(f"_{level}.{r}").alias(f"{level}_{r}") for level in levels for r in RATES]

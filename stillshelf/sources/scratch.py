@@ -42,15 +42,17 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, per: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for a plan that reads them several times.
 
     This cuts the lineage as a checkpoint does, and later scans can still skip columns and rows.
+    With ``per``, each value of that column gets a folder, and a filter on it reads no other.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=per)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if per else stored
 
 
 @contextmanager

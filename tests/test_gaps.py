@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from stillshelf.operators.gaps import gap_micros, is_rapid, with_previous_time
 from tests.compare import assert_rows
@@ -42,3 +43,16 @@ def test_of_many_events_on_the_hour_only_the_first_follows_an_earlier_one(table)
     found = with_previous_time(table(SCHEMA, events), ["user"], "at", "id")
     expected = [(900, None), (1, before), *((i, NOON) for i in range(2, 600)), (0, NOON)]
     assert_rows(found.select("id", "previous_ts"), expected)
+
+
+def test_a_bulk_load_at_any_instant_is_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    is_bulk = F.col("id") % 3 == 0
+    events = spark.range(30_000).select(
+        "id",
+        F.when(is_bulk, 0).otherwise(F.col("id") % 500).alias("user"),
+        F.timestamp_millis(F.when(is_bulk, 12_345).otherwise(F.col("id"))).alias("at"),
+    )
+    followers = with_previous_time(events, ["user"], "at", "id").where("previous_ts IS NOT NULL")
+    per_task = followers.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) < 30_000 / 6

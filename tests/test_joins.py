@@ -10,6 +10,7 @@ from stillshelf.operators.joins import (
     broadcast_if_small,
     join_null_safe,
     join_one_to_one,
+    look_up,
     require_unique,
 )
 from tests.compare import assert_rows
@@ -69,3 +70,14 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, conf
     stores = broadcast_if_small(spark.range(1000).toDF("store"))
     joined = join_null_safe(facts, stores, ["store"], "inner").agg(F.max("value"))
     assert "skew=true" in executed_plan(joined, capsys)
+
+
+def test_a_look_up_spreads_a_hot_key_without_any_help_from_the_session(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 2000)
+    rows = spark.range(30_000).withColumn("store", store)
+    stores = spark.range(1500).selectExpr("id AS store", "2 * id AS twice")
+    joined = look_up(rows, stores, ["store"], size=2**40)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 6
+    assert joined.where("NOT twice <=> IF(store < 1500, 2 * store, NULL)").isEmpty()

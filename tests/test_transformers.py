@@ -49,11 +49,13 @@ def test_indicators_sort_numbers_by_value_and_text_by_code_point(table):
     schema = "n bigint, s string"
     fitted = table(schema, [(10, "a"), (9, "B"), (-1, ""), (9, None)])
     model = OneHot(inputCols=["s", "n"]).fit(fitted)
-    encoded = model.indicator_columns(table(schema, [(9, "a"), (5, None)]))
-    assert encoded.columns[2:] == ["s_", "s_B", "s_a", "n_-1", "n_9", "n_10"]
+    layout = rows_of(model.levels.orderBy("position").selectExpr("column || '_' || level"))
+    assert layout == [("s_",), ("s_B",), ("s_a",), ("n_-1",), ("n_9",), ("n_10",)]
+
+    listed = {"s": ["", "B", "a"], "n": [-1, 9, 10]}
+    encoded = model.indicator_columns(table(schema, [(9, "a"), (5, None)]), listed)
+    assert encoded.columns[2:] == [name for (name,) in layout]
     assert_rows(encoded, [(9, "a", 0, 0, 1, 0, 1, 0), (5, None, 0, 0, 0, 0, 0, 0)])
-    with pytest.raises(ValueError, match="wider"):
-        model.indicator_columns(encoded, max_width=5)
 
 
 def test_the_cluster_can_join_the_design_matrix_as_its_last_category(spark, awkward_data):
