@@ -17,6 +17,7 @@ from stillshelf.operators.auc import exact_auc
 from stillshelf.outcomes import CLASSES, STOCK_CLASSES
 from stillshelf.sources.tables import small_table
 
+_CACHED_ROWS = 2_000_000
 _SUMMARY = "c double, n_rows bigint, mean_auc double, min_auc double, max_auc double, best boolean"
 
 
@@ -45,12 +46,12 @@ def cross_validate(
     examples: DataFrame,
     c_values: Sequence[float],
     settings: Settings = Settings(),
-    at_once: int = 8,
+    at_once: int | None = None,
 ) -> DataFrame:
     """Per ``c``: ``n_rows``, the mean, lowest and highest AUC over the folds, and ``best``.
 
     ``examples`` is a stored table with a ``fold`` column. Each of the ``at_once`` running fits
-    caches its own rows.
+    caches its own rows, so by default two run, and more only if their rows are few.
     """
     spark = examples.sparkSession
     c_values = sorted(set(map(float, c_values)))
@@ -66,12 +67,13 @@ def cross_validate(
         for fold, own in per_fold.items()
         if own != overall
     ]
+    n_rows = overall.total()
+    at_once = at_once or min(max(_CACHED_ROWS // (n_rows + 1), 2), 8)
     results = _fold_aucs(run_together(spark, *trials, at_once=at_once))
 
     aucs = {c: [auc for tried, auc in results if tried == c] for c in c_values}
     means = {c: math.fsum(found) / len(found) for c, found in aucs.items() if found}
     best = max(means, key=means.get, default=None)
-    n_rows = overall.total()
     summary = [
         (c, n_rows, means.get(c), min(own, default=None), max(own, default=None), c == best)
         for c, own in aucs.items()

@@ -2,7 +2,7 @@
 
 No pair is ever formed and no group is sorted whole. A band of scores is summed up by its positives,
 its negatives and the points of the pairs inside it: 2 for the right order and 1 for a tie. Adjacent
-bands merge into wider ones, and after three merges one band is left per group.
+bands merge into wider ones, and after two merges one band is left per group.
 """
 
 from collections.abc import Sequence
@@ -15,9 +15,8 @@ from stillshelf.sources.scratch import materialize
 
 # The natural logarithm of every finite double other than 0 lies within this distance of 0.
 _LOG_RANGE = 746.0
-# A narrow band holds about 2 ** 21 different doubles at most, and a wide band as many narrow ones.
-_NARROW_BANDS_PER_LOG_UNIT = 2.0**32
-_NARROW_BANDS_PER_WIDE_BITS = 21
+# The scores of a band lie within 0.02% of each other, which gives a few million bands at most.
+_BANDS_PER_LOG_UNIT = 4096.0
 
 
 def _pairs(these: Column, those: Column) -> Column:
@@ -25,10 +24,10 @@ def _pairs(these: Column, those: Column) -> Column:
     return these.cast("decimal(18, 0)") * those.cast("decimal(18, 0)")
 
 
-def _narrow_band(score: Column) -> Column:
+def _band_of(score: Column) -> Column:
     """A bigint that never falls as the score rises, as fine near 0 as doubles are."""
     magnitude = F.least(F.log(F.abs(score)), F.lit(_LOG_RANGE)) + _LOG_RANGE
-    return F.floor(F.signum(score) * magnitude * _NARROW_BANDS_PER_LOG_UNIT)
+    return F.floor(F.signum(score) * magnitude * _BANDS_PER_LOG_UNIT)
 
 
 def _merge_bands(bands: DataFrame, group: Sequence[str], wider: Column) -> DataFrame:
@@ -57,8 +56,8 @@ def _share_of_points(points: str) -> Column:
 def exact_auc(rows: DataFrame, group: Sequence[str], score: Column, positive: Column) -> DataFrame:
     """Per group: ``positives``, ``negatives``, ``unscored``, ``mean_score`` and the exact ``auc``.
 
-    Rows with a null score count only as ``unscored``. ``auc`` is null if there is no pair. Whatever
-    the scores are, no window holds more than a few million rows.
+    Rows with a null score count only as ``unscored``. ``auc`` is null if there is no pair. Equal
+    scores are counted before the first shuffle, and a window holds one band's distinct scores.
     """
     band, is_positive = F.col("band"), F.col("is_positive")
     bands = (
@@ -72,7 +71,7 @@ def exact_auc(rows: DataFrame, group: Sequence[str], score: Column, positive: Co
         )
         .withColumn("points", _pairs(F.col("positives"), F.col("negatives")))
     )
-    for wider in (_narrow_band(band), F.shiftright(band, _NARROW_BANDS_PER_WIDE_BITS), F.lit(0)):
+    for wider in (_band_of(band), F.lit(0)):
         bands = _merge_bands(bands, group, wider)
     return bands.select(
         *group,

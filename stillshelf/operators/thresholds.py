@@ -10,10 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stillshelf.functions.numeric import divide_half_even, ratio_or_zero, round_half_even
+from stillshelf.functions.numeric import divide_half_even, round_half_even
 from stillshelf.functions.scores import precision_recall_f1
-from stillshelf.operators.joins import broadcast_if_small, join_null_safe
-from stillshelf.sources.scratch import materialize
 
 DECIMALS = 4
 
@@ -90,53 +88,14 @@ def best_cutoffs(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _best_bin_edges(rows: DataFrame, group: Sequence[str], bins: int) -> DataFrame:
-    """Per scored group, the best cutoff between score bins, and a ``ceiling`` on F1 inside them."""
-    counts = rows.groupBy(*group, F.rint(F.col("raw_score") * bins).alias("bin")).agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("action")).alias("actions"),
-        F.min("raw_score").alias("club_thresh"),
-        F.max("raw_score").alias("highest"),
-    )
-    so_far, everything = _from_the_top(group, "bin")
-    hits, flagged = F.sum("actions").over(so_far), F.sum("rows").over(so_far)
-    positives = F.sum("actions").over(everything)
-    # The most that a cutoff inside a bin could do is to keep its actions and shed its other rows.
-    divisible = F.col("club_thresh") < F.col("highest")
-    sheddable = F.when(divisible, F.col("rows") - F.col("actions")).otherwise(0)
-    edges = counts.select(
-        *group,
-        "club_thresh",
-        F.sum("rows").over(everything).alias("n_rows"),
-        positives.alias("positives"),
-        ratio_or_zero(hits * 2, flagged + positives).alias("f1"),
-        ratio_or_zero(hits * 2, flagged - sheddable + positives).alias("ceiling"),
-    )
-    merit = F.struct("f1", -F.col("club_thresh"), "club_thresh", "n_rows", "positives")
-    return (
-        edges.where(F.isnotnull("club_thresh"))
-        .groupBy(*group)
-        .agg(F.max(merit).alias("best"), F.max("ceiling").alias("ceiling"))
-        .select(*group, "best.n_rows", "best.positives", "best.club_thresh", "best.f1", "ceiling")
-    )
-
-
-def near_best_cutoffs(
-    rows: DataFrame, group: Sequence[str], tolerance: float = 0.01, bins: int = 1000
-) -> DataFrame:
-    """Per scored group, a ``club_thresh`` whose true ``f1`` is within ``tolerance`` of the best.
+def near_best_cutoffs(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per scored group, the best ``club_thresh`` of 4 decimals with its true ``f1``.
 
-    Only the edges of ``bins`` score bins are tried. The bins also prove how much that can have
-    lost, and a group for which they cannot prove the tolerance gets the full search.
+    One histogram of that grain bounds the work for any number of rows. A coarser one costs more
+    than it saves, since proving what it may have lost takes a second pass.
     """
-    columns = [*group, "n_rows", "positives", "club_thresh", "f1"]
-    coarse = materialize(_best_bin_edges(rows, group, bins))
-    proven = F.col("ceiling") - F.col("f1") < tolerance
-    found, unproven = coarse.where(proven).select(*columns), coarse.where(~proven).select(*group)
-    if unproven.isEmpty():
-        return found
-    remaining = join_null_safe(rows, broadcast_if_small(unproven), group, "left_semi")
-    return found.unionByName(best_cutoffs(remaining, group).select(*columns))
+    scored = best_cutoffs(rows, group).where(F.isnotnull("club_thresh"))
+    return scored.select(*group, "n_rows", "positives", "club_thresh", "f1")
 
 
 def shrink_to_mean(cutoffs: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -14,7 +14,6 @@ from stillshelf.operators.thresholds import near_best_cutoffs
 from stillshelf.plans.cutoffs import STORE_SEGMENT
 from stillshelf.plans.matching import DEFAULT_JOB_DATE, is_cancelled, read_matches, segment
 from stillshelf.sources.inputs import read_input
-from stillshelf.sources.scratch import materialize
 from stillshelf.sources.tables import small_table
 
 QUANTILES = {"q10": 0.1, "q50": 0.5, "q90": 0.9, "q99": 0.99}
@@ -35,8 +34,7 @@ def approx_store_cutoffs(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_JOB_DATE
 ) -> DataFrame:
     """A cutoff per store and segment whose F1 is within 0.01 of the best."""
-    matches = read_matches(spark, data_dir, as_of).select(*STORE_SEGMENT, "raw_score", "action")
-    return near_best_cutoffs(materialize(matches), STORE_SEGMENT)
+    return near_best_cutoffs(read_matches(spark, data_dir, as_of), STORE_SEGMENT)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

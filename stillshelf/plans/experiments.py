@@ -159,9 +159,9 @@ def cv_grid_search(
     c_values: Sequence[float] = C_VALUES,
     folds: int = 5,
     settings: Settings = Settings(),
+    at_once: int | None = None,
 ) -> DataFrame:
     """The cross-validated AUC of the logistic regression on the train rows, for each penalty."""
     train = split_features(spark, data_dir).where(is_train())
     folded = train.withColumn("fold", random_fold(ROW_KEY, folds, settings.seed))
-    with cached(materialize(inputs.examples(folded, "fold"))) as examples:
-        return cross_validate(examples, c_values, settings)
+    return cross_validate(materialize(inputs.examples(folded, "fold")), c_values, settings, at_once)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from stillshelf.ml import inputs
-from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, fit_logistic
+from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, fit_forest, fit_logistic
 from stillshelf.ml.naive_bayes import GaussianNaiveBayes
 from stillshelf.ml.stack import StackedModel, fit_stage1, fit_stage2, hold_out_latest
 from stillshelf.ml.tuning import cross_validate
@@ -55,6 +55,18 @@ def test_logistic_regression_minimises_the_weighted_loss_plus_penalty(table, clo
     assert np.abs(errors.sum(axis=1)).max() < 0.02 * np.abs(pull_of_penalty).max()
 
 
+def test_the_forest_has_fifty_trees_of_depth_seven_and_weighs_all_classes_alike(table, clouds):
+    values, labels = clouds
+    examples = as_examples(table, values, labels)
+    forest = fit_forest(examples, class_sizes(examples), Settings())
+    assert [tree.depth for tree in forest.trees] == [7] * 50
+
+    # Half of the examples are of one class, which trees that cannot split would otherwise predict.
+    stumps = fit_forest(examples, class_sizes(examples), Settings(tree_depth=0))
+    shares = stumps.predictProbability(examples.first().features)
+    np.testing.assert_allclose(shares.toArray(), 0.2, atol=0.03)
+
+
 def test_naive_bayes_equals_the_textbook_formula(table, clouds):
     values, labels = clouds
     joint = []
