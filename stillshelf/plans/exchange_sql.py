@@ -4,7 +4,7 @@ from stillshelf.plans.features_sql import TRAINING_ROWS
 from stillshelf.sources.schemas import EXPORT_RECORD
 
 _FIELDS = EXPORT_RECORD.fieldNames()
-_LINE = ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * len(_FIELDS))
+_LINE = ",".join(['("(?:[^"]|"")*"|[^,"][^,]*|)'] * len(_FIELDS))
 _UNQUOTED = ", ".join(
     f"""nullif(CASE WHEN raw.{name} LIKE '"%' THEN replace(raw.{name}[2:-2], '""', '"')
                ELSE raw.{name} END, '') AS {name}_text"""
@@ -26,7 +26,7 @@ _TYPED = ", ".join(
         "item_desc_text AS item_desc",
         "event_note_text AS event_note",
         _typed("oh_qty", r"-?\d+(\.0)?", "INT"),
-        _typed("unit_retail", r"-?\d+(\.\d+)?", "DOUBLE"),
+        _typed("unit_retail", r"-?(\d+\.?\d*|\.\d+)", "DOUBLE"),
         _typed("event_ts", _TIME, "TIMESTAMPTZ"),
     ]
 )

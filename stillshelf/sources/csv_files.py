@@ -14,7 +14,6 @@ _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxxxx",
@@ -25,14 +24,15 @@ _DIALECT = {
 # A file whose fields may hold line breaks cannot be split, so each is kept small enough for a task.
 _ROWS_PER_FILE = 1_000_000
 
-# One field: quoted with inner quotes doubled, or bare. It never backtracks, however long it is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+# One field: quoted with inner quotes doubled, or bare, where a quote after the first character is
+# ordinary. It never backtracks, however long it is.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 
 # The text that each type accepts. Casting alone would let through forms such as " 12" or "1e3".
 _SHAPES = {
     "int": r"-?\d+",
     "bigint": r"-?\d+",
-    "double": r"-?\d+(\.\d+)?",
+    "double": r"-?(\d+\.?\d*|\.\d+)",
     "date": r"\d{4}-\d\d-\d\d",
     "timestamp": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?[+-]\d\d:\d\d",
 }
@@ -41,7 +41,7 @@ _SHAPES = {
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files with headers. Null, NaN and "" become empty fields."""
     writer = nans_as_nulls(rows).write.options(**_DIALECT).partitionBy(*partition_by)
-    writer.options(emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    writer.options(lineSep="\n", emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -50,6 +50,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return nans_as_nulls(reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST"))
 
 
+def in_header_order(spark: SparkSession, path: str, schema: StructType) -> StructType:
+    """The columns that the files' header names, typed by ``schema`` or else as text."""
+    header = spark.read.options(**_DIALECT).csv(path, multiLine=True).schema
+    return StructType([schema[f.name] if f.name in schema.names else f for f in header])
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
@@ -69,7 +75,7 @@ def parse_lines(
 ) -> DataFrame:
     """Add ``ok`` and the typed fields of the CSV line in ``column``; header lines are dropped.
 
-    A line with a stray quote, the wrong number of fields or a value that is not of its type has
+    A line with an open quote, the wrong number of fields or a value that is not of its type has
     ``ok`` false and only nulls. Spark's own parser would guess at such lines. The whole-number
     fields named in ``zero_fraction`` may end in ``.0``.
     """
