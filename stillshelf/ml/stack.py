@@ -56,6 +56,20 @@ def _with_stage2_inputs(rows: DataFrame, stage1: Stage1) -> DataFrame:
     return scored.withColumn("stage2_inputs", array_to_vector(values))
 
 
+def _stage1_ranks() -> list[Column]:
+    first, second = (CLASSES.index(slug) for slug in STOCK_CLASSES)
+    return [
+        (_probabilities(name)[first] + _probabilities(name)[second]).alias(f"{name}_rank")
+        for name in LEARNERS
+    ]
+
+
+def with_stage1_ranks(rows: DataFrame, stage1: Stage1) -> DataFrame:
+    """Give feature rows the ranking score of each of these models as ``<model>_rank``."""
+    rows = rows.drop(*(f"{name}_rank" for name in LEARNERS))
+    return _with_stage2_inputs(rows, stage1).select(*rows.columns, *_stage1_ranks())
+
+
 class StackedModel(Model, MLReadable, MLWritable):
     """Adds the five ``p_<slug>`` columns to feature rows, in a batch or a stream.
 
@@ -69,13 +83,8 @@ class StackedModel(Model, MLReadable, MLWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.stage2.transform(_with_stage2_inputs(dataset, self.stage1))
-        first, second = (CLASSES.index(slug) for slug in STOCK_CLASSES)
-        ranks = [
-            (_probabilities(name)[first] + _probabilities(name)[second]).alias(f"{name}_rank")
-            for name in LEARNERS
-        ]
         return inputs.with_class_probabilities(scored, STACK).select(
-            *dataset.columns, *PROBABILITY_COLUMNS, *ranks
+            *dataset.columns, *PROBABILITY_COLUMNS, *_stage1_ranks()
         )
 
     def write(self) -> MLWriter:
@@ -178,11 +187,11 @@ def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings())
     # Only centre. Stage 1 has seen many of these rows, and stretching its probabilities would teach
     # the network to trust what it has memorised.
     scaler.setWithStd(False)
-    with cached(earlier.select("label", "stage2_inputs")) as fitted:
-        scaling = scaler.fit(fitted)
+    scaling = scaler.fit(earlier)
+    with cached(scaling.transform(earlier).select("label", scaler.getOutputCol())) as fitted:
         networks = []
         for _ in range(settings.stage2_rounds):
-            networks.append(trainer.fit(scaling.transform(fitted)))
+            networks.append(trainer.fit(fitted))
             trainer.setInitialWeights(networks[-1].weights)
 
     losses = _validation_losses(networks, scaling.transform(validation))

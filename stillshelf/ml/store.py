@@ -4,20 +4,30 @@ from typing import Any, TypeVar
 
 from pyspark.ml.util import MLReadable, MLWritable
 
-from stillshelf.sources.tables import VersionedFolder
+from stillshelf.sources.files import SharedPath
+from stillshelf.sources.tables import Commit, ReplacedFolder
 
 Loaded = TypeVar("Loaded", bound=MLReadable)
 
 
-class SavedModel(VersionedFolder):
-    """The place of one Spark ML model. A job that is scoring with the old one is not disturbed."""
+class SavedModel(ReplacedFolder):
+    """The place of one Spark ML model."""
 
     def replace(self, model: MLWritable, **notes: Any) -> None:
         """Save ``model``, and make it and ``notes`` current in one commit."""
-        version = self._new_version()
-        model.save(f"{self.path}/{version}")
-        self._commit([version], notes)
+        self._stage(model.save, notes=notes)()
+
+    def stage_copy(self, other: "SavedModel", **notes: Any) -> Commit:
+        """Copy another saved model's files, which takes no Spark job; the result commits them."""
+
+        def copy(path: str) -> None:
+            source, target = other.location(), SharedPath(self.spark, path)
+            for name in source.glob("*").keys() - {self._RECORD}:
+                (source / name).copy_to(target / name)
+
+        return self._stage(copy, notes=other.notes() | notes)
 
     def load(self, model_type: type[Loaded]) -> Loaded:
         """The current model. Raises ``FileNotFoundError`` if none has been saved."""
-        return model_type.load(self.folders()[0])
+        self._require_content()
+        return model_type.load(str(self.location()))

@@ -1,6 +1,6 @@
-"""Merge new rows into a stored table, touching only the days or weeks that they fall in."""
+"""Merge new rows into a stored table, touching only the files or days that they bear on."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import Any
 
@@ -13,7 +13,7 @@ from stillshelf.sources.tables import SlicedTable
 
 
 class DatedTable:
-    """A table sliced by a date that each row determines. Only those dates are ever collected."""
+    """A table sliced by a date that each row determines. Only dates and file names are collected."""
 
     def __init__(self, spark: SparkSession, path: str, column: str, derived: Column | None = None):
         """``column`` is one of the rows' own columns, or else names the ``derived`` date."""
@@ -60,20 +60,74 @@ class DatedTable:
         dates = self.dates_of(rows)
         if self.stored.exists():
             rows = join_null_safe(rows, self.read(dates).select(*key), key, "left_anti")
-        self.stored.append(self._arranged(rows))
+        self._merge_into(self.stored.crowded_files(dates), rows, lambda held: held.union(rows))
         return dates
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], dates: Collection[date]) -> None:
+        """Add stored ``rows`` in place of those with their ``key``, which lie in the given slices.
+
+        Only the files that hold such a row are rewritten.
+        """
+
+        def replace(held: DataFrame) -> DataFrame:
+            return join_null_safe(held, rows.select(*key), key, "left_anti").union(rows)
+
+        self._merge_into(self._files_to_rewrite(rows, key, dates, F.lit(True)), rows, replace)
+
+    def contest(
+        self, rows: DataFrame, key: Sequence[str], winners: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Keep the ``winners`` of ``rows`` and their rivals, the rows of any slice with their key.
+
+        The search is narrowed by the key's first column, which should rise with time. Only the
+        files that hold a rival are rewritten.
+        """
+        files = []
+        if self.stored.exists():
+            files = self._files_to_rewrite(rows, key, None, near_values_of(rows, key[0], self._date))
+        self._merge_into(files, rows, lambda held: winners(held.union(rows)))
+
+    def _files_to_rewrite(
+        self, rows: DataFrame, key: Sequence[str], dates: Collection[date] | None, near: Column
+    ) -> set[str]:
+        if not self.stored.exists():
+            return set()
+        stored = self.stored.read(dates, with_file=True).where(near).select(*key, "file")
+        rivals = join_null_safe(stored, rows.select(*key), key, "left_semi")
+        holding = {row.file for row in rivals.select("file").distinct().collect()}
+        return holding.union(self.stored.crowded_files(dates))
+
+    def _merge_into(
+        self, files: Collection[str], rows: DataFrame, merged: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        held = self.stored.read_paths(files).select(*rows.columns) if files else rows.limit(0)
+        self.stored.append(self._arranged(merged(held)), instead_of=files)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each slice into few files; unlike a repartition, this splits a large one."""
         return rows.withColumn(self._column, self._date).hint("rebalance", self._column)
 
 
-def within_range_of(rows: DataFrame, name: str) -> Column:
-    """A filter that passes null and whatever lies between the extremes of a column of ``rows``.
+def _any_of(tests: Sequence[Column]) -> Column:
+    """A balanced disjunction, which stays shallow however many tests there are."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return _any_of(tests[::2]) | _any_of(tests[1::2])
+
+
+def near_values_of(rows: DataFrame, name: str, day: Column) -> Column:
+    """A filter that passes each ``day``'s range of values in a column of ``rows``, and its nulls.
 
     It never loses a join partner. Where the column rises with time, as ids of scoring runs do, it
     keeps nearly all of a table's history out of the join, and the scan skips what statistics allow.
+    A very late row adds only its own day's range, not all that lies between.
     """
-    lowest, highest, nulls = rows.agg(F.min(name), F.max(name), F.count_if(F.isnull(name))).first()
-    in_range = F.col(name).between(lowest, highest)
-    return in_range | F.isnull(name) if nulls else in_range
+    extremes = rows.groupBy(day).agg(F.min(name), F.max(name), F.bool_or(F.isnull(name))).collect()
+    spans = []
+    for lowest, highest in sorted(row[1:3] for row in extremes if row[1] is not None):
+        if spans and lowest <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], highest)
+        else:
+            spans.append([lowest, highest])
+    nulls = [F.isnull(name)] if any(row[3] for row in extremes) else []
+    return _any_of([*(F.col(name).between(*span) for span in spans), *nulls])

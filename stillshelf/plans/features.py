@@ -1,5 +1,7 @@
 """The feature table: clean training rows with their 45 prior outcome rates, and rate snapshots."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import TRAINING_ROWS
 from stillshelf.sources.scratch import materialize
-from stillshelf.sources.tables import CsvTable, Table
+from stillshelf.sources.tables import Commit, CsvTable, Table
 
 HISTORY_DAYS = 182
 ROW_KEY = ("club_nbr", "old_nbr", "run_date")
@@ -55,8 +57,8 @@ def with_rate_features(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return rated.fillna(0, subset=rows.columns)
 
 
-def write_snapshots(rates: DataFrame, snapshot_path: str) -> DataFrame:
-    """Replace each level's keyed table of latest rates, and its CSV copy, from stored ``rates``.
+def stage_snapshots(rates: DataFrame, snapshot_path: str) -> list[Commit]:
+    """Prepare each level's keyed table of latest rates, and beside it a copy in ``<path>_csv``.
 
     The nine tables change in one commit, so scoring never sees a mix of old and new levels.
     """
@@ -64,14 +66,29 @@ def write_snapshots(rates: DataFrame, snapshot_path: str) -> DataFrame:
     latest = rate_ops.latest_rates(rates).select(
         "level", rate_ops.level_key().alias("level_key"), *key_columns(), "run_date", *RATES
     )
-    stored = Table(spark, snapshot_path, per="level").replace(latest.hint("rebalance", "level"))
-    CsvTable(spark, f"{snapshot_path}/csv", stored.schema, per="level").replace(stored)
-    return stored
+    tables = [
+        CsvTable(spark, f"{snapshot_path.rstrip('/')}_csv", latest.schema, per="level"),
+        Table(spark, snapshot_path, per="level"),
+    ]
+    gathered = latest.hint("rebalance", "level")
+    return run_together(spark, *(partial(table.stage, gathered) for table in tables))
+
+
+def write_snapshots(rates: DataFrame, snapshot_path: str) -> DataFrame:
+    """Replace the snapshots by the latest of the stored ``rates``; return them as read back."""
+    for commit in stage_snapshots(rates, snapshot_path):
+        commit()
+    return Table(rates.sparkSession, snapshot_path).read()
 
 
 def attach_snapshots(rows: DataFrame, snapshot_path: str) -> DataFrame:
-    """Add the 45 stored rates to new list rows, batch or streaming; an unknown key gives nulls."""
+    """Add the 45 stored rates to new list rows; an unknown key gives nulls.
+
+    A stream works from its own copy, so that training can replace the snapshots meanwhile.
+    """
     snapshots = Table(rows.sparkSession, snapshot_path).read()
+    if rows.isStreaming:
+        snapshots = materialize(snapshots, per="level")
     return rate_ops.attach_rates(rows, snapshots, same_day=False)
 
 
@@ -117,7 +134,7 @@ def feature_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Write the feature table that the models learn from, and the snapshots that scoring needs."""
     outputs = Outputs(spark, output_dir)
     rows = materialize(clean_training_rows(spark, data_dir))
-    rates = materialize(rate_ops.prior_rates(rows))
+    rates = rate_ops.stored_rates(rows)
     features, _ = run_together(
         spark,
         lambda: outputs.table("features").replace(with_rate_features(rows, rates)),

@@ -7,11 +7,11 @@ from stillshelf.functions.draws import seeded_draw
 from stillshelf.functions.notes import fold_legacy
 from stillshelf.functions.numeric import whole_number
 from stillshelf.operators.dedup import number_copies
-from stillshelf.operators.rates import RATE_FEATURES, prior_rates
+from stillshelf.operators.rates import RATE_FEATURES, stored_rates
 from stillshelf.plans.features import ROW_KEY, with_rate_features
-from stillshelf.plans.publishing import current_cutoffs, refresh_published
-from stillshelf.plans.splits import rate_and_sample, with_sampled, write_splits
-from stillshelf.plans.training import TEST_COLUMNS, TrainingOptions, train_and_test
+from stillshelf.plans.publishing import current_cutoffs
+from stillshelf.plans.splits import Splits, rate_and_sample, with_sampled, write_splits
+from stillshelf.plans.training import TEST_COLUMNS, TrainingOptions, put_in_service, train_and_test
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import PRESPLIT_ROWS
@@ -49,6 +49,14 @@ def _identified(rows: DataFrame) -> DataFrame:
     return materialize(number_copies(rows, "copy_number").withColumn("row_hash", row_hash))
 
 
+def given_splits(
+    data_dir: str, outputs: Outputs, tables: tuple[str, str] = DEFAULT_TABLES
+) -> Splits:
+    """Enrich, balance and store the two tables as the three that training works from."""
+    rows = _identified(_read_combined(outputs.spark, data_dir, tables))
+    return write_splits(rate_and_sample(rows, _IDENTITY)[0], outputs, _IDENTITY)
+
+
 def presplit_feature_job(
     spark: SparkSession,
     data_dir: str,
@@ -57,7 +65,7 @@ def presplit_feature_job(
 ) -> DataFrame:
     """Write ``presplit_features``: both tables' rows with outcome rates taken over all of them."""
     rows = _read_combined(spark, data_dir, tables)
-    features = with_rate_features(rows, materialize(prior_rates(rows)))
+    features = with_rate_features(rows, stored_rates(rows))
     stored = Outputs(spark, output_dir).table("presplit_features").replace(features)
     return stored.select(
         "split", "log_id", *ROW_KEY, "event_note", *_INTEGER_COLUMNS, *RATE_FEATURES
@@ -86,7 +94,6 @@ def presplit_training_job(
 ) -> DataFrame:
     """Train and test the stack on a given split and refresh the cutoffs; return its scores."""
     outputs = Outputs(spark, output_dir)
-    features, _ = rate_and_sample(_identified(_read_combined(spark, data_dir, tables)), _IDENTITY)
-    run = train_and_test(write_splits(features, outputs, _IDENTITY), outputs, options)
-    refresh_published(current_cutoffs(outputs, data_dir), run.scored, outputs)
+    run = train_and_test(given_splits(data_dir, outputs, tables), outputs, options)
+    put_in_service(run, current_cutoffs(outputs, data_dir), outputs)
     return run.scored.select(*TEST_COLUMNS)

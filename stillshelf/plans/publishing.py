@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillshelf.concurrency import run_together
@@ -63,10 +63,15 @@ def refresh_published(cutoffs: DataFrame, scored: DataFrame, outputs: Outputs) -
     return outputs.published_cutoffs.replace(refreshed).select(*refreshed.columns)
 
 
+def own_cutoff() -> Column:
+    """The one of its store's two cutoffs that applies to a list row."""
+    cancelled, nosales = F.col("cancelled_club_thresh"), F.col("nosales_club_thresh")
+    return F.when(is_cancelled(), cancelled).otherwise(nosales)
+
+
 def rank_worklists(lists: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """The special items and those that reach their store's cutoff, numbered per store and day."""
-    cancelled, nosales = F.col("cancelled_club_thresh"), F.col("nosales_club_thresh")
-    cutoff = F.when(is_cancelled(), cancelled).otherwise(nosales)
+    cutoff = own_cutoff()
     listed = (
         first_listings(lists)
         .join(broadcast_if_small(cutoffs), "club_nbr", "left")

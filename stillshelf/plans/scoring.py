@@ -1,5 +1,7 @@
 """Score new list rows from saved files alone: the stacked model and the rate snapshots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stillshelf.functions.scores import action_score, predicted_note
@@ -7,7 +9,7 @@ from stillshelf.ml.learners import Settings
 from stillshelf.ml.stack import StackedModel
 from stillshelf.ml.store import SavedModel
 from stillshelf.outcomes import PROBABILITY_COLUMNS
-from stillshelf.plans.features import SNAPSHOTS, attach_snapshots
+from stillshelf.plans.features import SNAPSHOTS, attach_snapshots, write_snapshots
 from stillshelf.plans.splits import prepare_splits
 from stillshelf.plans.training import STACKED_MODEL, TrainingOptions, obtain_stack
 from stillshelf.sources.inputs import read_input
@@ -15,12 +17,15 @@ from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import CANDIDATE_ITEMS
 
 
-def score_candidates(candidates: DataFrame, model_path: str, snapshot_path: str) -> DataFrame:
+def score_candidates(
+    candidates: DataFrame, model_path: str, snapshot_path: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each candidate's class probabilities, cutoff score and likeliest note, batch or streaming."""
     stack = SavedModel(candidates.sparkSession, model_path).load(StackedModel)
     return stack.transform(attach_snapshots(candidates, snapshot_path)).select(
         "candidate_id",
         "club_nbr",
+        *keep,
         *PROBABILITY_COLUMNS,
         action_score().alias("raw_score"),
         predicted_note().alias("predicted"),
@@ -44,8 +49,9 @@ def score_job(
 def train_for_scoring(data_dir: str, outputs: Outputs, settings: Settings) -> tuple[str, str]:
     """Train and save the stack and the snapshots; return the paths of both."""
     rows = read_input(outputs.spark, data_dir, "training_rows")
-    splits = prepare_splits(rows, outputs, snapshots=True)
+    splits = prepare_splits(rows, outputs)
     obtain_stack(splits, outputs, TrainingOptions(settings=settings))
+    write_snapshots(splits.rates, outputs.path(SNAPSHOTS))
     return outputs.path(STACKED_MODEL), outputs.path(SNAPSHOTS)
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +12,15 @@ from stillshelf.concurrency import run_together
 from stillshelf.functions.draws import DEFAULT_SEED, random_fold
 from stillshelf.functions.notes import class_index
 from stillshelf.operators import sampling
-from stillshelf.operators.rates import prior_rates
+from stillshelf.operators.rates import stored_rates
 from stillshelf.outcomes import NO_ACTION
 from stillshelf.plans.features import (
     ROW_KEY,
-    SNAPSHOTS,
     clean_rows,
     clean_training_rows,
+    is_trainable,
+    trailing_days,
     with_rate_features,
-    write_snapshots,
 )
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
@@ -34,11 +34,12 @@ NO_ACTION_ONE_IN = 11
 
 @dataclass(frozen=True)
 class Splits:
-    """The three stored tables that training works from."""
+    """The three stored tables that training works from, and the ``rates`` to score new rows by."""
 
     train: DataFrame
     test: DataFrame
     undersampled: DataFrame
+    rates: DataFrame | None = None
 
 
 def is_train() -> Column:
@@ -56,13 +57,23 @@ def with_split(rows: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
-def summarize_split(rows: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """One row: the first test date, the size of each side, and the train side's percentage."""
-    return with_split(rows, test_days).agg(
+def clean_rows_per_day(training_rows: DataFrame) -> DataFrame:
+    """The ``count`` of rows that cleaning leaves of each day, found from their keys alone."""
+    keys = training_rows.where(is_trainable()).select(*ROW_KEY).distinct()
+    return keys.groupBy("run_date").count()
+
+
+def summarize_split(days: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+    """From a ``count`` per day: the first test date, each side's size and the train percentage."""
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    return with_split(days, test_days).agg(
         _split_date(test_days).alias("split_date"),
-        F.count_if(is_train()).alias("train_rows"),
-        F.count_if(~is_train()).alias("test_rows"),
-        F.try_divide(F.count_if(is_train()) * 100, F.count("*")).alias("train_percent"),
+        rows_where(is_train()).alias("train_rows"),
+        rows_where(~is_train()).alias("test_rows"),
+        F.try_divide(rows_where(is_train()) * 100, F.sum("count")).alias("train_percent"),
     )
 
 
@@ -78,7 +89,7 @@ def with_sampled(
 def rate_and_sample(rows: DataFrame, key: Sequence[str] = ROW_KEY) -> tuple[DataFrame, DataFrame]:
     """From stored rows with a ``split``: their features with ``sampled``, and their rates."""
     marked, rates = run_together(
-        rows.sparkSession, lambda: with_sampled(rows, key), lambda: materialize(prior_rates(rows))
+        rows.sparkSession, lambda: with_sampled(rows, key), lambda: stored_rates(rows)
     )
     return with_rate_features(marked, rates), rates
 
@@ -103,24 +114,23 @@ def read_splits(outputs: Outputs) -> Splits:
     return Splits(rows.where(is_train()), rows.where(~is_train()), undersampled)
 
 
-def prepare_splits(training_rows: DataFrame, outputs: Outputs, snapshots: bool = False) -> Splits:
-    """Clean, enrich, split, balance and store raw training rows, with rate snapshots on request."""
+def prepare_splits(training_rows: DataFrame, outputs: Outputs) -> Splits:
+    """Clean, enrich, split, balance and store raw training rows."""
     rows = materialize(clean_rows(training_rows))
     (features, rates), summary = run_together(
-        outputs.spark, lambda: rate_and_sample(with_split(rows)), summarize_split(rows).first
+        outputs.spark,
+        lambda: rate_and_sample(with_split(rows)),
+        summarize_split(rows.groupBy("run_date").count()).first,
     )
     log.info("split at %s; train share %s%%", summary.split_date, summary.train_percent)
     notes = {"split_date": str(summary.split_date), "train_percent": summary.train_percent}
-    writes = [lambda: write_splits(features, outputs, **notes)]
-    if snapshots:
-        writes.append(lambda: write_snapshots(rates, outputs.path(SNAPSHOTS)))
-    return run_together(outputs.spark, *writes)[0]
+    return replace(write_splits(features, outputs, **notes), rates=rates)
 
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows with their ``split``, as a plan over scratch tables that keeps nothing."""
     rows = materialize(clean_training_rows(spark, data_dir))
-    return with_rate_features(with_split(rows), materialize(prior_rates(rows)))
+    return with_rate_features(with_split(rows), stored_rates(rows))
 
 
 def split_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,7 +142,8 @@ def split_job(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the split would fall and how large its sides would be, without building features."""
-    return summarize_split(materialize(clean_training_rows(spark, data_dir).select("run_date")))
+    rows = read_input(spark, data_dir, "training_rows")
+    return summarize_split(trailing_days(materialize(clean_rows_per_day(rows))))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +14,28 @@ from stillshelf.concurrency import run_together
 from stillshelf.functions.notes import is_stock_action
 from stillshelf.functions.scores import rank_score
 from stillshelf.ml.learners import LEARNERS, Settings
-from stillshelf.ml.stack import STACK, StackedModel, Stage1, fit_stage1, fit_stage2
+from stillshelf.ml.stack import (
+    STACK,
+    StackedModel,
+    Stage1,
+    fit_stage1,
+    fit_stage2,
+    with_stage1_ranks,
+)
 from stillshelf.ml.store import SavedModel
 from stillshelf.operators.auc import exact_auc
 from stillshelf.operators.registry import AUC_GATE, register_version
 from stillshelf.outcomes import PROBABILITY_COLUMNS
 from stillshelf.plans.cutoffs import calibrate
-from stillshelf.plans.features import ROW_KEY
+from stillshelf.plans.features import ROW_KEY, SNAPSHOTS, stage_snapshots
 from stillshelf.plans.matching import DEFAULT_JOB_DATE
 from stillshelf.plans.promotion import current_registry
-from stillshelf.plans.publishing import current_cutoffs, refresh_published
+from stillshelf.plans.publishing import current_cutoffs, recent_cutoffs, with_fresh_nosales
 from stillshelf.plans.splits import Splits, prepare_splits, read_splits
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
+from stillshelf.sources.schemas import TRAINING_ROWS
+from stillshelf.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +61,7 @@ class TrainingOptions:
     stage1_path: str | None = None
     stack_path: str | None = None
     model_name: str = "shelf_prod"
+    training_table: str = "training_rows"
     settings: Settings = Settings()
 
     def __post_init__(self) -> None:
@@ -62,11 +73,20 @@ class TrainingOptions:
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A stack, its stored scores of the test rows, and its AUC on them if they were held out."""
+    """A saved stack that is not yet in service, and what goes with it.
 
-    stack: StackedModel
+    That is its stored scores of the test rows, the AUC of each model on them if they were held out,
+    and the rates that it learned from if new rows are to be scored by them.
+    """
+
+    saved: SavedModel
     scored: DataFrame
-    auc: float | None
+    aucs: dict[str, float | None]
+    rates: DataFrame | None = None
+
+    @property
+    def auc(self) -> float | None:
+        return self.aucs.get(STACK)
 
 
 def save_stage1(spark: SparkSession, stage1: Stage1, path: str, settings: Settings) -> None:
@@ -87,18 +107,19 @@ def load_stage1(spark: SparkSession, path: str) -> Stage1:
     return dict(zip(LEARNERS, run_together(spark, *loads)))
 
 
-def write_test_scores(stack: StackedModel, test: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write ``scored_test``: the stack's probabilities, and every model's ranking score."""
-    scored = stack.transform(test).select(
-        *ROW_KEY,
-        "central_dt",
-        "event_note",
-        is_stock_action(F.col("event_note")).cast("int").alias("act_bool"),
-        *PROBABILITY_COLUMNS,
-        rank_score().alias("rank"),
-        *(f"{name}_rank" for name in LEARNERS),
-    )
-    return outputs.table("scored_test").replace(scored)
+def write_test_scores(
+    stack: StackedModel, test: DataFrame, outputs: Outputs, stage1: Stage1 | None = None
+) -> DataFrame:
+    """Write ``scored_test``: the test rows with the stack's probabilities and each model's rank.
+
+    The stage-1 ranks are those of ``stage1``, or else of the models inside the stack.
+    """
+    scored = stack.transform(test)
+    if stage1 and stage1 is not stack.stage1:
+        scored = with_stage1_ranks(scored, stage1)
+    act_bool = is_stock_action(F.col("event_note")).cast("int")
+    labelled = scored.withColumns({"act_bool": act_bool, "rank": rank_score()})
+    return outputs.table("scored_test").replace(labelled)
 
 
 def compare_models(scored: DataFrame) -> DataFrame:
@@ -113,21 +134,30 @@ def compare_models(scored: DataFrame) -> DataFrame:
 def _train_for_production(splits: Splits, outputs: Outputs, settings: Settings) -> TrainingRun:
     stage1 = fit_stage1(splits.undersampled, settings)
     stage2 = fit_stage2(splits.train.unionByName(splits.test), stage1, settings)
-    latest = SavedModel(outputs.spark, outputs.path(LATEST_MODEL))
-    latest.replace(
+    saved = SavedModel(outputs.spark, Outputs(outputs.spark).path(STACKED_MODEL))
+    saved.replace(
         StackedModel(stage1, stage2.model),
         settings=asdict(settings),
         stage2_rows=stage2.fit_rows + stage2.validation_rows,
     )
-    reloaded = latest.load(StackedModel)
-    return TrainingRun(reloaded, write_test_scores(reloaded, splits.test, outputs), auc=None)
+    scored = write_test_scores(saved.load(StackedModel), splits.test, outputs)
+    return TrainingRun(saved, scored, aucs={}, rates=splits.rates)
+
+
+def _saved_stack(outputs: Outputs, options: TrainingOptions) -> SavedModel:
+    return SavedModel(outputs.spark, options.stack_path or outputs.path(STACKED_MODEL))
 
 
-def obtain_stack(splits: Splits, outputs: Outputs, options: TrainingOptions) -> StackedModel:
-    """Train and save each stage, or load it, as the flags say. Test rows are never fitted."""
+def obtain_stack(
+    splits: Splits, outputs: Outputs, options: TrainingOptions
+) -> tuple[Stage1, StackedModel]:
+    """Train and save each stage, or load it, as the flags say. Test rows are never fitted.
+
+    A loaded stack has its own stage-1 models, which need not be the ones that are returned.
+    """
     spark, settings = outputs.spark, options.settings
     stage1_path = options.stage1_path or outputs.path(STAGE1_MODELS)
-    saved_stack = SavedModel(spark, options.stack_path or outputs.path(STACKED_MODEL))
+    saved_stack = _saved_stack(outputs, options)
 
     def second_stage(stage1: Stage1) -> StackedModel:
         if options.stage2 == "load":
@@ -137,23 +167,44 @@ def obtain_stack(splits: Splits, outputs: Outputs, options: TrainingOptions) ->
         return stack
 
     if options.stage1 == "load":
-        return second_stage(load_stage1(spark, stage1_path))
+        stage1 = load_stage1(spark, stage1_path)
+        return stage1, second_stage(stage1)
     stage1 = fit_stage1(splits.undersampled, settings)
     saving = partial(save_stage1, spark, stage1, stage1_path, settings)
-    return run_together(spark, partial(second_stage, stage1), saving)[0]
+    return stage1, run_together(spark, partial(second_stage, stage1), saving)[0]
 
 
 def train_and_test(splits: Splits, outputs: Outputs, options: TrainingOptions) -> TrainingRun:
-    """Obtain the stack, score the test rows with it, and make it the latest model."""
+    """Obtain the models and score the test rows with them. Nothing that is in service changes."""
     if options.mode == "prod":
         return _train_for_production(splits, outputs, options.settings)
-    stack = obtain_stack(splits, outputs, options)
-    scored = write_test_scores(stack, splits.test, outputs)
+    stage1, stack = obtain_stack(splits, outputs, options)
+    scored = write_test_scores(stack, splits.test, outputs, stage1)
     aucs = dict(compare_models(scored).select("model", "auc").collect())
     log.info("test AUC per model: %s", aucs)
+    return TrainingRun(_saved_stack(outputs, options), scored, aucs, splits.rates)
+
+
+def put_in_service(run: TrainingRun, cutoffs: DataFrame | None, outputs: Outputs) -> None:
+    """Make a run's stack the latest model, with its snapshots and ``cutoffs`` moved to its scale.
+
+    All are written out of sight first, so a failure in any of them leaves all as they were.
+    """
     latest = SavedModel(outputs.spark, outputs.path(LATEST_MODEL))
-    latest.replace(stack, stack_auc=aucs.get(STACK), test_aucs=aucs)
-    return TrainingRun(stack, scored, aucs.get(STACK))
+    tested = {"stack_auc": run.auc, "test_aucs": run.aucs} if run.aucs else {}
+    stagings = [lambda: [latest.stage_copy(run.saved, **tested)]]
+    if run.rates is not None:
+        stagings.append(lambda: stage_snapshots(run.rates, outputs.path(SNAPSHOTS)))
+    if cutoffs is not None:
+        refreshed = with_fresh_nosales(cutoffs, recent_cutoffs(run.scored))
+        stagings.append(lambda: [outputs.published_cutoffs.stage(refreshed)])
+    for commit in chain.from_iterable(run_together(outputs.spark, *stagings)):
+        commit()
+
+
+def registered_model(outputs: Outputs, run_id: str) -> SavedModel:
+    """Where the stack of a registered run is kept."""
+    return SavedModel(outputs.spark, outputs.path(f"{REGISTERED_MODELS}/{run_id}"))
 
 
 def register(run: TrainingRun, name: str, run_id: str, data_dir: str, outputs: Outputs) -> None:
@@ -164,9 +215,9 @@ def register(run: TrainingRun, name: str, run_id: str, data_dir: str, outputs: O
     if run.auc is None or run.auc < AUC_GATE:
         log.info("run %s is not registered; its held-out AUC is %s", run_id, run.auc)
         return
-    kept = SavedModel(outputs.spark, outputs.path(f"{REGISTERED_MODELS}/{run_id}"))
+    kept = registered_model(outputs, run_id)
     if not kept.exists():
-        kept.replace(run.stack, stack_auc=run.auc)
+        kept.stage_copy(run.saved, stack_auc=run.auc)()
     registry = current_registry(outputs, data_dir)
     outputs.registry.replace(register_version(registry, name, run_id, kept.notes()["stack_auc"]))
 
@@ -175,12 +226,9 @@ def run_training(
     training_rows: DataFrame, data_dir: str, outputs: Outputs, options: TrainingOptions, run_id: str
 ) -> TrainingRun:
     """The whole training job on the given rows."""
-    run = train_and_test(prepare_splits(training_rows, outputs, snapshots=True), outputs, options)
-    run_together(
-        outputs.spark,
-        partial(refresh_published, current_cutoffs(outputs, data_dir), run.scored, outputs),
-        partial(register, run, options.model_name, run_id, data_dir, outputs),
-    )
+    run = train_and_test(prepare_splits(training_rows, outputs), outputs, options)
+    put_in_service(run, current_cutoffs(outputs, data_dir), outputs)
+    register(run, options.model_name, run_id, data_dir, outputs)
     return run
 
 
@@ -196,7 +244,7 @@ def training_job(
     The stack becomes the latest model, and the cutoffs follow it, whatever its AUC; only the
     registry is gated. Returns the scored test rows.
     """
-    rows = read_input(spark, data_dir, "training_rows")
+    rows = read_input(spark, data_dir, options.training_table, TRAINING_ROWS)
     outputs = Outputs(spark, output_dir)
     run = run_training(rows, data_dir, outputs, options, run_id or uuid.uuid4().hex)
     return run.scored.select(*TEST_COLUMNS)
@@ -235,8 +283,9 @@ def training_job_resume(
 
     def rank_after(stage2: str, name: str) -> DataFrame:
         options = TrainingOptions(stage1="load", stage2=stage2, settings=settings)
-        scored = train_and_test(read_splits(outputs), outputs, options).scored
-        return scored.select(*ROW_KEY, "act_bool", F.col("rank").alias(name))
+        run = train_and_test(read_splits(outputs), outputs, options)
+        put_in_service(run, None, outputs)
+        return materialize(run.scored.select(*ROW_KEY, "act_bool", F.col("rank").alias(name)))
 
     resumed = rank_after("train", "rank_resumed")
     return resumed.join(rank_after("load", "rank_loaded"), [*ROW_KEY, "act_bool"])
@@ -249,16 +298,18 @@ def combined_job(
     as_of: date = DEFAULT_JOB_DATE,
     options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
-    """Run both weekly jobs side by side, and publish once, only if both succeed.
+    """Run both weekly jobs, and change the model, snapshots and cutoffs only if both succeed.
 
-    Cancelled cutoffs come from the log and nosales cutoffs from the new model. Returns the
-    published table as read back.
+    Cancelled cutoffs come from the log and nosales cutoffs from the new model. A repeated match key
+    fails the job before anything is fitted. Returns the published table as read back.
     """
     outputs = Outputs(spark, output_dir)
-    rows = read_input(spark, data_dir, "training_rows")
-    cutoffs, run = run_together(
+    rows = read_input(spark, data_dir, options.training_table, TRAINING_ROWS)
+    cutoffs, splits = run_together(
         spark,
-        lambda: calibrate(spark, data_dir, outputs, as_of),
-        lambda: train_and_test(prepare_splits(rows, outputs, snapshots=True), outputs, options),
+        partial(calibrate, spark, data_dir, outputs, as_of),
+        partial(prepare_splits, rows, outputs),
     )
-    return refresh_published(cutoffs, run.scored, outputs)
+    put_in_service(train_and_test(splits, outputs, options), cutoffs, outputs)
+    published = outputs.published_cutoffs.read()
+    return published.select("club_nbr", "cancelled_club_thresh", "nosales_club_thresh")

@@ -17,7 +17,7 @@ from stillshelf.plans.training import TrainingOptions, run_training
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import WEEKLY_JOURNAL
-from stillshelf.sources.scratch import scratch_scope
+from stillshelf.sources.scratch import materialize, scratch_scope
 from stillshelf.sources.tables import small_table
 
 _FRIDAY = 4
@@ -102,10 +102,10 @@ def weekly_cycle_replay(
                 continue
             if finished and str(day) < max(finished):
                 raise ValueError(f"replaying {day} would undo the later step of {max(finished)}")
-            before = current_cutoffs(outputs, data_dir)
             with scratch_scope():
+                before = materialize(current_cutoffs(outputs, data_dir))
                 entry = {"step_date": day} | step(data_dir, outputs, options, day)
-            entry |= _cutoff_figures(before, outputs.published_cutoffs.read())
+                entry |= _cutoff_figures(before, outputs.published_cutoffs.read())
             row = tuple(entry.get(name) for name in WEEKLY_JOURNAL.names)
             journal.replace_slices(small_table(spark, [row], WEEKLY_JOURNAL))
     return journal.read()

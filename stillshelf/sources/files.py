@@ -1,7 +1,7 @@
 """Small files and listings, through Hadoop so that they work wherever Spark can write."""
 
 import uuid
-from collections.abc import Sequence
+from copy import copy
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,22 +20,47 @@ class SharedPath:
         self._text = path
         self._fs, self._path = _resolve(spark, path)
 
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        child = copy(self)
+        child._text, child._path = f"{self._text}/{name}", self._path.suffix(f"/{name}")
+        return child
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths below this folder that match ``pattern``, relative to it and sorted."""
-        depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in self._matches(pattern))
-        return ["/".join(path.split("/")[-depth:]) for path in found]
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name in this folder that matches ``pattern`` and sorts last."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def glob(self, pattern: str) -> dict[str, int]:
+        """The size of each path below this folder that matches ``pattern``, relative to it."""
+        depth = pattern.count("/") + 1
+        return {
+            "/".join(status.getPath().toString().split("/")[-depth:]): status.getLen()
+            for status in self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        }
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this file or folder, if it is still there, to a path that is free."""
+        if not self.exists():
+            return
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"another writer created {target} first")
+
+    def copy_to(self, target: "SharedPath") -> None:
+        """Copy this file or folder, which should be small, to a path that is free."""
+        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(self._fs, self._path, target._fs, target._path, False, self._fs.getConf())
 
-    def _matches(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+    def remove(self) -> None:
+        """Remove a file or folder that this run has made."""
+        self._fs.delete(self._path, True)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -53,8 +78,7 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(f"another writer created {self._text} first")
+        draft.move_to(self)
 
 
 class TemporaryFolder:

@@ -1,16 +1,19 @@
-"""Outputs that are replaced all at once or not at all.
+"""Outputs at fixed paths, which any tool can read and a stopped job leaves whole.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a stopped job would leave
-stores without cutoffs, and a job could not read the table it replaces. Here every write goes to a
-new ``version=...`` folder, and a small numbered file in ``_commits`` then makes it current. Nothing
-is ever deleted; ``superseded`` names the folders that a retention policy may expire. One
-application writes to a table at a time.
+stores without cutoffs, and a job could not read the table it replaces. Here every write is staged
+in a hidden ``_stillshelf`` folder beside the table and then renamed into place, and a restart
+finishes a swap that was cut short. What is replaced goes if this run wrote it. Anything else is
+only moved aside, and ``superseded`` names it for a retention policy. One application writes to a
+table at a time.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -19,9 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stillshelf.sources.csv_files import read_csv, write_csv
+from stillshelf.sources.csv_files import in_header_order, read_csv, write_csv
 from stillshelf.sources.files import SharedPath
 
+Commit = Callable[[], None]
+
+# The folders, by their id, and the files, by their path, that this run has made and may remove.
+_made_here: set[str] = set()
+
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few rows, or none, as a table. Going through Arrow, it needs no Python workers."""
@@ -30,56 +38,93 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-class VersionedFolder:
-    """A location whose current content is named by its newest commit."""
-
-    _VERSIONS = "version=*"
+class Output:
+    """A path, with a hidden working folder beside it and a record of its current content."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        parent, slash, name = self.path.rpartition("/")
+        self._home = SharedPath(spark, self.path)
+        self._work = SharedPath(spark, f"{parent}{slash}_stillshelf/{name}")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._commit_number() > 0
+        return bool(self._record())
 
     def notes(self) -> dict[str, Any]:
         """The facts that were recorded together with the current content."""
-        return self._current()["notes"] if self.exists() else {}
+        return self._record().get("notes", {})
 
-    def folders(self) -> list[str]:
-        """Where the current content lies, for readers that do not use this library."""
-        return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
+    def writes(self) -> int:
+        """How often the content has been changed."""
+        return self._record().get("writes", 0)
 
     def superseded(self) -> list[str]:
-        """Version folders with nothing current in them. Ask while no job is writing here."""
-        versions = set(SharedPath(self.spark, self.path).glob(self._VERSIONS))
-        unused = versions - set(self._current()["folders"])
-        return [f"{self.path}/{name}" for name in sorted(unused)]
-
-    @staticmethod
-    def _new_version() -> str:
-        return f"version=v{uuid.uuid4().hex}"
-
-    def _commit_file(self, number: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_commits/{number:010d}.json")
+        """Where replaced content of other runs has been put. Nothing reads it any more."""
+        return [f"{self._work}/{name}" for name in self._work.glob("retired-*")]
 
-    def _commit_number(self) -> int:
-        newest = SharedPath(self.spark, f"{self.path}/_commits").last_match("*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+    def _record(self) -> dict[str, Any]:
+        raise NotImplementedError
 
-    def _current(self) -> dict[str, Any]:
-        number = self._commit_number()
-        if not number:
+    def _require_content(self) -> None:
+        if not self.exists():
             raise FileNotFoundError(f"nothing has been saved at {self.path}")
-        return json.loads(self._commit_file(number).read_text())
 
-    def _commit(self, folders: list[str], notes: dict[str, Any], **details: Any) -> None:
-        record = json.dumps({"folders": folders, "notes": notes, **details})
-        self._commit_file(self._commit_number() + 1).create_text(record)
-
-
-class Table(VersionedFolder):
+    def _schema(self) -> StructType:
+        self._require_content()
+        return StructType.fromJson(self._record()["schema"])
+
+
+class ReplacedFolder(Output):
+    """An output whose whole folder is swapped for the next."""
+
+    _RECORD = "_table.json"
+
+    def location(self) -> SharedPath:
+        """The path itself, unless a job stopped between moving the old folder and the new one."""
+        incoming = self._work / "incoming"
+        return incoming if incoming.exists() and not self._home.exists() else self._home
+
+    def _record(self) -> dict[str, Any]:
+        return self._record_in(self.location())
+
+    def _record_in(self, folder: SharedPath) -> dict[str, Any]:
+        file = folder / self._RECORD
+        return json.loads(file.read_text()) if file.exists() else {}
+
+    def _stage(self, write: Callable[[str], object], **facts: Any) -> Commit:
+        write_id = uuid.uuid4().hex
+        staged = self._work / f"staged-{write_id}"
+        try:
+            write(str(staged))
+        except Exception:
+            staged.remove()
+            raise
+        record = {"id": write_id, "writes": self.writes() + 1, **facts}
+        (staged / self._RECORD).create_text(json.dumps(record))
+        _made_here.add(write_id)
+        return partial(self._commit, staged)
+
+    def _commit(self, staged: SharedPath) -> None:
+        incoming = self._work / "incoming"
+        if not self._home.exists():
+            incoming.move_to(self._home)
+        outgoing = [self._retire(incoming)]
+        staged.move_to(incoming)
+        outgoing.append(self._retire(self._home))
+        incoming.move_to(self._home)
+        for folder in outgoing:
+            if self._record_in(folder).get("id") in _made_here:
+                folder.remove()
+
+    def _retire(self, folder: SharedPath) -> SharedPath:
+        retired = self._work / f"retired-{uuid.uuid4().hex}"
+        folder.move_to(retired)
+        return retired
+
+
+class Table(ReplacedFolder):
     """A Parquet table that is replaced whole.
 
     With ``per``, it is a set of tables: one folder per value of that column, each readable on its
@@ -90,60 +135,69 @@ class Table(VersionedFolder):
         super().__init__(spark, path)
         self._partition_by = [per] if per else []
 
+    def stage(self, rows: DataFrame, **notes: Any) -> Commit:
+        """Write ``rows`` out of sight. Calling the result makes them the table's content."""
+        return self._stage(partial(self._write, rows), notes=notes, schema=rows.schema.jsonValue())
+
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Make ``rows`` the table's content, and return them as read back."""
-        version = self._new_version()
-        self._write(rows, f"{self.path}/{version}")
-        self._commit([version], notes, schema=rows.schema.jsonValue())
+        """Make ``rows``, which may read the table, its content; return them as read back."""
+        self.stage(rows, **notes)()
         return self.read()
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame stays valid when the table is replaced later."""
-        current = self._current()
-        schema = StructType.fromJson(current["schema"])
-        return self._read(f"{self.path}/{current['folders'][0]}", schema).select(*schema.names)
+        """The current rows. The DataFrame is valid until the table is replaced."""
+        schema = self._schema()
+        return self.spark.read.schema(schema).parquet(str(self.location())).select(*schema.names)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy=self._partition_by)
 
-    def _read(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder)
-
 
 class CsvTable(Table):
-    """A table of CSV files with headers, in the columns of a declared schema."""
+    """A table of CSV files with headers and a declared schema, whichever tool wrote it last."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, per: str | None = None):
         super().__init__(spark, path, per)
         self.schema = schema
 
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        return super().replace(rows.select(*self.schema.names), **notes)
+    def exists(self) -> bool:
+        return self.location().exists()
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows, folder, self._partition_by)
+    def read(self) -> DataFrame:
+        self._require_content()
+        path = str(self.location())
+        schema = self.schema if self._record() else in_header_order(self.spark, path, self.schema)
+        return read_csv(self.spark, path, schema).select(*self.schema.names)
 
-    def _read(self, folder: str, schema: StructType) -> DataFrame:
-        return read_csv(self.spark, folder, self.schema)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        write_csv(rows.select(*self.schema.names), folder, self._partition_by)
 
 
-class SlicedTable(VersionedFolder):
-    """A Parquet table with one folder per value of ``column``, written slice by slice.
+class SlicedTable(Output):
+    """A Parquet table with one folder per value of ``column``, changed file by file.
 
-    The values are dates, and never null. Threads may share one such object.
+    A change is first written down, and then its files are moved. The values are dates, and never
+    null. Threads may share one such object.
     """
 
-    _VERSIONS = "*=*/version=*"
+    # A slice with this many small files has them rewritten as one.
     _MAX_PARTS = 16
+    _SMALL_BYTES = 8 * 1024 * 1024
+    _ROWS_PER_FILE = 1_000_000
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         super().__init__(spark, path)
         self.column = column
-        self._writing = threading.Lock()
+        self._writing = threading.RLock()
 
     def slices(self) -> set[str]:
         """The values that have been written, as text, including those that came out empty."""
-        return set(self._parts())
+        return set(self._record().get("slices", ()))
+
+    def files(self, only: Iterable | None = None) -> dict[str, int]:
+        """The size of each file of all slices, or ``only`` of some, by its path in the table."""
+        wanted = self._known(only)
+        return self._home.glob(f"{self.column}={{{','.join(wanted)}}}/*.parquet") if wanted else {}
 
     def replace_slices(
         self, rows: DataFrame, covers: Iterable = (), expires: Iterable = (), **notes: Any
@@ -154,46 +208,99 @@ class SlicedTable(VersionedFolder):
         table.
         """
         with self._writing:
-            parts = self._parts() | {str(value): [] for value in covers} | self._write(rows)
-            for value in expires:
-                parts.pop(str(value), None)
-            self._commit_parts(parts, rows.schema, notes)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to their slices. A slice with many parts is rewritten as one."""
+            write_id, added = self._write(rows)
+            replaced, expired = {*map(str, covers), *map(_slice_of, added)}, set(map(str, expires))
+            dropped, slices = self.files(replaced | expired), (self.slices() | replaced) - expired
+            self._commit(write_id, added, dropped, slices, rows.schema, notes)
+
+    def crowded_files(self, only: Iterable | None = None) -> list[str]:
+        """The small files of the slices that have many, for the next write to take in."""
+        small = [file for file, size in self.files(only).items() if size < self._SMALL_BYTES]
+        per_slice = Counter(map(_slice_of, small))
+        return [file for file in small if per_slice[_slice_of(file)] >= self._MAX_PARTS]
+
+    def append(self, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
+        """Add ``rows`` to their slices and take the given files out, in one commit."""
+        with self._writing:
+            write_id, added = self._write(rows)
+            slices = self.slices() | set(map(_slice_of, added))
+            self._commit(write_id, added, instead_of, slices, rows.schema, self.notes())
+
+    def read(self, only: Iterable | None = None, with_file: bool = False) -> DataFrame:
+        """The rows of all slices, or ``only`` of some, on request with the ``file`` of each."""
+        return self.read_paths([f"{self.column}={value}" for value in self._known(only)], with_file)
+
+    def read_paths(self, paths: Collection[str], with_file: bool = False) -> DataFrame:
+        """The rows of some of the table's folders or files; the others are not even listed."""
+        schema = self._schema()
+        if paths:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*(f"{self.path}/{path}" for path in paths))
+            file = F.substring_index("_metadata.file_path", "/", -2)
+        else:
+            rows, file = small_table(self.spark, [], schema), F.lit("")
+        return rows.select(*schema.names, *([file.alias("file")] if with_file else []))
+
+    def _known(self, only: Iterable | None) -> list[str]:
+        return sorted(self.slices() if only is None else self.slices() & set(map(str, only)))
+
+    def _record(self) -> dict[str, Any]:
         with self._writing:
-            parts = self._parts()
-            crowded = [value for value, held in parts.items() if len(held) >= self._MAX_PARTS]
-            if crowded:
-                rows = rows.unionByName(self.read(crowded))
-                parts |= {value: [] for value in crowded}
-            for value, written in self._write(rows).items():
-                parts[value] = parts.get(value, []) + written
-            self._commit_parts(parts, rows.schema, self.notes())
-
-    def read(self, only: Iterable | None = None) -> DataFrame:
-        """The current rows of all slices, or ``only`` of some; the others are not even listed."""
-        current = self._current()
-        schema, parts = StructType.fromJson(current["schema"]), current["slices"]
-        wanted = parts if only is None else sorted(set(map(str, only)))
-        folders = [f"{self.path}/{folder}" for value in wanted for folder in parts.get(value, [])]
-        if not folders:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.fieldNames())
-
-    def _parts(self) -> dict[str, list[str]]:
-        return self._current()["slices"] if self.exists() else {}
-
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        version = self._new_version()
-        stamped = rows.withColumn("version", F.lit(version.removeprefix("version=")))
-        stamped.write.mode("append").partitionBy(self.column, "version").parquet(self.path)
-        folders = SharedPath(self.spark, self.path).glob(f"{self.column}=*/{version}")
-        return {folder.partition("/")[0].partition("=")[2]: [folder] for folder in folders}
-
-    def _commit_parts(
-        self, parts: dict[str, list[str]], schema: StructType, notes: dict[str, Any]
+            for name in self._work.glob("pending-*"):
+                self._carry_out(json.loads((self._work / name).read_text()))
+            for name in self._home.glob("_table-*"):
+                return json.loads((self._home / name).read_text())
+            return {}
+
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+        write_id = uuid.uuid4().hex
+        staged = self._work / f"staged-{write_id}"
+        writer = rows.write.option("maxRecordsPerFile", self._ROWS_PER_FILE)
+        writer.parquet(str(staged), partitionBy=self.column)
+        added = list(staged.glob(f"{self.column}=*/*.parquet"))
+        own_files = (f"{self.path}/{file}" for file in (*added, f"_table-{write_id}"))
+        _made_here.update([write_id, *own_files])
+        return write_id, added
+
+    def _commit(
+        self,
+        write_id: str,
+        added: list[str],
+        dropped: Collection[str],
+        slices: set[str],
+        schema: StructType,
+        notes: dict[str, Any],
     ) -> None:
-        folders = sorted(folder for held in parts.values() for folder in held)
-        self._commit(folders, notes, slices=parts, schema=schema.jsonValue())
+        for value in slices - self.slices():
+            (self._home / f"{self.column}={value}").make_folder()
+        record = {
+            "id": write_id,
+            "writes": self.writes() + 1,
+            "added": added,
+            "dropped": [*dropped, *self._home.glob("_table-*")],
+            "slices": sorted(slices),
+            "schema": schema.jsonValue(),
+            "notes": notes,
+        }
+        (self._work / f"pending-{write_id}").create_text(json.dumps(record))
+        self._carry_out(record)
+
+    def _carry_out(self, record: dict[str, Any]) -> None:
+        """Move a recorded change's files. Every name is unique, so this is safe to repeat."""
+        write_id = record["id"]
+        staged = self._work / f"staged-{write_id}"
+        for file in record["dropped"]:
+            if f"{self.path}/{file}" in _made_here:
+                (self._home / file).remove()
+                _made_here.discard(f"{self.path}/{file}")
+            else:
+                (self._home / file).move_to(self._work / f"retired-{write_id}/{file}")
+        for file in record["added"]:
+            (staged / file).move_to(self._home / file)
+        (self._work / f"pending-{write_id}").move_to(self._home / f"_table-{write_id}")
+        if write_id in _made_here:
+            staged.remove()
+
+
+def _slice_of(file: str) -> str:
+    return file.partition("/")[0].partition("=")[2]

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stillshelf.functions.dates import local_date
 from stillshelf.functions.notes import class_counts, class_index, fold_legacy
 from stillshelf.operators.joins import join_null_safe
-from stillshelf.operators.merge import DatedTable, within_range_of
+from stillshelf.operators.merge import DatedTable
 from stillshelf.plans.matching import ANSWER_KEY, is_staff_answer, latest_answers
 from stillshelf.sources.outputs import Outputs
+from stillshelf.sources.scratch import materialize
 from stillshelf.streaming.runtime import merge_batches, replay
 
 
@@ -25,6 +26,11 @@ def by_answer_week(outputs: Outputs, name: str) -> DatedTable:
     return DatedTable.weekly(outputs.spark, outputs.path(name), answer_day())
 
 
+def by_answer_day(outputs: Outputs, name: str) -> DatedTable:
+    """A table of log events with one slice per local day."""
+    return DatedTable(outputs.spark, outputs.path(name), "central_dt", answer_day())
+
+
 def landed_answers(outputs: Outputs) -> DatedTable:
     """The table that the ingest stream keeps."""
     return DatedTable(outputs.spark, outputs.path("answers"), "central_dt")
@@ -53,21 +59,12 @@ def stream_log_ingest(
 
 def current_answers(outputs: Outputs) -> DatedTable:
     """The table that the latest-answer stream keeps."""
-    return by_answer_week(outputs, "latest_answers")
+    return by_answer_day(outputs, "latest_answers")
 
 
 def upsert_latest(table: DatedTable, answers: DataFrame) -> None:
-    """Keep in ``table`` the latest of each item's stored and new answers.
-
-    Only the weeks of the new answers, and of the stored ones that they compete with, are rewritten.
-    """
-    competing = answers.select(*ANSWER_KEY, "event_ts")
-    if table.stored.exists():
-        nearby = table.read().where(within_range_of(answers, "ds_uuid")).select(*competing.columns)
-        items = answers.select(*ANSWER_KEY).distinct()
-        competing = competing.unionByName(join_null_safe(nearby, items, ANSWER_KEY, "left_semi"))
-    weeks = table.dates_of(competing)
-    table.rewrite(latest_answers(table.together_with(answers, weeks)), weeks)
+    """Keep in ``table`` the latest of each item's stored and new answers."""
+    table.contest(answers, ANSWER_KEY, latest_answers)
 
 
 def start_latest_action(
@@ -92,7 +89,7 @@ def stream_latest_action(
 
 def daily_answer_counts(outputs: Outputs) -> DatedTable:
     """The table that the counting stream keeps."""
-    return DatedTable.weekly(outputs.spark, outputs.path("answer_counts"), F.col("central_dt"))
+    return DatedTable(outputs.spark, outputs.path("answer_counts"), "central_dt")
 
 
 def start_outcome_counts(
@@ -100,21 +97,22 @@ def start_outcome_counts(
 ) -> StreamingQuery:
     """Keep each store's daily counts of the five outcomes in ``answer_counts``.
 
-    The weeks that a batch touches are recounted from a record of the events seen, not added to, so
+    The store days in a batch are recounted from a record of the events seen, not added to, so
     neither a repeated event nor a repeated batch counts twice.
     """
-    seen, counts = by_answer_week(outputs, "state/counted_answers"), daily_answer_counts(outputs)
+    seen, counts = by_answer_day(outputs, "state/counted_answers"), daily_answer_counts(outputs)
     note = F.col("event_note")
     answers = log.where(is_staff_answer() & F.isnotnull("club_nbr")).select(
         "log_id", "club_nbr", "event_ts", fold_legacy(note).alias("event_note")
     )
 
     def recount(batch: DataFrame) -> None:
-        weeks = seen.add_new(batch, ["log_id"])
-        days = seen.read(weeks).groupBy("club_nbr", answer_day().alias("central_dt"))
+        days, key = seen.add_new(batch, ["log_id"]), ["club_nbr", "central_dt"]
+        touched = batch.select("club_nbr", answer_day().alias("central_dt")).distinct()
+        events = seen.stored.read(days).join(touched, key, "left_semi").groupBy(*key)
         unknown = F.count_if(class_index(note).isNull()).alias("n_other")
-        recounted = days.agg(F.count("*").alias("n_events"), *class_counts(note), unknown)
-        counts.rewrite(recounted, weeks)
+        recounted = events.agg(F.count("*").alias("n_events"), *class_counts(note), unknown)
+        counts.upsert(materialize(recounted), key, days)
 
     return merge_batches(answers, recount, outputs, "answer_counts", interval)
 

@@ -1,6 +1,6 @@
 """Flag rapid clicks as events stream in, and correct the flags when late events arrive."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,50 +9,65 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillshelf.functions.dates import week_start
 from stillshelf.operators.gaps import is_rapid
+from stillshelf.operators.joins import join_null_safe
 from stillshelf.operators.merge import DatedTable
 from stillshelf.plans.matching import ACTOR, is_staff_answer, with_gaps
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
-from stillshelf.streaming.answers import answer_day, by_answer_week
+from stillshelf.streaming.answers import answer_day, by_answer_day, by_answer_week
 from stillshelf.streaming.runtime import merge_batches, replay
 
 
 def click_gaps(outputs: Outputs) -> DatedTable:
     """The table that the debounce stream keeps."""
-    return by_answer_week(outputs, "click_gaps")
+    return by_answer_day(outputs, "click_gaps")
 
 
-def _update_week_ends(outputs: Outputs, events: DataFrame, weeks: set[date]) -> DataFrame:
-    """Each user's last ``event_ts`` per ``week``, with the ``next_week`` in which they clicked."""
+def _of_users_in(events: DataFrame, rows: DataFrame) -> DataFrame:
+    return join_null_safe(rows, events.select(*ACTOR).distinct(), ACTOR, "left_semi")
+
+
+def _update_week_ends(outputs: Outputs, events: DataFrame) -> tuple[DataFrame, set[date]]:
+    """For the events' users, the last ``event_ts`` per ``week`` and the ``next_week`` with a click.
+
+    Also returns the weeks of the events.
+    """
     week = week_start(answer_day())
     stored = by_answer_week(outputs, "state/last_clicks")
-    times = stored.together_with(events.select(*ACTOR, "event_ts"), weeks)
-    ends = times.groupBy(*ACTOR, week).agg(F.max("event_ts").alias("event_ts"))
-    stored.rewrite(ends.select(*times.columns), weeks)
-    next_week = F.lead(week).over(Window.partitionBy(*ACTOR).orderBy("event_ts"))
-    return materialize(stored.read().withColumns({"week": week, "next_week": next_week}))
+    weeks = stored.dates_of(events)
+    times = _of_users_in(events, stored.together_with(events.select(*ACTOR, "event_ts"), weeks))
+    ends = times.groupBy(*ACTOR, week.alias("week")).agg(F.max("event_ts").alias("event_ts"))
+    stored.upsert(materialize(ends), [*ACTOR, "week"], weeks)
+    next_week = F.lead("week").over(Window.partitionBy(*ACTOR).orderBy("week"))
+    return materialize(_of_users_in(events, stored.read()).withColumn("next_week", next_week)), weeks
 
 
 def merge_clicks(outputs: Outputs, events: DataFrame) -> None:
-    """Work out again the weeks of ``click_gaps`` that hold a new event or the one after it.
+    """Add new events to ``click_gaps``, and correct the stored events that now follow them.
 
-    The other weeks are not read. All that they contribute is each user's last time in them, which
-    is kept in a small table of its own and stands in for them as an event without an id.
+    Only their users' events are ordered, and only in the weeks that hold a new event or the one
+    after it. All that another week contributes is the user's last time in it, which is kept in a
+    small table of its own and stands in for that week as an event without an id.
     """
     gaps = click_gaps(outputs)
-    weeks = gaps.dates_of(events)
-    week_ends = _update_week_ends(outputs, events, weeks).where(F.isnotnull("next_week"))
+    week_ends, weeks = _update_week_ends(outputs, events)
+    week_ends = week_ends.where(F.isnotnull("next_week"))
     new_ends = week_ends.join(events.select(*ACTOR, "event_ts").distinct(), [*ACTOR, "event_ts"])
     weeks |= {row.next_week for row in new_ends.select("next_week").distinct().collect()}
+    days = {week + timedelta(days=n) for week in weeks for n in range(7)}
 
     lead_ins = week_ends.where(F.col("next_week").isin(weeks) & ~F.col("week").isin(weeks))
     timeline = (
-        gaps.together_with(events, weeks)
+        _of_users_in(events, gaps.together_with(events, days))
         .distinct()
         .unionByName(lead_ins.select(*ACTOR, "event_ts"), allowMissingColumns=True)
     )
     flagged = with_gaps(timeline).withColumn("spurious", is_rapid(F.col("gap_us")))
-    gaps.rewrite(flagged.where(F.isnotnull("log_id")), weeks)
+    changed = flagged.where(F.isnotnull("log_id"))
+    if gaps.stored.exists():
+        settled = gaps.read(days).select("log_id", "previous_ts")
+        changed = join_null_safe(changed, settled, settled.columns, "left_anti")
+    gaps.upsert(materialize(changed), ["log_id"], days)
 
 
 def start_debounce(log: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:

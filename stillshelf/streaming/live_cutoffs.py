@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillshelf.functions.notes import is_action
 from stillshelf.operators.joins import broadcast_if_small, join_null_safe, require_unique
-from stillshelf.operators.merge import within_range_of
+from stillshelf.operators.merge import near_values_of
 from stillshelf.plans import matching
 from stillshelf.plans.cutoffs import publishable, segment_cutoffs
 from stillshelf.plans.matching import ANSWER_KEY, DEFAULT_JOB_DATE, MATCH_KEY
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
-from stillshelf.streaming.answers import by_answer_week, upsert_latest
+from stillshelf.streaming.answers import answer_day, by_answer_day, upsert_latest
 from stillshelf.streaming.runtime import merge_batches, replay
 
 
@@ -44,13 +44,13 @@ def start_store_cutoffs(
     """
     name = f"store_cutoffs/{as_of}"
     stored_scores = outputs.table(f"state/{name}/scores")
-    latest, published = by_answer_week(outputs, f"state/{name}/answers"), outputs.published_cutoffs
+    latest, published = by_answer_day(outputs, f"state/{name}/answers"), outputs.published_cutoffs
     if not latest.stored.exists():
         require_unique(stored_scores.replace(_scores_by_answer_key(lists, as_of)), ANSWER_KEY)
     scores = stored_scores.read()
 
     def republish(batch: DataFrame) -> None:
-        nearby_scores = scores.where(within_range_of(batch, "ds_uuid"))
+        nearby_scores = scores.where(near_values_of(batch, "ds_uuid", answer_day()))
         upsert_latest(latest, materialize(join_null_safe(batch, nearby_scores, ANSWER_KEY, "left")))
         if published.notes().get("stream") == name:
             stores = broadcast_if_small(materialize(batch.select("club_nbr").distinct()))

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stillshelf.concurrency import run_together
 from stillshelf.functions.notes import is_action
 from stillshelf.operators.joins import join_null_safe
-from stillshelf.operators.merge import DatedTable, within_range_of
+from stillshelf.operators.merge import DatedTable, near_values_of
 from stillshelf.plans import matching
 from stillshelf.plans.matching import MATCH_KEY
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
-from stillshelf.streaming.answers import by_answer_week
+from stillshelf.streaming.answers import answer_day, by_answer_week
 from stillshelf.streaming.runtime import merge_batches, replay
 
 _ANSWER = ("log_id", *MATCH_KEY, "event_ts", "action")
@@ -41,8 +41,8 @@ def merge_sides(outputs: Outputs, batch: DataFrame) -> None:
         outputs.spark,
         partial(all_answers.add_new, answers, ["log_id"]),
         partial(all_listings.add_new, listings, _LISTING),
-        partial(within_range_of, answers, "uuid"),
-        partial(within_range_of, listings, "uuid"),
+        partial(near_values_of, answers, "uuid", answer_day()),
+        partial(near_values_of, listings, "uuid", F.col("run_date")),
     )
 
     def pair(left: DataFrame, right: DataFrame) -> DataFrame:

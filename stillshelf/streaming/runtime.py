@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stillshelf.sources.files import SharedPath
 from stillshelf.sources.inputs import CATALOG_PREFIX, input_path, nans_as_nulls, read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import INPUT_TABLES
@@ -13,6 +14,9 @@ from stillshelf.sources.scratch import materialize, scratch_scope
 from stillshelf.sources.tables import Table
 
 REPLAY_BATCHES = 3
+# By default Spark ignores a file that is dated over a week before the newest that it has seen.
+_ANY_FILE_AGE = "365000d"
+_DELIVERIES = "[0-9]*"
 
 
 class _Landing(Table):
@@ -28,7 +32,7 @@ class _Landing(Table):
 
 
 def _watch(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", _ANY_FILE_AGE)
     return nans_as_nulls(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
 
@@ -42,19 +46,28 @@ def watch_input(
 def replay(outputs: Outputs, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored input table as a stream of about ``batches`` batches, to catch up on its history.
 
-    A folder with enough files is read in place. Any other table is first cut into files in a
-    landing folder, with its rows and their order unchanged; a restart finds the same files there.
+    A folder is followed in place, however many files it has. Spark cannot follow a single file or a
+    catalog table, so each run lands those of its rows that no earlier run has, cut into files.
     """
     spark = outputs.spark
-    landing = _Landing(spark, outputs.path(f"landing/{name}"), batches)
-    if not landing.exists():
-        rows = read_input(spark, data_dir, name)
-        files = len(rows.inputFiles())
-        if files >= batches and not data_dir.startswith(CATALOG_PREFIX):
-            return watch_input(spark, data_dir, name, math.ceil(files / batches))
-        landing.replace(rows)
-    files = len(landing.read().inputFiles())
-    return _watch(spark, landing.folders()[0], name, math.ceil(files / batches))
+    rows = read_input(spark, data_dir, name)
+    landing = SharedPath(spark, outputs.path(f"landing/{name}"))
+    earlier = len(landing.glob(_DELIVERIES))
+    in_catalog = data_dir.startswith(CATALOG_PREFIX)
+    if not (earlier or in_catalog) and SharedPath(spark, input_path(data_dir, name)).is_folder():
+        return watch_input(spark, data_dir, name, math.ceil(len(rows.inputFiles()) / batches) or 1)
+
+    if earlier:
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(f"{landing}/{_DELIVERIES}"))
+        rows = materialize(rows)
+    if not earlier or not rows.isEmpty():
+        _Landing(spark, f"{landing}/{earlier:06d}", batches).replace(rows)
+    return _watch(spark, f"{landing}/{_DELIVERIES}", name, _files_per_batch(landing, batches))
+
+
+def _files_per_batch(landing: SharedPath, batches: int) -> int:
+    newest = max(landing.glob(_DELIVERIES))
+    return math.ceil(len(landing.glob(f"{newest}/*.parquet")) / batches) or 1
 
 
 def writer(

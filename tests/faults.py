@@ -1,10 +1,11 @@
 """Stop a job at the worst moment: when a table's files are written but not yet current."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from stillshelf.sources.tables import VersionedFolder
+from stillshelf.sources.files import SharedPath
+from stillshelf.sources.tables import Output, ReplacedFolder, SlicedTable
 
 
 class Stopped(Exception):
@@ -14,12 +15,32 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
     """Let ``after`` commits to the named table through, and raise ``Stopped`` at the others."""
-    commit, allowed = VersionedFolder._commit, iter(range(after))
+    allowed = iter(range(after))
 
-    def failing_commit(table: VersionedFolder, *args, **kwargs) -> None:
-        if table.path.endswith(f"/{table_name}") and next(allowed, None) is None:
-            raise Stopped(table.path)
-        commit(table, *args, **kwargs)
+    def failing(commit: Callable) -> Callable:
+        def failing_commit(table: Output, *args, **kwargs) -> None:
+            if table.path.endswith(f"/{table_name}") and next(allowed, None) is None:
+                raise Stopped(table.path)
+            commit(table, *args, **kwargs)
 
-    with patch.object(VersionedFolder, "_commit", failing_commit):
+        return failing_commit
+
+    with (
+        patch.object(ReplacedFolder, "_commit", failing(ReplacedFolder._commit)),
+        patch.object(SlicedTable, "_commit", failing(SlicedTable._commit)),
+    ):
+        yield
+
+
+@contextmanager
+def stop_at_move(number: int) -> Iterator[None]:
+    """Let so many renames through, and raise ``Stopped`` at the others."""
+    move, allowed = SharedPath.move_to, iter(range(number))
+
+    def failing_move(path: SharedPath, target: SharedPath) -> None:
+        if next(allowed, None) is None:
+            raise Stopped(str(path))
+        move(path, target)
+
+    with patch.object(SharedPath, "move_to", failing_move):
         yield

@@ -18,7 +18,7 @@ from stillshelf.plans import (
     publishing_sql,
 )
 from stillshelf.sources.outputs import Outputs
-from stillshelf.sources.schemas import MODEL_VERSIONS
+from stillshelf.sources.schemas import MODEL_VERSIONS, PUBLISHED_CUTOFFS
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.faults import Stopped, stop_before_commit
 from tests.tables import answer, listing, write_tables
@@ -31,10 +31,10 @@ def one_store(folder: Path, *lists: dict) -> str:
 def test_a_failed_or_stopped_run_leaves_the_published_cutoffs_whole(spark, tmp_path, out):
     published = Outputs(spark, out).published_cutoffs
     cutoffs.cutoff_job(spark, one_store(tmp_path / "old", listing(5, 0.25)), out)
-    (file,) = Path(published.folders()[0]).glob("*.csv")
+    (file,) = Path(out, "published_cutoffs").glob("*.csv")
     assert file.read_text() == "club_nbr,nosales_club_thresh,cancelled_club_thresh\n1,0.25,\n"
     steps = {"clean_log", "clean_lists", "matches", "segment_cutoffs", "shrunk_cutoffs"}
-    assert {path.name for path in Path(out).iterdir()} == {*steps, "published_cutoffs"}
+    assert {path.name for path in Path(out).glob("[a-z]*")} == {*steps, "published_cutoffs"}
 
     unanswered_twice = [listing(6, 0.5), listing(6, 0.5, run_date=date(2024, 4, 2))]
     with pytest.raises(Exception, match="match key repeats"):
@@ -60,15 +60,15 @@ def test_a_backfill_resumes_and_a_repeated_week_replaces_only_itself(spark, awkw
     history = Outputs(spark, out).sliced("cutoff_history", "as_of_date")
     with stop_before_commit("cutoff_history", after=3), pytest.raises(Stopped):
         cutoffs.cutoff_backfill_job(spark, awkward_data, out)
-    finished = set(history.folders())
+    finished, finished_weeks = set(history.files()), history.slices()
     cutoffs.cutoff_backfill_job(spark, awkward_data, out)
-    complete = set(history.folders())
-    assert len(finished) == 3 and finished < complete
+    complete = set(history.files())
+    assert len(finished_weeks) == 3 and finished < complete
 
     week = date(2024, 4, 19)
     result = cutoffs.cutoff_backfill_job(spark, awkward_data, out, week, week, redo=True)
-    (replaced,) = complete - set(history.folders())
-    assert f"as_of_date={week}" in replaced
+    replaced = complete - set(history.files())
+    assert {file.partition("/")[0] for file in replaced} == {f"as_of_date={week}"}
     assert_matches_sql(result, cutoffs_sql.CUTOFF_HISTORY, awkward_data)
 
 
@@ -76,6 +76,8 @@ def test_refreshing_twice_equals_refreshing_once(spark, awkward_data, out):
     publishing.threshold_refresh_job(spark, awkward_data, out)
     again = publishing.threshold_refresh_job(spark, awkward_data, out)
     assert_matches_sql(again, publishing_sql.REFRESHED_CUTOFFS, awkward_data)
+    plain = spark.read.csv(f"{out}/published_cutoffs", PUBLISHED_CUTOFFS, header=True)
+    assert_rows(plain.select(*again.columns), rows_of(again))
 
 
 def test_a_worklist_run_replaces_just_the_days_that_it_covers(spark, tmp_path, out):
@@ -87,7 +89,7 @@ def test_a_worklist_run_replaces_just_the_days_that_it_covers(spark, tmp_path, o
 
     run("first", {1: 0.6, 2: 0.6, 3: 0.6})
     run("second", {2: 0.9, 3: 0.1})
-    stored = Outputs(spark, out).sliced("worklists", "run_date").read()
+    stored = spark.read.parquet(f"{out}/worklists")
     expected = [(date(2024, 4, 1), 0.6), (date(2024, 4, 2), 0.9)]
     assert_rows(stored.select("run_date", "raw_score"), expected)
 
@@ -95,12 +97,19 @@ def test_a_worklist_run_replaces_just_the_days_that_it_covers(spark, tmp_path, o
 def test_a_second_metrics_run_does_not_append(spark, awkward_data, out):
     first = rows_of(evaluation.metrics_job(spark, awkward_data, out))
     assert_rows(evaluation.metrics_job(spark, awkward_data, out), first)
+    assert_rows(spark.read.parquet(f"{out}/metrics"), first)
+
+
+def test_a_second_export_leaves_nothing_of_the_first(spark, awkward_data, out):
+    for _ in range(2):
+        exported = exchange.csv_round_trip(spark, awkward_data, out)
+    plain = spark.read.csv(f"{out}/training_rows_csv", header=True, escape='"', multiLine=True)
+    assert plain.count() == exported.count()
 
 
 def test_bad_lines_are_quarantined_with_their_file_and_text(spark, awkward_data, out):
     exchange.csv_ingest(spark, awkward_data, out)
-    (folder,) = Outputs(spark, out).table("ingested_lines").folders()
-    quarantine = spark.read.parquet(f"{folder}/status=quarantined")
+    quarantine = spark.read.parquet(f"{out}/ingested_lines/status=quarantined")
     assert quarantine.count() == 10
     assert ("a.csv", "11,2024-02-29,7,a,b,1,1") in rows_of(quarantine["file_name", "line_text"])
 
@@ -109,11 +118,10 @@ def test_a_restarted_promotion_picks_no_new_challengers(spark, awkward_data, out
     with stop_before_commit("model_versions"), pytest.raises(Stopped):
         promotion.promotion_job(spark, awkward_data, out)
     decisions = Outputs(spark, out).table(f"promotion_decisions/{matching.DEFAULT_JOB_DATE}")
-    recorded = decisions.folders()
     for _ in range(2):
         registry = promotion.promotion_job(spark, awkward_data, out)
         assert_matches_sql(registry, promotion_sql.PROMOTED_REGISTRY, awkward_data)
-    assert decisions.folders() == recorded
+    assert decisions.writes() == 1
 
 
 def test_the_gate_and_a_tie_both_favour_the_challenger(table):

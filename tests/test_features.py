@@ -72,10 +72,9 @@ def test_new_snapshots_leave_nothing_of_the_old_ones(spark, awkward_data, two_st
     expected = [("club_nbr", "1", date(2024, 1, 4), 0.5, 0.25, 0.25, 0.0, 0.0)]
     assert_rows(features.rate_snapshots(spark, two_stores, out), expected)
 
-    outputs = Outputs(spark, out)
-    (folder,) = outputs.table(f"{features.SNAPSHOTS}/csv").folders()
-    copy = read_csv(spark, folder, outputs.table(features.SNAPSHOTS).read().schema)
-    assert_rows(copy.select("level", "level_key", "run_date", *RATES), expected)
+    plain = spark.read.parquet(f"{out}/rate_snapshots")
+    for stored in (plain, read_csv(spark, f"{out}/rate_snapshots_csv", plain.schema)):
+        assert_rows(stored.select("level", "level_key", "run_date", *RATES), expected)
 
 
 def test_deliveries_in_any_order_with_a_stop_and_repeats_give_the_same_counts(

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from stillshelf.operators.rates import prior_rates
-from stillshelf.plans import cutoffs, evaluation, matching
+from stillshelf.plans import cutoffs, evaluation, matching, splits
 from stillshelf.sources.csv_files import parse_lines
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.schemas import EXPORT_RECORD
@@ -51,6 +51,14 @@ def test_auc_needs_neither_a_join_nor_a_single_task(spark, tiny_data, final_plan
     plan = final_plan(evaluation.roc_auc(spark, tiny_data))
     assert "SinglePartition" not in plan and "Join" not in plan
     assert "p_update_loc" not in plan
+    # By score, by band of scores, and then one row per band.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_the_split_is_sized_from_six_columns(spark, tiny_data, final_plan):
+    plan = final_plan(splits.clean_rows_per_day(read_input(spark, tiny_data, "training_rows")))
+    (columns,) = re.findall("ReadSchema: struct<(.*)>", plan)
+    assert len(columns.split(",")) == 6 and "Window" not in plan
 
 
 def test_a_filter_on_parsed_lines_does_not_repeat_the_parsing(spark, tiny_data, final_plan):

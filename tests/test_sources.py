@@ -2,6 +2,7 @@
 
 import math
 import random
+from contextlib import suppress
 from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stillshelf.concurrency import run_together
+from stillshelf.operators.merge import DatedTable, near_values_of
+from stillshelf.sources import tables
 from stillshelf.sources.csv_files import parse_lines, read_csv, write_csv
 from stillshelf.sources.inputs import read_as_stored, read_input
-from stillshelf.sources.schemas import EXPORT_RECORD
+from stillshelf.sources.schemas import EXPORT_RECORD, PUBLISHED_CUTOFFS
 from stillshelf.sources.scratch import materialize, scratch_scope, shared_root
-from stillshelf.sources.tables import SlicedTable, Table
+from stillshelf.sources.tables import CsvTable, SlicedTable, Table
 from tests.compare import assert_rows, rows_of
-from tests.faults import Stopped, stop_before_commit
+from tests.faults import Stopped, stop_at_move, stop_before_commit
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2024, 4, day) for day in (1, 2, 3, 4))
 
@@ -31,14 +34,45 @@ def test_a_catalog_table_reads_like_its_files(spark, tiny_data):
     assert_rows(from_catalog, rows_of(from_files))
 
 
-def test_a_table_can_be_replaced_from_itself_while_someone_reads_it(spark, table, out):
+def test_a_table_is_replaced_from_itself_at_its_own_path(spark, table, tmp_path, out):
     stored = Table(spark, out)
     old = stored.replace(table("x int", [(1,)]))
-    old_folders = stored.folders()
     stored.replace(old.withColumn("x", F.col("x") + 1), reason="test")
-    assert (rows_of(old), rows_of(stored.read())) == ([(1,)], [(2,)])
+    assert rows_of(spark.read.parquet(out)) == [(2,)]
     assert stored.notes() == {"reason": "test"}
-    assert stored.superseded() == old_folders
+    assert {file.parent for file in tmp_path.rglob("*.parquet")} == {Path(out)}
+
+
+def test_what_an_earlier_run_wrote_is_set_aside_and_not_removed(spark, table, out, monkeypatch):
+    whole, days = Table(spark, f"{out}/whole"), SlicedTable(spark, f"{out}/days", "day")
+    for x in (1, 2):
+        monkeypatch.setattr(tables, "_made_here", set())
+        whole.replace(table("day date, x int", [(MONDAY, x)]))
+        days.replace_slices(table("day date, x int", [(MONDAY, x)]))
+    for stored in (whole, days):
+        assert rows_of(spark.read.parquet(stored.path).select("x")) == [(2,)]
+        assert rows_of(spark.read.parquet(*stored.superseded()).select("x")) == [(1,)]
+
+
+@pytest.mark.parametrize("moves", range(1, 5))
+def test_a_stop_between_any_two_renames_loses_nothing(spark, table, out, moves):
+    whole, days = Table(spark, f"{out}/whole"), SlicedTable(spark, f"{out}/days", "day")
+    for stored, write in [(whole, whole.replace), (days, days.replace_slices)]:
+        versions = [table("x int, day date", [(x, MONDAY), (x, TUESDAY)]) for x in range(3)]
+        write(versions[0])
+        with stop_at_move(moves), suppress(Stopped):
+            write(versions[1])
+        assert sorted(rows_of(stored.read())) in map(rows_of, versions[:2])
+        write(versions[2])
+        assert_rows(spark.read.parquet(stored.path), rows_of(versions[2]))
+
+
+def test_a_csv_file_from_another_tool_is_read_by_its_header_and_replaced(spark, out):
+    Path(out).write_bytes(b"club_nbr,cancelled_club_thresh,nosales_club_thresh\r\n7,,0.25\r\n")
+    published = CsvTable(spark, out, PUBLISHED_CUTOFFS)
+    assert_rows(published.replace(published.read()), [(7, 0.25, None)])
+    assert_rows(spark.read.csv(out, header=True), [("7", "0.25", None)])
+    assert Path(*published.superseded()).read_text().startswith("club_nbr,cancelled")
 
 
 def test_a_stopped_write_leaves_the_old_table_whole(spark, table, out):
@@ -64,16 +98,22 @@ def test_only_written_covered_or_expired_slices_change(spark, table, out):
     assert_rows(days.read(), [(TUESDAY, 2), (THURSDAY, 1)])
     assert_rows(days.read([MONDAY, WEDNESDAY]), [])
     assert days.slices() == {str(TUESDAY), str(WEDNESDAY), str(THURSDAY)}
-    assert len(days.superseded()) == 3
+    assert_rows(spark.read.parquet(out), [(2, TUESDAY), (1, THURSDAY)])
 
 
 def test_many_appends_are_compacted_without_loss(spark, table, out, monkeypatch):
     monkeypatch.setattr(SlicedTable, "_MAX_PARTS", 3)
-    days = SlicedTable(spark, out, "day")
+    days = DatedTable(spark, out, "day")
     for x in range(5):
-        days.append(table("day date, x int", [(MONDAY, x)]))
+        days.add_new(table("day date, x int", [(MONDAY, x)]), ["x"])
     assert_rows(days.read(), [(MONDAY, x) for x in range(5)])
-    assert len(days.folders()) == 2
+    assert len(days.stored.files()) == 2
+
+
+def test_a_very_late_row_widens_a_search_by_its_own_day_only(spark, table):
+    batch = table("day date, id bigint", [(MONDAY, 3), (THURSDAY, 90), (THURSDAY, 92)])
+    near = near_values_of(batch, "id", F.col("day"))
+    assert_rows(spark.range(100).where(near), [(3,), (90,), (91,), (92,)])
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -134,6 +174,12 @@ def test_a_csv_file_with_other_columns_is_refused(spark, table, out):
         read_csv(spark, out, StructType.fromDDL("a int, b int")).collect()
 
 
+def test_a_quote_inside_a_bare_field_and_a_bare_fraction_are_accepted(table):
+    lines = table("line string", [('1,,,SAY "HI" MUG,,,.5,',), ('1,,,"SAY "HI" MUG",,,.5,',)])
+    parsed = parse_lines(lines, "line", EXPORT_RECORD).select("ok", "item_desc", "unit_retail")
+    assert_rows(parsed, [(True, 'SAY "HI" MUG', 0.5), (False, None, None)])
+
+
 def test_only_well_formed_lines_are_typed(spark, awkward_data):
     lines = read_input(spark, awkward_data, "export_lines")
     parsed = parse_lines(lines, "line_text", EXPORT_RECORD, zero_fraction=["oh_qty"])

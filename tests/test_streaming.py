@@ -1,20 +1,25 @@
 """Streams end in the batch answer whatever the order of arrival, repeats, stops and restarts."""
 
+import os
 import random
+import time
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stillshelf.concurrency import run_together
 from stillshelf.outcomes import NO_ACTION
 from stillshelf.plans import cutoffs_sql
-from stillshelf.plans.matching import DEFAULT_JOB_DATE
+from stillshelf.plans.matching import ANSWER_KEY, DEFAULT_JOB_DATE
 from stillshelf.sources.outputs import Outputs
-from stillshelf.sources.schemas import PUBLISHED_CUTOFFS
+from stillshelf.sources.schemas import ACTION_LOG, PUBLISHED_CUTOFFS
 from stillshelf.streaming import answers, answers_sql, debounce, debounce_sql, pairs, pairs_sql
 from stillshelf.streaming.follow import follow
+from stillshelf.streaming.live_cutoffs import stream_store_cutoffs
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stop_before_commit
 from tests.tables import NOON, answer, awkward_tables, listing, write_file
@@ -30,6 +35,14 @@ STREAMS = {
     "pairs": (pairs.labelled_scores, "labelled_scores", pairs_sql.LABELLED_SCORES),
     "cutoffs": (Outputs.published_cutoffs.fget, "published_cutoffs", cutoffs_sql.PUBLISHED_CUTOFFS),
 }
+REPLAYS = {
+    "ingest": answers.stream_log_ingest,
+    "latest": answers.stream_latest_action,
+    "counts": answers.stream_outcome_counts,
+    "debounce": debounce.stream_debounce,
+    "pairs": pairs.stream_match_actions,
+    "cutoffs": stream_store_cutoffs,
+}
 
 
 @pytest.fixture
@@ -77,28 +90,69 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, tmp_pat
     assert not Path(out, "landing").exists()
 
 
+def test_a_resumed_replay_reads_a_new_file_dated_a_month_back(spark, awkward_data, tmp_path):
+    tables = awkward_tables()
+    log, long_ago = tables["action_log"], time.time() - 30 * 86_400
+
+    def resume(name: str, files: int) -> None:
+        data, out = tmp_path / f"{name}-{files}", f"{tmp_path}/{name}-{files}/out"
+        write_file(data / "scored_items.parquet", "scored_items", tables["scored_items"])
+        for n in range(files):
+            write_file(data / f"action_log.parquet/{n}.parquet", "action_log", log[n:800:files])
+        REPLAYS[name](spark, str(data), out)
+        write_file(late := data / "action_log.parquet/late.parquet", "action_log", log[800:])
+        os.utime(late, (long_ago, long_ago))
+        assert_matches_sql(REPLAYS[name](spark, str(data), out), STREAMS[name][2], awkward_data)
+
+    cases = [*zip(REPLAYS, [3, 1, 2, 1, 2, 1]), ("latest", 2), ("latest", 3)]
+    run_together(spark, *(partial(resume, *case) for case in cases))
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_single_file_or_catalog_table_that_grows_is_caught_up_with(spark, tmp_path, out, in_catalog):
+    file = tmp_path / "action_log.parquet"
+    data = "catalog:global_temp" if in_catalog else str(tmp_path)
+    for count in (4, 5, 5):
+        write_file(file, "action_log", [answer(log_id, 5, log_id) for log_id in range(count)])
+        spark.read.parquet(str(file)).createOrReplaceGlobalTempView("action_log")
+        assert answers.stream_log_ingest(spark, data, out).count() == count
+    assert len(list(Path(out).glob("checkpoints/answers/commits/[0-9]*"))) == 3
+
+
 def test_answers_land_in_one_folder_per_local_day(out, deliver):
     deliver("ingest", [answer(1, 5, 0), answer(2, 5, 16 * 3600), answer(3, 5, 18 * 3600)])
     days = sorted(path.name for path in Path(out, "answers").glob("central_dt=*"))
     assert days == ["central_dt=2024-04-02", "central_dt=2024-04-03"]
 
 
-def test_a_correction_weeks_later_rewrites_only_the_two_weeks_involved(spark, out, deliver):
+def test_a_batch_rewrites_only_the_file_of_the_answer_that_it_corrects(spark, out, deliver):
     latest = answers.current_answers(Outputs(spark, out))
-    deliver("latest", [answer(1, 5, 0), answer(2, 6, WEEK)])
-    _, untouched = latest.stored.folders()
+    deliver("latest", [answer(1, 5, 0), answer(2, 6, 86_400)])
+    corrected, next_day = latest.stored.files()
+    deliver("latest", [answer(9, 5, 0, club_nbr=2)])
+    (other_store,) = latest.stored.files().keys() - {corrected, next_day}
     deliver("latest", [answer(3, 5, 3 * WEEK)])
-    assert untouched in latest.stored.folders()
+    assert {corrected, next_day, other_store} - latest.stored.files().keys() == {corrected}
     deliver("latest", [answer(4, 5, -WEEK)])
-    assert_rows(latest.read().select("log_id"), [(2,), (3,)])
+    assert_rows(spark.read.parquet(f"{out}/latest_answers").select("log_id"), [(2,), (3,), (9,)])
+
+
+def test_fifty_batches_leave_only_the_live_rows_on_disk(spark, table, out):
+    latest = answers.current_answers(Outputs(spark, out))
+    for log_id in range(50):
+        event = answer(log_id, log_id % 2, log_id)
+        batch = table(ACTION_LOG, [[event[name] for name in ACTION_LOG.names]])
+        answers.upsert_latest(latest, batch.select("log_id", "event_ts", *ANSWER_KEY))
+    on_disk = spark.read.parquet(*map(str, Path(out).rglob("*.parquet")))
+    assert_rows(on_disk.select("log_id"), [(48,), (49,)])
 
 
-def test_a_late_click_rewrites_only_its_own_week_and_its_successors(spark, out, deliver):
+def test_a_late_click_rewrites_only_the_file_of_its_successor(spark, out, deliver):
     gaps = debounce.click_gaps(Outputs(spark, out))
     deliver("debounce", [answer(1, 5, 0), answer(2, 5, 4 * WEEK + 60), answer(3, 5, 6 * WEEK)])
-    first, _, last = gaps.stored.folders()
+    first, _, last = gaps.stored.files()
     deliver("debounce", [answer(4, 5, 2 * WEEK + 58)])
-    assert {first, last} < set(gaps.stored.folders())
+    assert {first, last} < set(gaps.stored.files())
     assert_rows(
         gaps.read().select("log_id", "previous_ts", "spurious"),
         [
