@@ -14,6 +14,7 @@ from stillshelf.plans import (
     audits,
     cutoffs,
     deliveries,
+    drift,
     encoding,
     estimates,
     evaluation,
@@ -27,6 +28,7 @@ from stillshelf.plans import (
     publishing,
     scoring,
     search,
+    serving,
     splits,
     training,
     weekly,
@@ -39,6 +41,7 @@ _PLAN_MODULES = (
     audits,
     cutoffs,
     deliveries,
+    drift,
     encoding,
     estimates,
     evaluation,
@@ -52,6 +55,7 @@ _PLAN_MODULES = (
     publishing,
     scoring,
     search,
+    serving,
     splits,
     training,
 )
@@ -108,6 +112,10 @@ def _add_training_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--stack-path", help="where the stacked model is saved or loaded")
 
 
+def _add_training_table(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--training-table", help="the table to learn from, if not training_rows")
+
+
 def _add_saved_model(command: argparse.ArgumentParser, required: bool) -> None:
     command.add_argument("--model", dest="model_path", required=required, help="a saved stack")
     command.add_argument("--snapshots", dest="snapshot_path", required=required, help="its rates")
@@ -138,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("train", training.training_job)
     _add_training_options(command)
+    _add_training_table(command)
     command.add_argument("--model-name", help="the name to register the model under")
     command.add_argument("--run-id", help="give a restart the same id, to register only once")
 
@@ -148,11 +157,16 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("combined", training.combined_job)
     _add_date(command)
     _add_training_options(command)
+    _add_training_table(command)
 
     command = add("score", scoring.score_job)
     _add_saved_model(command, required=True)
     command.add_argument("--table", help="the table to score, if not candidate_items")
 
+    command = add("serve", serving.score_with_production)
+    command.add_argument("name", help="the model's name in the registry")
+    command.add_argument("--table", help="the table to score, if not candidate_items")
+
     _add_date(add("promote", promotion.promotion_job))
     _add_weeks(add("catch-up", weekly.weekly_cycle_replay))
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stillshelf.functions.notes import is_stock_action
 from stillshelf.functions.scores import action_score, predicted_note, rank_score
 from stillshelf.operators.auc import exact_auc
 from stillshelf.operators.classification import classification_report, confusion_counts
+from stillshelf.outcomes import NOTES
 from stillshelf.plans.features import ROW_KEY
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
@@ -48,3 +49,42 @@ def metrics_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Replace the ``metrics`` table with each model version's classification report."""
     report = classification_report(confusion_matrix(spark, data_dir), ["run_id"])
     return Outputs(spark, output_dir).table("metrics").replace(report.to(METRICS))
+
+
+def probability_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per model version, class and bin of its probability, how often that outcome came about.
+
+    Undersampling and class weights distort probabilities. ``calibration_error`` and ``brier`` sum
+    that up over all the bins of a class.
+    """
+    note, p, outcome = F.col("event_note"), F.col("p"), F.col("outcome")
+    forecasts = [
+        F.struct(
+            F.lit(slug).alias("class_slug"),
+            F.coalesce(f"p_{slug}", F.lit(0.0)).alias("p"),
+            (note == text).cast("int").alias("outcome"),
+        )
+        for slug, text in NOTES.items()
+    ]
+    place = F.floor(F.least(F.greatest(p * bins, F.lit(0)), F.lit(bins - 1))).cast("int")
+    of_class = Window.partitionBy("run_id", "class_slug")
+
+    def over_all_bins(figure: Column) -> Column:
+        return F.sum(figure * F.col("n_rows")).over(of_class) / F.sum("n_rows").over(of_class)
+
+    miss = F.abs(F.col("mean_probability") - F.col("observed_rate"))
+    return (
+        read_input(spark, data_dir, "holdout_scores")
+        .where(note.isNotNull())
+        .select("run_id", F.inline(F.array(*forecasts)))
+        .groupBy("run_id", "class_slug", place.alias("bin"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(p).alias("mean_probability"),
+            F.avg(outcome).alias("observed_rate"),
+            F.avg((p - outcome) ** 2).alias("squared_error"),
+        )
+        .withColumn("calibration_error", over_all_bins(miss))
+        .withColumn("brier", over_all_bins(F.col("squared_error")))
+        .drop("squared_error")
+    )

@@ -70,3 +70,26 @@ UNION ALL
 SELECT run_id, 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n), sum(n)
 FROM lines GROUP BY run_id
 """
+
+_FORECASTS = " UNION ALL ".join(
+    f"""SELECT run_id, '{slug}' AS class_slug, p_{slug} AS p, (event_note = '{text}')::INT AS outcome
+        FROM scored"""
+    for slug, text in NOTES.items()
+)
+
+CALIBRATION = f"""
+WITH scored AS (FROM ({SCORED_HOLDOUT}) WHERE event_note IS NOT NULL),
+forecasts AS (
+    SELECT *, least(greatest(floor(p * 10), 0), 9)::INT AS bin,
+           avg((p - outcome) ^ 2) OVER (PARTITION BY run_id, class_slug) AS brier
+    FROM ({_FORECASTS})),
+bins AS (
+    SELECT run_id, class_slug, bin, count(*) AS n_rows, avg(p) AS mean_probability,
+           avg(outcome) AS observed_rate, any_value(brier) AS brier
+    FROM forecasts GROUP BY ALL)
+SELECT * EXCLUDE (brier),
+       sum(n_rows * abs(mean_probability - observed_rate)) OVER of_class
+           / sum(n_rows) OVER of_class AS calibration_error,
+       brier
+FROM bins WINDOW of_class AS (PARTITION BY run_id, class_slug)
+"""

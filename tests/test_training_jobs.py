@@ -11,12 +11,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillshelf.functions.notes_sql import IS_CLASS
-from stillshelf.ml.learners import LEARNERS
+from stillshelf.functions.notes_sql import IS_CLASS, present
+from stillshelf.ml.inputs import STAGE1_FEATURES, examples
+from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, fit_forest
 from stillshelf.ml.stack import StackedModel
 from stillshelf.ml.store import SavedModel
 from stillshelf.outcomes import NOTES, PROBABILITY_COLUMNS
-from stillshelf.plans import cutoffs_sql, experiments, presplit, scoring, training, weekly
+from stillshelf.plans import cutoffs_sql, experiments, presplit, scoring, serving, training, weekly
 from stillshelf.plans.features import ROW_KEY, SNAPSHOTS
 from stillshelf.plans.features_sql import CLEAN_TRAINING_ROWS
 from stillshelf.plans.presplit_sql import COMBINED_ROWS
@@ -29,9 +30,10 @@ from stillshelf.sources.outputs import Outputs
 from stillshelf.streaming import live_scoring
 from tests.compare import assert_matches_sql, assert_rows, pairwise_auc, rows_of, run_sql
 from tests.faults import Stopped, stop_before_commit
-from tests.tables import ON_HANDS, PICKLIST, learnable_tables, write_tables
+from tests.tables import ON_HANDS, PICKLIST, learnable_tables, listing, write_tables
 
 SPLIT_ROWS = f"SELECT *, {SPLIT} AS split FROM ({CLEAN_TRAINING_ROWS})"
+IN_SERVICE = (LATEST_MODEL, SNAPSHOTS, "published_cutoffs")
 
 
 @pytest.fixture(scope="module")
@@ -117,7 +119,12 @@ def test_the_weekly_job_saves_tests_refreshes_and_registers(spark, small_data, f
 
 def test_a_planted_signal_is_learned_from_awkward_rows_and_scores_new_ones(spark, tmp_path, out):
     data = write_tables(tmp_path, **learnable_tables())
-    held_out_auc(training.training_job(spark, data, out), data)
+    renamed = write_tables(tmp_path / "renamed", **learnable_tables())
+    Path(renamed, "training_rows.parquet").rename(f"{renamed}/answers.parquet")
+    options = TrainingOptions(training_table="answers")
+    held_out_auc(training.training_job(spark, renamed, out, options), data)
+    kept = spark.read.parquet(f"{out}/scored_test").columns
+    assert {"item_nbr", "item_desc", *STAGE1_FEATURES} < set(kept)
     scored = scoring.score_job(spark, data, out, f"{out}/{LATEST_MODEL}", f"{out}/{SNAPSHOTS}")
     assert_probabilities(scored)
     rows = scored.join(read_input(spark, data, "candidate_items"), "candidate_id").toPandas()
@@ -125,7 +132,7 @@ def test_a_planted_signal_is_learned_from_awkward_rows_and_scores_new_ones(spark
 
 
 def test_a_run_below_the_gate_leaves_no_trace_in_the_registry(spark, small_data, out):
-    run = training.TrainingRun(stack=None, scored=None, auc=0.699)
+    run = training.TrainingRun(saved=None, scored=None, aucs={"stack": 0.699})
     training.register(run, "shelf_prod", "weak", small_data, Outputs(spark, out))
     assert not Path(out).exists()
 
@@ -136,7 +143,7 @@ def test_production_mode_fits_all_rows_and_registers_nothing(spark, small_data,
     held_out_auc(scored, small_data)
     assert_rows(scored.select("stage2_rows").distinct(), [(labelled_rows(small_data, "true"),)])
     assert_cutoffs_follow_scores(outputs, stores_in_use(small_data), tmp_path)
-    assert [path.name for path in Path(outputs.path("models")).iterdir()] == ["latest"]
+    assert [path.name for path in Path(outputs.path("models")).glob("[a-z]*")] == ["latest"]
     assert "stack_auc" not in SavedModel(spark, outputs.path(LATEST_MODEL)).notes()
     assert not outputs.registry.exists()
 
@@ -149,11 +156,53 @@ def test_loaded_stages_are_left_alone_and_score_the_same(spark, finished):
     np.testing.assert_allclose(rows.rank_resumed, rows.rank_loaded, atol=1e-9)
     assert pairwise_auc(rows.rank_loaded, rows.act_bool) >= 0.7
     for name in [STACKED_MODEL, *(f"{STAGE1_MODELS}/{learner}" for learner in LEARNERS)]:
-        assert not SavedModel(spark, outputs.path(name)).superseded()
+        assert SavedModel(spark, outputs.path(name)).writes() == 1
     reported = SavedModel(spark, outputs.path(LATEST_MODEL)).notes()["test_aucs"]
     assert reported.keys() == {*LEARNERS, "stack"}
 
 
+@runs(training.training_job_resume)
+def test_a_loaded_stage1_model_is_judged_itself_and_not_its_namesake_in_the_stack(
+    spark, finished, out
+):
+    trained = finished[1]
+    splits, stage1 = read_splits(trained), training.load_stage1(spark, trained.path(STAGE1_MODELS))
+    rows = examples(splits.undersampled)
+    stage1["random_forest"] = fit_forest(rows, class_sizes(rows), Settings(trees=1, tree_depth=0))
+    training.save_stage1(spark, stage1, f"{out}/{STAGE1_MODELS}", Settings())
+    options = TrainingOptions(stage1="load", stage2="load", stack_path=trained.path(STACKED_MODEL))
+    run = training.train_and_test(splits, Outputs(spark, out), options)
+    assert run.aucs["random_forest"] == 0.5 and run.auc >= 0.7
+
+
+@runs(serving.production_scoring_job)
+def test_scores_by_name_follow_a_promotion_and_nothing_else(spark, small_data, finished):
+    scored, outputs = finished[0], Outputs(spark, finished[1].path("rehearsal"))
+    registry = outputs.registry.read()
+    old, new = registry.where("name = 'shelf_prod'").orderBy("version").tail(2)
+    assert min(old.stack_auc, new.stack_auc) >= 0.7
+    for phase, version in [("before", old), ("after", new)]:
+        saved = training.registered_model(outputs, version.run_id).path, outputs.path(SNAPSHOTS)
+        direct = scoring.score_job(spark, small_data, None, *saved)
+        assert_rows(
+            scored.where(F.col("phase") == phase).select("candidate_id", "raw_score", "version"),
+            rows_of(direct.select("candidate_id", "raw_score", F.lit(version.version))),
+        )
+    cutoffs = f"""SELECT candidate_id, {present("own")} AS cutoff FROM (
+        SELECT *, IF(report_type = 'C', cancelled_club_thresh, nosales_club_thresh) AS own
+        FROM candidate_items LEFT JOIN published_cutoffs USING (club_nbr))"""
+    assert_matches_sql(scored.select("candidate_id", "cutoff").distinct(), cutoffs, small_data)
+    assert scored.where("listed != (raw_score >= cutoff IS TRUE)").isEmpty()
+
+    serve = partial(serving.score_with_production, spark, small_data, outputs.root)
+    with pytest.raises(LookupError, match="no version"):
+        serve("unknown")
+    outputs.registry.replace(read_input(spark, small_data, "model_versions"))
+    with pytest.raises(FileNotFoundError, match="models/registered"):
+        serve("shelf_prod")
+    assert outputs.table("served_scores").writes() == 2
+
+
 @runs(presplit.presplit_training_job)
 def test_training_on_a_given_split(small_data, finished, tmp_path):
     scored, outputs = finished
@@ -167,7 +216,7 @@ def test_the_combined_job_publishes_once_from_both_sources(small_data, finished,
     from_log = f"SELECT club_nbr, cancelled_club_thresh FROM ({cutoffs_sql.PUBLISHED_CUTOFFS})"
     assert_matches_sql(published.drop("nosales_club_thresh"), from_log, small_data)
     assert_cutoffs_follow_scores(outputs, run_sql(from_log, small_data)[1], tmp_path)
-    assert not outputs.published_cutoffs.superseded()
+    assert outputs.published_cutoffs.writes() == 1
 
 
 @runs(scoring.batch_score_job)
@@ -189,7 +238,7 @@ def test_a_candidates_score_does_not_depend_on_the_others(spark, small_data, fin
 
 
 @runs(live_scoring.stream_score_candidates)
-def test_streamed_scores_equal_batch_scores_also_after_a_restart(spark, small_data, finished):
+def test_streamed_scores_equal_batch_scores_after_restarts(spark, small_data, finished, tmp_path):
     streamed, outputs = finished
     saved = outputs.path(STACKED_MODEL), outputs.path(SNAPSHOTS)
     expected = rows_of(scoring.score_job(spark, small_data, None, *saved).drop("predicted"))
@@ -197,6 +246,11 @@ def test_streamed_scores_equal_batch_scores_also_after_a_restart(spark, small_da
     assert len(list(Path(outputs.path("checkpoints")).glob("*/commits/[0-9]*"))) > 1
     assert_rows(live_scoring.stream_score_candidates(spark, small_data, outputs.root), expected)
 
+    candidates = read_input(spark, small_data, "candidate_items").toArrow().to_pylist()
+    grown = write_tables(tmp_path, candidate_items=[*candidates, {"candidate_id": -1}])
+    resumed = live_scoring.stream_score_candidates(spark, grown, outputs.root)
+    assert resumed.count() == len(expected) + 1
+
 
 @pytest.mark.parametrize(
     "name",
@@ -247,6 +301,11 @@ def test_importances_share_one_among_the_forty_inputs(finished):
     assert shares.importance.min() >= 0 and shares.importance.sum() == pytest.approx(1)
 
 
+def test_a_planted_feature_is_the_most_important(spark, tmp_path):
+    shares = experiments.feature_importances(spark, write_tables(tmp_path, **learnable_tables()))
+    assert max(shares.collect(), key=lambda row: row.importance)[1] == "oh_qty"
+
+
 def test_the_grid_search_finds_a_penalty_that_passes_the_gate(spark, small_data):
     grid = experiments.cv_grid_search(spark, small_data).toPandas().sort_values("c")
     assert list(grid.c) == [0.01, 0.1, 1, 10]
@@ -258,7 +317,15 @@ def test_the_grid_search_finds_a_penalty_that_passes_the_gate(spark, small_data)
 def test_loading_a_missing_model_fails_before_anything_is_published(spark, tiny_data, out):
     with pytest.raises(FileNotFoundError, match="models/stage1"):
         training.combined_job(spark, tiny_data, out, options=TrainingOptions(stage1="load"))
-    assert not Outputs(spark, out).published_cutoffs.exists()
+    assert not any(Path(out, name).exists() for name in IN_SERVICE)
+
+
+def test_a_repeated_match_key_fails_the_combined_job_before_any_fit(spark, tmp_path, out):
+    twice = [listing(6, 0.5), listing(6, 0.5, run_date=date(2024, 4, 2))]
+    data = write_tables(tmp_path, **learnable_tables() | {"scored_items": twice})
+    with pytest.raises(Exception, match="match key repeats"):
+        training.combined_job(spark, data, out)
+    assert not any(Path(out, name).exists() for name in (*IN_SERVICE, "models"))
 
 
 def test_a_replayed_week_sees_only_its_past_and_resumes_after_a_stop(spark, small_data, out):
@@ -270,7 +337,7 @@ def test_a_replayed_week_sees_only_its_past_and_resumes_after_a_stop(spark, smal
     first, second = sorted(replay().collect())
 
     assert (first.step_date, first.step, first.decision) == (friday, "cutoffs", None)
-    assert not outputs.table("clean_log").superseded()
+    assert outputs.table("clean_log").writes() == 1
     assert (second.step_date, second.step) == (sunday, "training")
     assert second.stack_auc >= 0.7 and second.published_stores == first.published_stores
     promoted = second.serving_version == second.registered_version
@@ -284,3 +351,12 @@ def test_a_replayed_week_sees_only_its_past_and_resumes_after_a_stop(spark, smal
 
     with pytest.raises(ValueError, match="would undo"):
         weekly.weekly_cycle_replay(spark, small_data, out, friday - timedelta(weeks=1), friday)
+
+    # In the next week no network takes a step, so the stack misses the gate.
+    untrained = Settings(trees=1, logistic_iterations=1, stage1_steps=0, stage2_steps_per_round=0)
+    options = TrainingOptions(settings=untrained)
+    journal = weekly.weekly_cycle_replay(spark, small_data, out, friday, date(2024, 4, 19), options)
+    *earlier, third, fourth = sorted(journal.collect())
+    assert earlier == [first, second] and fourth.stack_auc < 0.7
+    assert (fourth.decision, fourth.registered_version) == ("rejected", None)
+    assert third.serving_version == fourth.serving_version == second.serving_version
