@@ -116,7 +116,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
 
 def _hit_table(examples: DataFrame, matcher: Matcher, max_examples: int) -> pa.Table:
-    """For a seeded sample: ``toxic``, the ``terms`` hit, and how much each ``counts``."""
+    """For the first examples by draw: ``toxic``, the ``terms`` hit, and how much each ``counts``."""
     lists = {"terms": pa.list_(pa.int32()), "counts": pa.list_(pa.float32())}
 
     @F.arrow_udf("terms array<int>, counts array<float>")
@@ -186,7 +186,8 @@ def learn_lexicon(
         known = set(map(pattern_of, start.weights))
         found = [t for t in _candidate_terms(examples, max_terms) if pattern_of(t) not in known]
         terms = {**start.weights, **dict.fromkeys(found, 0.0)}
-        hits = _hit_table(examples, Matcher(terms, start.exceptions), max_examples)
+        sample = examples.where(F.pmod("draw", F.lit(marks.count() or 1)) < max_examples)
+        hits = _hit_table(sample, Matcher(terms, start.exceptions), max_examples)
     if not len(hits):
         return start
     *weights, bias = _fit_weights(hits, np.array([*terms.values(), start.bias], float)).tolist()
