@@ -34,6 +34,8 @@ _SHIELDS_PARAGRAPH = _BLOCKS | _UNSEEN
 # Like a browser, the parser stops nesting at some depth; deeper text goes to the deepest block.
 _MAX_DEPTH = 200
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A class such as "has-sidebar" or "tag-ads" does not say what its element is.
+_QUALIFIERS = frozenset("has with no tag category".split())
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -53,7 +55,8 @@ class Node:
         if attributes:
             named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
             words = [[part.lower() for part in _NAME_PARTS.findall(name)] for name in named]
-            self.names = frozenset(word for name in words for word in name)
+            own = (name for name in words if _QUALIFIERS.isdisjoint(name))
+            self.names = frozenset(word for name in own for word in name)
             self.label = ".".join([tag, *words[0]]) if words else tag
         is_landmark = tag in ("article", "main") or attributes.get("role") in ("article", "main")
         self.landmark = self if is_landmark else parent and parent.landmark

@@ -36,6 +36,7 @@ def paragraphs(texts: list[str], tag: str = "p") -> str:
         ("<p>intro<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e", ["intro", *"abcde"]),
         ("</div></p><![odd]><p>a<svg><path/><text>b</text></svg></i>", ["a"]),
         ("<form><div class=has-sidebar><article><h1>a</h1><p>b</article></div></form>", ["a", "b"]),
+        ("<div class='page with-sidebar'><p>a<div class=sidebar>b</div></div>", ["a"]),
         ("<div>" * 3000 + "deep<script>x</script>" + "</div>" * 3000, ["deep"]),
         ("<nav>menu</nav><article></article><div class=ad>advert</div>", []),
         ("", []),
