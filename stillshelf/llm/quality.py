@@ -160,6 +160,7 @@ def certify_cutoffs(
 
     rejected = (F.col("level") > F.col("cutoff_level")).cast("int")
     mistakes = F.col("good_rejected") - F.col("bad_rejected")
+    allowed = allowed_rejections(F.col("n_good"), risk, error / strata)
     in_stratum = Window.partitionBy("stratum")
     place = F.row_number().over(in_stratum.orderBy("cutoff_level"))
     return (
@@ -171,7 +172,8 @@ def certify_cutoffs(
             F.sum(F.col("n_good") * rejected).alias("good_rejected"),
             F.sum(F.col("n_bad") * rejected).alias("bad_rejected"),
         )
-        .withColumn("allowed", allowed_rejections(F.col("n_good"), risk, error / strata))
+        # The allowance is the same for all of a stratum's cutoffs, so only the first works it out.
+        .withColumn("allowed", F.max(F.when(F.col("cutoff_level") == 1, allowed)).over(in_stratum))
         .where(F.col("good_rejected") <= F.col("allowed"))
         .withColumn("is_best", mistakes == F.min(mistakes).over(in_stratum))
         .where("is_best")
