@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillshelf.llm.columns import text_of
+from stillshelf.llm.crowds import number_crowds
 from stillshelf.llm.dom import parse_page
 from stillshelf.llm.wrappers import read_articles
 from stillshelf.operators.joins import broadcast_if_small
@@ -40,10 +41,12 @@ def extract_main_text(
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
     sizes = hosted.groupBy("host").agg(F.ceil(needed).alias("cohorts"))
     large_hosts = materialize(sizes.where(F.col("cohorts") > 1))
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    weight = F.greatest(F.octet_length("html"), F.lit(cohort_bytes // cohort_pages))
+    cohort = F.pmod(F.xxhash64("page_id", "url", "html", "repeat"), F.coalesce("cohorts", F.lit(1)))
     schema = hosted.select("page_id", "url").schema.toNullable().add("text", "string")
     return (
-        hosted.join(broadcast_if_small(large_hosts), "host", "left")
+        number_crowds(hosted, weight, cohort_bytes)
+        .join(broadcast_if_small(large_hosts), "host", "left")
         .select(*hosted.columns, cohort.alias("cohort"))
         .groupBy("host", "cohort")
         .applyInArrow(_extract_cohort, schema)

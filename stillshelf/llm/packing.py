@@ -10,11 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillshelf.llm.bm25 import Bm25Index
 from stillshelf.llm.columns import text_of
+from stillshelf.llm.crowds import number_crowds
 from stillshelf.llm.encoders import Words, load_encoder
 from stillshelf.llm.ragged import Ragged, ranges
 
@@ -75,7 +77,7 @@ def pack_documents(
     Every row is packed, one with a null id too. Repeats of a row are numbered from 0 in ``copy``,
     and share a sequence only if nothing else is left. Tied neighbours go in the order of a hash, so
     the result does not depend on the order or partitioning of the rows. Shards are drawn by id and
-    text, so no source or group of copies crowds one; the texts are shuffled once.
+    text, so no source, group of copies or repeated row crowds one; the texts are shuffled once.
     """
     encoder = load_encoder(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
@@ -83,7 +85,7 @@ def pack_documents(
     shards = math.ceil((docs.agg(F.sum(weight)).first()[0] or 1) / shard_bytes)
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("digest", "ascending"), ("doc_id", "ascending")])
+        shard = shard.sort_by([(name, "ascending") for name in ("digest", "doc_id", "repeat")])
         words, originals = Words(shard["text"].combine_chunks()), _originals(shard)
         bare = encoder.encode(words)
         ids = Ragged(np.insert(bare.values, bare.offsets[1:], separator_id), bare.lengths + 1)
@@ -94,7 +96,7 @@ def pack_documents(
         return pa.table(
             {
                 "doc_id": shard["doc_id"].take(doc),
-                "copy": doc - originals[doc],
+                "copy": pc.coalesce(pc.add(shard["repeat"].take(doc), -1), doc - originals[doc]),
                 "start": start,
                 "length": length,
                 "doc_tokens": ids.lengths[doc],
@@ -104,9 +106,11 @@ def pack_documents(
             }
         )
 
+    shard_of_row = F.pmod(F.xxhash64("doc_id", "text", "repeat"), F.lit(shards)).cast("int")
     return (
-        texts.withColumn("digest", F.xxhash64("doc_id", "text"))
-        .withColumn("shard", F.pmod("digest", F.lit(shards)).cast("int"))
+        number_crowds(texts, weight, shard_bytes // 4)
+        .withColumn("digest", F.xxhash64("doc_id", "text"))
+        .withColumn("shard", shard_of_row)
         # Hashing the shards to tasks would give some tasks several times their share.
         .repartitionById(min(shards, _MAX_TASKS), "shard")
         .groupBy("shard")

@@ -58,7 +58,8 @@ def test_tree_matching_keeps_order_and_levels_and_prefers_equal_text():
 def test_constant_text_is_template_even_where_nothing_marks_it(tag):
     fixed = [prose(-n, 80) for n in (1001, 1002, 1003)]
     pages = [
-        f"<div>{paragraphs(fixed[:2], tag)}</div><div>{paragraphs([*story(n), fixed[2]], tag)}</div>"
+        f"<div>{paragraphs(fixed[:2], tag)}</div>"
+        f"<div>{paragraphs([*story(n), fixed[2]], tag)}</div>"
         for n in range(6)
     ]
     assert articles(*pages) == [story(n) for n in range(6)]
@@ -68,8 +69,8 @@ def test_constant_text_is_template_even_where_nothing_marks_it(tag):
 def test_the_slot_that_most_pages_fill_is_the_article_even_where_it_is_short():
     stories = [*map(story, range(1, 8)), ["Brief."]]
     pages = [
-        f"<div class=x>{prose(n + 50, 8)}</div><h1>Title {n}</h1><div class=y>{paragraphs(own)}</div>"
-        f"<div class=z><p>{prose(n + 70, 12)}</p></div>"
+        f"<div class=x>{prose(n + 50, 8)}</div><h1>Title {n}</h1>"
+        f"<div class=y>{paragraphs(own)}</div><div class=z><p>{prose(n + 70, 12)}</p></div>"
         for n, own in enumerate(stories)
     ]
     assert articles(*pages) == [[f"Title {n}", *own] for n, own in enumerate(stories)]
@@ -80,7 +81,8 @@ def test_varying_surroundings_are_left_out(count):
     def page(n: int) -> str:
         noise = prose(n + 900, 200)
         return (
-            f"<header><h1>Site {n}</h1></header><div><a href=a>{n}</a> | <a href=b>{noise}</a></div>"
+            f"<header><h1>Site {n}</h1></header>"
+            f"<div><a href=a>{n}</a> | <a href=b>{noise}</a></div>"
             f"<div id=cookieNotice>{noise}</div><main><article><header><h1>Title {n}</h1></header>"
             f"{paragraphs(story(n))}<div class='box ad-slot'>{noise}</div><form>{noise}</form>"
             f"<blockquote>Quote {n}</blockquote></article><aside>{noise}</aside>"
@@ -115,6 +117,7 @@ def test_every_awkward_row_gets_its_text_in_cohorts_of_any_size(table):
         (None, "http://big.example.com", None, []),
         (62, None, "<p>no address", ["no address"]),
         (63, "not a url", "", []),
+        *[(None, None, None, [])] * 40,
     ]
     pages = with_clashing_columns(table(PAGES, [row[:3] for row in rows]))
     expected = Counter((page_id, url, "\n\n".join(blocks)) for page_id, url, _, blocks in rows)

@@ -89,6 +89,13 @@ def test_a_repeated_row_is_not_packed_beside_itself(documents, path):
     assert set(bag(pieces, "doc_id", "copy")) == {(1, 0), (1, 1), (2, 0), (2, 1)}
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_shards(documents, path):
+    docs = documents([(None, None)] * 300 + [(n, "word") for n in range(600)])
+    pieces = pack_documents(docs, path, 2, shard_bytes=100 * 512).collect()
+    assert max(Counter(piece.sequence_id for piece in pieces).values()) < 150
+    assert sorted(piece.copy for piece in pieces if piece.doc_id is None) == list(range(300))
+
+
 def test_awkward_rows_come_back_whole_from_full_sequences(documents, path, ids_of):
     docs = documents(awkward_texts())
     pieces = pack_documents(docs, path, 2, window=64, shard_bytes=80_000).collect()
