@@ -1,9 +1,9 @@
 """Remove the lines that several documents share, from all but the first document that has them.
 
-The distinct lines are counted by their 128-bit hashes and dealt out to shards. In a shard, a minimal
-perfect hash gives each line a slot in a fingerprint array and a count array, about five and a half
-bytes in all. The shards lie in the shared folder, and documents probe them there. If they are too
-large for each task to read, the probes travel to the shards instead.
+The distinct lines are counted by their 128-bit hashes and dealt out to shards. In a shard, a
+minimal perfect hash gives each line a slot in a fingerprint array and a count array, about five and
+a half bytes in all. The shards lie in the shared folder, and documents probe them there. If they
+are too large for each task to read, the probes travel to the shards instead.
 """
 
 import math

@@ -2,7 +2,8 @@
 
 LINES_KEPT = r"""
 WITH split AS (
-    SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
+    SELECT row_number() OVER () AS row_id, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents
 ), numbered AS (
     SELECT row_id, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split

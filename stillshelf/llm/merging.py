@@ -37,7 +37,7 @@ class MergeTable:
         return self._pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.int32)
 
     def _merge_in_rounds(self, sequences: Ragged) -> Ragged:
-        """In each round every sequence merges its best pair; one that has none leaves the arrays."""
+        """In each round every sequence merges its best pair; one without any leaves the arrays."""
         symbols, lengths = sequences.values.astype(np.int32), sequences.lengths
         rules = self._rules_for(symbols, np.roll(symbols, -1))
         rules[sequences.offsets[1:] - 1] = -1

@@ -42,9 +42,9 @@ class Mix:
 
     ``sources`` has each ``source`` with its ``source_size``, its ``target`` and the words
     ``routed`` to it, which are fewer only if overlapping sources cannot all be served.
-    ``decisions`` has each input row's ``doc_id``, ``sources``, ``size``, the words ``taken``, and in
-    ``taken_for`` the source that each copy counts for. ``documents`` has the input rows themselves,
-    once per copy.
+    ``decisions`` has each input row's ``doc_id``, ``sources``, ``size``, the words ``taken``, and
+    in ``taken_for`` the source that each copy counts for. ``documents`` has the input rows
+    themselves, once per copy.
     """
 
     sources: DataFrame

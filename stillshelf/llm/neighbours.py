@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, on a graph built by NN-descent.
 
-A node's neighbourhood is itself, its neighbours and the best of those that list it. Each round joins
-the neighbourhoods to their members' vectors and introduces the members to each other, until few
-lists still improve (Dong et al., 2011). A query then walks the graph greedily: in each round it
+A node's neighbourhood is itself, its neighbours and the best of those that list it. Each round
+joins the neighbourhoods to their members' vectors and introduces the members to each other, until
+few lists still improve (Dong et al., 2011). A query then walks the graph greedily: in each round it
 visits the neighbourhoods of the nodes that have just entered its beam.
 
 Neighbourhoods are grouped in shards of a bounded size, to each of which a vector travels once. Both
@@ -118,7 +118,7 @@ def _sharded(neighbourhoods: DataFrame, lists: DataFrame, shards: int, degree: i
 def build_graph(
     vectors: DataFrame, degree: int = 32, max_results: int = 100, max_rounds: int = 30
 ) -> NeighbourGraph:
-    """Index every usable row of ``vec_id`` and ``embedding``, for searches of up to ``max_results``.
+    """Index every usable row of ``vec_id`` and ``embedding``, for up to ``max_results`` a query.
 
     A row takes no part if its id is null, or its vector is null, all zero, or holds a null or
     non-finite number. A repeated id counts once, with its smallest vector. Shorter vectors count as

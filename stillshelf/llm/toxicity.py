@@ -116,7 +116,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
 
 def _hit_table(examples: DataFrame, matcher: Matcher, max_examples: int) -> pa.Table:
-    """For the first examples by draw: ``toxic``, the ``terms`` hit, and how much each ``counts``."""
+    """For the first examples by draw: ``toxic``, the ``terms`` hit, and what each ``counts``."""
     lists = {"terms": pa.list_(pa.int32()), "counts": pa.list_(pa.float32())}
 
     @F.arrow_udf("terms array<int>, counts array<float>")

@@ -27,7 +27,8 @@ class Trie:
             levels.append(np.column_stack([first, middle - 1, middle, last]).reshape(-1, 2))
         first, last = np.concatenate(levels).T
         self.lowest, self.highest = keys[first], keys[last]
-        self.open_bits = _from_first_difference(self.lowest, (keys if lasts is None else lasts)[last])
+        ends = keys if lasts is None else lasts
+        self.open_bits = _from_first_difference(self.lowest, ends[last])
         self.is_leaf = first == last
         # A node's second child follows its first.
         self.child = 2 * np.cumsum(~self.is_leaf) - 1

@@ -20,9 +20,9 @@ CLASHING = (
 def prose(seed: int, words: int, vocabulary: int = 3000) -> str:
     """Random words out of ``vocabulary`` invented ones."""
     draw = random.Random(seed)
-    syllables = [a + b for a in "bdfgkmnprstvz" for b in "aeou"]
+    sounds = [a + b for a in "bdfgkmnprstvz" for b in "aeou"]
     numbers = (draw.randrange(vocabulary) for _ in range(words))
-    return " ".join(syllables[n % 52] + syllables[n // 52 % 52] + "x" * (n // 2704) for n in numbers)
+    return " ".join(sounds[n % 52] + sounds[n // 52 % 52] + "x" * (n // 2704) for n in numbers)
 
 
 def awkward_texts() -> list[tuple[int | None, str | None]]:

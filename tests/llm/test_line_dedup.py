@@ -42,7 +42,7 @@ def test_awkward_rows_lose_the_lines_that_are_found_by_hand(documents, way):
     texts = awkward_texts() + [
         (20, "ten chars!\nnine char\nÉÉÉÉÉÉÉÉÉ\nÉTÉ en France\nten chars!\n"),
         (21, "\tTEN Chars!\r\nnine char\nÉÉÉÉÉÉÉÉÉ\nété en france\nten  chars!\nten chars!"),
-        *((n, f"{prose(n, 5)}\nA line that all of them share\n\n{n % 7:012}") for n in range(30, 330)),
+        *((n, f"{prose(n, 5)}\nA line that all share\n\n{n % 7:012}") for n in range(30, 330)),
     ]
     docs = documents(texts)
     index = build_line_index(docs, lines_per_shard=300)
@@ -54,7 +54,8 @@ def test_awkward_rows_lose_the_lines_that_are_found_by_hand(documents, way):
 
 @EITHER_WAY
 def test_an_earlier_index_removes_only_its_own_common_lines(documents, way):
-    old = [(n, f"in all three of them\n{'in two of them' * (n > 1)}\n{prose(n, 5)}") for n in (1, 2, 3)]
+    second = {1: "", 2: "in two of them", 3: "in two of them"}
+    old = [(n, f"in all three of them\n{line}\n{prose(n, 5)}") for n, line in second.items()]
     unknown = "\n".join(prose(n, 5) for n in range(1, 300))
     new = documents([(9, f"in all three of them\nin two of them\n{unknown}")])
     index = build_line_index(documents(old), lines_per_shard=1)

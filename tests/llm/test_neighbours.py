@@ -27,8 +27,8 @@ def recall(found: list[tuple], expected: list[tuple]) -> float:
 
 
 def test_awkward_vectors_are_left_out_or_ranked_exactly(table):
-    sound = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [-2.0, 0.5], 4: [3.0], 5: [1.0, 1.0, 4.0], -6: [1.0, 7.0]}
-    sound |= {n: [0.5, 0.5] for n in range(100, 140)}
+    sound = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [-2.0, 0.5], 4: [3.0], 5: [1.0, 1.0, 4.0]}
+    sound |= {-6: [1.0, 7.0]} | {n: [0.5, 0.5] for n in range(100, 140)}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*sound.items(), (1, [1.0, 0.0]), (2, [9.0, 9.0]), (None, [5.0, 5.0])]
     vectors = with_clashing_columns(table(VECTORS, [*rows, *enumerate(unusable, 10)]))
