@@ -18,7 +18,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below the toxicity threshold, null and empty ones among them."""
+    """Keep the documents that score below the toxicity threshold, as null and empty ones do."""
     scored = queries.with_toxicity(docs, read_as_stored(spark, sf_dir, "labels"))
     return scored.where(F.col("score") < queries.TOXIC_FROM).select(*COLUMNS)
 
@@ -36,7 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes of it: none, one or two, under its own id."""
+    """Give each document as many rows as the mix takes: none, one or two, under its own id."""
     return queries.mixed(docs.select(*COLUMNS)).documents
 
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, keep each result in ``output_dir``, and return the last."""
+    """Apply the stages to ``documents``, keep each result in ``output_dir``; return the last."""
     outputs = Outputs(spark, output_dir)
     docs = read_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
