@@ -65,11 +65,12 @@ def _write_shrunk(cutoffs: DataFrame, outputs: Outputs, job_time: datetime) -> D
     return outputs.csv("shrunk_cutoffs", stamped.schema).replace(stamped)
 
 
-def calibrate(spark: SparkSession, data_dir: str, outputs: Outputs, as_of: date) -> DataFrame:
+def calibrate(log: DataFrame, data_dir: str, outputs: Outputs, as_of: date) -> DataFrame:
     """Run and store every step of the cutoff job but the last; return what it would publish."""
+    spark = outputs.spark
     answers, listings = run_together(
         spark,
-        partial(matching.clean_action_log, spark, data_dir, outputs.root, as_of),
+        partial(outputs.table("clean_log").replace, matching.clean_log(log, as_of)),
         partial(matching.clean_scored_items, spark, data_dir, outputs.root, as_of),
     )
     matches = outputs.table("matches", per="segment").replace(match_answers(answers, listings))
@@ -121,7 +122,7 @@ def cutoff_job(
     match key, leaves the old table whole and can simply be started again.
     """
     outputs = Outputs(spark, output_dir)
-    cutoffs = calibrate(spark, data_dir, outputs, as_of)
+    cutoffs = calibrate(read_input(spark, data_dir, "action_log"), data_dir, outputs, as_of)
     return outputs.published_cutoffs.replace(cutoffs, as_of=as_of.isoformat())
 
 

@@ -307,7 +307,7 @@ def combined_job(
     rows = read_input(spark, data_dir, options.training_table, TRAINING_ROWS)
     cutoffs, splits = run_together(
         spark,
-        partial(calibrate, spark, data_dir, outputs, as_of),
+        partial(calibrate, read_input(spark, data_dir, "action_log"), data_dir, outputs, as_of),
         partial(prepare_splits, rows, outputs),
     )
     put_in_service(train_and_test(splits, outputs, options), cutoffs, outputs)

@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from stillshelf.functions.dates import CHAIN_TIME_ZONE
 from stillshelf.operators.registry import ACCEPTED, PRODUCTION, PROMOTED, REJECTED, newest_in_stage
-from stillshelf.plans.cutoffs import cutoff_job, weekly_dates
+from stillshelf.plans.cutoffs import calibrate, scheduled_time, weekly_dates
 from stillshelf.plans.matching import DEFAULT_JOB_DATE
 from stillshelf.plans.promotion import current_registry
 from stillshelf.plans.publishing import current_cutoffs
 from stillshelf.plans.training import TrainingOptions, run_training
-from stillshelf.sources.inputs import read_input
+from stillshelf.sources.inputs import has_input, read_input
 from stillshelf.sources.outputs import Outputs
-from stillshelf.sources.schemas import WEEKLY_JOURNAL
+from stillshelf.sources.schemas import ARRIVALS, WEEKLY_JOURNAL
 from stillshelf.sources.scratch import materialize, scratch_scope
 from stillshelf.sources.tables import small_table
 
 _FRIDAY = 4
 _TRAINING_TIME = time(11)
+_RECEIPTS = {"action_log": "action_arrivals", "training_rows": "training_arrivals"}
+
+
+def _training_time(sunday: date) -> datetime:
+    return datetime.combine(sunday, _TRAINING_TIME, ZoneInfo(CHAIN_TIME_ZONE))
 
 
 def was_known(sunday: date) -> Column:
@@ -29,11 +34,24 @@ def was_known(sunday: date) -> Column:
 
     An answer without a time counts from the end of its day: the one logged, or that after the list.
     """
-    due = datetime.combine(sunday, _TRAINING_TIME, ZoneInfo(CHAIN_TIME_ZONE))
+    due = _training_time(sunday)
     answer_day = F.coalesce("central_dt", F.date_add("run_date", 1))
     return (F.col("run_date") < sunday) & F.coalesce(F.col("event_ts") < due, answer_day < sunday)
 
 
+def read_delivered(spark: SparkSession, data_dir: str, name: str, due: datetime) -> DataFrame:
+    """An input table without the rows that first arrived at ``due`` or later.
+
+    A row without a receipt counts as on time, and so do all if there is no table of receipts.
+    """
+    rows = read_input(spark, data_dir, name)
+    if not has_input(spark, data_dir, _RECEIPTS[name]):
+        return rows
+    receipts = read_input(spark, data_dir, _RECEIPTS[name], ARRIVALS)
+    first = receipts.groupBy("log_id").agg(F.min("arrived_ts").alias("arrived_ts"))
+    return rows.join(first.where(F.col("arrived_ts") >= due), "log_id", "left_anti")
+
+
 def _cutoff_figures(before: DataFrame, after: DataFrame) -> dict[str, Any]:
     """What a step left published, and for how many stores that is news."""
     figures = after.agg(
@@ -57,14 +75,16 @@ def _versions(data_dir: str, outputs: Outputs, name: str, run_id: str | None) ->
 def _run_friday(
     data_dir: str, outputs: Outputs, options: TrainingOptions, day: date
 ) -> dict[str, Any]:
-    cutoff_job(outputs.spark, data_dir, outputs.root, day)
+    log = read_delivered(outputs.spark, data_dir, "action_log", scheduled_time(day))
+    outputs.published_cutoffs.replace(calibrate(log, data_dir, outputs, day), as_of=day.isoformat())
     return {"step": "cutoffs"} | _versions(data_dir, outputs, options.model_name, run_id=None)
 
 
 def _run_sunday(
     data_dir: str, outputs: Outputs, options: TrainingOptions, day: date
 ) -> dict[str, Any]:
-    known = read_input(outputs.spark, data_dir, "training_rows").where(was_known(day))
+    delivered = read_delivered(outputs.spark, data_dir, "training_rows", _training_time(day))
+    known = delivered.where(was_known(day))
     run_id = f"{options.model_name}-{day}"
     run = run_training(known, data_dir, outputs, options, run_id)
     versions = _versions(data_dir, outputs, options.model_name, run_id)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stillshelf.functions.numeric import nan_to_null
+from stillshelf.sources.files import SharedPath
 from stillshelf.sources.schemas import INPUT_TABLES
 
 CATALOG_PREFIX = "catalog:"
@@ -21,6 +22,13 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an optional input table is there."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return spark.catalog.tableExists(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+    return SharedPath(spark, input_path(data_dir, name)).exists()
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with whatever columns and types it really has."""
     if data_dir.startswith(CATALOG_PREFIX):

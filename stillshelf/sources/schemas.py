@@ -131,6 +131,9 @@ METRICS = _schema(
     support=DoubleType(),
 )
 
+# When a row of the log or of the training table could first be read; one row per delivery.
+ARRIVALS = _schema(log_id=LongType(), arrived_ts=TimestampType())
+
 WEEKLY_JOURNAL = _schema(
     step_date=DateType(),
     step=StringType(),

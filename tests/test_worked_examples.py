@@ -17,8 +17,10 @@ from stillshelf.plans import (
     splits,
 )
 from stillshelf.plans.drift import input_drift
+from stillshelf.plans.weekly import read_delivered
+from stillshelf.sources.schemas import ARRIVALS
 from tests.compare import assert_rows
-from tests.tables import ON_HANDS, PICKLIST, answer, listing, write_tables
+from tests.tables import NOON, ON_HANDS, PICKLIST, answer, listing, write_tables
 
 LATER = 21 * 86_400
 JANUARY, APRIL = date(2024, 1, 1), date(2024, 4, 1)
@@ -60,10 +62,11 @@ def _training_rows() -> list[dict]:
 def _holdout_scores() -> list[dict]:
     """Two versions, each with the probability of a picklist for the same rows."""
     notes = [PICKLIST, PICKLIST, NO_ACTION, NO_ACTION]
+    runs = {"old": [0.75, 0.25, 0.125], "new": [0.875, 0.375, 0.25, 0.25]}
     return [
         dict(run_id=run_id, club_nbr=1, old_nbr=n, run_date=APRIL, central_dt=APRIL)
         | dict(event_note=note, p_add_to_picklist=p, p_no_action_taken=1 - p)
-        for run_id, shares in {"old": [0.75, 0.25, 0.125], "new": [0.875, 0.375, 0.25, 0.25]}.items()
+        for run_id, shares in runs.items()
         for n, (note, p) in enumerate(zip(notes, shares))
     ]
 
@@ -141,7 +144,10 @@ EXAMPLES = {
     ),
     monitoring.weekly_score_drift: (
         "true",
-        [("nosales", APRIL, 4, 0.75, 0.575, 1.0), ("nosales", date(2024, 4, 22), 2, 0.5, 0.575, 0.0)],
+        [
+            ("nosales", APRIL, 4, 0.75, 0.575, 1.0),
+            ("nosales", date(2024, 4, 22), 2, 0.5, 0.575, 0.0),
+        ],
     ),
     monitoring.threshold_reconcile: (
         "true",
@@ -154,7 +160,10 @@ EXAMPLES = {
     splits.split_summary: ("true", [(APRIL - timedelta(days=50), 30, 2, 93.75)]),
     features.daily_outcome_counts: (
         "true",
-        [("club_nbr", "1", JANUARY, 30, 24, 5, 1, 0, 0), ("club_nbr", "1", APRIL, 2, 0, 1, 0, 0, 0)],
+        [
+            ("club_nbr", "1", JANUARY, 30, 24, 5, 1, 0, 0),
+            ("club_nbr", "1", APRIL, 2, 0, 1, 0, 0, 0),
+        ],
     ),
     publishing.recent_thresholds: ("true", [("old", 1, 3, 0.25), ("new", 1, 4, 0.375)]),
     promotion.run_comparison: (
@@ -206,6 +215,15 @@ def test_a_known_store_gets_its_rates_from_before_the_latest_day(spark, data):
     assert_rows(found, [(1, 0.8, 0.167), (2, None, None)])
 
 
+def test_a_row_is_known_from_its_first_delivery_or_if_it_has_no_receipt(spark, table, tmp_path):
+    data = write_tables(tmp_path, action_log=[answer(log_id, 5, -9999) for log_id in (1, 2, 3)])
+    assert read_delivered(spark, data, "action_log", NOON).count() == 3
+    early, late = NOON - timedelta(hours=1), NOON + timedelta(days=1)
+    receipts = table(ARRIVALS, [(1, early), (1, late), (2, late)])
+    receipts.write.parquet(f"{data}/action_arrivals.parquet")
+    assert_rows(read_delivered(spark, data, "action_log", NOON).select("log_id"), [(1,), (3,)])
+
+
 def test_drift_is_measured_over_the_train_deciles_and_null_without_candidates(table):
     schema = ", ".join(f"{name} double" for name in STAGE1_FEATURES)
     train = table(schema, [[float(n)] * 40 for n in range(1, 11)])
