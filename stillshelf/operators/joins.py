@@ -45,8 +45,8 @@ def look_up(
     """A left join to a ``table`` with one row per ``key``, broadcast if its ``size`` allows.
 
     Otherwise one pass finds the frequent keys, whose rows are salted and meet copies of their table
-    row. That needs no setting of the session. In a chain of look-ups, pass the ``base`` rows that it
-    started from, so that the pass does not repeat the earlier joins. A stream is not salted.
+    row. That needs no setting of the session. In a chain of look-ups, pass the ``base`` rows that
+    it started from, so that the pass does not repeat the earlier joins. A stream is not salted.
     """
     if size <= _broadcast_limit(table) or rows.isStreaming:
         return rows.join(broadcast_if_small(table, size), list(key), "left")

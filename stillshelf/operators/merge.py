@@ -13,7 +13,7 @@ from stillshelf.sources.tables import SlicedTable
 
 
 class DatedTable:
-    """A table sliced by a date that each row determines. Only dates and file names are collected."""
+    """A table sliced by a date that each row determines. Only dates and paths are collected."""
 
     def __init__(self, spark: SparkSession, path: str, column: str, derived: Column | None = None):
         """``column`` is one of the rows' own columns, or else names the ``derived`` date."""
@@ -84,7 +84,8 @@ class DatedTable:
         """
         files = []
         if self.stored.exists():
-            files = self._files_to_rewrite(rows, key, None, near_values_of(rows, key[0], self._date))
+            near = near_values_of(rows, key[0], self._date)
+            files = self._files_to_rewrite(rows, key, None, near)
         self._merge_into(files, rows, lambda held: winners(held.union(rows)))
 
     def _files_to_rewrite(

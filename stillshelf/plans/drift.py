@@ -28,7 +28,10 @@ def _value_counts(train: DataFrame, candidates: DataFrame) -> DataFrame:
         cells(train, True)
         .union(cells(candidates, False))
         .groupBy("place", log_scaled(F.col("raw")).alias("value"))
-        .agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("candidate"))
+        .agg(
+            F.count_if("is_train").alias("train"),
+            F.count_if(~F.col("is_train")).alias("candidate"),
+        )
     )
 
 
@@ -96,7 +99,7 @@ def input_drift(train: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each of the 40 inputs between the train rows and the candidates about to be scored."""
+    """Compare each of the 40 inputs between the train rows and the candidates to be scored."""
     rows = materialize(clean_training_rows(spark, data_dir))
     rates = stored_rates(rows)
     snapshots = materialize(latest_rates(rates), per="level")

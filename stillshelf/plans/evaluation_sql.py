@@ -72,7 +72,8 @@ FROM lines GROUP BY run_id
 """
 
 _FORECASTS = " UNION ALL ".join(
-    f"""SELECT run_id, '{slug}' AS class_slug, p_{slug} AS p, (event_note = '{text}')::INT AS outcome
+    f"""SELECT run_id, '{slug}' AS class_slug, p_{slug} AS p,
+               (event_note = '{text}')::INT AS outcome
         FROM scored"""
     for slug, text in NOTES.items()
 )

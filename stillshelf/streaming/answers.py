@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillshelf.functions.dates import local_date
 from stillshelf.functions.notes import class_counts, class_index, fold_legacy
-from stillshelf.operators.joins import join_null_safe
 from stillshelf.operators.merge import DatedTable
 from stillshelf.plans.matching import ANSWER_KEY, is_staff_answer, latest_answers
 from stillshelf.sources.outputs import Outputs

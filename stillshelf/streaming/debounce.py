@@ -39,7 +39,8 @@ def _update_week_ends(outputs: Outputs, events: DataFrame) -> tuple[DataFrame, s
     ends = times.groupBy(*ACTOR, week.alias("week")).agg(F.max("event_ts").alias("event_ts"))
     stored.upsert(materialize(ends), [*ACTOR, "week"], weeks)
     next_week = F.lead("week").over(Window.partitionBy(*ACTOR).orderBy("week"))
-    return materialize(_of_users_in(events, stored.read()).withColumn("next_week", next_week)), weeks
+    week_ends = _of_users_in(events, stored.read()).withColumn("next_week", next_week)
+    return materialize(week_ends), weeks
 
 
 def merge_clicks(outputs: Outputs, events: DataFrame) -> None:

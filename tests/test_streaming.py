@@ -109,7 +109,7 @@ def test_a_resumed_replay_reads_a_new_file_dated_a_month_back(spark, awkward_dat
 
 
 @pytest.mark.parametrize("in_catalog", [False, True])
-def test_a_single_file_or_catalog_table_that_grows_is_caught_up_with(spark, tmp_path, out, in_catalog):
+def test_a_growing_file_or_catalog_table_is_caught_up_with(spark, tmp_path, out, in_catalog):
     file = tmp_path / "action_log.parquet"
     data = "catalog:global_temp" if in_catalog else str(tmp_path)
     for count in (4, 5, 5):
