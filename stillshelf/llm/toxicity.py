@@ -90,7 +90,9 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
     def stem(length: int) -> Column:
         term = F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
-        return F.struct(term.alias("term"), F.ascii(word.substr(length + 1, 1)).alias("next"))
+        # The longest stem also stands for longer ones, so its words may part anywhere after it.
+        beginning = word if length == max(_STEM_LENGTHS) else word.substr(1, length + 1)
+        return F.struct(term.alias("term"), F.hash(beginning).alias("next"))
 
     whole = F.struct(word.alias("term"), F.lit(0).alias("next"))
     toxic_next = F.when(is_toxic, F.col("next"))
