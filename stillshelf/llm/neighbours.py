@@ -3,12 +3,14 @@
 A node's neighbourhood is itself, its neighbours and the best of those that list it. Each round
 joins the neighbourhoods to their members' vectors and introduces the members to each other, until
 few lists still improve (Dong et al., 2011). A query then walks the graph greedily: in each round it
-visits the neighbourhoods of the nodes that have just entered its beam.
+visits the neighbourhoods of the nodes that have just entered its beam. How wide a beam must be
+depends on the data, so the search measures its own recall and widens the beam until that suffices.
 
 Neighbourhoods are grouped in shards of a bounded size, to each of which a vector travels once. Both
 loops steer by single-precision codes, and the results are scored on the original vectors.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -16,11 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillshelf.llm.columns import once
+from stillshelf.llm.recall import RecallProbe
 from stillshelf.llm.rounds import RoundTable, visit_shards
 from stillshelf.llm.shortlists import LISTS, OFFERS, Shard, accept_offers
 from stillshelf.operators.dedup import first_per_key
 from stillshelf.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 _SHARD_BYTES = 128 * 1024 * 1024
 _ENTRIES_PER_TASK = 100_000
 _ENTRY_POINTS = 16
@@ -34,16 +39,30 @@ class NeighbourGraph:
     """Stored tables of the graph. Equal vectors are one node, named by their smallest id.
 
     ``nodes`` has each ``id`` with its ``vector`` and its first ``copies``, and ``shards`` has the
-    neighbourhoods.
+    neighbourhoods. A node's code is its vector divided by ``scale``.
     """
 
     nodes: DataFrame
     shards: DataFrame
+    n_nodes: int
     n_shards: int
     dimensions: int
+    scale: float
     max_results: int
 
 
+@dataclass(frozen=True)
+class RecallTarget:
+    """The ``recall`` to reach on ``probes`` seeded queries, with a beam of up to ``max_beam``.
+
+    Those queries are also answered by brute force. A ``recall`` of 0 saves that pass.
+    """
+
+    recall: float = 0.95
+    probes: int = 256
+    max_beam: int = 8192
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     """``id`` and ``vector`` of the rows that take part, one per id."""
     vector = F.col("vector")
@@ -151,35 +170,70 @@ def build_graph(
         if _has_settled(lists, _GRAPH_SETTLED):
             break
     stored = state.advance(_sharded(neighbourhoods, lists, shards, degree))
-    return NeighbourGraph(nodes, stored, shards, dimensions, max_results)
-
-
-def _walk(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
-    """Each query's final beam. It sets out from a few fixed nodes, and its own if it has one."""
-    entries = graph.nodes.select("id").orderBy(F.xxhash64("id")).take(_ENTRY_POINTS)
-    starts = F.array_distinct(F.array_compact(F.array("home", *(F.lit(e.id) for e in entries))))
-    homes = graph.nodes.select("vector", F.col("id").alias("home"))
-    placed = queries.join(homes, "vector", "left")
-
-    state, size = RoundTable(queries.sparkSession), queries.count()
-    beams = state.advance(_empty_lists(placed, _magnitude(), graph.dimensions, starts))
-    visits_per_task = _SHARD_BYTES // (16 * graph.dimensions)
-    while not _has_settled(beams, _SEARCH_SETTLED):
-        visits = beams.select("id", "code", _floor(beam), F.explode("fresh").alias("centre"))
-        visits = visits.withColumn("shard", _shard_of_centre(graph.n_shards))
-        offers = visit_shards(visits, graph.shards, "id", visits_per_task).applyInArrow(
-            lambda asked, members: Shard(members).expand(asked, beam), OFFERS
-        )
-        beams = state.advance(_improved(beams, offers, size, beam))
-    return beams
+    return NeighbourGraph(nodes, stored, extent[0], shards, dimensions, scale, max_results)
+
 
+class _Walk:
+    """The ``beams`` of all queries. Each sets out from a few fixed nodes, and its own if any."""
+
+    def __init__(self, graph: NeighbourGraph, queries: DataFrame):
+        entries = graph.nodes.select("id").orderBy(F.xxhash64("id")).take(_ENTRY_POINTS)
+        starts = F.array_distinct(F.array_compact(F.array("home", *(F.lit(e.id) for e in entries))))
+        homes = graph.nodes.select("vector", F.col("id").alias("home"))
+        placed = queries.join(homes, "vector", "left")
+        self._graph, self._state = graph, RoundTable(queries.sparkSession)
+        self.size = queries.count()
+        self.beams = self._state.advance(
+            _empty_lists(placed, _magnitude(), graph.dimensions, starts)
+        )
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 256) -> DataFrame:
+    def settle(self, beam: int) -> None:
+        """Walk on until beams of this width hardly change."""
+        graph = self._graph
+        visits_per_task = _SHARD_BYTES // (16 * graph.dimensions)
+        # What a narrower beam has turned away is offered again by the nodes that it kept.
+        self.beams = self.beams.withColumn("fresh", F.array_union("fresh", "neighbours"))
+        while not _has_settled(self.beams, _SEARCH_SETTLED):
+            centre = F.explode("fresh").alias("centre")
+            visits = self.beams.select("id", "code", _floor(beam), centre)
+            visits = visits.withColumn("shard", _shard_of_centre(graph.n_shards))
+            offers = visit_shards(visits, graph.shards, "id", visits_per_task).applyInArrow(
+                lambda asked, members: Shard(members).expand(asked, beam), OFFERS
+            )
+            self.beams = self._state.advance(_improved(self.beams, offers, self.size, beam))
+
+
+def _final_beams(
+    graph: NeighbourGraph, queries: DataFrame, depth: int, beam: int, target: RecallTarget
+) -> DataFrame:
+    walk = _Walk(graph, queries)
+    walk.settle(beam)
+    if not (walk.size and graph.n_nodes and target.recall):
+        return walk.beams
+    codes = _empty_lists(graph.nodes, F.lit(graph.scale), graph.dimensions, fresh=F.array())
+    probe = RecallProbe(codes, walk.beams, depth, target.probes)
+    widest = min(target.max_beam, graph.n_nodes)
+    while (recall := probe.recall(walk.beams)) < target.recall and beam < widest:
+        beam = min(2 * beam, widest)
+        walk.settle(beam)
+    level = logging.WARNING if recall < target.recall else logging.INFO
+    _log.log(level, "a beam of %d has a recall of %.3f; wanted %.3f", beam, recall, target.recall)
+    return walk.beams
+
+
+def search_graph(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int,
+    beam: int = 256,
+    target: RecallTarget = RecallTarget(),
+) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries are rows like the indexed ones, and take part by the same rules. None is given the row
     of its own id. The score is the inner product in double precision, ties go to the smaller id,
-    and a query gets fewer rows only if there are no more. A wider ``beam`` raises the recall.
+    and a query gets fewer rows only if there are no more. The ``beam`` is doubled until the
+    ``target`` is met. The recall reached is logged, as a warning if it falls short.
     """
     if not 0 < k <= min(graph.max_results, beam - 1):
         raise ValueError("k must be positive, below the beam, and within the graph's max_results")
@@ -190,7 +244,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
     score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        _walk(graph, queries, beam)
+        _final_beams(graph, queries, k + 1, beam, target)
         .join(queries, "id")
         .select(F.col("id").alias("query_id"), F.col("vector").alias("query"), finalists)
         .join(graph.nodes, "id")

@@ -19,7 +19,8 @@ _FLOATS_AT_ONCE = 4_000_000
 _OFFERS_PER_MEETING = 3
 
 
-def _matrix(codes: pa.ChunkedArray) -> np.ndarray:
+def as_matrix(codes: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
     return Ragged.from_arrow(codes).values.reshape(len(codes), -1)
 
 
@@ -40,7 +41,7 @@ class Shard:
     def __init__(self, members: pa.Table):
         members = members.sort_by("id")
         self._ids, self._floors = members["id"].to_numpy(), members["floor"].to_numpy()
-        self._codes = _matrix(members["code"])
+        self._codes = as_matrix(members["code"])
         seats = Ragged.from_arrow(members["centres"])
         order = np.argsort(seats.values, kind="stable")
         self._centres, sizes = np.unique(seats.values[order], return_counts=True)
@@ -73,7 +74,7 @@ class Shard:
             some = visits[part]
             queries, owner = np.unique(some["id"].to_numpy(), return_inverse=True)
             members = self._members[np.searchsorted(self._centres, some["centre"].to_numpy())]
-            score = np.einsum("vmd,vd->vm", self._codes[members], _matrix(some["code"]))
+            score = np.einsum("vmd,vd->vm", self._codes[members], as_matrix(some["code"]))
             wanted = (members >= 0) & (score >= some["floor"].to_numpy()[:, None])
             owner = np.repeat(owner, wanted.sum(axis=1))
             offers.append(self._offers(queries, owner, members[wanted], score[wanted], keep))

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from stillshelf.llm.neighbours import build_graph, search_graph
+from stillshelf.llm.neighbours import RecallTarget, build_graph, search_graph
 from stillshelf.llm.queries import nearest_neighbours
+from stillshelf.llm.recall import RecallProbe
 from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -52,10 +53,30 @@ def test_a_narrow_beam_copes_with_hubs_and_a_crowd_of_near_copies(table):
     known = dict(enumerate(points.tolist()))
     vectors = table(VECTORS, list(known.items()))
     queries = vectors.where("vec_id % 50 = 0")
-    found = search_graph(build_graph(vectors, degree=16), queries, k=10, beam=48).collect()
+    graph, never_wider = build_graph(vectors, degree=16), RecallTarget(recall=0)
+    found = search_graph(graph, queries, k=10, beam=48, target=never_wider).collect()
     assert recall(found, by_brute_force(known, range(0, 3000, 50), 10)) >= 0.9
 
 
+def test_a_beam_that_finds_too_little_is_widened_or_reported(table, caplog):
+    known = dict(enumerate(np.random.default_rng(1).normal(size=(1000, 48)).tolist()))
+    vectors, expected = table(VECTORS, list(known.items())), by_brute_force(known, range(40), 10)
+    graph, queries = build_graph(vectors, degree=8, max_rounds=2), vectors.where("vec_id < 40")
+    narrow = search_graph(graph, queries, k=10, beam=24, target=RecallTarget(max_beam=24))
+    assert recall(narrow.collect(), expected) < 0.9
+    assert "a beam of 24 has a recall of 0." in caplog.text
+    assert recall(search_graph(graph, queries, k=10, beam=24).collect(), expected) >= 0.94
+
+
+def test_recall_counts_ties_and_asks_for_no_more_nodes_than_there_are(table):
+    coded = "id bigint, code array<float>"
+    nodes = table(coded, list(enumerate([[3.0], [2.0], [2.0], [-1.0]])))
+    queries = table(coded, [(7, [1.0]), (8, [-1.0])])
+    beams = table("id bigint, scores array<float>", [(7, [3.0, 2.0, 2.0]), (8, [-2.0, -3.0])])
+    assert RecallProbe(nodes, queries, depth=2, size=5).recall(beams) == 3 / 4
+    assert RecallProbe(nodes, queries, depth=9, size=5).recall(beams) == 5 / 8
+
+
 def test_the_sample_embeddings_are_searched_with_exact_scores(spark, small_data):
     stored = pq.read_table(f"{small_data}/embeddings.parquet").to_pydict()
     known = dict(zip(stored["vec_id"], stored["embedding"]))
