@@ -16,6 +16,8 @@ _HOMOGLYPHS = {
 # Digits and signs that are written for letters. "1" can be "i" or "l", so "l" folds to "i" too.
 _SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 _SIGNS = re.compile("[0-9@$!]+")
+# Scripts that put no spaces between words, by how the Unicode names of their characters begin.
+_UNSPACED = ("CJK ", "HIRAGANA", "KATAKANA", "THAI ", "LAO ", "KHMER ", "MYANMAR ")
 
 # Everyday English abuse, weighted by how rarely a term is meant otherwise. "*" matches any ending.
 STARTER_TERMS = {
@@ -45,10 +47,12 @@ class _Skeleton(dict):
     def __missing__(self, code: int) -> str:
         character = chr(code)
         kind = unicodedata.category(character)
-        if kind[0] in "LMN":
-            self[code] = _HOMOGLYPHS.get(character, character).casefold().replace("l", "i")
-        else:
+        if kind[0] not in "LMN":
             self[code] = "" if kind == "Cf" else " "
+        elif unicodedata.name(character, "").startswith(_UNSPACED):
+            self[code] = f" {character} "
+        else:
+            self[code] = _HOMOGLYPHS.get(character, character).casefold().replace("l", "i")
         return self[code]
 
 
@@ -69,7 +73,8 @@ def _as_letters(signs: re.Match) -> str:
 def folded_words(text: str) -> list[str]:
     """The words of a text without case, look-alike letters, digit spellings or invisible signs.
 
-    Accents stay, since in most languages they tell words apart, and so do plain numbers.
+    Accents stay, since in most languages they tell words apart, and so do plain numbers. In a
+    script without spaces every character is a word, so a term is found there as a phrase.
     """
     return _SIGNS.sub(_as_letters, unicodedata.normalize("NFKC", text)).translate(_SKELETON).split()
 
