@@ -15,17 +15,30 @@ from stillshelf.sources.tables import SlicedTable
 class DatedTable:
     """A table sliced by a date that each row determines. Only dates and paths are collected."""
 
-    def __init__(self, spark: SparkSession, path: str, column: str, derived: Column | None = None):
-        """``column`` is one of the rows' own columns, or else names the ``derived`` date."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        column: str,
+        derived: Column | None = None,
+        sorted_by: Sequence[str] = (),
+    ):
+        """``column`` is one of the rows' own columns, or else names the ``derived`` date.
+
+        Each file is ``sorted_by`` these columns, so that a filter on them skips most of its pages.
+        """
         self.stored = SlicedTable(spark, path, column)
         self._column = column
+        self._sorted_by = sorted_by
         self._hidden = [] if derived is None else [column]
         self._date = F.col(column) if derived is None else derived
 
     @classmethod
-    def weekly(cls, spark: SparkSession, path: str, day: Column) -> "DatedTable":
+    def weekly(
+        cls, spark: SparkSession, path: str, day: Column, sorted_by: Sequence[str] = ()
+    ) -> "DatedTable":
         """A table with one slice per week of ``day``."""
-        return cls(spark, path, "week_start", week_start(day))
+        return cls(spark, path, "week_start", week_start(day), sorted_by)
 
     def dates(self) -> set[date]:
         """The slices that the table has."""
@@ -106,7 +119,20 @@ class DatedTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each slice into few files; unlike a repartition, this splits a large one."""
-        return rows.withColumn(self._column, self._date).hint("rebalance", self._column)
+        gathered = rows.withColumn(self._column, self._date).hint("rebalance", self._column)
+        return gathered.sortWithinPartitions(self._column, *self._sorted_by)
+
+
+def among_values_of(rows: DataFrame, name: str, most: int = 1000) -> Column:
+    """A filter for the scan that passes the values in a column of ``rows``, null included.
+
+    It never loses a join partner: with more than ``most`` values it passes everything.
+    """
+    values = [row[0] for row in rows.select(name).distinct().limit(most + 1).collect()]
+    if len(values) > most:
+        return F.lit(True)
+    listed = F.col(name).isin([value for value in values if value is not None])
+    return listed | F.isnull(name) if None in values else listed
 
 
 def _any_of(tests: Sequence[Column]) -> Column:

@@ -8,26 +8,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillshelf.functions.dates import local_date
 from stillshelf.functions.notes import class_counts, class_index, fold_legacy
-from stillshelf.operators.merge import DatedTable
+from stillshelf.operators.merge import DatedTable, among_values_of
 from stillshelf.plans.matching import ANSWER_KEY, is_staff_answer, latest_answers
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
 from stillshelf.streaming.runtime import merge_batches, replay
 
+_BY_STORE = ("club_nbr",)
+
 
 def answer_day() -> Column:
     """The chain's local date of a log event."""
     return local_date(F.col("event_ts"))
 
 
+def in_stores_of(batch: DataFrame) -> Column:
+    """A filter with which a scan of a table in store order skips the stores that a batch lacks."""
+    return among_values_of(batch, "club_nbr")
+
+
 def by_answer_week(outputs: Outputs, name: str) -> DatedTable:
-    """A table of log events with one slice per local week."""
-    return DatedTable.weekly(outputs.spark, outputs.path(name), answer_day())
+    """A table of log events with one slice per local week, in store order."""
+    return DatedTable.weekly(outputs.spark, outputs.path(name), answer_day(), _BY_STORE)
 
 
 def by_answer_day(outputs: Outputs, name: str) -> DatedTable:
-    """A table of log events with one slice per local day."""
-    return DatedTable(outputs.spark, outputs.path(name), "central_dt", answer_day())
+    """A table of log events with one slice per local day, in store order."""
+    return DatedTable(outputs.spark, outputs.path(name), "central_dt", answer_day(), _BY_STORE)
 
 
 def landed_answers(outputs: Outputs) -> DatedTable:
@@ -108,7 +115,8 @@ def start_outcome_counts(
     def recount(batch: DataFrame) -> None:
         days, key = seen.add_new(batch, ["log_id"]), ["club_nbr", "central_dt"]
         touched = batch.select("club_nbr", answer_day().alias("central_dt")).distinct()
-        events = seen.stored.read(days).join(touched, key, "left_semi").groupBy(*key)
+        nearby = seen.stored.read(days).where(in_stores_of(batch))
+        events = nearby.join(touched, key, "left_semi").groupBy(*key)
         unknown = F.count_if(class_index(note).isNull()).alias("n_other")
         recounted = events.agg(F.count("*").alias("n_events"), *class_counts(note), unknown)
         counts.upsert(materialize(recounted), key, days)

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from stillshelf.operators.merge import DatedTable
 from stillshelf.plans.matching import ACTOR, is_staff_answer, with_gaps
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
-from stillshelf.streaming.answers import answer_day, by_answer_day, by_answer_week
+from stillshelf.streaming.answers import answer_day, by_answer_day, by_answer_week, in_stores_of
 from stillshelf.streaming.runtime import merge_batches, replay
 
 
@@ -27,7 +27,9 @@ def _of_users_in(events: DataFrame, rows: DataFrame) -> DataFrame:
     return join_null_safe(rows, events.select(*ACTOR).distinct(), ACTOR, "left_semi")
 
 
-def _update_week_ends(outputs: Outputs, events: DataFrame) -> tuple[DataFrame, set[date]]:
+def _update_week_ends(
+    outputs: Outputs, events: DataFrame, in_stores: Column
+) -> tuple[DataFrame, set[date]]:
     """For the events' users, the last ``event_ts`` per ``week`` and the ``next_week`` with a click.
 
     Also returns the weeks of the events.
@@ -35,12 +37,13 @@ def _update_week_ends(outputs: Outputs, events: DataFrame) -> tuple[DataFrame, s
     week = week_start(answer_day())
     stored = by_answer_week(outputs, "state/last_clicks")
     weeks = stored.dates_of(events)
-    times = _of_users_in(events, stored.together_with(events.select(*ACTOR, "event_ts"), weeks))
+    times = stored.together_with(events.select(*ACTOR, "event_ts"), weeks)
+    times = _of_users_in(events, times.where(in_stores))
     ends = times.groupBy(*ACTOR, week.alias("week")).agg(F.max("event_ts").alias("event_ts"))
     stored.upsert(materialize(ends), [*ACTOR, "week"], weeks)
     next_week = F.lead("week").over(Window.partitionBy(*ACTOR).orderBy("week"))
-    week_ends = _of_users_in(events, stored.read()).withColumn("next_week", next_week)
-    return materialize(week_ends), weeks
+    week_ends = _of_users_in(events, stored.read().where(in_stores))
+    return materialize(week_ends.withColumn("next_week", next_week)), weeks
 
 
 def merge_clicks(outputs: Outputs, events: DataFrame) -> None:
@@ -50,8 +53,8 @@ def merge_clicks(outputs: Outputs, events: DataFrame) -> None:
     after it. All that another week contributes is the user's last time in it, which is kept in a
     small table of its own and stands in for that week as an event without an id.
     """
-    gaps = click_gaps(outputs)
-    week_ends, weeks = _update_week_ends(outputs, events)
+    gaps, in_stores = click_gaps(outputs), in_stores_of(events)
+    week_ends, weeks = _update_week_ends(outputs, events, in_stores)
     week_ends = week_ends.where(F.isnotnull("next_week"))
     new_ends = week_ends.join(events.select(*ACTOR, "event_ts").distinct(), [*ACTOR, "event_ts"])
     weeks |= {row.next_week for row in new_ends.select("next_week").distinct().collect()}
@@ -59,14 +62,14 @@ def merge_clicks(outputs: Outputs, events: DataFrame) -> None:
 
     lead_ins = week_ends.where(F.col("next_week").isin(weeks) & ~F.col("week").isin(weeks))
     timeline = (
-        _of_users_in(events, gaps.together_with(events, days))
+        _of_users_in(events, gaps.together_with(events, days).where(in_stores))
         .distinct()
         .unionByName(lead_ins.select(*ACTOR, "event_ts"), allowMissingColumns=True)
     )
     flagged = with_gaps(timeline).withColumn("spurious", is_rapid(F.col("gap_us")))
     changed = flagged.where(F.isnotnull("log_id"))
     if gaps.stored.exists():
-        settled = gaps.read(days).select("log_id", "previous_ts")
+        settled = gaps.read(days).where(in_stores).select("log_id", "previous_ts")
         changed = join_null_safe(changed, settled, settled.columns, "left_anti")
     gaps.upsert(materialize(changed), ["log_id"], days)
 

@@ -15,7 +15,7 @@ from stillshelf.plans.matching import ANSWER_KEY, DEFAULT_JOB_DATE, MATCH_KEY
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
-from stillshelf.streaming.answers import answer_day, by_answer_day, upsert_latest
+from stillshelf.streaming.answers import answer_day, by_answer_day, in_stores_of, upsert_latest
 from stillshelf.streaming.runtime import merge_batches, replay
 
 
@@ -39,8 +39,8 @@ def start_store_cutoffs(
     """After each batch, publish what the cutoff job of ``as_of`` gives for the events so far.
 
     ``lists`` is a fixed table, so an answer is given its score once, on arrival. It bears only on
-    its own store, and only the stores in a batch are calibrated again. One that is left without a
-    nosales match leaves the published table.
+    its own store, and only the stores in a batch are read and calibrated again. One that is left
+    without a nosales match leaves the published table.
     """
     name = f"store_cutoffs/{as_of}"
     stored_scores = outputs.table(f"state/{name}/scores")
@@ -54,7 +54,8 @@ def start_store_cutoffs(
         upsert_latest(latest, materialize(join_null_safe(batch, nearby_scores, ANSWER_KEY, "left")))
         if published.notes().get("stream") == name:
             stores = broadcast_if_small(materialize(batch.select("club_nbr").distinct()))
-            changed = _calibrate(join_null_safe(latest.read(), stores, ["club_nbr"], "left_semi"))
+            nearby = latest.read().where(in_stores_of(batch))
+            changed = _calibrate(join_null_safe(nearby, stores, ["club_nbr"], "left_semi"))
             cutoffs = published.read().join(stores, "club_nbr", "left_anti").unionByName(changed)
         else:
             # Whatever another job has published rests on other events, so none of it can stay.

@@ -10,8 +10,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stillshelf.concurrency import run_together
+from stillshelf.operators.merge import among_values_of
 from stillshelf.outcomes import NO_ACTION
 from stillshelf.plans import cutoffs_sql
 from stillshelf.plans.matching import ANSWER_KEY, DEFAULT_JOB_DATE
@@ -137,6 +139,25 @@ def test_a_batch_rewrites_only_the_file_of_the_answer_that_it_corrects(spark, ou
     assert_rows(spark.read.parquet(f"{out}/latest_answers").select("log_id"), [(2,), (3,), (9,)])
 
 
+@pytest.mark.parametrize("stores", [[7], [3, 90, None], list(range(40, 60))])
+def test_a_batch_reads_little_more_than_the_rows_of_its_own_stores(spark, table, out, stores):
+    history = answers.by_answer_day(Outputs(spark, out), "history")
+    store = F.nullif(F.col("id") % 200, F.lit(0)).alias("club_nbr")
+    events = spark.range(400_000).select("id", store, F.lit(NOON).alias("event_ts"))
+    history.add_new(events, ["id"])
+    batch = table("club_nbr bigint", [(number,) for number in stores])
+    own = history.read().where(answers.in_stores_of(batch))
+    assert own.toArrow().num_rows == 2000 * len(stores)
+    scan = own._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 80_000
+
+
+@pytest.mark.parametrize("values, passed", [([], []), ([1, 1, 3], [1, 3]), ([1, 2, 3], range(5))])
+def test_a_filter_on_too_many_values_passes_every_row(spark, table, values, passed):
+    among = among_values_of(table("id bigint", [(value,) for value in values]), "id", most=2)
+    assert_rows(spark.range(5).where(among), [(value,) for value in passed])
+
+
 def test_fifty_batches_leave_only_the_live_rows_on_disk(spark, table, out):
     latest = answers.current_answers(Outputs(spark, out))
     for log_id in range(50):
