@@ -37,6 +37,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # A class such as "has-sidebar" or "tag-ads" does not say what its element is.
 _QUALIFIERS = frozenset("has with no tag category".split())
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are already beyond Unicode, and Python refuses to read a number with thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Node:
@@ -51,6 +53,7 @@ class Node:
         self.children = []
         self.text = ""
         self.names = frozenset()
+        self.size = 1
         self.chars = self.link_chars = self.links = 0
         if attributes:
             named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
@@ -77,6 +80,7 @@ class Node:
             self.links += child.links
         if len(self.children) == 1 and self.children[0].tag == "#text":
             self.text = self.children.pop().text
+        self.size = 1 + sum(child.size for child in self.children)
 
 
 class _TreeBuilder(HTMLParser):
@@ -174,7 +178,7 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 def parse_page(html: str) -> Node:
     """The body of a page, with references decoded and white space in each text made single."""
-    builder = _TreeBuilder()
+    builder, html = _TreeBuilder(), _LONG_REFERENCE.sub(r"&#\1", html)
     # The standard parser refuses unknown marked sections, which browsers skip as comments.
     builder.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
     builder.close()

@@ -6,8 +6,10 @@ in which the pages put the most text of their own. Adverts, comments and menus v
 that say they are such, or that consist of links, are not content either.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence, Set
+from statistics import median_low
 
 from stillshelf.llm.dom import FLOW, HEADINGS, Node
 
@@ -26,18 +28,29 @@ _CONSTANT_SHARE = 0.75
 _LINK_SHARE = 0.7
 # Text in an article or main element counts this much more when the article is looked for.
 _LANDMARK_WEIGHT = 20
+# Forests with more pairs of nodes than this are halved, unless they have only a few trees.
 _MAX_CELLS = 20_000
+_FEW_TREES = 8
 
 Alignment = dict[Node, Node]
 
 
+def _needs_halving(ours: Sequence[Node], theirs: Sequence[Node]) -> bool:
+    """Whether two forests cost too much to match whole; a table's rows count with their cells."""
+    shorter = min(len(ours), len(theirs))
+    if shorter <= _FEW_TREES:
+        return shorter > 1 and len(ours) * len(theirs) > _MAX_CELLS
+    typical = (median_low(node.size for node in forest) for forest in (ours, theirs))
+    return len(ours) * len(theirs) * math.prod(typical) > _MAX_CELLS
+
+
 def _match(ours: Sequence[Node], theirs: Sequence[Node]) -> tuple[int, tuple]:
     """The weight of the best order-keeping match of two forests, and its pairs as nested tuples.
 
     A pair needs equal labels, and counts double with equal text. Very long forests are matched
     half by half, which keeps the cost linear.
     """
-    if len(ours) * len(theirs) > _MAX_CELLS and min(len(ours), len(theirs)) > 1:
+    if _needs_halving(ours, theirs):
         i, j = len(ours) // 2, len(theirs) // 2
         front, back = _match(ours[:i], theirs[:j]), _match(ours[i:], theirs[j:])
         return front[0] + back[0], (front[1], back[1])
@@ -59,6 +72,8 @@ def _match(ours: Sequence[Node], theirs: Sequence[Node]) -> tuple[int, tuple]:
 
 def align(model: Node, page: Node) -> Alignment:
     """The node of ``page`` that simple tree matching pairs with each node of ``model``, if any."""
+    if page is model:
+        return {node: node for node in model.walk()}
     alignment, waiting = {}, [_match([model], [page])[1]]
     while waiting:
         part = waiting.pop()
@@ -200,14 +215,13 @@ def _widened(region: Node, content: Set[Node], weights: Counter) -> Node:
 
 def read_articles(pages: Sequence[Node]) -> list[list[str]]:
     """The blocks of each page's article. Pages that do not fit a wrapper go on to form the next."""
-    sizes = {page: sum(1 for _ in page.walk()) for page in pages}
-    waiting, articles = sorted(pages, key=sizes.get), {}
+    waiting, articles = sorted(pages, key=lambda page: page.size), {}
     while waiting:
         model = waiting[len(waiting) // 2]
         fitting = {
             page: pairs
             for page in waiting
-            if len(pairs := align(model, page)) > _SAME_LAYOUT * min(sizes[model], sizes[page])
+            if len(pairs := align(model, page)) > _SAME_LAYOUT * min(model.size, page.size)
         }
         wrapper = Wrapper(model, list(fitting.values()))
         articles |= {page: wrapper.article(pairs) for page, pairs in fitting.items()}

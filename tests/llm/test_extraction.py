@@ -3,7 +3,10 @@
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from stillshelf.llm import wrappers
 from stillshelf.llm.dom import parse_page
 from stillshelf.llm.extraction import extract_main_text
 from stillshelf.llm.wrappers import align, read_articles
@@ -29,6 +32,7 @@ def paragraphs(texts: list[str], tag: str = "p") -> str:
     [
         ("plain  text", ["plain text"]),
         ("<p>a &amp; b&#33; &lt;i&gt; caf&eacute;\n\t x&#x1F642;", ["a & b! <i> café x🙂"]),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", ["\ufffd A \ufffd"]),
         ("<p>un<b>bro</b>ken <a href=x>link</a></p>", ["unbroken link"]),
         ("<p><b>one<br>line<br><p>two</p>three<br> <br>four", ["one line", "two", "three", "four"]),
         ("<title>t</title><script>s='</p>'</script><style>p{}</style><!-- c --><p>x", ["x"]),
@@ -47,6 +51,31 @@ def test_markup_is_read_as_a_browser_would_show_it(html, blocks):
     assert articles(html) == [blocks]
 
 
+SCRAPS = (
+    "<p> </p> <div> </div> <article> </article> <nav> <h1> <li> <table> <td> <br> <hr> <b> </a> "
+    "<script> </script> <svg> <!-- --> <![ <! <? </ < > & &# &#x &#xD800; ; ' = word \x00"
+).split(" ") + ["<a href=x>", "<div hidden>", "<p class>", " "]
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=60).map("".join), max_size=4))
+def test_any_jumble_of_markup_gives_tidy_blocks(pages):
+    found = articles(*pages)
+    assert len(found) == len(pages)
+    assert all(block.encode() and block == " ".join(block.split()) for b in found for block in b)
+
+
+def test_the_work_of_aligning_tables_grows_only_with_their_rows(monkeypatch):
+    def cells(page: int) -> list[list[str]]:
+        return [[f"{page} {row} {column}" for column in range(12)] for row in range(128)]
+
+    match, calls = wrappers._match, []
+    monkeypatch.setattr(wrappers, "_match", lambda *forests: calls.append(1) or match(*forests))
+    pages = ["<table>" + "".join(f"<tr>{paragraphs(r, 'td')}" for r in cells(n)) for n in (0, 1)]
+    assert articles(*pages) == [[cell for row in cells(n) for cell in row] for n in (0, 1)]
+    assert len(calls) < 16 * 128
+
+
 def test_tree_matching_keeps_order_and_levels_and_prefers_equal_text():
     model = parse_page("<div><p>a<p>end</div><ul><li>x<li>y</ul><h2>late</h2>")
     page = parse_page("<h2>late</h2><div><p>b<p>end<p>c</div><ol><li>x<li>y</ol>")
