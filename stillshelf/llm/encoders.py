@@ -1,6 +1,7 @@
 """Token ids for a batch of texts, from the JSON file of a ``tokenizers`` vocabulary."""
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,13 @@ from stillshelf.llm.ragged import Ragged
 
 # Printable ASCII but for the apostrophe, and the letters of Latin-1: words of these need no Unicode
 # normalisation, and break into runs of letters, single digits and runs of other signs.
-_PLAIN_WORD = "^[!-&(-~À-ÖØ-öø-ÿ]*$"
+_PLAIN_SIGN = "[!-&(-~À-ÖØ-öø-ÿ]"
 _IS_LETTER = np.array([byte > 0x7F or chr(byte).isalpha() for byte in range(256)])
 _IS_DIGIT = np.array([byte < 0x80 and chr(byte).isdigit() for byte in range(256)])
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_MAY_END_SPACE = np.isin(
+    np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+)
 _PROBE = "It's  ÉTÉ in\tKöln,\n2024... (really?!) x_y-3.14 straße 東京 <|endoftext|>"
 
 
@@ -39,6 +44,23 @@ class TextEncoder:
         """The ids of each text, without added special tokens."""
         return self._encode_each(words.texts)
 
+    def encode_texts(self, texts: pa.Array) -> Ragged:
+        """The same for texts that have not been cut into words."""
+        return self.encode(Words(texts))
+
+    def _encode_distinct(
+        self, words: pa.Array, plain: str, encode_plain: Callable[[pa.Array], Ragged]
+    ) -> Ragged:
+        """Leave to the tokenizer only the words that do not match ``plain``."""
+        is_plain = pc.match_substring_regex(words, plain)
+        for added in self._tokenizer.get_added_tokens_decoder().values():
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, added.content))
+        return Ragged.interleave(
+            is_plain.to_numpy(zero_copy_only=False),
+            encode_plain(words.filter(is_plain)),
+            self._encode_each(words.filter(pc.invert(is_plain))),
+        )
+
     def _encode_each(self, strings: pa.Array) -> Ragged:
         encode = self._tokenizer.encode
         ids = [encode(string, add_special_tokens=False).ids for string in strings.to_pylist()]
@@ -58,20 +80,10 @@ class WordEncoder(TextEncoder):
         ids, signs = model["vocab"], _byte_signs()
         self._inner = np.array([ids[sign] for sign in signs], np.int32)
         self._final = np.array([ids[s + model["end_of_word_suffix"]] for s in signs], np.int32)
-        self._table = MergeTable(
-            (ids[left], ids[right], ids[left + right], rank)
-            for rank, (left, right) in enumerate(model["merges"])
-        )
+        self._table = _merge_table(model)
 
     def encode(self, words: Words) -> Ragged:
-        is_plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
-        for added in self._tokenizer.get_added_tokens_decoder().values():
-            is_plain = pc.and_not(is_plain, pc.match_substring(words.vocabulary, added.content))
-        per_word = Ragged.interleave(
-            is_plain.to_numpy(zero_copy_only=False),
-            self._encode_plain(words.vocabulary.filter(is_plain)),
-            self._encode_each(words.vocabulary.filter(pc.invert(is_plain))),
-        )
+        per_word = self._encode_distinct(words.vocabulary, f"^{_PLAIN_SIGN}*$", self._encode_plain)
         return per_word.take(words.numbers.values).regroup(words.numbers.offsets)
 
     def _encode_plain(self, words: pa.Array) -> Ragged:
@@ -83,6 +95,47 @@ class WordEncoder(TextEncoder):
         return self._table.merge(Ragged(symbols, pre_tokens.lengths)).regroup(bounds)
 
 
+class SpacedWordEncoder(TextEncoder):
+    """For a byte-level vocabulary in which a word carries the space before it.
+
+    No token reaches from a visible character into white space, so texts can be cut there and each
+    distinct word encoded once. A cut is left out after a byte that might end a Unicode space.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        model = json.loads(tokenizer.to_str())["model"]
+        self._symbols = np.array([model["vocab"][sign] for sign in _byte_signs()], np.int32)
+        self._table = _merge_table(model)
+
+    def encode(self, words: Words) -> Ragged:
+        return self.encode_texts(words.texts)
+
+    def encode_texts(self, texts: pa.Array) -> Ragged:
+        raw = Ragged.from_utf8(texts)
+        words, bounds = raw.split(_IS_SPACE[raw.values] & ~np.roll(_MAY_END_SPACE[raw.values], 1))
+        coded = words.to_binary().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_string())
+        per_word = self._encode_distinct(distinct, f"^ ?{_PLAIN_SIGN}+$", self._encode_plain)
+        return per_word.take(coded.indices.to_numpy()).regroup(bounds)
+
+    def _encode_plain(self, words: pa.Array) -> Ragged:
+        raw = Ragged.from_utf8(words)
+        kind = _IS_LETTER[raw.values] + 2 * _IS_DIGIT[raw.values].astype(np.int8)
+        after_space = np.roll(_IS_SPACE[raw.values], 1)
+        pre_tokens, bounds = raw.split((kind != np.roll(kind, 1)) & ~after_space)
+        symbols = Ragged(self._symbols[raw.values], pre_tokens.lengths)
+        return self._table.merge(symbols).regroup(bounds)
+
+
+def _merge_table(model: dict) -> MergeTable:
+    ids = model["vocab"]
+    return MergeTable(
+        (ids[left], ids[right], ids[left + right], rank)
+        for rank, (left, right) in enumerate(model["merges"])
+    )
+
+
 def _byte_signs() -> list[str]:
     """How byte-level vocabularies spell each byte: as itself if visible, else from U+0100 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -90,15 +143,30 @@ def _byte_signs() -> list[str]:
     return [chr(byte if byte in visible else next(stand_ins)) for byte in range(256)]
 
 
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether a byte-level vocabulary does nothing but split by its pattern and merge pairs."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and tokenizer.pre_tokenizer.use_regex
+        and not getattr(tokenizer.model, "ignore_merges", True)
+        and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+    )
+
+
 def load_encoder(path: str) -> TextEncoder:
     """The fastest encoder that gives the ids of the vocabulary at ``path``."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     general = TextEncoder(tokenizer)
-    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-    if not marks_word_ends or "ByteLevel" not in repr(tokenizer.pre_tokenizer):
+    splitting = repr(tokenizer.pre_tokenizer)
+    if getattr(tokenizer.model, "end_of_word_suffix", None) and "ByteLevel" in splitting:
+        fast = WordEncoder(tokenizer)
+    elif splitting.startswith("ByteLevel") and _keeps_words_apart(tokenizer):
+        fast = SpacedWordEncoder(tokenizer)
+    else:
         return general
-    fast, probe = WordEncoder(tokenizer), Words(pa.array([_PROBE]))
+    probe = Words(pa.array([_PROBE]))
     agrees = np.array_equal(fast.encode(probe).values, general.encode(probe).values)
     return fast if agrees else general

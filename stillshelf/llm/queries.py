@@ -6,6 +6,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillshelf.llm.best_fit import Capacity, pack_best_fit
 from stillshelf.llm.columns import text_of
 from stillshelf.llm.extraction import extract_main_text
 from stillshelf.llm.licenses import scan_licenses
@@ -27,6 +28,8 @@ WINDOW = 4096
 SEPARATOR_ID = 2
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+BEST_FIT_VOCABULARY = "byte_bpe_50k.json"
+BEST_FIT_CAPACITY = Capacity(tokens=1024, documents=128, attention=1024**2)
 TOXIC_FROM = 0.3
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
@@ -151,3 +154,14 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = drop_repeated_lines(read_as_stored(spark, data_dir, "documents"))
     digest = F.sha2("text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def best_fit_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """All documents in as few sequences of 1,024 tokens as best fit finds, cut only if longer."""
+    docs = read_as_stored(spark, data_dir, "documents")
+    vocabulary = _vocabulary(BEST_FIT_VOCABULARY, tokenizer_dir)
+    pieces = pack_best_fit(docs, vocabulary, SEPARATOR_ID, BEST_FIT_CAPACITY)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
