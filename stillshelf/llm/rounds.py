@@ -15,7 +15,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
@@ -36,7 +36,7 @@ class RoundTable:
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state, which may read the current one, and then remove the current one."""
         folder = TemporaryFolder(self._spark, self._root)
-        with _freeing_shuffles(self._spark):
+        with freeing_shuffles(self._spark):
             rows.write.parquet(f"{folder.path}/rows")
         if self._latest:
             self._latest.remove()
