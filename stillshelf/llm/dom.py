@@ -1,8 +1,8 @@
 """The tree of a web page's blocks, from markup that may be broken."""
 
 import re
-from collections import Counter
-from collections.abc import Container, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -31,8 +31,9 @@ _ENDS = {
     **dict.fromkeys(HEADINGS, (HEADINGS, _BLOCKS)),
 }
 _SHIELDS_PARAGRAPH = _BLOCKS | _UNSEEN
-# Like a browser, the parser stops nesting at some depth; deeper text goes to the deepest block.
-_MAX_DEPTH = 200
+# What a node remembers of its subtree: these tags, and whether any text is no link or heading.
+_TELLING = frozenset("main article h1 p".split())
+PLAIN_TEXT = "#plain"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A class such as "has-sidebar" or "tag-ads" does not say what its element is.
 _QUALIFIERS = frozenset("has with no tag category".split())
@@ -44,22 +45,24 @@ _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Node:
     """A block with either ``children`` or ``text``. The counts include its descendants.
 
-    ``names`` are the words of its class, id and role. Blocks with equal ``label`` can be aligned.
+    ``names`` are its classes, id and role, each as its words. Blocks with equal ``label`` can be
+    aligned. ``region`` is the nearest block, from itself upwards, that is more than running text.
     """
 
     def __init__(self, tag: str, parent: "Node | None", attributes: dict[str, str | None]):
         self.tag = self.label = tag
         self.parent = parent
+        self.region = parent.region if tag in FLOW else self
         self.children = []
         self.text = ""
-        self.names = frozenset()
+        self.names = ()
+        self.holds = {tag} if tag in _TELLING else set()
         self.size = 1
         self.chars = self.link_chars = self.links = 0
         if attributes:
             named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
             words = [[part.lower() for part in _NAME_PARTS.findall(name)] for name in named]
-            own = (name for name in words if _QUALIFIERS.isdisjoint(name))
-            self.names = frozenset(word for name in own for word in name)
+            self.names = [name for name in words if _QUALIFIERS.isdisjoint(name)]
             self.label = ".".join([tag, *words[0]]) if words else tag
         is_landmark = tag in ("article", "main") or attributes.get("role") in ("article", "main")
         self.landmark = self if is_landmark else parent and parent.landmark
@@ -78,6 +81,7 @@ class Node:
             self.chars += child.chars
             self.link_chars += child.link_chars
             self.links += child.links
+            self.holds |= child.holds
         if len(self.children) == 1 and self.children[0].tag == "#text":
             self.text = self.children.pop().text
         self.size = 1 + sum(child.size for child in self.children)
@@ -91,7 +95,7 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("body", None, {})
         # Each open element's tag, and the block that takes its text, or None if that is unseen.
         self._open = [("body", self.root)]
-        self._too_deep = Counter()
+        self._depths = defaultdict(list)
         self._run, self._link_chars, self._links = [], 0, 0
         self._in_link = self._after_break = False
 
@@ -106,14 +110,12 @@ class _TreeBuilder(HTMLParser):
         attributes, block = dict(attrs), self._open[-1][1]
         if block and (tag in _UNSEEN or attributes and _is_hidden(attributes)):
             block = None
-        elif len(self._open) > _MAX_DEPTH:
-            self._too_deep[tag] += 1
-            return
         elif block and tag in _BLOCKS:
             block = Node(tag, block, attributes)
         elif block and tag == "a" and "href" in attributes:
             self._in_link = True
             self._links += 1
+        self._depths[tag].append(len(self._open))
         self._open.append((tag, block))
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,9 +123,7 @@ class _TreeBuilder(HTMLParser):
             self._in_link = False
         if tag in _BLOCKS:
             self._end_run()
-        if self._too_deep.get(tag):
-            self._too_deep[tag] -= 1
-        elif tag not in _IGNORED:
+        if tag not in _IGNORED:
             self._end_nearest({tag}, () if tag in _BLOCKS or tag in _UNSEEN else _BLOCKS)
 
     def handle_data(self, data: str) -> None:
@@ -152,14 +152,20 @@ class _TreeBuilder(HTMLParser):
             run = Node("#text", block, {})
             run.text, run.chars = text, len(text)
             run.link_chars, run.links = min(self._link_chars, len(text)), self._links
+            if not run.links and block.tag not in HEADINGS:
+                run.holds.add(PLAIN_TEXT)
         self._run, self._link_chars, self._links = [], 0, 0
 
-    def _end_nearest(self, tags: Container[str], shields: Container[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] in tags:
-                return self._end_from(depth)
-            if self._open[depth][0] in shields:
-                return
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element with one of these tags, or 0."""
+        if self._open[-1][0] in tags:
+            return len(self._open) - 1
+        return max((depths[-1] for tag in tags if (depths := self._depths[tag])), default=0)
+
+    def _end_nearest(self, tags: Collection[str], shields: Collection[str]) -> None:
+        depth = self._innermost(tags)
+        if depth and (depth == len(self._open) - 1 or depth >= self._innermost(shields)):
+            self._end_from(depth)
 
     def _end_from(self, depth: int) -> None:
         while len(self._open) > depth:
@@ -169,6 +175,7 @@ class _TreeBuilder(HTMLParser):
                 block.close()
             self._in_link &= tag != "a"
             self._open.pop()
+            del self._depths[tag][-1:]
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -34,7 +34,8 @@ def extract_main_text(
 
     A page that is alone on its host is read by its own structure. Pages without a usable address
     count as one host. Repeated rows and rows with a null id each get their text, and of regions
-    that tie, the same one is taken whatever the order of the rows.
+    that tie, the same one is taken whatever the order of the rows. A page of any length or depth is
+    read whole, other columns are ignored, and no rows give no rows.
     """
     host = F.regexp_extract(F.lower(text_of("url")), _HOST, 1).alias("host")
     hosted = pages.select("page_id", "url", host, text_of("html").alias("html"))

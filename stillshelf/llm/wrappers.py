@@ -1,17 +1,17 @@
 """Induce the wrapper of pages that share a layout, and read their articles with it.
 
-Each page's tree is aligned with that of a typical one by simple tree matching (Yang, 1991). A node
-with the same text on most pages is template. The others are slots, and the article is the region
-in which the pages put the most text of their own. Adverts, comments and menus vary too, so slots
-that say they are such, or that consist of links, are not content either.
+Each page's tree is aligned with that of a typical one by simple tree matching. A node with the
+same text on most pages is template. The others are slots, and the article is the region in which
+the pages put the most text of their own. Adverts, comments and menus vary too, so slots that say
+outright that they are such, or that consist of links, are not content either. A mere hint, such as
+one word of a longer name, only lowers a slot's weight, and never removes the one that is chosen.
 """
 
-import math
 from collections import Counter
 from collections.abc import Sequence, Set
-from statistics import median_low
 
-from stillshelf.llm.dom import FLOW, HEADINGS, Node
+from stillshelf.llm.dom import FLOW, HEADINGS, PLAIN_TEXT, Node
+from stillshelf.llm.tree_matching import Alignment, align
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _SURROUNDING_TAGS = frozenset("nav aside footer menu dialog".split())
@@ -21,6 +21,14 @@ _SURROUNDING_NAMES = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say whose, where or what kind of box such a block is.
+_BOX_NAMES = frozenset(
+    "area article articles bar block body bottom box button buttons container content global "
+    "header icons inline inner item items left link links list main outer page panel post posts "
+    "primary reader right secondary section site slot stories text thread top unit user wrap "
+    "wrapper".split()
+)
+_OUTRIGHT_NAMES = _SURROUNDING_NAMES | _BOX_NAMES
 _TITLE_NAMES = frozenset(["title", "headline"])
 
 _SAME_LAYOUT = 0.5
@@ -28,86 +36,69 @@ _CONSTANT_SHARE = 0.75
 _LINK_SHARE = 0.7
 # Text in an article or main element counts this much more when the article is looked for.
 _LANDMARK_WEIGHT = 20
-# Forests with more pairs of nodes than this are halved, unless they have only a few trees.
-_MAX_CELLS = 20_000
-_FEW_TREES = 8
+# What is left of its weight under a hint, and in such an element that is named as a surrounding.
+_HINTED, _DISOWNED = 0.2, 0.01
+_LEAST_TRUST = 1e-9
+_PROSE_LINK_SHARE = 0.3
 
-Alignment = dict[Node, Node]
 
+def _trust(node: Node, page: Node) -> float:
+    """How far a block's markup lets it count as article: 0 for a plain menu, advert or the like."""
+    is_link_list = node.links > 1 and node.link_chars > _LINK_SHARE * node.chars
+    if is_link_list and node is not page and not (node.landmark and node.tag in FLOW):
+        if PLAIN_TEXT not in node.holds:
+            return 0
+    names = () if node.tag in HEADINGS else node.names
+    hints = [name for name in names if not _SURROUNDING_NAMES.isdisjoint(name)]
+    is_header = not node.landmark and (node.tag == "header" or any("header" in n for n in names))
+    if is_header or node.tag in _SURROUNDING_TAGS or any(map(_OUTRIGHT_NAMES.issuperset, hints)):
+        trust = _DISOWNED if node.landmark is node else 0
+    elif hints or node.tag == "form":
+        trust = _HINTED
+    else:
+        return 1
+    is_bulk = "p" in node.holds and 2 * node.chars > page.chars and not is_header
+    wraps_page = "main" in node.holds or "h1" in node.holds and ("article" in node.holds or is_bulk)
+    return 1 if wraps_page else trust
+
+
+def _texts(page: Node) -> tuple[dict[Node, float], list[Node]]:
+    """The nodes with text that may belong to the article, in page order, with the trust in each.
+
+    Also returns the doubted blocks: those that are no part of an article, unless they hold it.
+    """
+    found, doubted, waiting = {}, [], [(page, 1.0)]
+    while waiting:
+        node, inherited = waiting.pop()
+        if node.chars and (own := _trust(node, page)):
+            trust = max(inherited * own, _LEAST_TRUST)
+            waiting.extend((child, trust) for child in reversed(node.children))
+            if node.text:
+                found[node] = trust
+            if own < _HINTED or own < 1 and not _is_prose(node):
+                doubted.append(node)
+    return found, doubted
 
-def _needs_halving(ours: Sequence[Node], theirs: Sequence[Node]) -> bool:
-    """Whether two forests cost too much to match whole; a table's rows count with their cells."""
-    shorter = min(len(ours), len(theirs))
-    if shorter <= _FEW_TREES:
-        return shorter > 1 and len(ours) * len(theirs) > _MAX_CELLS
-    typical = (median_low(node.size for node in forest) for forest in (ours, theirs))
-    return len(ours) * len(theirs) * math.prod(typical) > _MAX_CELLS
 
+def _is_prose(node: Node) -> bool:
+    has_text = "p" in node.holds or node.tag in FLOW or _is_chapter(node)
+    return has_text and node.tag != "form" and node.link_chars <= _PROSE_LINK_SHARE * node.chars
 
-def _match(ours: Sequence[Node], theirs: Sequence[Node]) -> tuple[int, tuple]:
-    """The weight of the best order-keeping match of two forests, and its pairs as nested tuples.
 
-    A pair needs equal labels, and counts double with equal text. Very long forests are matched
-    half by half, which keeps the cost linear.
-    """
-    if _needs_halving(ours, theirs):
-        i, j = len(ours) // 2, len(theirs) // 2
-        front, back = _match(ours[:i], theirs[:j]), _match(ours[i:], theirs[j:])
-        return front[0] + back[0], (front[1], back[1])
-    above = [(0, ())] * (len(theirs) + 1)
-    for one in ours:
-        row = above[:1]
-        for j, other in enumerate(theirs):
-            best = row[j] if row[j][0] > above[j + 1][0] else above[j + 1]
-            if one.label == other.label:
-                is_leaf = not (one.children and other.children)
-                inner, pairs = (0, ()) if is_leaf else _match(one.children, other.children)
-                weight = above[j][0] + 1 + (one.text == other.text != "") + inner
-                if weight > best[0]:
-                    best = weight, (above[j][1], {one: other}, pairs)
-            row.append(best)
-        above = row
-    return above[-1]
-
-
-def align(model: Node, page: Node) -> Alignment:
-    """The node of ``page`` that simple tree matching pairs with each node of ``model``, if any."""
-    if page is model:
-        return {node: node for node in model.walk()}
-    alignment, waiting = {}, [_match([model], [page])[1]]
-    while waiting:
-        part = waiting.pop()
-        if isinstance(part, dict):
-            alignment |= part
-        else:
-            waiting.extend(part)
-    return alignment
+def _is_chapter(node: Node) -> bool:
+    return node.tag == "section" and bool(node.children) and node.children[0].tag in HEADINGS
 
 
-def _surrounds_article(node: Node, page: Node) -> bool:
-    """Whether a block is a menu, advert or the like, and does not merely wrap the page."""
-    is_link_list = node.links > 1 and node.link_chars > _LINK_SHARE * node.chars
-    if is_link_list and node is not page and not (node.landmark and node.tag in FLOW):
-        return not any(n.text and not n.links and n.tag not in HEADINGS for n in node.walk())
-    is_named = node.tag not in HEADINGS and not _SURROUNDING_NAMES.isdisjoint(node.names)
-    is_header = not node.landmark and (node.tag == "header" or "header" in node.names)
-    if not (is_named or is_header or node.tag == "form" or node.tag in _SURROUNDING_TAGS):
-        return False
-    tags = {inner.tag for inner in node.walk()}
-    is_bulk = "p" in tags and 2 * node.chars > page.chars and not is_header
-    return not ("main" in tags or "h1" in tags and ("article" in tags or is_bulk))
-
-
-def _texts(page: Node) -> list[Node]:
-    """The nodes with text that may belong to the article, in page order."""
-    found, waiting = [], [page]
-    while waiting:
-        node = waiting.pop()
-        if node.chars and not _surrounds_article(node, page):
-            waiting.extend(reversed(node.children))
-            if node.text:
-                found.append(node)
-    return found
+def _beside(region: Node, doubted: list[Node]) -> set[Node]:
+    """All that lies in those doubted blocks which do not hold the region."""
+    holders, nodes = set(), set()
+    while region:
+        holders.add(region)
+        region = region.parent
+    for block in doubted:
+        if block not in holders and block not in nodes:
+            nodes.update(block.walk())
+    return nodes
 
 
 def _trigrams(texts: Set[str]) -> set[tuple[str, ...]]:
@@ -117,9 +108,7 @@ def _trigrams(texts: Set[str]) -> set[tuple[str, ...]]:
 
 def _region_of(node: Node) -> Node:
     """The block that holds the running text of which ``node`` is a part."""
-    while node.parent and (node.tag in FLOW or node.text and node.label in ("div", "td", "th")):
-        node = node.parent
-    return node
+    return (node.parent if node.label in ("div", "td", "th") else node).region
 
 
 class Wrapper:
@@ -127,7 +116,9 @@ class Wrapper:
 
     def __init__(self, model: Node, alignments: Sequence[Alignment]):
         self._model = model
-        self._texts = {pairs[model]: _texts(pairs[model]) for pairs in alignments}
+        self._texts, self._doubted = {}, {}
+        for page in (pairs[model] for pairs in alignments):
+            self._texts[page], self._doubted[page] = _texts(page)
         self._pages_with = Counter(
             text for nodes in self._texts.values() for text in {node.text for node in nodes}
         )
@@ -140,17 +131,31 @@ class Wrapper:
 
     def article(self, pairs: Alignment) -> list[str]:
         """The blocks of one aligned page's article."""
-        content = self._content(pairs)
+        page, content = pairs[self._model], self._content(pairs)
         weights, region = self._weights(content), pairs.get(self._slot)
         if not (region and (region.landmark or region in weights)):
-            region = max(weights, key=weights.get, default=pairs[self._model])
-        inside = set((region.landmark or _widened(region, set(content), weights)).walk())
-        places = [n for n, node in enumerate(content) if node in inside]
+            region = max(weights, key=weights.get, default=page)
+        unwanted = _beside(region.landmark or region, self._doubted[page])
+        left = (node for node in content.keys() - unwanted if node.landmark is region.landmark)
+        if all(node.tag in HEADINGS for node in left):
+            unwanted = _beside(region, self._doubted[page])
+        varying = content.keys() - unwanted
+        inside = set((region.landmark or _widened(region, varying, weights)).walk())
+        # A heading that every page has, such as "Method", still belongs between the varying blocks.
+        blocks = [
+            node
+            for node in self._texts[page]
+            if node in varying or node.tag in HEADINGS and node in inside and node not in unwanted
+        ]
+        places = [n for n, node in enumerate(blocks) if node in inside and node in varying]
         if not places:
             return []
-        titles = [n for n, node in enumerate(content[: places[-1] + 1]) if _is_title(node)]
-        start = min(titles[-1], places[0]) if titles and not region.landmark else places[0]
-        return [node.text for node in content[start : places[-1] + 1]]
+        start, blocks = places[0], blocks[: places[-1] + 1]
+        if region.landmark:
+            start = next(n for n, node in enumerate(blocks) if node in inside)
+        elif titles := [n for n, node in enumerate(blocks) if node in varying and _is_title(node)]:
+            start = min(titles[-1], start)
+        return [node.text for node in blocks[start:]]
 
     def _constant_nodes(self, alignments: Sequence[Alignment]) -> list[Node]:
         def shared_by(pages: Sequence[Alignment], nodes: list[Node]) -> list[Node]:
@@ -162,7 +167,7 @@ class Wrapper:
                 >= max(_CONSTANT_SHARE * len(pages), 3 if node.landmark else 2)
             ]
 
-        texts = self._texts[self._model]
+        texts = list(self._texts[self._model])
         shared = shared_by(alignments, texts)
         if not shared:
             return []
@@ -180,21 +185,21 @@ class Wrapper:
             seen |= own
         return originals
 
-    def _content(self, pairs: Alignment) -> list[Node]:
+    def _content(self, pairs: Alignment) -> dict[Node, float]:
         fixed = {pairs[n] for n in self._template if n in pairs and pairs[n].text == n.text}
-        return [node for node in self._texts[pairs[self._model]] if node not in fixed]
+        return {n: trust for n, trust in self._texts[pairs[self._model]].items() if n not in fixed}
 
-    def _weights(self, content: list[Node]) -> Counter:
+    def _weights(self, content: dict[Node, float]) -> Counter:
         """The text per region, without links. One that several pages show is shared among them."""
         weights = Counter()
-        for node in content:
-            share = (node.chars - node.link_chars) / self._pages_with[node.text]
+        for node, trust in content.items():
+            share = trust * (node.chars - node.link_chars) / self._pages_with[node.text]
             weights[_region_of(node)] += share * (_LANDMARK_WEIGHT if node.landmark else 1)
         return weights
 
 
 def _is_title(node: Node) -> bool:
-    return node.tag == "h1" or not _TITLE_NAMES.isdisjoint(node.names)
+    return node.tag == "h1" or not all(map(_TITLE_NAMES.isdisjoint, node.names))
 
 
 def _widened(region: Node, content: Set[Node], weights: Counter) -> Node:

@@ -1,15 +1,21 @@
 """The pages and hosts here are made up for the tests."""
 
+import html as markup
+import random
+import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stillshelf.llm import wrappers
-from stillshelf.llm.dom import parse_page
+from stillshelf.llm import tree_matching
+from stillshelf.llm.dom import Node, parse_page
 from stillshelf.llm.extraction import extract_main_text
-from stillshelf.llm.wrappers import align, read_articles
+from stillshelf.llm.queries import main_text
+from stillshelf.llm.tree_matching import align
+from stillshelf.llm.wrappers import read_articles
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -42,6 +48,7 @@ def paragraphs(texts: list[str], tag: str = "p") -> str:
         ("<form><div class=has-sidebar><article><h1>a</h1><p>b</article></div></form>", ["a", "b"]),
         ("<div class='page with-sidebar'><p>a<div class=sidebar>b</div></div>", ["a"]),
         ("<div>" * 3000 + "deep<script>x</script>" + "</div>" * 3000, ["deep"]),
+        ("<font>" * 50_000 + "<nav>Home Menu</nav><p>story</p><footer>Copyright", ["story"]),
         ("<nav>menu</nav><article></article><div class=ad>advert</div>", []),
         ("", []),
     ],
@@ -69,13 +76,84 @@ def test_the_work_of_aligning_tables_grows_only_with_their_rows(monkeypatch):
     def cells(page: int) -> list[list[str]]:
         return [[f"{page} {row} {column}" for column in range(12)] for row in range(128)]
 
-    match, calls = wrappers._match, []
-    monkeypatch.setattr(wrappers, "_match", lambda *forests: calls.append(1) or match(*forests))
+    weigh, calls = tree_matching.prefix_weights, []
+    monkeypatch.setattr(tree_matching, "prefix_weights", lambda *f: calls.extend(f[0]) or weigh(*f))
     pages = ["<table>" + "".join(f"<tr>{paragraphs(r, 'td')}" for r in cells(n)) for n in (0, 1)]
     assert articles(*pages) == [[cell for row in cells(n) for cell in row] for n in (0, 1)]
     assert len(calls) < 16 * 128
 
 
+def plain_match_weight(one: Node, other: Node) -> int:
+    if one.label != other.label:
+        return 0
+    above = [0] * (len(other.children) + 1)
+    for child in one.children:
+        row = [0]
+        for j, theirs in enumerate(other.children):
+            row.append(max(row[j], above[j + 1], above[j] + plain_match_weight(child, theirs)))
+        above = row
+    return 1 + (one.text == other.text != "") + above[-1]
+
+
+def jumbled_tree(draw: random.Random, width: int, depth: int) -> str:
+    def block(tag: str) -> str:
+        is_leaf = not depth or draw.random() < 0.4
+        inner = draw.randrange(width) if is_leaf else jumbled_tree(draw, draw.randint(1, 5), depth - 1)
+        return f"<{tag}>{inner}</{tag}>"
+
+    return "".join(map(block, draw.choices(["div", "div", "section", "aside"], k=width)))
+
+
+@pytest.mark.parametrize("width, depth, trials", [(4, 3, 300), (450, 0, 2), (120, 2, 3)])
+def test_an_alignment_weighs_as_much_as_plain_simple_tree_matching(width, depth, trials):
+    for draw in map(random.Random, range(trials)):
+        model, page = (parse_page(jumbled_tree(draw, width, depth)) for _ in range(2))
+        pairs = align(model, page)
+        assert sum(1 + (a.text == b.text != "") for a, b in pairs.items()) == (
+            plain_match_weight(model, page)
+        )
+        assert all(a.label == b.label and pairs.get(a.parent) is b.parent for a, b in pairs.items())
+        partners = [pairs[node] for node in model.walk() if node in pairs]
+        assert partners == list(filter(set(partners).__contains__, page.walk()))
+
+
+def test_long_templates_are_found_at_shifted_places_and_deep_ones_at_any_depth():
+    fixed = [prose(-n, 6) for n in range(1000, 1400)]
+    stories = [[prose(1000 * n + line, 9) for line in range(10 + 70 * n)] for n in range(2, 8)]
+    assert articles(*(paragraphs(own + fixed) for own in stories)) == stories
+    deep = ["<div>" * 3000 + paragraphs([fixed[0], *story(n)]) for n in range(4)]
+    assert articles(*deep) == [story(n) for n in range(4)]
+
+
+@pytest.mark.parametrize("count", [1, 4])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post comments-open'>{}{}</article>",
+        "<article class=share-enabled>{}{}</article><article class=comment><p>First!</article>",
+        "<article class='post sponsored'>{}{}</article>",
+        "<div class=social-issues>{}{}</div><div id=forum-comments><p>First!</div>",
+        "<article>{}<section id=related-work>{}</section><div id=share-this>Like</div></article>",
+        "<article>{}<section id=social-impact>{}</section><p class=related-posts>More</article>",
+        "<form><nav>Home</nav><div>{}{}</div><footer>Copyright</footer></form>",
+    ],
+)
+def test_one_word_of_a_name_or_a_form_around_it_never_removes_the_article(layout, count):
+    stories = [[f"Title {n}", prose(n + 40, 30), *story(n)] for n in range(count)]
+    pages = [layout.format(f"<h2>{s[0]}</h2><p>{s[1]}</p>", paragraphs(s[2:])) for s in stories]
+    assert articles(*pages) == stories
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_headings_that_every_article_has_stay_in_it(tag):
+    def page(recipe: list[str]) -> str:
+        blocks = (f"<{t}>{text}</{t}>" for t, text in zip(["h1", "h2", "p", "h2", "p"], recipe))
+        return f"<h2>Our kitchen</h2><{tag}>{''.join(blocks)}<h2>More recipes</h2></{tag}>"
+
+    recipes = [[f"Dish {n}", "Ingredients", prose(n, 9), "Method", prose(n + 9, 40)] for n in range(4)]
+    assert articles(*map(page, recipes)) == recipes
+
+
 def test_tree_matching_keeps_order_and_levels_and_prefers_equal_text():
     model = parse_page("<div><p>a<p>end</div><ul><li>x<li>y</ul><h2>late</h2>")
     page = parse_page("<h2>late</h2><div><p>b<p>end<p>c</div><ol><li>x<li>y</ol>")
@@ -156,3 +234,13 @@ def test_every_awkward_row_gets_its_text_in_cohorts_of_any_size(table):
 
 def test_no_rows_give_no_rows(table):
     assert extract_main_text(table(PAGES, [])).collect() == []
+
+
+def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, small_data):
+    expected = Counter()
+    for page in pq.read_table(f"{small_data}/pages.parquet").to_pylist():
+        inside = re.search("<article[^>]*>(.*)</article>", page["html"], re.DOTALL)[1]
+        blocks = (re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h[1-6])>", inside))
+        text = "\n\n".join(filter(None, (" ".join(markup.unescape(b).split()) for b in blocks)))
+        expected[page["page_id"], page["url"], text, len(text)] += 1
+    assert bag(main_text(spark, small_data), "page_id", "url", "text", "n_chars") == expected
