@@ -3,9 +3,11 @@
 Every run of three words is hashed and joined to its places in the templates. A hit votes for its
 diagonal: its place in the document less that in the template. A copy of a template puts its votes
 on one diagonal, and each added or missing word moves them to the next, so neighbouring diagonals
-merge into bands. A band with enough votes is verified by the edit distance of its words.
+merge into bands. A band with enough votes is verified: from a hit on its strongest diagonal, the
+edit distance of its words is worked out to both ends of the template.
 
-A hit carries the few words that follow it, so the texts are read once and never shuffled.
+Only hits are shuffled for the vote. The texts are read again to verify, and move only if the bands
+are too many to broadcast.
 """
 
 import operator
@@ -17,17 +19,15 @@ from pyspark.sql import functions as F
 
 from stillshelf.llm.columns import document_key, text_of, words_of
 from stillshelf.llm.license_templates import PHRASES, TEMPLATES, Template
+from stillshelf.llm.word_distance import closest_beginning
+from stillshelf.operators.joins import broadcast_if_small, look_up, measure_bytes
 from stillshelf.sources.scratch import materialize
 from stillshelf.sources.tables import small_table
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _GRAM = 3
-_CONTEXT = 12
-_MAX_DRIFT = 16
-# Bound the template tables, which are broadcast, and the alphabet in which spans are spelled.
-MAX_TEMPLATES = 2_000
-MAX_TEMPLATE_CHARS = 4_000
-_ALPHABET = "".join(chr(0x4E00 + n) for n in range(MAX_TEMPLATE_CHARS // 2 + 1))
+# In an array, a word of one letter and the space after it take sixteen bytes.
+_BYTES_PER_BYTE = 8
 
 
 def _words(text: Column) -> Column:
@@ -45,8 +45,6 @@ def _starts_here(phrase: Sequence[str]) -> Column:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    if len(templates) > MAX_TEMPLATES or any(len(t.text) > MAX_TEMPLATE_CHARS for t in templates):
-        raise ValueError(f"at most {MAX_TEMPLATES} templates of {MAX_TEMPLATE_CHARS} characters")
     rows = [(number, *template) for number, template in enumerate(templates)]
     return small_table(spark, rows, "template int, label string, marks string, text string").select(
         "template",
@@ -66,25 +64,25 @@ def _scan(docs: DataFrame, templates: DataFrame, phrases: Mapping[str, str]) ->
         .select(gram, "template", position.alias("template_position"), n_words.alias("length"))
     )
     stands = {phrase: _starts_here(phrase.split()) for phrase in phrases}
-    is_wanted = reduce(operator.or_, stands.values(), (position < 0) | F.isnotnull("template"))
     found = [F.when(here, F.lit([phrase, phrases[phrase]])) for phrase, here in stands.items()]
-    return (
+    is_noted = reduce(operator.or_, stands.values(), position < 0)
+    places = (
         docs.select(document_key().alias("key"), _words(text_of()).alias("words"))
         .withColumn("position", F.explode(F.sequence(F.lit(-1), n_words - 1)))
-        .withColumn("gram", gram)
-        .join(F.broadcast(template_grams), "gram", "left")
-        .where(is_wanted)
         .select(
             "key",
             n_words.cast("bigint").alias("n_words"),
             position.cast("bigint"),
-            F.array(*found).cast("array<array<string>>").alias("phrases"),
-            "template",
-            "length",
-            (position - F.col("template_position")).alias("diagonal"),
-            F.when(F.isnotnull("template"), F.array(*_ahead(_CONTEXT))).alias("context"),
+            F.when(is_noted, F.array(*found).cast("array<array<string>>")).alias("phrases"),
+            gram,
         )
     )
+    return (
+        look_up(places, template_grams, ["gram"], measure_bytes(template_grams))
+        .where(F.isnotnull("phrases") | F.isnotnull("template"))
+        .withColumn("diagonal", position - F.col("template_position"))
+        .drop("gram", "template_position")
+    )
 
 
 def _phrase_places(scanned: DataFrame) -> DataFrame:
@@ -102,59 +100,80 @@ def _phrase_places(scanned: DataFrame) -> DataFrame:
 
 
 def _bands(scanned: DataFrame, min_similarity: float) -> DataFrame:
-    """The hits of each run of neighbouring diagonals, if they are enough for a match."""
-    length, diagonal = F.col("length"), F.col("diagonal")
-    edits = F.floor(F.round(length * (1 - min_similarity), 6))
-    pairing = ["key", "template", "length"]
-    by_diagonal = Window.partitionBy(*pairing).orderBy(diagonal)
-    drift = diagonal - F.lag(diagonal).over(by_diagonal)
+    """Each diagonal that leads the band of those within its edit budget, if that has enough votes.
+
+    Its ``anchor`` is the position of its middle hit.
+    """
+    length, diagonal, votes = F.col("length"), F.col("diagonal"), F.size("hits")
+    budget = F.floor(F.round(length * (1 - min_similarity), 6)).cast("int")
+    # A frame has fixed bounds, so the diagonals are scaled to each template's own budget.
+    scaled = diagonal / (budget + 0.5)
+    band = Window.partitionBy("key", "template").orderBy(scaled).rangeBetween(-1, 1)
+    standing = F.struct(votes, -diagonal)
     return (
         scanned.where(F.isnotnull("template"))
-        .groupBy(*pairing, diagonal)
-        .agg(F.collect_set(F.struct("position", "context")).alias("hits"))
-        .withColumn("opens", drift > F.least(edits, F.lit(_MAX_DRIFT)))
-        .withColumn("band", F.count_if("opens").over(by_diagonal))
-        .groupBy(*pairing, "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+        .groupBy("key", "template", length, diagonal)
+        .agg(F.sort_array(F.collect_set("position")).alias("hits"))
+        .withColumns({"votes": F.sum(votes).over(band), "leader": F.max(standing).over(band)})
         # One edit takes away the votes of three grams at most.
-        .where(F.size("hits") >= length - (_GRAM - 1) - _GRAM * edits)
+        .where(F.col("votes") >= length - (_GRAM - 1) - _GRAM * budget)
+        .where(standing == F.col("leader"))
+        .select(
+            "key",
+            "template",
+            length,
+            budget.alias("budget"),
+            diagonal.cast("int"),
+            F.get("hits", F.shiftright(votes, 1)).cast("int").alias("anchor"),
+        )
     )
 
 
-def _spelled(words: Column) -> Column:
-    """A character per word: one for each word of the template, and one for all the others."""
-
-    def character(word: Column) -> Column:
-        place = F.coalesce(F.array_position("words", word), F.lit(0))
-        return F.substr(F.lit(_ALPHABET), place + 1, F.lit(1))
-
-    return F.concat_ws("", F.transform(words, character))
-
-
-def _verified(bands: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The bands whose words hold the template's marks and are within its edit distance."""
-    hits, length = F.col("hits"), F.col("length")
+def _surroundings(docs: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each band with the words that its span may take: ``ahead`` of its anchor, and ``behind``."""
+    anchor, diagonal, budget = F.col("anchor"), F.col("diagonal"), F.col("budget")
+    first, end = F.greatest(diagonal - budget, F.lit(0)), diagonal + F.col("length") + budget
+    own = F.collect_list(F.struct(*bands.drop("key").columns)).alias("bands")
+    per_document = broadcast_if_small(bands.groupBy("key").agg(own), 2 * measure_bytes(bands))
+    return (
+        docs.select(document_key().alias("key"), text_of().alias("text"))
+        .join(per_document, "key")
+        .select("key", _words(F.col("text")).alias("words"), "bands")
+        .select("key", "words", F.inline("bands"))
+        .select(
+            *bands.columns,
+            F.reverse(F.slice("words", first + 1, anchor - first)).alias("behind"),
+            F.slice("words", anchor + 1, end - anchor).alias("ahead"),
+        )
+    )
 
-    def up_to_next(hit: Column, i: Column) -> Column:
-        step = F.coalesce(F.get(hits, i + 1)["position"] - hit["position"], F.lit(_GRAM))
-        return F.rpad(_spelled(hit["context"]), step.cast("int"), _ALPHABET[0])
 
-    span = F.col("span")
-    has_marks = F.forall("marks", lambda mark: F.contains(span, _spelled(F.array(mark))))
+def _verified(bands: DataFrame, templates: DataFrame) -> DataFrame:
+    """The closest span around each anchor, if it is near enough and holds the template's marks."""
+    length, anchor, budget = F.col("length"), F.col("anchor"), F.col("budget")
+    before = anchor - F.col("diagonal")
+    sides = F.struct(
+        closest_beginning(F.col("head"), F.col("behind"), budget).alias("back"),
+        closest_beginning(F.col("tail"), F.col("ahead"), budget).alias("forth"),
+    )
+    back, forth = F.col("back.words"), F.col("forth.words")
+    edits = F.col("back.edits") + F.col("forth.edits")
+    span = F.concat(F.slice("behind", 1, back), F.slice("ahead", 1, forth))
     return (
-        bands.join(F.broadcast(templates), "template")
-        .withColumn("span", F.explode(F.array(F.concat_ws("", F.transform(hits, up_to_next)))))
-        .where(has_marks)
-        .withColumn("edits", F.levenshtein(span, _spelled(F.col("words"))))
+        bands.join(templates, "template")
+        .withColumn("head", F.reverse(F.slice("words", 1, before)))
+        .withColumn("tail", F.slice("words", before + 1, length))
+        .select("*", F.inline(F.array(sides)))
+        .where((edits <= budget) & (F.size(F.array_except("marks", span)) == 0))
         .select(
             "key",
             "label",
-            hits[0]["position"].alias("start"),
-            (F.element_at(hits, -1)["position"] + _GRAM).alias("end"),
-            ((length - F.col("edits")) / length).alias("similarity"),
-            (length - _GRAM * F.col("edits")).alias("strength"),
+            (anchor - back).cast("bigint").alias("start"),
+            (anchor + forth).cast("bigint").alias("end"),
+            ((length - edits) / length).alias("similarity"),
+            (length - _GRAM * edits).alias("strength"),
         )
-        .where(F.col("similarity") >= min_similarity)
+        .distinct()
     )
 
 
@@ -184,16 +203,20 @@ def scan_licenses(
     Words are runs of letters, digits and non-ASCII characters in lower case, numbered from 0. A
     span has its ``start``, the ``end`` just after it, a ``label`` and a ``similarity``, the best of
     which is the ``score``. Of overlapping spans the one with the most agreement stays, and on a tie
-    the last by place and label. A template needs three words or more.
+    the last by place and label. Similarity is one less the word edits per word of the template.
+    Templates may be of any length and number; a match needs three of their words in a row.
 
     ``phrases``, in lower case, are matched exactly. They give ``n_phrases``, the starts
     ``first_phrase`` and ``last_phrase``, and ``phrase_labels``; ``labels`` has those of the spans
     too. A text without findings, such as a null one, has zeros, null starts and empty arrays.
-    Repeated rows and rows with a null id each get their own result.
+    Repeated rows and rows with a null id each get their own result. A text of any length is scanned
+    whole, other columns are ignored, and no rows give no rows.
     """
     table = _template_table(docs.sparkSession, templates)
     scanned = materialize(_scan(docs, table, phrases))
-    verified = _verified(_bands(scanned, min_similarity), table, min_similarity)
+    bands = _surroundings(docs, materialize(_bands(scanned, min_similarity)))
+    size = _BYTES_PER_BYTE * sum(len(" ".join(template).encode()) for template in templates)
+    verified = _verified(bands, broadcast_if_small(table, size))
     spans, phrase_labels = F.coalesce("spans", F.array()), F.coalesce("phrase_labels", F.array())
     return (
         scanned.where(F.col("position") < 0)

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -7,6 +8,7 @@ import pytest
 from stillshelf.llm.license_templates import PHRASES, TEMPLATES, Template
 from stillshelf.llm.licenses import scan_licenses
 from stillshelf.llm.queries import license_scan
+from stillshelf.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import ascii_lower, awkward_texts, prose
 
 GRANT = next(t.text for t in TEMPLATES if t.text.startswith("Permission is hereby"))
@@ -26,8 +28,22 @@ NOTICES = {
 }
 
 
+def words_by_hand(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+
+def sliding_similarity(template: list[str], words: list[str]) -> float:
+    """By the edit distance to the closest of all spans of ``words``; 0 if that is below 0.8."""
+    costs = [0] * (len(words) + 1)
+    for i, wanted in enumerate(template, start=1):
+        above, costs = costs, [i]
+        for j, word in enumerate(words):
+            costs.append(min(above[j] + (word != wanted), above[j + 1] + 1, costs[j] + 1))
+    return 1 - min(costs) / len(template) if 5 * min(costs) <= len(template) else 0
+
+
 def phrases_by_hand(text: str | None) -> tuple:
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+    words = words_by_hand(text)
     places = [
         (n, label)
         for phrase, label in PHRASES.items()
@@ -60,6 +76,51 @@ def test_edits_are_bridged_and_counted_but_copies_stay_apart(documents):
     assert list(map(tuple, row.spans)) == spans
 
 
+def test_any_one_changed_word_of_a_grant_costs_one_edit(documents):
+    cases = [
+        (template.label, 1 - 1 / len(words), [*words[:n], "zzz", *words[n + 1 :]])
+        for template in TEMPLATES[:9]
+        for words in [words_by_hand(template.text)]
+        for n, word in enumerate(words)
+        if word not in template.marks.split()
+    ]
+    texts = [(n, " ".join(["some", "words", *case[2], "end"])) for n, case in enumerate(cases)]
+    for row, (label, score, _) in zip(sorted(scan_licenses(documents(texts)).collect()), cases):
+        assert label in row.labels and row.score == pytest.approx(score)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**26, -1])
+def test_labels_and_scores_equal_a_sliding_edit_distance(documents, configure, broadcast_bytes):
+    configure({BROADCAST_LIMIT_SETTING: broadcast_bytes})
+    wordings = {str(size): prose(size, size, vocabulary=150).split() for size in (12, 40, 200)}
+    draw, texts = random.Random(2), []
+    for n in range(90):
+        words = list(draw.choice(list(wordings.values())))
+        for _ in range(draw.randrange(len(words) // 4 + 1)):
+            at = draw.choice([0, 1, len(words) - 2, *draw.choices(range(len(words)), k=9)])
+            words[at : at + draw.randrange(2)] = ["other"] * draw.choice([0, 1, 1, 2])
+        texts.append([*prose(n + 900, n % 9).split(), *words, *prose(n + 800, n % 4).split()])
+    texts += [wordings["200"][:90] + ["more"] * n + wordings["200"][90:] for n in (16, 17, 40, 41)]
+
+    templates = [Template(label, "", " ".join(words)) for label, words in wordings.items()]
+    rows = scan_licenses(documents(enumerate(map(" ".join, texts))), templates, {}).collect()
+    for row, words in zip(sorted(rows), texts, strict=True):
+        scores = {label: sliding_similarity(wording, words) for label, wording in wordings.items()}
+        assert row.labels == [label for label in sorted(scores) if scores[label]]
+        assert row.score == pytest.approx(max(scores.values()))
+    assert [row.score for row in sorted(rows)[-4:]] == pytest.approx([0.92, 0.915, 0.8, 0])
+
+
+def test_a_whole_licence_with_recurring_phrases_can_be_a_template(documents):
+    words = " of this license ".join(prose(n, 130) for n in range(53)).split()
+    edited = [*words[:1], "x", *words[2:3000], *["added"] * 30, *words[3000:-3], *words[-2:]]
+    template = Template("long", "license", " ".join(words))
+    text = " ".join(["see", "the", "end", "of", "this", "license", *edited, *words])
+    (row,) = scan_licenses(documents([(1, text)]), [template], {}).collect()
+    assert len(template.text) > 35_000
+    assert [span.similarity for span in row.spans] == pytest.approx([1 - 32 / len(words), 1])
+
+
 def test_awkward_rows_have_the_phrases_that_are_found_by_hand(documents):
     texts = awkward_texts() + [(20, "CC_BY, cc cc by by\u00a0cc by. Écc by; all rights")] * 2
     texts += [(None, "General Public License"), (21, "All rights reserved. " * 5000)]
