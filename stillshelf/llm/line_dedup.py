@@ -1,13 +1,16 @@
 """Remove the lines that several documents share, from all but the first document that has them.
 
-The distinct lines are counted by their 128-bit hashes and dealt out to shards. In a shard, a
-minimal perfect hash gives each line a slot in a fingerprint array and a count array, about five and
-a half bytes in all. The shards lie in the shared folder, and documents probe them there. If they
-are too large for each task to read, the probes travel to the shards instead.
+The distinct lines are counted by their 128-bit hashes, and those in several documents are dealt
+out to shards. In a shard, a minimal perfect hash gives each line a slot in the arrays of
+fingerprints, counts and owners; 64 bits of fingerprint turn every other line away. The shards lie
+in the shared folder. Documents stay where they are: a task sorts its probes by shard, and loads
+each shard as it comes to it.
 """
 
+import logging
 import math
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +27,11 @@ from stillshelf.llm.ragged import Ragged
 from stillshelf.llm.rounds import visit_shards
 from stillshelf.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 _MAX_COUNT = 255
+# So much text shares one visit to the shards.
+_SWEEP_BYTES = 32 * 1024 * 1024
 _LAST_ID = 2**63 - 1
 _ARRAYS = ("bits", "fingerprints", "counts", "owners")
 _SHARD = "shard bigint, level_sizes array<bigint>, " + ", ".join(f"{a} binary" for a in _ARRAYS)
@@ -33,11 +40,10 @@ _CLEANED = "text string, n_lines bigint, n_dropped bigint"
 
 @dataclass(frozen=True)
 class LineIndex:
-    """A stored table with the arrays of one shard per row, and what it was built with."""
+    """A stored table with the arrays of one shard per row and file, and what it was built with."""
 
     shards: DataFrame
     n_shards: int
-    n_bytes: int
     min_chars: int
 
 
@@ -70,23 +76,48 @@ def _without(texts: pa.Array, dropped: Sequence[Sequence[int]]) -> pa.StructArra
 
 
 class _Shard:
-    """The arrays of one shard. Only a line with a count of two or more has its owner stored."""
+    """The arrays of one shard."""
 
     def __init__(self, row: dict):
+        self.n_bytes = sum(len(row[name]) for name in _ARRAYS)
         self._hash = PerfectHash(row["level_sizes"], row["bits"])
-        self._fingerprints = np.frombuffer(row["fingerprints"], "<u4")
+        self._fingerprints = np.frombuffer(row["fingerprints"], "<i8")
         self._counts = np.frombuffer(row["counts"], np.uint8)
         self._owners = np.frombuffer(row["owners"], "<i8")
-        self._shared = np.flatnonzero(self._counts > 1)
 
     def must_go(self, hashes: np.ndarray, holders: np.ndarray, min_documents: int) -> np.ndarray:
         """Whether each line is in enough documents, and belongs to another than its holder."""
         slots = self._hash.slots(hashes)
-        known = (slots >= 0) & (self._fingerprints[slots] == hashes[:, 1].astype("<u4"))
-        goes = known & (self._counts[slots] >= min_documents)
-        goes[goes] = self._owners[np.searchsorted(self._shared, slots[goes])] != holders[goes]
+        known = (slots >= 0) & (self._fingerprints[slots] == hashes[:, 1])
+        return known & (self._counts[slots] >= min_documents) & (self._owners[slots] != holders)
+
+
+class _ShardCache:
+    """A task's view of the index. It keeps the shards that fit, and loads the others when needed.
+
+    Sweeps visit the shards in one order, so evicting the least recently used would never hit.
+    """
+
+    def __init__(self, files: Mapping[int, str], n_shards: int, room: int):
+        self._files, self._n_shards, self._room = files, n_shards, room
+        self._kept = {}
+
+    def must_go(self, hashes: np.ndarray, holders: np.ndarray, min_documents: int) -> np.ndarray:
+        homes, goes = hashes[:, 0] % self._n_shards, np.zeros(len(hashes), bool)
+        numbers, counts = np.unique(homes, return_counts=True)
+        for number, own in zip(numbers.tolist(), np.split(np.argsort(homes), counts.cumsum())):
+            if number in self._files:
+                goes[own] = self._shard(number).must_go(hashes[own], holders[own], min_documents)
         return goes
 
+    def _shard(self, number: int) -> _Shard:
+        if number in self._kept:
+            return self._kept[number]
+        shard = _Shard(*pq.ParquetFile(self._files[number]).read().to_pylist())
+        if shard.n_bytes <= self._room:
+            self._kept[number], self._room = shard, self._room - shard.n_bytes
+        return shard
+
 
 def _hashes_in(lines: pa.Table) -> np.ndarray:
     return np.column_stack([lines["high"].to_numpy(), lines["low"].to_numpy()])
@@ -101,9 +132,9 @@ def _build_shard(lines: pa.Table) -> pa.Table:
         "shard": lines["shard"][0].as_py(),
         "level_sizes": function.level_sizes,
         "bits": function.bits,
-        "fingerprints": hashes[by_slot, 1].astype("<u4").tobytes(),
+        "fingerprints": hashes[by_slot, 1].astype("<i8").tobytes(),
         "counts": counts.astype(np.uint8).tobytes(),
-        "owners": lines["owner"].to_numpy()[by_slot][counts > 1].astype("<i8").tobytes(),
+        "owners": lines["owner"].to_numpy()[by_slot].astype("<i8").tobytes(),
     }
     return pa.Table.from_pylist([row])
 
@@ -131,7 +162,7 @@ def _distinct_lines(min_chars: int) -> Column:
 def build_line_index(
     docs: DataFrame, min_chars: int = 10, lines_per_shard: int = 250_000
 ) -> LineIndex:
-    """Index every distinct line of ``min_chars`` code points or more.
+    """Index every distinct line of ``min_chars`` code points or more that several rows hold.
 
     Lines end at ``\\n``, and are compared without the ASCII white space around them and with A-Z in
     lower case. Each task counts its lines before the shuffle, so a common one crowds no task.
@@ -141,12 +172,12 @@ def build_line_index(
         .select(_holder(), _distinct_lines(min_chars))
         .groupBy("high", "low")
         .agg(F.count("*").alias("count"), F.min("holder").alias("owner"))
+        .where(F.col("count") > 1)
     )
     n_shards = max(math.ceil(distinct.count() / lines_per_shard), 1)
     sharded = distinct.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
-    shards = materialize(sharded.applyInArrow(_build_shard, _SHARD))
-    (n_bytes,) = shards.agg(F.sum(sum(F.octet_length(name) for name in _ARRAYS))).first()
-    return LineIndex(shards, n_shards, n_bytes or 0, min_chars)
+    shards = materialize(sharded.applyInArrow(_build_shard, _SHARD), per="shard")
+    return LineIndex(shards, n_shards, min_chars)
 
 
 def _opens_in_python(files: Sequence[str]) -> bool:
@@ -157,22 +188,36 @@ def _opens_in_python(files: Sequence[str]) -> bool:
         return False
 
 
-def _probe_in_place(docs: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    files, n_shards, min_chars = index.shards.inputFiles(), index.n_shards, index.min_chars
+def _sweeps(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[list[tuple]]:
+    sweep, size = [], 0
+    for ids, texts in batches:
+        sweep.append((ids, texts))
+        size += ids.nbytes + texts.nbytes
+        if size >= _SWEEP_BYTES:
+            yield sweep
+            sweep, size = [], 0
+    if sweep:
+        yield sweep
+
+
+def _probe_in_place(
+    docs: DataFrame, index: LineIndex, min_documents: int, cache_bytes: int
+) -> DataFrame:
+    files = {int(re.findall("/shard=([0-9]+)/", f)[-1]): f for f in index.shards.inputFiles()}
+    n_shards, min_chars = index.n_shards, index.min_chars
 
     @F.arrow_udf(_CLEANED)
     def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        rows = (row for file in files for row in pq.ParquetFile(file).read().to_pylist())
-        shards = {row["shard"]: _Shard(row) for row in rows}
-        for ids, texts in batches:
-            lines = _Lines(texts, min_chars)
-            homes, holders = lines.hashes[:, 0] % n_shards, ids.to_numpy()[lines.numbers.owners()]
-            goes = np.zeros(len(homes), bool)
-            for number, shard in shards.items():
-                own = homes == number
-                goes[own] = shard.must_go(lines.hashes[own], holders[own], min_documents)
-            dropped = Ragged(lines.numbers.values[goes], Ragged(goes, lines.numbers.lengths).sums())
-            yield _without(texts, dropped.to_arrow().to_pylist())
+        shards = _ShardCache(files, n_shards, cache_bytes)
+        for sweep in _sweeps(batches):
+            lines = [_Lines(texts, min_chars) for _, texts in sweep]
+            hashes = [own.hashes for own in lines]
+            holders = [ids.to_numpy()[own.numbers.owners()] for (ids, _), own in zip(sweep, lines)]
+            answers = shards.must_go(np.vstack(hashes), np.concatenate(holders), min_documents)
+            per_batch = np.split(answers, np.cumsum([len(own) for own in hashes]))
+            for (_, texts), own, goes in zip(sweep, lines, per_batch):
+                dropped = Ragged(own.numbers.values[goes], Ragged(goes, own.numbers.lengths).sums())
+                yield _without(texts, dropped.to_arrow().to_pylist())
 
     return with_fields(docs, cleaned(_holder(), text_of()))
 
@@ -210,21 +255,29 @@ def drop_repeated_lines(
     docs: DataFrame,
     index: LineIndex | None = None,
     min_documents: int = 2,
-    max_loaded_bytes: int = 128 * 1024 * 1024,
+    cache_bytes: int = 128 * 1024 * 1024,
+    send_probes: bool = False,
     probes_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Rewrite ``text``, and add ``n_lines``, as it was before, and ``n_dropped``.
 
     A line that ``min_documents`` rows hold stays only where the ``doc_id`` is the smallest of them,
     however often it stands there. A null id comes after all others, and repeats of a row all keep
-    what it keeps. A null or empty text is one empty line. Every row stays, even with no line left.
+    what it keeps. A null or empty text is one empty line, and a long one is read whole. Every row
+    stays, even with no line left, and no rows give no rows. Columns with the names of the three
+    results are replaced; all others stay.
 
     ``index`` is by default built from ``docs``; an earlier corpus's removes that corpus's common
-    lines. Up to ``max_loaded_bytes``, each task loads it and no text is shuffled.
+    lines. However large it is, no text is shuffled and a task keeps ``cache_bytes`` of it; the rest
+    is read again for every 32 MB of text. Where that costs more than a shuffle of the texts would,
+    ``send_probes`` to the shards instead. That is also done, with a warning, if only Spark can read
+    the shared folder.
     """
     if not 2 <= min_documents <= _MAX_COUNT:
         raise ValueError(f"min_documents lies between 2 and {_MAX_COUNT}")
     docs, index = in_small_batches(docs), index or build_line_index(docs)
-    if index.n_bytes <= max_loaded_bytes and _opens_in_python(index.shards.inputFiles()):
-        return _probe_in_place(docs, index, min_documents)
+    if not send_probes:
+        if _opens_in_python(index.shards.inputFiles()):
+            return _probe_in_place(docs, index, min_documents, cache_bytes)
+        _log.warning("PyArrow cannot open the shared folder, so probes and texts are shuffled")
     return _probe_at_shards(docs, index, min_documents, probes_per_task)

@@ -12,7 +12,9 @@ from tests.llm.corpus import ascii_lower, awkward_texts, bag, prose
 
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 EITHER_WAY = pytest.mark.parametrize(
-    "way", [{}, {"max_loaded_bytes": -1, "probes_per_task": 100}], ids=["in_place", "at_shards"]
+    "way",
+    [{}, {"cache_bytes": 100}, {"send_probes": True, "probes_per_task": 100}],
+    ids=["in_place", "small_cache", "at_shards"],
 )
 
 
@@ -45,7 +47,7 @@ def test_awkward_rows_lose_the_lines_that_are_found_by_hand(documents, way):
         *((n, f"{prose(n, 5)}\nA line that all share\n\n{n % 7:012}") for n in range(30, 330)),
     ]
     docs = documents(texts)
-    index = build_line_index(docs, lines_per_shard=300)
+    index = build_line_index(docs, lines_per_shard=2)
     cleaned = drop_repeated_lines(docs, index, **way)
     assert index.n_shards > 3
     assert bag(cleaned, *RESULT) == by_hand(texts)
@@ -74,3 +76,14 @@ def test_the_sample_corpus_agrees_with_plain_sql(spark, small_data):
         database.read_parquet(f"{small_data}/documents.parquet").create_view("documents")
         expected = database.sql(LINES_KEPT).fetchall()
     assert bag(line_dedup(spark, small_data)) == Counter(expected)
+
+
+def test_an_index_beyond_the_cache_shuffles_no_text(documents, configure, monkeypatch, capsys):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10})
+    monkeypatch.setattr("stillshelf.llm.line_dedup._SWEEP_BYTES", 9000)
+    texts = [(n, "\n".join(prose(n * line % 997, 4) for line in range(20))) for n in range(300)]
+    index = build_line_index(documents(texts), lines_per_shard=100)
+    cleaned = drop_repeated_lines(documents(texts), index, cache_bytes=4000)
+    cleaned.explain()
+    assert index.n_shards > 8 and "Exchange" not in capsys.readouterr().out
+    assert bag(cleaned, *RESULT) == by_hand(texts)
