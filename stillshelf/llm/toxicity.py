@@ -1,5 +1,6 @@
 """Score documents for toxicity with a weighted lexicon, and learn one from labelled documents."""
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,6 +24,8 @@ from stillshelf.operators.dedup import first_per_key
 from stillshelf.operators.joins import broadcast_if_small
 from stillshelf.sources.scratch import materialize, scratch_scope
 
+_log = logging.getLogger(__name__)
+
 _STEM_LENGTHS = (4, 5, 6)
 # A candidate term is in at least this many toxic documents, which are this share of all it is in.
 _LEAST_SUPPORT = 3
@@ -41,7 +44,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataF
     """Add ``score``, from 0 to 1, and the distinct ``terms`` that were found, sorted.
 
     Only the text counts. One without hits, such as a null or empty text, gets the score of the bias
-    alone. Each row is scored on its own, so nothing is shuffled and repeated rows stay.
+    alone. Each row is scored on its own, so nothing is shuffled and repeated rows stay. A text of
+    any length is matched whole, and no rows give no rows. Columns with the names of the two results
+    are replaced; all others stay.
     """
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
 
@@ -77,7 +82,7 @@ def _smallest_shingle(words: Column) -> Column:
     )
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _candidate_terms(examples: DataFrame, max_terms: int | None) -> list[str]:
     """The words and stems that stand mostly in toxic documents, the best attested first.
 
     Toxic near copies count once, or every word of a much-copied document would look toxic. A stem
@@ -111,10 +116,14 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
         )
         .where(F.col("branches") | ~F.col("term").endswith("*"))
         .where((support >= _LEAST_SUPPORT) & (precision >= _LEAST_PRECISION))
-        .orderBy(F.desc(support * precision), "term")
-        .limit(max_terms)
+        .select((-support * precision).alias("standing"), "term")
     )
-    return [row.term for row in best.collect()]
+    if max_terms is None:
+        return [term for _, term in sorted(best.collect())]
+    leading = best.orderBy(*best.columns).take(max_terms + 1)
+    if len(leading) > max_terms:
+        _log.warning("more than max_terms=%d terms qualify; the others are left out", max_terms)
+    return [term for _, term in leading[:max_terms]]
 
 
 def _hit_table(examples: DataFrame, matcher: Matcher, max_examples: int) -> pa.Table:
@@ -166,15 +175,16 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     start: Lexicon = STARTER_LEXICON,
-    max_terms: int = 5_000,
+    max_terms: int | None = None,
     max_examples: int = 100_000,
 ) -> Lexicon:
     """Extend and reweigh ``start`` from the documents that ``labels`` marks ``toxic`` 1 or 0.
 
-    Words and stems are counted over all labelled documents, and up to ``max_terms`` of them become
-    candidates. Their weights are fitted on a seeded sample of up to ``max_examples`` documents, of
-    which only the hits are collected. Null ids and labels are ignored, and an id with both labels
-    is toxic. Without any labelled document, ``start`` is returned.
+    Words and stems are counted over all labelled documents, and all that stand mostly in toxic ones
+    become candidates; a ``max_terms`` that leaves some out gives a warning. Their weights are fitted
+    on a seeded sample of up to ``max_examples`` documents, of which only the hits are collected.
+    Null ids and labels are ignored, and an id with both labels is toxic. Without any labelled
+    document, ``start`` is returned.
     """
     with scratch_scope():
         marks = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
