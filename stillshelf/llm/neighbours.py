@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by inner product, on a graph built by NN-descent.
 
 A node's neighbourhood is itself, its neighbours and the best of those that list it. Each round
-joins the neighbourhoods to their members' vectors and introduces the members to each other, until
-few lists still improve (Dong et al., 2011). A query then walks the graph greedily: in each round it
-visits the neighbourhoods of the nodes that have just entered its beam. How wide a beam must be
-depends on the data, so the search measures its own recall and widens the beam until that suffices.
-
-Neighbourhoods are grouped in shards of a bounded size, to each of which a vector travels once. Both
-loops steer by single-precision codes, and the results are scored on the original vectors.
+joins the neighbourhoods that have a new member to their members' vectors, and introduces the new
+ones to the others, until few lists still improve (Dong et al., 2011). A query then walks the graph
+greedily: in each round it visits the neighbourhoods of the nodes that have just entered its beam.
+How wide a beam must be depends on the data, so the search measures its own recall and widens the
+beam until that suffices. If no beam does, the queries are compared with every node instead.
+
+Neighbourhoods are grouped in shards of a bounded size, to each of which a vector travels once, as
+its code. A code loses no digit of its vector, and all scores are in double precision.
 """
 
 import logging
@@ -17,11 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stillshelf.llm.columns import once
-from stillshelf.llm.recall import RecallProbe
+from stillshelf.llm import shortlists
+from stillshelf.llm.recall import RecallProbe, exact_nearest
 from stillshelf.llm.rounds import RoundTable, visit_shards
-from stillshelf.llm.shortlists import LISTS, OFFERS, Shard, accept_offers
+from stillshelf.llm.shortlists import EDGES, OFFERS, SEATS, Shard, shard_of
 from stillshelf.operators.dedup import first_per_key
+from stillshelf.operators.joins import look_up
 from stillshelf.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -39,7 +41,7 @@ class NeighbourGraph:
     """Stored tables of the graph. Equal vectors are one node, named by their smallest id.
 
     ``nodes`` has each ``id`` with its ``vector`` and its first ``copies``, and ``shards`` has the
-    neighbourhoods. A node's code is its vector divided by ``scale``.
+    neighbourhoods. A code is a vector filled up to ``dimensions``, in numbers of ``precision``.
     """
 
     nodes: DataFrame
@@ -47,7 +49,7 @@ class NeighbourGraph:
     n_nodes: int
     n_shards: int
     dimensions: int
-    scale: float
+    precision: str
     max_results: int
 
 
@@ -75,27 +77,25 @@ def _usable(rows: DataFrame) -> DataFrame:
     return first_per_key(sound, ["id"], [vector])
 
 
-def _magnitude() -> Column:
-    return F.greatest(F.array_max("vector"), -F.array_min("vector"))
+def _precision(rows: DataFrame) -> str:
+    """The narrowest type that holds the vectors as they are stored."""
+    return "float" if rows.select("embedding").dtypes[0][1] == "array<float>" else "double"
 
 
-def _empty_lists(rows: DataFrame, scale: Column, dimensions: int, fresh: Column) -> DataFrame:
-    def scaled(by: Column) -> Column:
-        places = F.sequence(F.lit(0), F.lit(dimensions - 1))
-        return F.transform(places, lambda i: F.coalesce(F.get("vector", i), F.lit(0)) / by)
+def _code(dimensions: int, precision: str) -> Column:
+    filled = F.concat("vector", F.array_repeat(F.lit(0.0), dimensions - F.size("vector")))
+    return F.slice(filled, 1, dimensions).cast(f"array<{precision}>").alias("code")
 
-    return rows.select(
-        "id",
-        F.array().cast("array<bigint>").alias("neighbours"),
-        F.array().cast("array<float>").alias("scores"),
-        once(scale, scaled).cast("array<float>").alias("code"),
-        fresh.cast("array<bigint>").alias("fresh"),
-    )
+
+def _empty_lists(rows: DataFrame, *others: Column) -> DataFrame:
+    kinds = {"neighbours": "bigint", "scores": "double", "fresh": "tinyint"}
+    empty = (F.array().cast(f"array<{kind}>").alias(name) for name, kind in kinds.items())
+    return rows.select("id", *others, *empty)
 
 
 def _floor(keep: int) -> Column:
     """The score that an offer must reach to enter a list."""
-    return F.coalesce(F.get("scores", keep - 1), F.lit(-math.inf).cast("float")).alias("floor")
+    return F.coalesce(F.get("scores", keep - 1), F.lit(-math.inf)).alias("floor")
 
 
 def _group_count(rows: DataFrame, size: int, per_group: int) -> int:
@@ -105,32 +105,26 @@ def _group_count(rows: DataFrame, size: int, per_group: int) -> int:
 def _improved(lists: DataFrame, offers: DataFrame, size: int, keep: int) -> DataFrame:
     group = F.pmod(F.xxhash64("id"), F.lit(_group_count(lists, size * keep, _ENTRIES_PER_TASK)))
     held, offered = (side.withColumn("group", group).groupBy("group") for side in (lists, offers))
-    return held.cogroup(offered).applyInArrow(lambda old, new: accept_offers(old, new, keep), LISTS)
+    return held.cogroup(offered).applyInArrow(
+        lambda old, new: shortlists.accept_offers(old.drop_columns("group"), new, keep),
+        lists.schema.toNullable(),
+    )
 
 
 def _has_settled(lists: DataFrame, share: float) -> bool:
-    fresh, entries = lists.agg(F.sum(F.size("fresh")), F.sum(F.size("scores"))).first()
+    newcomers = F.size(F.array_remove("fresh", F.lit(0).cast("tinyint")))
+    fresh, entries = lists.agg(F.sum(newcomers), F.sum(F.size("fresh"))).first()
     return not fresh or fresh <= share * entries
 
 
-def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
-    """Each ``centre`` with the ``id`` of its members. A hub admits only its ``degree`` best."""
-    edges = lists.select("id", F.inline(F.arrays_zip("neighbours", "scores")))
-    place = F.row_number().over(Window.partitionBy("neighbours").orderBy(F.desc("scores"), "id"))
-    incoming = edges.withColumn("place", place).where(F.col("place") <= degree)
-    own = lists.select("id", F.explode(F.array_append("neighbours", F.col("id"))))
-    return own.union(incoming.select("neighbours", "id")).toDF("centre", "id")
-
-
-def _shard_of_centre(shards: int) -> Column:
-    return F.pmod(F.xxhash64("centre"), F.lit(shards))
-
-
-def _sharded(neighbourhoods: DataFrame, lists: DataFrame, shards: int, degree: int) -> DataFrame:
-    return (
-        neighbourhoods.groupBy(_shard_of_centre(shards).alias("shard"), "id")
-        .agg(F.collect_set("centre").alias("centres"))
-        .join(lists.select("id", "code", _floor(degree)), "id")
+def _seats(lists: DataFrame, shards: int, degree: int, only_fresh: bool) -> DataFrame:
+    """Per ``shard`` and member ``id``, its ``centres``. The edges travel as arrays, not as rows."""
+    seats = 2 * degree + 1
+    edges = lists.mapInArrow(
+        lambda batches: (shortlists.route_edges(batch, shards, seats) for batch in batches), EDGES
+    )
+    return edges.groupBy("shard").applyInArrow(
+        lambda claims: shortlists.seat_members(claims, seats, only_fresh), SEATS
     )
 
 
@@ -141,7 +135,7 @@ def build_graph(
 
     A row takes no part if its id is null, or its vector is null, all zero, or holds a null or
     non-finite number. A repeated id counts once, with its smallest vector. Shorter vectors count as
-    filled up with zeros.
+    filled up with zeros. Other columns are ignored, and no rows give a graph that finds nothing.
     """
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     nodes = materialize(
@@ -152,25 +146,31 @@ def build_graph(
         .groupBy("vector")
         .agg(F.min("id").alias("id"), F.collect_list("id").alias("copies"))
     )
-    extent = nodes.agg(F.count("*"), F.max(F.size("vector")), F.max(_magnitude())).first()
-    size, dimensions, scale = (value or 1 for value in extent)
+    extent, precision = nodes.agg(F.count("*"), F.max(F.size("vector"))).first(), _precision(vectors)
+    size, dimensions = (value or 1 for value in extent)
     shards = _group_count(nodes, size * 2 * degree * 4 * dimensions, _SHARD_BYTES)
 
     # The first neighbourhoods are random groups, several for each node, which connects the graph.
     groups = F.lit(math.ceil(size / degree)).cast("bigint")
     lots = [F.pmod(F.xxhash64("id", F.lit(n)), groups) + groups * n for n in range(degree // 2 + 1)]
-    neighbourhoods = nodes.select(F.explode(F.array(*lots)).alias("centre"), "id")
-    lists = _empty_lists(nodes, F.lit(scale), dimensions, fresh=F.array())
+    seats = (
+        nodes.select(F.explode(F.array(*lots)).alias("centre"), "id")
+        .groupBy(shard_of(F.col("centre"), shards).alias("shard"), "id")
+        .agg(F.collect_set("centre").alias("centres"))
+        .withColumn("fresh", F.array_repeat(F.lit(True), F.size("centres")))
+    )
+    lists, codes = _empty_lists(nodes), nodes.select("id", _code(dimensions, precision))
     state = RoundTable(vectors.sparkSession)
     for _ in range(max_rounds):
-        meetings = _sharded(neighbourhoods, lists, shards, degree).groupBy("shard")
-        offers = meetings.applyInArrow(lambda members: Shard(members).introduce(degree), OFFERS)
+        members = seats.join(codes, "id").join(lists.select("id", _floor(degree)), "id")
+        offers = members.groupBy("shard").applyInArrow(lambda m: Shard(m).introduce(degree), OFFERS)
         lists = state.advance(_improved(lists, offers, size, degree))
-        neighbourhoods = _neighbourhoods(lists, degree)
         if _has_settled(lists, _GRAPH_SETTLED):
             break
-    stored = state.advance(_sharded(neighbourhoods, lists, shards, degree))
-    return NeighbourGraph(nodes, stored, extent[0], shards, dimensions, scale, max_results)
+        seats = _seats(lists, shards, degree, only_fresh=True)
+    seats = _seats(lists, shards, degree, only_fresh=False).drop("fresh")
+    stored = state.advance(seats.join(codes, "id").withColumn("floor", F.lit(-math.inf)))
+    return NeighbourGraph(nodes, stored, extent[0], shards, dimensions, precision, max_results)
 
 
 class _Walk:
@@ -180,45 +180,57 @@ class _Walk:
         entries = graph.nodes.select("id").orderBy(F.xxhash64("id")).take(_ENTRY_POINTS)
         starts = F.array_distinct(F.array_compact(F.array("home", *(F.lit(e.id) for e in entries))))
         homes = graph.nodes.select("vector", F.col("id").alias("home"))
-        placed = queries.join(homes, "vector", "left")
         self._graph, self._state = graph, RoundTable(queries.sparkSession)
-        self.size = queries.count()
-        self.beams = self._state.advance(
-            _empty_lists(placed, _magnitude(), graph.dimensions, starts)
-        )
+        self._size = queries.count()
+        self._starts = queries.join(homes, "vector", "left").select("id", starts.alias("centres"))
+        self.beams = _empty_lists(queries, F.col("code"))
 
     def settle(self, beam: int) -> None:
         """Walk on until beams of this width hardly change."""
         graph = self._graph
-        visits_per_task = _SHARD_BYTES // (16 * graph.dimensions)
+        visits_per_task = _SHARD_BYTES // (16 * max(graph.dimensions, 64))
         # What a narrower beam has turned away is offered again by the nodes that it kept.
-        self.beams = self.beams.withColumn("fresh", F.array_union("fresh", "neighbours"))
-        while not _has_settled(self.beams, _SEARCH_SETTLED):
-            centre = F.explode("fresh").alias("centre")
-            visits = self.beams.select("id", "code", _floor(beam), centre)
-            visits = visits.withColumn("shard", _shard_of_centre(graph.n_shards))
+        again = F.array_union("centres", "neighbours")
+        due = self._state.advance(self.beams.join(self._starts, "id").withColumn("centres", again))
+        self.beams = due.drop("centres")
+        while True:
+            visits = due.select("id", "code", _floor(beam), F.explode("centres").alias("centre"))
+            visits = visits.withColumn("shard", shard_of(F.col("centre"), graph.n_shards))
             offers = visit_shards(visits, graph.shards, "id", visits_per_task).applyInArrow(
                 lambda asked, members: Shard(members).expand(asked, beam), OFFERS
             )
-            self.beams = self._state.advance(_improved(self.beams, offers, self.size, beam))
+            self.beams = self._state.advance(_improved(self.beams, offers, self._size, beam))
+            if _has_settled(self.beams, _SEARCH_SETTLED):
+                return
+            newcomers = F.filter("neighbours", lambda _, place: F.get("fresh", place) == 1)
+            due = self.beams.withColumn("centres", newcomers)
 
 
-def _final_beams(
+def _finalists(
     graph: NeighbourGraph, queries: DataFrame, depth: int, beam: int, target: RecallTarget
 ) -> DataFrame:
+    """Each query ``id`` with its best nodes, each a ``neighbour``.
+
+    They are twice as many as the ``depth`` that counts, since a sum's last digit depends on its
+    order.
+    """
+    if queries.isEmpty() or not graph.n_nodes:
+        return queries.select("id", F.col("id").alias("neighbour")).limit(0)
     walk = _Walk(graph, queries)
     walk.settle(beam)
-    if not (walk.size and graph.n_nodes and target.recall):
-        return walk.beams
-    codes = _empty_lists(graph.nodes, F.lit(graph.scale), graph.dimensions, fresh=F.array())
-    probe = RecallProbe(codes, walk.beams, depth, target.probes)
-    widest = min(target.max_beam, graph.n_nodes)
-    while (recall := probe.recall(walk.beams)) < target.recall and beam < widest:
-        beam = min(2 * beam, widest)
-        walk.settle(beam)
-    level = logging.WARNING if recall < target.recall else logging.INFO
-    _log.log(level, "a beam of %d has a recall of %.3f; wanted %.3f", beam, recall, target.recall)
-    return walk.beams
+    if target.recall:
+        codes = graph.nodes.select("id", _code(graph.dimensions, graph.precision))
+        probe = RecallProbe(codes, queries, depth, target.probes)
+        widest = min(target.max_beam, graph.n_nodes)
+        while (recall := probe.recall(walk.beams)) < target.recall and beam < widest:
+            beam = min(2 * beam, widest)
+            walk.settle(beam)
+        if recall < target.recall:
+            _log.warning("a beam of %d has a recall of %.3f; searching exactly", beam, recall)
+            return exact_nearest(codes, queries, 2 * depth)
+        _log.info("a beam of %d has a recall of %.3f", beam, recall)
+    best = F.slice("neighbours", 1, 2 * depth)
+    return walk.beams.select("id", F.explode(best).alias("neighbour"))
 
 
 def search_graph(
@@ -233,21 +245,21 @@ def search_graph(
     Queries are rows like the indexed ones, and take part by the same rules. None is given the row
     of its own id. The score is the inner product in double precision, ties go to the smaller id,
     and a query gets fewer rows only if there are no more. The ``beam`` is doubled until the
-    ``target`` is met. The recall reached is logged, as a warning if it falls short.
+    ``target`` is met, and the recall reached is logged. If it falls short, that is a warning, and
+    all queries are answered exactly.
     """
     if not 0 < k <= min(graph.max_results, beam - 1):
         raise ValueError("k must be positive, below the beam, and within the graph's max_results")
-    queries = materialize(_usable(queries))
-    # Twice as many are scored as needed, in case single precision has put some out of order.
-    finalists = F.explode(F.slice("neighbours", 1, 2 * (k + 1))).alias("id")
+    code = _code(graph.dimensions, _precision(queries))
+    queries = materialize(_usable(queries).select("*", code))
+    pairs = materialize(_finalists(graph, queries, k + 1, beam, target)).toDF("query_id", "id")
+    node_bytes = 8 * (graph.dimensions + graph.max_results + 8)
     products = F.zip_with("query", "vector", lambda a, b: F.coalesce(a * b, F.lit(0.0)))
     score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        _final_beams(graph, queries, k + 1, beam, target)
-        .join(queries, "id")
-        .select(F.col("id").alias("query_id"), F.col("vector").alias("query"), finalists)
-        .join(graph.nodes, "id")
+        look_up(pairs, graph.nodes, ["id"], graph.n_nodes * node_bytes)
+        .join(queries.select("id", "vector").toDF("query_id", "query"), "query_id")
         .select("query_id", score.alias("score"), "copies")
         .withColumn("vec_id", F.explode("copies"))
         .where(F.col("vec_id") != F.col("query_id"))

@@ -1,50 +1,68 @@
-"""Measure a graph search against brute force, on a few seeded queries and all of the nodes."""
+"""Exact nearest nodes, block by block: the yardstick of a graph search, and its last resort."""
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stillshelf.llm.shortlists import as_matrix
+from stillshelf.llm.shortlists import as_matrix, inner_products
 from stillshelf.sources.scratch import materialize
 
-# Two single-precision sums of the same products may differ by this share.
-_ROUNDING = 1e-6
+_BLOCK_NUMBERS = 2_000_000
+_SCORES_AT_ONCE = 2_000_000
 
 
-class RecallProbe:
-    """The score that the ``depth`` nearest nodes reach, for up to ``size`` of the queries.
+def exact_nearest(nodes: DataFrame, queries: DataFrame, depth: int) -> DataFrame:
+    """For each query ``id``, a row per ``neighbour`` among its ``depth`` nearest of all nodes.
 
-    ``nodes`` and ``queries`` have ``id`` and ``code``, and there is at least one query. Only the
-    chosen queries are collected. Each task scores its own nodes, and passes on ``depth`` a query.
+    Both tables have ``id`` and ``code``. Every block of queries meets every block of nodes, and
+    passes on ``depth`` rows a query. Ties go to the smaller id.
     """
 
+    def blocks(rows: DataFrame) -> tuple[Column, Column]:
+        count = math.ceil((rows.agg(F.sum(F.size("code"))).first()[0] or 1) / _BLOCK_NUMBERS)
+        return F.pmod(F.hash("id"), F.lit(count)), F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def nearest(asked: pa.Table, held: pa.Table) -> pa.Table:
+        held = held.sort_by("id")
+        keep = min(depth, len(held))
+        best, scores = np.empty((len(asked), keep), np.int64), np.empty((len(asked), keep))
+        if best.size:
+            wanted, codes = as_matrix(asked["code"]), as_matrix(held["code"]).astype(np.float64)
+            step = max(_SCORES_AT_ONCE // len(held), 1)
+            for part in (slice(start, start + step) for start in range(0, len(asked), step)):
+                products = inner_products(wanted[part], codes)
+                best[part] = np.argsort(-products, axis=1, kind="stable")[:, :keep]
+                scores[part] = np.take_along_axis(products, best[part], axis=1)
+        ids, found = np.repeat(asked["id"].to_numpy(), keep), held["id"].take(best.ravel())
+        return pa.table({"id": ids, "neighbour": found, "score": scores.ravel()})
+
+    (query_block, all_query_blocks), (node_block, all_node_blocks) = blocks(queries), blocks(nodes)
+    asked = queries.select("id", "code", query_block.alias("row"), all_node_blocks.alias("column"))
+    held = nodes.select("id", "code", all_query_blocks.alias("row"), node_block.alias("column"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "neighbour"))
+    return (
+        asked.groupBy("row", "column")
+        .cogroup(held.groupBy("row", "column"))
+        .applyInArrow(nearest, "id bigint, neighbour bigint, score double")
+        .withColumn("place", place)
+        .where(F.col("place") <= depth)
+        .select("id", "neighbour")
+    )
+
+
+class RecallProbe:
+    """The ids of the ``depth`` nearest nodes, for a seeded choice of up to ``size`` queries."""
+
     def __init__(self, nodes: DataFrame, queries: DataFrame, depth: int, size: int):
-        chosen = queries.select("id", "code").orderBy(F.xxhash64("id")).limit(size).toArrow()
-        ids, codes = chosen["id"].to_numpy(), as_matrix(chosen["code"])
-
-        def best_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            best = np.empty((len(ids), 0), np.float32)
-            for batch in batches:
-                block = as_matrix(pa.chunked_array([batch["code"]]))
-                best = np.sort(np.hstack([best, codes @ block.T]))[:, -depth:]
-            yield pa.record_batch({"id": np.repeat(ids, best.shape[1]), "score": best.ravel()})
-
-        place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score")))
-        self._bars = materialize(
-            nodes.select("code")
-            .mapInArrow(best_scores, "id bigint, score float")
-            .withColumn("place", place)
-            .where(F.col("place") <= depth)
-            .groupBy("id")
-            .agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
-        )
+        chosen = materialize(queries.select("id", "code").orderBy(F.xxhash64("id")).limit(size))
+        nearest = exact_nearest(nodes, chosen, depth).groupBy("id")
+        self._wanted = materialize(nearest.agg(F.collect_list("neighbour").alias("wanted")))
 
     def recall(self, beams: DataFrame) -> float:
-        """The share of the nearest nodes that the beams hold; a node that ties does as well."""
-        bar = F.col("bar") - _ROUNDING * F.abs("bar")
-        found = F.least(F.size(F.filter("scores", lambda score: score >= bar)), "wanted")
-        probed = beams.join(F.broadcast(self._bars), "id")
-        return probed.agg(F.sum(found) / F.sum("wanted")).first()[0]
+        """The share of those nodes that the beams hold."""
+        found = F.size(F.array_intersect("neighbours", "wanted"))
+        probed = beams.join(F.broadcast(self._wanted), "id")
+        return probed.agg(F.sum(found) / F.sum(F.size("wanted"))).first()[0]

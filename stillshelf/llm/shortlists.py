@@ -5,16 +5,26 @@ node's edges while the graph is built, and a query's beam while it is searched.
 """
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from stillshelf.llm.ragged import Ragged
 
-OFFERS = "id bigint, neighbours array<bigint>, scores array<float>"
-LISTS = f"{OFFERS}, code array<float>, fresh array<bigint>"
+Ids = TypeVar("Ids", np.ndarray, Column)
 
-_FLOATS_AT_ONCE = 4_000_000
+OFFERS = "id bigint, neighbours array<bigint>, scores array<double>"
+EDGES = (
+    "shard bigint, centres array<bigint>, members array<bigint>, claims array<double>, "
+    "fresh array<boolean>"
+)
+SEATS = "shard bigint, id bigint, centres array<bigint>, fresh array<boolean>"
+
+# A Lehmer generator's modulus and multiplier: a hash that Spark and NumPy compute alike.
+_MODULUS, _MULTIPLIER = 2**31 - 1, 950_706_376
+_FLOATS_AT_ONCE = 500_000
 # Each member of a neighbourhood is offered this many of the others.
 _OFFERS_PER_MEETING = 3
 
@@ -24,6 +34,19 @@ def as_matrix(codes: pa.ChunkedArray) -> np.ndarray:
     return Ragged.from_arrow(codes).values.reshape(len(codes), -1)
 
 
+def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Every row of ``left`` times every row of ``right``, in double precision and kept finite."""
+    with np.errstate(all="ignore"):
+        products = np.asarray(left, np.float64) @ np.asarray(right, np.float64).swapaxes(-1, -2)
+        is_finite = np.isfinite(products.sum())
+    return products if is_finite else np.nan_to_num(products, nan=np.finfo(np.float64).max)
+
+
+def shard_of(centre: Ids, shards: int) -> Ids:
+    """The shard of the neighbourhood of each centre, in an array or a column."""
+    return (centre % _MODULUS + _MODULUS) % _MODULUS * _MULTIPLIER % _MODULUS % shards
+
+
 def _best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, keep: int) -> np.ndarray:
     """Where each owner's best distinct others lie, in order; of repeats, the first is taken.
 
@@ -35,6 +58,49 @@ def _best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, keep: int) ->
     return ordered[np.arange(len(ordered)) - own.offsets[owner[ordered]] < keep]
 
 
+def _admitted(centre: np.ndarray, member: np.ndarray, claim: np.ndarray, seats: int) -> np.ndarray:
+    """Where each centre's best claims lie. An infinite one, of its own list, comes before others."""
+    order = np.argsort(claim < np.inf, kind="stable")
+    owner, other = (np.unique(ids[order], return_inverse=True)[1] for ids in (centre, member))
+    return order[_best(owner, other, claim[order], seats)]
+
+
+def route_edges(lists: pa.RecordBatch, shards: int, seats: int) -> pa.RecordBatch:
+    """The claims of some lists to seats, as one row of arrays per shard.
+
+    A node seats itself and its neighbours, and claims a seat with each of them by its score. Only
+    a hub's best claims are sent on.
+    """
+    lists = pa.table(lists)
+    ids, others = lists["id"].to_numpy(), Ragged.from_arrow(lists["neighbours"])
+    own, is_fresh = np.repeat(ids, others.lengths), Ragged.from_arrow(lists["fresh"]).values
+    centre = np.concatenate([others.values, own, ids])
+    member = np.concatenate([own, others.values, ids])
+    claim = np.append(Ragged.from_arrow(lists["scores"]).values, np.full(len(own) + len(ids), np.inf))
+    fresh = np.concatenate([is_fresh, is_fresh, np.zeros(len(ids), np.int8)]).astype(bool)
+    sent = _admitted(centre, member, claim, seats)
+    sent = sent[np.argsort(shard_of(centre[sent], shards), kind="stable")]
+    targets, lengths = np.unique(shard_of(centre[sent], shards), return_counts=True)
+    arrays = [Ragged(values[sent], lengths).to_arrow() for values in (centre, member, claim, fresh)]
+    return pa.record_batch([targets, *arrays], ["shard", "centres", "members", "claims", "fresh"])
+
+
+def seat_members(edges: pa.Table, seats: int, only_fresh: bool) -> pa.Table:
+    """A shard's members with their ``centres``; on request only where a fresh member has come."""
+    centre, member, claim, fresh = (
+        edges[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        for name in ("centres", "members", "claims", "fresh")
+    )
+    seated = _admitted(centre, member, claim, seats)
+    if only_fresh:
+        seated = seated[np.isin(centre[seated], centre[seated[fresh[seated]]])]
+    seated = seated[np.argsort(member[seated], kind="stable")]
+    ids, lengths = np.unique(member[seated], return_counts=True)
+    arrays = [Ragged(values[seated], lengths).to_arrow() for values in (centre, fresh)]
+    shard = np.full(len(ids), edges["shard"][0].as_py())
+    return pa.table([shard, ids, *arrays], ["shard", "id", "centres", "fresh"])
+
+
 class Shard:
     """Some neighbourhoods, each named by its ``centre``, with one copy of each member's vector."""
 
@@ -47,17 +113,22 @@ class Shard:
         self._centres, sizes = np.unique(seats.values[order], return_counts=True)
         # A row of member numbers per neighbourhood, filled up with -1.
         self._members = np.full((len(sizes), sizes.max()), -1, np.int32)
-        self._members[np.arange(sizes.max()) < sizes[:, None]] = seats.owners()[order]
+        self._fresh = np.zeros(self._members.shape, bool)
+        taken = np.arange(sizes.max()) < sizes[:, None]
+        self._members[taken] = seats.owners()[order]
+        if "fresh" in members.column_names:
+            marks = members["fresh"].combine_chunks().flatten()
+            self._fresh[taken] = marks.to_numpy(zero_copy_only=False)[order]
 
     def introduce(self, keep: int) -> pa.Table:
-        """Offer each member its best fellow members, which are its neighbours' neighbours."""
+        """Offer each member the best fellow members that it has not met here before."""
         offers = []
         for part in self._slices(len(self._members)):
-            members = self._members[part]
-            codes = self._codes[members]
-            products = codes @ codes.transpose(0, 2, 1)
-            own_seat = np.eye(members.shape[1], dtype=bool)
-            np.copyto(products, -np.inf, where=own_seat | (members < 0)[:, None, :])
+            members, old = self._members[part], ~self._fresh[part]
+            codes = self._codes[members].astype(np.float64)
+            products = inner_products(codes, codes)
+            have_met = np.eye(members.shape[1], dtype=bool) | old[:, None, :] & old[:, :, None]
+            np.copyto(products, -np.inf, where=have_met | (members < 0)[:, None, :])
             for _ in range(_OFFERS_PER_MEETING):
                 seat = products.argmax(axis=2, keepdims=True)
                 score = np.take_along_axis(products, seat, 2)[..., 0]
@@ -69,16 +140,15 @@ class Shard:
 
     def expand(self, visits: pa.Table, keep: int) -> pa.Table:
         """Offer each visiting query the members of the neighbourhoods that it asks for."""
-        visits, offers = visits.sort_by("id"), []
+        (queries, owners), offers = np.unique(visits["id"].to_numpy(), return_inverse=True), []
         for part in self._slices(len(visits)):
             some = visits[part]
-            queries, owner = np.unique(some["id"].to_numpy(), return_inverse=True)
             members = self._members[np.searchsorted(self._centres, some["centre"].to_numpy())]
-            score = np.einsum("vmd,vd->vm", self._codes[members], as_matrix(some["code"]))
+            score = inner_products(self._codes[members], as_matrix(some["code"])[:, None])[..., 0]
             wanted = (members >= 0) & (score >= some["floor"].to_numpy()[:, None])
-            owner = np.repeat(owner, wanted.sum(axis=1))
-            offers.append(self._offers(queries, owner, members[wanted], score[wanted], keep))
-        return pa.concat_tables(offers)
+            owner = np.repeat(owners[part], wanted.sum(axis=1))
+            offers.append((owner, members[wanted], score[wanted]))
+        return self._offers(queries, *map(np.concatenate, zip(*offers)), keep)
 
     def _slices(self, rows: int) -> Iterator[slice]:
         seats, dimensions = self._members.shape[1], self._codes.shape[1]
@@ -100,7 +170,7 @@ class Shard:
 
 
 def accept_offers(lists: pa.Table, offers: pa.Table, keep: int) -> pa.Table:
-    """Each list with the best ``keep`` of its entries and offers; the newcomers are ``fresh``."""
+    """Each list with the best ``keep`` of its entries and offers; ``fresh`` is 1 for newcomers."""
     lists = lists.sort_by("id")
     ids = lists["id"].to_numpy()
 
@@ -113,15 +183,8 @@ def accept_offers(lists: pa.Table, offers: pa.Table, keep: int) -> pa.Table:
     owner, other, score = map(np.append, held, entries(offers))
     best = _best(owner, np.unique(other, return_inverse=True)[1], score, keep)
 
-    def listed(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
-        return Ragged(values[chosen], np.bincount(owner[chosen], minlength=len(ids))).to_arrow()
-
-    return pa.table(
-        {
-            "id": ids,
-            "neighbours": listed(other, best),
-            "scores": listed(score, best),
-            "code": lists["code"],
-            "fresh": listed(other, best[best >= len(held[0])]),
-        }
-    )
+    lengths = np.bincount(owner[best], minlength=len(ids))
+    fresh = (best >= len(held[0])).astype(np.int8)
+    for name, values in [("neighbours", other[best]), ("scores", score[best]), ("fresh", fresh)]:
+        lists = lists.drop_columns(name).append_column(name, Ragged(values, lengths).to_arrow())
+    return lists

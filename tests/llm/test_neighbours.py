@@ -1,4 +1,6 @@
+import logging
 import math
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -58,25 +60,41 @@ def test_a_narrow_beam_copes_with_hubs_and_a_crowd_of_near_copies(table):
     assert recall(found, by_brute_force(known, range(0, 3000, 50), 10)) >= 0.9
 
 
-def test_a_beam_that_finds_too_little_is_widened_or_reported(table, caplog):
+def test_a_beam_that_finds_too_little_is_widened_or_else_the_search_is_exact(table, caplog):
     known = dict(enumerate(np.random.default_rng(1).normal(size=(1000, 48)).tolist()))
     vectors, expected = table(VECTORS, list(known.items())), by_brute_force(known, range(40), 10)
     graph, queries = build_graph(vectors, degree=8, max_rounds=2), vectors.where("vec_id < 40")
     narrow = search_graph(graph, queries, k=10, beam=24, target=RecallTarget(max_beam=24))
-    assert recall(narrow.collect(), expected) < 0.9
-    assert "a beam of 24 has a recall of 0." in caplog.text
+    assert float(re.search("a beam of 24 has a recall of (.*);", caplog.text)[1]) < 0.9
+    assert recall(narrow.collect(), expected) == 1
     assert recall(search_graph(graph, queries, k=10, beam=24).collect(), expected) >= 0.94
 
 
-def test_recall_counts_ties_and_asks_for_no_more_nodes_than_there_are(table):
+def test_recall_goes_by_id_over_all_blocks_and_asks_for_no_more_nodes_than_there_are(
+    table, monkeypatch
+):
+    monkeypatch.setattr("stillshelf.llm.recall._BLOCK_NUMBERS", 1)
     coded = "id bigint, code array<float>"
     nodes = table(coded, list(enumerate([[3.0], [2.0], [2.0], [-1.0]])))
     queries = table(coded, [(7, [1.0]), (8, [-1.0])])
-    beams = table("id bigint, scores array<float>", [(7, [3.0, 2.0, 2.0]), (8, [-2.0, -3.0])])
-    assert RecallProbe(nodes, queries, depth=2, size=5).recall(beams) == 3 / 4
+    beams = table("id bigint, neighbours array<bigint>", [(7, [0, 1, 2]), (8, [2, 0])])
+    assert RecallProbe(nodes, queries, depth=2, size=5).recall(beams) == 2 / 4
     assert RecallProbe(nodes, queries, depth=9, size=5).recall(beams) == 5 / 8
 
 
+@pytest.mark.parametrize("rows, value", [(slice(None), 1e3), (slice(None), 1e4), (7, 3e38)])
+def test_a_huge_component_does_not_drown_the_others(table, caplog, rows, value):
+    caplog.set_level(logging.INFO, "stillshelf")
+    points = np.random.default_rng(2).normal(0, 0.1, (800, 16)).astype(np.float32)
+    points[rows, 0] = value
+    known = dict(enumerate(points.tolist()))
+    vectors = table("vec_id bigint, embedding array<float>", list(known.items()))
+    found = search_graph(build_graph(vectors), vectors.where("vec_id % 20 = 0"), k=20, beam=64)
+    by_id = recall(found.collect(), by_brute_force(known, range(0, 800, 20), 20))
+    logged = float(re.search(r"has a recall of ([0-9.]+)$", caplog.text)[1])
+    assert by_id >= 0.95 and logged == pytest.approx(by_id, abs=0.01)
+
+
 def test_the_sample_embeddings_are_searched_with_exact_scores(spark, small_data):
     stored = pq.read_table(f"{small_data}/embeddings.parquet").to_pydict()
     known = dict(zip(stored["vec_id"], stored["embedding"]))
