@@ -142,7 +142,9 @@ def mix_sources(
 
     Null is a source like any other. A row with no words, no sources or only unweighted ones is not
     taken. The draw depends on the seed, id and text alone, so reruns agree, and repeats of a row
-    are taken or left together.
+    are taken or left together, as are rows whose draws tie. A null text has no words, a null id is
+    drawn like any other, and a long text counts whole. The mixed documents keep all their columns,
+    whatever their names, and no rows give no rows.
     """
     spark, text = docs.sparkSession, text_of()
     memberships = F.array("source") if memberships is None else memberships

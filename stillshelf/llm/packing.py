@@ -77,7 +77,9 @@ def pack_documents(
     Every row is packed, one with a null id too. Repeats of a row are numbered from 0 in ``copy``,
     and share a sequence only if nothing else is left. Tied neighbours go in the order of a hash, so
     the result does not depend on the order or partitioning of the rows. Shards are drawn by id and
-    text, so no source, group of copies or repeated row crowds one; the texts are shuffled once.
+    text, so no source, group of copies or repeated row crowds one; the texts are shuffled once. A
+    long text is cut into as many pieces as it needs, other columns are ignored, and no rows give no
+    rows.
     """
     encoder = load_encoder(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))

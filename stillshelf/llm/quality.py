@@ -197,7 +197,8 @@ def judge_quality(
     ``labels`` has ``doc_id`` and ``quality``, which is 1 for good. Null is a stratum like any
     other. One with too few good labels has a null cutoff and keeps all that passes the base test,
     which an empty text does not. A severity equal to the cutoff is kept. Repeated rows and rows
-    with a null id each get their verdict. The texts are read once and never shuffled.
+    with a null id each get their verdict. The texts are read once, whole however long, and never
+    shuffled. Other columns are ignored, and no rows give no rows.
     """
     measured = materialize(measure_quality(docs, stratum, rules))
     cutoffs = certify_cutoffs(measured, labels, risk, error)

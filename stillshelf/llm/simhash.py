@@ -199,7 +199,8 @@ def near_duplicate_groups(
 
     Fingerprints within ``max_distance`` bits are linked, and the component is named by the smallest
     id that links reach, or by null if it has only null ids. No link is missed. Null and empty texts
-    share the fingerprint 0, and repeated rows each get their result.
+    share the fingerprint 0, and repeated rows each get their result. A long text counts whole, other
+    columns are ignored, and no rows give no rows.
     """
     rows, fingerprints = _grouped(docs, shingle_words, max_distance)
     # Stored sides let Spark split the joins on a large group, which it cannot do over an aggregate.
@@ -214,7 +215,7 @@ def drop_near_duplicates(
     """The one row of each group of ``near_duplicate_groups`` that has the smallest id.
 
     A null id comes last. Rows that share the id are told apart by hashes of their contents, and of
-    repeated rows one stays.
+    repeated rows one stays. It keeps all its columns, whatever their names; no rows give no rows.
     """
     _, fingerprints = _grouped(docs, shingle_words, max_distance)
     # With keys of the very same type, dropping repeats and the join share one shuffle of the texts.

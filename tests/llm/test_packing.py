@@ -53,7 +53,7 @@ def test_encoding_word_by_word_gives_the_library_ids(encoder, ids_of, texts):
     assert encoded == [ids_of(text) for text in texts]
 
 
-def test_a_vocabulary_that_keeps_white_space_is_given_whole_texts(vocabulary):
+def test_a_vocabulary_that_keeps_white_space_gets_its_ids_too(vocabulary):
     path, text = vocabulary("byte_bpe_50k.json"), "Two  spaces\n\nand a break"
     encoded = load_encoder(path).encode(Words(pa.array([text])))
     assert list(encoded.values) == Tokenizer.from_file(path).encode(text).ids

@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from stillshelf.llm import queries
 from stillshelf.sources.outputs import Outputs
-from tests.llm.corpus import awkward_texts, prose, words_in
+from tests.llm.corpus import as_documents, awkward_texts, bag, prose, words_in
 
 PASSAGE = prose(999, 60)
 
@@ -44,12 +46,59 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, documents, table,
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == copies
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_every_stage_takes_awkward_rows(spark, documents, table, tmp_path, name, stage):
+@pytest.fixture
+def on_awkward_rows(spark, documents, table, tmp_path):
     data = store(tmp_path, documents, table, [], [(None, None), (5, 0)])
-    result = stage(spark, documents(awkward_texts()), data)
-    assert name == "packing" or tuple(result.columns) == corpus_pipeline.COLUMNS
-    assert 2**62 in {row.doc_id for row in result.collect()}
+
+    def run(name: str, texts: list[tuple]):
+        result = dict(corpus_pipeline.STAGES)[name](spark, documents(texts), data)
+        assert name == "packing" or tuple(result.columns) == corpus_pipeline.COLUMNS
+        return result
+
+    return run
+
+
+def test_only_the_abusive_one_of_awkward_rows_is_toxic(on_awkward_rows):
+    kept = on_awkward_rows("toxicity", [*awkward_texts(), (None, "you stupid idiot")])
+    assert bag(kept) == Counter(as_documents(awkward_texts()))
+
+
+def test_awkward_rows_lose_only_the_line_that_an_earlier_one_has(on_awkward_rows):
+    expected = Counter(
+        (doc_id, left, lang, source, len(left))
+        for doc_id, text, lang, source, _ in as_documents(awkward_texts())
+        for left in ["" if text is None or text == prose(5, 60) and doc_id != 5 else text]
+    )
+    assert bag(on_awkward_rows("line_dedup", awkward_texts())) == expected
+
+
+def test_one_of_each_group_of_awkward_rows_stays(on_awkward_rows):
+    firsts = [awkward_texts()[n] for n in (0, 3, 4, 6, 8, 11, 12, 13)]
+    kept = on_awkward_rows("simhash_near_dedup", awkward_texts())
+    assert bag(kept) == Counter(as_documents(firsts))
+
+
+def test_awkward_rows_are_mixed_as_often_as_decided(on_awkward_rows, documents):
+    decisions = queries.mixed(documents(awkward_texts())).decisions.collect()
+    copies = {(d.doc_id, *d.sources, d.size): len(d.taken_for) for d in decisions}
+    expected = Counter()
+    for row in as_documents(awkward_texts()):
+        expected[row] += copies[row[0], row[3], len(words_in(row[1]))]
+    mixed = bag(on_awkward_rows("source_mixing", awkward_texts()))
+    assert mixed == expected and 2**62 in {row[0] for row in mixed}
+    assert all(words_in(row[1]) for row in mixed) and max(copies.values()) == 2
+
+
+def test_every_id_of_awkward_rows_is_packed_once(on_awkward_rows, vocabulary):
+    tokenizer, expected = Tokenizer.from_file(vocabulary(queries.PACKING_VOCABULARY)), Counter()
+    for doc_id, text in awkward_texts():
+        size = len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+        expected.update((doc_id, size, place) for place in range(size))
+    assert expected == Counter(
+        (piece.doc_id, piece.doc_tokens, piece.start + place)
+        for piece in on_awkward_rows("packing", awkward_texts()).collect()
+        for place in range(piece.length)
+    )
 
 
 def test_no_documents_give_no_pieces(spark, documents, table, tmp_path):
