@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the one before it kept, and the folder of the input
 tables. Its result is written as Parquet and read again, so no stage is ever computed twice.
+
+Every stage reads texts whole however long they are, gives no rows for no rows, and leaves out all
+columns beyond those of ``documents``, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +21,45 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below the toxicity threshold, as null and empty ones do."""
+    """Keep the documents that score below the toxicity threshold, as null and empty ones do.
+
+    Repeated rows stay or go together, and a null id is scored like any other.
+    """
     scored = queries.with_toxicity(docs, read_as_stored(spark, sf_dir, "labels"))
     return scored.where(F.col("score") < queries.TOXIC_FROM).select(*COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line to its first document. All rows stay; a null text becomes empty."""
+    """Leave each shared line to its first document. All rows stay; a null text becomes empty.
+
+    A null id comes last, and rows that tie in their id all keep the lines that it holds first.
+    """
     cleaned = drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group; texts without words are one such group."""
+    """Keep the first document of each SimHash group; texts without words are one such group.
+
+    A null id comes last, a hash settles tied ids, and of repeated rows one stays.
+    """
     docs = docs.select(*COLUMNS)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes: none, one or two, under its own id."""
+    """Give each document as many rows as the mix takes: none, one or two, under its own id.
+
+    A null or empty text is never taken, null is a source too, and repeated rows share one draw.
+    """
     return queries.mixed(docs.select(*COLUMNS)).documents
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into the pieces of training sequences; ``copy`` tells repeated rows apart."""
+    """Cut every row into the pieces of training sequences; ``copy`` tells repeated rows apart.
+
+    A null or empty text is just the separator, a null id is packed too, and a hash settles ties.
+    """
     return queries.packed(docs)
 
 
