@@ -1,15 +1,28 @@
 """Joins with a size check before any broadcast, null-safe keys, or a one-to-one guarantee."""
 
+import json
+import math
 from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.stillshelf.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-# A key with this share of the rows is spread over this many tasks. At most 500 keys can have it.
-_HOT_SHARE = 0.002
-_SALTS = 256
+# A frequent key is cut into lanes, so that none has more than one in so many of the rows.
+_LEAST_LANES = 500
+# A table shares the shuffle of one with a shorter key only if it is at most so many times as large.
+_MOST_FAN_OUT = 128
+
+
+class Lookup(NamedTuple):
+    """A ``table`` with one row per ``key``, and its measured ``size`` in bytes."""
+
+    table: DataFrame
+    key: tuple[str, ...]
+    size: int
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -39,25 +52,84 @@ def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], size: int, base: DataFrame | None = None
+def _count_lanes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column]:
+    """For each key, the lanes that a row's value of it needs. One pass counts all of the keys."""
+    digests = [F.xxhash64(*(F.col(name).cast("string") for name in key)) for key in keys]
+    most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_LANES)
+    # The constant in front counts all rows, and so comes first.
+    values = F.posexplode(F.array(F.lit(0), *digests)).alias("key", "digest")
+    counted = rows.select(values).groupBy("key", "digest").count()
+    frequent = counted.orderBy(F.desc("count"), "key").limit(most * len(keys) + 1).collect()
+    per_lane = math.ceil(frequent[0][2] / most) if frequent else 1
+
+    def lanes(number: int, digest: Column) -> Column:
+        hot = {d: math.ceil(n / per_lane) for key, d, n in frequent if key == number and n > per_lane}
+        needed = F.from_json(F.lit(json.dumps(hot)), "map<string, int>")[digest.cast("string")]
+        return F.when(digest.isin(list(hot)), needed).otherwise(1)
+
+    return [lanes(number, digest) for number, digest in enumerate(digests, start=1)]
+
+
+def _join_in_lanes(
+    rows: DataFrame, lookups: Sequence[Lookup], shared: Sequence[str], lanes: Column
 ) -> DataFrame:
-    """A left join to a ``table`` with one row per ``key``, broadcast if its ``size`` allows.
+    """Left joins that need one shuffle and sort of the rows, by the ``shared`` part of their keys.
 
-    Otherwise one pass finds the frequent keys, whose rows are salted and meet copies of their table
-    row. That needs no setting of the session. In a chain of look-ups, pass the ``base`` rows that
-    it started from, so that the pass does not repeat the earlier joins. A stream is not salted.
+    A row's lane follows from its values and the partition that it comes from. That spreads even
+    exact copies, and is the same when a lost task is run again.
     """
-    if size <= _broadcast_limit(table) or rows.isStreaming:
-        return rows.join(broadcast_if_small(table, size), list(key), "left")
-    base = rows if base is None else base
-    digest = F.xxhash64(*(F.col(name).cast("string") for name in key))
-    (frequent,) = base.select(digest.alias("digest")).freqItems(["digest"], _HOT_SHARE).first()
-    salts = F.when(digest.isin(frequent), _SALTS).otherwise(1)
-    ids = [name for name, kind in base.dtypes if kind in ("int", "bigint", "date", "timestamp")]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*key, *ids), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
+    ids = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "date", "timestamp")]
+    lane = F.pmod(F.hash(F.spark_partition_id(), *ids), lanes)
+    joined = rows.withColumn("_lane", lane)
+    for table, key, _ in lookups:
+        theirs = {name: f"_right_{name}" for name in (*key, "_lane")}
+        copies = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        same = [F.col(name) == F.col(theirs[name]) for name in (*shared, "_lane")]
+        # Spark would shuffle anew by any further equality, but only checks a range.
+        rest = [F.col(n).between(*[F.col(theirs[n])] * 2) for n in key if n not in shared]
+        joined = joined.join(copies.withColumnsRenamed(theirs), same + rest, "left")
+        joined = joined.drop(*theirs.values())
+    return joined.drop("_lane")
+
+
+def look_up_all(
+    rows: DataFrame, lookups: Sequence[Lookup], base: DataFrame | None = None
+) -> DataFrame:
+    """Left joins to several tables, with as few shuffles of the rows as their keys allow.
+
+    The smallest tables are broadcast, as far as they fit the limit together. The others are joined
+    first, while the rows are narrow, and one whose key extends another's shares its shuffle. The
+    rows of a frequent key are spread over lanes, and meet copies of their table rows; that needs no
+    setting of the session. If ``rows`` come out of other joins, pass the ``base`` that they started
+    from, so that counting the keys does not repeat those. A stream has no lanes.
+    """
+    by_size, limit = sorted(lookups, key=lambda lookup: lookup.size), _broadcast_limit(rows)
+    fitting = sum(total <= limit for total in accumulate(lookup.size for lookup in by_size))
+    small, large = by_size[:fitting], by_size[fitting:]
+
+    if rows.isStreaming:
+        for table, key, _ in large:
+            rows = rows.join(table, list(key), "left")
+    elif large:
+        families = {}
+        for lookup in large:
+            coarser = [o for o in large if set(o.key) <= set(lookup.key)]
+            near = [o for o in coarser if lookup.size <= _MOST_FAN_OUT * o.size]
+            shared = min(near, key=lambda other: (len(other.key), -other.size)).key
+            families.setdefault(shared, []).append(lookup)
+        counted = _count_lanes(rows if base is None else base, list(families))
+        for (shared, family), lanes in zip(families.items(), counted):
+            rows = _join_in_lanes(rows, family, shared, lanes)
+    for table, key, _ in small:
+        rows = rows.join(F.broadcast(table), list(key), "left")
+    return rows
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], size: int, base: DataFrame | None = None
+) -> DataFrame:
+    """A left join to one ``table``: broadcast if its ``size`` allows, or else in lanes."""
+    return look_up_all(rows, [Lookup(table, tuple(key), size)], base)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stillshelf.functions.notes import class_counts
 from stillshelf.functions.numeric import all_present, round_half_even
-from stillshelf.operators.joins import look_up, row_bytes
+from stillshelf.operators.joins import Lookup, look_up_all, row_bytes
 from stillshelf.outcomes import RATE_CLASSES
 from stillshelf.sources.scratch import materialize
 
@@ -46,8 +46,10 @@ def level_key(levels: Levels = LEVELS) -> Column:
     )
 
 
-def daily_counts(rows: DataFrame, levels: Levels = LEVELS) -> DataFrame:
-    """Per ``level``, key and ``run_date``: ``n_logged`` answers with an id, and ``n_<slug>``.
+def per_level_and_day(
+    rows: DataFrame, aggregates: Sequence[Column], levels: Levels = LEVELS
+) -> DataFrame:
+    """The ``aggregates`` per ``level``, key and ``run_date``.
 
     The key keeps its own typed columns; those of the other levels are null.
     """
@@ -59,15 +61,23 @@ def daily_counts(rows: DataFrame, levels: Levels = LEVELS) -> DataFrame:
         return (F.col("level") == number) & all_present(key)
 
     sets = [["run_date", *key] for key in levels.values()]
-    counts = rows.groupingSets(sets, "run_date", *columns).agg(
-        F.grouping_id().alias("level"),
-        F.count("log_id").alias("n_logged"),
-        *class_counts(F.col("event_note")),
-    )
+    grouped = rows.groupingSets(sets, "run_date", *columns)
+    counts = grouped.agg(F.grouping_id().alias("level"), *aggregates)
     name = F.coalesce(*(F.when(is_level(key), level) for level, key in levels.items()))
     return counts.withColumn("level", name).where(F.isnotnull("level"))
 
 
+def daily_counts(rows: DataFrame, levels: Levels = LEVELS) -> DataFrame:
+    """Per ``level``, key and ``run_date``: ``n_logged`` answers with an id, and ``n_<slug>``."""
+    counts = [F.count("log_id").alias("n_logged"), *class_counts(F.col("event_note"))]
+    return per_level_and_day(rows, counts, levels)
+
+
+def share_of_prior(count: str) -> Column:
+    """A count of earlier answers as a rounded share of ``prior_count``; null if that is 0."""
+    return round_half_even(F.try_divide(count, "prior_count"), RATE_DECIMALS)
+
+
 def prior_rates(rows: DataFrame, levels: Levels = LEVELS) -> DataFrame:
     """Per ``level``, key and ``run_date``: each class's share of the key's earlier answers.
 
@@ -86,9 +96,8 @@ def prior_rates(rows: DataFrame, levels: Levels = LEVELS) -> DataFrame:
         F.sum("n_logged").over(earlier).alias("prior_count"),
         *(F.sum(f"n_{slug}").over(earlier).alias(f"{slug}_tpr") for slug in RATE_CLASSES),
     )
-    return totals.where(F.isnotnull("prior_count")).withColumns(
-        {rate: round_half_even(F.try_divide(rate, "prior_count"), RATE_DECIMALS) for rate in RATES}
-    )
+    rated = totals.where(F.isnotnull("prior_count"))
+    return rated.withColumns({rate: share_of_prior(rate) for rate in RATES})
 
 
 def stored_rates(rows: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def _level_sizes(rates: DataFrame, levels: Levels) -> dict[str, int]:
         for level, key in levels.items()
     ]
     measured = rates.groupBy("level").agg(F.sum(F.coalesce(*own_bytes))).collect()
-    return dict.fromkeys(levels, 0) | dict(measured)
+    return {level: dict(measured).get(level, 0) for level in levels}
 
 
 def attach_rates(
@@ -122,21 +131,20 @@ def attach_rates(
     """Add the ``<level>_<slug>_tpr`` columns from stored rates, or ``missing`` in their place.
 
     With ``same_day`` a row takes the rates of its own date; without, ``rates`` has one row per key.
-    The smallest levels are broadcast, as far as they fit the limit together. The others are joined
-    first, so that the rows are shuffled while they are still narrow.
+    Of the levels that are too large to broadcast, those of a store share one shuffle of the rows, as
+    do those of a category.
     """
     # With one struct per level, the generated join code stays short enough to be JIT-compiled.
     default = F.lit(missing).cast("double")
     found = F.struct(*(F.coalesce(rate, default).alias(rate) for rate in RATES))
     not_found = F.struct(*(default.alias(rate) for rate in RATES))
 
-    sizes = _level_sizes(rates, levels)
-    enriched, bytes_left = rows, sum(sizes.values())
-    for level in sorted(levels, key=sizes.get, reverse=True):
-        key = [*levels[level], "run_date"] if same_day else list(levels[level])
+    lookups = []
+    for level, size in _level_sizes(rates, levels).items():
+        key = (*levels[level], "run_date") if same_day else tuple(levels[level])
         table = rates.where(F.col("level") == level).select(*key, found.alias(f"_{level}"))
-        enriched = look_up(enriched, table, key, bytes_left, base=rows)
-        bytes_left -= sizes[level]
+        lookups.append(Lookup(table, key, size))
+    enriched = look_up_all(rows, lookups)
 
     filled = {f"_{level}": F.coalesce(f"_{level}", not_found) for level in levels}
     spread = [F.col(f"_{level}.{r}").alias(f"{level}_{r}") for level in levels for r in RATES]

@@ -1,8 +1,10 @@
 """The guarantees of the joins: checked keys, checked broadcasts, and split hot keys."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillshelf.operators.joins import (
@@ -13,7 +15,10 @@ from stillshelf.operators.joins import (
     look_up,
     require_unique,
 )
-from tests.compare import assert_rows
+from stillshelf.operators.rates import LEVELS, attach_rates, prior_rates
+from stillshelf.sources.scratch import materialize
+from tests.compare import assert_rows, rows_of
+from tests.tables import PICKLIST
 
 
 def executed_plan(rows: DataFrame, capsys) -> str:
@@ -81,3 +86,39 @@ def test_a_look_up_spreads_a_hot_key_without_any_help_from_the_session(spark, co
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 6
     assert joined.where("NOT twice <=> IF(store < 1500, 2 * store, NULL)").isEmpty()
+
+
+def test_exact_copies_of_one_row_are_spread_too(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    copies = spark.range(32_000, numPartitions=32).select(F.lit(7).alias("store"))
+    joined = look_up(copies, spark.range(9).selectExpr("id AS store", "id"), ["store"], size=2**40)
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 10_000
+
+
+@pytest.mark.parametrize("names, shuffles", [(["club_nbr", "club_nbr_cat"], 1), (list(LEVELS), 5)])
+def test_large_levels_share_shuffles_and_a_hot_store_is_still_split(
+    spark, configure, capsys, names, shuffles
+):
+    def drawn(name: str, values: int) -> Column:
+        return F.pmod(F.hash("id", F.lit(name)), F.lit(values)).alias(name)
+
+    sizes = {"mkt": 9, "reg": 3, "cat": 12, "state": 5, "item_nbr": 50}
+    rows = spark.range(30_000).select(
+        F.col("id").alias("log_id"),
+        F.when(F.col("id") % 3 == 0, 7).otherwise(drawn("store", 200)).alias("club_nbr"),
+        F.date_from_unix_date(drawn("day", 2)).alias("run_date"),
+        F.when(drawn("note", 3) == 0, PICKLIST).alias("event_note"),
+        *(drawn(*size) for size in sizes.items()),
+    )
+    levels = {name: LEVELS[name] for name in names}
+    rates = materialize(prior_rates(rows, levels))
+    by_broadcast = sorted(rows_of(attach_rates(rows, rates, same_day=True, levels=levels)))
+
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.shuffle.partitions": "20"})
+    rated = attach_rates(rows, rates, same_day=True, levels=levels)
+    rated.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == len(levels) + shuffles
+    found = sorted(rows_of(rated.withColumn("task", F.spark_partition_id())))
+    assert [row[:-1] for row in found] == by_broadcast
+    assert max(Counter(row[-1] for row in found).values()) < 30_000 / 12
