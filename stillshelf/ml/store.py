@@ -5,7 +5,7 @@ from typing import Any, TypeVar
 from pyspark.ml.util import MLReadable, MLWritable
 
 from stillshelf.sources.files import SharedPath
-from stillshelf.sources.tables import Commit, ReplacedFolder
+from stillshelf.sources.tables import ReplacedFolder, Staged
 
 Loaded = TypeVar("Loaded", bound=MLReadable)
 
@@ -17,12 +17,12 @@ class SavedModel(ReplacedFolder):
         """Save ``model``, and make it and ``notes`` current in one commit."""
         self._stage(model.save, notes=notes)()
 
-    def stage_copy(self, other: "SavedModel", **notes: Any) -> Commit:
+    def stage_copy(self, other: "SavedModel", **notes: Any) -> Staged:
         """Copy another saved model's files, which takes no Spark job; the result commits them."""
 
         def copy(path: str) -> None:
             source, target = other.location(), SharedPath(self.spark, path)
-            for name in source.glob("*").keys() - {self._RECORD}:
+            for name in source.glob("[^_]*"):
                 (source / name).copy_to(target / name)
 
         return self._stage(copy, notes=other.notes() | notes)

@@ -17,7 +17,7 @@ from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import TRAINING_ROWS
 from stillshelf.sources.scratch import materialize
-from stillshelf.sources.tables import Commit, CsvTable, Table
+from stillshelf.sources.tables import CsvTable, Staged, Table
 
 HISTORY_DAYS = 182
 ROW_KEY = ("club_nbr", "old_nbr", "run_date")
@@ -34,11 +34,16 @@ def trailing_days(rows: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     return rows.where(F.col("run_date") > rows.agg(F.date_sub(F.max("run_date"), days)).scalar())
 
 
-def first_answers(rows: DataFrame) -> DataFrame:
-    """One row per store, item and day: the lowest pack's first answer. Any column settles ties."""
+def answer_order() -> list[Column]:
+    """Of rival rows, the lowest pack's first answer comes first. Any column settles ties."""
     leading = ("item_nbr", "event_ts", "log_id")
     others = [name for name in TRAINING_ROWS.fieldNames() if name not in ROW_KEY + leading]
-    return first_per_key(rows, ROW_KEY, ascending(*leading, *others))
+    return ascending(*leading, *others)
+
+
+def first_answers(rows: DataFrame) -> DataFrame:
+    """One row per store, item and day."""
+    return first_per_key(rows, ROW_KEY, answer_order())
 
 
 def clean_rows(rows: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
@@ -57,7 +62,7 @@ def with_rate_features(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return rated.fillna(0, subset=rows.columns)
 
 
-def stage_snapshots(rates: DataFrame, snapshot_path: str) -> list[Commit]:
+def stage_snapshots(rates: DataFrame, snapshot_path: str) -> list[Staged]:
     """Prepare each level's keyed table of latest rates, and beside it a copy in ``<path>_csv``.
 
     The nine tables change in one commit, so scoring never sees a mix of old and new levels.

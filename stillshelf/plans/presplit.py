@@ -94,6 +94,7 @@ def presplit_training_job(
 ) -> DataFrame:
     """Train and test the stack on a given split and refresh the cutoffs; return its scores."""
     outputs = Outputs(spark, output_dir)
+    outputs.releases.roll_forward()
     run = train_and_test(given_splits(data_dir, outputs, tables), outputs, options)
     put_in_service(run, current_cutoffs(outputs, data_dir), outputs)
     return run.scored.select(*TEST_COLUMNS)

@@ -1,10 +1,11 @@
-"""Score new list rows with whichever version of a model the registry has in production."""
+"""Score new list rows with what is in service: a production version, or the latest release."""
 
 import uuid
 from collections.abc import Callable
-from functools import partial
+from datetime import date
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillshelf.concurrency import run_together
@@ -12,46 +13,119 @@ from stillshelf.operators.joins import look_up, measure_bytes
 from stillshelf.operators.registry import PRODUCTION, UNSTAGED, newest_in_stage
 from stillshelf.outcomes import PROBABILITY_COLUMNS
 from stillshelf.plans.features import SNAPSHOTS, write_snapshots
+from stillshelf.plans.matching import DEFAULT_JOB_DATE
 from stillshelf.plans.presplit import given_splits
 from stillshelf.plans.promotion import current_registry
 from stillshelf.plans.publishing import current_cutoffs, own_cutoff
 from stillshelf.plans.scoring import score_candidates
 from stillshelf.plans.splits import Splits, prepare_splits
-from stillshelf.plans.training import TrainingOptions, TrainingRun, registered_model, train_and_test
+from stillshelf.plans.training import (
+    LATEST_MODEL,
+    TrainingOptions,
+    TrainingRun,
+    combined_job,
+    registered_model,
+    train_and_test,
+)
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import CANDIDATE_ITEMS, MODEL_VERSIONS, TRAINING_ROWS
 from stillshelf.sources.scratch import materialize
-from stillshelf.sources.tables import small_table
+from stillshelf.sources.tables import ReplacedFolder, Staged, small_table
 
+_RELEASES = "release int, run_id string, stack_auc double, output string, current boolean"
 
-def score_with_production(
-    spark: SparkSession, data_dir: str, output_dir: str, name: str, table: str = "candidate_items"
-) -> DataFrame:
-    """Write ``served_scores`` with the highest production version of the model called ``name``.
 
-    A row is ``listed`` if its score reaches its store's published cutoff. Nothing is written if the
-    name has no production version, or if that version's stack is missing.
-    """
-    outputs = Outputs(spark, output_dir)
-    versions = current_registry(outputs, data_dir).where(F.col("name") == name)
-    (serving,) = versions.agg(newest_in_stage(PRODUCTION)).first()
-    if not serving:
-        raise LookupError(f"no version of {name} is in production")
-    candidates = read_input(spark, data_dir, table, CANDIDATE_ITEMS)
-    saved = registered_model(outputs, serving.run_id).path, outputs.path(SNAPSHOTS)
-    scored = score_candidates(candidates, *saved, keep=["report_type"])
+def _list_by_cutoff(
+    model_path: str, version: Column, data_dir: str, table: str, outputs: Outputs
+) -> DataFrame:
+    """The candidates' scores; a row is ``listed`` if it reaches its store's published cutoff."""
+    candidates = read_input(outputs.spark, data_dir, table, CANDIDATE_ITEMS)
+    scored = score_candidates(candidates, model_path, outputs.path(SNAPSHOTS), keep=["report_type"])
     cutoffs = current_cutoffs(outputs, data_dir)
-    served = look_up(scored, cutoffs, ["club_nbr"], measure_bytes(cutoffs)).select(
+    return look_up(scored, cutoffs, ["club_nbr"], measure_bytes(cutoffs)).select(
         "candidate_id",
         "club_nbr",
-        F.lit(serving.version).alias("version"),
+        version,
         *PROBABILITY_COLUMNS,
         "raw_score",
         own_cutoff().alias("cutoff"),
         F.coalesce(F.col("raw_score") >= own_cutoff(), F.lit(False)).alias("listed"),
     )
-    return outputs.table("served_scores").replace(served, name=name, run_id=serving.run_id)
+
+
+def score_with_production(
+    spark: SparkSession, data_dir: str, output_dir: str, name: str, table: str = "candidate_items"
+) -> DataFrame:
+    """Write ``served_scores`` with the highest production version of the model called ``name``.
+
+    A row is ``listed`` if its score reaches its store's published cutoff. Nothing is written if the
+    name has no production version, or if that version's stack is missing.
+    """
+    outputs = Outputs(spark, output_dir)
+    served = outputs.table("served_scores")
+
+    def score() -> Staged:
+        versions = current_registry(outputs, data_dir).where(F.col("name") == name)
+        (serving,) = versions.agg(newest_in_stage(PRODUCTION)).first()
+        if not serving:
+            raise LookupError(f"no version of {name} is in production")
+        model, version = registered_model(outputs, serving.run_id), F.lit(serving.version)
+        rows = _list_by_cutoff(model.path, version.alias("version"), data_dir, table, outputs)
+        return served.stage(rows, name=name, run_id=serving.run_id)
+
+    outputs.releases.within_one(score)()
+    return served.read()
+
+
+def score_with_release(
+    spark: SparkSession, data_dir: str, output_dir: str, table: str = "candidate_items"
+) -> DataFrame:
+    """Write ``released_scores`` with the latest model, and the rates and cutoffs that go with it.
+
+    Each row names its ``release``. Should a new one come while they are scored, they are scored
+    again, and one that a stopped training job left half moved is read whole.
+    """
+    outputs = Outputs(spark, output_dir)
+    released = outputs.table("released_scores")
+
+    def score() -> Staged:
+        release = outputs.releases.latest()
+        if not release:
+            raise LookupError(f"no model has been released in {outputs.root}")
+        number = F.lit(release["number"]).alias("release")
+        rows = _list_by_cutoff(outputs.path(LATEST_MODEL), number, data_dir, table, outputs)
+        return released.stage(rows, **release["notes"])
+
+    outputs.releases.within_one(score)()
+    return released.read()
+
+
+def release_history(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Finish a release that was cut short, and list what each changed and whether that is current."""
+    outputs = Outputs(spark, output_dir)
+    outputs.releases.roll_forward()
+    content_id = cache(lambda name: ReplacedFolder(spark, outputs.path(name)).content_id())
+    lines = [
+        (release["number"], *facts, output["name"], content_id(output["name"]) == output["id"])
+        for release in outputs.releases.history()
+        for facts in [[release["notes"].get(name) for name in ("run_id", "stack_auc")]]
+        for output in release["outputs"]
+    ]
+    return small_table(spark, lines, _RELEASES)
+
+
+def released_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_JOB_DATE,
+    options: TrainingOptions = TrainingOptions(),
+) -> DataFrame:
+    """Run both weekly jobs as one release, then list the candidates that reach its cutoffs."""
+    outputs = Outputs(spark, output_dir)
+    combined_job(spark, data_dir, outputs.root, as_of, options)
+    return score_with_release(spark, data_dir, outputs.root)
 
 
 def production_scoring_job(

@@ -2,10 +2,12 @@
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
 from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import TRAINING_ROWS
 from stillshelf.sources.scratch import materialize
+from stillshelf.sources.tables import Staged
 
 log = logging.getLogger(__name__)
 
@@ -185,50 +188,60 @@ def train_and_test(splits: Splits, outputs: Outputs, options: TrainingOptions) -
     return TrainingRun(_saved_stack(outputs, options), scored, aucs, splits.rates)
 
 
-def put_in_service(run: TrainingRun, cutoffs: DataFrame | None, outputs: Outputs) -> None:
-    """Make a run's stack the latest model, with its snapshots and ``cutoffs`` moved to its scale.
-
-    All are written out of sight first, so a failure in any of them leaves all as they were.
-    """
-    latest = SavedModel(outputs.spark, outputs.path(LATEST_MODEL))
-    tested = {"stack_auc": run.auc, "test_aucs": run.aucs} if run.aucs else {}
-    stagings = [lambda: [latest.stage_copy(run.saved, **tested)]]
-    if run.rates is not None:
-        stagings.append(lambda: stage_snapshots(run.rates, outputs.path(SNAPSHOTS)))
-    if cutoffs is not None:
-        refreshed = with_fresh_nosales(cutoffs, recent_cutoffs(run.scored))
-        stagings.append(lambda: [outputs.published_cutoffs.stage(refreshed)])
-    for commit in chain.from_iterable(run_together(outputs.spark, *stagings)):
-        commit()
-
-
 def registered_model(outputs: Outputs, run_id: str) -> SavedModel:
     """Where the stack of a registered run is kept."""
     return SavedModel(outputs.spark, outputs.path(f"{REGISTERED_MODELS}/{run_id}"))
 
 
-def register(run: TrainingRun, name: str, run_id: str, data_dir: str, outputs: Outputs) -> None:
-    """If a run passes the gate, keep its stack under its id and add it to the registry.
+def stage_registration(
+    run: TrainingRun, name: str, run_id: str, data_dir: str, outputs: Outputs
+) -> list[Staged]:
+    """If a run passes the gate, prepare to keep its stack under its id and add it to the registry.
 
     An id that is run again keeps its first stack, so a version always means the same model.
     """
     if run.auc is None or run.auc < AUC_GATE:
         log.info("run %s is not registered; its held-out AUC is %s", run_id, run.auc)
-        return
+        return []
     kept = registered_model(outputs, run_id)
-    if not kept.exists():
-        kept.stage_copy(run.saved, stack_auc=run.auc)()
-    registry = current_registry(outputs, data_dir)
-    outputs.registry.replace(register_version(registry, name, run_id, kept.notes()["stack_auc"]))
+    copy = [] if kept.exists() else [kept.stage_copy(run.saved, stack_auc=run.auc)]
+    auc = kept.notes().get("stack_auc", run.auc)
+    registry = register_version(current_registry(outputs, data_dir), name, run_id, auc)
+    return [*copy, outputs.registry.stage(registry)]
+
+
+def put_in_service(
+    run: TrainingRun,
+    cutoffs: DataFrame | None,
+    outputs: Outputs,
+    stage_more: Callable[[], list[Staged]] = list,
+    **notes: Any,
+) -> None:
+    """Release a run's stack as the latest model, with its snapshots and ``cutoffs`` on its scale.
+
+    They and whatever ``stage_more`` prepares change together, wherever the job may stop.
+    """
+    latest = SavedModel(outputs.spark, outputs.path(LATEST_MODEL))
+    tested = {"stack_auc": run.auc, "test_aucs": run.aucs} if run.aucs else {}
+    stagings = [lambda: [latest.stage_copy(run.saved, **tested)], stage_more]
+    if run.rates is not None:
+        stagings.append(lambda: stage_snapshots(run.rates, outputs.path(SNAPSHOTS)))
+    if cutoffs is not None:
+        refreshed = with_fresh_nosales(cutoffs, recent_cutoffs(run.scored))
+        stagings.append(lambda: [outputs.published_cutoffs.stage(refreshed)])
+    changes = chain.from_iterable(run_together(outputs.spark, *stagings))
+    number = outputs.releases.publish(changes, stack_auc=run.auc, **notes)
+    log.info("release %s is in service", number)
 
 
 def run_training(
     training_rows: DataFrame, data_dir: str, outputs: Outputs, options: TrainingOptions, run_id: str
 ) -> TrainingRun:
     """The whole training job on the given rows."""
+    outputs.releases.roll_forward()
     run = train_and_test(prepare_splits(training_rows, outputs), outputs, options)
-    put_in_service(run, current_cutoffs(outputs, data_dir), outputs)
-    register(run, options.model_name, run_id, data_dir, outputs)
+    registration = partial(stage_registration, run, options.model_name, run_id, data_dir, outputs)
+    put_in_service(run, current_cutoffs(outputs, data_dir), outputs, registration, run_id=run_id)
     return run
 
 
@@ -304,6 +317,7 @@ def combined_job(
     fails the job before anything is fitted. Returns the published table as read back.
     """
     outputs = Outputs(spark, output_dir)
+    outputs.releases.roll_forward()
     rows = read_input(spark, data_dir, options.training_table, TRAINING_ROWS)
     cutoffs, splits = run_together(
         spark,

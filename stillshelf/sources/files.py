@@ -28,6 +28,10 @@ class SharedPath:
         child._text, child._path = f"{self._text}/{name}", self._path.suffix(f"/{name}")
         return child
 
+    def absolute(self) -> str:
+        """The path with its file system, as any application would name it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

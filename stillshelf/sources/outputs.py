@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from stillshelf.sources.releases import Releases
 from stillshelf.sources.schemas import PUBLISHED_CUTOFFS
 from stillshelf.sources.scratch import scratch_folder
 from stillshelf.sources.tables import CsvTable, SlicedTable, Table
@@ -39,3 +40,8 @@ class Outputs:
     def registry(self) -> Table:
         """The registered model versions and their stages."""
         return self.table("model_versions")
+
+    @property
+    def releases(self) -> Releases:
+        """The record of which model, snapshots and cutoffs went into service together."""
+        return Releases(self.spark, self.root)

@@ -13,6 +13,7 @@ import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -25,8 +26,6 @@ from pyspark.sql.types import StructType
 from stillshelf.sources.csv_files import in_header_order, read_csv, write_csv
 from stillshelf.sources.files import SharedPath
 
-Commit = Callable[[], None]
-
 # The folders, by their id, and the files, by their path, that this run has made and may remove.
 _made_here: set[str] = set()
 
@@ -38,6 +37,21 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A finished write that is still out of sight. Calling it makes it the output's content."""
+
+    output: "Output"
+    record: dict[str, Any]
+
+    def __call__(self) -> None:
+        self.output._commit(self.record)
+
+    def promise(self, release: SharedPath) -> None:
+        """Instead, let it become current at the moment that the file ``release`` is created."""
+        self.output._promise(self.record | {"release": release.absolute()})
+
+
 class Output:
     """A path, with a hidden working folder beside it and a record of its current content."""
 
@@ -64,9 +78,42 @@ class Output:
         """Where replaced content of other runs has been put. Nothing reads it any more."""
         return [f"{self._work}/{name}" for name in self._work.glob("retired-*")]
 
+    def content_id(self) -> str | None:
+        """What tells the current content from every other write."""
+        return self._record().get("id")
+
+    def settle(self) -> None:
+        """Finish the changes that are decided, but that a stopped job did not carry out."""
+        for record in self._decided():
+            self._carry_out(record)
+
+    def _decided(self) -> list[dict[str, Any]]:
+        pending = [json.loads((self._work / n).read_text()) for n in self._work.glob("pending-*")]
+        return [
+            record
+            for record in pending
+            if "release" not in record or SharedPath(self.spark, record["release"]).exists()
+        ]
+
+    def _promise(self, record: dict[str, Any]) -> None:
+        """Write a change down, and set aside any that was promised to a release that never came."""
+        self.settle()
+        for name in self._work.glob("pending-*"):
+            write_id = name.removeprefix("pending-")
+            (self._work / f"staged-{write_id}").move_to(self._work / f"retired-{write_id}")
+            (self._work / name).move_to(self._work / f"retired-{write_id}/_{name}")
+        (self._work / f"pending-{record['id']}").create_text(json.dumps(record))
+
     def _record(self) -> dict[str, Any]:
         raise NotImplementedError
 
+    def _commit(self, record: dict[str, Any]) -> None:
+        self._promise(record)
+        self._carry_out(record)
+
+    def _carry_out(self, record: dict[str, Any]) -> None:
+        raise NotImplementedError
+
     def _require_content(self) -> None:
         if not self.exists():
             raise FileNotFoundError(f"nothing has been saved at {self.path}")
@@ -82,9 +129,9 @@ class ReplacedFolder(Output):
     _RECORD = "_table.json"
 
     def location(self) -> SharedPath:
-        """The path itself, unless a job stopped between moving the old folder and the new one."""
-        incoming = self._work / "incoming"
-        return incoming if incoming.exists() and not self._home.exists() else self._home
+        """The path itself, unless a job stopped before it had moved the new folder there."""
+        waiting = (self._work / f"staged-{record['id']}" for record in self._decided())
+        return next((folder for folder in waiting if folder.exists()), self._home)
 
     def _record(self) -> dict[str, Any]:
         return self._record_in(self.location())
@@ -93,7 +140,7 @@ class ReplacedFolder(Output):
         file = folder / self._RECORD
         return json.loads(file.read_text()) if file.exists() else {}
 
-    def _stage(self, write: Callable[[str], object], **facts: Any) -> Commit:
+    def _stage(self, write: Callable[[str], object], **facts: Any) -> Staged:
         write_id = uuid.uuid4().hex
         staged = self._work / f"staged-{write_id}"
         try:
@@ -104,24 +151,17 @@ class ReplacedFolder(Output):
         record = {"id": write_id, "writes": self.writes() + 1, **facts}
         (staged / self._RECORD).create_text(json.dumps(record))
         _made_here.add(write_id)
-        return partial(self._commit, staged)
-
-    def _commit(self, staged: SharedPath) -> None:
-        incoming = self._work / "incoming"
-        if not self._home.exists():
-            incoming.move_to(self._home)
-        outgoing = [self._retire(incoming)]
-        staged.move_to(incoming)
-        outgoing.append(self._retire(self._home))
-        incoming.move_to(self._home)
-        for folder in outgoing:
-            if self._record_in(folder).get("id") in _made_here:
-                folder.remove()
-
-    def _retire(self, folder: SharedPath) -> SharedPath:
-        retired = self._work / f"retired-{uuid.uuid4().hex}"
-        folder.move_to(retired)
-        return retired
+        return Staged(self, {"id": write_id})
+
+    def _carry_out(self, record: dict[str, Any]) -> None:
+        write_id = record["id"]
+        staged, retired = (self._work / f"{kind}-{write_id}" for kind in ("staged", "retired"))
+        if staged.exists():
+            self._home.move_to(retired)
+            staged.move_to(self._home)
+        (self._work / f"pending-{write_id}").move_to(self._home / "_commit.json")
+        if self._record_in(retired).get("id") in _made_here:
+            retired.remove()
 
 
 class Table(ReplacedFolder):
@@ -135,7 +175,7 @@ class Table(ReplacedFolder):
         super().__init__(spark, path)
         self._partition_by = [per] if per else []
 
-    def stage(self, rows: DataFrame, **notes: Any) -> Commit:
+    def stage(self, rows: DataFrame, **notes: Any) -> Staged:
         """Write ``rows`` out of sight. Calling the result makes them the table's content."""
         return self._stage(partial(self._write, rows), notes=notes, schema=rows.schema.jsonValue())
 
@@ -209,9 +249,12 @@ class SlicedTable(Output):
         """
         with self._writing:
             write_id, added = self._write(rows)
-            replaced, expired = {*map(str, covers), *map(_slice_of, added)}, set(map(str, expires))
-            dropped, slices = self.files(replaced | expired), (self.slices() | replaced) - expired
-            self._commit(write_id, added, dropped, slices, rows.schema, notes)
+            covers = [*covers, *map(_slice_of, added)]
+            self._change(write_id, added, rows.schema, notes, covers, expires)()
+
+    def stage(self, rows: DataFrame, covers: Iterable = (), expires: Iterable = ()) -> Staged:
+        """Write ``rows`` out of sight. They replace the slices in ``covers``, and add to others."""
+        return self._change(*self._write(rows), rows.schema, self.notes(), covers, expires)
 
     def crowded_files(self, only: Iterable | None = None) -> list[str]:
         """The small files of the slices that have many, for the next write to take in."""
@@ -219,12 +262,10 @@ class SlicedTable(Output):
         per_slice = Counter(map(_slice_of, small))
         return [file for file in small if per_slice[_slice_of(file)] >= self._MAX_PARTS]
 
-    def append(self, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
+    def append(self, rows: DataFrame, instead_of: Collection[str] = (), **notes: Any) -> None:
         """Add ``rows`` to their slices and take the given files out, in one commit."""
         with self._writing:
-            write_id, added = self._write(rows)
-            slices = self.slices() | set(map(_slice_of, added))
-            self._commit(write_id, added, instead_of, slices, rows.schema, self.notes())
+            self._change(*self._write(rows), rows.schema, self.notes() | notes, files=instead_of)()
 
     def read(self, only: Iterable | None = None, with_file: bool = False) -> DataFrame:
         """The rows of all slices, or ``only`` of some, on request with the ``file`` of each."""
@@ -246,8 +287,7 @@ class SlicedTable(Output):
 
     def _record(self) -> dict[str, Any]:
         with self._writing:
-            for name in self._work.glob("pending-*"):
-                self._carry_out(json.loads((self._work / name).read_text()))
+            self.settle()
             for name in self._home.glob("_table-*"):
                 return json.loads((self._home / name).read_text())
             return {}
@@ -262,41 +302,43 @@ class SlicedTable(Output):
         _made_here.update([write_id, *own_files])
         return write_id, added
 
-    def _commit(
+    def _change(
         self,
         write_id: str,
         added: list[str],
-        dropped: Collection[str],
-        slices: set[str],
         schema: StructType,
         notes: dict[str, Any],
-    ) -> None:
-        for value in slices - self.slices():
+        covers: Iterable = (),
+        expires: Iterable = (),
+        files: Collection[str] = (),
+    ) -> Staged:
+        held, covered, expired = self.slices(), set(map(str, covers)), set(map(str, expires))
+        slices = (held | covered | set(map(_slice_of, added))) - expired
+        for value in slices & covered - held:
             (self._home / f"{self.column}={value}").make_folder()
         record = {
             "id": write_id,
             "writes": self.writes() + 1,
             "added": added,
-            "dropped": [*dropped, *self._home.glob("_table-*")],
+            "dropped": [*files, *self.files(covered | expired), *self._home.glob("_table-*")],
             "slices": sorted(slices),
             "schema": schema.jsonValue(),
             "notes": notes,
         }
-        (self._work / f"pending-{write_id}").create_text(json.dumps(record))
-        self._carry_out(record)
+        return Staged(self, record)
 
     def _carry_out(self, record: dict[str, Any]) -> None:
-        """Move a recorded change's files. Every name is unique, so this is safe to repeat."""
-        write_id = record["id"]
+        """Move a change's files, slice by slice. Every name is unique, so this is safe to repeat."""
+        write_id, added = record["id"], set(record["added"])
         staged = self._work / f"staged-{write_id}"
-        for file in record["dropped"]:
-            if f"{self.path}/{file}" in _made_here:
+        for file in sorted([*record["dropped"], *added], key=_slice_of):
+            if file in added:
+                (staged / file).move_to(self._home / file)
+            elif f"{self.path}/{file}" in _made_here:
                 (self._home / file).remove()
                 _made_here.discard(f"{self.path}/{file}")
             else:
                 (self._home / file).move_to(self._work / f"retired-{write_id}/{file}")
-        for file in record["added"]:
-            (staged / file).move_to(self._home / file)
         (self._work / f"pending-{write_id}").move_to(self._home / f"_table-{write_id}")
         if write_id in _made_here:
             staged.remove()

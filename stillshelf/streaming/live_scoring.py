@@ -7,7 +7,7 @@ from stillshelf.ml.learners import Settings
 from stillshelf.ml.store import SavedModel
 from stillshelf.plans.features import SNAPSHOTS
 from stillshelf.plans.scoring import score_candidates, train_for_scoring
-from stillshelf.plans.training import STACKED_MODEL
+from stillshelf.plans.training import LATEST_MODEL, STACKED_MODEL
 from stillshelf.sources.outputs import Outputs
 from stillshelf.streaming.runtime import replay, writer
 
@@ -38,9 +38,10 @@ def stream_score_candidates(
 ) -> DataFrame:
     """Replay the candidates through the scoring stream, training first if no model is saved."""
     outputs = Outputs(spark, output_dir)
-    model_path, snapshot_path = outputs.path(STACKED_MODEL), outputs.path(SNAPSHOTS)
-    if not SavedModel(spark, model_path).exists():
-        train_for_scoring(data_dir, outputs, settings)
+    model = LATEST_MODEL if outputs.releases.latest() else STACKED_MODEL
+    model_path, snapshot_path = outputs.path(model), outputs.path(SNAPSHOTS)
+    if not (SavedModel(spark, model_path).exists() and outputs.table(SNAPSHOTS).exists()):
+        model_path, snapshot_path = train_for_scoring(data_dir, outputs, settings)
     candidates = replay(outputs, data_dir, "candidate_items")
     start_scoring(candidates, model_path, snapshot_path, outputs).awaitTermination()
     return spark.read.parquet(outputs.path(SCORED))

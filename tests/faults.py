@@ -1,9 +1,13 @@
-"""Stop a job at the worst moment: when a table's files are written but not yet current."""
+"""Stop a job when a table's files are written but not yet current, or watch what it reads."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
+
 from stillshelf.sources.files import SharedPath
 from stillshelf.sources.tables import Output, ReplacedFolder, SlicedTable
 
@@ -17,18 +21,20 @@ def stop_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
     """Let ``after`` commits to the named table through, and raise ``Stopped`` at the others."""
     allowed = iter(range(after))
 
-    def failing(commit: Callable) -> Callable:
-        def failing_commit(table: Output, *args, **kwargs) -> None:
-            if table.path.endswith(f"/{table_name}") and next(allowed, None) is None:
+    def failing(commit: Callable, is_commit: Callable[[dict], bool]) -> Callable:
+        def failing_commit(table: Output, record: dict) -> None:
+            is_watched = table.path.endswith(f"/{table_name}") and is_commit(record)
+            if is_watched and next(allowed, None) is None:
                 raise Stopped(table.path)
-            commit(table, *args, **kwargs)
+            commit(table, record)
 
         return failing_commit
 
-    with (
-        patch.object(ReplacedFolder, "_commit", failing(ReplacedFolder._commit)),
-        patch.object(SlicedTable, "_commit", failing(SlicedTable._commit)),
-    ):
+    with ExitStack() as patches:
+        patches.enter_context(patch.object(Output, "_commit", failing(Output._commit, bool)))
+        for kind in (ReplacedFolder, SlicedTable):
+            in_release = failing(kind._carry_out, lambda record: "release" in record)
+            patches.enter_context(patch.object(kind, "_carry_out", in_release))
         yield
 
 
@@ -44,3 +50,18 @@ def stop_at_move(number: int) -> Iterator[None]:
 
     with patch.object(SharedPath, "move_to", failing_move):
         yield
+
+
+@contextmanager
+def opened_rows() -> Iterator[Counter]:
+    """Count, per file of a sliced table, the rows in it each time that it is opened for reading."""
+    read_paths, opened = SlicedTable.read_paths, Counter()
+
+    def counting(table: SlicedTable, paths: list[str], with_file: bool = False):
+        for path in (Path(table.path, path) for path in paths):
+            for file in path.glob("*.parquet") if path.is_dir() else [path]:
+                opened[file] += pq.read_metadata(file).num_rows
+        return read_paths(table, paths, with_file)
+
+    with patch.object(SlicedTable, "read_paths", counting):
+        yield opened
