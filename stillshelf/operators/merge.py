@@ -1,7 +1,9 @@
 """Merge new rows into a stored table, touching only the files or days that they bear on."""
 
-from collections.abc import Callable, Collection, Sequence
+import heapq
+from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 
 from stillshelf.functions.dates import week_start
 from stillshelf.operators.joins import join_null_safe
-from stillshelf.sources.tables import SlicedTable
+from stillshelf.sources.tables import SlicedTable, Staged
+
+_MOST_VALUES = 10_000
 
 
 class DatedTable:
@@ -64,6 +68,10 @@ class DatedTable:
         """Make ``rows`` the whole content of the given slices, in one commit."""
         self.stored.replace_slices(self._arranged(rows), dates, expires, **notes)
 
+    def stage(self, rows: DataFrame, dates: Collection[date], expires: Collection[date]) -> Staged:
+        """Write ``rows`` out of sight, to replace the given slices and to add to any others."""
+        return self.stored.stage(self._arranged(rows), dates, expires)
+
     def add_new(self, rows: DataFrame, key: Sequence[str]) -> set[date]:
         """Append those of the distinct ``rows`` that the table lacks; return all their slices.
 
@@ -73,7 +81,7 @@ class DatedTable:
         dates = self.dates_of(rows)
         if self.stored.exists():
             rows = join_null_safe(rows, self.read(dates).select(*key), key, "left_anti")
-        self._merge_into(self.stored.crowded_files(dates), rows, lambda held: held.union(rows))
+        self._replace_in(self.stored.crowded_files(dates), rows, None, key)
         return dates
 
     def upsert(self, rows: DataFrame, key: Sequence[str], dates: Collection[date]) -> None:
@@ -81,41 +89,47 @@ class DatedTable:
 
         Only the files that hold such a row are rewritten.
         """
+        files = self._files_holding(rows, key, dates).union(self.stored.crowded_files(dates))
+        self._replace_in(files, rows, rows, key)
 
-        def replace(held: DataFrame) -> DataFrame:
-            return join_null_safe(held, rows.select(*key), key, "left_anti").union(rows)
-
-        self._merge_into(self._files_to_rewrite(rows, key, dates, F.lit(True)), rows, replace)
-
-    def contest(
-        self, rows: DataFrame, key: Sequence[str], winners: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Keep the ``winners`` of ``rows`` and their rivals, the rows of any slice with their key.
+    def correct(self, rows: DataFrame, key: Sequence[str], rival_dates: str, **notes: Any) -> None:
+        """Add stored ``rows``, each in place of the one with its key in one of its ``rival_dates``.
 
-        The search is narrowed by the key's first column, which should rise with time. Only the
-        files that hold a rival are rewritten.
+        That array column is empty for a new key, and a batch of new keys reads nothing.
         """
-        files = []
-        if self.stored.exists():
-            near = near_values_of(rows, key[0], self._date)
-            files = self._files_to_rewrite(rows, key, None, near)
-        self._merge_into(files, rows, lambda held: winners(held.union(rows)))
-
-    def _files_to_rewrite(
-        self, rows: DataFrame, key: Sequence[str], dates: Collection[date] | None, near: Column
+        listed = [F.collect_set(self._date), F.flatten(F.collect_set(rival_dates))]
+        own_dates, dates = map(set, rows.agg(*map(F.array_distinct, listed)).first())
+        corrections = rows.where(F.size(rival_dates) > 0)
+        files = self._files_holding(corrections, key, dates)
+        files.update(self.stored.crowded_files(own_dates))
+        self._replace_in(files, rows.drop(rival_dates), corrections, key, **notes)
+
+    def _files_holding(
+        self, rows: DataFrame, key: Sequence[str], dates: Collection[date]
     ) -> set[str]:
-        if not self.stored.exists():
+        if self.dates().isdisjoint(dates):
             return set()
-        stored = self.stored.read(dates, with_file=True).where(near).select(*key, "file")
-        rivals = join_null_safe(stored, rows.select(*key), key, "left_semi")
-        holding = {row.file for row in rivals.select("file").distinct().collect()}
-        return holding.union(self.stored.crowded_files(dates))
+        stored = self.stored.read(dates, with_file=True)
+        if self._sorted_by:
+            stored = stored.where(among_values_of(rows, self._sorted_by[0]))
+        rivals = join_null_safe(stored.select(*key, "file"), rows.select(*key), key, "left_semi")
+        return {row.file for row in rivals.select("file").distinct().collect()}
 
-    def _merge_into(
-        self, files: Collection[str], rows: DataFrame, merged: Callable[[DataFrame], DataFrame]
+    def _replace_in(
+        self,
+        files: Collection[str],
+        rows: DataFrame,
+        outdated: DataFrame | None,
+        key: Sequence[str],
+        **notes: Any,
     ) -> None:
-        held = self.stored.read_paths(files).select(*rows.columns) if files else rows.limit(0)
-        self.stored.append(self._arranged(merged(held)), instead_of=files)
+        """Swap ``files`` for ``rows`` and what they hold, but for the keys that are ``outdated``."""
+        if files:
+            held = self.stored.read_paths(files).select(*rows.columns)
+            if outdated is not None:
+                held = join_null_safe(held, outdated.select(*key), key, "left_anti")
+            rows = held.union(rows)
+        self.stored.append(self._arranged(rows), instead_of=files, **notes)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each slice into few files; unlike a repartition, this splits a large one."""
@@ -123,16 +137,25 @@ class DatedTable:
         return gathered.sortWithinPartitions(self._column, *self._sorted_by)
 
 
-def among_values_of(rows: DataFrame, name: str, most: int = 1000) -> Column:
-    """A filter for the scan that passes the values in a column of ``rows``, null included.
+def among_values_of(rows: DataFrame, name: str, most: int = 64) -> Column:
+    """A filter for the scan that passes the values in an integer column of ``rows``, and its null.
 
-    It never loses a join partner: with more than ``most`` values it passes everything.
+    It never loses a join partner: however many values there are, at ``most`` so many ranges cover
+    them, and the widest gaps are left out.
     """
-    values = [row[0] for row in rows.select(name).distinct().limit(most + 1).collect()]
-    if len(values) > most:
-        return F.lit(True)
-    listed = F.col(name).isin([value for value in values if value is not None])
-    return listed | F.isnull(name) if None in values else listed
+    value = F.col(name)
+    exact = rows.select(name).distinct().limit(_MOST_VALUES + 1).collect()
+    found = [(row[0], row[0]) for row in exact]
+    if len(exact) > _MOST_VALUES:
+        lowest, highest = rows.agg(F.min(name), F.max(name)).first()
+        cell = F.floor(value / float((highest - lowest) // _MOST_VALUES + 1))
+        found = [row[1:] for row in rows.groupBy(cell).agg(F.min(name), F.max(name)).collect()]
+    spans = sorted(span for span in found if span[0] is not None)
+    gaps = {n: spans[n][0] - spans[n - 1][1] for n in range(1, len(spans))}
+    cuts = sorted(heapq.nlargest(most - 1, (n for n in gaps if gaps[n] > 1), key=gaps.get))
+    bounds = pairwise([0, *cuts, len(spans)]) if spans else []
+    ranges = [value.between(spans[first][0], spans[end - 1][1]) for first, end in bounds]
+    return _any_of(ranges + [value.isNull()] * (len(spans) < len(found)))
 
 
 def _any_of(tests: Sequence[Column]) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stillshelf.functions.dates import local_date
 from stillshelf.functions.notes import class_counts, class_index, fold_legacy
 from stillshelf.operators.merge import DatedTable, among_values_of
-from stillshelf.plans.matching import ANSWER_KEY, is_staff_answer, latest_answers
+from stillshelf.plans.matching import ANSWER_KEY, is_staff_answer
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
+from stillshelf.streaming.keyed import merge_updates, new_winners, store_winners
 from stillshelf.streaming.runtime import merge_batches, replay
 
 _BY_STORE = ("club_nbr",)
@@ -68,9 +69,9 @@ def current_answers(outputs: Outputs) -> DatedTable:
     return by_answer_day(outputs, "latest_answers")
 
 
-def upsert_latest(table: DatedTable, answers: DataFrame) -> None:
-    """Keep in ``table`` the latest of each item's stored and new answers."""
-    table.contest(answers, ANSWER_KEY, latest_answers)
+def new_latest_answers(answers: DataFrame) -> DataFrame:
+    """The stream of the answers that become the last word on their listed item."""
+    return new_winners(answers, ANSWER_KEY, "event_ts", "log_id", answer_day())
 
 
 def start_latest_action(
@@ -80,8 +81,9 @@ def start_latest_action(
     answers = log.where(is_staff_answer()).select(
         "log_id", *ANSWER_KEY, "event_ts", "event_user", "event_note"
     )
-    upsert = partial(upsert_latest, current_answers(outputs))
-    return merge_batches(answers, upsert, outputs, "latest_answers", interval)
+    latest, updates = current_answers(outputs), new_latest_answers(answers)
+    upsert = partial(store_winners, latest, key=ANSWER_KEY)
+    return merge_updates(updates, upsert, latest, outputs, "latest_answers", interval)
 
 
 def stream_latest_action(

@@ -1,21 +1,20 @@
 """Flag rapid clicks as events stream in, and correct the flags when late events arrive."""
 
-from datetime import date, timedelta
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stillshelf.functions.dates import week_start
 from stillshelf.operators.gaps import is_rapid
-from stillshelf.operators.joins import join_null_safe
+from stillshelf.operators.joins import broadcast_if_small, join_null_safe
 from stillshelf.operators.merge import DatedTable
 from stillshelf.plans.matching import ACTOR, is_staff_answer, with_gaps
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
-from stillshelf.streaming.answers import answer_day, by_answer_day, by_answer_week, in_stores_of
-from stillshelf.streaming.runtime import merge_batches, replay
+from stillshelf.streaming.answers import answer_day, by_answer_day, in_stores_of
+from stillshelf.streaming.keyed import merge_updates
+from stillshelf.streaming.runtime import replay
+
+_EVENT = ("log_id", *ACTOR, "event_ts")
 
 
 def click_gaps(outputs: Outputs) -> DatedTable:
@@ -23,61 +22,67 @@ def click_gaps(outputs: Outputs) -> DatedTable:
     return by_answer_day(outputs, "click_gaps")
 
 
-def _of_users_in(events: DataFrame, rows: DataFrame) -> DataFrame:
-    return join_null_safe(rows, events.select(*ACTOR).distinct(), ACTOR, "left_semi")
+def active_days(events: DataFrame) -> DataFrame:
+    """Per store and user, the ``days`` with a click. In a stream, this is the state."""
+    return events.groupBy(*ACTOR).agg(F.collect_set(answer_day()).alias("days"))
 
 
-def _update_week_ends(
-    outputs: Outputs, events: DataFrame, in_stores: Column
-) -> tuple[DataFrame, set[date]]:
-    """For the events' users, the last ``event_ts`` per ``week`` and the ``next_week`` with a click.
+def _days_around(events: DataFrame, active: DataFrame) -> DataFrame:
+    """Each user's days with a new event, and the active ones next to them.
 
-    Also returns the weeks of the events.
+    A ``day`` ``is_open`` if its gaps may change; the one before only gives the first its start.
     """
-    week = week_start(answer_day())
-    stored = by_answer_week(outputs, "state/last_clicks")
-    weeks = stored.dates_of(events)
-    times = stored.together_with(events.select(*ACTOR, "event_ts"), weeks)
-    times = _of_users_in(events, times.where(in_stores))
-    ends = times.groupBy(*ACTOR, week.alias("week")).agg(F.max("event_ts").alias("event_ts"))
-    stored.upsert(materialize(ends), [*ACTOR, "week"], weeks)
-    next_week = F.lead("week").over(Window.partitionBy(*ACTOR).orderBy("week"))
-    week_ends = _of_users_in(events, stored.read().where(in_stores))
-    return materialize(week_ends.withColumn("next_week", next_week)), weeks
-
-
-def merge_clicks(outputs: Outputs, events: DataFrame) -> None:
+    day = F.col("day")
+    before = F.array_max(F.filter("days", lambda other: other < day))
+    after = F.array_min(F.filter("days", lambda other: other > day))
+    new_days = events.select(*ACTOR, answer_day().alias("day")).distinct()
+    return (
+        join_null_safe(new_days, active, ACTOR, "inner")
+        .select(*ACTOR, F.posexplode(F.array(before, day, after)).alias("side", "day"))
+        .where(day.isNotNull())
+        .groupBy(*ACTOR, "day")
+        .agg((F.max("side") > 0).alias("is_open"))
+    )
+
+
+def merge_clicks(outputs: Outputs, events: DataFrame, active: DataFrame) -> None:
     """Add new events to ``click_gaps``, and correct the stored events that now follow them.
 
-    Only their users' events are ordered, and only in the weeks that hold a new event or the one
-    after it. All that another week contributes is the user's last time in it, which is kept in a
-    small table of its own and stands in for that week as an event without an id.
+    ``active`` has all ``active_days`` of the events' users, and so tells which days to read.
     """
-    gaps, in_stores = click_gaps(outputs), in_stores_of(events)
-    week_ends, weeks = _update_week_ends(outputs, events, in_stores)
-    week_ends = week_ends.where(F.isnotnull("next_week"))
-    new_ends = week_ends.join(events.select(*ACTOR, "event_ts").distinct(), [*ACTOR, "event_ts"])
-    weeks |= {row.next_week for row in new_ends.select("next_week").distinct().collect()}
-    days = {week + timedelta(days=n) for week in weeks for n in range(7)}
-
-    lead_ins = week_ends.where(F.col("next_week").isin(weeks) & ~F.col("week").isin(weeks))
-    timeline = (
-        _of_users_in(events, gaps.together_with(events, days).where(in_stores))
-        .distinct()
-        .unionByName(lead_ins.select(*ACTOR, "event_ts"), allowMissingColumns=True)
-    )
-    flagged = with_gaps(timeline).withColumn("spurious", is_rapid(F.col("gap_us")))
-    changed = flagged.where(F.isnotnull("log_id"))
+    gaps, around = click_gaps(outputs), materialize(_days_around(events, active))
+    unsettled = F.lit(None).cast("timestamp").alias("settled_ts")
+    timeline = events.select(*_EVENT, unsettled, F.lit(False).alias("is_stored"))
+    timeline = timeline.withColumn("is_open", F.lit(True))
     if gaps.stored.exists():
-        settled = gaps.read(days).where(in_stores).select("log_id", "previous_ts")
-        changed = join_null_safe(changed, settled, settled.columns, "left_anti")
-    gaps.upsert(materialize(changed), ["log_id"], days)
+        days = [row.day for row in around.select("day").distinct().collect()]
+        stored = gaps.read(days).where(in_stores_of(around)).withColumn("day", answer_day())
+        own = join_null_safe(stored, broadcast_if_small(around), [*ACTOR, "day"], "inner")
+        timeline = timeline.union(own.select(*_EVENT, "previous_ts", F.lit(True), "is_open"))
+    marks = ("settled_ts", "is_stored", "is_open")
+    distinct = timeline.groupBy(*_EVENT).agg(*(F.max(name).alias(name) for name in marks))
+
+    is_stored = F.col("is_stored")
+    is_settled = is_stored & F.col("previous_ts").eqNullSafe(F.col("settled_ts"))
+    changed = (
+        with_gaps(distinct)
+        .where(F.col("is_open") & ~is_settled)
+        .withColumn("spurious", is_rapid(F.col("gap_us")))
+        .withColumn("rival_dates", F.array_compact(F.array(F.when(is_stored, answer_day()))))
+    )
+    gaps.correct(materialize(changed.drop(*marks)), ["log_id"], "rival_dates")
 
 
 def start_debounce(log: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
     """Keep every staff answer's gap and ``spurious`` flag in ``click_gaps``, by event time."""
-    events = log.where(is_staff_answer()).select("log_id", *ACTOR, "event_ts")
-    return merge_batches(events, partial(merge_clicks, outputs), outputs, "click_gaps", interval)
+    events = log.where(is_staff_answer()).select(*_EVENT)
+    both = active_days(events).unionByName(events, allowMissingColumns=True)
+
+    def merge(batch: DataFrame) -> None:
+        is_event = F.isnull("days")
+        merge_clicks(outputs, batch.where(is_event), batch.where(~is_event).select(*ACTOR, "days"))
+
+    return merge_updates(both, merge, click_gaps(outputs), outputs, "click_gaps", interval)
 
 
 def stream_debounce(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,8 +15,9 @@ from stillshelf.plans.matching import ANSWER_KEY, DEFAULT_JOB_DATE, MATCH_KEY
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.scratch import materialize
-from stillshelf.streaming.answers import answer_day, by_answer_day, in_stores_of, upsert_latest
-from stillshelf.streaming.runtime import merge_batches, replay
+from stillshelf.streaming.answers import answer_day, by_answer_day, in_stores_of, new_latest_answers
+from stillshelf.streaming.keyed import merge_updates, store_winners
+from stillshelf.streaming.runtime import replay
 
 
 def _scores_by_answer_key(lists: DataFrame, as_of: date) -> DataFrame:
@@ -39,8 +40,8 @@ def start_store_cutoffs(
     """After each batch, publish what the cutoff job of ``as_of`` gives for the events so far.
 
     ``lists`` is a fixed table, so an answer is given its score once, on arrival. It bears only on
-    its own store, and only the stores in a batch are read and calibrated again. One that is left
-    without a nosales match leaves the published table.
+    its own store, and only the stores with a new latest answer are read and calibrated again. One
+    that is left without a nosales match leaves the published table.
     """
     name = f"store_cutoffs/{as_of}"
     stored_scores = outputs.table(f"state/{name}/scores")
@@ -51,7 +52,8 @@ def start_store_cutoffs(
 
     def republish(batch: DataFrame) -> None:
         nearby_scores = scores.where(near_values_of(batch, "ds_uuid", answer_day()))
-        upsert_latest(latest, materialize(join_null_safe(batch, nearby_scores, ANSWER_KEY, "left")))
+        scored = materialize(join_null_safe(batch, nearby_scores, ANSWER_KEY, "left"))
+        store_winners(latest, scored, ANSWER_KEY)
         if published.notes().get("stream") == name:
             stores = broadcast_if_small(materialize(batch.select("club_nbr").distinct()))
             nearby = latest.read().where(in_stores_of(batch))
@@ -66,7 +68,7 @@ def start_store_cutoffs(
     answers = log.where(matching.in_log_window(as_of) & matching.is_staff_answer()).select(
         "log_id", "event_ts", "event_user", *ANSWER_KEY, action
     )
-    return merge_batches(answers, republish, outputs, name, interval)
+    return merge_updates(new_latest_answers(answers), republish, latest, outputs, name, interval)
 
 
 def stream_store_cutoffs(

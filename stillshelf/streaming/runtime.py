@@ -70,6 +70,11 @@ def _files_per_batch(landing: SharedPath, batches: int) -> int:
     return math.ceil(len(landing.glob(f"{newest}/*.parquet")) / batches) or 1
 
 
+def checkpoint_path(outputs: Outputs, name: str) -> str:
+    """Where the named stream keeps its progress and its state."""
+    return outputs.path(f"checkpoints/{name}")
+
+
 def writer(
     stream: DataFrame, outputs: Outputs, name: str, interval: str | None
 ) -> DataStreamWriter:
@@ -79,7 +84,7 @@ def writer(
     landed, batch by batch, and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = outputs.path(f"checkpoints/{name}")
+    checkpoint = checkpoint_path(outputs, name)
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 

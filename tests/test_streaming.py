@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -16,17 +17,20 @@ from stillshelf.concurrency import run_together
 from stillshelf.operators.merge import among_values_of
 from stillshelf.outcomes import NO_ACTION
 from stillshelf.plans import cutoffs_sql
-from stillshelf.plans.matching import ANSWER_KEY, DEFAULT_JOB_DATE
+from stillshelf.plans.matching import DEFAULT_JOB_DATE
 from stillshelf.sources.outputs import Outputs
-from stillshelf.sources.schemas import ACTION_LOG, PUBLISHED_CUTOFFS
+from stillshelf.sources.schemas import PUBLISHED_CUTOFFS
 from stillshelf.streaming import answers, answers_sql, debounce, debounce_sql, pairs, pairs_sql
 from stillshelf.streaming.follow import follow
+from stillshelf.streaming.keyed import store_winners
 from stillshelf.streaming.live_cutoffs import stream_store_cutoffs
+from stillshelf.streaming.runtime import watch_input
 from tests.compare import assert_matches_sql, assert_rows
-from tests.faults import stop_before_commit
-from tests.tables import NOON, answer, awkward_tables, listing, write_file
+from tests.faults import Stopped, opened_rows, stop_before_commit
+from tests.tables import NOON, answer, awkward_tables, listing, write_file, write_tables
 
 WEEK = 7 * 86_400
+MANY_STORES = [*range(6000), *range(90_000, 96_000)]
 
 # Per stream: its result table, the table whose commit a batch makes last, and the expected rows.
 STREAMS = {
@@ -152,22 +156,75 @@ def test_a_batch_reads_little_more_than_the_rows_of_its_own_stores(spark, table,
     assert 0 < scan.metrics().apply("numOutputRows").value() <= 80_000
 
 
-@pytest.mark.parametrize("values, passed", [([], []), ([1, 1, 3], [1, 3]), ([1, 2, 3], range(5))])
-def test_a_filter_on_too_many_values_passes_every_row(spark, table, values, passed):
+@pytest.mark.parametrize(
+    "values, passed",
+    [([], []), ([1, 1, 3], [1, 3]), ([1, 3, 9, None], [1, 2, 3, 9]), (MANY_STORES, MANY_STORES)],
+)
+def test_a_filter_on_many_values_leaves_out_their_widest_gaps(spark, table, values, passed):
     among = among_values_of(table("id bigint", [(value,) for value in values]), "id", most=2)
-    assert_rows(spark.range(5).where(among), [(value,) for value in passed])
+    assert_rows(spark.range(99_000).where(among), [(value,) for value in passed])
 
 
-def test_fifty_batches_leave_only_the_live_rows_on_disk(spark, table, out):
-    latest = answers.current_answers(Outputs(spark, out))
+def test_fifty_batches_leave_only_the_live_rows_on_disk(spark, configure, tmp_path, out):
+    configure({"spark.sql.shuffle.partitions": "1"})
     for log_id in range(50):
-        event = answer(log_id, log_id % 2, log_id)
-        batch = table(ACTION_LOG, [[event[name] for name in ACTION_LOG.names]])
-        answers.upsert_latest(latest, batch.select("log_id", "event_ts", *ANSWER_KEY))
+        file = tmp_path / "action_log.parquet" / f"{log_id:02}.parquet"
+        write_file(file, "action_log", [answer(log_id, log_id % 2, log_id)])
+    log = watch_input(spark, str(tmp_path), "action_log", files_per_batch=1)
+    answers.start_latest_action(log, Outputs(spark, out)).awaitTermination()
     on_disk = spark.read.parquet(*map(str, Path(out).rglob("*.parquet")))
     assert_rows(on_disk.select("log_id"), [(48,), (49,)])
 
 
+@pytest.mark.parametrize("name", ["latest", "debounce"])
+def test_a_batch_of_many_stores_reads_the_same_with_ten_times_the_history(spark, tmp_path, name):
+    def events(day: int, item: int, seconds: int = 0) -> list[dict]:
+        at, run = seconds - day * 86_400, None if item == 0 else f"run-{day}"
+        return [answer(next(ids), item, at, club_nbr=n, ds_uuid=run) for n in range(1200)]
+
+    def rows_read_after(days: int) -> int:
+        data, out = tmp_path / str(days), f"{tmp_path}/{days}/out"
+        # Item 0 has no scoring run, so its key comes back on every day.
+        history = [event for day in range(days) for item in (0, 1) for event in events(day, item)]
+        write_file(data / "action_log.parquet/0.parquet", "action_log", history)
+        follow(spark, str(data), out, name)
+        batch = events(-1, 0) + events(-1, 1) + events(1, 1, 3) + events(1, 1, -3) + history[:9]
+        write_file(data / "action_log.parquet/1.parquet", "action_log", batch)
+        with opened_rows() as opened:
+            follow(spark, str(data), out, name)
+        whole = write_tables(data / "whole", action_log=history + batch)
+        assert_matches_sql(STREAMS[name][0](Outputs(spark, out)).read(), STREAMS[name][2], whole)
+        return opened.total()
+
+    ids = count()
+    assert 0 < rows_read_after(3) == rows_read_after(30)
+
+
+def test_new_keys_and_late_losers_read_nothing_and_a_lost_checkpoint_is_refused(spark, out, deliver):
+    deliver("latest", [answer(1, 5, 0)])
+    with opened_rows() as opened:
+        deliver("latest", [answer(1, 5, 0), answer(2, 5, -9), answer(3, 6, 0), answer(4, 6, 9)])
+    assert not opened
+    Path(out, "checkpoints").rename(Path(out, "mislaid"))
+    with pytest.raises(FileNotFoundError, match="has no state"):
+        deliver("latest", [])
+    assert_rows(spark.read.parquet(f"{out}/latest_answers").select("log_id"), [(1,), (4,)])
+
+
+def test_a_batch_that_was_stored_just_before_a_stop_is_not_stored_again(
+    spark, out, deliver, monkeypatch
+):
+    def store_and_stop(*arguments, **named) -> None:
+        store_winners(*arguments, **named)
+        raise Stopped
+
+    with monkeypatch.context() as patches, pytest.raises(StreamingQueryException, match="Stopped"):
+        patches.setattr(answers, "store_winners", store_and_stop)
+        deliver("latest", [answer(1, 5, 0), answer(2, 6, 0)])
+    deliver("latest", [answer(3, 6, 9)])
+    assert_rows(spark.read.parquet(f"{out}/latest_answers").select("log_id"), [(1,), (3,)])
+
+
 def test_a_late_click_rewrites_only_the_file_of_its_successor(spark, out, deliver):
     gaps = debounce.click_gaps(Outputs(spark, out))
     deliver("debounce", [answer(1, 5, 0), answer(2, 5, 4 * WEEK + 60), answer(3, 5, 6 * WEEK)])
@@ -193,8 +250,8 @@ def test_gaps_are_right_after_every_batch_of_scattered_clicks(spark, table, out)
             for i in range(5)
         ]
         schema = "log_id bigint, club_nbr bigint, event_user string, event_ts timestamp"
-        debounce.merge_clicks(outputs, table(schema, batch))
         seen = sorted(seen + batch, key=lambda event: (event[3], event[0]))
+        debounce.merge_clicks(outputs, table(schema, batch), debounce.active_days(table(schema, seen)))
         expected, last = [], {}
         for log_id, _, user, at in seen:
             expected.append((log_id, last.get(user)))
