@@ -3,7 +3,7 @@
 Casting an instant to a date or a wall-clock time would use that zone, so these count from 1970.
 """
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +32,8 @@ def local_date(instant: Column, zone: str = CHAIN_TIME_ZONE) -> Column:
 def week_start(day: Column) -> Column:
     """The Monday on or before ``day``."""
     return F.date_sub(day, F.weekday(day))
+
+
+def monday_of(day: date) -> date:
+    """The same for one date."""
+    return day - timedelta(days=day.weekday())

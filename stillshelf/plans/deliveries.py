@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillshelf.functions.dates import monday_of
 from stillshelf.functions.notes import class_counts, fold_legacy
 from stillshelf.operators.merge import DatedTable
 from stillshelf.plans.features import HISTORY_DAYS, first_answers, is_trainable
@@ -12,10 +13,6 @@ from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 
 
-def _monday(day: date) -> date:
-    return day - timedelta(days=day.weekday())
-
-
 def _count(rows: DataFrame) -> DataFrame:
     return (
         rows.where(F.isnotnull("cat"))
@@ -49,10 +46,10 @@ def merge_delivery(delivery: DataFrame, name: str, outputs: Outputs) -> None:
     old_start = progress.get("window_start") and date.fromisoformat(progress["window_start"])
     starts = [old_start, *(day - timedelta(days=HISTORY_DAYS - 1) for day in days)]
     start = max(filter(None, starts), default=None)
-    weeks = {_monday(day) for day in days if day >= start}
+    weeks = {monday_of(day) for day in days if day >= start}
     if start != old_start:
-        weeks.add(_monday(start))
-    expired = {week for week in kept.dates() | counts.dates() if start and week < _monday(start)}
+        weeks.add(monday_of(start))
+    expired = {week for week in kept.dates() | counts.dates() if start and week < monday_of(start)}
 
     in_window = kept.together_with(rows, weeks).where(F.col("run_date") >= start)
     kept.rewrite(first_answers(in_window), weeks, expired)

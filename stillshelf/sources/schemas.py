@@ -122,8 +122,7 @@ EXPORT_RECORD = _schema(
     event_ts=TimestampType(),
 )
 
-METRICS = _schema(
-    run_id=StringType(),
+MODEL_REPORT = _schema(
     index=StringType(),
     precision=DoubleType(),
     recall=DoubleType(),
@@ -131,6 +130,8 @@ METRICS = _schema(
     support=DoubleType(),
 )
 
+METRICS = StructType([*_schema(run_id=StringType()), *MODEL_REPORT])
+
 # When a row of the log or of the training table could first be read; one row per delivery.
 ARRIVALS = _schema(log_id=LongType(), arrived_ts=TimestampType())
 
@@ -159,5 +160,6 @@ INPUT_TABLES = {
     "published_cutoffs": PUBLISHED_CUTOFFS,
     "scored_items": SCORED_ITEMS,
     "threshold_history": THRESHOLD_HISTORY,
+    "training_arrivals": ARRIVALS,
     "training_rows": TRAINING_ROWS,
 }

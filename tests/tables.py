@@ -241,6 +241,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for stamp in rng.choices(stamps, k=120)
         ],
         "export_lines": _export_lines(),
+        # On a Sunday's deadline, just after it, twice, and long after the last.
+        "training_arrivals": [
+            dict(log_id=log_id, arrived_ts=datetime(2024, 4, 21, 16, tzinfo=UTC) + timedelta(days))
+            for log_id, days in [(0, 0), (1, 1e-6), (2, 30), (2, 8), (3, 30)]
+        ],
     }
 
 
