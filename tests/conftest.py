@@ -10,12 +10,13 @@ from tests.tables import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "stillshelf-tests",
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # Neither UTC nor the chain's zone, so that a result which depends on it shows up.
