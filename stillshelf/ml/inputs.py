@@ -92,6 +92,12 @@ def probabilities(model_name: str) -> Column:
     return F.when(vector.isNotNull(), vector_to_array(vector))
 
 
+def log_loss(vector: str) -> Column:
+    """The negative log of the probability that a vector column gives to the row's ``label``."""
+    of_true_class = F.get(vector_to_array(F.col(vector)), F.col("label").cast("int"))
+    return -F.log(F.greatest(of_true_class, F.lit(sys.float_info.min)))
+
+
 def with_class_probabilities(scored: DataFrame, model_name: str) -> DataFrame:
     """Spread a model's probability vector over the five ``p_<slug>`` columns."""
     listed = scored.withColumn("_shares", probabilities(model_name))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillshelf.functions.draws import DEFAULT_SEED
-from stillshelf.ml.inputs import STAGE1_FEATURES, probability_column
+from stillshelf.ml.deep import DeepNetworkModel, DeepSettings, train_deep_network
+from stillshelf.ml.inputs import STAGE1_FEATURES, log_loss, probability_column
 from stillshelf.ml.naive_bayes import GaussianNaiveBayes, GaussianNaiveBayesModel
 from stillshelf.outcomes import CLASSES
 
@@ -28,7 +29,8 @@ class Settings:
     """How large the models are and how long they train. It is recorded with every saved model.
 
     Spark's networks have sigmoid units and take one full pass per L-BFGS step. They learn best when
-    shallow and on centred inputs, and stopping early does the work of dropout.
+    shallow and on centred inputs, and stopping early does the work of dropout. With ``deep``, both
+    stages take the deep networks instead, which have rectified units and learn in mini-batches.
     """
 
     trees: int = 50
@@ -40,6 +42,9 @@ class Settings:
     stage2_hidden: tuple[int, ...] = (30,)
     stage2_rounds: int = 5
     stage2_steps_per_round: int = 5
+    deep: bool = False
+    deep_stage1: DeepSettings = DeepSettings(hidden=(100, 50, 25, 12, 9), epochs=25)
+    deep_stage2: DeepSettings = DeepSettings(hidden=(100, 70, 50, 30, 10), epochs=5)
     seed: int = DEFAULT_SEED
 
 
@@ -111,8 +116,25 @@ def fit_logistic(examples: DataFrame, sizes: ClassSizes, settings: Settings) ->
     return regression.fit(_balanced(examples, sizes))
 
 
+def logistic_objective(
+    model: LogisticRegressionModel, examples: DataFrame, sizes: ClassSizes, settings: Settings
+) -> float:
+    """The sum that ``fit_logistic`` minimises, as a fitted model has it."""
+    loss = F.col("weight") * log_loss(model.getProbabilityCol())
+    (total,) = model.transform(_balanced(examples, sizes)).agg(F.sum(loss)).first()
+    return total + float((model.coefficientMatrix.values**2).sum()) / (2 * settings.logistic_c)
+
+
+def deep_stage1_epochs(examples: DataFrame, settings: Settings) -> list[DeepNetworkModel]:
+    """The deep stage-1 network after each of its epochs."""
+    adds = probability_column("stage1_network")
+    return train_deep_network(examples, "features", adds, settings.deep_stage1, settings.seed)
+
+
 def fit_network(examples: DataFrame, sizes: ClassSizes, settings: Settings) -> Transformer:
     """A feed-forward network that minimises unweighted cross-entropy."""
+    if settings.deep:
+        return PipelineModel(deep_stage1_epochs(examples, settings)[-1:])
     stages = network_stages(
         "stage1_network",
         "features",

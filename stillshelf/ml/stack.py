@@ -4,7 +4,6 @@ Stage 1 learns on balanced rows, which helps it to tell the rare classes apart b
 probabilities. Stage 2 learns on the rows as they come, and so restores the true proportions.
 """
 
-import sys
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stillshelf.concurrency import run_together
 from stillshelf.ml import inputs
+from stillshelf.ml.deep import DeepNetworkModel, mean_losses, train_deep_network
 from stillshelf.ml.inputs import STAGE2_FEATURE_COUNT, probability_column
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, network_stages
 from stillshelf.operators.ordering import number_rows
@@ -48,7 +48,8 @@ def _probabilities(model_name: str) -> Column:
     return F.coalesce(inputs.probabilities(model_name), F.array_repeat(F.lit(0.0), len(CLASSES)))
 
 
-def _with_stage2_inputs(rows: DataFrame, stage1: Stage1) -> DataFrame:
+def with_stage2_inputs(rows: DataFrame, stage1: Stage1) -> DataFrame:
+    """Add ``stage2_inputs``: the four models' probabilities, then the leading features."""
     models = PipelineModel([stage1[name] for name in LEARNERS])
     scored = models.transform(inputs.with_features(rows))
     leading = F.slice(vector_to_array(F.col("features")), 1, STAGE2_FEATURE_COUNT)
@@ -67,7 +68,7 @@ def _stage1_ranks() -> list[Column]:
 def with_stage1_ranks(rows: DataFrame, stage1: Stage1) -> DataFrame:
     """Give feature rows the ranking score of each of these models as ``<model>_rank``."""
     rows = rows.drop(*(f"{name}_rank" for name in LEARNERS))
-    return _with_stage2_inputs(rows, stage1).select(*rows.columns, *_stage1_ranks())
+    return with_stage2_inputs(rows, stage1).select(*rows.columns, *_stage1_ranks())
 
 
 class StackedModel(Model, MLReadable, MLWritable):
@@ -82,7 +83,7 @@ class StackedModel(Model, MLReadable, MLWritable):
         self.stage2 = stage2
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.stage2.transform(_with_stage2_inputs(dataset, self.stage1))
+        scored = self.stage2.transform(with_stage2_inputs(dataset, self.stage1))
         return inputs.with_class_probabilities(scored, STACK).select(
             *dataset.columns, *PROBABILITY_COLUMNS, *_stage1_ranks()
         )
@@ -159,15 +160,14 @@ def _validation_losses(networks: list[Transformer], rows: DataFrame) -> list[flo
     for number, network in enumerate(networks):
         column = f"probability_{number}"
         rows = network.transform(rows).withColumnRenamed(probability_column(STACK), column)
-        of_true_class = F.get(vector_to_array(F.col(column)), F.col("label").cast("int"))
-        losses.append(F.avg(-F.log(F.greatest(of_true_class, F.lit(sys.float_info.min)))))
+        losses.append(F.avg(inputs.log_loss(column)))
     return list(rows.agg(*losses).first())
 
 
-def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings()) -> Stage2Fit:
-    """Train one network in rounds on the earlier rows; keep the round that best fits the latest."""
+def stage2_examples(rows: DataFrame, stage1: Stage1) -> tuple[DataFrame, DataFrame, int, int]:
+    """The labelled rows' stage-2 inputs, stored and cut as by ``hold_out_latest``."""
     examples = materialize(
-        _with_stage2_inputs(inputs.with_label(rows), stage1).select(
+        with_stage2_inputs(inputs.with_label(rows), stage1).select(
             "run_date",
             *_ORDER_WITHIN_DAY,
             F.monotonically_increasing_id().alias("row_id"),
@@ -175,7 +175,18 @@ def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings())
             "stage2_inputs",
         )
     )
-    earlier, validation, fit_rows, validation_rows = hold_out_latest(examples)
+    return hold_out_latest(examples)
+
+
+def deep_stage2_epochs(examples: DataFrame, settings: Settings) -> list[DeepNetworkModel]:
+    """The deep stage-2 network after each of its epochs."""
+    adds = probability_column(STACK)
+    return train_deep_network(examples, "stage2_inputs", adds, settings.deep_stage2, settings.seed)
+
+
+def _shallow_rounds(
+    earlier: DataFrame, validation: DataFrame, settings: Settings
+) -> tuple[list[PipelineModel], list[float]]:
     scaler, trainer = network_stages(
         STACK,
         "stage2_inputs",
@@ -195,6 +206,16 @@ def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings())
             trainer.setInitialWeights(networks[-1].weights)
 
     losses = _validation_losses(networks, scaling.transform(validation))
+    return [PipelineModel([scaling, network]) for network in networks], losses
+
+
+def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings()) -> Stage2Fit:
+    """Train one network in rounds on the earlier rows; keep the round that best fits the latest."""
+    earlier, validation, fit_rows, validation_rows = stage2_examples(rows, stage1)
+    if settings.deep:
+        epochs = deep_stage2_epochs(earlier, settings)
+        rounds, losses = [PipelineModel([e]) for e in epochs], mean_losses(validation, epochs)
+    else:
+        rounds, losses = _shallow_rounds(earlier, validation, settings)
     best = losses.index(min(losses))
-    model = PipelineModel([scaling, networks[best]])
-    return Stage2Fit(model, fit_rows, validation_rows, losses, chosen_round=best + 1)
+    return Stage2Fit(rounds[best], fit_rows, validation_rows, losses, chosen_round=best + 1)

@@ -34,12 +34,13 @@ _HISTORY = (
 _IMPORTANCES = "position int, feature string, in_stage2 boolean, importance double"
 
 
-def _workbench(spark: SparkSession, output_dir: str | None) -> Outputs:
+def workbench(spark: SparkSession, output_dir: str | None) -> Outputs:
     """A folder of their own, so that experiments never replace what the weekly jobs saved."""
     return Outputs(spark, Outputs(spark, output_dir).path("experiments"))
 
 
-def _splits(data_dir: str, outputs: Outputs) -> Splits:
+def experiment_splits(data_dir: str, outputs: Outputs) -> Splits:
+    """The same training tables as the weekly job's."""
     return prepare_splits(read_input(outputs.spark, data_dir, "training_rows"), outputs)
 
 
@@ -57,7 +58,7 @@ def _save_and_score(
 
 def _try_learner(name: str, data_dir: str, outputs: Outputs, settings: Settings) -> DataFrame:
     log.info("fitting %s with %s", name, settings)
-    splits = _splits(data_dir, outputs)
+    splits = experiment_splits(data_dir, outputs)
     with cached(inputs.examples(splits.undersampled)) as examples:
         model = LEARNERS[name].fit(examples, class_sizes(examples), settings)
     return _save_and_score(name, model, splits.test, outputs, settings=asdict(settings))
@@ -70,7 +71,7 @@ def random_forest(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """The test rows' class probabilities from the class-weighted random forest."""
-    return _try_learner("random_forest", data_dir, _workbench(spark, output_dir), settings)
+    return _try_learner("random_forest", data_dir, workbench(spark, output_dir), settings)
 
 
 def logistic_regression(
@@ -80,7 +81,7 @@ def logistic_regression(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """The test rows' class probabilities from the class-weighted logistic regression."""
-    return _try_learner("logistic_regression", data_dir, _workbench(spark, output_dir), settings)
+    return _try_learner("logistic_regression", data_dir, workbench(spark, output_dir), settings)
 
 
 def stage1_network(
@@ -90,7 +91,7 @@ def stage1_network(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """The test rows' class probabilities from the stage-1 network."""
-    return _try_learner("stage1_network", data_dir, _workbench(spark, output_dir), settings)
+    return _try_learner("stage1_network", data_dir, workbench(spark, output_dir), settings)
 
 
 def gaussian_nb(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,7 +101,7 @@ def gaussian_nb(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     train, test = features.where(is_train()), features.where(~is_train())
     learner = GaussianNaiveBayes(probabilityCol=inputs.probability_column("gaussian_nb"))
     model = learner.fit(inputs.examples(train))
-    return _save_and_score("gaussian_nb", model, test, _workbench(spark, output_dir))
+    return _save_and_score("gaussian_nb", model, test, workbench(spark, output_dir))
 
 
 def stage2_network(
@@ -111,8 +112,8 @@ def stage2_network(
 ) -> DataFrame:
     """The stage-2 network's validation loss after each training round. The best one is saved."""
     log.info("fitting stage2_network with %s", settings)
-    outputs = _workbench(spark, output_dir)
-    splits = _splits(data_dir, outputs)
+    outputs = workbench(spark, output_dir)
+    splits = experiment_splits(data_dir, outputs)
     fit = fit_stage2(splits.train, fit_stage1(splits.undersampled, settings), settings)
     saved = SavedModel(spark, outputs.path("stage2_network"))
     saved.replace(fit.model, settings=asdict(settings), chosen_round=fit.chosen_round)
@@ -130,8 +131,8 @@ def stage1_model_comparison(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """The test AUC of each stage-1 model next to the stack's, to see what stacking adds."""
-    outputs = _workbench(spark, output_dir)
-    splits = _splits(data_dir, outputs)
+    outputs = workbench(spark, output_dir)
+    splits = experiment_splits(data_dir, outputs)
     stage1 = fit_stage1(splits.undersampled, settings)
     stack = StackedModel(stage1, fit_stage2(splits.train, stage1, settings).model)
     return compare_models(write_test_scores(stack, splits.test, outputs))
@@ -144,7 +145,8 @@ def feature_importances(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Each model input's share of the forest's impurity gain, to check the fixed input order by."""
-    examples = inputs.examples(_splits(data_dir, _workbench(spark, output_dir)).undersampled)
+    splits = experiment_splits(data_dir, workbench(spark, output_dir))
+    examples = inputs.examples(splits.undersampled)
     shares = fit_forest(examples, class_sizes(examples), settings).featureImportances.toArray()
     ranking = [
         (position, name, position < inputs.STAGE2_FEATURE_COUNT, float(share))

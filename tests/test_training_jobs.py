@@ -1,6 +1,9 @@
 """The training jobs end to end, judged by held-out accuracy and by the files that they leave."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
@@ -12,12 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillshelf.functions.notes_sql import IS_CLASS, present
-from stillshelf.ml.inputs import STAGE1_FEATURES, examples
+from stillshelf.ml.deep import DeepNetworkModel
+from stillshelf.ml.inputs import STAGE1_FEATURES, examples, with_class_probabilities, with_features
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, fit_forest
 from stillshelf.ml.stack import StackedModel
 from stillshelf.ml.store import SavedModel
-from stillshelf.outcomes import NOTES, PROBABILITY_COLUMNS
-from stillshelf.plans import cutoffs_sql, experiments, presplit, scoring, serving, training, weekly
+from stillshelf.operators.rates import stored_rates
+from stillshelf.outcomes import NO_ACTION, NOTES, PROBABILITY_COLUMNS
+from stillshelf.plans import (
+    branches,
+    curves,
+    cutoffs_sql,
+    experiments,
+    presplit,
+    scoring,
+    serving,
+    training,
+    weekly,
+)
 from stillshelf.plans.features import ROW_KEY, SNAPSHOTS
 from stillshelf.plans.features_sql import CLEAN_TRAINING_ROWS
 from stillshelf.plans.presplit_sql import COMBINED_ROWS
@@ -27,9 +42,10 @@ from stillshelf.plans.splits_sql import SPLIT
 from stillshelf.plans.training import LATEST_MODEL, STACKED_MODEL, STAGE1_MODELS, TrainingOptions
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
+from stillshelf.sources.schemas import PUBLISHED_CUTOFFS
 from stillshelf.streaming import live_scoring
 from tests.compare import assert_matches_sql, assert_rows, pairwise_auc, rows_of, run_sql
-from tests.faults import Stopped, stop_before_commit
+from tests.faults import Stopped, stop_at_move, stop_before_commit
 from tests.tables import ON_HANDS, PICKLIST, learnable_tables, listing, write_tables
 
 SPLIT_ROWS = f"SELECT *, {SPLIT} AS split FROM ({CLEAN_TRAINING_ROWS})"
@@ -133,7 +149,7 @@ def test_a_planted_signal_is_learned_from_awkward_rows_and_scores_new_ones(spark
 
 def test_a_run_below_the_gate_leaves_no_trace_in_the_registry(spark, small_data, out):
     run = training.TrainingRun(saved=None, scored=None, aucs={"stack": 0.699})
-    training.register(run, "shelf_prod", "weak", small_data, Outputs(spark, out))
+    assert not training.stage_registration(run, "shelf_prod", "weak", small_data, Outputs(spark, out))
     assert not Path(out).exists()
 
 
@@ -219,6 +235,54 @@ def test_the_combined_job_publishes_once_from_both_sources(small_data, finished,
     assert outputs.published_cutoffs.writes() == 1
 
 
+@runs(serving.released_scoring_job)
+def test_candidates_are_listed_by_the_model_rates_and_cutoffs_of_one_release(
+    spark, small_data, finished
+):
+    scored, outputs = finished
+    saved = outputs.path(LATEST_MODEL), outputs.path(SNAPSHOTS)
+    direct = scoring.score_job(spark, small_data, None, *saved).select("candidate_id", "raw_score")
+    cutoffs = {store: own for store, *own in rows_of(outputs.published_cutoffs.read())}
+    candidates = read_input(spark, small_data, "candidate_items").join(direct, "candidate_id")
+    expected = [
+        (row.candidate_id, 1, row.raw_score, cutoff, cutoff is not None and row.raw_score >= cutoff)
+        for row in candidates.collect()
+        for cutoff in [cutoffs.get(row.club_nbr, [None, None])[row.report_type == "C"]]
+    ]
+    assert_rows(scored.select("candidate_id", "release", "raw_score", "cutoff", "listed"), expected)
+    history = serving.release_history(spark, small_data, outputs.root)
+    assert {*IN_SERVICE} < {row.output for row in history.where("current").collect()}
+
+
+@runs(serving.released_scoring_job)
+def test_scoring_never_mixes_two_runs_wherever_the_second_stops(
+    spark, small_data, finished, tmp_path
+):
+    def scores(outputs: Outputs) -> list[tuple]:
+        return sorted(rows_of(serving.score_with_release(spark, small_data, outputs.root)))
+
+    splits, bench = read_splits(finished[1]), Outputs(spark, str(tmp_path / "bench"))
+    options = TrainingOptions(settings=Settings(trees=2, logistic_iterations=2, stage1_steps=2))
+    second = training.train_and_test(replace(splits, rates=stored_rates(splits.test)), bench, options)
+
+    def release_until(name: str, stop) -> Outputs:
+        outputs = Outputs(spark, str(shutil.copytree(finished[1].root, tmp_path / name)))
+        with stop, suppress(Stopped):
+            training.put_in_service(second, outputs.published_cutoffs.read(), outputs)
+        return outputs
+
+    old, new = sorted(rows_of(finished[0])), scores(release_until("whole", suppress()))
+    assert old != new and scores(release_until("promised", stop_at_move(8))) == old
+    for name in IN_SERVICE:
+        outputs = release_until(name.replace("/", "-"), stop_before_commit(name))
+        assert scores(outputs) == new
+    published = rows_of(outputs.published_cutoffs.read())
+    plain = partial(spark.read.csv, outputs.path("published_cutoffs"), PUBLISHED_CUTOFFS, header=True)
+    assert sorted(rows_of(plain())) != sorted(published)
+    serving.release_history(spark, small_data, outputs.root)
+    assert_rows(plain(), published)
+
+
 @runs(scoring.batch_score_job)
 def test_a_candidates_score_does_not_depend_on_the_others(spark, small_data, finished):
     scored, outputs = finished
@@ -294,6 +358,72 @@ def test_each_models_auc_follows_from_its_written_scores(finished):
     assert aucs.pop("gaussian_nb") >= 0.6 and min(aucs.values()) >= 0.7
 
 
+@runs(branches.feature_branch_comparison)
+def test_each_branch_reports_its_own_objective_and_auc(spark, small_data, finished):
+    result, outputs = finished[0], Outputs(spark, finished[1].path("experiments"))
+    rows, splits = {row.branch: row for row in result.collect()}, read_splits(outputs)
+    fitted = splits.undersampled.where(F.col("event_note").isin(*NOTES.values()))
+    levels = ["sales_floor_location", F.weekday("run_date"), "club_nbr", "cat", "state"]
+    width = sum(splits.train.agg(*map(F.count_distinct, levels)).first())
+    assert [row.width for row in rows.values()] == [40, width, 40 + width]
+    assert rows["all"].objective <= min(rows["numeric"].objective, rows["categorical"].objective)
+    assert min(rows["numeric"].auc, rows["all"].auc) >= 0.7
+
+    for branch, row in rows.items():
+        scored = outputs.table(f"branches/{branch}/scored_test").read().toPandas()
+        rank = scored.p_add_to_picklist + scored.p_update_ohq
+        auc = pairwise_auc(rank, scored.event_note.isin([PICKLIST, ON_HANDS]))
+        model = SavedModel(spark, outputs.path(f"branches/{branch}/model")).load(PipelineModel)
+        own = with_class_probabilities(model.transform(fitted), "logistic_regression")
+        own = own.select("event_note", *PROBABILITY_COLUMNS).toPandas()
+        classes = [own[own.event_note == text][f"p_{slug}"] for slug, text in NOTES.items()]
+        loss = max(map(len, classes)) * sum(-np.log(shares).mean() for shares in classes)
+        objective = loss + (model.stages[-1].coefficientMatrix.toArray() ** 2).sum() / 2
+        assert row[2:] == pytest.approx((len(own), splits.test.count(), objective, auc))
+
+
+def test_only_the_indicators_recover_a_signal_planted_in_the_location(spark, tmp_path):
+    tables = learnable_tables()
+    for row in tables["training_rows"]:
+        row["event_note"] = PICKLIST if row["sales_floor_location"] in ("FRONT", "é-1") else NO_ACTION
+    tables["training_rows"][0]["unit_retail"] = np.inf
+    data, settings = write_tables(tmp_path, **tables), Settings(logistic_iterations=20)
+    compared = branches.feature_branch_comparison(spark, data, settings=settings)
+    aucs = dict(compared.select("branch", "auc").collect())
+    assert aucs["numeric"] < 0.6 and min(aucs["categorical"], aucs["all"]) > 0.99
+
+
+@runs(curves.deep_learning_curves)
+def test_the_curves_cover_every_epoch_and_end_in_the_saved_networks(spark, small_data, finished):
+    result, outputs = finished[0].toPandas(), Outputs(spark, finished[1].path("experiments"))
+    first, second = (result[result.stage == stage].sort_values("epoch") for stage in (1, 2))
+    splits, labelled = read_splits(outputs), labelled_rows(small_data, "split = 'train'")
+    assert [*first.epoch, *second.epoch] == [*range(1, 26), *range(1, 6)]
+    assert (*set(first.n_parameters), *set(second.n_parameters)) == (10_904, 16_615)
+    assert set(first.fit_rows) == {examples(splits.undersampled).count()}
+    assert set(second.fit_rows) == {labelled * 4 // 5} and first.validation_loss.isna().all()
+    assert list(result.index[result.kept]) == [first.index[-1], second.validation_loss.idxmin()]
+
+    for stage, curve in enumerate([first, second], start=1):
+        assert curve.fit_loss.iloc[-1] < curve.fit_loss.iloc[0]
+        scored = outputs.table(f"deep/stage{stage}/scored_test").read()
+        assert held_out_auc(scored, small_data) == pytest.approx(curve.test_auc[curve.kept].item())
+    network = SavedModel(spark, outputs.path("deep/stage1/network")).load(DeepNetworkModel)
+    again = with_class_probabilities(network.transform(with_features(splits.test)), "stage1_network")
+    written = outputs.table("deep/stage1/scored_test").read()
+    assert_rows(again.select(*written.columns), rows_of(written))
+
+
+@runs(partial(live_scoring.stream_score_candidates, settings=Settings(deep=True)))
+def test_a_deep_stack_is_saved_and_scores_a_stream(spark, small_data, finished):
+    streamed, outputs = finished
+    stack = SavedModel(spark, outputs.path(STACKED_MODEL)).load(StackedModel)
+    assert stack.stage2.stages[0].getOrDefault("sizes") == [40, 100, 70, 50, 30, 10, 5]
+    held_out_auc(stack.transform(read_splits(outputs).test), small_data)
+    assert streamed.count() == read_input(spark, small_data, "candidate_items").count()
+    assert_probabilities(streamed)
+
+
 @runs(experiments.feature_importances)
 def test_importances_share_one_among_the_forty_inputs(finished):
     shares = finished[0].toPandas()

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 
 from stillshelf.ml.one_hot import OneHot
+from stillshelf.ml.sparse import SparseAssembler
 from stillshelf.ml.transformers import Aisle, Clip, KeepColumns, LogScale, RangeScaler, Weekday
 from stillshelf.plans import encoding
 from stillshelf.plans.features import ROW_KEY
@@ -75,3 +76,14 @@ def test_rows_lie_nearest_to_their_own_clusters_mean(spark, either_data):
     assert set(cluster) == {0, 1}
     distances = [np.linalg.norm(scaled - scaled[cluster == c].mean(axis=0), axis=1) for c in (0, 1)]
     assert (np.argmin(distances, axis=0) == cluster).mean() >= 0.99
+
+
+@pytest.mark.parametrize("start, end", [(0, 2), (2, 10**9), (0, 10**9)])
+def test_a_sparse_vector_holds_exactly_its_span_of_a_very_wide_layout(table, start, end):
+    rows = [(0.1 + 0.2, 0.0, [2, 999_999_999]), (5e-324, 700.5, [])]
+    assembler = SparseAssembler(inputCols=["a", "b"], start=start, end=end)
+    vectors = assembler.transform(table("a double, b double, hot_positions array<int>", rows))
+    for a, b, hot, vector in vectors.collect():
+        cells = {0: a, 1: b} | dict.fromkeys(hot, 1.0)
+        expected = {n - start: value for n, value in cells.items() if start <= n < end}
+        assert (vector.size, dict(zip(vector.indices, vector.values))) == (end - start, expected)
