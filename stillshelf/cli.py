@@ -10,8 +10,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillshelf.ml.learners import Settings
 from stillshelf.plans import (
     audits,
+    branches,
+    curves,
     cutoffs,
     deliveries,
     drift,
@@ -21,16 +24,19 @@ from stillshelf.plans import (
     exchange,
     experiments,
     features,
+    incremental,
     matching,
     monitoring,
     presplit,
     promotion,
     publishing,
     scoring,
+    screening,
     search,
     serving,
     splits,
     training,
+    warehouse,
     weekly,
 )
 from stillshelf.session import build_session
@@ -39,6 +45,8 @@ from stillshelf.streaming.follow import STREAMS, follow
 
 _PLAN_MODULES = (
     audits,
+    branches,
+    curves,
     cutoffs,
     deliveries,
     drift,
@@ -48,16 +56,19 @@ _PLAN_MODULES = (
     exchange,
     experiments,
     features,
+    incremental,
     matching,
     monitoring,
     presplit,
     promotion,
     publishing,
     scoring,
+    screening,
     search,
     serving,
     splits,
     training,
+    warehouse,
 )
 
 
@@ -110,6 +121,8 @@ def _add_training_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--stage2", choices=("train", "load"))
     command.add_argument("--stage1-path", help="where the stage-1 models are saved or loaded")
     command.add_argument("--stack-path", help="where the stacked model is saved or loaded")
+    deep = {"dest": "settings", "action": "store_const", "const": Settings(deep=True)}
+    command.add_argument("--deep", **deep, help="use the deep networks in both stages")
 
 
 def _add_training_table(command: argparse.ArgumentParser) -> None:
@@ -167,6 +180,21 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", help="the model's name in the registry")
     command.add_argument("--table", help="the table to score, if not candidate_items")
 
+    command = add("serve-latest", serving.score_with_release)
+    command.add_argument("--table", help="the table to score, if not candidate_items")
+
+    add("releases", serving.release_history)
+
+    command = add("rates", incremental.update_rates)
+    command.add_argument("--delivery", dest="number", type=int, required=True, help="its number")
+    command.add_argument("--table", help="the delivered table, if not training_rows")
+
+    command = add("publish-reports", warehouse.publish_serving_reports)
+    command.add_argument("namespace", help="the warehouse database of the report tables")
+
+    command = add("screen", screening.screen_with_table)
+    command.add_argument("keywords", help="an input table with a keyword column")
+
     _add_date(add("promote", promotion.promotion_job))
     _add_weeks(add("catch-up", weekly.weekly_cycle_replay))
 
@@ -186,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--text", help="for description_search")
     command.add_argument("--words", help="for keyword_exclusion")
     command.add_argument("--count", type=int, help="for top_scored_items")
+    command.add_argument("--namespace", help="for warehouse_report_job")
     command.add_argument("--seed", type=int, help="for shuffle_rows and kfold_assign")
     return parser
 

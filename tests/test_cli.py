@@ -7,6 +7,7 @@ from unittest.mock import create_autospec
 import pytest
 
 from stillshelf import cli
+from stillshelf.ml.learners import Settings
 from stillshelf.plans import training
 from stillshelf.plans.cutoffs_sql import PUBLISHED_CUTOFFS
 from stillshelf.plans.matching_sql import JOB_DATE
@@ -46,8 +47,8 @@ def test_training_flags_become_options(spark, monkeypatch):
     job = create_autospec(training.combined_job)
     job.__doc__ = "Stands in for the job."
     monkeypatch.setattr(training, "combined_job", job)
-    cli.main("combined --data in --output out --date 2024-05-03 --stage1 load".split())
-    options = training.TrainingOptions(stage1="load")
+    cli.main("combined --data in --output out --date 2024-05-03 --stage1 load --deep".split())
+    options = training.TrainingOptions(stage1="load", settings=Settings(deep=True))
     job.assert_called_once_with(spark, "in", "out", date(2024, 5, 3), options)
 
 
@@ -58,6 +59,11 @@ def test_training_flags_become_options(spark, monkeypatch):
         "train --run-id r1",
         "train-presplit --tables a b",
         "score --model m --snapshots s --table t",
+        "serve-latest --table t",
+        "releases",
+        "rates --delivery 7 --table t",
+        "publish-reports retail",
+        "screen blocked",
         "promote --date 2024-05-03",
         "catch-up --first 2024-04-05 --last 2024-05-03",
         "lookup --store 7",
