@@ -3,6 +3,7 @@
 import string
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 from stillshelf.llm.encoders import Words
@@ -15,11 +16,16 @@ _STOP_SHARE = 0.1
 _STOP_DOCUMENTS = 32
 
 
+def terms_of(words: Words) -> pa.Array:
+    """Each distinct word in lower case, without the punctuation around it."""
+    return pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
+
+
 class Bm25Index:
-    """Terms are words in lower case without the punctuation around them."""
+    """The postings of the terms that link documents: those in several, but for stop words."""
 
     def __init__(self, words: Words):
-        spelled = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
+        spelled = terms_of(words)
         terms = spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
         is_term = (pc.binary_length(spelled).to_numpy() > 0)[words.numbers.values]
         uses = np.sort((terms[words.numbers.values] << 32 | words.numbers.owners())[is_term])

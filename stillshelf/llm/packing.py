@@ -1,11 +1,10 @@
 """Pack documents into training sequences, each beside those that share its rare words.
 
-Spark deals the documents out to shards of a fixed size, and each shard gets its own BM25 index. The
+Spark sorts the documents into shards by their words, and each shard gets its own BM25 index. The
 document that opens a sequence is its seed, and its best unused neighbours fill the window. The one
 that does not fit is cut, and its rest seeds the next sequence, so only a shard's last is padded.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,16 +15,14 @@ from pyspark.sql import functions as F
 
 from stillshelf.llm.bm25 import Bm25Index
 from stillshelf.llm.columns import text_of
-from stillshelf.llm.crowds import number_crowds
 from stillshelf.llm.encoders import Words, load_encoder
+from stillshelf.llm.lexical_shards import shard_lexically
 from stillshelf.llm.ragged import Ragged, ranges
 
 _PIECES = (
     "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
-# Counting every document as at least this large also bounds the number of rows in a shard.
-_LEAST_DOCUMENT_BYTES = 512
 _MAX_TASKS = 100_000
 
 
@@ -76,15 +73,14 @@ def pack_documents(
 
     Every row is packed, one with a null id too. Repeats of a row are numbered from 0 in ``copy``,
     and share a sequence only if nothing else is left. Tied neighbours go in the order of a hash, so
-    the result does not depend on the order or partitioning of the rows. Shards are drawn by id and
-    text, so no source, group of copies or repeated row crowds one; the texts are shuffled once. A
+    the result does not depend on the order or partitioning of the rows. A seed finds neighbours
+    only in its own shard, which mostly has the close ones and only a share of the faint ones. A
     long text is cut into as many pieces as it needs, other columns are ignored, and no rows give no
     rows.
     """
     encoder = load_encoder(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_DOCUMENT_BYTES))
-    shards = math.ceil((docs.agg(F.sum(weight)).first()[0] or 1) / shard_bytes)
+    sharded, shards = shard_lexically(texts, shard_bytes)
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("digest", "doc_id", "repeat")])
@@ -108,11 +104,8 @@ def pack_documents(
             }
         )
 
-    shard_of_row = F.pmod(F.xxhash64("doc_id", "text", "repeat"), F.lit(shards)).cast("int")
     return (
-        number_crowds(texts, weight, shard_bytes // 4)
-        .withColumn("digest", F.xxhash64("doc_id", "text"))
-        .withColumn("shard", shard_of_row)
+        sharded.withColumn("digest", F.xxhash64("doc_id", "text"))
         # Hashing the shards to tasks would give some tasks several times their share.
         .repartitionById(min(shards, _MAX_TASKS), "shard")
         .groupBy("shard")

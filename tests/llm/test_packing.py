@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from stillshelf.llm.bm25 import Bm25Index
 from stillshelf.llm.encoders import WordEncoder, Words, load_encoder
-from stillshelf.llm.packing import pack_documents
+from stillshelf.llm.lexical_shards import shard_lexically
+from stillshelf.llm.packing import _fill_windows, pack_documents
 from stillshelf.llm.queries import PACKING_VOCABULARY, packed_sequences
 from tests.llm.corpus import awkward_texts, bag, prose
 
@@ -73,6 +74,38 @@ def test_scores_follow_the_bm25_formula():
     assert list(index.scores(0)[1:]) == pytest.approx(expected)
 
 
+def test_windows_are_filled_as_by_a_plain_greedy_search_without_stop_words():
+    docs = [["the"] * (n % 3) + prose(n, 9 + n % 50, vocabulary=400).split() for n in range(150)]
+    holders, mean = Counter(t for doc in docs for t in set(doc)), sum(map(len, docs)) / len(docs)
+
+    def relevance(doc: int) -> float:
+        bulk = 1.2 * (0.25 + 0.75 * len(docs[doc]) / mean)
+        return math.fsum(
+            math.log((len(docs) + 1) / (holders[term] + 0.5)) * repeats * 2.2 / (repeats + bulk)
+            for term, repeats in Counter(docs[doc]).items()
+            if term in docs[seed] and holders[term] <= 32
+        )
+
+    unused, tokens = list(range(len(docs))), []
+    while unused:
+        seed = tokens[len(tokens) // 128 * 128][0] if len(tokens) % 128 else None
+        unused.remove(doc := unused[0] if seed is None else max(unused, key=relevance))
+        tokens += [(doc, place) for place in range(len(docs[doc]))]
+    index = Bm25Index(Words(pa.array(map(" ".join, docs))))
+    pieces = _fill_windows(list(map(len, docs)), index, np.arange(len(docs)), 128)
+    assert [(doc, start + n) for doc, start, length in pieces for n in range(length)] == tokens
+    assert holders["the"] > 32
+
+
+@pytest.mark.parametrize("shard_bytes, count", [(512_000, 4), (40_000, 52)])
+def test_close_neighbours_share_one_of_any_number_of_equal_shards(table, shard_bytes, count):
+    texts = [(n, f"the {prose(n // 2, 110)} {prose(n + 5000, 2)}") for n in range(2000)]
+    sharded, shards = shard_lexically(table("doc_id bigint, text string", texts), shard_bytes)
+    homes = dict(sharded.select("doc_id", "shard").collect())
+    assert shards == count and max(Counter(homes.values()).values()) <= 2000 / count + 1
+    assert sum(homes[n] == homes[n ^ 1] for n in homes) >= 0.85 * len(homes)
+
+
 def test_documents_of_one_topic_fill_one_window(documents, path):
     topics = ["red green blue", "cat dog horse", "north south east", "one two three"]
     docs = documents([(n, topics[n % 4]) for n in range(20)])
