@@ -135,9 +135,9 @@ def pack_best_fit(
     """One row per ``piece`` of a document, with its ``offset`` in a ``sequence_id``.
 
     A document's ids are those of its text and then ``separator_id``, which is all that a null or
-    empty text has. Only one too long for a sequence is cut, into pieces of the greatest length after
-    a first one with the remainder. A piece holds ``length`` ids from ``start`` on, as little-endian
-    32-bit numbers in ``ids``. ``plan_runs`` explains ``rule``.
+    empty text has. Only one too long for a sequence is cut, into pieces of the greatest length
+    after a first one with the remainder. A piece holds ``length`` ids from ``start`` on, as
+    little-endian 32-bit numbers in ``ids``. ``plan_runs`` explains ``rule``.
 
     Every row is packed, also a repeated one or one with a null id. Other columns are ignored, and
     no rows give no rows. Pieces of equal length take their places in the order of the input; the

@@ -146,7 +146,8 @@ def build_graph(
         .groupBy("vector")
         .agg(F.min("id").alias("id"), F.collect_list("id").alias("copies"))
     )
-    extent, precision = nodes.agg(F.count("*"), F.max(F.size("vector"))).first(), _precision(vectors)
+    precision = _precision(vectors)
+    extent = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     size, dimensions = (value or 1 for value in extent)
     shards = _group_count(nodes, size * 2 * degree * 4 * dimensions, _SHARD_BYTES)
 

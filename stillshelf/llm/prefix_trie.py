@@ -21,9 +21,9 @@ _STEP = ("step_high", "step_low")
 class PrefixTrie:
     """A node is the first ``depth`` turns of ``conv_id``, the smallest of its members.
 
-    ``nodes`` adds ``parent_conv_id``, ``n_convs`` (the members), ``n_children``, ``n_bytes`` (of its
-    last text), and over its subtree ``n_leaves`` and ``saved_bytes``, the text that all members but
-    one need not repeat. ``ends`` gives the node at which each ``member`` ends.
+    ``nodes`` adds ``parent_conv_id``, ``n_convs`` (the members), ``n_children``, ``n_bytes`` (of
+    its last text), and over its subtree ``n_leaves`` and ``saved_bytes``, the text that all members
+    but one need not repeat. ``ends`` gives the node at which each ``member`` ends.
     """
 
     nodes: DataFrame
@@ -88,8 +88,8 @@ def build_prefix_trie(
     """The trie of the sequences of ``role`` and ``text``, per ``conv_id`` in order of ``turn``.
 
     All conversations are members of the root, which has depth 0 and no text; so is any ``conv_id``
-    of ``conversations`` that has no turn. A null role or text is empty, a null turn comes first, and
-    ties go by role and text. A repeated row is a further turn. Rows with a null id are one
+    of ``conversations`` that has no turn. A null role or text is empty, a null turn comes first,
+    and ties go by role and text. A repeated row is a further turn. Rows with a null id are one
     conversation, which names only the nodes that it has to itself. Texts of any length count whole,
     other columns are ignored, and without conversations there is not even a root.
 

@@ -164,8 +164,9 @@ def repair_conversations(turns: DataFrame, stretch_rows: int = 512) -> Repair:
     Rows of ``conv_id``, ``turn``, ``role`` and ``text`` are taken by turn, null first, then by role
     and text; a role counts by its initial. A row's first fault counts: blank, a duplicate of an
     earlier role and text, or truncated, which is not ending in ``.``, ``!`` or ``?``. To Keep a row
-    is free, to Rerole it or Insert an empty turn costs 2, and to Delete it, as blanks and duplicates
-    must be, costs 3. A truncated row that stays adds 1. Of equal repairs, the least audit wins.
+    is free, to Rerole it or Insert an empty turn costs 2, and to Delete it, as blanks and
+    duplicates must be, costs 3. A truncated row that stays adds 1. Of equal repairs, the least
+    audit wins.
 
     A null role or text is empty, a repeated row is a duplicate, and rows with a null id are one
     conversation. Texts of any length stay whole, other columns are ignored, and no rows give no

@@ -59,7 +59,7 @@ def _best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, keep: int) ->
 
 
 def _admitted(centre: np.ndarray, member: np.ndarray, claim: np.ndarray, seats: int) -> np.ndarray:
-    """Where each centre's best claims lie. An infinite one, of its own list, comes before others."""
+    """Where each centre's best claims lie. Those of its own list are infinite, and come first."""
     order = np.argsort(claim < np.inf, kind="stable")
     owner, other = (np.unique(ids[order], return_inverse=True)[1] for ids in (centre, member))
     return order[_best(owner, other, claim[order], seats)]
@@ -76,7 +76,8 @@ def route_edges(lists: pa.RecordBatch, shards: int, seats: int) -> pa.RecordBatc
     own, is_fresh = np.repeat(ids, others.lengths), Ragged.from_arrow(lists["fresh"]).values
     centre = np.concatenate([others.values, own, ids])
     member = np.concatenate([own, others.values, ids])
-    claim = np.append(Ragged.from_arrow(lists["scores"]).values, np.full(len(own) + len(ids), np.inf))
+    scores = Ragged.from_arrow(lists["scores"]).values
+    claim = np.append(scores, np.full(len(own) + len(ids), np.inf))
     fresh = np.concatenate([is_fresh, is_fresh, np.zeros(len(ids), np.int8)]).astype(bool)
     sent = _admitted(centre, member, claim, seats)
     sent = sent[np.argsort(shard_of(centre[sent], shards), kind="stable")]

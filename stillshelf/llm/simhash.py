@@ -199,8 +199,8 @@ def near_duplicate_groups(
 
     Fingerprints within ``max_distance`` bits are linked, and the component is named by the smallest
     id that links reach, or by null if it has only null ids. No link is missed. Null and empty texts
-    share the fingerprint 0, and repeated rows each get their result. A long text counts whole, other
-    columns are ignored, and no rows give no rows.
+    share the fingerprint 0, and repeated rows each get their result. A long text counts whole,
+    other columns are ignored, and no rows give no rows.
     """
     rows, fingerprints = _grouped(docs, shingle_words, max_distance)
     # Stored sides let Spark split the joins on a large group, which it cannot do over an aggregate.

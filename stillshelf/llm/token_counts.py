@@ -82,8 +82,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     A null or empty text has 0, and strings such as ``<s>`` are ordinary text. Each row is counted
     on its own, so nothing is shuffled and repeated rows stay. A long text is counted whole, and no
-    rows give no rows. A column called ``n_tokens`` is replaced; all others stay. Only the submitting
-    process reads ``model_path``.
+    rows give no rows. A column called ``n_tokens`` is replaced; all others stay. Only the
+    submitting process reads ``model_path``.
     """
     counter = PieceCounter(model_path)
 

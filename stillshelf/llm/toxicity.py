@@ -181,10 +181,10 @@ def learn_lexicon(
     """Extend and reweigh ``start`` from the documents that ``labels`` marks ``toxic`` 1 or 0.
 
     Words and stems are counted over all labelled documents, and all that stand mostly in toxic ones
-    become candidates; a ``max_terms`` that leaves some out gives a warning. Their weights are fitted
-    on a seeded sample of up to ``max_examples`` documents, of which only the hits are collected.
-    Null ids and labels are ignored, and an id with both labels is toxic. Without any labelled
-    document, ``start`` is returned.
+    become candidates; a ``max_terms`` that leaves some out gives a warning. Their weights are
+    fitted on a seeded sample of up to ``max_examples`` documents, of which only the hits are
+    collected. Null ids and labels are ignored, and an id with both labels is toxic. Without any
+    labelled document, ``start`` is returned.
     """
     with scratch_scope():
         marks = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()

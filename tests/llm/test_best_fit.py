@@ -122,7 +122,7 @@ def test_no_documents_give_no_pieces_and_bad_settings_fail(documents, path):
 
 def test_the_sample_corpus_is_packed_with_little_padding(spark, small_data, tokenizer):
     texts = spark.read.parquet(f"{small_data}/documents.parquet").select("doc_id", "text").collect()
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(tokenizer, texts, 1024)]
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in plain_pieces(tokenizer, texts, 1024)]
     pieces = queries.best_fit_sequences(spark, small_data)
     assert bag(pieces, "doc_id", "piece", "start", "length", "ids_crc32") == Counter(expected)
     sequences = lengths_per_sequence(pieces.select("sequence_id", "offset", "length").collect())

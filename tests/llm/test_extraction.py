@@ -97,9 +97,9 @@ def plain_match_weight(one: Node, other: Node) -> int:
 
 def jumbled_tree(draw: random.Random, width: int, depth: int) -> str:
     def block(tag: str) -> str:
-        is_leaf = not depth or draw.random() < 0.4
-        inner = draw.randrange(width) if is_leaf else jumbled_tree(draw, draw.randint(1, 5), depth - 1)
-        return f"<{tag}>{inner}</{tag}>"
+        if not depth or draw.random() < 0.4:
+            return f"<{tag}>{draw.randrange(width)}</{tag}>"
+        return f"<{tag}>{jumbled_tree(draw, draw.randint(1, 5), depth - 1)}</{tag}>"
 
     return "".join(map(block, draw.choices(["div", "div", "section", "aside"], k=width)))
 
@@ -150,7 +150,7 @@ def test_headings_that_every_article_has_stay_in_it(tag):
         blocks = (f"<{t}>{text}</{t}>" for t, text in zip(["h1", "h2", "p", "h2", "p"], recipe))
         return f"<h2>Our kitchen</h2><{tag}>{''.join(blocks)}<h2>More recipes</h2></{tag}>"
 
-    recipes = [[f"Dish {n}", "Ingredients", prose(n, 9), "Method", prose(n + 9, 40)] for n in range(4)]
+    recipes = [[f"Dish {n}", "Ingredients", prose(n, 9), "Method", prose(n, 40)] for n in range(4)]
     assert articles(*map(page, recipes)) == recipes
 
 

@@ -64,10 +64,11 @@ def test_only_the_abusive_one_of_awkward_rows_is_toxic(on_awkward_rows):
 
 
 def test_awkward_rows_lose_only_the_line_that_an_earlier_one_has(on_awkward_rows):
+    # Documents 5 and 2**62 hold the one line of document 6 and of each without an id.
     expected = Counter(
         (doc_id, left, lang, source, len(left))
         for doc_id, text, lang, source, _ in as_documents(awkward_texts())
-        for left in ["" if text is None or text == prose(5, 60) and doc_id != 5 else text]
+        for left in ["" if text is None or doc_id in (6, None) else text]
     )
     assert bag(on_awkward_rows("line_dedup", awkward_texts())) == expected
 
