@@ -84,7 +84,7 @@ def gradient(
 
 
 def adam_step(state: np.ndarray, slope: np.ndarray, step: int, learning_rate: float) -> None:
-    """Advance the three rows of ``state``: the parameters and their two moments. Steps start at 1."""
+    """Advance the rows of ``state``: the parameters and their two moments. Steps start at 1."""
     parameters, mean, square = state
     mean += (1 - _MEAN_DECAY) * (slope - mean)
     square += (1 - _SQUARE_DECAY) * (slope * slope - square)

@@ -21,7 +21,8 @@ def sparse_vector(width: int, positions: Column, values: Column) -> Column:
     """
     parts = {"type": F.lit(0), "size": F.lit(width), "indices": positions, "values": values}
     vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
 
 
 class SparseAssembler(Stage, Transformer, HasInputCols, HasOutputCol):

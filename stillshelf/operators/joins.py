@@ -1,7 +1,7 @@
 """Joins with a size check before any broadcast, null-safe keys, or a one-to-one guarantee."""
 
-import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.stillshelf.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # A frequent key is cut into lanes, so that none has more than one in so many of the rows.
-_LEAST_LANES = 500
+# The number is that of the shuffle partitions, within these bounds.
+_LEAST_LANES, _MOST_LANES = 500, 5000
 # A table shares the shuffle of one with a shorter key only if it is at most so many times as large.
 _MOST_FAN_OUT = 128
 
 
 class Lookup(NamedTuple):
-    """A ``table`` with one row per ``key``, and its measured ``size`` in bytes."""
+    """A ``table``, the ``key`` to join it by, and its measured ``size`` in bytes."""
 
     table: DataFrame
     key: tuple[str, ...]
@@ -55,7 +56,8 @@ def _broadcast_limit(table: DataFrame) -> int:
 def _count_lanes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column]:
     """For each key, the lanes that a row's value of it needs. One pass counts all of the keys."""
     digests = [F.xxhash64(*(F.col(name).cast("string") for name in key)) for key in keys]
-    most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_LANES)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(max(partitions, _LEAST_LANES), _MOST_LANES)
     # The constant in front counts all rows, and so comes first.
     values = F.posexplode(F.array(F.lit(0), *digests)).alias("key", "digest")
     counted = rows.select(values).groupBy("key", "digest").count()
@@ -63,9 +65,14 @@ def _count_lanes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column]
     per_lane = math.ceil(frequent[0][2] / most) if frequent else 1
 
     def lanes(number: int, digest: Column) -> Column:
-        hot = {d: math.ceil(n / per_lane) for key, d, n in frequent if key == number and n > per_lane}
-        needed = F.from_json(F.lit(json.dumps(hot)), "map<string, int>")[digest.cast("string")]
-        return F.when(digest.isin(list(hot)), needed).otherwise(1)
+        hot = {value: n for key, value, n in frequent if key == number and n > per_lane}
+        by_lanes = defaultdict(list)
+        for value, n in hot.items():
+            by_lanes[2 ** math.ceil(math.log2(n / per_lane))].append(value)
+        needed = F.when(~digest.isin(list(hot)), 1)
+        for count, values in by_lanes.items():
+            needed = needed.when(digest.isin(values), count)
+        return needed
 
     return [lanes(number, digest) for number, digest in enumerate(digests, start=1)]
 
@@ -111,12 +118,12 @@ def look_up_all(
         for table, key, _ in large:
             rows = rows.join(table, list(key), "left")
     elif large:
-        families = {}
+        families = defaultdict(list)
         for lookup in large:
             coarser = [o for o in large if set(o.key) <= set(lookup.key)]
             near = [o for o in coarser if lookup.size <= _MOST_FAN_OUT * o.size]
             shared = min(near, key=lambda other: (len(other.key), -other.size)).key
-            families.setdefault(shared, []).append(lookup)
+            families[shared].append(lookup)
         counted = _count_lanes(rows if base is None else base, list(families))
         for (shared, family), lanes in zip(families.items(), counted):
             rows = _join_in_lanes(rows, family, shared, lanes)

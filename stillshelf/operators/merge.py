@@ -97,8 +97,8 @@ class DatedTable:
 
         That array column is empty for a new key, and a batch of new keys reads nothing.
         """
-        listed = [F.collect_set(self._date), F.flatten(F.collect_set(rival_dates))]
-        own_dates, dates = map(set, rows.agg(*map(F.array_distinct, listed)).first())
+        listed = rows.select(self._date.alias("own"), F.explode_outer(rival_dates).alias("rival"))
+        own_dates, dates = listed.agg(*map(F.collect_set, listed.columns)).first()
         corrections = rows.where(F.size(rival_dates) > 0)
         files = self._files_holding(corrections, key, dates)
         files.update(self.stored.crowded_files(own_dates))
@@ -123,7 +123,7 @@ class DatedTable:
         key: Sequence[str],
         **notes: Any,
     ) -> None:
-        """Swap ``files`` for ``rows`` and what they hold, but for the keys that are ``outdated``."""
+        """Swap ``files`` for ``rows`` and what they hold, but for the ``outdated`` keys."""
         if files:
             held = self.stored.read_paths(files).select(*rows.columns)
             if outdated is not None:

@@ -131,8 +131,8 @@ def attach_rates(
     """Add the ``<level>_<slug>_tpr`` columns from stored rates, or ``missing`` in their place.
 
     With ``same_day`` a row takes the rates of its own date; without, ``rates`` has one row per key.
-    Of the levels that are too large to broadcast, those of a store share one shuffle of the rows, as
-    do those of a category.
+    Of the levels that are too large to broadcast, those of a store share one shuffle of the rows,
+    as do those of a category.
     """
     # With one struct per level, the generated join code stays short enough to be JIT-compiled.
     default = F.lit(missing).cast("double")

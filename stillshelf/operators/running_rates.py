@@ -37,7 +37,7 @@ def negated(counts: DataFrame) -> DataFrame:
 
 
 def added_up(parts: Iterable[DataFrame], *per: str) -> DataFrame:
-    """Counts and changes summed per key and ``per`` columns, without those that have no row left."""
+    """Counts and changes summed per key and ``per`` columns, where any row is left."""
     sums = _stacked(parts).groupBy(*KEY, *per).agg(*(F.sum(name).alias(name) for name in COUNTS))
     return sums.where(F.col("n_rows") > 0)
 

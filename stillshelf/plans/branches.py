@@ -34,8 +34,8 @@ def feature_branch_comparison(
     """Fit the logistic regression on the numeric inputs, on the indicators, and on both.
 
     All three learn from the same undersampled rows, in a layout that is learned on the train rows
-    and keeps every level. Each is saved with that layout in ``experiments/branches``, and scores the
-    test rows as reloaded. Returns the ``objective`` that each reached and its test ``auc``.
+    and keeps every level. Each is saved with that layout in ``experiments/branches``, and scores
+    the test rows as reloaded. Returns the ``objective`` that each reached and its test ``auc``.
     """
     outputs = workbench(spark, output_dir)
     splits = experiment_splits(data_dir, outputs)

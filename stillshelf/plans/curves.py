@@ -1,4 +1,4 @@
-"""Learning curves of the stack's two networks at full depth, to judge how long each should train."""
+"""Learning curves of the stack's two networks at full depth, to judge how long to train each."""
 
 from collections.abc import Sequence
 from dataclasses import asdict

@@ -67,7 +67,7 @@ class RateStore:
         if number not in self.finished():
             with scratch_scope():
                 self._journal.publish(self._stage(delivery, number), delivery=number)
-        if "delivery" in self._journal.latest()["notes"]:
+        if (last := self._journal.latest()) and "delivery" in last["notes"]:
             self._journal.publish(stage_snapshots(self._newest_rates(), self._snapshots.path))
 
     def _stage(self, delivery: DataFrame, number: int) -> list[Staged]:
@@ -121,8 +121,8 @@ class RateStore:
         stored = self._rows.read(set(map(monday_of, days))).where(nearby)
         rivals = stored.join(rows, list(ROW_KEY), "left_semi")
         holders = first_per_key(rivals, ROW_KEY, answer_order()).withColumn("sign", F.lit(-1))
-        wins = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*answer_order(), "sign")) == 1
-        contested = offered.unionByName(holders).withColumn("wins", wins)
+        place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*answer_order(), "sign"))
+        contested = offered.unionByName(holders).withColumn("wins", place == 1)
         return contested.where(F.col("wins") == (F.col("sign") > 0)).drop("wins")
 
     def _newest_rates(self) -> DataFrame:

@@ -42,8 +42,10 @@ def score_job(
 ) -> DataFrame:
     """Write ``scored_candidates`` with a model and snapshots that a training run has saved."""
     candidates = read_input(spark, data_dir, table, CANDIDATE_ITEMS)
-    scored = score_candidates(candidates, model_path, snapshot_path)
-    return Outputs(spark, output_dir).table("scored_candidates").replace(scored)
+    outputs = Outputs(spark, output_dir)
+    scored, saved = outputs.table("scored_candidates"), (model_path, snapshot_path)
+    outputs.releases.within_one(lambda: scored.stage(score_candidates(candidates, *saved)))()
+    return scored.read()
 
 
 def train_for_scoring(data_dir: str, outputs: Outputs, settings: Settings) -> tuple[str, str]:

@@ -30,8 +30,8 @@ class Screening:
 def screen_rows(rows: DataFrame, keywords: DataFrame) -> Screening:
     """Keep, unchanged, the rows whose ``item_desc`` contains no ``keyword`` of the table.
 
-    Matching is literal and case-sensitive, also inside words. A null description is never hit and
-    a null keyword is ignored. Each distinct description is searched once, however many rows have it.
+    Matching is literal and case-sensitive, also inside words. A null description is never hit and a
+    null keyword is ignored. Each distinct description is searched once, however many rows have it.
     """
     described = rows.where(F.isnotnull("item_desc"))
     per_store = described.groupBy(F.col("item_desc").alias("text"), "club_nbr").count()

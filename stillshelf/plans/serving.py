@@ -102,7 +102,7 @@ def score_with_release(
 
 
 def release_history(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Finish a release that was cut short, and list what each changed and whether that is current."""
+    """Finish a release that was cut short, and list what each changed and if that is current."""
     outputs = Outputs(spark, output_dir)
     outputs.releases.roll_forward()
     content_id = cache(lambda name: ReplacedFolder(spark, outputs.path(name)).content_id())

@@ -328,7 +328,7 @@ class SlicedTable(Output):
         return Staged(self, record)
 
     def _carry_out(self, record: dict[str, Any]) -> None:
-        """Move a change's files, slice by slice. Every name is unique, so this is safe to repeat."""
+        """Move a change's files, slice by slice. All names are unique, so it is safe to repeat."""
         write_id, added = record["id"], set(record["added"])
         staged = self._work / f"staged-{write_id}"
         for file in sorted([*record["dropped"], *added], key=_slice_of):

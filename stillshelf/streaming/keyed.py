@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stillshelf.operators.merge import DatedTable
 from stillshelf.sources.files import SharedPath
 from stillshelf.sources.outputs import Outputs
-from stillshelf.sources.scratch import materialize, scratch_scope
+from stillshelf.sources.scratch import scratch_folder, scratch_scope
 from stillshelf.streaming.runtime import checkpoint_path, writer
 
 # Keys never expire, so they belong on disk, with only each batch's changes sent to the checkpoint.
@@ -29,9 +29,10 @@ def new_winners(
 ) -> DataFrame:
     """Per batch, the events that become the latest of their ``key``; the lowest id wins a tie.
 
-    Each has the ``batch`` that it came in, and ``rival_dates``: the values of ``day`` among which is
-    that of the event it replaces, and none for a new key. Batches are told apart by the time that
-    Spark stamps them with, which a rerun keeps. It need not rise; if it falls, more dates are named.
+    Each has the ``batch`` that it came in, and ``rival_dates``: the values of ``day`` among which
+    is that of the event it replaces, and none for a new key. Batches are told apart by the time
+    that Spark stamps them with, which a rerun keeps. It need not rise; if it falls, more dates are
+    named.
     """
     stamp, now = F.unix_millis(F.current_timestamp()), F.col("batch")
     since, event = (-now).alias("since"), F.struct(*events.drop(*key).columns).alias("event")
@@ -76,12 +77,15 @@ def merge_updates(
     It is kept in RocksDB unless the session has chosen otherwise.
     """
     spark = outputs.spark
-    if table.stored.exists() and not SharedPath(spark, checkpoint_path(outputs, name)).glob("state"):
+    state = SharedPath(spark, checkpoint_path(outputs, name)) / "state"
+    if table.stored.exists() and not state.exists():
         raise FileNotFoundError(f"{table.stored.path} has no state; replay into a new folder")
 
     def run_batch(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope():
-            merge(materialize(batch))
+            # The batch's own session has adaptive execution off, which merging relies on.
+            batch.write.parquet(path := f"{scratch_folder(spark)}/rows")
+            merge(spark.read.schema(batch.schema).parquet(path))
 
     sink = writer(updates, outputs, name, interval).outputMode("update").foreachBatch(run_batch)
     with _starting:

@@ -1,5 +1,7 @@
 """Score new list rows as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +28,8 @@ def start_scoring(
     The model and the snapshots are those current at the start. No row depends on another, so there
     is no state, and Spark's file sink writes each batch exactly once.
     """
-    scored = score_candidates(candidates, model_path, snapshot_path).drop("predicted")
+    load = partial(score_candidates, candidates, model_path, snapshot_path)
+    scored = outputs.releases.within_one(load).drop("predicted")
     return writer(scored, outputs, SCORED, interval).format("parquet").start(outputs.path(SCORED))
 
 

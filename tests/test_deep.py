@@ -29,7 +29,8 @@ def test_the_gradient_with_dropout_equals_finite_differences():
     masks = [(random.random((7, units)) < 0.8) / 0.8 for units in sizes[1:-1]]
 
     def loss(flat: np.ndarray) -> float:
-        first, second, last = (b.reshape(-1, n) for b, n in zip(np.split(flat, [30, 65]), sizes[1:]))
+        blocks = zip(np.split(flat, [30, 65]), sizes[1:])
+        first, second, last = (block.reshape(-1, units) for block, units in blocks)
         hidden = np.maximum(inputs @ first[:-1] + first[-1], 0) * masks[0]
         hidden = np.maximum(hidden @ second[:-1] + second[-1], 0) * masks[1]
         odds = np.exp(hidden @ last[:-1] + last[-1])

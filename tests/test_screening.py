@@ -17,6 +17,7 @@ from tests.compare import assert_rows, rows_of
 from tests.tables import write_tables
 
 ROWS = "phrase int, item_desc string, club_nbr bigint, text string"
+LONG_KEYWORDS = ["ab" * 40, "ab" * 9000 + "c", "b" * 99]
 
 
 def by_brute_force(rows: list[tuple], keywords: list) -> tuple[list[tuple], list[tuple]]:
@@ -54,7 +55,8 @@ def test_a_hundred_thousand_keywords_need_only_equi_joins(table, configure, monk
         monkeypatch.setattr(module, "materialize", explained)
     draw = random.Random(4)
     texts = [spelled(0, 90) for _ in range(300)]
-    keywords = [spelled(5, 20) for _ in range(100_000)] + [text[3:] for text in texts if text[9:]][::3]
+    keywords = [spelled(5, 20) for _ in range(100_000)]
+    keywords += [text[3:] for text in texts if text[9:]][::3]
     result = check(table, texts + texts[:1] * 150, keywords)
     assert 50 < result.kept.count() < 400
     for rows in (result.kept, result.report):
@@ -68,13 +70,13 @@ def test_a_hundred_thousand_keywords_need_only_equi_joins(table, configure, monk
     [
         [],
         [None, ""],
-        ["RED", "RED", "red ", "%", "a.c", "\\", "🧅", "\r\n", "ab" * 40, "ab" * 9000 + "c", "b" * 99],
+        ["RED", "RED", "red ", "%", "a.c", "\\", "🧅", "\r\n", *LONG_KEYWORDS],
     ],
     ids=len,
 )
 def test_phrases_of_any_length_match_literally(table, keywords):
-    texts = [None, "", "SHREDDED RED", "red", "abc", "5% \\", "🧅🧅\r\n", "ab" * 50_000 + "c", "ab" * 40]
-    check(table, texts * 2, keywords)
+    texts = [None, "", "SHREDDED RED", "red", "abc", "5% \\", "🧅🧅\r\n", "ab" * 40]
+    check(table, [*texts, "ab" * 50_000 + "c"] * 2, keywords)
 
 
 def test_the_kept_rows_are_written_as_they_were_stored(spark, tmp_path, out):
@@ -82,5 +84,6 @@ def test_the_kept_rows_are_written_as_they_were_stored(spark, tmp_path, out):
     data = write_tables(tmp_path, training_rows=rows)
     pq.write_table(pa.table({"keyword": ["ED"]}), f"{data}/blocked.parquet")
     assert_rows(screening.screen_with_table(spark, data, out, "blocked"), [("ED", 1, 0, 1)])
-    kept, stored = map(spark.read.parquet, (f"{out}/screened_rows", f"{data}/training_rows.parquet"))
+    kept = spark.read.parquet(f"{out}/screened_rows")
+    stored = spark.read.parquet(f"{data}/training_rows.parquet")
     assert kept.dtypes == stored.dtypes and repr(rows_of(kept)) == repr(rows_of(stored)[:2])

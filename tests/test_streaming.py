@@ -200,7 +200,7 @@ def test_a_batch_of_many_stores_reads_the_same_with_ten_times_the_history(spark,
     assert 0 < rows_read_after(3) == rows_read_after(30)
 
 
-def test_new_keys_and_late_losers_read_nothing_and_a_lost_checkpoint_is_refused(spark, out, deliver):
+def test_new_keys_and_late_losers_read_nothing_and_lost_state_is_refused(spark, out, deliver):
     deliver("latest", [answer(1, 5, 0)])
     with opened_rows() as opened:
         deliver("latest", [answer(1, 5, 0), answer(2, 5, -9), answer(3, 6, 0), answer(4, 6, 9)])
@@ -251,7 +251,8 @@ def test_gaps_are_right_after_every_batch_of_scattered_clicks(spark, table, out)
         ]
         schema = "log_id bigint, club_nbr bigint, event_user string, event_ts timestamp"
         seen = sorted(seen + batch, key=lambda event: (event[3], event[0]))
-        debounce.merge_clicks(outputs, table(schema, batch), debounce.active_days(table(schema, seen)))
+        active = debounce.active_days(table(schema, seen))
+        debounce.merge_clicks(outputs, table(schema, batch), active)
         expected, last = [], {}
         for log_id, _, user, at in seen:
             expected.append((log_id, last.get(user)))

@@ -149,7 +149,8 @@ def test_a_planted_signal_is_learned_from_awkward_rows_and_scores_new_ones(spark
 
 def test_a_run_below_the_gate_leaves_no_trace_in_the_registry(spark, small_data, out):
     run = training.TrainingRun(saved=None, scored=None, aucs={"stack": 0.699})
-    assert not training.stage_registration(run, "shelf_prod", "weak", small_data, Outputs(spark, out))
+    outputs = Outputs(spark, out)
+    assert not training.stage_registration(run, "shelf_prod", "weak", small_data, outputs)
     assert not Path(out).exists()
 
 
@@ -263,7 +264,8 @@ def test_scoring_never_mixes_two_runs_wherever_the_second_stops(
 
     splits, bench = read_splits(finished[1]), Outputs(spark, str(tmp_path / "bench"))
     options = TrainingOptions(settings=Settings(trees=2, logistic_iterations=2, stage1_steps=2))
-    second = training.train_and_test(replace(splits, rates=stored_rates(splits.test)), bench, options)
+    splits = replace(splits, rates=stored_rates(splits.test))
+    second = training.train_and_test(splits, bench, options)
 
     def release_until(name: str, stop) -> Outputs:
         outputs = Outputs(spark, str(shutil.copytree(finished[1].root, tmp_path / name)))
@@ -277,7 +279,7 @@ def test_scoring_never_mixes_two_runs_wherever_the_second_stops(
         outputs = release_until(name.replace("/", "-"), stop_before_commit(name))
         assert scores(outputs) == new
     published = rows_of(outputs.published_cutoffs.read())
-    plain = partial(spark.read.csv, outputs.path("published_cutoffs"), PUBLISHED_CUTOFFS, header=True)
+    plain = partial(spark.read.csv, outputs.published_cutoffs.path, PUBLISHED_CUTOFFS, header=True)
     assert sorted(rows_of(plain())) != sorted(published)
     serving.release_history(spark, small_data, outputs.root)
     assert_rows(plain(), published)
@@ -385,7 +387,8 @@ def test_each_branch_reports_its_own_objective_and_auc(spark, small_data, finish
 def test_only_the_indicators_recover_a_signal_planted_in_the_location(spark, tmp_path):
     tables = learnable_tables()
     for row in tables["training_rows"]:
-        row["event_note"] = PICKLIST if row["sales_floor_location"] in ("FRONT", "é-1") else NO_ACTION
+        is_planted = row["sales_floor_location"] in ("FRONT", "é-1")
+        row["event_note"] = PICKLIST if is_planted else NO_ACTION
     tables["training_rows"][0]["unit_retail"] = np.inf
     data, settings = write_tables(tmp_path, **tables), Settings(logistic_iterations=20)
     compared = branches.feature_branch_comparison(spark, data, settings=settings)
@@ -409,7 +412,8 @@ def test_the_curves_cover_every_epoch_and_end_in_the_saved_networks(spark, small
         scored = outputs.table(f"deep/stage{stage}/scored_test").read()
         assert held_out_auc(scored, small_data) == pytest.approx(curve.test_auc[curve.kept].item())
     network = SavedModel(spark, outputs.path("deep/stage1/network")).load(DeepNetworkModel)
-    again = with_class_probabilities(network.transform(with_features(splits.test)), "stage1_network")
+    predicted = network.transform(with_features(splits.test))
+    again = with_class_probabilities(predicted, "stage1_network")
     written = outputs.table("deep/stage1/scored_test").read()
     assert_rows(again.select(*written.columns), rows_of(written))
 

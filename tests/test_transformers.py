@@ -4,6 +4,7 @@ import math
 from datetime import date
 
 import numpy as np
+import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from stillshelf.ml.one_hot import OneHot
