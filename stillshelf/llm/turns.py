@@ -26,7 +26,7 @@ def number_turns(turns: DataFrame, digest: Column, *measures: Column) -> DataFra
     """Per tidy turn: its ``place`` from 1, with ``digest`` and ``measures`` instead of its text.
 
     The order is by turn, null first, then by role and text. Only the texts that must settle a tie
-    are shuffled, and the sort cuts through a conversation of any length.
+    are shuffled, and the sort cuts through a conversation of any length and a crowd of copies.
     """
     narrow = materialize(turns.select(*_SLOT, digest.alias("digest"), *measures))
     mark = F.xxhash64("digest")
@@ -37,4 +37,5 @@ def number_turns(turns: DataFrame, digest: Column, *measures: Column) -> DataFra
         untied = join_null_safe(narrow, broadcast_if_small(ties), _SLOT, "left_anti")
         with_text = tied.select(*_SLOT, digest.alias("digest"), *measures, "text")
         narrow, order = with_text.unionByName(untied, allowMissingColumns=True), [*order, "text"]
-    return number_rows(narrow, order, "place", within=["conv_id"]).drop("text")
+    marked = narrow.withColumn("origin", F.spark_partition_id())
+    return number_rows(marked, [*order, "origin"], "place", ["conv_id"]).drop("text", "origin")
