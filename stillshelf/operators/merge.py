@@ -143,6 +143,11 @@ def among_values_of(rows: DataFrame, name: str, most: int = 64) -> Column:
     It never loses a join partner: however many values there are, at ``most`` so many ranges cover
     them, and the widest gaps are left out.
     """
+    return any_of(value_ranges(rows, name, most))
+
+
+def value_ranges(rows: DataFrame, name: str, most: int) -> list[Column]:
+    """The tests that make up ``among_values_of``, in order; no value passes two of them."""
     value = F.col(name)
     exact = rows.select(name).distinct().limit(_MOST_VALUES + 1).collect()
     found = [(row[0], row[0]) for row in exact]
@@ -155,14 +160,14 @@ def among_values_of(rows: DataFrame, name: str, most: int = 64) -> Column:
     cuts = sorted(heapq.nlargest(most - 1, (n for n in gaps if gaps[n] > 1), key=gaps.get))
     bounds = pairwise([0, *cuts, len(spans)]) if spans else []
     ranges = [value.between(spans[first][0], spans[end - 1][1]) for first, end in bounds]
-    return _any_of(ranges + [value.isNull()] * (len(spans) < len(found)))
+    return ranges + [value.isNull()] * (len(spans) < len(found))
 
 
-def _any_of(tests: Sequence[Column]) -> Column:
+def any_of(tests: Sequence[Column]) -> Column:
     """A balanced disjunction, which stays shallow however many tests there are."""
     if len(tests) < 2:
         return tests[0] if tests else F.lit(False)
-    return _any_of(tests[::2]) | _any_of(tests[1::2])
+    return any_of(tests[::2]) | any_of(tests[1::2])
 
 
 def near_values_of(rows: DataFrame, name: str, day: Column) -> Column:
@@ -180,4 +185,4 @@ def near_values_of(rows: DataFrame, name: str, day: Column) -> Column:
         else:
             spans.append([lowest, highest])
     nulls = [F.isnull(name)] if any(row[3] for row in extremes) else []
-    return _any_of([*(F.col(name).between(*span) for span in spans), *nulls])
+    return any_of([*(F.col(name).between(*span) for span in spans), *nulls])

@@ -12,7 +12,7 @@ import json
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -225,9 +225,10 @@ class SlicedTable(Output):
     _SMALL_BYTES = 8 * 1024 * 1024
     _ROWS_PER_FILE = 1_000_000
 
-    def __init__(self, spark: SparkSession, path: str, column: str):
+    def __init__(self, spark: SparkSession, path: str, column: str, options: Mapping | None = None):
         super().__init__(spark, path)
         self.column = column
+        self._options = {"maxRecordsPerFile": self._ROWS_PER_FILE, **(options or {})}
         self._writing = threading.RLock()
 
     def slices(self) -> set[str]:
@@ -295,8 +296,7 @@ class SlicedTable(Output):
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         write_id = uuid.uuid4().hex
         staged = self._work / f"staged-{write_id}"
-        writer = rows.write.option("maxRecordsPerFile", self._ROWS_PER_FILE)
-        writer.parquet(str(staged), partitionBy=self.column)
+        rows.write.options(**self._options).parquet(str(staged), partitionBy=self.column)
         added = list(staged.glob(f"{self.column}=*/*.parquet"))
         own_files = (f"{self.path}/{file}" for file in (*added, f"_table-{write_id}"))
         _made_here.update([write_id, *own_files])

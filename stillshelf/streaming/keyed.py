@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stillshelf.operators.clustered import ClusteredTable
 from stillshelf.operators.merge import DatedTable
 from stillshelf.sources.files import SharedPath
 from stillshelf.sources.outputs import Outputs
@@ -66,7 +67,7 @@ def store_winners(table: DatedTable, winners: DataFrame, key: Sequence[str]) ->
 def merge_updates(
     updates: DataFrame,
     merge: Callable[[DataFrame], object],
-    table: DatedTable,
+    table: DatedTable | ClusteredTable,
     outputs: Outputs,
     name: str,
     interval: str | None = None,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stillshelf.functions.notes import is_action
+from stillshelf.operators.clustered import ClusteredTable
 from stillshelf.operators.joins import broadcast_if_small, join_null_safe, require_unique
 from stillshelf.operators.merge import near_values_of
 from stillshelf.plans import matching
@@ -14,21 +15,23 @@ from stillshelf.plans.cutoffs import publishable, segment_cutoffs
 from stillshelf.plans.matching import ANSWER_KEY, DEFAULT_JOB_DATE, MATCH_KEY
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
-from stillshelf.sources.scratch import materialize
-from stillshelf.streaming.answers import answer_day, by_answer_day, in_stores_of, new_latest_answers
-from stillshelf.streaming.keyed import merge_updates, store_winners
+from stillshelf.sources.scratch import materialize, scratch_scope
+from stillshelf.streaming.answers import answer_day, new_latest_answers
+from stillshelf.streaming.keyed import merge_updates
 from stillshelf.streaming.runtime import replay
 
+_BY_STORE = ("club_nbr", "ds_uuid", "item_nbr")
+
 
 def _scores_by_answer_key(lists: DataFrame, as_of: date) -> DataFrame:
-    """The clean list rows' scores, sorted so that a range of scoring runs is cheap to read."""
+    """The clean list rows' scores, under the names by which the log refers to them."""
     key = [F.col(listed).alias(logged) for listed, logged in zip(MATCH_KEY, ANSWER_KEY)]
     segment = matching.segment(matching.is_cancelled()).alias("segment")
-    scores = matching.clean_lists(lists, as_of).select(*key, "raw_score", segment)
-    return scores.sortWithinPartitions("ds_uuid")
+    return matching.clean_lists(lists, as_of).select(*key, "raw_score", segment)
 
 
-def _calibrate(latest_answers: DataFrame) -> DataFrame:
+def _calibrate(answers: DataFrame) -> DataFrame:
+    latest_answers = materialize(matching.latest_answers(answers))
     # An answer without a list row goes last, since it can still make the next one a rapid click.
     matches = matching.drop_rapid_clicks(latest_answers).where(F.isnotnull("segment"))
     return publishable(segment_cutoffs(matches))
@@ -41,34 +44,37 @@ def start_store_cutoffs(
 
     ``lists`` is a fixed table, so an answer is given its score once, on arrival. It bears only on
     its own store, and only the stores with a new latest answer are read and calibrated again. One
-    that is left without a nosales match leaves the published table.
+    that is left without a nosales match leaves the published table. A corrected answer stays
+    stored, where it always loses, so a correction rewrites no file.
     """
     name = f"store_cutoffs/{as_of}"
-    stored_scores = outputs.table(f"state/{name}/scores")
-    latest, published = by_answer_day(outputs, f"state/{name}/answers"), outputs.published_cutoffs
-    if not latest.stored.exists():
-        require_unique(stored_scores.replace(_scores_by_answer_key(lists, as_of)), ANSWER_KEY)
-    scores = stored_scores.read()
+    state, published = outputs.path(f"state/{name}"), outputs.published_cutoffs
+    scores = ClusteredTable(outputs.spark, f"{state}/scores", as_of, _BY_STORE)
+    seen = ClusteredTable(outputs.spark, f"{state}/answers", as_of, _BY_STORE)
+    if not seen.stored.exists():
+        with scratch_scope():
+            listed = materialize(_scores_by_answer_key(lists, as_of))
+            require_unique(listed, ANSWER_KEY)
+            scores.replace(listed)
 
-    def republish(batch: DataFrame) -> None:
-        nearby_scores = scores.where(near_values_of(batch, "ds_uuid", answer_day()))
-        scored = materialize(join_null_safe(batch, nearby_scores, ANSWER_KEY, "left"))
-        store_winners(latest, scored, ANSWER_KEY)
+    def republish(winners: DataFrame) -> None:
+        batch = winners.drop("batch", "rival_dates")
+        stores = broadcast_if_small(materialize(batch.select("club_nbr").distinct()))
+        nearby = scores.read_matching(stores).where(near_values_of(batch, "ds_uuid", answer_day()))
+        seen.append(materialize(join_null_safe(batch, nearby, ANSWER_KEY, "left")))
         if published.notes().get("stream") == name:
-            stores = broadcast_if_small(materialize(batch.select("club_nbr").distinct()))
-            nearby = latest.read().where(in_stores_of(batch))
-            changed = _calibrate(join_null_safe(nearby, stores, ["club_nbr"], "left_semi"))
+            changed = _calibrate(seen.read_matching(stores))
             cutoffs = published.read().join(stores, "club_nbr", "left_anti").unionByName(changed)
         else:
             # Whatever another job has published rests on other events, so none of it can stay.
-            cutoffs = _calibrate(latest.read())
+            cutoffs = _calibrate(seen.read())
         published.replace(cutoffs, stream=name)
 
     action = is_action(F.col("event_note")).alias("action")
     answers = log.where(matching.in_log_window(as_of) & matching.is_staff_answer()).select(
         "log_id", "event_ts", "event_user", *ANSWER_KEY, action
     )
-    return merge_updates(new_latest_answers(answers), republish, latest, outputs, name, interval)
+    return merge_updates(new_latest_answers(answers), republish, seen, outputs, name, interval)
 
 
 def stream_store_cutoffs(
