@@ -17,11 +17,10 @@ from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import CANDIDATE_ITEMS
 
 
-def score_candidates(
-    candidates: DataFrame, model_path: str, snapshot_path: str, keep: Sequence[str] = ()
+def score_with_stack(
+    candidates: DataFrame, stack: StackedModel, snapshot_path: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Each candidate's class probabilities, cutoff score and likeliest note, batch or streaming."""
-    stack = SavedModel(candidates.sparkSession, model_path).load(StackedModel)
     return stack.transform(attach_snapshots(candidates, snapshot_path)).select(
         "candidate_id",
         "club_nbr",
@@ -32,6 +31,12 @@ def score_candidates(
     )
 
 
+def score_candidates(candidates: DataFrame, model_path: str, snapshot_path: str) -> DataFrame:
+    """The candidates' scores by the stack that is saved at ``model_path``."""
+    stack = SavedModel(candidates.sparkSession, model_path).load(StackedModel)
+    return score_with_stack(candidates, stack, snapshot_path)
+
+
 def score_job(
     spark: SparkSession,
     data_dir: str,
@@ -44,7 +49,7 @@ def score_job(
     candidates = read_input(spark, data_dir, table, CANDIDATE_ITEMS)
     outputs = Outputs(spark, output_dir)
     scored, saved = outputs.table("scored_candidates"), (model_path, snapshot_path)
-    outputs.releases.within_one(lambda: scored.stage(score_candidates(candidates, *saved)))()
+    outputs.read_consistently(lambda: scored.stage(score_candidates(candidates, *saved)))()
     return scored.read()
 
 

@@ -1,14 +1,17 @@
 """Score new list rows with what is in service: a production version, or the latest release."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache, partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillshelf.concurrency import run_together
+from stillshelf.ml.stack import StackedModel
+from stillshelf.ml.store import SavedModel
 from stillshelf.operators.joins import look_up, measure_bytes
 from stillshelf.operators.registry import PRODUCTION, UNSTAGED, newest_in_stage
 from stillshelf.outcomes import PROBABILITY_COLUMNS
@@ -17,7 +20,7 @@ from stillshelf.plans.matching import DEFAULT_JOB_DATE
 from stillshelf.plans.presplit import given_splits
 from stillshelf.plans.promotion import current_registry
 from stillshelf.plans.publishing import current_cutoffs, own_cutoff
-from stillshelf.plans.scoring import score_candidates
+from stillshelf.plans.scoring import score_with_stack
 from stillshelf.plans.splits import Splits, prepare_splits
 from stillshelf.plans.training import (
     LATEST_MODEL,
@@ -36,16 +39,21 @@ from stillshelf.sources.tables import ReplacedFolder, Staged, small_table
 _RELEASES = "release int, run_id string, stack_auc double, output string, current boolean"
 
 
-def _list_by_cutoff(
-    model_path: str, version: Column, data_dir: str, table: str, outputs: Outputs
+def list_by_cutoff(
+    candidates: DataFrame,
+    stack: StackedModel,
+    version: Column,
+    data_dir: str,
+    outputs: Outputs,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The candidates' scores; a row is ``listed`` if it reaches its store's published cutoff."""
-    candidates = read_input(outputs.spark, data_dir, table, CANDIDATE_ITEMS)
-    scored = score_candidates(candidates, model_path, outputs.path(SNAPSHOTS), keep=["report_type"])
+    scored = score_with_stack(candidates, stack, outputs.path(SNAPSHOTS), ["report_type", *keep])
     cutoffs = current_cutoffs(outputs, data_dir)
     return look_up(scored, cutoffs, ["club_nbr"], measure_bytes(cutoffs)).select(
         "candidate_id",
         "club_nbr",
+        *keep,
         version,
         *PROBABILITY_COLUMNS,
         "raw_score",
@@ -64,20 +72,29 @@ def score_with_production(
     """
     outputs = Outputs(spark, output_dir)
     served = outputs.table("served_scores")
+    candidates = read_input(spark, data_dir, table, CANDIDATE_ITEMS)
 
     def score() -> Staged:
         versions = current_registry(outputs, data_dir).where(F.col("name") == name)
         (serving,) = versions.agg(newest_in_stage(PRODUCTION)).first()
         if not serving:
             raise LookupError(f"no version of {name} is in production")
-        model, version = registered_model(outputs, serving.run_id), F.lit(serving.version)
-        rows = _list_by_cutoff(model.path, version.alias("version"), data_dir, table, outputs)
+        stack = registered_model(outputs, serving.run_id).load(StackedModel)
+        version = F.lit(serving.version).alias("version")
+        rows = list_by_cutoff(candidates, stack, version, data_dir, outputs)
         return served.stage(rows, name=name, run_id=serving.run_id)
 
-    outputs.releases.within_one(score)()
+    outputs.read_consistently(score)()
     return served.read()
 
 
+def release_in_service(outputs: Outputs) -> dict[str, Any]:
+    """The latest release. Raises ``LookupError`` if there is none."""
+    if release := outputs.releases.latest():
+        return release
+    raise LookupError(f"no model has been released in {outputs.root}")
+
+
 def score_with_release(
     spark: SparkSession, data_dir: str, output_dir: str, table: str = "candidate_items"
 ) -> DataFrame:
@@ -88,16 +105,16 @@ def score_with_release(
     """
     outputs = Outputs(spark, output_dir)
     released = outputs.table("released_scores")
+    candidates = read_input(spark, data_dir, table, CANDIDATE_ITEMS)
 
     def score() -> Staged:
-        release = outputs.releases.latest()
-        if not release:
-            raise LookupError(f"no model has been released in {outputs.root}")
+        release = release_in_service(outputs)
+        stack = SavedModel(spark, outputs.path(LATEST_MODEL)).load(StackedModel)
         number = F.lit(release["number"]).alias("release")
-        rows = _list_by_cutoff(outputs.path(LATEST_MODEL), number, data_dir, table, outputs)
+        rows = list_by_cutoff(candidates, stack, number, data_dir, outputs)
         return released.stage(rows, **release["notes"])
 
-    outputs.releases.within_one(score)()
+    outputs.read_consistently(score)()
     return released.read()
 
 

@@ -1,9 +1,12 @@
 """The folder in which a job keeps its tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from stillshelf.sources.releases import Releases
+from stillshelf.sources.releases import Releases, Result
 from stillshelf.sources.schemas import PUBLISHED_CUTOFFS
 from stillshelf.sources.scratch import scratch_folder
 from stillshelf.sources.tables import CsvTable, SlicedTable, Table
@@ -45,3 +48,12 @@ class Outputs:
     def releases(self) -> Releases:
         """The record of which model, snapshots and cutoffs went into service together."""
         return Releases(self.spark, self.root)
+
+    @property
+    def rate_deliveries(self) -> Releases:
+        """The record of the deliveries that have continued the rates and renewed the snapshots."""
+        return Releases(self.spark, self.root, "rate_deliveries")
+
+    def read_consistently(self, read: Callable[[], Result]) -> Result:
+        """The result of a call of ``read`` that no release and no delivery of rates overtook."""
+        return self.releases.within_one(partial(self.rate_deliveries.within_one, read))

@@ -9,7 +9,7 @@ from stillshelf.plans.features import SNAPSHOTS
 from stillshelf.plans.training import LATEST_MODEL
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
-from stillshelf.streaming import answers, debounce, live_cutoffs, live_scoring, pairs
+from stillshelf.streaming import answers, debounce, live_cutoffs, live_listing, live_scoring, pairs
 from stillshelf.streaming.runtime import watch_input
 
 _FROM_THE_LOG_ALONE = {
@@ -18,7 +18,7 @@ _FROM_THE_LOG_ALONE = {
     "counts": answers.start_outcome_counts,
     "debounce": debounce.start_debounce,
 }
-STREAMS = (*_FROM_THE_LOG_ALONE, "pairs", "cutoffs", "scores")
+STREAMS = (*_FROM_THE_LOG_ALONE, "pairs", "cutoffs", "scores", "listings")
 
 
 def follow(
@@ -34,7 +34,7 @@ def follow(
     """Run a streaming job on the files that land in the input tables' folders.
 
     ``cutoffs`` needs a date. ``scores`` uses the output folder's latest model and snapshots unless
-    it is given others.
+    it is given others. ``listings`` moves on to each new release by itself.
     """
     outputs = Outputs(spark, output_dir)
     watch = partial(watch_input, spark, data_dir)
@@ -49,6 +49,8 @@ def follow(
     elif name == "scores":
         saved = model_path or outputs.path(LATEST_MODEL), snapshot_path or outputs.path(SNAPSHOTS)
         query = live_scoring.start_scoring(watch("candidate_items"), *saved, outputs, interval)
+    elif name == "listings":
+        query = live_listing.start_listing(watch("candidate_items"), data_dir, outputs, interval)
     else:
         query = _FROM_THE_LOG_ALONE[name](watch("action_log"), outputs, interval)
     query.awaitTermination()

@@ -29,7 +29,7 @@ def start_scoring(
     is no state, and Spark's file sink writes each batch exactly once.
     """
     load = partial(score_candidates, candidates, model_path, snapshot_path)
-    scored = outputs.releases.within_one(load).drop("predicted")
+    scored = outputs.read_consistently(load).drop("predicted")
     return writer(scored, outputs, SCORED, interval).format("parquet").start(outputs.path(SCORED))
 
 

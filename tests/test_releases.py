@@ -92,6 +92,21 @@ def test_a_reader_that_a_release_overtakes_starts_again(spark, out, release, laz
         outputs.releases.within_one(outputs.table("unknown").read)
 
 
+def test_a_reader_that_a_delivery_of_rates_overtakes_starts_again(spark, table, out):
+    outputs, coming = Outputs(spark, out), [2]
+    snapshots = outputs.table("snapshots")
+    snapshots.replace(table("version int", [(1,)]))
+
+    def read() -> int:
+        rows = snapshots.read()
+        if coming:
+            renewed = snapshots.stage(table("version int", [(coming.pop(),)]))
+            outputs.rate_deliveries.publish([renewed])
+        return rows.first().version
+
+    assert outputs.read_consistently(read) == 2
+
+
 def test_a_plain_read_of_a_stopped_swap_lacks_one_day_at_most(spark, table, out, monkeypatch):
     days = Outputs(spark, out).sliced("days", "day")
     rows = table("x int, day date", [(1, day) for day in DAYS])
