@@ -129,6 +129,11 @@ def _add_training_table(command: argparse.ArgumentParser) -> None:
     command.add_argument("--training-table", help="the table to learn from, if not training_rows")
 
 
+def _add_registration(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--model-name", help="the name to register the model under")
+    command.add_argument("--run-id", help="give a restart the same id, to register only once")
+
+
 def _add_saved_model(command: argparse.ArgumentParser, required: bool) -> None:
     command.add_argument("--model", dest="model_path", required=required, help="a saved stack")
     command.add_argument("--snapshots", dest="snapshot_path", required=required, help="its rates")
@@ -160,8 +165,11 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("train", training.training_job)
     _add_training_options(command)
     _add_training_table(command)
-    command.add_argument("--model-name", help="the name to register the model under")
-    command.add_argument("--run-id", help="give a restart the same id, to register only once")
+    _add_registration(command)
+
+    command = add("train-delivered", incremental.train_on_deliveries)
+    _add_training_options(command)
+    _add_registration(command)
 
     command = add("train-presplit", presplit.presplit_training_job)
     _add_training_options(command)

@@ -1,5 +1,6 @@
 """Keep the outcome rates of all nine levels current, one delivery of training rows at a time."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
@@ -20,12 +21,14 @@ from stillshelf.plans.features import (
     ROW_KEY,
     SNAPSHOTS,
     answer_order,
+    clean_rows,
     is_trainable,
     stage_snapshots,
+    with_rate_features,
 )
+from stillshelf.plans.training import TEST_COLUMNS, TrainingOptions, run_training
 from stillshelf.sources.inputs import nans_as_nulls, read_input
 from stillshelf.sources.outputs import Outputs
-from stillshelf.sources.releases import Releases
 from stillshelf.sources.schemas import TRAINING_ROWS
 from stillshelf.sources.scratch import materialize, scratch_scope
 from stillshelf.sources.tables import Staged
@@ -47,7 +50,7 @@ class RateStore:
         self._counts = weekly("state/rates/daily_counts", "run_date")
         self._totals = outputs.table("state/rates/totals")
         self._snapshots = outputs.table(SNAPSHOTS)
-        self._journal = Releases(outputs.spark, outputs.root, "rate_deliveries")
+        self._journal = outputs.rate_deliveries
 
     def finished(self) -> list[int]:
         """The numbers of the deliveries that have been merged, in that order."""
@@ -58,6 +61,14 @@ class RateStore:
         key = ["level", level_key().alias("level_key"), "run_date"]
         return self.rates.read().select(*key, *running.VALUES, "changed_in")
 
+    def training_rows(self) -> DataFrame:
+        """Raw rows that clean to the same table as all the delivered ones together."""
+        return self._rows.read()
+
+    def features(self) -> DataFrame:
+        """The feature table of all the delivered rows, for which no rate is computed again."""
+        return with_rate_features(materialize(clean_rows(self.training_rows())), self.rates.read())
+
     def merge(self, delivery: DataFrame, number: int) -> None:
         """Take in one delivery, unless its ``number`` is on record, and refresh the snapshots.
 
@@ -141,6 +152,24 @@ def update_rates(
     return store.read()
 
 
+def train_on_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    options: TrainingOptions = TrainingOptions(),
+    run_id: str | None = None,
+) -> DataFrame:
+    """Run the training job on the deliveries merged so far, with the rates that they left.
+
+    The training table is not read. Returns the scored test rows.
+    """
+    outputs = Outputs(spark, output_dir)
+    store, run_id = RateStore(outputs), run_id or uuid.uuid4().hex
+    rows, rates = store.training_rows(), store.rates.read()
+    run = run_training(rows, data_dir, outputs, options, run_id, rates)
+    return run.scored.select(*TEST_COLUMNS)
+
+
 def with_delivery(rows: DataFrame, receipts: DataFrame, deadlines: Sequence[datetime]) -> DataFrame:
     """Add ``delivery``: from 1, the first deadline by which a row was known, or else one more.
 
@@ -173,3 +202,16 @@ def incremental_rates_job(
         for number in range(1, len(deadlines) + 2):
             store.merge(delivered.where(F.col("delivery") == number), number)
     return store.read()
+
+
+def incremental_feature_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deadlines: Sequence[datetime] = DEADLINES,
+) -> DataFrame:
+    """Catch up on the deliveries, then write ``features`` from the stored rows and rates alone."""
+    outputs = Outputs(spark, output_dir)
+    incremental_rates_job(spark, data_dir, outputs.root, deadlines)
+    with scratch_scope():
+        return outputs.table("features").replace(RateStore(outputs).features())

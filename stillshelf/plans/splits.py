@@ -86,10 +86,14 @@ def with_sampled(
     return marked.withColumn("sampled", is_train() & F.col("sampled"))
 
 
-def rate_and_sample(rows: DataFrame, key: Sequence[str] = ROW_KEY) -> tuple[DataFrame, DataFrame]:
+def rate_and_sample(
+    rows: DataFrame, key: Sequence[str] = ROW_KEY, known_rates: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """From stored rows with a ``split``: their features with ``sampled``, and their rates."""
     marked, rates = run_together(
-        rows.sparkSession, lambda: with_sampled(rows, key), lambda: stored_rates(rows)
+        rows.sparkSession,
+        lambda: with_sampled(rows, key),
+        lambda: stored_rates(rows) if known_rates is None else known_rates,
     )
     return with_rate_features(marked, rates), rates
 
@@ -114,12 +118,14 @@ def read_splits(outputs: Outputs) -> Splits:
     return Splits(rows.where(is_train()), rows.where(~is_train()), undersampled)
 
 
-def prepare_splits(training_rows: DataFrame, outputs: Outputs) -> Splits:
-    """Clean, enrich, split, balance and store raw training rows."""
+def prepare_splits(
+    training_rows: DataFrame, outputs: Outputs, known_rates: DataFrame | None = None
+) -> Splits:
+    """Clean, enrich, split, balance and store raw training rows, whose rates may be known."""
     rows = materialize(clean_rows(training_rows))
     (features, rates), summary = run_together(
         outputs.spark,
-        lambda: rate_and_sample(with_split(rows)),
+        lambda: rate_and_sample(with_split(rows), known_rates=known_rates),
         summarize_split(rows.groupBy("run_date").count()).first,
     )
     log.info("split at %s; train share %s%%", summary.split_date, summary.train_percent)

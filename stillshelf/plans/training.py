@@ -235,11 +235,16 @@ def put_in_service(
 
 
 def run_training(
-    training_rows: DataFrame, data_dir: str, outputs: Outputs, options: TrainingOptions, run_id: str
+    training_rows: DataFrame,
+    data_dir: str,
+    outputs: Outputs,
+    options: TrainingOptions,
+    run_id: str,
+    known_rates: DataFrame | None = None,
 ) -> TrainingRun:
-    """The whole training job on the given rows."""
+    """The whole training job on the given rows, whose rates are computed unless they are known."""
     outputs.releases.roll_forward()
-    run = train_and_test(prepare_splits(training_rows, outputs), outputs, options)
+    run = train_and_test(prepare_splits(training_rows, outputs, known_rates), outputs, options)
     registration = partial(stage_registration, run, options.model_name, run_id, data_dir, outputs)
     put_in_service(run, current_cutoffs(outputs, data_dir), outputs, registration, run_id=run_id)
     return run

@@ -57,6 +57,7 @@ def test_training_flags_become_options(spark, monkeypatch):
     [
         "backfill --first 2024-04-05 --last 2024-05-03 --redo",
         "train --run-id r1",
+        "train-delivered --run-id r1",
         "train-presplit --tables a b",
         "score --model m --snapshots s --table t",
         "serve-latest --table t",
