@@ -31,7 +31,7 @@ def _scores_by_answer_key(lists: DataFrame, as_of: date) -> DataFrame:
 
 
 def _calibrate(answers: DataFrame) -> DataFrame:
-    latest_answers = materialize(matching.latest_answers(answers))
+    latest_answers = matching.latest_answers(answers)
     # An answer without a list row goes last, since it can still make the next one a rapid click.
     matches = matching.drop_rapid_clicks(latest_answers).where(F.isnotnull("segment"))
     return publishable(segment_cutoffs(matches))
