@@ -30,6 +30,7 @@ from stillshelf.plans import (
     presplit,
     promotion,
     publishing,
+    rollback,
     scoring,
     screening,
     search,
@@ -192,6 +193,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--table", help="the table to score, if not candidate_items")
 
     add("releases", serving.release_history)
+    add("keep-release", rollback.keep_release)
+
+    command = add("roll-back", rollback.roll_back)
+    command.add_argument("number", type=int, help="a release that has been kept")
 
     command = add("rates", incremental.update_rates)
     command.add_argument("--delivery", dest="number", type=int, required=True, help="its number")

@@ -62,6 +62,8 @@ def test_training_flags_become_options(spark, monkeypatch):
         "score --model m --snapshots s --table t",
         "serve-latest --table t",
         "releases",
+        "keep-release",
+        "roll-back 3",
         "rates --delivery 7 --table t",
         "publish-reports retail",
         "screen blocked",

@@ -1,4 +1,4 @@
-"""Deliveries feed the training job, and a running stream follows the releases that it makes."""
+"""Deliveries feed the training job, whose releases a stream follows and a rollback undoes."""
 
 import shutil
 from unittest.mock import patch
@@ -6,22 +6,24 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stillshelf.ml.learners import Settings
 from stillshelf.ml.store import SavedModel
 from stillshelf.operators.joins import BROADCAST_LIMIT_SETTING
 from stillshelf.operators.merge import DatedTable
 from stillshelf.plans import features_sql, splits
-from stillshelf.plans.features import SNAPSHOTS
+from stillshelf.plans.features import SNAPSHOTS, stage_snapshots
 from stillshelf.plans.incremental import train_on_deliveries, update_rates
+from stillshelf.plans.rollback import keep_release, roll_back
 from stillshelf.plans.serving import score_with_release
-from stillshelf.plans.training import TrainingOptions
+from stillshelf.plans.training import LATEST_MODEL, STAGE1_MODELS, TrainingOptions
 from stillshelf.sources.outputs import Outputs
 from stillshelf.streaming.follow import follow
 from stillshelf.streaming.live_listing import live_listings, start_listing, stream_listings
 from stillshelf.streaming.runtime import watch_input
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.faults import Stopped
+from tests.faults import Stopped, stop_at_move, stop_before_commit
 from tests.tables import write_file, write_tables
 
 QUICK = Settings(trees=2, logistic_iterations=2, stage1_steps=2)
@@ -120,3 +122,32 @@ def test_a_running_stream_moves_to_a_new_release_and_keeps_earlier_verdicts(
     expected = [row for row in first if row[0] in early]
     expected += [row for row in second if row[0] not in early]
     assert_rows(live_listings(outputs).read().drop("run_date"), expected)
+
+
+def test_a_stopped_rollback_restores_the_kept_scores_and_verdicts_once(spark, tiny_data, outputs):
+    job, published = (spark, tiny_data, outputs.root), outputs.published_cutoffs
+    good, good_cutoffs = listed_in_one_job(outputs, tiny_data), rows_of(published.read())
+    with stop_at_move(5), pytest.raises(Stopped):
+        keep_release(*job)
+    with pytest.raises(LookupError, match="release 1 has not been kept"):
+        roll_back(*job, 1)
+    for _ in range(2):
+        assert_rows(keep_release(*job), good_cutoffs)
+
+    no_stack = SavedModel(spark, outputs.path(f"{STAGE1_MODELS}/gaussian_nb"))
+    few_rates = outputs.table(SNAPSHOTS).read().where("level = 'reg'")
+    other_scale = published.read().withColumn("nosales_club_thresh", F.lit(0.99))
+    with_new_store = other_scale.union(spark.sql("VALUES (-1L, 0.99D, 0.25D)"))
+    outputs.releases.publish(
+        [
+            SavedModel(spark, outputs.path(LATEST_MODEL)).stage_copy(no_stack),
+            *stage_snapshots(few_rates, outputs.path(SNAPSHOTS)),
+            published.stage(with_new_store),
+        ]
+    )
+
+    with stop_before_commit(SNAPSHOTS), pytest.raises(Stopped):
+        roll_back(*job, 1)
+    assert_rows(score_with_release(*job), [(*row[:2], 3, *row[3:]) for row in good])
+    assert_rows(roll_back(*job, 1).where("current AND release > 1").select("release"), [(3,)] * 4)
+    assert_rows(published.read(), [*good_cutoffs, (-1, None, 0.25)])
