@@ -4,7 +4,7 @@ The distinct lines are counted by their 128-bit hashes, and those in several doc
 out to shards. In a shard, a minimal perfect hash gives each line a slot in the arrays of
 fingerprints, counts and owners; 64 bits of fingerprint turn every other line away. The shards lie
 in the shared folder. Documents stay where they are: a task sorts its probes by shard, and loads
-each shard as it comes to it.
+each shard as it comes to it. Python answers with one bit per line, and Spark cuts the texts.
 """
 
 import logging
@@ -35,7 +35,6 @@ _SWEEP_BYTES = 32 * 1024 * 1024
 _LAST_ID = 2**63 - 1
 _ARRAYS = ("bits", "fingerprints", "counts", "owners")
 _SHARD = "shard bigint, level_sizes array<bigint>, " + ", ".join(f"{a} binary" for a in _ARRAYS)
-_CLEANED = "text string, n_lines bigint, n_dropped bigint"
 
 
 @dataclass(frozen=True)
@@ -51,11 +50,13 @@ class _Lines:
     """The lines of a batch of texts, and the ``hashes`` of those that are long enough to count."""
 
     def __init__(self, texts: pa.Array, min_chars: int):
-        numbers, digests = [], []
+        counts, numbers, digests = [], [], []
         for text in texts.cast(pa.large_binary()):
             keys = [line.strip() for line in text.as_py().lower().split(b"\n")]
+            counts.append(len(keys))
             numbers.append([n for n, key in enumerate(keys) if _has_chars(key, min_chars)])
             digests.extend(xxh3_128_digest(keys[n]) for n in numbers[-1])
+        self.counts = np.array(counts, np.int64)
         self.numbers = Ragged.from_lists(numbers)
         self.hashes = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
 
@@ -64,15 +65,26 @@ def _has_chars(key: bytes, count: int) -> bool:
     return len(key) >= 4 * count or len(key.decode()) >= count
 
 
-def _without(texts: pa.Array, dropped: Sequence[Sequence[int]]) -> pa.StructArray:
-    """Each text without the lines of the given numbers."""
-    rows = []
-    for text, numbers in zip(texts.cast(pa.large_binary()), dropped):
-        lines, gone = text.as_py().split(b"\n"), set(numbers)
-        kept = b"\n".join(line for n, line in enumerate(lines) if n not in gone)
-        rows.append((kept, len(lines), len(gone)))
-    fields = {"text": pa.string(), "n_lines": pa.int64(), "n_dropped": pa.int64()}
-    return pa.array(rows, pa.struct(fields))
+def _flags(counts: np.ndarray, dropped: Ragged) -> pa.ListArray:
+    """For texts of so many lines each, whether a line's number is among the ``dropped``."""
+    flags = Ragged(np.zeros(counts.sum(), bool), counts)
+    flags.values[flags.offsets[dropped.owners()] + dropped.values] = True
+    return flags.to_arrow()
+
+
+def _without(docs: DataFrame, flags: Column) -> DataFrame:
+    """Take the flagged lines out of ``text``, and add ``n_lines`` and ``n_dropped``.
+
+    Spark does this itself. A worker that sends whole texts back while more are waiting for it fills
+    its socket in both directions, and its task can stall.
+    """
+    # The flags travel under the name of a result column, which no input column keeps.
+    flagged, goes = with_fields(docs, F.struct(flags.alias("n_dropped"))), F.col("n_dropped")
+    kept = F.filter(F.split(text_of(), "\n"), lambda _, number: ~goes[number])
+    text = F.when(F.array_contains(goes, True), F.array_join(kept, "\n")).otherwise(text_of())
+    n_lines = F.size(goes).cast("bigint").alias("n_lines")
+    n_dropped = F.size(F.array_remove(goes, False)).cast("bigint").alias("n_dropped")
+    return with_fields(flagged, F.struct(text.alias("text"), n_lines, n_dropped))
 
 
 class _Shard:
@@ -113,7 +125,8 @@ class _ShardCache:
     def _shard(self, number: int) -> _Shard:
         if number in self._kept:
             return self._kept[number]
-        shard = _Shard(*pq.ParquetFile(self._files[number]).read().to_pylist())
+        with pq.ParquetFile(self._files[number]) as file:
+            shard = _Shard(*file.read(use_threads=False).to_pylist())
         if shard.n_bytes <= self._room:
             self._kept[number], self._room = shard, self._room - shard.n_bytes
         return shard
@@ -206,8 +219,8 @@ def _probe_in_place(
     files = {int(re.findall("/shard=([0-9]+)/", f)[-1]): f for f in index.shards.inputFiles()}
     n_shards, min_chars = index.n_shards, index.min_chars
 
-    @F.arrow_udf(_CLEANED)
-    def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<boolean>")
+    def flag_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         shards = _ShardCache(files, n_shards, cache_bytes)
         for sweep in _sweeps(batches):
             lines = [_Lines(texts, min_chars) for _, texts in sweep]
@@ -215,11 +228,11 @@ def _probe_in_place(
             holders = [ids.to_numpy()[own.numbers.owners()] for (ids, _), own in zip(sweep, lines)]
             answers = shards.must_go(np.vstack(hashes), np.concatenate(holders), min_documents)
             per_batch = np.split(answers, np.cumsum([len(own) for own in hashes]))
-            for (_, texts), own, goes in zip(sweep, lines, per_batch):
+            for own, goes in zip(lines, per_batch):
                 dropped = Ragged(own.numbers.values[goes], Ragged(goes, own.numbers.lengths).sums())
-                yield _without(texts, dropped.to_arrow().to_pylist())
+                yield _flags(own.counts, dropped)
 
-    return with_fields(docs, cleaned(_holder(), text_of()))
+    return _without(docs, flag_lines(_holder(), text_of()))
 
 
 def _probe_at_shards(
@@ -232,9 +245,10 @@ def _probe_at_shards(
             goes = _Shard(row).must_go(_hashes_in(probes), holders, min_documents)
         return probes.select(["key", "numbers"]).filter(goes)
 
-    @F.arrow_udf(_CLEANED)
-    def cleaned(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-        return _without(texts, [numbers or () for numbers in dropped.to_pylist()])
+    @F.arrow_udf("array<boolean>")
+    def flag_lines(counts: pa.Array, dropped: pa.Array) -> pa.Array:
+        numbers = Ragged.from_lists([own or () for own in dropped.to_pylist()])
+        return _flags(counts.to_numpy(), numbers)
 
     key = document_key().alias("key")
     probes = docs.select(key, _holder(), _distinct_lines(index.min_chars))
@@ -248,7 +262,7 @@ def _probe_at_shards(
     # The line numbers arrive under the name of a result column, which no input column keeps.
     drops = dropped.select(F.struct("key", "numbers").alias("n_dropped"))
     marked = docs.drop("n_dropped").join(drops, document_key() == F.col("n_dropped.key"), "left")
-    return with_fields(marked, cleaned(text_of(), "n_dropped.numbers"))
+    return _without(marked, flag_lines(F.size(F.split(text_of(), "\n")), "n_dropped.numbers"))
 
 
 def drop_repeated_lines(

@@ -3,9 +3,9 @@
 The distinct fingerprints are the leaves of binary tries, which are joined with themselves. Near the
 root an error budget prunes nothing, so there are several tries: the bits are cut into blocks, some
 of which any close pair must agree on, and each trie puts one choice of blocks on top, where it
-allows no error. Spark sorts the leaves and cuts them into runs of a fixed size, straight through
-any crowd of near copies. The top of a trie is walked over those runs, and each pair of runs that
-survives is walked down to its leaves in a task.
+allows no error. Spark sorts the leaves and cuts them into runs of a bounded size: between subtrees
+where they are small, and straight through any crowd of near copies. Each run is walked down to its
+leaves in a task, and so is each pair of runs that survives a walk over the top of the trie.
 """
 
 import operator
@@ -15,7 +15,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -78,29 +78,40 @@ def _exact_bits(blocks: int, max_distance: int) -> int:
     return (blocks - max_distance) * (64 // blocks)
 
 
-def _trie_keys(blocks: int, max_distance: int) -> Column:
-    """The fingerprint with its blocks reordered, once for each choice of those that lead."""
+def _leaves(fingerprints: DataFrame, blocks: int, max_distance: int) -> DataFrame:
+    """Each fingerprint once per ``trie``, with that trie's leading blocks first in its ``key``."""
     width, fingerprint = 64 // blocks, F.col("fingerprint")
     left_over = fingerprint.bitwiseAND(2 ** (64 - blocks * width) - 1)
 
-    def moved(block: int, place: int) -> Column:
+    def moved(block: int) -> Column:
         alone = F.shiftrightunsigned(F.shiftleft(fingerprint, block * width), 64 - width)
-        return F.shiftleft(alone, 64 - (place + 1) * width)
+        return F.call_function("shiftleft", alone, F.col("shifts")[block])
 
-    keys = []
+    # The orders are data. An expression for each would make the code too long to be JIT-compiled.
+    shifts = []
     for leading in combinations(range(blocks), blocks - max_distance):
         order = [*leading, *(block for block in range(blocks) if block not in leading)]
-        parts = (moved(block, place) for place, block in enumerate(order))
-        keys.append(reduce(operator.add, parts, left_over))
-    return F.array(*keys)
+        shifts.append(F.lit([64 - (order.index(block) + 1) * width for block in range(blocks)]))
+    tries = F.posexplode(F.array(*shifts)).alias("trie", "shifts")
+    key = reduce(operator.add, map(moved, range(blocks)), left_over)
+    return fingerprints.select(fingerprint, tries).select("trie", key.alias("key"), fingerprint)
 
 
-def _leaf_runs(leaves: DataFrame, run_length: int) -> DataFrame:
+def _run_starts(tries: np.ndarray, subtrees: np.ndarray, run_length: int) -> np.ndarray:
+    """A cut every ``run_length`` leaves, moved back to the start of its subtree if that is near."""
+    opens_trie = np.diff(tries, prepend=-1) != 0
+    openings = np.flatnonzero(opens_trie | (subtrees != np.roll(subtrees, 1)))
+    cuts = np.arange(0, len(tries), run_length)
+    opening = openings[np.searchsorted(openings, cuts, side="right") - 1]
+    moved = np.where(cuts - opening < run_length, opening, cuts)
+    return np.union1d(moved, np.flatnonzero(opens_trie))
+
+
+def _leaf_runs(leaves: DataFrame, run_length: int, exact_bits: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tries, keys, fingerprints = (column.to_numpy() for column in batch.columns)
-            opens = (np.arange(len(keys)) % run_length == 0) | (np.diff(tries, prepend=-1) != 0)
-            starts = np.flatnonzero(opens)
+            starts = _run_starts(tries, keys >> (64 - exact_bits), run_length)
             lengths = np.diff(starts, append=len(keys))
             yield pa.record_batch(
                 {
@@ -112,12 +123,14 @@ def _leaf_runs(leaves: DataFrame, run_length: int) -> DataFrame:
                 }
             )
 
-    in_order = leaves.repartitionByRange("trie", "key").sortWithinPartitions("trie", "key")
+    # A sort is fast only where its first column settles the order, which the trie alone never does.
+    leading = F.shiftleft(F.col("trie").cast("bigint"), 32) + F.shiftright("key", 32)
+    in_order = leaves.repartitionByRange("trie", "key").sortWithinPartitions(leading, "key")
     return in_order.mapInArrow(cut, _RUNS)
 
 
 def _run_pairs(runs: DataFrame, max_distance: int, exact_bits: int) -> DataFrame:
-    """The runs that may hold close keys, named by their first keys ``one`` and ``other``.
+    """Different runs that may hold close keys, named by their first keys ``one`` and ``other``.
 
     Two runs can only share the subtree in which one of them ends and the other begins.
     """
@@ -130,12 +143,16 @@ def _run_pairs(runs: DataFrame, max_distance: int, exact_bits: int) -> DataFrame
         return pa.table({"trie": tries, "one": one, "other": other})
 
     ends = F.array(*(F.shiftright(end, 64 - exact_bits) for end in ("first", "last")))
-    across = (
+    # A fixed number of tasks: the rows are tiny, and all their walks would be left to one.
+    tasks = runs.sparkSession.sparkContext.defaultParallelism
+    return (
         runs.select("trie", "first", "last", F.explode(F.array_distinct(ends)).alias("subtree"))
+        .repartition(tasks, "trie", "subtree")
+        .withColumn("n_runs", F.count("*").over(Window.partitionBy("trie", "subtree")))
+        .where(F.col("n_runs") > 1)
         .groupBy("trie", "subtree")
         .applyInArrow(walk_top, "trie int, one bigint, other bigint")
     )
-    return across.union(runs.select("trie", "first", "first"))
 
 
 def link_fingerprints(
@@ -150,8 +167,16 @@ def link_fingerprints(
         raise ValueError("the distance lies between 0 and 31 bits")
     blocks = blocks or block_count(fingerprints.count(), max_distance)
     exact_bits = _exact_bits(blocks, max_distance)
-    keys = F.posexplode(_trie_keys(blocks, max_distance)).alias("trie", "key")
-    runs = materialize(_leaf_runs(fingerprints.select(keys, "fingerprint"), run_length))
+    leaves = _leaves(fingerprints, blocks, max_distance)
+    runs = materialize(_leaf_runs(leaves, run_length, exact_bits))
+
+    def walk_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in zip(*batch.columns):
+                keys, values = (part.values.to_numpy() for part in run)
+                trie = Trie(keys)
+                ends = trie.join(trie, max_distance, exact_bits)
+                yield as_stars(*(values[np.searchsorted(keys, end)] for end in ends))
 
     def walk_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,11 +193,12 @@ def link_fingerprints(
         run = F.struct("keys", "fingerprints").alias(f"{side}_run")
         pairs = pairs.join(runs.select("trie", F.col("first").alias(side), run), ["trie", side])
     spread = pairs.hint("rebalance", "trie", "one", "other")
-    return spread.select(
+    across = spread.select(
         "one_run.*",
         F.col("other_run.keys").alias("other_keys"),
         F.col("other_run.fingerprints").alias("other_fingerprints"),
     ).mapInArrow(walk_down, LINKS)
+    return across.union(runs.select("keys", "fingerprints").mapInArrow(walk_within, LINKS))
 
 
 def _grouped(

@@ -3,6 +3,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stillshelf.llm.line_dedup import build_line_index, drop_repeated_lines
 from stillshelf.llm.line_dedup_sql import LINES_KEPT
@@ -87,3 +88,12 @@ def test_an_index_beyond_the_cache_shuffles_no_text(documents, configure, monkey
     cleaned.explain()
     assert index.n_shards > 8 and "Exchange" not in capsys.readouterr().out
     assert bag(cleaned, *RESULT) == by_hand(texts)
+
+
+@EITHER_WAY
+def test_no_text_comes_back_from_python(documents, monkeypatch, way):
+    arrow_udf, returned = F.arrow_udf, []
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: returned.append(kind) or arrow_udf(kind))
+    texts = [(n, f"\nA line that all share\r\n{prose(n, 5)}\n\n") for n in range(1, 4)]
+    assert bag(drop_repeated_lines(documents(texts), **way), *RESULT) == by_hand(texts)
+    assert returned and not any("string" in kind or "binary" in kind for kind in returned)
