@@ -3,6 +3,8 @@
 Each works on named columns of the same row, so branches combine by simply following one another.
 """
 
+import math
+
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.param import Param, Params
@@ -15,6 +17,8 @@ from stillshelf.functions.text import aisle
 from stillshelf.ml.stage import Stage
 from stillshelf.sources.scratch import materialize
 
+_VECTORS_PER_TASK = 100_000
+
 
 class KeepColumns(Stage, Transformer, HasInputCols):
     """Keeps the ``inputCols``, in that order."""
@@ -88,7 +92,18 @@ class RangeScaler(Stage, Estimator, HasInputCols):
 
 
 class StoredInputKMeans(KMeans):
-    """Spark's k-means on stored vectors; it would otherwise run the stages before it four times."""
+    """Spark's k-means on stored vectors; it would otherwise run the stages before it four times.
+
+    Vectors are many times larger in its cache than in their files, by whose size Spark would cut
+    the tasks. Where that leaves a task too many, they are dealt out by their number instead.
+    """
 
     def _fit(self, dataset: DataFrame) -> KMeansModel:
-        return super()._fit(materialize(dataset.select(self.getFeaturesCol())))
+        row = F.monotonically_increasing_id().alias("_row")
+        vectors = materialize(dataset.select(self.getFeaturesCol(), row))
+        per_task = vectors.groupBy(F.spark_partition_id()).count()
+        total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+        if total and most > _VECTORS_PER_TASK:
+            cores = dataset.sparkSession.sparkContext.defaultParallelism
+            vectors = vectors.repartition(max(math.ceil(total / _VECTORS_PER_TASK), cores), "_row")
+        return super()._fit(vectors.drop("_row"))

@@ -6,6 +6,8 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from stillshelf.ml.one_hot import OneHot
 from stillshelf.ml.sparse import SparseAssembler
@@ -79,6 +81,17 @@ def test_rows_lie_nearest_to_their_own_clusters_mean(spark, either_data):
     assert (np.argmin(distances, axis=0) == cluster).mean() >= 0.99
 
 
+def test_vectors_that_take_little_room_on_disk_are_clustered_in_small_tasks(spark, configure):
+    configure({"spark.sql.files.minPartitionNum": 1})
+    vector = array_to_vector(F.array(F.col("id") % 2 * 1.0)).alias("scaled")
+    vectors = spark.range(250_000, numPartitions=1).select(vector)
+    model = encoding.clusterer().getStages()[-1].fit(vectors)
+    per_task = model.summary.predictions.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(centre[0] for centre in model.clusterCenters()) == pytest.approx([0, 1])
+    assert sum(count for _, count in per_task) == 250_000
+    assert max(count for _, count in per_task) <= 100_000
+
+
 @pytest.mark.parametrize("start, end", [(0, 2), (2, 10**9), (0, 10**9)])
 def test_a_sparse_vector_holds_exactly_its_span_of_a_very_wide_layout(table, start, end):
     rows = [(0.1 + 0.2, 0.0, [2, 999_999_999]), (5e-324, 700.5, [])]
