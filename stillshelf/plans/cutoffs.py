@@ -1,7 +1,7 @@
 """The weekly cutoff job: from what staff did, the score above which an item is worth their time."""
 
 from datetime import date, datetime, time, timedelta
-from functools import partial
+from functools import partial, reduce
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stillshelf.concurrency import run_together
 from stillshelf.functions.dates import CHAIN_TIME_ZONE
+from stillshelf.operators.gathering import gather_by
 from stillshelf.operators.thresholds import best_cutoffs, shrink_to_mean, sweep_cutoffs
 from stillshelf.plans import matching
 from stillshelf.plans.matching import DEFAULT_JOB_DATE, SEGMENTS, match_answers, read_matches
@@ -137,23 +138,30 @@ def cutoff_backfill_job(
     """Add the cutoffs of each week from ``first`` to ``last`` to ``cutoff_history``; return it.
 
     The lists are cleaned day by day, so once serves all weeks. The log is cleaned within each
-    week's own window. The weeks run side by side and each commits its own slice; a restart skips
-    the finished ones unless ``redo`` is set.
+    week's own window. No step looks beyond a store, so all steps of a week share one shuffle. The
+    weeks run side by side and each commits its own slice; a restart skips the finished ones unless
+    ``redo`` is set.
     """
     history = Outputs(spark, output_dir).sliced("cutoff_history", "as_of_date")
     finished = set() if redo else history.slices()
     pending = [as_of for as_of in weekly_dates(first, last) if str(as_of) not in finished]
     if not pending:
         return history.read()
-    log = read_input(spark, data_dir, "action_log")
+    in_any_window = matching.in_log_window(pending[0], until=pending[-1])
+    log = read_input(spark, data_dir, "action_log").where(in_any_window & matching.is_answer())
     lists = read_input(spark, data_dir, "scored_items")
     listings = materialize(matching.clean_lists(lists, pending[0], until=pending[-1]))
+    parts = gather_by([log, listings], "club_nbr")
+
+    def calibrate_part(as_of: date, events: DataFrame, listed: DataFrame) -> DataFrame:
+        in_window = listed.where(matching.in_list_window(as_of))
+        matches = match_answers(matching.clean_log(events, as_of), in_window)
+        return publishable(segment_cutoffs(matches))
 
     def run_week(as_of: date) -> None:
-        in_window = listings.where(matching.in_list_window(as_of))
-        matches = match_answers(matching.clean_log(log, as_of), in_window)
+        per_part = (calibrate_part(as_of, *part) for part in parts)
         # Computed first, because the slices are written one at a time.
-        cutoffs = materialize(publishable(segment_cutoffs(matches)))
+        cutoffs = materialize(reduce(DataFrame.unionByName, per_part))
         dated = cutoffs.select(F.lit(as_of).alias("as_of_date"), "*")
         history.replace_slices(dated, covers=[as_of])
 

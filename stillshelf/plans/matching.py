@@ -36,9 +36,12 @@ def is_staff_answer() -> Column:
     return is_answer() & is_staff_name(F.col("event_user"))
 
 
-def in_log_window(as_of: date) -> Column:
-    """Events from midnight UTC eight weeks before the job's date to midnight the day before it."""
-    first, last = as_of - timedelta(days=WINDOW_DAYS), as_of - timedelta(days=1)
+def in_log_window(as_of: date, until: date | None = None) -> Column:
+    """Events from midnight UTC eight weeks before the job's date to midnight the day before it.
+
+    With ``until``, it spans the windows of all job dates from ``as_of`` to that one.
+    """
+    first, last = as_of - timedelta(days=WINDOW_DAYS), (until or as_of) - timedelta(days=1)
     return F.col("event_ts").between(utc_midnight(first), utc_midnight(last))
 
 

@@ -1,10 +1,12 @@
 """What the cutoff, worklist and promotion jobs leave behind, also when they fail or run twice."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from stillshelf.operators.gathering import gather_by
 from stillshelf.operators.registry import decision, register_version, with_serving
 from stillshelf.plans import (
     cutoffs,
@@ -72,6 +74,26 @@ def test_a_backfill_resumes_and_a_repeated_week_replaces_only_itself(spark, awkw
     assert_matches_sql(result, cutoffs_sql.CUTOFF_HISTORY, awkward_data)
 
 
+def test_a_backfilled_week_shuffles_each_side_once(spark, awkward_data, out, monkeypatch, capsys):
+    materialize, stored, week = cutoffs.materialize, [], date(2024, 4, 19)
+    monkeypatch.setattr(cutoffs, "materialize", lambda x: stored.append(x) or materialize(x))
+    cutoffs.cutoff_backfill_job(spark, awkward_data, out, week, week)
+    stored[-1].collect()
+    stored[-1].explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert plan.count("- Exchange ") == 2
+
+
+def test_a_backfill_spreads_a_crowded_store_with_the_same_result(spark, awkward_data, monkeypatch):
+    log = spark.read.parquet(f"{awkward_data}/action_log.parquet")
+    gather = partial(gather_by, rows_per_task=log.count() // 3)
+    _, (crowded,) = gather([log], "club_nbr")
+    assert_rows(crowded.select("club_nbr").distinct(), [(1,)])
+    monkeypatch.setattr(cutoffs, "gather_by", gather)
+    result = cutoffs.cutoff_backfill_job(spark, awkward_data)
+    assert_matches_sql(result, cutoffs_sql.CUTOFF_HISTORY, awkward_data)
+
+
 def test_refreshing_twice_equals_refreshing_once(spark, awkward_data, out):
     publishing.threshold_refresh_job(spark, awkward_data, out)
     again = publishing.threshold_refresh_job(spark, awkward_data, out)
