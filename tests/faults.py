@@ -39,12 +39,12 @@ def stop_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
 
 
 @contextmanager
-def stop_at_move(number: int) -> Iterator[None]:
-    """Let so many renames through, and raise ``Stopped`` at the others."""
+def stop_at_move(number: int, within: str = "") -> Iterator[None]:
+    """Let so many renames ``within`` a folder through, and raise ``Stopped`` at its others."""
     move, allowed = SharedPath.move_to, iter(range(number))
 
     def failing_move(path: SharedPath, target: SharedPath) -> None:
-        if next(allowed, None) is None:
+        if within in str(path) and next(allowed, None) is None:
             raise Stopped(str(path))
         move(path, target)
 

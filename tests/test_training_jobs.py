@@ -274,7 +274,7 @@ def test_scoring_never_mixes_two_runs_wherever_the_second_stops(
         return outputs
 
     old, new = sorted(rows_of(finished[0])), scores(release_until("whole", suppress()))
-    assert old != new and scores(release_until("promised", stop_at_move(8))) == old
+    assert old != new and scores(release_until("promised", stop_at_move(8, str(tmp_path)))) == old
     for name in IN_SERVICE:
         outputs = release_until(name.replace("/", "-"), stop_before_commit(name))
         assert scores(outputs) == new
