@@ -72,6 +72,10 @@ class DatedTable:
         """Write ``rows`` out of sight, to replace the given slices and to add to any others."""
         return self.stored.stage(self._arranged(rows), dates, expires)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add stored ``rows`` that the table is known to lack."""
+        self._replace_in(self.stored.crowded_files(self.dates_of(rows)), rows, None, ())
+
     def add_new(self, rows: DataFrame, key: Sequence[str]) -> set[date]:
         """Append those of the distinct ``rows`` that the table lacks; return all their slices.
 

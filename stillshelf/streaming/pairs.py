@@ -1,5 +1,6 @@
 """Pair streaming answers with streaming lists, whichever comes first and however long before."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillshelf.concurrency import run_together
 from stillshelf.functions.notes import is_action
-from stillshelf.operators.joins import join_null_safe
-from stillshelf.operators.merge import DatedTable, near_values_of
+from stillshelf.operators.merge import DatedTable, among_values_of, near_values_of
 from stillshelf.plans import matching
 from stillshelf.plans.matching import MATCH_KEY
 from stillshelf.sources.outputs import Outputs
-from stillshelf.sources.scratch import materialize
+from stillshelf.sources.scratch import cached, materialize
 from stillshelf.streaming.answers import answer_day, by_answer_week
 from stillshelf.streaming.runtime import merge_batches, replay
 
 _ANSWER = ("log_id", *MATCH_KEY, "event_ts", "action")
 _LISTING = (*MATCH_KEY, "run_date", "raw_score")
 _PAIR = ("log_id", *_LISTING, "action")
+_FLAGS = ("in_batch", "stored")
 
 
 def _by_list_week(outputs: Outputs, name: str) -> DatedTable:
@@ -31,28 +32,56 @@ def labelled_scores(outputs: Outputs) -> DatedTable:
     return _by_list_week(outputs, "labelled_scores")
 
 
+def _beside_history(batch: DataFrame, history: Sequence[DatedTable]) -> DataFrame:
+    """The distinct rows of a batch, and of the history near it, partitioned by their match ``key``.
+
+    Each says whether it is ``in_batch`` and whether it is ``stored``.
+    """
+    rows = batch.withColumn("in_batch", F.lit(True))
+    if tables := [table for table in history if table.stored.exists()]:
+        nearby = near_values_of(batch, "uuid", F.coalesce("run_date", answer_day()))
+        nearby &= among_values_of(batch, "club_nbr")
+        for table in tables:
+            earlier = table.read().where(nearby).withColumn("in_batch", F.lit(False))
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+    others, in_batch = [name for name in batch.columns if name not in MATCH_KEY], F.col("in_batch")
+    # Within a struct null equals null, so a plain join on it can keep this partitioning.
+    return (
+        rows.select(F.struct(*MATCH_KEY).alias("key"), *others, in_batch)
+        .repartition("key")
+        .groupBy("key", *others)
+        .agg(F.bool_or(in_batch).alias("in_batch"), F.bool_or(~in_batch).alias("stored"))
+    )
+
+
 def merge_sides(outputs: Outputs, batch: DataFrame) -> None:
-    """Remember a batch's answers and list rows, then pair each with all known of the other side."""
-    answers = batch.where(F.isnotnull("log_id")).select(*_ANSWER)
-    listings = batch.where(F.isnull("log_id")).select(*_LISTING)
+    """Remember a batch's answers and list rows, and pair each with all known of the other side.
+
+    Copies and partners have the same match key, so one shuffle finds both, for both sides.
+    """
     all_answers = by_answer_week(outputs, "state/paired_answers")
     all_listings = _by_list_week(outputs, "state/paired_listings")
-    _, _, near_answers, near_listings = run_together(
-        outputs.spark,
-        partial(all_answers.add_new, answers, ["log_id"]),
-        partial(all_listings.add_new, listings, _LISTING),
-        partial(near_values_of, answers, "uuid", answer_day()),
-        partial(near_values_of, listings, "uuid", F.col("run_date")),
-    )
-
-    def pair(left: DataFrame, right: DataFrame) -> DataFrame:
-        return join_null_safe(left, right, MATCH_KEY, "inner").select(*_PAIR)
 
-    of_answers = pair(answers, all_listings.read().where(near_answers))
-    other_answers = all_answers.read().where(near_listings).join(answers, "log_id", "left_anti")
-    of_listings = pair(other_answers, listings)
-    pairs = materialize(of_answers.unionByName(of_listings))
-    labelled_scores(outputs).add_new(pairs, ["log_id", "run_date", "raw_score"])
+    def remember(table: DatedTable, side: DataFrame, columns: Sequence[str]) -> None:
+        table.append(side.where(~F.col("stored")).select("*", "key.*").select(*columns))
+
+    with cached(_beside_history(batch, [all_answers, all_listings])) as rows:
+        answers, listings = rows.where(F.isnotnull("log_id")), rows.where(F.isnull("log_id"))
+        left = answers.select("key", "log_id", "action", F.struct(*_FLAGS).alias("answer"))
+        matched = left.join(listings.select("key", "run_date", "raw_score", *_FLAGS), "key")
+        due = matched.where(F.col("answer.in_batch") | F.col("in_batch"))
+        seen = (F.col("answer.stored") & F.col("stored")).alias("seen")
+        pairs = materialize(due.select("*", "key.*").select(*_PAIR, seen))
+        run_together(
+            outputs.spark,
+            partial(remember, all_answers, answers, _ANSWER),
+            partial(remember, all_listings, listings, _LISTING),
+        )
+    # Sides are stored before their pair, so only a pair of two stored sides can be there already.
+    labelled, repeated = labelled_scores(outputs), pairs.where("seen").drop("seen")
+    if not repeated.isEmpty():
+        labelled.add_new(repeated, ["log_id", "run_date", "raw_score"])
+    labelled.append(pairs.where(~F.col("seen")).drop("seen"))
 
 
 def start_match_actions(

@@ -125,6 +125,17 @@ def test_a_growing_file_or_catalog_table_is_caught_up_with(spark, tmp_path, out,
     assert len(list(Path(out).glob("checkpoints/answers/commits/[0-9]*"))) == 3
 
 
+def test_pairing_reads_each_sides_history_once_per_batch(spark, out, deliver):
+    deliver("pairs", [answer(1, 5, 0), answer(2, None, 0)], [listing(5, 0.5), listing(7, 0.7)])
+    with opened_rows() as opened:
+        deliver("pairs", [answer(1, 5, 0), answer(3, 7, 0)], [listing(5, 0.5), listing(None, 0.6)])
+    assert sum(rows for file, rows in opened.items() if "/state/paired_" in str(file)) == 4
+    found = pairs.labelled_scores(Outputs(spark, out)).read()
+    assert_rows(found.select("log_id", "raw_score"), [(1, 0.5), (2, 0.6), (3, 0.7)])
+    for side in ("answers", "listings"):
+        assert spark.read.parquet(f"{out}/state/paired_{side}").count() == 3
+
+
 def test_answers_land_in_one_folder_per_local_day(out, deliver):
     deliver("ingest", [answer(1, 5, 0), answer(2, 5, 16 * 3600), answer(3, 5, 18 * 3600)])
     days = sorted(path.name for path in Path(out, "answers").glob("central_dt=*"))
