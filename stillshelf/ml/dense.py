@@ -1,7 +1,7 @@
-"""What one task does for a deep network: its forward pass, gradient and Adam steps, in NumPy."""
+"""What one task does for a network: its forward pass, gradient and Adam steps, in NumPy."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Adam's customary decay rates of the two moments, and the guard of its divisor.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+# What is computed from so many rows stays in the processor's cache.
+BLOCK_ROWS = 384
+
+
+def in_blocks(compute: Callable[[np.ndarray], np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    """One row of results per input. Blocks are padded, so that every row is rounded alike."""
+    blocks = np.zeros((len(inputs) // BLOCK_ROWS + 1, BLOCK_ROWS, inputs.shape[1]))
+    blocks.reshape(-1, inputs.shape[1])[: len(inputs)] = inputs
+    return np.vstack([compute(block) for block in blocks])[: len(inputs)]
+
+
+def inverse_or_zero(spreads: np.ndarray) -> np.ndarray:
+    """The factors that standardise inputs, which silence one that never varies."""
+    return np.divide(1, spreads, out=np.zeros_like(spreads), where=spreads != 0)
 
 
 def count_parameters(sizes: Sequence[int]) -> int:
@@ -83,6 +97,24 @@ def gradient(
     return result
 
 
+def sigmoid_activations(
+    parameters: np.ndarray, sizes: Sequence[int], inputs: np.ndarray
+) -> list[np.ndarray]:
+    """With a column per row: the inputs, each sigmoid layer's output and the log probabilities."""
+    *hidden, (last_weights, last_biases) = _layers(parameters, sizes)
+    values = [inputs.T]
+    with np.errstate(over="ignore"):
+        for weights, biases in hidden:
+            output = -weights.T @ values[-1]
+            output -= biases[:, None]
+            np.exp(output, out=output)
+            output += 1
+            values.append(np.reciprocal(output, out=output))
+    logits = last_weights.T @ values[-1] + last_biases[:, None]
+    logits -= logits.max(axis=0)
+    return [*values, logits - np.log(np.exp(logits).sum(axis=0))]
+
+
 def adam_step(state: np.ndarray, slope: np.ndarray, step: int, learning_rate: float) -> None:
     """Advance the rows of ``state``: the parameters and their two moments. Steps start at 1."""
     parameters, mean, square = state

@@ -60,14 +60,18 @@ STAGE2_FEATURE_COUNT = 20
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
 
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """Add ``features``, the log-scaled vector that every stage-1 model reads.
+def feature_values() -> Column:
+    """The array of log-scaled values that every stage-1 model reads.
 
     Spark's learners refuse infinity, so an infinite measure counts as the largest double.
     """
     largest = F.log1p(F.lit(sys.float_info.max))
-    logs = F.transform(F.array(*STAGE1_FEATURES), lambda value: F.least(log_scaled(value), largest))
-    return rows.withColumn("features", array_to_vector(logs))
+    return F.transform(F.array(*STAGE1_FEATURES), lambda value: F.least(log_scaled(value), largest))
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add ``features``, the vector of the ``feature_values``."""
+    return rows.withColumn("features", array_to_vector(feature_values()))
 
 
 def with_label(rows: DataFrame) -> DataFrame:

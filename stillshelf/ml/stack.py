@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml import Model, PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillshelf.concurrency import run_together
@@ -20,6 +21,7 @@ from stillshelf.ml import inputs
 from stillshelf.ml.deep import DeepNetworkModel, mean_losses, train_deep_network
 from stillshelf.ml.inputs import STAGE2_FEATURE_COUNT, probability_column
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, network_stages
+from stillshelf.ml.predictors import Predictor, predicted, predictor
 from stillshelf.operators.ordering import number_rows
 from stillshelf.outcomes import CLASSES, PROBABILITY_COLUMNS, STOCK_CLASSES
 from stillshelf.sources.scratch import cached, materialize
@@ -28,7 +30,8 @@ Stage1 = Mapping[str, Transformer]
 
 STACK = "stack"
 FITTED_PERCENT = 80
-_STAGE2_WIDTH = len(LEARNERS) * len(CLASSES) + STAGE2_FEATURE_COUNT
+_STAGE1_SHARES = len(LEARNERS) * len(CLASSES)
+_STAGE2_WIDTH = _STAGE1_SHARES + STAGE2_FEATURE_COUNT
 _ORDER_WITHIN_DAY = ("club_nbr", "item_nbr", "event_ts")
 
 
@@ -43,32 +46,41 @@ class Stage2Fit:
     chosen_round: int
 
 
-def _probabilities(model_name: str) -> Column:
-    """A model's five probabilities as an array; zeros where it ruled out every class."""
-    return F.coalesce(inputs.probabilities(model_name), F.array_repeat(F.lit(0.0), len(CLASSES)))
+def _stage1_predictor(spark: SparkSession, stage1: Stage1) -> Predictor:
+    """The four models' probabilities side by side; zeros where one ruled out every class."""
+    models = [predictor(spark, stage1[name]) for name in LEARNERS]
+    return lambda values: np.hstack([predict(values) for predict in models])
+
+
+def _with_shares(rows: DataFrame, predict: Predictor) -> DataFrame:
+    """Add the arrays ``_values``, of the features, and ``_shares``, of what is predicted."""
+    shares = predicted(predict, F.col("_values"), len(inputs.STAGE1_FEATURES))
+    # As a generator's output, the values are computed once and not for each of their uses.
+    values = F.explode(F.array(inputs.feature_values()))
+    return rows.withColumn("_values", values).withColumn("_shares", shares)
 
 
 def with_stage2_inputs(rows: DataFrame, stage1: Stage1) -> DataFrame:
     """Add ``stage2_inputs``: the four models' probabilities, then the leading features."""
-    models = PipelineModel([stage1[name] for name in LEARNERS])
-    scored = models.transform(inputs.with_features(rows))
-    leading = F.slice(vector_to_array(F.col("features")), 1, STAGE2_FEATURE_COUNT)
-    values = F.concat(*map(_probabilities, LEARNERS), leading)
-    return scored.withColumn("stage2_inputs", array_to_vector(values))
+    scored = _with_shares(rows, _stage1_predictor(rows.sparkSession, stage1))
+    values = F.concat("_shares", F.slice("_values", 1, STAGE2_FEATURE_COUNT))
+    return scored.withColumn("stage2_inputs", array_to_vector(values)).drop("_values", "_shares")
 
 
 def _stage1_ranks() -> list[Column]:
     first, second = (CLASSES.index(slug) for slug in STOCK_CLASSES)
+    shares, starts = F.col("_shares"), range(0, _STAGE1_SHARES, len(CLASSES))
     return [
-        (_probabilities(name)[first] + _probabilities(name)[second]).alias(f"{name}_rank")
-        for name in LEARNERS
+        (shares[start + first] + shares[start + second]).alias(f"{name}_rank")
+        for start, name in zip(starts, LEARNERS)
     ]
 
 
 def with_stage1_ranks(rows: DataFrame, stage1: Stage1) -> DataFrame:
     """Give feature rows the ranking score of each of these models as ``<model>_rank``."""
     rows = rows.drop(*(f"{name}_rank" for name in LEARNERS))
-    return with_stage2_inputs(rows, stage1).select(*rows.columns, *_stage1_ranks())
+    scored = _with_shares(rows, _stage1_predictor(rows.sparkSession, stage1))
+    return scored.select(*rows.columns, *_stage1_ranks())
 
 
 class StackedModel(Model, MLReadable, MLWritable):
@@ -83,10 +95,16 @@ class StackedModel(Model, MLReadable, MLWritable):
         self.stage2 = stage2
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.stage2.transform(with_stage2_inputs(dataset, self.stage1))
-        return inputs.with_class_probabilities(scored, STACK).select(
-            *dataset.columns, *PROBABILITY_COLUMNS, *_stage1_ranks()
-        )
+        spark = dataset.sparkSession
+        first, second = _stage1_predictor(spark, self.stage1), predictor(spark, self.stage2)
+
+        def predict(values: np.ndarray) -> np.ndarray:
+            shares, leading = first(values), values[:, :STAGE2_FEATURE_COUNT]
+            return np.hstack([shares, second(np.hstack([shares, leading]))])
+
+        own = enumerate(PROBABILITY_COLUMNS, start=_STAGE1_SHARES)
+        spread = [F.col("_shares")[place].alias(name) for place, name in own]
+        return _with_shares(dataset, predict).select(*dataset.columns, *spread, *_stage1_ranks())
 
     def write(self) -> MLWriter:
         return _StackWriter(self)
