@@ -70,6 +70,11 @@ def _activations(layers: list[tuple], inputs: np.ndarray, masks: Sequence) -> li
     return [*values, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))]
 
 
+def _log_shares(logits: np.ndarray) -> np.ndarray:
+    logits = logits - logits.max(axis=0)
+    return logits - np.log(np.exp(logits).sum(axis=0))
+
+
 def log_probabilities(
     parameters: np.ndarray, sizes: Sequence[int], inputs: np.ndarray
 ) -> np.ndarray:
@@ -110,9 +115,31 @@ def sigmoid_activations(
             np.exp(output, out=output)
             output += 1
             values.append(np.reciprocal(output, out=output))
-    logits = last_weights.T @ values[-1] + last_biases[:, None]
-    logits -= logits.max(axis=0)
-    return [*values, logits - np.log(np.exp(logits).sum(axis=0))]
+    return [*values, _log_shares(last_weights.T @ values[-1] + last_biases[:, None])]
+
+
+def sigmoid_loss(
+    parameters: np.ndarray,
+    sizes: Sequence[int],
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    shares: np.ndarray,
+) -> np.ndarray:
+    """The rows' cross-entropies summed by their ``shares``, and then the gradient of that sum."""
+    layers, result = list(_layers(parameters, sizes)), np.empty(len(parameters) + 1)
+    *values, logs = sigmoid_activations(parameters, sizes, inputs)
+    true_class = labels, np.arange(len(labels))
+    result[0] = -logs[true_class] @ shares
+    error = np.exp(logs)
+    error[true_class] -= 1
+    error *= shares
+    for depth, (weights, biases) in reversed(list(enumerate(_layers(result[1:], sizes)))):
+        weights[:], biases[:] = values[depth] @ error.T, error.sum(axis=1)
+        if depth:
+            error = layers[depth][0] @ error
+            error *= values[depth]
+            error *= np.subtract(1, values[depth], out=values[depth])
+    return result
 
 
 def adam_step(state: np.ndarray, slope: np.ndarray, step: int, learning_rate: float) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -19,6 +19,7 @@ from stillshelf.functions.draws import DEFAULT_SEED
 from stillshelf.ml.deep import DeepNetworkModel, DeepSettings, train_deep_network
 from stillshelf.ml.inputs import STAGE1_FEATURES, log_loss, probability_column
 from stillshelf.ml.naive_bayes import GaussianNaiveBayes, GaussianNaiveBayesModel
+from stillshelf.ml.perceptron import train_perceptron
 from stillshelf.outcomes import CLASSES
 
 ClassSizes = Mapping[float, int]
@@ -143,7 +144,7 @@ def fit_network(examples: DataFrame, sizes: ClassSizes, settings: Settings) -> T
         settings.stage1_steps,
         settings.seed,
     )
-    return Pipeline(stages=list(stages)).fit(examples)
+    return train_perceptron(examples, sum(sizes.values()), *stages)[0]
 
 
 def fit_naive_bayes(examples: DataFrame, sizes: ClassSizes, settings: Settings) -> Transformer:

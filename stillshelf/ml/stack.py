@@ -11,7 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 from pyspark.ml import Model, PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from stillshelf.ml import inputs
 from stillshelf.ml.deep import DeepNetworkModel, mean_losses, train_deep_network
 from stillshelf.ml.inputs import STAGE2_FEATURE_COUNT, probability_column
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, network_stages
+from stillshelf.ml.perceptron import train_perceptron
 from stillshelf.ml.predictors import Predictor, predicted, predictor
 from stillshelf.operators.ordering import number_rows
 from stillshelf.outcomes import CLASSES, PROBABILITY_COLUMNS, STOCK_CLASSES
@@ -174,12 +175,16 @@ def hold_out_latest(rows: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
 
 def _validation_losses(networks: list[Transformer], rows: DataFrame) -> list[float]:
     """Each network's mean negative log probability of the true class, all from one pass."""
-    losses = []
-    for number, network in enumerate(networks):
-        column = f"probability_{number}"
-        rows = network.transform(rows).withColumnRenamed(probability_column(STACK), column)
-        losses.append(F.avg(inputs.log_loss(column)))
-    return list(rows.agg(*losses).first())
+    models = [predictor(rows.sparkSession, network) for network in networks]
+
+    def losses(values: np.ndarray) -> np.ndarray:
+        true_class = np.arange(len(values)), values[:, 0].astype(int)
+        shares = np.column_stack([predict(values[:, 1:])[true_class] for predict in models])
+        return -np.log(np.maximum(shares, np.finfo(float).tiny))
+
+    labelled = F.concat(F.array("label"), vector_to_array(F.col("stage2_inputs")))
+    scored = rows.select(predicted(losses, labelled, _STAGE2_WIDTH + 1).alias("losses"))
+    return list(scored.agg(*(F.avg(F.col("losses")[n]) for n in range(len(networks)))).first())
 
 
 def stage2_examples(rows: DataFrame, stage1: Stage1) -> tuple[DataFrame, DataFrame, int, int]:
@@ -203,7 +208,7 @@ def deep_stage2_epochs(examples: DataFrame, settings: Settings) -> list[DeepNetw
 
 
 def _shallow_rounds(
-    earlier: DataFrame, validation: DataFrame, settings: Settings
+    earlier: DataFrame, fit_rows: int, validation: DataFrame, settings: Settings
 ) -> tuple[list[PipelineModel], list[float]]:
     scaler, trainer = network_stages(
         STACK,
@@ -216,15 +221,8 @@ def _shallow_rounds(
     # Only centre. Stage 1 has seen many of these rows, and stretching its probabilities would teach
     # the network to trust what it has memorised.
     scaler.setWithStd(False)
-    scaling = scaler.fit(earlier)
-    with cached(scaling.transform(earlier).select("label", scaler.getOutputCol())) as fitted:
-        networks = []
-        for _ in range(settings.stage2_rounds):
-            networks.append(trainer.fit(fitted))
-            trainer.setInitialWeights(networks[-1].weights)
-
-    losses = _validation_losses(networks, scaling.transform(validation))
-    return [PipelineModel([scaling, network]) for network in networks], losses
+    rounds = train_perceptron(earlier, fit_rows, scaler, trainer, settings.stage2_rounds)
+    return rounds, _validation_losses(rounds, validation)
 
 
 def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings()) -> Stage2Fit:
@@ -234,6 +232,6 @@ def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings())
         epochs = deep_stage2_epochs(earlier, settings)
         rounds, losses = [PipelineModel([e]) for e in epochs], mean_losses(validation, epochs)
     else:
-        rounds, losses = _shallow_rounds(earlier, validation, settings)
+        rounds, losses = _shallow_rounds(earlier, fit_rows, validation, settings)
     best = losses.index(min(losses))
     return Stage2Fit(rounds[best], fit_rows, validation_rows, losses, chosen_round=best + 1)
