@@ -1,44 +1,191 @@
-"""Choose the logistic regression's penalty by cross-validated AUC."""
+"""Choose the logistic regression's penalty by cross-validated AUC.
+
+On many rows, the regressions of all folds and penalties take their steps side by side, and so share
+one copy of the rows and every pass over it. Up to rounding, each is the model of ``fit_logistic``.
+Few rows need hundreds of steps, over which rounding adds up, so there each is left to that learner.
+"""
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark import RDD, cloudpickle
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stillshelf.concurrency import run_together
 from stillshelf.functions.scores import rank_score
+from stillshelf.ml import dense
+from stillshelf.ml.descent import minimise, packed, search, sum_over
 from stillshelf.ml.inputs import with_class_probabilities
-from stillshelf.ml.learners import ClassSizes, Settings, fit_logistic
+from stillshelf.ml.learners import Settings, fit_logistic
+from stillshelf.ml.predictors import predicted, softmax
 from stillshelf.operators.auc import exact_auc
 from stillshelf.outcomes import CLASSES, STOCK_CLASSES
 from stillshelf.sources.tables import small_table
 
-_CACHED_ROWS = 2_000_000
+# Tasks carry this code, so the executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FEW_ROWS = 200_000
 _SUMMARY = "c double, n_rows bigint, mean_auc double, min_auc double, max_auc double, best boolean"
+_STOCK_LABELS = [CLASSES.index(slug) for slug in STOCK_CLASSES]
+
+
+class _Training(NamedTuple):
+    """The rows outside a ``fold``: their class sizes and weights, and weighted sums per class.
+
+    A row is 1 and then its features. ``standardise`` centres and scales the latter by a product.
+    """
+
+    fold: int
+    sizes: np.ndarray
+    weights: np.ndarray
+    sums: np.ndarray
+    standardise: np.ndarray
+
+
+def _training(fold: int, cells: Sequence[Row]) -> _Training:
+    """From the ``moments`` of each fold and label."""
+    cells = [cell for cell in cells if cell.fold != fold]
+    is_class = np.eye(len(CLASSES))[[int(cell.label) for cell in cells]]
+    counts = np.array([cell.moments["count"] for cell in cells])
+    means = np.array([cell.moments["mean"].toArray() for cell in cells])
+    variances = np.array([cell.moments["variance"].toArray() for cell in cells])
+    sizes = counts @ is_class
+    weights = sizes.max() * dense.inverse_or_zero(sizes)
+    each = is_class @ weights
+    mass = each * counts
+
+    # Measured from one cell's means, a feature that never varies gets a spread of exactly 0.
+    centre = means[0] + mass @ (means - means[0]) / mass.sum()
+    squares = (mass - each) @ variances + mass @ (means - centre) ** 2
+    scale = np.sqrt((mass.sum() - mass @ each / mass.sum()) * dense.inverse_or_zero(squares))
+    standardise = np.diag(np.append(1, scale))
+    standardise[1:, 0] = -centre * scale
+    sums = is_class.T * mass @ np.insert(means, 0, 1, axis=1)
+    return _Training(fold, sizes, weights, sums, standardise)
+
+
+def _values() -> Column:
+    return F.concat(F.array("fold", "label", F.lit(1.0)), vector_to_array(F.col("features")))
+
+
+def _expected_sums(
+    models: np.ndarray, folds: np.ndarray, weights: np.ndarray, matrix: np.ndarray
+) -> np.ndarray:
+    """Per model, weighted sums of the log of all odds, and of the rows by class probability."""
+    flat, logs, sums = models.reshape(-1, models.shape[2]), 0, 0
+    for rows in np.split(matrix, range(dense.BLOCK_ROWS, len(matrix), dense.BLOCK_ROWS)):
+        counted = weights[:, rows[:, 1].astype(int)] * (folds[:, None] != rows[:, 0])
+        odds = (flat @ rows[:, 2:].T).reshape(len(models), -1, len(rows))
+        highest = odds.max(axis=1)
+        odds -= highest[:, None]
+        total = np.exp(odds, out=odds).sum(axis=1)
+        logs += (counted * (highest + np.log(total))).sum(axis=1)
+        odds *= (counted / total)[:, None]
+        sums += odds.reshape(-1, len(rows)) @ rows[:, 2:]
+    return np.column_stack([logs, sums.reshape(len(models), -1)])
+
+
+def _fit_together(
+    matrices: RDD, trials: Sequence[tuple[_Training, float]], steps: int
+) -> list[np.ndarray]:
+    """For each training set and ``c``, a row per class: its intercept and then its coefficients."""
 
+    def model_at(number: int, point: np.ndarray) -> np.ndarray:
+        return point.reshape(len(CLASSES), -1) @ trials[number][0].standardise
 
-def _held_out_scores(
-    examples: DataFrame, fold: int, sizes: ClassSizes, settings: Settings
+    def objective(number: int, model: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        rows, c = trials[number]
+        slopes = np.insert(model[:, 1:], 0, 0, axis=1)
+        loss = expected[0] - (model * rows.sums).sum() + (slopes**2).sum() / (2 * c)
+        gradient = expected[1:].reshape(model.shape) - rows.sums + slopes / c
+        return np.append(loss, gradient @ rows.standardise.T) / (rows.sizes @ rows.weights)
+
+    def evaluate(numbers: list[int], points: np.ndarray) -> np.ndarray:
+        models = np.array(list(map(model_at, numbers, points)))
+        folds = np.array([trials[number][0].fold for number in numbers])
+        weights = np.array([trials[number][0].weights for number in numbers])
+        expected = sum_over(matrices, partial(_expected_sums, models, folds, weights))
+        return np.array(list(map(objective, numbers, models, expected)))
+
+    searches = []
+    for rows, _ in trials:
+        start = np.zeros_like(rows.sums)
+        start[:, 0] = np.log1p(rows.sizes * rows.weights)
+        # From one class there is nothing to learn, and all rows tie.
+        own_steps = steps if np.count_nonzero(rows.sizes) > 1 else 0
+        searches.append(search((start - start.mean(axis=0)).ravel(), own_steps))
+    return [model_at(*end) for end in enumerate(minimise(searches, evaluate))]
+
+
+def _scores_together(
+    examples: DataFrame,
+    cells: Sequence[Row],
+    c_values: list[float],
+    settings: Settings,
+    at_once: int | None,
 ) -> DataFrame:
-    """One fold's ranking scores, from a model weighted and fitted on the other folds."""
-    is_held_out = F.col("fold") == fold
-    model = fit_logistic(examples.where(~is_held_out), sizes, settings)
-    scored = model.transform(examples.where(is_held_out))
-    return with_class_probabilities(scored, "logistic_regression").select(
-        F.lit(settings.logistic_c).alias("c"), "fold", "label", rank_score().alias("rank")
+    """Each row's ``rank`` per ``c``, by models of the other folds that share their passes."""
+    folds = sorted({cell.fold for cell in cells})
+    trials, models = [(_training(fold, cells), c) for fold in folds for c in c_values], []
+    at_once = at_once or len(trials)
+    with packed(examples, _values(), sum(cell.moments["count"] for cell in cells)) as matrices:
+        for first in range(0, len(trials), at_once):
+            together = trials[first : first + at_once]
+            models += _fit_together(matrices, together, settings.logistic_iterations)
+    flat = np.vstack(models)
+
+    def ranks(rows: np.ndarray) -> np.ndarray:
+        logits = (rows[:, 2:] @ flat.T).reshape(len(rows), len(folds), -1)
+        own = logits[np.arange(len(rows)), (rows[:, :1] == folds).argmax(axis=1)]
+        shares = softmax(own.reshape(-1, len(CLASSES)))
+        return shares[:, _STOCK_LABELS].sum(axis=1).reshape(-1, len(c_values))
+
+    return (
+        examples.withColumn("ranks", predicted(ranks, _values(), flat.shape[1] + 2))
+        .select("fold", "label", F.posexplode_outer("ranks").alias("number", "rank"))
+        .withColumn("c", F.get(F.lit(c_values), "number"))
     )
 
 
-def _fold_aucs(scores: list[DataFrame]) -> list[tuple[float, float]]:
+def _scores_apart(
+    examples: DataFrame,
+    cells: Sequence[Row],
+    c_values: list[float],
+    settings: Settings,
+    at_once: int | None,
+) -> DataFrame:
+    """Each row's ``rank`` per ``c``, by models of the other folds that each cache their rows."""
+
+    def held_out_scores(fold: int, c: float) -> DataFrame:
+        is_held_out, sizes = F.col("fold") == fold, Counter()
+        for cell in cells:
+            if cell.fold != fold:
+                sizes[cell.label] += cell.moments["count"]
+        model = fit_logistic(examples.where(~is_held_out), sizes, replace(settings, logistic_c=c))
+        scored = model.transform(examples.where(is_held_out))
+        return with_class_probabilities(scored, "logistic_regression").select(
+            F.lit(c).alias("c"), "fold", "label", rank_score().alias("rank")
+        )
+
+    folds = sorted({cell.fold for cell in cells})
+    trials = [partial(held_out_scores, fold, c) for c in reversed(c_values) for fold in folds]
+    scores = run_together(examples.sparkSession, *trials, at_once=at_once or 8)
+    return reduce(DataFrame.unionByName, scores)
+
+
+def _fold_aucs(scores: DataFrame) -> list[Row]:
     """``c`` and the AUC of every held-out fold that has both positives and negatives."""
-    if not scores:
-        return []
-    positive = F.col("label").isin(*(CLASSES.index(slug) for slug in STOCK_CLASSES))
-    aucs = exact_auc(reduce(DataFrame.unionByName, scores), ["c", "fold"], F.col("rank"), positive)
+    aucs = exact_auc(scores, ["c", "fold"], F.col("rank"), F.col("label").isin(_STOCK_LABELS))
     return aucs.where(F.isnotnull("auc")).select("c", "auc").collect()
 
 
@@ -50,26 +197,22 @@ def cross_validate(
 ) -> DataFrame:
     """Per ``c``: ``n_rows``, the mean, lowest and highest AUC over the folds, and ``best``.
 
-    ``examples`` is a stored table with a ``fold`` column. Each of the ``at_once`` running fits
-    caches its own rows, so by default two run, and more only if their rows are few.
+    ``examples`` is a stored table with a ``fold`` column. ``at_once`` fits run side by side: by
+    default all of them on many rows, and eight on few.
     """
-    spark = examples.sparkSession
     c_values = sorted(set(map(float, c_values)))
-    per_fold = {}
-    for fold, label, count in examples.groupBy("fold", "label").count().collect():
-        per_fold.setdefault(fold, Counter())[label] = count
-    overall = sum(per_fold.values(), Counter())
-
-    # A weaker penalty takes longer to converge, so those fits start first.
-    trials = [
-        partial(_held_out_scores, examples, fold, overall - own, replace(settings, logistic_c=c))
-        for c in reversed(c_values)
-        for fold, own in per_fold.items()
-        if own != overall
-    ]
-    n_rows = overall.total()
-    at_once = at_once or min(max(_CACHED_ROWS // (n_rows + 1), 2), 8)
-    results = _fold_aucs(run_together(spark, *trials, at_once=at_once))
+    if min(c_values, default=1) <= 0:
+        raise ValueError(f"every c must be positive, and {c_values[0]} is not")
+    moments = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
+    cells = examples.groupBy("fold", "label").agg(moments.alias("moments")).collect()
+    n_rows = sum(cell.moments["count"] for cell in cells)
+    cells = sorted(cell for cell in cells if cell.fold is not None)
+
+    results = []
+    if c_values and len({cell.fold for cell in cells}) > 1:
+        score = _scores_together if n_rows > _FEW_ROWS else _scores_apart
+        folded = examples.where(F.isnotnull("fold"))
+        results = _fold_aucs(score(folded, cells, c_values, settings, at_once))
 
     aucs = {c: [auc for tried, auc in results if tried == c] for c in c_values}
     means = {c: math.fsum(found) / len(found) for c, found in aucs.items() if found}
@@ -78,4 +221,4 @@ def cross_validate(
         (c, n_rows, means.get(c), min(own, default=None), max(own, default=None), c == best)
         for c, own in aucs.items()
     ]
-    return small_table(spark, summary, _SUMMARY)
+    return small_table(examples.sparkSession, summary, _SUMMARY)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from stillshelf.ml import inputs
+from stillshelf.concurrency import run_together
+from stillshelf.ml import inputs, tuning
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, fit_forest, fit_logistic
 from stillshelf.ml.naive_bayes import GaussianNaiveBayes
 from stillshelf.ml.stack import StackedModel, fit_stage1, fit_stage2, hold_out_latest
@@ -149,6 +150,27 @@ def test_cross_validation_scores_each_fold_with_a_model_of_the_others(table, clo
     assert (strong[5], mild[5]) == (strong[2] >= mild[2], strong[2] < mild[2])
 
 
+def test_cross_validation_of_many_rows_shares_its_passes(spark, table, clouds, monkeypatch):
+    examples = as_examples(table, *clouds).withColumn("fold", F.col("id") % 3)
+    grid = [0.01, 10], Settings(logistic_iterations=12)
+    expected = rows_of(cross_validate(examples, *grid))
+    monkeypatch.setattr(tuning, "_FEW_ROWS", 100)
+
+    def search() -> list[int]:
+        spark.sparkContext.setJobGroup("penalties", "six fits of twelve steps")
+        assert_rows(cross_validate(examples, *grid), expected)
+        return spark.sparkContext.statusTracker().getJobIdsForGroup("penalties")
+
+    assert 12 < len(run_together(spark, search)[0]) < 36
+
+
+def test_shared_passes_let_rows_tie_if_the_other_folds_have_one_class(table, monkeypatch):
+    monkeypatch.setattr(tuning, "_FEW_ROWS", 0)
+    examples = as_examples(table, [[1.0, 7], [2.0, 7], [4.0, 7], [8.0, 7]], [0, 3, 3, 3])
+    folded = examples.withColumn("fold", F.col("id") % 2)
+    assert_rows(cross_validate(folded, [1], at_once=1), [(1.0, 4, 0.5, 0.5, 0.5, True)])
+
+
 def test_cross_validation_without_a_usable_fold_has_no_winner(table):
     examples = as_examples(table, [[1.0]], [0]).withColumn("fold", F.lit(0))
     assert_rows(cross_validate(examples, [1]), [(1.0, 1, None, None, None, False)])
