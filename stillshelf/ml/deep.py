@@ -52,10 +52,12 @@ def _log_probabilities(features: str, sizes: Sequence[int], models: Sequence[Seq
     """For a vector column, the log probabilities by each set of parameters, one after another."""
     stacked = np.array(models, np.float64)
 
+    def by_each_model(inputs: np.ndarray) -> np.ndarray:
+        return np.hstack([dense.log_probabilities(model, sizes, inputs) for model in stacked])
+
     @F.arrow_udf("array<double>")
     def forward(vectors: pa.Array) -> pa.Array:
-        inputs = vectors.flatten().to_numpy().reshape(-1, sizes[0])
-        found = np.hstack([dense.log_probabilities(model, sizes, inputs) for model in stacked])
+        found = dense.in_blocks(by_each_model, vectors.flatten().to_numpy().reshape(-1, sizes[0]))
         offsets = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
         return pa.ListArray.from_arrays(offsets, found.ravel())
 

@@ -79,7 +79,14 @@ def log_probabilities(
     parameters: np.ndarray, sizes: Sequence[int], inputs: np.ndarray
 ) -> np.ndarray:
     """One row per input and one column per class, without dropout."""
-    return _activations(list(_layers(parameters, sizes)), inputs, [1] * (len(sizes) - 2))[-1]
+    *hidden, (last_weights, last_biases) = _layers(parameters, sizes)
+    # With a column per row, even a narrow layer is worked on in long runs.
+    values = inputs.T
+    for weights, biases in hidden:
+        values = weights.T @ values
+        values += biases[:, None]
+        np.maximum(values, 0, out=values)
+    return _log_shares(last_weights.T @ values + last_biases[:, None]).T
 
 
 def gradient(

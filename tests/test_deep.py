@@ -69,6 +69,21 @@ def test_several_tasks_learn_a_curved_border_from_every_row(quadrants, monkeypat
     assert scored.agg(F.avg(log_loss("p"))).first()[0] == pytest.approx(losses[-1], rel=1e-9)
 
 
+@pytest.mark.parametrize("count", [0, 1, 384, 1000])
+def test_scoring_in_blocks_equals_the_plain_forward_pass(count):
+    random, sizes = np.random.default_rng(3), [4, 6, 5]
+    parameters, inputs = random.normal(size=65), random.normal(size=(count, 4))
+    first, last = parameters[:30].reshape(5, 6), parameters[30:].reshape(7, 5)
+    odds = np.exp(np.maximum(inputs @ first[:-1] + first[-1], 0) @ last[:-1] + last[-1])
+
+    def forward(block: np.ndarray) -> np.ndarray:
+        assert len(block) == dense.BLOCK_ROWS
+        return np.exp(dense.log_probabilities(parameters, sizes, block))
+
+    expected = odds / odds.sum(axis=1, keepdims=True)
+    np.testing.assert_allclose(dense.in_blocks(forward, inputs), expected, rtol=1e-12)
+
+
 def test_a_seed_gives_one_network_and_no_rows_give_none(quadrants):
     def weights(seed: int) -> list[float]:
         (model,) = train_deep_network(quadrants, "x", "p", replace(SMALL, epochs=1), seed)
