@@ -3,13 +3,13 @@
 import sys
 from typing import Any
 
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stillshelf.ml.stage import Stage
 
@@ -17,12 +17,16 @@ from stillshelf.ml.stage import Stage
 def sparse_vector(width: int, positions: Column, values: Column) -> Column:
     """A vector from its ascending positions and their values, at no cost per unused position.
 
-    Spark has no cast to its vector type, but reads one from JSON without leaving the JVM.
+    Spark has no cast to its vector type, but takes one from Arrow as the struct of its parts.
     """
-    parts = {"type": F.lit(0), "size": F.lit(width), "indices": positions, "values": values}
-    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
+
+    @F.arrow_udf(VectorUDT())
+    def assemble(indices: pa.Array, numbers: pa.Array) -> pa.Array:
+        kind = pa.repeat(pa.scalar(0, pa.int8()), len(indices))
+        size = pa.repeat(pa.scalar(width, pa.int32()), len(indices))
+        return pa.StructArray.from_arrays([kind, size, indices, numbers], VectorUDT.sqlType().names)
+
+    return assemble(positions, values)
 
 
 class SparseAssembler(Stage, Transformer, HasInputCols, HasOutputCol):

@@ -101,3 +101,10 @@ def test_a_sparse_vector_holds_exactly_its_span_of_a_very_wide_layout(table, sta
         cells = {0: a, 1: b} | dict.fromkeys(hot, 1.0)
         expected = {n - start: value for n, value in cells.items() if start <= n < end}
         assert (vector.size, dict(zip(vector.indices, vector.values))) == (end - start, expected)
+
+
+def test_sparse_vectors_are_assembled_once_and_never_as_text(table, capsys):
+    rows = table("a double, hot_positions array<int>", [(0.5, [3])]).repartition(1)
+    SparseAssembler(inputCols=["a"], end=5).transform(rows).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "json" not in plan.lower()
