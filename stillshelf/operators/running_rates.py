@@ -4,20 +4,33 @@ Each key has a running total over all of its days. What came before a day is tha
 counts from the day on, so no day before the earliest changed one is ever needed.
 """
 
+import sys
 from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillshelf.operators.rates import RATES, key_columns, per_level_and_day, share_of_prior
+from stillshelf.operators.rates import RATE_DECIMALS, RATES, key_columns, per_level_and_day
 from stillshelf.outcomes import NOTES, RATE_CLASSES
+from stillshelf.sources.tables import small_table
+
+# Tasks carry this code, so the executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEY = ("level", *key_columns())
 VALUES = ("prior_count", *RATES)
 # A key has a day as long as it has any row on it, even one without an id or a known note.
 COUNTS = ("n_rows", "n_logged", *(f"n_{slug}" for slug in RATE_CLASSES))
 
+_RATE_COLUMNS = (*KEY, "run_date", *VALUES, "changed_in")
+_KEYS_PER_GROUP = 1024
+_DAY_BITS, _NO_DAY = 32, 2**31 - 1
+
 
 def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -42,34 +55,67 @@ def added_up(parts: Iterable[DataFrame], *per: str) -> DataFrame:
     return sums.where(F.col("n_rows") > 0)
 
 
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+
+
+def _slots(rows: pa.Table) -> np.ndarray:
+    """A number per key and day. A key's numbers are adjacent: no day first, then the latest."""
+    keys = np.zeros(len(rows), np.int64)
+    for name in KEY:
+        keys = _codes(pa.array(keys * len(rows) + _codes(rows[name].combine_chunks())))
+    days = rows["run_date"].cast(pa.int32()).fill_null(_NO_DAY).to_numpy().astype(np.int64)
+    return (keys << _DAY_BITS) + _NO_DAY - days
+
+
+def _matrix(rows: pa.Table, names: Iterable[str]) -> np.ndarray:
+    return np.array([rows[name].to_numpy() for name in names])
+
+
+def _continue_keys(counts: pa.Table, old: pa.Table, change: int) -> pa.Table:
+    """Some keys' rates, from their ``old`` ones and their totals and negated daily ``counts``."""
+    named = [rows.select([*KEY, "run_date"]) for rows in (counts, old)]
+    all_slots = _slots(pa.concat_tables(named, promote_options="default"))
+    slots, old_slots = np.split(all_slots, [len(counts)])
+    order = np.argsort(slots)
+    starts = np.flatnonzero(np.diff(slots[order], prepend=-1))
+    slots, days = slots[order[starts]], named[0].take(order[starts])
+    own = np.add.reduceat(_matrix(counts, COUNTS).take(order, axis=1), starts, axis=1)
+
+    keys, before = slots >> _DAY_BITS, own.cumsum(axis=1)
+    before -= (before - own).take(np.searchsorted(keys, keys), axis=1)
+    is_rated = days["run_date"].is_valid().to_numpy() & (own[0] != 0) & (before[0] > 0)
+    prior_count, per_class, scale = before[1, is_rated], before[2:, is_rated], 10.0**RATE_DECIMALS
+    shares = np.rint(per_class / np.where(prior_count, prior_count, np.nan) * scale) / scale
+
+    old = old.select([*VALUES, "changed_in"])
+    old = old.take(pc.index_in(pa.array(slots[is_rated]), pa.array(old_slots)))
+    now, then = np.vstack([prior_count, shares]), _matrix(old, VALUES)
+    is_same = ((now == then) | (np.isnan(now) & np.isnan(then))).all(axis=0)
+    changed_in = pc.if_else(is_same, old["changed_in"], pa.scalar(change, pa.int32()))
+    values = [prior_count, *(pa.array(share, from_pandas=True) for share in shares), changed_in]
+    return pa.table([*days.filter(is_rated).columns, *values], names=_RATE_COLUMNS)
+
+
 def continued_rates(
     totals: DataFrame, daily: Iterable[DataFrame], old_rates: DataFrame | None, change: int
 ) -> DataFrame:
-    """The rates from some day on, given the keys' ``totals`` and their ``daily`` counts since.
+    """The rates from some day on, given the keys' stored ``totals`` and ``daily`` counts since.
 
     ``changed_in`` is ``change`` for a row that ``old_rates`` lacks or has with other values. All
-    three meet in one shuffle, in which even the largest key has a few rows per day.
+    three meet in one shuffle, in groups of about a thousand keys however many there are. Even the
+    largest key has only a few rows per day, so a group is small enough to be summed as arrays.
     """
-    old = {f"old_{name}": name for name in (*VALUES, "changed_in")}
-    parts = [totals, *map(negated, daily)]
+    counts = _stacked([totals, *map(negated, daily)]).select(*KEY, "run_date", *COUNTS)
+    kinds = {"prior_count": "bigint", **dict.fromkeys(RATES, "double"), "changed_in": "int"}
+    blanks = counts.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
+    schema = blanks.select(*_RATE_COLUMNS).schema
     if old_rates is None:
-        rows = _stacked(parts).withColumns(dict.fromkeys(old, F.lit(None).cast("int")))
-    else:
-        rows = _stacked([*parts, old_rates.withColumnsRenamed({v: k for k, v in old.items()})])
-    days = (
-        rows.repartition(*KEY)
-        .groupBy(*KEY, "run_date")
-        .agg(*(F.sum(name).alias(name) for name in COUNTS), *(F.max(n).alias(n) for n in old))
-    )
-
-    backwards = Window.partitionBy(*KEY).orderBy(F.desc_nulls_first("run_date"))
-    before = {v: F.sum(count).over(backwards) for v, count in zip(("prior_rows", *VALUES), COUNTS)}
-    is_rated = F.isnotnull("run_date") & (F.col("n_rows") != 0) & (F.col("prior_rows") > 0)
-    is_same = F.struct(*VALUES).eqNullSafe(F.struct(*(F.col(f"old_{v}").alias(v) for v in VALUES)))
-    changed_in = F.when(is_same, F.col("old_changed_in")).otherwise(change)
+        old_rates = small_table(totals.sparkSession, [], schema)
+    group = F.pmod(F.xxhash64(*KEY), F.lit(totals.count() // _KEYS_PER_GROUP + 1)).alias("group")
     return (
-        days.withColumns(before)
-        .where(is_rated)
-        .withColumns({rate: share_of_prior(rate) for rate in RATES})
-        .select(*KEY, "run_date", *VALUES, changed_in.alias("changed_in"))
+        counts.select(group, "*")
+        .groupBy("group")
+        .cogroup(old_rates.select(group, *_RATE_COLUMNS).groupBy("group"))
+        .applyInArrow(lambda new, old: _continue_keys(new, old, change), schema)
     )

@@ -90,7 +90,7 @@ class RateStore:
         start = max([old_start, *(day - timedelta(days=HISTORY_DAYS - 1) for day in days)])
         in_window = F.col("run_date") >= F.lit(str(start)).cast("date")
 
-        turnover = materialize(self._turnover(rows.where(in_window), days))
+        turnover = self._turnover(rows.where(in_window), days)
         note = fold_legacy(F.col("event_note"))
         changes = materialize(running.signed_counts(turnover.withColumn("event_note", note)))
         touched, held = self._counts.dates_of(changes), self._counts.dates()
@@ -110,7 +110,7 @@ class RateStore:
             old_rates = self.rates.read(continued)
         totals = materialize(running.added_up(totals))
         rates = running.continued_rates(totals, [counts_of(continued)], old_rates, number)
-        counts = running.added_up([counts_of(recounted)], "run_date")
+        counts = running.added_up([counts_of(recounted)], "run_date") if held else changes
         progress = {"deliveries": [*self.finished(), number], "window_start": str(start)}
         return run_together(
             rows.sparkSession,
@@ -134,7 +134,7 @@ class RateStore:
         holders = first_per_key(rivals, ROW_KEY, answer_order()).withColumn("sign", F.lit(-1))
         place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*answer_order(), "sign"))
         contested = offered.unionByName(holders).withColumn("wins", place == 1)
-        return contested.where(F.col("wins") == (F.col("sign") > 0)).drop("wins")
+        return materialize(contested.where(F.col("wins") == (F.col("sign") > 0)).drop("wins"))
 
     def _newest_rates(self) -> DataFrame:
         """Stored rates that include each level's latest; the last week's will do if it has all."""

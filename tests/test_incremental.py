@@ -5,12 +5,16 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from stillshelf.operators import running_rates as running
+from stillshelf.operators.rates import prior_rates
 from stillshelf.plans import features_sql
 from stillshelf.plans.features import SNAPSHOTS
 from stillshelf.plans.incremental import RateStore, update_rates
 from stillshelf.sources.outputs import Outputs
-from tests.compare import assert_matches_sql, assert_rows, run_sql
+from stillshelf.sources.scratch import materialize
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.faults import Stopped, opened_rows, stop_at_move, stop_before_commit
 from tests.tables import ON_HANDS, PICKLIST, awkward_tables, write_tables
 
@@ -93,3 +97,22 @@ def test_a_day_far_ahead_takes_all_history_out_of_the_window(deliveries):
     deliveries.send_and_check(1, [answered(day, 1, log_id=None) for day in range(9)])
     deliveries.send_and_check(2, [answered(500, 1), answered(5, 2)])
     assert deliveries.store.read().isEmpty() and len(deliveries.store.rates.dates()) == 1
+
+
+def test_many_keys_are_continued_in_groups_to_the_rates_of_all_rows(spark, capsys):
+    number = F.col("id")
+    rows = spark.range(9000).select(
+        F.when(number % 7 > 0, number).alias("log_id"),
+        F.date_from_unix_date((number % 11 - 5).cast("int")).alias("run_date"),
+        F.when(number % 3 == 0, PICKLIST).when(number % 5 == 0, ON_HANDS).alias("event_note"),
+        F.when(number % 4 > 0, "QA").alias("state"),
+        (number % 2500).alias("item_nbr"),
+        *((number % 6).alias(name) for name in ("mkt", "reg", "club_nbr", "cat")),
+        F.lit(1).alias("sign"),
+    )
+    daily = materialize(running.signed_counts(rows))
+    rates = running.continued_rates(materialize(running.added_up([daily])), [daily], None, 3)
+    rates.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "Aggregate" not in plan
+    assert_rows(rates, [(*row, 3) for row in rows_of(prior_rates(rows))], tolerance=0)
