@@ -94,7 +94,8 @@ def _join_in_lanes(
         same = [F.col(name) == F.col(theirs[name]) for name in (*shared, "_lane")]
         # Spark would shuffle anew by any further equality, but only checks a range.
         rest = [F.col(n).between(*[F.col(theirs[n])] * 2) for n in key if n not in shared]
-        joined = joined.join(copies.withColumnsRenamed(theirs), same + rest, "left")
+        # Unhinted, Spark would broadcast a large table whose compressed files look small.
+        joined = joined.join(copies.withColumnsRenamed(theirs).hint("merge"), same + rest, "left")
         joined = joined.drop(*theirs.values())
     return joined.drop("_lane")
 

@@ -13,6 +13,7 @@ from stillshelf.functions.notes import class_counts
 from stillshelf.functions.numeric import all_present, round_half_even
 from stillshelf.operators.joins import Lookup, look_up_all, row_bytes
 from stillshelf.outcomes import RATE_CLASSES
+from stillshelf.session import prepare_for_wide_rows
 from stillshelf.sources.scratch import materialize
 
 Levels = Mapping[str, Sequence[str]]
@@ -134,10 +135,11 @@ def attach_rates(
     Of the levels that are too large to broadcast, those of a store share one shuffle of the rows,
     as do those of a category.
     """
-    # With one struct per level, the generated join code stays short enough to be JIT-compiled.
+    prepare_for_wide_rows(rows.sparkSession)
+    # An array counts as one field, so with one per level the joins stay narrow enough to be fused.
     default = F.lit(missing).cast("double")
-    found = F.struct(*(F.coalesce(rate, default).alias(rate) for rate in RATES))
-    not_found = F.struct(*(default.alias(rate) for rate in RATES))
+    found = F.array(*(F.coalesce(rate, default) for rate in RATES))
+    not_found = F.array_repeat(default, len(RATES))
 
     lookups = []
     for level, size in _level_sizes(rates, levels).items():
@@ -147,5 +149,9 @@ def attach_rates(
     enriched = look_up_all(rows, lookups)
 
     filled = {f"_{level}": F.coalesce(f"_{level}", not_found) for level in levels}
-    spread = [F.col(f"_{level}.{r}").alias(f"{level}_{r}") for level in levels for r in RATES]
+    spread = [
+        F.get(f"_{level}", place).alias(f"{level}_{rate}")
+        for level in levels
+        for place, rate in enumerate(RATES)
+    ]
     return enriched.withColumns(filled).select(*rows.columns, *spread)

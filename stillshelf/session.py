@@ -18,6 +18,8 @@ SETTINGS = {
     # Recording the Python call site of every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+FUSED_FIELDS_SETTING = "spark.sql.codegen.maxFields"
+_MOST_FUSED_FIELDS = "50"
 
 
 def build_session(
@@ -28,3 +30,13 @@ def build_session(
     """Start or reuse a session. Results do not depend on these settings; only speed does."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prepare_for_wide_rows(spark: SparkSession) -> None:
+    """Keep steps over very wide rows from being fused, unless the session has its own limit.
+
+    Spark fuses steps into one generated method, which for the feature table's nearly 70 columns is
+    too long for the JVM to optimise. Unfused steps are cut into short methods, and run faster.
+    """
+    if spark.conf.get(FUSED_FIELDS_SETTING, None) is None:
+        spark.conf.set(FUSED_FIELDS_SETTING, _MOST_FUSED_FIELDS)

@@ -9,6 +9,7 @@ from stillshelf.operators.joins import BROADCAST_LIMIT_SETTING
 from stillshelf.operators.rates import RATES, attach_rates, prior_rates
 from stillshelf.outcomes import NO_ACTION
 from stillshelf.plans import deliveries, deliveries_sql, features, features_sql
+from stillshelf.session import FUSED_FIELDS_SETTING
 from stillshelf.sources.csv_files import read_csv
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
@@ -100,3 +101,14 @@ def test_deliveries_in_any_order_with_a_stop_and_repeats_give_the_same_counts(
     assert_matches_sql(counts.read(), deliveries_sql.OUTCOME_COUNTS, awkward_data)
     recorded = counts.stored.notes()["deliveries"]
     assert recorded == ["empty", "first", "third", "second", "first again"]
+
+
+@pytest.mark.parametrize("own_limit, fused", [(None, False), ("100", True)])
+def test_wide_feature_rows_are_fused_only_if_the_session_asks_for_it(
+    spark, two_stores, capsys, own_limit, fused
+):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(FUSED_FIELDS_SETTING, own_limit)
+    features.feature_job(session, two_stores).where("oh_qty > 0").explain()
+    assert ("*(1)" in capsys.readouterr().out) == fused

@@ -88,6 +88,11 @@ def test_a_look_up_spreads_a_hot_key_without_any_help_from_the_session(spark, co
     assert joined.where("NOT twice <=> IF(store < 1500, 2 * store, NULL)").isEmpty()
 
 
+def test_a_table_measured_as_large_is_not_broadcast_on_sparks_own_estimate(spark, capsys):
+    joined = look_up(spark.range(100), spark.range(9).selectExpr("id", "-id"), ["id"], size=2**40)
+    assert "Broadcast" not in executed_plan(joined, capsys)
+
+
 def test_exact_copies_of_one_row_are_spread_too(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     copies = spark.range(32_000, numPartitions=32).select(F.lit(7).alias("store"))
