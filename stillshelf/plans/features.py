@@ -16,7 +16,7 @@ from stillshelf.plans.matching import is_cancelled, is_displayed
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import TRAINING_ROWS
-from stillshelf.sources.scratch import materialize
+from stillshelf.sources.scratch import materialize, scratch_scope
 from stillshelf.sources.tables import CsvTable, Staged, Table
 
 HISTORY_DAYS = 182
@@ -75,8 +75,9 @@ def stage_snapshots(rates: DataFrame, snapshot_path: str) -> list[Staged]:
         CsvTable(spark, f"{snapshot_path.rstrip('/')}_csv", latest.schema, per="level"),
         Table(spark, snapshot_path, per="level"),
     ]
-    gathered = latest.hint("rebalance", "level")
-    return run_together(spark, *(partial(table.stage, gathered) for table in tables))
+    with scratch_scope():
+        gathered = materialize(latest).hint("rebalance", "level")
+        return run_together(spark, *(partial(table.stage, gathered) for table in tables))
 
 
 def write_snapshots(rates: DataFrame, snapshot_path: str) -> DataFrame:

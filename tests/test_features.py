@@ -1,18 +1,20 @@
 """Outcome rates: their values, that they leak nothing, and how they are stored and merged."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from stillshelf.operators.joins import BROADCAST_LIMIT_SETTING
-from stillshelf.operators.rates import RATES, attach_rates, prior_rates
+from stillshelf.operators.rates import RATES, attach_rates, prior_rates, stored_rates
 from stillshelf.outcomes import NO_ACTION
 from stillshelf.plans import deliveries, deliveries_sql, features, features_sql
 from stillshelf.session import FUSED_FIELDS_SETTING
 from stillshelf.sources.csv_files import read_csv
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
+from stillshelf.sources.tables import Table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.faults import Stopped, stop_before_commit
 from tests.tables import ON_HANDS, PICKLIST, write_tables
@@ -112,3 +114,18 @@ def test_wide_feature_rows_are_fused_only_if_the_session_asks_for_it(
         session.conf.set(FUSED_FIELDS_SETTING, own_limit)
     features.feature_job(session, two_stores).where("oh_qty > 0").explain()
     assert ("*(1)" in capsys.readouterr().out) == fused
+
+
+def test_neither_copy_of_the_snapshots_searches_the_history_again(spark, two_stores, out):
+    rates = stored_rates(read_input(spark, two_stores, "training_rows"))
+    stage, sources = Table.stage, []
+
+    def watched(table: Table, rows, **notes):
+        if table.path.startswith(out):
+            sources.append(set(rows.inputFiles()))
+        return stage(table, rows, **notes)
+
+    with patch.object(Table, "stage", watched):
+        snapshots = features.write_snapshots(rates, f"{out}/snapshots")
+    assert len(sources) == 2 and all(files.isdisjoint(rates.inputFiles()) for files in sources)
+    assert_rows(snapshots.select("level_key", "run_date"), [("1", date(2024, 1, 4))])
