@@ -60,6 +60,11 @@ STAGE2_FEATURE_COUNT = 20
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
 
 
+def raw_values() -> Column:
+    """The array of the feature columns as they are, for a task that scales many rows at once."""
+    return F.array(*(F.col(name).cast("double") for name in STAGE1_FEATURES))
+
+
 def feature_values() -> Column:
     """The array of log-scaled values that every stage-1 model reads.
 

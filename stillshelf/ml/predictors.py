@@ -33,17 +33,23 @@ Predictor = Callable[[np.ndarray], np.ndarray]
 
 
 def predicted(predict: Predictor, values: Column, width: int) -> Column:
-    """The array that ``predict`` gives for each row's array of ``width`` values."""
+    """The array that ``predict`` gives for each row's array of ``width`` values, nulls as NaN."""
 
     @F.arrow_udf("array<double>")
     def score(arrays: pa.Array) -> pa.Array:
-        found = dense.in_blocks(predict, arrays.flatten().to_numpy().reshape(-1, width))
+        flat = arrays.flatten().to_numpy(zero_copy_only=False)
+        found = dense.in_blocks(predict, flat.reshape(-1, width))
         offsets = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
         return pa.ListArray.from_arrays(offsets, found.ravel())
 
     return score(values)
 
 
+def log_scale(raw: np.ndarray) -> np.ndarray:
+    """What ``inputs.feature_values`` makes of ``inputs.raw_values``, for a block of rows."""
+    return np.log1p(np.minimum(np.fmax(raw, 0), np.finfo(float).max))
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Each row's shares. An infinite logit, as of a model that saw one class only, takes all."""
     logits = np.minimum(logits, np.finfo(float).max)

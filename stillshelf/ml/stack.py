@@ -22,7 +22,7 @@ from stillshelf.ml.deep import DeepNetworkModel, mean_losses, train_deep_network
 from stillshelf.ml.inputs import STAGE2_FEATURE_COUNT, probability_column
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, network_stages
 from stillshelf.ml.perceptron import train_perceptron
-from stillshelf.ml.predictors import Predictor, predicted, predictor
+from stillshelf.ml.predictors import Predictor, log_scale, predicted, predictor
 from stillshelf.operators.ordering import number_rows
 from stillshelf.outcomes import CLASSES, PROBABILITY_COLUMNS, STOCK_CLASSES
 from stillshelf.sources.scratch import cached, materialize
@@ -53,19 +53,26 @@ def _stage1_predictor(spark: SparkSession, stage1: Stage1) -> Predictor:
     return lambda values: np.hstack([predict(values) for predict in models])
 
 
-def _with_shares(rows: DataFrame, predict: Predictor) -> DataFrame:
-    """Add the arrays ``_values``, of the features, and ``_shares``, of what is predicted."""
-    shares = predicted(predict, F.col("_values"), len(inputs.STAGE1_FEATURES))
-    # As a generator's output, the values are computed once and not for each of their uses.
-    values = F.explode(F.array(inputs.feature_values()))
-    return rows.withColumn("_values", values).withColumn("_shares", shares)
+def _stage2_inputs(spark: SparkSession, stage1: Stage1) -> Predictor:
+    """From raw features: the four models' probabilities, then the leading features, scaled."""
+    first = _stage1_predictor(spark, stage1)
+
+    def derive(raw: np.ndarray) -> np.ndarray:
+        values = log_scale(raw)
+        return np.hstack([first(values), values[:, :STAGE2_FEATURE_COUNT]])
+
+    return derive
+
+
+def _from_features(predict: Predictor) -> Column:
+    """The array that ``predict`` gives for a row's raw features."""
+    return predicted(predict, inputs.raw_values(), len(inputs.STAGE1_FEATURES))
 
 
 def with_stage2_inputs(rows: DataFrame, stage1: Stage1) -> DataFrame:
     """Add ``stage2_inputs``: the four models' probabilities, then the leading features."""
-    scored = _with_shares(rows, _stage1_predictor(rows.sparkSession, stage1))
-    values = F.concat("_shares", F.slice("_values", 1, STAGE2_FEATURE_COUNT))
-    return scored.withColumn("stage2_inputs", array_to_vector(values)).drop("_values", "_shares")
+    values = _from_features(_stage2_inputs(rows.sparkSession, stage1))
+    return rows.withColumn("stage2_inputs", array_to_vector(values))
 
 
 def _stage1_ranks() -> list[Column]:
@@ -80,7 +87,8 @@ def _stage1_ranks() -> list[Column]:
 def with_stage1_ranks(rows: DataFrame, stage1: Stage1) -> DataFrame:
     """Give feature rows the ranking score of each of these models as ``<model>_rank``."""
     rows = rows.drop(*(f"{name}_rank" for name in LEARNERS))
-    scored = _with_shares(rows, _stage1_predictor(rows.sparkSession, stage1))
+    first = _stage1_predictor(rows.sparkSession, stage1)
+    scored = rows.withColumn("_shares", _from_features(lambda raw: first(log_scale(raw))))
     return scored.select(*rows.columns, *_stage1_ranks())
 
 
@@ -97,15 +105,16 @@ class StackedModel(Model, MLReadable, MLWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         spark = dataset.sparkSession
-        first, second = _stage1_predictor(spark, self.stage1), predictor(spark, self.stage2)
+        first, second = _stage2_inputs(spark, self.stage1), predictor(spark, self.stage2)
 
-        def predict(values: np.ndarray) -> np.ndarray:
-            shares, leading = first(values), values[:, :STAGE2_FEATURE_COUNT]
-            return np.hstack([shares, second(np.hstack([shares, leading]))])
+        def predict(raw: np.ndarray) -> np.ndarray:
+            values = first(raw)
+            return np.hstack([values[:, :_STAGE1_SHARES], second(values)])
 
         own = enumerate(PROBABILITY_COLUMNS, start=_STAGE1_SHARES)
         spread = [F.col("_shares")[place].alias(name) for place, name in own]
-        return _with_shares(dataset, predict).select(*dataset.columns, *spread, *_stage1_ranks())
+        scored = dataset.withColumn("_shares", _from_features(predict))
+        return scored.select(*dataset.columns, *spread, *_stage1_ranks())
 
     def write(self) -> MLWriter:
         return _StackWriter(self)

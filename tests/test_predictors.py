@@ -44,3 +44,16 @@ def test_the_stack_scores_in_one_call_and_a_row_alike_in_any_company(fitted, cap
     assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
     alone = stack.transform(rows.where("id = 387")).select(*PROBABILITY_COLUMNS)
     assert rows_of(alone) == [rows_of(scored)[387]]
+
+
+def test_odd_features_are_scaled_in_blocks_as_they_are_row_by_row(fitted, table, capsys):
+    _, stage1 = fitted
+    odd = [None, float("nan"), -3.0, float("-inf"), 0.0, 0.25, 99999.0, float("inf")]
+    schema = ", ".join(f"{name} double" for name in inputs.STAGE1_FEATURES)
+    rows = table(schema, [(value,) * 40 for value in odd]).repartition(1)
+    scored = with_stage2_inputs(rows, stage1)
+    scored.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    expected = [values[:20] for (values,) in rows_of(rows.select(inputs.feature_values()))]
+    found = [row.stage2_inputs.toArray()[20:] for row in scored.collect()]
+    np.testing.assert_allclose(found, expected, rtol=1e-15)
