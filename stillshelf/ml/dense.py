@@ -1,5 +1,6 @@
 """What one task does for a network: its forward pass, gradient and Adam steps, in NumPy."""
 
+import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -18,7 +19,7 @@ BLOCK_ROWS = 384
 
 def in_blocks(compute: Callable[[np.ndarray], np.ndarray], inputs: np.ndarray) -> np.ndarray:
     """One row of results per input. Blocks are padded, so that every row is rounded alike."""
-    blocks = np.zeros((len(inputs) // BLOCK_ROWS + 1, BLOCK_ROWS, inputs.shape[1]))
+    blocks = np.zeros((math.ceil(len(inputs) / BLOCK_ROWS) or 1, BLOCK_ROWS, inputs.shape[1]))
     blocks.reshape(-1, inputs.shape[1])[: len(inputs)] = inputs
     return np.vstack([compute(block) for block in blocks])[: len(inputs)]
 
@@ -60,6 +61,14 @@ def for_uncentred_inputs(
     return shifted
 
 
+def centred_gradient(slope: np.ndarray, sizes: Sequence[int], centre: np.ndarray) -> np.ndarray:
+    """A network's gradient, from the ``slope`` of its version ``for_uncentred_inputs``."""
+    shifted = slope.copy()
+    weights, biases = next(_layers(shifted, sizes))
+    weights -= np.outer(centre, biases)
+    return shifted
+
+
 def _activations(layers: list[tuple], inputs: np.ndarray, masks: Sequence) -> list[np.ndarray]:
     """The inputs, each hidden layer's output times its mask, and last the log probabilities."""
     values = [inputs]

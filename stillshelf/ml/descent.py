@@ -31,8 +31,16 @@ Search = Generator[np.ndarray, np.ndarray, np.ndarray]
 
 
 @contextmanager
-def packed(rows: DataFrame, values: Column, count: int) -> Iterator[RDD]:
-    """The arrays ``values`` of ``count`` rows as matrices; only a partition's last is not full."""
+def packed(
+    rows: DataFrame,
+    values: Column,
+    count: int,
+    prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> Iterator[RDD]:
+    """The arrays ``values`` of ``count`` rows as matrices; only a partition's last is not full.
+
+    What is kept is what ``prepare`` makes of each matrix, in which a null is NaN.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def record(matrix: np.ndarray) -> pa.RecordBatch:
@@ -40,7 +48,8 @@ def packed(rows: DataFrame, values: Column, count: int) -> Iterator[RDD]:
 
         rest = []
         for batch in filter(len, batches):
-            matrix = np.vstack([*rest, batch[0].flatten().to_numpy().reshape(len(batch), -1)])
+            flat = batch[0].flatten().to_numpy(zero_copy_only=False)
+            matrix = np.vstack([*rest, flat.reshape(len(batch), -1)])
             *full, last = np.split(matrix, range(MATRIX_ROWS, len(matrix), MATRIX_ROWS))
             yield from map(record, full)
             rest = [last]
@@ -50,7 +59,7 @@ def packed(rows: DataFrame, values: Column, count: int) -> Iterator[RDD]:
     matrices = (
         rows.select(values.alias("values"))
         .mapInArrow(pack, "rows bigint, matrix binary")
-        .rdd.map(lambda row: np.frombuffer(row.matrix).reshape(row.rows, -1))
+        .rdd.map(lambda row: prepare(np.frombuffer(row.matrix).reshape(row.rows, -1)))
         .coalesce(cores * math.ceil(count / (cores * _ROWS_PER_TASK)))
     )
     try:

@@ -1,20 +1,23 @@
 """Train Spark's perceptron in rounds, on rows that are packed only once."""
 
+from contextlib import AbstractContextManager
 from functools import lru_cache, partial
 
 import numpy as np
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillshelf.concurrency import run_together
 from stillshelf.ml import dense
 from stillshelf.ml.descent import minimise, packed, search, sum_over
-from stillshelf.ml.predictors import predictor
+from stillshelf.ml.predictors import Predictor, predictor
+from stillshelf.sources.tables import small_table
 
 
 def train_perceptron(
@@ -30,8 +33,65 @@ def train_perceptron(
     loss is the mean over blocks of rows, in which a partition's shorter last block counts in full.
     """
     spark, scaling = examples.sparkSession, scaler.fit(examples)
-    scale, sizes, block = predictor(spark, scaling), network.getLayers(), network.getBlockSize()
-    zeros = array_to_vector(F.array_repeat(F.lit(0.0), sizes[0])).alias(scaler.getOutputCol())
+    values = vector_to_array(F.col(scaler.getInputCol()))
+    with _labelled_matrices(examples, values, count, predictor(spark, scaling)) as matrices:
+        return _train(spark, matrices, np.zeros(len(scaling.mean)), scaling, network, rounds)
+
+
+def train_on_derived(
+    rows: DataFrame,
+    count: int,
+    values: Column,
+    derive: Predictor,
+    scaler: StandardScaler,
+    network: MultilayerPerceptronClassifier,
+    rounds: int = 1,
+) -> list[PipelineModel]:
+    """As ``train_perceptron``, on what ``derive`` makes of the arrays ``values``, only centred.
+
+    The inputs are derived in the tasks that keep them, so they are never turned into rows.
+    """
+    spark = rows.sparkSession
+    with _labelled_matrices(rows, values, count, partial(dense.in_blocks, derive)) as matrices:
+        centring = _fit_centring(spark, matrices, count, scaler)
+        return _train(spark, matrices, centring.mean.toArray(), centring, network, rounds)
+
+
+def _labelled_matrices(
+    rows: DataFrame, values: Column, count: int, derive: Predictor
+) -> AbstractContextManager[RDD]:
+    def prepare(matrix: np.ndarray) -> np.ndarray:
+        return np.hstack([matrix[:, :1], derive(matrix[:, 1:])])
+
+    return packed(rows, F.concat(F.array("label"), values), count, prepare)
+
+
+def _fit_centring(
+    spark: SparkSession, matrices: RDD, count: int, scaler: StandardScaler
+) -> StandardScalerModel:
+    def moments(matrix: np.ndarray) -> np.ndarray:
+        return np.array([matrix.sum(axis=0), np.einsum("ij,ij->j", matrix, matrix)])
+
+    mean, square = sum_over(matrices, moments)[:, 1:] / count
+    # Spark makes a scaler only by fitting, and two rows can have the mean and spread of them all.
+    offset = np.sqrt(np.maximum(square - mean**2, 0) * count / max(count - 1, 1) / 2)
+    pair = [((mean + sign * offset).tolist(),) for sign in (-1, 1)]
+    vector = array_to_vector(F.col("inputs")).alias(scaler.getInputCol())
+    alike = small_table(spark, pair, "inputs array<double>").select(vector)
+    return scaler.fit(alike, {scaler.withMean: True, scaler.withStd: False})
+
+
+def _train(
+    spark: SparkSession,
+    matrices: RDD,
+    centre: np.ndarray,
+    scaling: StandardScalerModel,
+    network: MultilayerPerceptronClassifier,
+    rounds: int,
+) -> list[PipelineModel]:
+    """The rounds on matrices of labels and inputs, which less ``centre`` are the scaled ones."""
+    sizes, block = network.getLayers(), network.getBlockSize()
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), sizes[0])).alias(scaling.getOutputCol())
     blank = spark.range(0, 1, 1, 1).select(zeros, F.lit(0.0).alias("label"))
 
     def with_weights(weights: np.ndarray) -> PipelineModel:
@@ -44,7 +104,7 @@ def train_perceptron(
         parts = (slice(n, n + dense.BLOCK_ROWS) for n in range(0, len(matrix), dense.BLOCK_ROWS))
         labels = matrix[:, 0].astype(int)
         sums = sum(
-            dense.sigmoid_loss(weights, sizes, scale(matrix[part, 1:]), labels[part], shares[part])
+            dense.sigmoid_loss(weights, sizes, matrix[part, 1:], labels[part], shares[part])
             for part in parts
         )
         return np.append(sums, shares.sum())
@@ -52,13 +112,13 @@ def train_perceptron(
     # A round starts at the point that the one before it tried last.
     @lru_cache(maxsize=1)
     def mean_loss(weights: bytes) -> np.ndarray:
-        sums = sum_over(matrices, partial(term, np.frombuffer(weights)))
+        shifted = dense.for_uncentred_inputs(np.frombuffer(weights), sizes, centre)
+        sums = sum_over(matrices, partial(term, shifted))
+        sums[1:-1] = dense.centred_gradient(sums[1:-1], sizes, centre)
         return sums[None, :-1] / sums[-1]
 
     reached = [network.fit(blank, {network.maxIter: 0}).weights.toArray()]
-    values = F.concat(F.array("label"), vector_to_array(F.col(scaler.getInputCol())))
-    with packed(examples, values, count) as matrices:
-        for _ in range(rounds):
-            descent = search(reached[-1], network.getMaxIter())
-            reached += minimise([descent], lambda _, points: mean_loss(points.tobytes()))
+    for _ in range(rounds):
+        descent = search(reached[-1], network.getMaxIter())
+        reached += minimise([descent], lambda _, points: mean_loss(points.tobytes()))
     return run_together(spark, *(partial(with_weights, weights) for weights in reached[1:]))

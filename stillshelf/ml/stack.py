@@ -11,7 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 from pyspark.ml import Model, PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from stillshelf.ml import inputs
 from stillshelf.ml.deep import DeepNetworkModel, mean_losses, train_deep_network
 from stillshelf.ml.inputs import STAGE2_FEATURE_COUNT, probability_column
 from stillshelf.ml.learners import LEARNERS, Settings, class_sizes, network_stages
-from stillshelf.ml.perceptron import train_perceptron
+from stillshelf.ml.perceptron import train_on_derived
 from stillshelf.ml.predictors import Predictor, log_scale, predicted, predictor
 from stillshelf.operators.ordering import number_rows
 from stillshelf.outcomes import CLASSES, PROBABILITY_COLUMNS, STOCK_CLASSES
@@ -159,8 +159,8 @@ def fit_stage1(undersampled: DataFrame, settings: Settings = Settings()) -> Stag
 def hold_out_latest(rows: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
     """Cut stored rows into the earliest 80%, rounded down, and the rest; with both row counts.
 
-    Rows are ordered by date, store, pack, time and a distinct ``row_id``. Daily counts place every
-    day but one wholly on a side of the cut, so only that day is sorted.
+    Rows are ordered by date, store, pack, time and a distinct ``row_id``, or else as stored. Daily
+    counts place every day but one wholly on a side of the cut, so only that day is sorted.
     """
     days = sorted(rows.groupBy("run_date").count().collect())
     total = sum(count for _, count in days)
@@ -172,27 +172,34 @@ def hold_out_latest(rows: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
         (day, end - count) for (day, count), end in zip(days, ends) if end >= fitted
     )
     run_date = F.col("run_date")
-    that_day = number_rows(rows.where(run_date == cut_day), [*_ORDER_WITHIN_DAY, "row_id"], "place")
+    that_day = rows.where(run_date == cut_day)
+    if "row_id" not in rows.columns:
+        that_day = materialize(that_day.withColumn("row_id", F.monotonically_increasing_id()))
+    that_day = number_rows(that_day, [*_ORDER_WITHIN_DAY, "row_id"], "place")
     early = F.col("place") <= fitted - rows_before
     return (
-        rows.where(run_date < cut_day).unionByName(that_day.where(early).drop("place")),
-        rows.where(run_date > cut_day).unionByName(that_day.where(~early).drop("place")),
+        rows.where(run_date < cut_day).unionByName(that_day.where(early).select(*rows.columns)),
+        rows.where(run_date > cut_day).unionByName(that_day.where(~early).select(*rows.columns)),
         fitted,
         total - fitted,
     )
 
 
-def _validation_losses(networks: list[Transformer], rows: DataFrame) -> list[float]:
+def _validation_losses(
+    networks: list[Transformer], rows: DataFrame, derive: Predictor
+) -> list[float]:
     """Each network's mean negative log probability of the true class, all from one pass."""
     models = [predictor(rows.sparkSession, network) for network in networks]
 
     def losses(values: np.ndarray) -> np.ndarray:
         true_class = np.arange(len(values)), values[:, 0].astype(int)
-        shares = np.column_stack([predict(values[:, 1:])[true_class] for predict in models])
+        derived = derive(values[:, 1:])
+        shares = np.column_stack([predict(derived)[true_class] for predict in models])
         return -np.log(np.maximum(shares, np.finfo(float).tiny))
 
-    labelled = F.concat(F.array("label"), vector_to_array(F.col("stage2_inputs")))
-    scored = rows.select(predicted(losses, labelled, _STAGE2_WIDTH + 1).alias("losses"))
+    labelled = F.concat(F.array("label"), inputs.raw_values())
+    width = len(inputs.STAGE1_FEATURES) + 1
+    scored = rows.select(predicted(losses, labelled, width).alias("losses"))
     return list(scored.agg(*(F.avg(F.col("losses")[n]) for n in range(len(networks)))).first())
 
 
@@ -217,7 +224,7 @@ def deep_stage2_epochs(examples: DataFrame, settings: Settings) -> list[DeepNetw
 
 
 def _shallow_rounds(
-    earlier: DataFrame, fit_rows: int, validation: DataFrame, settings: Settings
+    earlier: DataFrame, fit_rows: int, validation: DataFrame, stage1: Stage1, settings: Settings
 ) -> tuple[list[PipelineModel], list[float]]:
     scaler, trainer = network_stages(
         STACK,
@@ -227,20 +234,25 @@ def _shallow_rounds(
         settings.stage2_steps_per_round,
         settings.seed,
     )
+    raw, derive = inputs.raw_values(), _stage2_inputs(earlier.sparkSession, stage1)
     # Only centre. Stage 1 has seen many of these rows, and stretching its probabilities would teach
     # the network to trust what it has memorised.
-    scaler.setWithStd(False)
-    rounds = train_perceptron(earlier, fit_rows, scaler, trainer, settings.stage2_rounds)
-    return rounds, _validation_losses(rounds, validation)
+    rounds = train_on_derived(
+        earlier, fit_rows, raw, derive, scaler, trainer, settings.stage2_rounds
+    )
+    return rounds, _validation_losses(rounds, validation, derive)
 
 
 def fit_stage2(rows: DataFrame, stage1: Stage1, settings: Settings = Settings()) -> Stage2Fit:
     """Train one network in rounds on the earlier rows; keep the round that best fits the latest."""
-    earlier, validation, fit_rows, validation_rows = stage2_examples(rows, stage1)
     if settings.deep:
+        earlier, validation, fit_rows, validation_rows = stage2_examples(rows, stage1)
         epochs = deep_stage2_epochs(earlier, settings)
         rounds, losses = [PipelineModel([e]) for e in epochs], mean_losses(validation, epochs)
     else:
-        rounds, losses = _shallow_rounds(earlier, fit_rows, validation, settings)
+        needed = ["run_date", *_ORDER_WITHIN_DAY, "label", *inputs.STAGE1_FEATURES]
+        labelled = inputs.with_label(rows).select(*needed)
+        earlier, validation, fit_rows, validation_rows = hold_out_latest(labelled)
+        rounds, losses = _shallow_rounds(earlier, fit_rows, validation, stage1, settings)
     best = losses.index(min(losses))
     return Stage2Fit(rounds[best], fit_rows, validation_rows, losses, chosen_round=best + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stillshelf.ml.descent import MATRIX_ROWS, minimise, search
 from stillshelf.ml.learners import network_stages
-from stillshelf.ml.perceptron import train_perceptron
+from stillshelf.ml.perceptron import train_on_derived, train_perceptron
 
 
 def test_every_round_ends_at_the_weights_of_sparks_trainer(spark, configure):
@@ -25,6 +25,29 @@ def test_every_round_ends_at_the_weights_of_sparks_trainer(spark, configure):
         network.setInitialWeights(expected)
 
 
+def test_inputs_derived_once_in_the_tasks_give_the_network_of_stored_ones(spark):
+    count, label = MATRIX_ROWS + 301, (F.col("id") % 5).cast("double")
+    rows = spark.range(0, count, 1, 2).select(label.alias("label"), (F.sin("id") + label).alias("a"))
+    stored = rows.withColumn("x", array_to_vector(F.array("a", F.col("a") * F.col("a"))))
+    scaler, network = network_stages("small", "x", 2, (6,), steps=6, seed=1)
+    derived = spark.sparkContext.accumulator(0)
+
+    def with_square(values: np.ndarray) -> np.ndarray:
+        derived.add(int(np.count_nonzero(values)))
+        return np.hstack([values, values**2])
+
+    rounds = train_on_derived(rows, count, F.array("a"), with_square, scaler, network, rounds=2)
+    assert derived.value == rows.where("a != 0").count()
+    centring = scaler.setWithStd(False).fit(stored)
+    for trained in rounds:
+        scaling, found = trained.stages
+        assert not scaling.getWithStd()
+        np.testing.assert_allclose([scaling.mean, scaling.std], [centring.mean, centring.std], 1e-12)
+        expected = network.fit(centring.transform(stored)).weights
+        np.testing.assert_allclose(found.weights.toArray(), expected.toArray(), atol=1e-9)
+        network.setInitialWeights(expected)
+
+
 def test_searches_share_their_passes_and_each_stops_when_it_has_converged():
     lowest, asked = np.array([[0.0, 0.0], [3.0, -40.0], [-1.0, 2.0]]), []
 
