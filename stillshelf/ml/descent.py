@@ -15,10 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
 MATRIX_ROWS = 6144
 _ROWS_PER_TASK = 250_000
+# With more tasks than this for each, the cores even out their work without a shuffle.
+_FEW_TASKS_PER_CORE = 3
 # The sums of more tasks than this are added up on the executors first.
 _MOST_SUMS = 256
 _REMEMBERED_STEPS, _REMEMBERED_LOSSES, _TRIALS = 10, 20, 10
@@ -39,7 +41,8 @@ def packed(
 ) -> Iterator[RDD]:
     """The arrays ``values`` of ``count`` rows as matrices; only a partition's last is not full.
 
-    What is kept is what ``prepare`` makes of each matrix, in which a null is NaN.
+    What is kept is what ``prepare`` makes of each matrix, in which a null is NaN. A pass of few,
+    large tasks waits for the largest, so there the matrices are dealt out evenly.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,13 +58,16 @@ def packed(
             rest = [last]
         yield from map(record, rest)
 
+    def unpack(record: Row) -> np.ndarray:
+        return prepare(np.frombuffer(record.matrix).reshape(record.rows, -1))
+
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    matrices = (
-        rows.select(values.alias("values"))
-        .mapInArrow(pack, "rows bigint, matrix binary")
-        .rdd.map(lambda row: prepare(np.frombuffer(row.matrix).reshape(row.rows, -1)))
-        .coalesce(cores * math.ceil(count / (cores * _ROWS_PER_TASK)))
-    )
+    tasks = cores * math.ceil(count / (cores * _ROWS_PER_TASK))
+    records = rows.select(values.alias("values")).mapInArrow(pack, "rows bigint, matrix binary")
+    if count > _ROWS_PER_TASK and tasks <= _FEW_TASKS_PER_CORE * cores:
+        matrices = records.repartition(tasks).rdd.map(unpack)
+    else:
+        matrices = records.rdd.map(unpack).coalesce(tasks)
     try:
         yield matrices.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     finally:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stillshelf.functions.draws import DEFAULT_SEED
 from stillshelf.ml.deep import DeepNetworkModel, DeepSettings, train_deep_network
+from stillshelf.ml.forest import grow_forest
 from stillshelf.ml.inputs import STAGE1_FEATURES, log_loss, probability_column
 from stillshelf.ml.naive_bayes import GaussianNaiveBayes, GaussianNaiveBayesModel
 from stillshelf.ml.perceptron import train_perceptron
@@ -24,6 +25,9 @@ from stillshelf.outcomes import CLASSES
 
 ClassSizes = Mapping[float, int]
 
+# Counting in blocks pays on many rows, and needs room for every node that a level could have.
+_FEW_ROWS, _DEEPEST_IN_BLOCKS = 200_000, 8
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -57,10 +61,14 @@ def class_sizes(examples: DataFrame) -> ClassSizes:
     return sizes
 
 
+def _class_weights(sizes: ClassSizes) -> list[float]:
+    return [max(sizes.values()) / sizes.get(label, 1) for label in range(len(CLASSES))]
+
+
 def _balanced(examples: DataFrame, sizes: ClassSizes) -> DataFrame:
     """Add the ``weight`` that makes every class count as much as the largest."""
-    weights = [max(sizes.values()) / sizes.get(label, 1) for label in range(len(CLASSES))]
-    return examples.withColumn("weight", F.get(F.lit(weights), F.col("label").cast("int")))
+    weights = F.lit(_class_weights(sizes))
+    return examples.withColumn("weight", F.get(weights, F.col("label").cast("int")))
 
 
 def _only_probabilities(model_name: str) -> dict[str, str]:
@@ -99,6 +107,9 @@ def fit_forest(examples: DataFrame, sizes: ClassSizes, settings: Settings) -> Tr
         seed=settings.seed,
         **_only_probabilities("random_forest"),
     )
+    count = sum(sizes.values())
+    if count > _FEW_ROWS and 0 < settings.tree_depth <= _DEEPEST_IN_BLOCKS:
+        return grow_forest(examples, count, _class_weights(sizes), forest)
     return forest.fit(_balanced(examples, sizes))
 
 

@@ -19,6 +19,8 @@ from stillshelf.ml.descent import minimise, packed, search, sum_over
 from stillshelf.ml.predictors import Predictor, predictor
 from stillshelf.sources.tables import small_table
 
+_ROWS_AT_ONCE = 1024
+
 
 def train_perceptron(
     examples: DataFrame,
@@ -61,7 +63,8 @@ def _labelled_matrices(
     rows: DataFrame, values: Column, count: int, derive: Predictor
 ) -> AbstractContextManager[RDD]:
     def prepare(matrix: np.ndarray) -> np.ndarray:
-        return np.hstack([matrix[:, :1], derive(matrix[:, 1:])])
+        # Kept column by column, which is how the layers read their inputs.
+        return np.asfortranarray(np.hstack([matrix[:, :1], derive(matrix[:, 1:])]))
 
     return packed(rows, F.concat(F.array("label"), values), count, prepare)
 
@@ -101,7 +104,7 @@ def _train(
 
     def term(weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         shares = 1 / np.minimum(len(matrix) - np.arange(len(matrix)) // block * block, block)
-        parts = (slice(n, n + dense.BLOCK_ROWS) for n in range(0, len(matrix), dense.BLOCK_ROWS))
+        parts = (slice(n, n + _ROWS_AT_ONCE) for n in range(0, len(matrix), _ROWS_AT_ONCE))
         labels = matrix[:, 0].astype(int)
         sums = sum(
             dense.sigmoid_loss(weights, sizes, matrix[part, 1:], labels[part], shares[part])

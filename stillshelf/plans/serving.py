@@ -164,7 +164,11 @@ def production_scoring_job(
 
     def train(run_id: str, prepare: Callable[[Outputs], Splits]) -> TrainingRun:
         workbench = Outputs(spark)
-        run = train_and_test(prepare(workbench), workbench, options)
+        splits = prepare(workbench)
+        steps = [partial(train_and_test, splits, workbench, options)]
+        if splits.rates is not None:
+            steps.append(partial(write_snapshots, splits.rates, outputs.path(SNAPSHOTS)))
+        run, *_ = run_together(spark, *steps)
         registered_model(outputs, run_id).stage_copy(run.saved, stack_auc=run.auc)()
         return run
 
@@ -173,7 +177,6 @@ def production_scoring_job(
         partial(train, old_id, partial(given_splits, data_dir)),
         partial(train, new_id, partial(prepare_splits, rows)),
     )
-    write_snapshots(new.rates, outputs.path(SNAPSHOTS))
     outputs.published_cutoffs.replace(current_cutoffs(in_use, data_dir))
     registry = current_registry(in_use, data_dir)
     last = registry.where(F.col("name") == name).agg(F.max("version")).first()[0] or 0

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from stillshelf.ml.descent import MATRIX_ROWS, minimise, search
+from stillshelf.ml.descent import MATRIX_ROWS, minimise, packed, search
 from stillshelf.ml.learners import network_stages
 from stillshelf.ml.perceptron import train_on_derived, train_perceptron
 
@@ -59,3 +59,12 @@ def test_searches_share_their_passes_and_each_stops_when_it_has_converged():
     ends = minimise([search(np.zeros(2), 1000) for _ in lowest], bowls)
     np.testing.assert_allclose(ends, lowest, atol=1e-6)
     assert asked[:2] == [[0, 1, 2], [1, 2]] and len(asked) < 50
+
+
+def test_many_rows_are_dealt_out_evenly_however_they_were_stored(spark):
+    count = 50 * MATRIX_ROWS + 7
+    with packed(spark.range(0, count, 1, 1), F.array(F.col("id").cast("double")), count) as kept:
+        per_task = kept.map(len).glom().map(sum).collect()
+        assert kept.map(np.sum).sum() == count * (count - 1) / 2
+    assert sum(per_task) == count and len(per_task) > 1
+    assert max(per_task) - min(per_task) < 2 * MATRIX_ROWS
