@@ -46,6 +46,14 @@ def with_previous_time(
     )
 
 
+def with_previous_time_in_task(
+    events: DataFrame, actor: Sequence[str], time: str, tiebreak: str
+) -> DataFrame:
+    """As ``with_previous_time`` in one sort, where each actor's events are known to fit a task."""
+    previous = F.lag(time).over(Window.partitionBy(*actor).orderBy(time, tiebreak))
+    return events.withColumn("previous_ts", F.when(all_present(actor), previous))
+
+
 def gap_micros(time: str) -> Column:
     """The microseconds from ``previous_ts`` to ``time``."""
     return F.unix_micros(time) - F.unix_micros("previous_ts")

@@ -181,6 +181,21 @@ def join_one_to_one(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Da
     return count_sides(left, right, key).where(is_checked_pair(key)).drop("left_rows", "right_rows")
 
 
+def join_stored_one_to_one(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """As ``join_one_to_one``, for tables that are cheap to read twice.
+
+    Where no hash of a key repeats on a side, no key does, and the rows need not be grouped.
+    """
+    # A hash skips nulls, so it is also told where they are.
+    ours, theirs = (
+        side.select(F.xxhash64(F.lit(number), *key, *map(F.isnull, key)).alias("digest"))
+        for number, side in enumerate([left, right])
+    )
+    if ours.union(theirs).groupBy("digest").count().where(F.col("count") > 1).isEmpty():
+        return join_null_safe(left, right, key, "inner")
+    return join_one_to_one(left, right, key)
+
+
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise ``ValueError`` now if two rows share a key, nulls being equal."""
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1).first()

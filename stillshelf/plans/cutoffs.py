@@ -71,10 +71,11 @@ def calibrate(log: DataFrame, data_dir: str, outputs: Outputs, as_of: date) -> D
     spark = outputs.spark
     answers, listings = run_together(
         spark,
-        partial(outputs.table("clean_log").replace, matching.clean_log(log, as_of)),
+        lambda: outputs.table("clean_log").replace(matching.clean_log_by_store(log, as_of)),
         partial(matching.clean_scored_items, spark, data_dir, outputs.root, as_of),
     )
-    matches = outputs.table("matches", per="segment").replace(match_answers(answers, listings))
+    pairs = match_answers(answers, listings, stored=True)
+    matches = outputs.table("matches", per="segment").replace(pairs)
     cutoffs = outputs.table("segment_cutoffs", per="segment").replace(segment_cutoffs(matches))
     _write_shrunk(cutoffs, outputs, scheduled_time(as_of))
     return publishable(cutoffs)

@@ -1,6 +1,7 @@
 """Clean the staff log and the scored lists, and pair each answer with the row that it answers."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,15 @@ from stillshelf.functions.dates import local_date, local_time, utc_midnight
 from stillshelf.functions.notes import is_action
 from stillshelf.functions.text import is_staff_name
 from stillshelf.operators.dedup import ascending, first_per_key
-from stillshelf.operators.gaps import RAPID_SECONDS, gap_micros, is_rapid, with_previous_time
-from stillshelf.operators.joins import join_one_to_one
+from stillshelf.operators.gaps import (
+    RAPID_SECONDS,
+    gap_micros,
+    is_rapid,
+    with_previous_time,
+    with_previous_time_in_task,
+)
+from stillshelf.operators.gathering import gather_by
+from stillshelf.operators.joins import join_one_to_one, join_stored_one_to_one
 from stillshelf.sources.inputs import read_input
 from stillshelf.sources.outputs import Outputs
 
@@ -79,25 +87,37 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     return first_per_key(answers, ANSWER_KEY, [F.desc("event_ts"), F.asc("log_id")])
 
 
-def with_gaps(answers: DataFrame) -> DataFrame:
-    """Add ``previous_ts`` and ``gap_us``, from the same user's previous answer in that store."""
-    ordered = with_previous_time(answers, ACTOR, "event_ts", "log_id")
+def with_gaps(answers: DataFrame, gathered: bool = False) -> DataFrame:
+    """Add ``previous_ts`` and ``gap_us``, from the same user's previous answer in that store.
+
+    ``gathered`` says that each store's answers already lie in one task.
+    """
+    with_previous = with_previous_time_in_task if gathered else with_previous_time
+    ordered = with_previous(answers, ACTOR, "event_ts", "log_id")
     return ordered.withColumn("gap_us", gap_micros("event_ts"))
 
 
 def drop_rapid_clicks(
-    answers: DataFrame, rapid_seconds: int = RAPID_SECONDS, ignore_days: bool = True
+    answers: DataFrame,
+    rapid_seconds: int = RAPID_SECONDS,
+    ignore_days: bool = True,
+    gathered: bool = False,
 ) -> DataFrame:
     """Drop answers given too soon after the one before for anyone to have looked at the shelf."""
-    return with_gaps(answers).where(~is_rapid(F.col("gap_us"), rapid_seconds, ignore_days))
+    timed = with_gaps(answers, gathered)
+    return timed.where(~is_rapid(F.col("gap_us"), rapid_seconds, ignore_days))
 
 
 def clean_log(
-    log: DataFrame, as_of: date, rapid_seconds: int = RAPID_SECONDS, ignore_days: bool = True
+    log: DataFrame,
+    as_of: date,
+    rapid_seconds: int = RAPID_SECONDS,
+    ignore_days: bool = True,
+    gathered: bool = False,
 ) -> DataFrame:
     """The window's staff answers, one per listed item, without clicks that ``is_rapid`` flags."""
     answers = latest_answers(log.where(in_log_window(as_of) & is_staff_answer()))
-    return drop_rapid_clicks(answers, rapid_seconds, ignore_days).select(
+    return drop_rapid_clicks(answers, rapid_seconds, ignore_days, gathered).select(
         "log_id",
         "event_ts",
         local_time(F.col("event_ts")).alias("central_ts"),
@@ -109,6 +129,14 @@ def clean_log(
     )
 
 
+def clean_log_by_store(log: DataFrame, as_of: date) -> DataFrame:
+    """The rows of ``clean_log`` from one shuffle; only a crowded store's answers take more."""
+    answers = log.where(in_log_window(as_of) & is_answer())
+    (usual,), *crowded = gather_by([answers], "club_nbr")
+    spread = [clean_log(events, as_of) for (events,) in crowded]
+    return reduce(DataFrame.unionByName, spread, clean_log(usual, as_of, gathered=True))
+
+
 def first_listings(lists: DataFrame) -> DataFrame:
     """One row per store, item and day: that of the earliest scoring run."""
     order = ascending("uuid", "item_nbr", "raw_score", "special_item", "report_type")
@@ -134,10 +162,14 @@ def under_list_names(answers: DataFrame) -> DataFrame:
     return answers.withColumnsRenamed(dict(zip(ANSWER_KEY, MATCH_KEY)))
 
 
-def match_answers(answers: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each answer with the score of its list row; fails if a key repeats on either side."""
+def match_answers(answers: DataFrame, listings: DataFrame, stored: bool = False) -> DataFrame:
+    """Each answer with the score of its list row; fails if a key repeats on either side.
+
+    The keys of ``stored`` tables are checked in a pass of their own, which makes the join cheaper.
+    """
+    join = join_stored_one_to_one if stored else join_one_to_one
     # Flags are derived first, so that a plan without notes carries no text and can hash, not sort.
-    pairs = join_one_to_one(
+    pairs = join(
         under_list_names(answers).withColumn("action", is_action(F.col("event_note"))),
         listings.select(*MATCH_KEY, "run_date", "raw_score", is_cancelled().alias("cancelled")),
         MATCH_KEY,

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from stillshelf.operators.gathering import gather_by
+from stillshelf.operators.joins import join_stored_one_to_one
 from stillshelf.operators.registry import decision, register_version, with_serving
 from stillshelf.plans import (
     cutoffs,
@@ -14,6 +15,7 @@ from stillshelf.plans import (
     evaluation,
     exchange,
     matching,
+    matching_sql,
     promotion,
     promotion_sql,
     publishing,
@@ -21,6 +23,7 @@ from stillshelf.plans import (
 )
 from stillshelf.sources.outputs import Outputs
 from stillshelf.sources.schemas import MODEL_VERSIONS, PUBLISHED_CUTOFFS
+from stillshelf.sources.tables import Table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.faults import Stopped, stop_before_commit
 from tests.tables import answer, listing, write_tables
@@ -94,6 +97,40 @@ def test_a_backfill_spreads_a_crowded_store_with_the_same_result(spark, awkward_
     assert_matches_sql(result, cutoffs_sql.CUTOFF_HISTORY, awkward_data)
 
 
+def test_the_weekly_job_shuffles_the_log_once_and_groups_no_text(
+    spark, awkward_data, out, monkeypatch, capsys
+):
+    stage, written = Table.stage, {}
+
+    def watched(table: Table, rows, **notes):
+        written[Path(table.path).name] = rows
+        return stage(table, rows, **notes)
+
+    monkeypatch.setattr(Table, "stage", watched)
+    cutoffs.cutoff_job(spark, awkward_data, out)
+    written["clean_log"].explain()
+    assert capsys.readouterr().out.count("- Exchange ") == 1
+    written["matches"].explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    assert_matches_sql(written["clean_log"], matching_sql.CLEAN_ACTION_LOG, awkward_data)
+    assert_matches_sql(written["matches"], matching_sql.MATCHED_ACTIONS, awkward_data)
+
+
+def test_a_crowded_store_is_cleaned_apart_with_the_same_result(spark, awkward_data, monkeypatch):
+    log = spark.read.parquet(f"{awkward_data}/action_log.parquet")
+    monkeypatch.setattr(matching, "gather_by", partial(gather_by, rows_per_task=log.count() // 3))
+    cleaned = matching.clean_log_by_store(log, matching.DEFAULT_JOB_DATE)
+    assert_matches_sql(cleaned, matching_sql.CLEAN_ACTION_LOG, awkward_data)
+
+
+def test_distinct_keys_with_one_hash_are_no_repeat(table):
+    # A plain hash skips nulls, so it cannot tell these two keys apart.
+    left = table("a int, b int, ours string", [(1, None, "p"), (None, 1, "q")])
+    right = table("a int, b int, theirs string", [(None, 1, "r")])
+    for rows in (left, left.where("a IS NULL")):
+        assert_rows(join_stored_one_to_one(rows, right, ["a", "b"]), [(None, 1, "q", "r")])
+
+
 def test_refreshing_twice_equals_refreshing_once(spark, awkward_data, out):
     publishing.threshold_refresh_job(spark, awkward_data, out)
     again = publishing.threshold_refresh_job(spark, awkward_data, out)
